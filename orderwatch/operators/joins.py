@@ -1,0 +1,21 @@
+"""Joins that stay parallel when one key holds much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose hot keys adaptive execution splits over many tasks.
+
+    Spark splits a skewed partition only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. A side just aggregated by the join keys breaks the first
+    condition, and a following aggregate the second. Joining on a hash of the keys as well restores
+    both, and gives the sort a cheap first key. Small sides are still broadcast by their size.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashed_left, hashed_right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
+    return hashed_left.join(hashed_right, ["_key_hash", *keys], how).drop("_key_hash")

@@ -1,0 +1,199 @@
+"""Decide which earlier promise each current promise continues.
+
+Lines have no key, so an item's current lines are matched with its previous rows by two rules:
+
+1. A token found on both sides is *settled*. It pairs with itself and with nothing else. What remains
+   are the settled pairs and every pairing of the other, *loose*, lines and rows.
+2. If the confirmed quantities of those pairs don't add up to the item's open quantity, only the pairs
+   with the item's smallest gap between current and previous quantity stay. Ties all stay.
+
+An item without previous rows is matched with one empty row, of quantity 0. The rules can leave a
+live line without any pair; ``unmatched_lines`` finds those.
+
+``lines`` carry ``token``, ``confirmed_quantity`` and ``open_qty``; ``previous`` rows carry
+``previous_token`` and ``previous_quantity``. Both carry the ``item`` columns, and any others.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderwatch.functions.cells import named
+from orderwatch.operators.joins import skew_join
+from orderwatch.storage.scratch import computed_once
+
+KEPT, SETTLED_ELSEWHERE, NOT_NEAREST = "kept", "settled_elsewhere", "not_nearest"
+
+# Items with more possible pairs than this are matched without forming them.
+CROWDED_PAIRS = 100_000
+
+# Wide enough for the difference of any two 64-bit quantities, which hand-edited tokens may hold.
+_WIDE = "decimal(22, 0)"
+
+
+def kept_pairs(
+    lines: DataFrame,
+    previous: DataFrame,
+    item: Sequence[str],
+    carried: Sequence[str] = (),
+    crowded_pairs: int = CROWDED_PAIRS,
+) -> DataFrame:
+    """The distinct pairs that both rules keep.
+
+    Ordinary items cost one shuffle of each side. Crowded ones, which would tie up a task, get the
+    same result from totals and equi-joins that form only the surviving pairs.
+
+    Args:
+        carried: Line columns that don't make pairs distinct. Of otherwise equal lines, the greatest stays.
+    """
+    item = list(item)
+    crowded = computed_once(_crowded_items(lines, previous, item, crowded_pairs))
+    if crowded.isEmpty():
+        return _kept_by_pairing(lines, previous, item, carried)
+    ordinary_sides = [skew_join(side, crowded, item, "left_anti") for side in (lines, previous)]
+    crowded_sides = [skew_join(side, crowded, item, "left_semi") for side in (lines, previous)]
+    return _kept_by_pairing(*ordinary_sides, item, carried).unionByName(_kept_by_totals(*crowded_sides, item, carried))
+
+
+def judged_pairs(lines: DataFrame, previous: DataFrame, item: Sequence[str]) -> DataFrame:
+    """Every distinct pair with its ``outcome``, to explain a match. Tracking needs only ``kept_pairs``."""
+    item = list(item)
+    lines, previous = _assess(lines.distinct(), previous.distinct(), item)
+    outcome = (
+        F.when(F.col("token") == F.col("previous_token"), KEPT)
+        .when(F.col("_settled") | F.col("_previous_settled"), SETTLED_ELSEWHERE)
+        .when(_gap() > F.col("_allowed_gap"), NOT_NEAREST)
+        .otherwise(KEPT)
+    )
+    return _tidy(skew_join(lines, previous, item).withColumn("outcome", outcome))
+
+
+def unmatched_lines(lines: DataFrame, previous: DataFrame, item: Sequence[str]) -> DataFrame:
+    """The distinct lines that are in no kept pair, with the ``reason``."""
+    lines, _ = _assess(lines.distinct(), previous.distinct(), list(item))
+    nearest = F.col("_nearest_gap")
+    reason = F.when(nearest.isNull(), SETTLED_ELSEWHERE).when(nearest > F.col("_allowed_gap"), NOT_NEAREST)
+    return _tidy(lines.withColumn("reason", reason).filter("NOT _settled AND reason IS NOT NULL"))
+
+
+def _crowded_items(lines: DataFrame, previous: DataFrame, item: list[str], limit: int) -> DataFrame:
+    sides = lines.select(*item, F.lit(True).alias("is_line")).union(previous.select(*item, F.lit(False)))
+    line_count, row_count = (F.greatest(F.count_if(side), F.lit(1.0)) for side in (sides.is_line, ~sides.is_line))
+    sizes = sides.groupBy(*item).agg((line_count * row_count).alias("pairs"))
+    return sizes.filter(F.col("pairs") > limit).select(*item)
+
+
+def _kept_by_pairing(lines: DataFrame, previous: DataFrame, item: list[str], carried: Sequence[str]) -> DataFrame:
+    """Apply the rules to the pairs themselves. Every step reuses the partitioning by item."""
+    lines = _distinct(lines.repartition(*item), carried)
+    pairs = lines.join(previous.repartition(*item).distinct().hint("merge"), item, "left")
+
+    same = F.col("token").eqNullSafe(F.col("previous_token"))
+    by_token, by_previous = Window.partitionBy(*item, "token"), Window.partitionBy(*item, "previous_token")
+    settled = F.bool_or(same).over(by_token) | F.bool_or(same).over(by_previous)
+    remaining = pairs.withColumn("_settled", settled).filter(same | ~F.col("_settled"))
+
+    whole_item = Window.partitionBy(*item)
+    balanced = F.max("open_qty").over(whole_item) == F.sum(_quantity()).over(whole_item)
+    kept = balanced | (_gap() == F.min(_gap()).over(whole_item))
+    return _tidy(remaining.withColumn("_kept", kept).filter("_kept"))
+
+
+def _kept_by_totals(lines: DataFrame, previous: DataFrame, item: list[str], carried: Sequence[str]) -> DataFrame:
+    """Send each line and row to the addresses at which its surviving partners are, and join on those."""
+    lines, previous = _assess(computed_once(_distinct(lines, carried)), computed_once(previous.distinct()), item)
+    allowed, anywhere = F.col("_allowed_gap"), F.lit("any")
+    at_gap = F.array_distinct(F.array(_quantity() - allowed, _quantity() + allowed)).cast("array<string>")
+    line_addresses = (
+        F.when(F.col("_settled"), F.array("token")).when(allowed.isNull(), F.array(anywhere)).otherwise(at_gap)
+    )
+    row_addresses = F.when(F.col("_previous_settled"), F.array("previous_token")).otherwise(
+        F.array(anywhere, _previous_quantity().cast("string"))
+    )
+    lines = lines.withColumn("_address", F.explode(line_addresses))
+    previous = previous.withColumn("_address", F.explode(row_addresses))
+    return _tidy(skew_join(lines, previous, [*item, "_address"]))
+
+
+def _assess(lines: DataFrame, previous: DataFrame, item: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Work the rules out for distinct lines and rows from their totals per token.
+
+    Lines gain ``_settled`` and the columns of ``_gaps``. Rows gain ``_previous_settled``, and new
+    items gain their empty row.
+    """
+    newcomers = skew_join(lines.select(*item).distinct(), previous.select(*item).distinct(), item, "left_anti")
+    previous = previous.unionByName(computed_once(newcomers), allowMissingColumns=True)
+    sides = lines.select(*item, "token", _quantity().alias("quantity"), "open_qty", F.lit(True).alias("is_line")).union(
+        previous.select(*item, "previous_token", _previous_quantity(), F.lit(None), F.lit(False))
+    )
+    tokens = computed_once(
+        sides.groupBy(*item, "token", "quantity").agg(
+            F.count_if("is_line").alias("lines"),
+            F.count_if(~F.col("is_line")).alias("rows"),
+            F.max("open_qty").alias("open_qty"),
+        )
+    )
+    line_tokens = skew_join(tokens.filter("lines > 0"), _gaps(tokens, item), [*item, "quantity"]).select(
+        *item, "token", (F.col("rows") > 0).alias("_settled"), "_nearest_gap", "_allowed_gap"
+    )
+    settled = tokens.filter("lines > 0 AND rows > 0").select(
+        *item, F.col("token").alias("previous_token"), F.lit(True).alias("_previous_settled")
+    )
+    previous = skew_join(previous, settled, [*item, "previous_token"], "left").fillna({"_previous_settled": False})
+    return skew_join(lines, line_tokens, [*item, "token"]), previous
+
+
+def _gaps(tokens: DataFrame, item: list[str]) -> DataFrame:
+    """Per item and quantity: the gap to the nearest loose row, and the greatest gap that the item keeps.
+
+    ``_nearest_gap`` is null without loose rows, and ``_allowed_gap`` is null for an item that adds
+    up. Only an item's distinct quantities ever meet in one task.
+    """
+    loose_line = F.col("rows") == 0
+    quantities = tokens.groupBy(*item, "quantity").agg(
+        F.sum(F.col("lines") * F.col("rows")).alias("settled_pairs"),
+        F.max(F.when(~loose_line, F.col("open_qty"))).alias("settled_open"),
+        F.sum(F.when(loose_line, F.col("lines")).otherwise(0)).alias("loose_lines"),
+        F.max(F.when(loose_line, F.col("open_qty"))).alias("loose_open"),
+        F.sum(F.when(F.col("lines") == 0, F.col("rows")).otherwise(0)).alias("loose_rows"),
+    )
+    whole_item, quantity = Window.partitionBy(*item), F.col("quantity")
+    offered = F.when(F.col("loose_rows") > 0, quantity)
+    below = F.max(offered).over(whole_item.orderBy(quantity))
+    above = F.min(offered).over(whole_item.orderBy(quantity.desc()))
+    quantities = quantities.withColumns(
+        {"_nearest_gap": F.least(quantity - below, above - quantity), "partners": F.sum("loose_rows").over(whole_item)}
+    )
+    loose_pairs = F.col("loose_lines") * F.col("partners")
+    confirmed = F.sum(quantity * (F.col("settled_pairs") + loose_pairs))
+    still_open = F.max(F.greatest("settled_open", F.when(loose_pairs > 0, F.col("loose_open"))))
+    smallest = F.min(F.when(F.col("settled_pairs") > 0, 0).when(loose_pairs > 0, F.col("_nearest_gap")))
+    allowed = F.when(confirmed.over(whole_item) != still_open.over(whole_item), smallest.over(whole_item))
+    return quantities.select(*item, "quantity", "_nearest_gap", allowed.alias("_allowed_gap"))
+
+
+def _distinct(lines: DataFrame, carried: Sequence[str]) -> DataFrame:
+    if not carried:
+        return lines.distinct()
+    identity = [name for name in lines.columns if name not in carried]
+    greatest = F.max(F.struct(*map(named, carried))).alias("_carried")
+    return lines.groupBy(*identity).agg(greatest).select(*identity, "_carried.*")
+
+
+def _quantity() -> Column:
+    return F.col("confirmed_quantity").cast(_WIDE)
+
+
+def _previous_quantity() -> Column:
+    return F.coalesce("previous_quantity", F.lit(0)).cast(_WIDE)
+
+
+def _gap() -> Column:
+    return F.abs(_quantity() - _previous_quantity())
+
+
+def _tidy(rows: DataFrame) -> DataFrame:
+    return rows.drop("_settled", "_previous_settled", "_nearest_gap", "_allowed_gap", "_address", "_kept")
