@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderwatch.functions.cells import names_where
 from orderwatch.operators.clocks import Calendar
 from orderwatch.operators.items import is_reported, is_short
-from orderwatch.operators.joins import skew_join
+from orderwatch.operators.partitioning import skew_join
 from orderwatch.operators.timeline import export_steps, in_next_export, in_previous_export, item_history
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.storage.scratch import computed_once
@@ -145,7 +145,7 @@ def due_promise_outcomes(items: DataFrame, calendar: Calendar) -> DataFrame:
 def slip_spikes(items: DataFrame, calendar: Calendar, min_z_score: float = 4.0, min_slips: int = 5) -> DataFrame:
     """Alert where a controller's open promises slipped far more often than in all earlier exports."""
     followed = items.withColumn("earlier_date", in_previous_export("confirmed_date", calendar))
-    exposed = followed.filter(F.col("confirmed_date").isNotNull() & (F.col("earlier_date") > calendar.previous_export()))
+    exposed = followed.dropna(subset="confirmed_date").filter(F.col("earlier_date") > calendar.previous_export())
     counts = exposed.groupBy("export_date", "mrp_controller").agg(
         F.count("*").alias("exposed_items"),
         F.count_if(F.col("confirmed_date") > F.col("earlier_date")).alias("slipped_items"),

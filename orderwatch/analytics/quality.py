@@ -10,7 +10,7 @@ from orderwatch.functions.cells import ascii_upper, is_blank, named
 from orderwatch.functions.dates import NO_DATE, format_date
 from orderwatch.operators.book import copies, extra_columns, weighted_book
 from orderwatch.operators.cleaning import complete_rows, has_blank
-from orderwatch.operators.joins import skew_join
+from orderwatch.operators.partitioning import skew_join
 from orderwatch.schemas import DATE_COLUMNS, DECIMAL_COLUMNS, EXPORT_COLUMNS, TEXT_COLUMNS
 
 # Columns that should be the same on all lines of an item.

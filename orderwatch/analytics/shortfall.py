@@ -11,7 +11,7 @@ from orderwatch.functions.aggregates import sum_where
 from orderwatch.operators.clocks import Calendar
 from orderwatch.operators.components import connected_components
 from orderwatch.operators.items import is_short
-from orderwatch.operators.joins import skew_join
+from orderwatch.operators.partitioning import skew_join
 from orderwatch.operators.running import accumulate, first_places, in_blocks
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.storage.scratch import computed_once
@@ -44,7 +44,8 @@ def subtotals(reported: DataFrame, calendar: Calendar, rules: Rules = DEFAULT_RU
     adjoins = F.lag("export_date").over(over_time) == preceding
     before = F.when(adjoins, F.lag("not_confirmed").over(over_time)).when(preceding.isNotNull(), 0)
     figures = ["item_count", "customer_count", "past_due_items", "not_confirmed"]
-    return totals.select("export_date", *group, *figures, (F.col("not_confirmed") - before).alias("not_confirmed_change"))
+    change = (F.col("not_confirmed") - before).alias("not_confirmed_change")
+    return totals.select("export_date", *group, *figures, change)
 
 
 def pareto(reported: DataFrame) -> DataFrame:
@@ -108,7 +109,8 @@ def competing_orders(reported: DataFrame) -> DataFrame:
     smaller graph of materials are the clusters.
     """
     document = ["export_date", "sales_document"]
-    claims = computed_once(reported.groupBy(*document, F.col("material").alias("node")).agg(F.sum("not_confirmed").alias("units")))
+    by_material = reported.groupBy(*document, F.col("material").alias("node"))
+    claims = computed_once(by_material.agg(F.sum("not_confirmed").alias("units")))
     anchors = claims.groupBy(document).agg(F.min("node").alias("neighbour"))
     components = connected_components(skew_join(claims, anchors, document), scope=["export_date"])
 

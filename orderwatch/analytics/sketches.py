@@ -82,7 +82,8 @@ def export_overlap(lines: DataFrame) -> DataFrame:
     exports = computed_once(
         lines.groupBy("export_date").agg(sketch.alias("sketch")).withColumn("items", F.theta_sketch_estimate("sketch"))
     )
-    earlier, later = (exports.toDF(f"{side}_export", f"{side}_sketch", f"{side}_items") for side in ("earlier", "later"))
+    earlier = exports.toDF("earlier_export", "earlier_sketch", "earlier_items")
+    later = exports.toDF("later_export", "later_sketch", "later_items")
     later_days = F.filter(Calendar(distinct_days(exports)).as_array(), lambda day: day > F.col("earlier_export"))
     pairs = earlier.withColumn("later_export", F.explode(later_days)).join(later, "later_export")
     shared = F.theta_sketch_estimate(F.theta_intersection("earlier_sketch", "later_sketch"))

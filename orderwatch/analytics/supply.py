@@ -12,7 +12,7 @@ from orderwatch.operators.clocks import Calendar
 from orderwatch.operators.confirmations import open_quantity
 from orderwatch.operators.focus import AVAILABLE_TAG, is_due
 from orderwatch.operators.items import is_short
-from orderwatch.operators.joins import skew_join
+from orderwatch.operators.partitioning import skew_join
 from orderwatch.operators.running import BLOCK, accumulate, running
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.storage.scratch import Scratch, computed_once
@@ -62,7 +62,8 @@ def share_out_stock(promises: DataFrame, tagged: DataFrame, levels: DataFrame) -
     """
     available = tagged.filter(F.col("focus").contains(AVAILABLE_TAG))
     lines = skew_join(promises, available, ["export_date", "item_index", "token"], "left_semi")
-    claims = _per_item(lines, "requested_date").withColumnRenamed("units", "claim").filter("claim > 0")
+    claims = _per_item(lines, "requested_date").filter("units > 0")
+    claims = claims.withColumnsRenamed({"day": "requested_date", "units": "claim"})
     queue = running(
         claims, _MATERIAL, ["requested_date", "item_index"], sums={"place": F.lit(1), "claimed": F.col("claim")}
     )
@@ -78,17 +79,17 @@ def release_offers(current: DataFrame, reported: DataFrame) -> DataFrame:
     Both sides number their units, and equal numbers go together. Wherever a giver's or taker's range
     starts, the latest range of each side is the pair that meets there, so no other pairs are formed.
     """
-    takers = computed_once(
-        reported.select(*_MATERIAL, "item_index", F.col("requested_date").alias("day"), F.col("not_confirmed").alias("units"))
-    )
+    wants = [F.col("requested_date").alias("day"), F.col("not_confirmed").alias("units")]
+    takers = computed_once(reported.select(*_MATERIAL, "item_index", *wants))
     uncollected = _per_item(current.filter("forgotten AND confirmed_quantity > 0"), "confirmed_date")
-    givers = uncollected.join(takers, ["export_date", "item_index"], "left_anti").withColumnRenamed("confirmed_date", "day")
+    givers = uncollected.join(takers, ["export_date", "item_index"], "left_anti")
     lots = takers.withColumn("gives", F.lit(False)).unionByName(givers.withColumn("gives", F.lit(True)))
 
     ranges = running(lots, [*_MATERIAL, "gives"], ["day", "item_index"], sums={"end": F.col("units")})
     ranges = ranges.withColumn("start", F.col("end") - F.col("units"))
     span, gives = F.struct("start", "end", "item_index"), F.col("gives")
-    met = running(ranges, _MATERIAL, ["start", "gives"], peaks={"giver": F.when(gives, span), "taker": F.when(~gives, span)})
+    latest = {"giver": F.when(gives, span), "taker": F.when(~gives, span)}
+    met = running(ranges, _MATERIAL, ["start", "gives"], peaks=latest)
     offers = met.dropna(subset=["giver", "taker"]).select(
         *_MATERIAL,
         F.col("giver.item_index").alias("giver_item_index"),
@@ -125,7 +126,11 @@ def release_complete_orders(items: DataFrame, levels: DataFrame, rules: Rules =
         needs = scratch.keep(
             items.filter(open_quantity() > 0)
             .groupBy(*_DOCUMENT, "material")
-            .agg(F.count("*").alias("items"), F.sum(open_quantity()).alias("need"), F.bool_and(is_due(rules)).alias("due"))
+            .agg(
+                F.count("*").alias("items"),
+                F.sum(open_quantity()).alias("need"),
+                F.bool_and(is_due(rules)).alias("due"),
+            )
         )
         needs = _without_orders(needs, ~F.col("due"))
         stocked = skew_join(needs, levels, _MATERIAL, "left")
@@ -142,10 +147,11 @@ def release_complete_orders(items: DataFrame, levels: DataFrame, rules: Rules =
         return computed_once(marked.fillna({"released": False}))
 
 
-def _per_item(lines: DataFrame, day: str) -> DataFrame:
-    """Per export, material and item: the earliest ``day``, and the ``units`` of its distinct tokens."""
-    tokens = lines.groupBy(*_MATERIAL, "item_index", "token", "confirmed_quantity").agg(F.min(day).alias(day))
-    return tokens.groupBy(*_MATERIAL, "item_index").agg(F.min(day).alias(day), F.sum("confirmed_quantity").alias("units"))
+def _per_item(lines: DataFrame, date_column: str) -> DataFrame:
+    """Per export, material and item: its earliest date as ``day``, and the ``units`` of its distinct tokens."""
+    item = [*_MATERIAL, "item_index"]
+    tokens = lines.groupBy(*item, "token", "confirmed_quantity").agg(F.min(date_column).alias("day"))
+    return tokens.groupBy(item).agg(F.min("day").alias("day"), F.sum("confirmed_quantity").alias("units"))
 
 
 def _without_orders(needs: DataFrame, condition: Column) -> DataFrame:

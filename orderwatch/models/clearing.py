@@ -59,7 +59,11 @@ def project_statuses(items: DataFrame, calendar: Calendar, steps: int = 6) -> Da
     def rate(status: Column, target: Column) -> Column:
         observed = F.filter("moves", lambda move: (move["status"] == status) & move["target"].isNotNull())
         taken = F.filter(observed, lambda move: move["target"] == target)
-        return F.coalesce(F.try_divide(_total(taken["items"]), _total(observed["items"])), (status == target).cast("int"))
+        share = F.try_divide(_total(taken["items"]), _total(observed["items"]))
+        return F.coalesce(share, (status == target).cast("double"))
+
+    def rates_into(target: Column) -> Column:
+        return F.transform(statuses, lambda status: rate(status, target))
 
     def open_items(status: Column) -> Column:
         return _total(F.filter("moves", lambda move: (move["status"] == status) & move["target"].isNull())["items"])
@@ -72,11 +76,12 @@ def project_statuses(items: DataFrame, calendar: Calendar, steps: int = 6) -> Da
     prepared = chains.filter(F.exists("moves", lambda move: move["target"].isNull())).select(
         "pl",
         F.transform(statuses, open_items).alias("start"),
-        F.transform(statuses, lambda target: F.transform(statuses, lambda status: rate(status, target))).alias("rates_into"),
+        F.transform(statuses, rates_into).alias("rates_into"),
     )
     course = F.aggregate(F.array_repeat(F.lit(0), steps), F.array("start"), advance)
     by_step = prepared.select("pl", F.posexplode(course).alias("step", "numbers"))
-    return by_step.select("pl", "step", F.explode(F.map_from_arrays(statuses, "numbers")).alias("status", "expected_items"))
+    by_status = F.explode(F.map_from_arrays(statuses, "numbers"))
+    return by_step.select("pl", "step", by_status.alias("status", "expected_items"))
 
 
 def _total(numbers: Column) -> Column:

@@ -46,12 +46,13 @@ def predict_first_promises(items: DataFrame, calendar: Calendar) -> DataFrame:
         ).filter("earlier_promises = 0")
     )
     training = undated_so_far.filter("NOT is_latest AND confirmed_date IS NOT NULL")
-    median_error = F.percentile_approx(F.datediff("confirmed_date", "rule_of_thumb"), 0.5)
+    error = F.datediff("confirmed_date", "rule_of_thumb")
+    median_error = F.when(F.count("*") >= _MIN_CASES, F.percentile_approx(error, 0.5))
 
     wanted = undated_so_far.filter("is_latest")
     for number, level in enumerate(_LEVELS):
         # At most one row for each of the 72 combinations of bands.
-        corrections = training.groupBy(*level).agg(F.when(F.count("*") >= _MIN_CASES, median_error).alias(f"days_{number}"))
+        corrections = training.groupBy(*level).agg(median_error.alias(f"days_{number}"))
         wanted = wanted.join(F.broadcast(corrections), list(level), "left")
     correction = F.coalesce(*[f"days_{number}" for number in range(len(_LEVELS))], F.lit(0))
     return wanted.select(

@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.operators.clocks import Calendar
 from orderwatch.operators.confirmations import open_quantity
 from orderwatch.operators.items import is_short
-from orderwatch.operators.joins import skew_join
+from orderwatch.operators.partitioning import skew_join
 from orderwatch.operators.timeline import in_next_export, in_previous_export
 from orderwatch.storage.scratch import computed_once
 
@@ -71,7 +71,8 @@ def _score(
     cases: DataFrame, calendar: Calendar, groups: Sequence[str], features: Sequence[str], shown: Sequence[str]
 ) -> DataFrame:
     """The cases of the last two exports with their ``risk`` and, where it is known, their ``outcome``."""
-    cases = computed_once(cases.select(*dict.fromkeys(["export_date", "item_index", *shown, *groups, *features, "label"])))
+    needed = dict.fromkeys(["export_date", "item_index", *shown, *groups, *features, "label"])
+    cases = computed_once(cases.select(*needed))
     learns = F.col("export_date").isin(list(calendar.days[:-2]))
     count, rate = cases.filter(learns).agg(F.count("*"), F.avg("label")).first()
 
@@ -80,10 +81,12 @@ def _score(
     else:
         for group in groups:
             cases = skew_join(cases, _log_odds(cases, group, learns, rate), [group, "export_date"])
-        inputs = array_to_vector(F.array(*features, *[f"{group}_log_odds" for group in groups]))
-        cases = computed_once(cases.select("export_date", "item_index", *shown, "label", inputs.alias("features")))
-        model = LogisticRegression(regParam=1 / count, maxIter=50).fit(cases.filter(learns))
-        scored = model.transform(cases.filter(~learns)).withColumn("risk", vector_to_array("probability")[1])
+        inputs = [*features, *[f"{group}_log_odds" for group in groups]]
+        cases = computed_once(cases)
+        training = cases.filter(learns).select("label", array_to_vector(F.array(*inputs)).alias("features"))
+        model = LogisticRegression(regParam=1 / count, maxIter=50).fit(training)
+        margin = model.intercept + sum(float(weight) * F.col(name) for weight, name in zip(model.coefficients, inputs))
+        scored = cases.filter(~learns).withColumn("risk", 1 / (1 + F.exp(-margin)))
 
     outcome = F.when(calendar.next_export().isNotNull(), F.col("label") == 1).alias("outcome")
     return scored.select("export_date", "item_index", *shown, "risk", outcome)
@@ -95,7 +98,8 @@ def _log_odds(cases: DataFrame, group: str, learns: Column, overall_rate: float)
     Leaving the own export out keeps a case's outcome from leaking into its features.
     """
     counts = cases.groupBy(group, "export_date").agg(
-        F.count_if(learns & (F.col("label") == 1)).alias("hits"), F.count_if(learns & (F.col("label") == 0)).alias("misses")
+        F.count_if(learns & (F.col("label") == 1)).alias("hits"),
+        F.count_if(learns & (F.col("label") == 0)).alias("misses"),
     )
     hits, misses = (F.sum(name).over(Window.partitionBy(group)) - F.col(name) for name in ("hits", "misses"))
     odds = (hits + _PRIOR_CASES * overall_rate) / (misses + _PRIOR_CASES * (1 - overall_rate))

@@ -26,7 +26,8 @@ def segment_customers(book: DataFrame, segments: int = 4, rules: Rules = DEFAULT
     customers = computed_once(book.groupBy("sold_to_party").agg(count_lines(book).alias("line_count"), *shares))
 
     features = array_to_vector(F.array(*kinds))
-    points = computed_once(customers.groupBy(*kinds).agg(F.count("*").alias("customers")).withColumn("features", features))
+    points = customers.groupBy(*kinds).agg(F.count("*").alias("customers"))
+    points = computed_once(points.withColumn("features", features))
     wanted = min(segments, points.count())
     if wanted < 2:
         return customers.withColumn("segment", F.lit(0))

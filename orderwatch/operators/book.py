@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.functions.aggregates import sum_where
 from orderwatch.functions.cells import named
-from orderwatch.operators.joins import skew_join
+from orderwatch.operators.partitioning import skew_join
 from orderwatch.schemas import EXPORT_COLUMNS, ORDER_LINES
 
 # Export columns that must be filled but that no report shows.

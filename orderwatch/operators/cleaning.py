@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwatch.functions.cells import column_name_text, is_blank, is_finite, is_floating, named, names_where
-from orderwatch.functions.dates import NO_DATE, checked_date, is_date
+from orderwatch.functions.dates import NO_DATE, is_date, parse_date
+from orderwatch.operators.partitioning import over_all_cores
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.schemas import DATE_COLUMNS
 
@@ -33,23 +34,22 @@ def complete_rows(rows: DataFrame) -> DataFrame:
 
 def typed_lines(raw: DataFrame) -> DataFrame:
     """Complete order lines of any category with real dates. A ``confirmed_date`` of '#' becomes null."""
-    usable = complete_rows(raw).filter(reduce(operator.and_, _date_checks().values()))
-    return usable.withColumns({name: checked_date(F.col(name)) for name in DATE_COLUMNS})
+    return _with_real_dates(complete_rows(raw))
 
 
 def item_index() -> Column:
     return F.concat("sales_document", F.lit("_"), "sales_document_item")
 
 
-def keyed_orders(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Typed lines of the category under review, with their two composite keys."""
+def keyed_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The lines of the category under review, with their two composite keys."""
     keys = {"item_index": item_index(), "so_mat_index": F.concat("sales_document", F.lit("_"), "material")}
-    return typed.filter(F.col("sd_document_category") == rules.category).withColumns(keys)
+    return lines.filter(F.col("sd_document_category") == rules.category).withColumns(keys)
 
 
 def clean_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The raw lines that reach the order book, typed and keyed. Works on streams too."""
-    return keyed_orders(typed_lines(raw), rules)
+    return _with_real_dates(over_all_cores(keyed_orders(complete_rows(raw), rules), "item_index"))
 
 
 def rejected_lines(raw: DataFrame, category: str | None = None) -> DataFrame:
@@ -71,6 +71,23 @@ def incomplete_rows(raw: DataFrame) -> DataFrame:
     return _failing(raw, {"blank_cell": _blank_checks(raw)})
 
 
+def _with_real_dates(lines: DataFrame) -> DataFrame:
+    """Parse the dates and keep the lines that have real ones.
+
+    The dates come out of a one-row generator. As plain columns, Spark would parse them anew for every
+    later filter that tests them. Filters on other columns still reach the scan.
+    """
+    parsed = F.struct(*[parse_date(F.col(name)).alias(f"_{name}") for name in DATE_COLUMNS])
+    dates = {name: F.col(f"_{name}") for name in DATE_COLUMNS}
+    promise_is_valid = dates["confirmed_date"].isNotNull() | (F.col("confirmed_date") == NO_DATE)
+    return (
+        lines.select("*", F.inline(F.array(parsed)))
+        .filter(dates["created_on"].isNotNull() & dates["requested_date"].isNotNull() & promise_is_valid)
+        .withColumns(dates)
+        .drop(*dates.values())
+    )
+
+
 def _blank_checks(rows: DataFrame) -> dict[str, Column]:
     return {field.name: is_blank(field) for field in rows.schema}
 

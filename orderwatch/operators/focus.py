@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwatch.functions.cells import names_where
 from orderwatch.functions.dates import delivery_day
-from orderwatch.operators.joins import skew_join
+from orderwatch.operators.partitioning import skew_join
 from orderwatch.rules import DEFAULT_RULES, Rules
 
 AVAILABLE_TAG = "overdue+available"
@@ -40,6 +42,11 @@ def is_waiting_for_goods(rules: Rules = DEFAULT_RULES) -> Column:
     return is_overdue(rules) & ~is_next_delivery(rules) & is_due(rules)
 
 
+def watchlist_of(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """A watchlist table of the given customer names."""
+    return spark.range(1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("sold_to_party_text"))
+
+
 def mark_watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Add ``watched``: whether the customer's name is on the watchlist, compared exactly."""
     names = watchlist.select("sold_to_party_text").distinct().withColumn("watched", F.lit(True))

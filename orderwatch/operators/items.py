@@ -47,10 +47,12 @@ def merge_rollups(items: DataFrame) -> DataFrame:
 
 def _combine(rows: DataFrame, scope: Sequence[str], totals: dict[str, Column]) -> DataFrame:
     columns = {name: F.max(name) for name in LINE_COLUMNS} | totals
-    items = rows.groupBy(*scope, "export_date", "item_index").agg(
+    # Text maxima make Spark sort the groups. With the item first, windows over an item's exports reuse that order.
+    items = rows.groupBy("item_index", "export_date", *scope).agg(
         *[column.alias(name) for name, column in columns.items()]
     )
-    return items.withColumn("not_confirmed", F.col("order_quantity") - F.col("confirmed_quantity"))
+    not_confirmed = (F.col("order_quantity") - F.col("confirmed_quantity")).alias("not_confirmed")
+    return items.select(*scope, "export_date", "item_index", *columns, not_confirmed)
 
 
 def is_short() -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.functions.cells import named
-from orderwatch.operators.joins import skew_join
+from orderwatch.operators.partitioning import skew_join
 from orderwatch.storage.scratch import computed_once
 
 KEPT, SETTLED_ELSEWHERE, NOT_NEAREST = "kept", "settled_elsewhere", "not_nearest"
@@ -87,9 +87,13 @@ def _crowded_items(lines: DataFrame, previous: DataFrame, item: list[str], limit
 
 
 def _kept_by_pairing(lines: DataFrame, previous: DataFrame, item: list[str], carried: Sequence[str]) -> DataFrame:
-    """Apply the rules to the pairs themselves. Every step reuses the partitioning by item."""
-    lines = _distinct(lines.repartition(*item), carried)
-    pairs = lines.join(previous.repartition(*item).distinct().hint("merge"), item, "left")
+    """Apply the rules to the pairs themselves. Every step reuses the partitioning by item.
+
+    The number of partitions is fixed because adaptive execution would size them for the rows, not their pairs.
+    """
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = _distinct(lines.repartition(partitions, *item), carried)
+    pairs = lines.join(previous.repartition(partitions, *item).distinct().hint("merge"), item, "left")
 
     same = F.col("token").eqNullSafe(F.col("previous_token"))
     by_token, by_previous = Window.partitionBy(*item, "token"), Window.partitionBy(*item, "previous_token")

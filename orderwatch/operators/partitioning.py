@@ -1,4 +1,4 @@
-"""Joins that stay parallel when one key holds much of the data."""
+"""Keep work parallel when one key holds much of the data, or the input comes in too few pieces."""
 
 from __future__ import annotations
 
@@ -19,3 +19,16 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     key_hash = F.xxhash64(*keys)
     hashed_left, hashed_right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
     return hashed_left.join(hashed_right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread freshly read rows whose few file splits would leave most cores idle.
+
+    Any large input has splits to spare and is returned as it is, without a shuffle. Spreading by
+    ``keys`` is limited to one or two splits, where even a hot key can't make a task much larger.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    most_splits = min(2, cores // 2) if keys else cores // 2
+    if rows.isStreaming or rows.rdd.getNumPartitions() > most_splits:
+        return rows
+    return rows.repartition(cores, *keys)

@@ -10,18 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwatch.operators.book import order_book, stock_levels, weighted_book
-from orderwatch.operators.cleaning import clean_lines, complete_rows
+from orderwatch.operators.cleaning import clean_lines, complete_rows, keyed_orders, typed_lines
 from orderwatch.operators.clocks import Calendar, Clocks, distinct_days
 from orderwatch.operators.confirmations import current_lines, is_forgotten
 from orderwatch.operators.items import is_reported, roll_up
 from orderwatch.rules import DEFAULT_RULES, Rules
+from orderwatch.session import side_by_side
 from orderwatch.sources.parquet import DataFolder
 
 
 class Backlog:
     """Raw order lines and stock of any number of exports.
 
-    The DataFrames are lazy. ``raw_days``, ``clocks`` and ``calendar`` each cost one pass when first used.
+    The DataFrames are lazy. ``raw_days``, ``clocks`` and ``calendar`` run Spark jobs when first used.
     """
 
     def __init__(self, raw_lines: DataFrame, raw_stock: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
@@ -54,9 +55,14 @@ class Backlog:
     def clocks(self) -> Clocks:
         return Clocks.of(self.lines)
 
-    @property
+    @cached_property
     def calendar(self) -> Calendar:
-        return self.clocks.calendar
+        """The exports with clean lines. Unless the clocks already tell, each is read only up to its first."""
+        if "clocks" in vars(self):
+            return self.clocks.calendar
+        clean = keyed_orders(typed_lines(self.raw_lines), self.rules)
+        probes = [clean.filter(F.col("export_date") == day).isEmpty for day in self.raw_days]
+        return Calendar([day for day, empty in zip(self.raw_days, side_by_side(self.spark, *probes)) if not empty])
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwatch.functions.cells import is_finite
 from orderwatch.operators.book import order_book
 from orderwatch.operators.changes import change_counts, change_report, seed_report, tracked_columns
 from orderwatch.operators.cleaning import keyed_orders
@@ -20,14 +19,15 @@ from orderwatch.operators.clocks import data_clocks
 from orderwatch.operators.confirmations import current_lines, first_forgotten
 from orderwatch.operators.focus import mark_watched
 from orderwatch.operators.items import export_counts, is_reported, roll_up
-from orderwatch.operators.joins import skew_join
+from orderwatch.operators.partitioning import skew_join
+from orderwatch.plans.loading import quarantine_workbooks
 from orderwatch.plans.reports import unconfirmed_report
 from orderwatch.plans.review import LOG_COUNTS
 from orderwatch.rules import DEFAULT_RULES, Rules
-from orderwatch.sources.sheets import ORDER_SHEET, STOCK_SHEET
-from orderwatch.sources.workbooks import BRANCH_EXPORT, FILE_COLUMNS, LoadedSheet, load_sheets, newest_files
+from orderwatch.session import side_by_side
+from orderwatch.sources.workbooks import BRANCH_EXPORT, FILE_COLUMNS, WorkbookExports
 from orderwatch.storage.scratch import Scratch
-from orderwatch.storage.store import Store, side_by_side
+from orderwatch.storage.store import Store
 
 _SCOPE = ("branch_id",)
 _RUN_COLUMNS = (*BRANCH_EXPORT, "workbook_id", "snapshot_date", "previous_snapshot_date")
@@ -65,28 +65,26 @@ class BranchReview:
             return self.run_log()
 
         with Scratch(self._store.spark) as scratch:
-            orders, stock = load_sheets(files.filter(F.col("export_date").isin(days)), scratch, ORDER_SHEET, STOCK_SHEET)
-            runs, book = self._runs_and_book(orders, stock, watchlist, scratch)
+            exports = WorkbookExports.load(files.filter(F.col("export_date").isin(days)), scratch)
+            runs, book = self._runs_and_book(exports, watchlist, scratch)
             side_by_side(
                 self._store.spark,
                 lambda: self._track(book, runs, {day: inputs[day] for day in days}),
                 lambda: self._publish(book, days),
-                lambda: self._quarantine(orders, stock, days),
+                lambda: quarantine_workbooks(exports, days, self._store),
             )
             logged = self._log.stage_days(self._log_rows(runs, book, days), days)
             self._log.commit(self._log.parts | {str(day): logged[str(day)] | {"inputs": inputs[day]} for day in days})
         return self.run_log()
 
     def _runs_and_book(
-        self, orders: LoadedSheet, stock: LoadedSheet, watchlist: DataFrame, scratch: Scratch
+        self, exports: WorkbookExports, watchlist: DataFrame, scratch: Scratch
     ) -> tuple[DataFrame, DataFrame]:
-        used = scratch.keep(newest_files(orders.files.join(stock.files, list(FILE_COLUMNS))))
-        typed, levels = (skew_join(sheet.rows, used, ["workbook_id"], "left_semi") for sheet in (orders, stock))
-        typed = typed.filter(is_finite(F.col("order_value"))).drop("workbook_id", "row_no")
-        lines = scratch.keep(keyed_orders(typed, self._rules))
-        runs = scratch.keep(self._with_previous(used.join(data_clocks(lines, _SCOPE), list(BRANCH_EXPORT), "left")))
-        book = order_book(lines, levels.filter(is_finite(F.col("total_stock"))), _SCOPE)
-        return runs, scratch.keep(mark_watched(skew_join(book, runs, BRANCH_EXPORT), watchlist), "export_date")
+        lines = scratch.keep(keyed_orders(exports.orders.drop("workbook_id", "row_no"), self._rules))
+        runs = exports.used.join(data_clocks(lines, _SCOPE), list(BRANCH_EXPORT), "left")
+        runs = scratch.keep(self._with_previous(runs))
+        book = skew_join(order_book(lines, exports.stock, _SCOPE), runs, BRANCH_EXPORT)
+        return runs, scratch.keep(mark_watched(book, watchlist), "export_date")
 
     def _with_previous(self, runs: DataFrame) -> DataFrame:
         """Name the earlier run of the same branch whose snapshot each run compares with.
@@ -128,10 +126,6 @@ class BranchReview:
         preview = first_forgotten(current_lines(book), scope=_SCOPE)
         self._store.by_export("forgotten_preview").replace_days(preview, days)
 
-    def _quarantine(self, orders: LoadedSheet, stock: LoadedSheet, days: list[date]) -> None:
-        self._store.by_export("quarantine/files").replace_days(orders.rejected_files.union(stock.rejected_files), days)
-        self._store.by_export("quarantine/rows").replace_days(orders.rejected_rows.union(stock.rejected_rows), days)
-
     def _log_rows(self, runs: DataFrame, book: DataFrame, days: list[date]) -> DataFrame:
         export = list(BRANCH_EXPORT)
         changes = self._history.read(days).groupBy(export).agg(*change_counts())

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from orderwatch.operators.cleaning import incomplete_rows, rejected_lines
 from orderwatch.operators.wide_history import from_wide, import_rejects
 from orderwatch.plans.backlog import Backlog
+from orderwatch.session import side_by_side
 from orderwatch.sources.csv_exports import export_folders, read_csv_exports
 from orderwatch.sources.sheets import SheetLayout
-from orderwatch.sources.workbooks import load_sheets, sheet_cells
+from orderwatch.sources.workbooks import WorkbookExports, load_sheets, sheet_cells
 from orderwatch.sources.xlsx import unpack_sheets
 from orderwatch.storage.history import History
 from orderwatch.storage.scratch import Scratch
-from orderwatch.storage.store import Store, side_by_side
+from orderwatch.storage.store import Store
 
 
 def quarantine_rows(backlog: Backlog, store: Store) -> None:
@@ -28,6 +32,12 @@ def quarantine_rows(backlog: Backlog, store: Store) -> None:
     )
 
 
+def quarantine_workbooks(exports: WorkbookExports, days: Sequence[date], store: Store) -> None:
+    """Keep the rejected files and sheet rows, replacing those of the same export dates."""
+    store.by_export("quarantine/files").replace_days(exports.rejected_files, days)
+    store.by_export("quarantine/sheet_rows").replace_days(exports.rejected_rows, days)
+
+
 def load_order_book(backlog: Backlog, store: Store) -> DataFrame:
     """Add exports to the stored order book and return it. An export that is loaded again is replaced."""
     table, days = store.by_export("order_book"), backlog.raw_days

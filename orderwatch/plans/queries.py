@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwatch.functions.cells import named
+from orderwatch.operators import wide_history
 from orderwatch.operators.book import BOOK_COLUMNS
 from orderwatch.operators.changes import CHANGE_REPORT
 from orderwatch.operators.confirmations import first_forgotten, partly_delivered
-from orderwatch.operators.wide_history import DERIVED_COLUMNS, DESCRIPTIVE_COLUMNS, live_columns, promise_columns
 from orderwatch.plans import item_tables, loading, reports, review, tracking
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.branch_review import BranchReview
+from orderwatch.sources.history_workbooks import read_history_workbooks
 from orderwatch.sources.parquet import DataFolder
 from orderwatch.storage.history import History
 from orderwatch.storage.spreadsheets import WorkbookShelf
@@ -130,7 +131,7 @@ def history_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_live_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promise columns of each history sheet that still hold a value."""
-    return live_columns(DataFolder(spark, data_dir).read("history_sheets"))
+    return wide_history.live_columns(DataFolder(spark, data_dir).read("history_sheets"))
 
 
 def history_seed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,15 +155,23 @@ def history_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Store.temporary(spark).table("wide_report")
     reports.write_wide_report(_first_changes(spark, data_dir), table)
     wide = table.read()
-    promises = list(promise_columns(wide))
+    promises = list(wide_history.promise_columns(wide))
     return wide.select(
-        *DESCRIPTIVE_COLUMNS,
-        *DERIVED_COLUMNS,
+        *wide_history.DESCRIPTIVE_COLUMNS,
+        *wide_history.DERIVED_COLUMNS,
         F.lit(";".join(promises)).alias("headers"),
         F.concat_ws(";", *[F.coalesce(named(name), F.lit("")) for name in promises]).alias("cells"),
     )
 
 
+def change_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest export's wide change report as one spreadsheet per product line, imported again as history."""
+    shelf = WorkbookShelf(spark, Store.temporary(spark).location("change_workbooks"))
+    reports.write_wide_workbooks(_first_changes(spark, data_dir), shelf)
+    imported = wide_history.from_wide(read_history_workbooks(spark, shelf.current()))
+    return imported.select("snapshot_date", "item_index", "so_mat_index", "token", "trail")
+
+
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots left by replaying all exports in order on top of the imported history."""
     backlog, watchlist, history = _tracking_inputs(spark, data_dir)

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwatch.operators.cleaning import item_index
 from orderwatch.operators.items import REPORT_COLUMNS
 from orderwatch.operators.wide_history import to_wide
 from orderwatch.sources.sheets import SheetLayout
-from orderwatch.sources.workbooks import xlsx_files
-from orderwatch.sources.xlsx import ALL_SHEETS, unpack_sheets
+from orderwatch.sources.workbooks import read_all_sheets
+from orderwatch.storage.formats import PARQUET, FileFormat
 from orderwatch.storage.spreadsheets import SHEET_CAPACITY, WorkbookShelf, safe_file_name
+from orderwatch.storage.store import Store
 from orderwatch.storage.tables import Table
 
 _REPORT_SHEET = SheetLayout(
@@ -44,11 +46,21 @@ def write_controller_workbooks(reported: DataFrame, shelf: WorkbookShelf, sheet_
     shelf.replace(reported, REPORT_COLUMNS, F.concat(name, F.lit(".xlsx")), ["item_index"], sheet_capacity)
 
 
+def write_latest_workbooks(store: Store, report_format: FileFormat = PARQUET) -> list[str]:
+    """Write a review's latest unconfirmed report and change report as spreadsheets, and return their folders."""
+    report, history = store.by_export("unconfirmed_report", report_format), store.history()
+    if not report.exists:
+        return []
+    unconfirmed = WorkbookShelf(store.spark, store.location("controller_workbooks"))
+    write_controller_workbooks(report.read().withColumn("item_index", item_index()), unconfirmed)
+    changes = WorkbookShelf(store.spark, store.location("change_workbooks"))
+    write_wide_workbooks(history.read(run for run in history.snapshots if run.export_date in report.days), changes)
+    return [unconfirmed.current(), changes.current()]
+
+
 def read_controller_workbooks(spark: SparkSession, folder: str, sheet_capacity: int = SHEET_CAPACITY) -> DataFrame:
     """The typed rows of the files that ``write_controller_workbooks`` wrote, each with its ``place`` in its file."""
-    rows = unpack_sheets(xlsx_files(spark, folder).select("file_name", "content"), ALL_SHEETS)
-    damaged = F.raise_error(F.concat(F.lit("unreadable report workbook: "), "file_name"))
-    items = rows.filter(F.when(F.col("reason").isNull(), F.col("row_no") > 0).otherwise(damaged))
+    items = read_all_sheets(spark, folder).filter("row_no > 0")
     return items.select(
         F.substring_index("file_name", "_", 1).cast("date").alias("export_date"),
         (F.col("sheet_no").cast("bigint") * sheet_capacity + F.col("row_no")).alias("place"),

@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType
 
 from orderwatch import schemas
-from orderwatch.functions.dates import snapshot_label
+from orderwatch.functions.dates import NO_DATE, format_date, snapshot_label
+from orderwatch.operators.changes import change_counts
+from orderwatch.operators.clocks import distinct_days
 from orderwatch.operators.confirmations import first_forgotten
 from orderwatch.operators.items import export_counts
 from orderwatch.plans.backlog import Backlog
-from orderwatch.plans.loading import open_history, quarantine_rows
+from orderwatch.plans.loading import open_history, quarantine_rows, quarantine_workbooks
 from orderwatch.plans.reports import unconfirmed_report
 from orderwatch.plans.tracking import Tracker
 from orderwatch.rules import DEFAULT_RULES, Rules
+from orderwatch.session import side_by_side
+from orderwatch.sources.history_workbooks import read_history_workbooks
 from orderwatch.sources.parquet import read_table
+from orderwatch.sources.workbooks import WorkbookExports, read_workbook_folder
 from orderwatch.storage.formats import PARQUET, FileFormat
-from orderwatch.storage.store import Store, side_by_side
+from orderwatch.storage.history import History, Snapshot
+from orderwatch.storage.scratch import Scratch
+from orderwatch.storage.store import Store
 from orderwatch.storage.tables import Table
 
-LOG_DATES = ("export_date", "snapshot_date", "previous_snapshot_date")
 LOG_COUNTS = (
     "partly_delivered_lines",
     "forgotten_lines",
@@ -33,6 +40,12 @@ LOG_COUNTS = (
     "changed_rows",
     "focus_rows",
 )
+RUN_LOG = schemas.schema_of(
+    export_date=DateType(),
+    snapshot_date=DateType(),
+    previous_snapshot_date=DateType(),
+    **dict.fromkeys(LOG_COUNTS, LongType()),
+)
 
 
 def review_orders(
@@ -60,23 +73,63 @@ def review_orders(
         history_sheets: Location of a wide history to start from.
         rules: The category, delivery weekday and both horizons.
     """
-    store = Store(spark, output)
     lines, levels = read_table(spark, order_lines, schemas.ORDER_LINES), read_table(spark, stock, schemas.STOCK)
     sheets = read_table(spark, history_sheets, schemas.HISTORY_SHEETS) if history_sheets else None
-    log, report = store.by_export("run_log"), store.by_export("unconfirmed_report", report_format)
-    log.schema = _log_row(spark, {}).schema
+    return _review(Backlog(lines, levels, rules), watchlist, sheets, Store(spark, output), report_format)
+
+
+def review_workbooks(
+    spark: SparkSession,
+    workbooks: str,
+    output: str,
+    watchlist: DataFrame,
+    history_workbook: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    report_format: FileFormat = PARQUET,
+) -> DataFrame:
+    """``review_orders`` for one sender whose exports are a folder of workbooks, dated by their names.
+
+    Args:
+        history_workbook: Location of a wide history kept as a spreadsheet, to start from.
+    """
+    store, files = Store(spark, output), read_workbook_folder(spark, workbooks)
+    with Scratch(spark) as scratch:
+        exports = WorkbookExports.load(files, scratch)
+        quarantine_workbooks(exports, distinct_days(files), store)
+        as_exported = {name: F.coalesce(format_date(F.col(name)), F.lit(NO_DATE)) for name in schemas.DATE_COLUMNS}
+        lines = exports.orders.withColumns(as_exported).select("export_date", *schemas.EXPORT_COLUMNS)
+        levels = exports.stock.select("export_date", "material", "total_stock")
+        backlog = Backlog(scratch.keep(lines, "export_date"), scratch.keep(levels, "export_date"), rules)
+        sheets = read_history_workbooks(spark, history_workbook) if history_workbook else None
+        return _review(backlog, watchlist, sheets, store, report_format)
+
+
+def summarize_exports(backlog: Backlog) -> DataFrame:
+    """Per export, even one without usable lines: its clocks and its counts from raw lines to reported items."""
+    raw = backlog.raw_lines.groupBy("export_date").agg(F.count("*").alias("raw_lines"))
+    counts = raw.join(export_counts(backlog.weighted_with_clocks, backlog.rules), "export_date", "left").fillna(0)
+    label = snapshot_label(F.col("snapshot_date")).alias("snapshot_label")
+    return backlog.clocks.add_to(counts).select(
+        "export_date", "delivery_cutoff", "snapshot_date", label, *counts.drop("export_date").columns
+    )
+
 
-    backlog = _waiting(Backlog(lines, levels, rules), log)
-    days = backlog.calendar.days
+def _review(
+    backlog: Backlog, watchlist: DataFrame, sheets: DataFrame | None, store: Store, report_format: FileFormat
+) -> DataFrame:
+    log, report = store.by_export("run_log"), store.by_export("unconfirmed_report", report_format)
+    log.schema = RUN_LOG
+    backlog = _waiting(backlog, log)
+    days = backlog.clocks.calendar.days
     if not days:
         quarantine_rows(backlog, store)
         return log.read()
 
     history, reports, counts, *_ = side_by_side(
-        spark,
+        store.spark,
         lambda: open_history(store, sheets),
         lambda: report.stage_days(unconfirmed_report(backlog.reported), days),
-        lambda: export_counts(backlog.weighted_with_clocks, rules).collect(),
+        lambda: export_counts(backlog.weighted_with_clocks, backlog.rules).collect(),
         lambda: store.by_export("forgotten_preview").replace_days(first_forgotten(backlog.current), days),
         lambda: quarantine_rows(backlog, store),
     )
@@ -85,34 +138,24 @@ def review_orders(
         for day in days:
             snapshot = tracker.ensure(day)
             report.commit({str(day): reports[str(day)]})
-            log.put(day, _log_row(spark, counts_by_day[day] | (asdict(snapshot) if snapshot else {})))
+            log.put(day, _log_row(counts_by_day[day], history, snapshot))
     return log.read()
 
 
-def summarize_exports(backlog: Backlog) -> DataFrame:
-    """Per export, even one without usable lines: its clocks and its counts from raw lines to reported items."""
-    raw = backlog.raw_lines.groupBy("export_date").agg(F.count("*").alias("raw_lines"))
-    counts = raw.join(export_counts(backlog.weighted_with_clocks, backlog.rules), "export_date", "left").fillna(0)
-    label = snapshot_label(F.col("snapshot_date")).alias("snapshot_label")
-    return backlog.clocks.add_to(counts).select(
-        "export_date", "delivery_cutoff", "snapshot_date", label, *counts.drop("export_date").columns
-    )
-
-
 def _waiting(backlog: Backlog, log: Table) -> Backlog:
     """The exports from the oldest unlogged one on. Any of them that were logged are taken off the log."""
     unlogged = backlog.where(~F.col("export_date").isin(log.days))
-    if not unlogged.calendar.days:
-        return unlogged
-    first = unlogged.calendar.days[0]
+    first = min(unlogged.clocks.calendar.days, default=date.max)
     if all(day < first for day in log.days):
         return unlogged
     log.keep_days(day for day in log.days if day < first)
     return backlog.where(~F.col("export_date").isin(log.days))
 
 
-def _log_row(spark: SparkSession, values: Mapping[str, Any]) -> DataFrame:
-    return spark.range(0, 1, 1, numPartitions=1).select(
-        *[F.lit(values.get(name)).cast("date").alias(name) for name in LOG_DATES],
-        *[F.lit(values.get(name, 0)).cast("bigint").alias(name) for name in LOG_COUNTS],
-    )
+def _log_row(counts: Mapping[str, Any], history: History, snapshot: Snapshot | None) -> DataFrame:
+    """A run's entry in the log. Its changes are counted from the rows that it really stored."""
+    changes = history.read([snapshot] if snapshot else []).agg(*change_counts())
+    known = {**counts, **(vars(snapshot) if snapshot else {})}
+    others = [column for column in RUN_LOG if column.name not in changes.columns]
+    values = {column.name: F.lit(known.get(column.name)).cast(column.dataType) for column in others}
+    return changes.withColumns(values).select(RUN_LOG.names)

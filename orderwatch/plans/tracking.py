@@ -85,7 +85,7 @@ class Tracker(ExitStack):
 def run_exports(backlog: Backlog, watchlist: DataFrame, history: History) -> None:
     """Make a fresh run for every export of the backlog, oldest first, even if it was run before."""
     with Tracker(backlog, watchlist, history) as tracker:
-        for export_date in backlog.calendar.days:
+        for export_date in backlog.clocks.calendar.days:
             tracker.run(export_date)
 
 

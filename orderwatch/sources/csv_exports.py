@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from orderwatch.functions.cells import column_name_text, names_where, whole_number
+from orderwatch.functions.cells import column_name_text, named, names_where, whole_number
 from orderwatch.operators.cleaning import normalize_columns, rejected_lines, typed_lines
 from orderwatch.schemas import DECIMAL_COLUMNS, EXPORT_COLUMNS, QUANTITY_COLUMNS, SchemaError
+from orderwatch.session import side_by_side
 from orderwatch.storage.folders import Folder
 from orderwatch.storage.formats import CSV, no_rows
-from orderwatch.storage.store import side_by_side
 
 _RECORD = "malformed_record"
 
@@ -69,4 +69,5 @@ def _typed(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     raw = text.filter(reason.isNull()).drop(_RECORD).withColumns(numbers)
     unusable = rejected_lines(raw).withColumns({name: F.col(name).cast("string") for name in numbers})
     garbled = text.filter(reason.isNotNull()).withColumns({"reason": reason, "bad_columns": unreadable})
-    return typed_lines(raw), garbled.unionByName(unusable, allowMissingColumns=True)
+    lines = typed_lines(raw).select(*map(named, dict.fromkeys(["export_date", *EXPORT_COLUMNS, *raw.columns])))
+    return lines, garbled.unionByName(unusable, allowMissingColumns=True)

@@ -5,8 +5,10 @@ The input has one row per sheet row: a file key, ``sheet_name``, ``row_no`` and
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from orderwatch import schemas
 from orderwatch.functions.cells import column_name, is_decimal, whole_number
 from orderwatch.functions.dates import NO_DATE, checked_date, is_date
-from orderwatch.operators.joins import skew_join
+from orderwatch.operators.partitioning import skew_join
 
 
 @dataclass(frozen=True)
@@ -88,44 +90,43 @@ def header_names() -> Column:
 
 def named_cells(rows: DataFrame, file_key: str, layouts: Sequence[SheetLayout] = EXPORT_SHEETS) -> DataFrame:
     """One row per filled cell below a header that names its position. Title rows and other sheets are dropped."""
-    is_header = F.array_contains(F.array(*[layout.is_header() for layout in layouts]), True)
-    is_body = F.array_contains(F.array(*[layout.is_body() for layout in layouts]), True)
-    header_rows = rows.filter(F.col("row_no").isin([layout.header_row for layout in layouts]) & is_header)
-    headers = header_rows.select(file_key, "sheet_name", header_names().alias("names"))
+    is_header = reduce(operator.or_, [layout.is_header() for layout in layouts])
+    is_body = reduce(operator.or_, [layout.is_body() for layout in layouts])
+    headers = rows.filter(is_header).select(file_key, "sheet_name", header_names().alias("names"))
     return _cells_by_name(rows.filter(is_body), headers, file_key).filter(F.col("cell").isNotNull())
 
 
 def cell_errors(rows: DataFrame, file_key: str, layout: SheetLayout = ORDER_SHEET) -> DataFrame:
     """One row per faulty cell in the non-blank rows of loadable sheets, with its ``problem``."""
-    headers = rows.filter(layout.is_header()).select(file_key, "sheet_name", header_names().alias("names"))
-    loadable = headers.groupBy(file_key, "sheet_name").agg(F.first("names").alias("names"))
-    loadable = loadable.filter(F.size(layout.misnamed(F.col("names"))) == 0)
+    headers = rows.filter(layout.is_header()).groupBy(file_key, "sheet_name")
+    loadable = headers.agg(F.first(header_names()).alias("names")).filter(F.size(layout.misnamed(F.col("names"))) == 0)
     filled = rows.filter(layout.is_body() & F.exists("cells", lambda cell: cell.isNotNull()))
-    cells = _cells_by_name(filled, loadable, file_key)
-    return cells.withColumn("problem", layout.cell_problem(F.col("column_name"), F.col("cell"))).dropna(
-        subset="problem"
-    )
+    problem = layout.cell_problem(F.col("column_name"), F.col("cell"))
+    return _cells_by_name(filled, loadable, file_key).withColumn("problem", problem).dropna(subset="problem")
 
 
 def schema_drift(rows: DataFrame, file_key: str, layouts: Sequence[SheetLayout] = EXPORT_SHEETS) -> DataFrame:
     """Per file and expected sheet: whether it is there, and which names are missing, repeated or unknown."""
-    sheet_name = F.col("sheet_name")
-    files = rows.groupBy(file_key).agg(
-        *[F.bool_or(sheet_name == layout.sheet_name).alias(f"present_{n}") for n, layout in enumerate(layouts)],
-        *[F.first(F.when(layout.is_header(), header_names()), True).alias(f"names_{n}") for n, layout in enumerate(layouts)],
-    )
-    checks = [_header_check(layout, F.col(f"present_{n}"), F.col(f"names_{n}")) for n, layout in enumerate(layouts)]
+    found = [
+        F.struct(
+            F.bool_or(F.col("sheet_name") == layout.sheet_name).alias("present"),
+            F.first(F.when(layout.is_header(), header_names()), ignorenulls=True).alias("names"),
+        )
+        for layout in layouts
+    ]
+    files = rows.groupBy(file_key).agg(F.array(*found).alias("sheets"))
+    checks = [_header_check(layout, F.col("sheets")[number]) for number, layout in enumerate(layouts)]
     return files.select(file_key, F.inline(F.array(*checks)))
 
 
-def _header_check(layout: SheetLayout, present: Column, header: Column) -> Column:
+def _header_check(layout: SheetLayout, sheet: Column) -> Column:
     def listed(names: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(names)), ",")
 
-    names, required = F.array_compact(F.coalesce(header, F.array())), layout.required_names()
+    names, required = F.array_compact(F.coalesce(sheet["names"], F.array())), layout.required_names()
     return F.struct(
         F.lit(layout.sheet_name).alias("sheet_name"),
-        present.alias("present"),
+        sheet["present"].alias("present"),
         listed(F.array_except(required, names)).alias("missing_names"),
         listed(F.filter(names, lambda name, at: F.array_position(names, name) <= at)).alias("repeated_names"),
         listed(F.array_except(names, required)).alias("extra_names"),

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderwatch.operators.partitioning import over_all_cores
+
 LAST_SHEET = slice(-1, None)
 ALL_SHEETS = slice(None)
 
@@ -53,11 +55,8 @@ def unpack_sheets(files: DataFrame, sheets: Sequence[str] | slice = LAST_SHEET)
     Args:
         sheets: Sheet names, or a slice of the sheets in tab order.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores)
     schema = StructType(files.drop("content").schema.fields + from_arrow_schema(_ROWS).fields)
-    return files.mapInArrow(lambda batches: _unpack(batches, sheets), schema)
+    return over_all_cores(files).mapInArrow(lambda batches: _unpack(batches, sheets), schema)
 
 
 def _unpack(batches: Iterable[pa.RecordBatch], sheets: Sequence[str] | slice) -> Iterator[pa.RecordBatch]:

@@ -6,10 +6,10 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.operators.changes import CHANGE_REPORT, change_counts
+from orderwatch.operators.changes import CHANGE_REPORT
 from orderwatch.storage.tables import Part, Table
 
 _DATE_FIELDS = ("snapshot_date", "export_date", "previous_snapshot_date")
@@ -24,9 +24,6 @@ class Snapshot:
     export_date: date | None = None
     previous_snapshot_date: date | None = None
     previous_folder: str | None = None
-    change_rows: int = 0
-    changed_rows: int = 0
-    focus_rows: int = 0
 
     @property
     def name(self) -> str:
@@ -99,15 +96,12 @@ class History:
         With ``in_export_order`` the run takes its place among the others by ``export_date``, so a
         snapshot of the same date from a later export stays in use.
         """
-        counts = Observation()
-        dated = rows.withColumn("snapshot_date", F.lit(snapshot_date))
         snapshot = Snapshot(
-            folder=self._table.stage(dated.observe(counts, *change_counts()))["folder"],
+            folder=self._table.stage(rows.withColumn("snapshot_date", F.lit(snapshot_date)))["folder"],
             snapshot_date=snapshot_date,
             export_date=export_date,
             previous_snapshot_date=previous.snapshot_date if previous else None,
             previous_folder=previous.folder if previous else None,
-            **counts.get,
         )
         snapshots = [other for other in self.snapshots if other.name != snapshot.name] + [snapshot]
         self._commit(_by_export(snapshots) if in_export_order else snapshots)

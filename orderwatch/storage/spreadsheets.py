@@ -111,8 +111,8 @@ def _text_cell(text: Column) -> Column:
     escaped = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4})", "_x005F_")
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    pieces = F.split(escaped, f"(?={_UNWRITABLE})|(?<={_UNWRITABLE})")
-    return _inline_text(F.when(text.rlike(_UNWRITABLE), F.array_join(F.transform(pieces, encoded), "")).otherwise(escaped))
+    pieces = F.transform(F.split(escaped, f"(?={_UNWRITABLE})|(?<={_UNWRITABLE})"), encoded)
+    return _inline_text(F.when(text.rlike(_UNWRITABLE), F.array_join(pieces, "")).otherwise(escaped))
 
 
 def _inline_text(escaped: Column) -> Column:

@@ -13,8 +13,9 @@ from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.loading import quarantine_rows
 from orderwatch.plans.tracking import backfill
 from orderwatch.rules import DEFAULT_RULES, Rules
+from orderwatch.session import side_by_side
 from orderwatch.storage.scratch import computed_once
-from orderwatch.storage.store import Store, side_by_side
+from orderwatch.storage.store import Store
 from orderwatch.storage.tables import KeyedTable
 from orderwatch.streaming.batches import for_each_batch
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderwatch.operators.joins import skew_join
+from orderwatch.operators.partitioning import skew_join
+from orderwatch.session import side_by_side
 from orderwatch.sources.sheets import ORDER_SHEET
 from orderwatch.sources.workbooks import BRANCH_EXPORT, load_sheets, newest_files
 from orderwatch.storage.scratch import Scratch
-from orderwatch.storage.store import Store, side_by_side
+from orderwatch.storage.store import Store
 from orderwatch.streaming.batches import for_each_batch
 
 
@@ -35,7 +36,8 @@ def start_workbook_intake(files: DataFrame, store: Store, every: str | None = No
             (orders,) = load_sheets(batch, scratch, ORDER_SHEET)
             winners = newest_files(orders.files)
             if in_use.exists:
-                winners = newest_files(winners.unionByName(in_use.read())).join(in_use.read(), "workbook_id", "left_anti")
+                stored = in_use.read()
+                winners = newest_files(winners.unionByName(stored)).join(stored, "workbook_id", "left_anti")
             winners = scratch.keep(winners)
             lines = skew_join(orders.rows, winners, ["workbook_id"], "left_semi")
             side_by_side(
