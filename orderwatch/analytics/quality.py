@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwatch.functions.aggregates import sum_where
-from orderwatch.functions.cells import ascii_upper, is_blank, named
+from orderwatch.functions.cells import ascii_upper, is_filled, named
 from orderwatch.functions.dates import NO_DATE, format_date
 from orderwatch.operators.book import copies, extra_columns, weighted_book
-from orderwatch.operators.cleaning import complete_rows, has_blank
+from orderwatch.operators.cleaning import complete_rows, is_complete
 from orderwatch.operators.partitioning import skew_join
 from orderwatch.schemas import DATE_COLUMNS, DECIMAL_COLUMNS, EXPORT_COLUMNS, TEXT_COLUMNS
 
@@ -33,9 +33,9 @@ def column_profile(raw: DataFrame) -> DataFrame:
     def as_text(name: str) -> Column:
         # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
         value = F.col(name) + 0.0 if name in DECIMAL_COLUMNS else F.col(name)
-        return F.when(~is_blank(raw.schema[name]), value.cast("string")).alias(name)
+        return F.when(is_filled(raw.schema[name]), value.cast("string")).alias(name)
 
-    blanks = sum(is_blank(field).cast("int") for field in raw.schema)
+    blanks = sum((~is_filled(field)).cast("int") for field in raw.schema)
     texts = raw.select("export_date", (blanks == 1).alias("one_blank"), *map(as_text, EXPORT_COLUMNS))
     values = (
         texts.unpivot(["export_date", "one_blank"], list(EXPORT_COLUMNS), "column_name", "value")
@@ -61,7 +61,7 @@ def stock_lookup_problems(lines: DataFrame, raw_stock: DataFrame) -> DataFrame:
     """
     material, folded = ["export_date", "material"], ascii_upper(F.trim("material")).alias("folded")
     ordered = lines.groupBy(material).agg(F.count("*").alias("line_count"))
-    listed = raw_stock.groupBy(material).agg(F.count_if(~has_blank(raw_stock)).alias("usable_rows"))
+    listed = raw_stock.groupBy(material).agg(F.count_if(is_complete(raw_stock)).alias("usable_rows"))
     spellings = complete_rows(raw_stock).select("export_date", folded, F.lit(True).alias("misspelt")).distinct()
 
     stock_rows = F.coalesce("usable_rows", F.lit(0))

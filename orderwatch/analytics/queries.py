@@ -8,7 +8,6 @@ from orderwatch.analytics import deliveries, lifecycle, promises, quality, short
 from orderwatch.operators.cleaning import clean_lines, rejected_lines
 from orderwatch.operators.clocks import Calendar
 from orderwatch.plans.backlog import Backlog
-from orderwatch.rules import DEFAULT_RULES
 from orderwatch.sources.parquet import DataFolder
 from orderwatch.storage.store import Store
 
@@ -16,7 +15,7 @@ from orderwatch.storage.store import Store
 def order_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line that never reaches the order book, with the reason and the columns at fault."""
     quarantine = Store.temporary(spark).by_export("quarantine/order_lines")
-    quarantine.overwrite(rejected_lines(DataFolder(spark, data_dir).read("order_lines"), DEFAULT_RULES.category))
+    quarantine.overwrite(rejected_lines(DataFolder(spark, data_dir).read("order_lines")))
     return quarantine.read().select(
         "export_date", "sales_document", "sales_document_item", "material", "confirmed_date", "reason", "bad_columns"
     )

@@ -37,19 +37,16 @@ def ascii_upper(text: Column) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
-def is_floating(field: StructField) -> bool:
-    return isinstance(field.dataType, (DoubleType, FloatType))
-
-
 def is_finite(number: Column) -> Column:
     """False for both infinities and for NaN, which Spark orders above them."""
     return F.abs(number) < float("inf")
 
 
-def is_blank(field: StructField) -> Column:
-    """Whether the column is null, NaN or infinite. Empty text is a value."""
+def is_filled(field: StructField) -> Column:
+    """Whether the column is neither null, NaN nor infinite. Empty text is a value."""
     value = named(field.name)
-    return value.isNull() | ~is_finite(value) if is_floating(field) else value.isNull()
+    is_floating = isinstance(field.dataType, (DoubleType, FloatType))
+    return value.isNotNull() & is_finite(value) if is_floating else value.isNotNull()
 
 
 def is_decimal(text: Column) -> Column:

@@ -3,33 +3,45 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.functions.cells import column_name_text, is_blank, is_finite, is_floating, named, names_where
-from orderwatch.functions.dates import NO_DATE, is_date, parse_date
+from orderwatch.functions.cells import column_name_text, is_filled, names_where
+from orderwatch.functions.dates import NO_DATE, parse_date
 from orderwatch.operators.partitioning import over_all_cores
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.schemas import DATE_COLUMNS
 
+# By column name, the condition under which that column is at fault.
+Faults = Mapping[str, Column]
+
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Turn headers such as 'Sold-To Party' into column names such as ``sold_to_party``."""
     return rows.toDF(*map(column_name_text, rows.columns))
 
 
-def has_blank(rows: DataFrame) -> Column:
-    return reduce(operator.or_, map(is_blank, rows.schema))
+def blank_cells(rows: DataFrame) -> Faults:
+    return {field.name: ~is_filled(field) for field in rows.schema}
+
+
+def bad_dates(parsed: Mapping[str, Column] | None = None) -> Faults:
+    """Date columns whose text is no real date. Only ``confirmed_date`` may be '#'."""
+    faults = {name: day.isNull() for name, day in (parsed or _parsed_dates()).items()}
+    faults["confirmed_date"] &= F.col("confirmed_date") != NO_DATE
+    return faults
+
+
+def is_complete(rows: DataFrame) -> Column:
+    """No column holds a null, NaN or infinity, not even one that no report uses."""
+    return reduce(operator.and_, map(is_filled, rows.schema))
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
-    """Rows without a null, NaN or infinity in any column, even one that no report uses."""
-    complete = rows.dropna()
-    for field in filter(is_floating, rows.schema):
-        complete = complete.filter(is_finite(named(field.name)))
-    return complete
+    return rows.filter(is_complete(rows))
 
 
 def typed_lines(raw: DataFrame) -> DataFrame:
@@ -52,58 +64,46 @@ def clean_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return _with_real_dates(over_all_cores(keyed_orders(complete_rows(raw), rules), "item_index"))
 
 
-def rejected_lines(raw: DataFrame, category: str | None = None) -> DataFrame:
-    """The raw lines that ``typed_lines`` drops, and those outside ``category`` if one is given.
-
-    Rows stay whole and gain the first ``reason`` that applies and the ``bad_columns`` behind it.
-    """
-    checks = {
-        "blank_cell": _blank_checks(raw),
-        "bad_date": {name: ~valid for name, valid in _date_checks().items()},
-    }
-    if category is not None:
-        checks["not_an_order"] = {"sd_document_category": F.col("sd_document_category") != category}
-    return _failing(raw, checks)
+def rejected_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The raw lines that ``clean_lines`` drops, as ``faulty_rows``."""
+    other_category = {"sd_document_category": F.col("sd_document_category") != rules.category}
+    return faulty_rows(raw, blank_cell=blank_cells(raw), bad_date=bad_dates(), not_an_order=other_category)
 
 
 def incomplete_rows(raw: DataFrame) -> DataFrame:
-    """The rows that ``complete_rows`` drops, with ``reason`` and ``bad_columns``."""
-    return _failing(raw, {"blank_cell": _blank_checks(raw)})
+    """The rows that ``complete_rows`` drops, as ``faulty_rows``."""
+    return faulty_rows(raw, blank_cell=blank_cells(raw))
+
+
+def faulty_rows(rows: DataFrame, **reasons: Faults) -> DataFrame:
+    """Whole rows with a fault, plus the first ``reason`` that applies and the ``bad_columns`` behind it."""
+    first = F.coalesce(*[F.when(_any_fault(faults), reason) for reason, faults in reasons.items()])
+    columns = [
+        F.when(F.col("reason") == reason, names_where(dict(sorted(faults.items()))))
+        for reason, faults in reasons.items()
+    ]
+    faulty = _evaluated_once(rows, {"reason": first}).filter(F.col("reason").isNotNull())
+    return faulty.withColumn("bad_columns", F.coalesce(*columns))
+
+
+def _any_fault(faults: Faults) -> Column:
+    return reduce(operator.or_, faults.values())
+
+
+def _parsed_dates() -> dict[str, Column]:
+    return {name: parse_date(F.col(name)) for name in DATE_COLUMNS}
 
 
 def _with_real_dates(lines: DataFrame) -> DataFrame:
-    """Parse the dates and keep the lines that have real ones.
+    dates = {name: F.col(f"_{name}") for name in DATE_COLUMNS}
+    parsed = _evaluated_once(lines, {f"_{name}": day for name, day in _parsed_dates().items()})
+    return parsed.filter(~_any_fault(bad_dates(dates))).withColumns(dates).drop(*dates.values())
+
 
-    The dates come out of a one-row generator. As plain columns, Spark would parse them anew for every
-    later filter that tests them. Filters on other columns still reach the scan.
+def _evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a one-row generator.
+
+    Spark would copy a plain column's expression into every later filter that tests it. Filters on the
+    other columns still reach the scan.
     """
-    parsed = F.struct(*[parse_date(F.col(name)).alias(f"_{name}") for name in DATE_COLUMNS])
-    dates = {name: F.col(f"_{name}") for name in DATE_COLUMNS}
-    promise_is_valid = dates["confirmed_date"].isNotNull() | (F.col("confirmed_date") == NO_DATE)
-    return (
-        lines.select("*", F.inline(F.array(parsed)))
-        .filter(dates["created_on"].isNotNull() & dates["requested_date"].isNotNull() & promise_is_valid)
-        .withColumns(dates)
-        .drop(*dates.values())
-    )
-
-
-def _blank_checks(rows: DataFrame) -> dict[str, Column]:
-    return {field.name: is_blank(field) for field in rows.schema}
-
-
-def _date_checks() -> dict[str, Column]:
-    checks = {name: is_date(F.col(name)) for name in DATE_COLUMNS}
-    checks["confirmed_date"] = (F.col("confirmed_date") == NO_DATE) | checks["confirmed_date"]
-    return checks
-
-
-def _failing(rows: DataFrame, checks: dict[str, dict[str, Column]]) -> DataFrame:
-    fails = {reason: reduce(operator.or_, columns.values()) for reason, columns in checks.items()}
-    at_fault = {reason: names_where(dict(sorted(columns.items()))) for reason, columns in checks.items()}
-    return rows.filter(reduce(operator.or_, fails.values())).withColumns(
-        {
-            "reason": F.coalesce(*[F.when(failed, reason) for reason, failed in fails.items()]),
-            "bad_columns": F.coalesce(*[F.when(failed, at_fault[reason]) for reason, failed in fails.items()]),
-        }
-    )
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def statement(name: str) -> str:
@@ -21,7 +21,7 @@ def statement(name: str) -> str:
 
 
 def _gather(name: str, parts: dict[str, str]) -> None:
-    text = _FILES[name].read_text(encoding="utf-8")
+    text = STATEMENTS[name].read_text(encoding="utf-8")
     for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in line.split(", "):
             _gather(used, parts)

@@ -23,7 +23,7 @@ from orderwatch.storage.store import Store
 def quarantine_rows(backlog: Backlog, store: Store) -> None:
     """Keep the lines and stock rows that miss the order book, replacing those of the same exports."""
     days = backlog.raw_days
-    lines = rejected_lines(backlog.raw_lines, backlog.rules.category)
+    lines = rejected_lines(backlog.raw_lines, backlog.rules)
     stock = incomplete_rows(backlog.of_days(days).raw_stock)
     side_by_side(
         store.spark,

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from orderwatch.functions.cells import column_name_text, named, names_where, whole_number
-from orderwatch.operators.cleaning import normalize_columns, rejected_lines, typed_lines
+from orderwatch.functions.cells import column_name_text, is_finite, named, whole_number
+from orderwatch.operators.cleaning import bad_dates, blank_cells, faulty_rows, normalize_columns, typed_lines
 from orderwatch.schemas import DECIMAL_COLUMNS, EXPORT_COLUMNS, QUANTITY_COLUMNS, SchemaError
 from orderwatch.session import side_by_side
 from orderwatch.storage.folders import Folder
 from orderwatch.storage.formats import CSV, no_rows
 
+# Holds the whole text of a row that has too few or too many fields.
 _RECORD = "malformed_record"
 
 
@@ -26,7 +28,7 @@ def export_folders(spark: SparkSession, path: str) -> dict[date, str]:
 
 
 def read_csv_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The typed, complete lines of all categories, and the rejected rows with their ``reason``.
+    """The typed, complete lines of all categories, and the rejected rows as text with their ``reason``.
 
     Exports may differ in the spelling and order of their headers, and may have extra columns. The files
     of one export must agree: Spark checks every file's header as it reads it.
@@ -34,21 +36,19 @@ def read_csv_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     Raises:
         SchemaError: An export lacks a required column or repeats one.
     """
-    folders = list(export_folders(spark, path).values())
-    layouts = defaultdict(list)
+    folders = export_folders(spark, path).values()
+    by_header = defaultdict(list)
     for folder, header in zip(folders, side_by_side(spark, *[partial(_header, spark, folder) for folder in folders])):
-        layouts[header].append(folder)
-    reader = partial(CSV.reader(spark).load, basePath=path, enforceSchema=False, columnNameOfCorruptRecord=_RECORD)
-    tables = [reader(paths, schema=_as_text(header)) for header, paths in layouts.items()]
-    results = [_typed(normalize_columns(text)) for text in tables or [no_rows(spark, _as_text(EXPORT_COLUMNS))]]
-    stack = partial(reduce, lambda left, right: left.unionByName(right, allowMissingColumns=True))
-    lines, rejected = map(stack, zip(*results))
-    return lines, rejected
+        by_header[header].append(folder)
+
+    read = partial(CSV.reader(spark).load, basePath=path, enforceSchema=False, columnNameOfCorruptRecord=_RECORD)
+    tables = [normalize_columns(read(paths, schema=_as_text(header))) for header, paths in by_header.items()]
+    tables = tables or [no_rows(spark, _as_text(EXPORT_COLUMNS))]
+    return _stacked(map(_typed, tables)), _stacked(map(_rejected, tables))
 
 
 def _header(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    first_row = CSV.reader(spark).option("header", False).load(folder).first() or ()
-    header = tuple(cell or "" for cell in first_row)
+    header = tuple(CSV.reader(spark).load(folder).columns)
     names = Counter(map(column_name_text, header))
     faults = [name for name in dict.fromkeys([*EXPORT_COLUMNS, *names]) if names[name] != 1]
     if faults:
@@ -56,18 +56,31 @@ def _header(spark: SparkSession, folder: str) -> tuple[str, ...]:
     return header
 
 
-def _as_text(header: tuple[str, ...]) -> StructType:
+def _as_text(header: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in (*header, _RECORD)]).add("export_date", DateType())
 
 
-def _typed(text: DataFrame) -> tuple[DataFrame, DataFrame]:
-    numbers = {name: F.col(name).try_cast("double") for name in DECIMAL_COLUMNS}
-    numbers |= {name: whole_number(F.col(name)) for name in QUANTITY_COLUMNS}
-    unreadable = names_where({name: F.col(name).isNotNull() & numbers[name].isNull() for name in sorted(numbers)})
-    reason = F.when(F.col(_RECORD).isNotNull(), "malformed_row").when(unreadable != "", "bad_number")
+def _numbers() -> dict[str, Column]:
+    decimals = {name: F.col(name).try_cast("double") for name in DECIMAL_COLUMNS}
+    return decimals | {name: whole_number(F.col(name)) for name in QUANTITY_COLUMNS}
+
+
+def _typed(text: DataFrame) -> DataFrame:
+    lines = typed_lines(text.filter(F.col(_RECORD).isNull()).drop(_RECORD).withColumns(_numbers()))
+    return lines.select(*map(named, dict.fromkeys(["export_date", *EXPORT_COLUMNS, *lines.columns])))
+
+
+def _rejected(text: DataFrame) -> DataFrame:
+    numbers = _numbers()
+    not_finite = {name: F.col(name).isNull() | ~is_finite(numbers[name]) for name in DECIMAL_COLUMNS}
+    return faulty_rows(
+        text,
+        malformed_row={_RECORD: F.col(_RECORD).isNotNull()},
+        blank_cell={**blank_cells(text.drop(_RECORD)), **not_finite},
+        bad_date=bad_dates(),
+        bad_number={name: number.isNull() for name, number in numbers.items()},
+    )
+
 
-    raw = text.filter(reason.isNull()).drop(_RECORD).withColumns(numbers)
-    unusable = rejected_lines(raw).withColumns({name: F.col(name).cast("string") for name in numbers})
-    garbled = text.filter(reason.isNotNull()).withColumns({"reason": reason, "bad_columns": unreadable})
-    lines = typed_lines(raw).select(*map(named, dict.fromkeys(["export_date", *EXPORT_COLUMNS, *raw.columns])))
-    return lines, garbled.unionByName(unusable, allowMissingColumns=True)
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

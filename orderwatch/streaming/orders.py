@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderwatch.functions.dates import NO_DATE
-from orderwatch.operators.cleaning import has_blank
+from orderwatch.operators.cleaning import is_complete
 from orderwatch.operators.items import REPORT_COLUMNS, is_reported, merge_rollups
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.loading import quarantine_rows
@@ -94,7 +94,7 @@ def start_arrival_monitor(lines: DataFrame, store: Store, every: str | None = No
         .groupBy(_HOUR)
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(has_blank(lines)).alias("incomplete_rows"),
+            F.count_if(~is_complete(lines)).alias("incomplete_rows"),
             F.count_if(F.col("confirmed_date") == NO_DATE).alias("undated_rows"),
         )
         .withColumn("late", F.col("received_date") > F.col("export_date"))
