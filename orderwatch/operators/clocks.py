@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -36,10 +36,15 @@ def distinct_days(rows: DataFrame, column: str = "export_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
-def per_export(values: Mapping[date, object], kind: str) -> Column:
-    """Look a row's ``export_date`` up among constants; null where it has none."""
-    entries = [F.lit(part) for entry in values.items() if entry[1] is not None for part in entry]
-    return (F.create_map(*entries)[F.col("export_date")] if entries else F.lit(None)).cast(kind)
+def per_export(values: Mapping[date, date | int | str | None], kind: str) -> Column:
+    """Look a row's ``export_date`` up among dates or numbers; null where it has none.
+
+    The constants reach Spark as one literal, however many exports there are.
+    """
+    entries = ",".join(f"{day}={value}" for day, value in values.items() if value is not None)
+    if not entries:
+        return F.lit(None).cast(kind)
+    return F.str_to_map(F.lit(entries), F.lit(","), F.lit("=")).cast(f"map<date, {kind}>")[F.col("export_date")]
 
 
 @dataclass(frozen=True)
@@ -73,8 +78,8 @@ class Clocks:
     snapshot_dates: Mapping[date, date | None]
 
     @classmethod
-    def of(cls, lines: DataFrame) -> Clocks:
-        exports = sorted(data_clocks(lines).collect(), key=lambda export: export.export_date)
+    def of(cls, exports: Iterable[Row]) -> Clocks:
+        exports = sorted(exports, key=lambda export: export.export_date)
         return cls(
             {export.export_date: export.delivery_cutoff for export in exports},
             {export.export_date: export.snapshot_date for export in exports},

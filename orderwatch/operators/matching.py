@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderwatch.functions.aggregates import sum_where
 from orderwatch.functions.cells import named
 from orderwatch.operators.partitioning import skew_join
 from orderwatch.storage.scratch import computed_once
@@ -29,8 +30,10 @@ KEPT, SETTLED_ELSEWHERE, NOT_NEAREST = "kept", "settled_elsewhere", "not_nearest
 
 # Items with more possible pairs than this are matched without forming them.
 CROWDED_PAIRS = 100_000
+_PAIRS_PER_TASK = 20_000
 
-# Wide enough for the difference of any two 64-bit quantities, which hand-edited tokens may hold.
+# Hand-edited tokens may hold any 64-bit quantity. Beyond this size, sums and gaps need the wider type.
+_SAFE_QUANTITY = 2**40
 _WIDE = "decimal(22, 0)"
 
 
@@ -50,12 +53,19 @@ def kept_pairs(
         carried: Line columns that don't make pairs distinct. Of otherwise equal lines, the greatest stays.
     """
     item = list(item)
-    crowded = computed_once(_crowded_items(lines, previous, item, crowded_pairs))
-    if crowded.isEmpty():
-        return _kept_by_pairing(lines, previous, item, carried)
+    sizes = _item_sizes(lines, previous, item)
+    is_crowded = (F.col("pairs") > crowded_pairs) | F.col("may_overflow")
+    any_crowded, pairs = sizes.agg(F.bool_or(is_crowded), sum_where(~is_crowded, "pairs")).first()
+    most_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most_tasks, 1 + int(pairs or 0) // _PAIRS_PER_TASK)
+    if not any_crowded:
+        return _kept_by_pairing(lines, previous, item, carried, tasks)
+
+    crowded = computed_once(sizes.filter(is_crowded).select(*item))
     ordinary_sides = [skew_join(side, crowded, item, "left_anti") for side in (lines, previous)]
     crowded_sides = [skew_join(side, crowded, item, "left_semi") for side in (lines, previous)]
-    return _kept_by_pairing(*ordinary_sides, item, carried).unionByName(_kept_by_totals(*crowded_sides, item, carried))
+    ordinary = _kept_by_pairing(*ordinary_sides, item, carried, tasks)
+    return ordinary.unionByName(_kept_by_totals(*crowded_sides, item, carried))
 
 
 def judged_pairs(lines: DataFrame, previous: DataFrame, item: Sequence[str]) -> DataFrame:
@@ -65,7 +75,7 @@ def judged_pairs(lines: DataFrame, previous: DataFrame, item: Sequence[str]) ->
     outcome = (
         F.when(F.col("token") == F.col("previous_token"), KEPT)
         .when(F.col("_settled") | F.col("_previous_settled"), SETTLED_ELSEWHERE)
-        .when(_gap() > F.col("_allowed_gap"), NOT_NEAREST)
+        .when(F.abs(_quantity() - _previous_quantity()) > F.col("_allowed_gap"), NOT_NEAREST)
         .otherwise(KEPT)
     )
     return _tidy(skew_join(lines, previous, item).withColumn("outcome", outcome))
@@ -79,21 +89,26 @@ def unmatched_lines(lines: DataFrame, previous: DataFrame, item: Sequence[str])
     return _tidy(lines.withColumn("reason", reason).filter("NOT _settled AND reason IS NOT NULL"))
 
 
-def _crowded_items(lines: DataFrame, previous: DataFrame, item: list[str], limit: int) -> DataFrame:
-    sides = lines.select(*item, F.lit(True).alias("is_line")).union(previous.select(*item, F.lit(False)))
+def _item_sizes(lines: DataFrame, previous: DataFrame, item: list[str]) -> DataFrame:
+    sides = lines.select(*item, "confirmed_quantity", F.lit(True).alias("is_line")).union(
+        previous.select(*item, F.coalesce("previous_quantity", F.lit(0)), F.lit(False))
+    )
     line_count, row_count = (F.greatest(F.count_if(side), F.lit(1.0)) for side in (sides.is_line, ~sides.is_line))
-    sizes = sides.groupBy(*item).agg((line_count * row_count).alias("pairs"))
-    return sizes.filter(F.col("pairs") > limit).select(*item)
+    return sides.groupBy(*item).agg(
+        (line_count * row_count).alias("pairs"),
+        F.bool_or(~F.col("confirmed_quantity").between(-_SAFE_QUANTITY, _SAFE_QUANTITY)).alias("may_overflow"),
+    )
 
 
-def _kept_by_pairing(lines: DataFrame, previous: DataFrame, item: list[str], carried: Sequence[str]) -> DataFrame:
+def _kept_by_pairing(
+    lines: DataFrame, previous: DataFrame, item: list[str], carried: Sequence[str], tasks: int
+) -> DataFrame:
     """Apply the rules to the pairs themselves. Every step reuses the partitioning by item.
 
-    The number of partitions is fixed because adaptive execution would size them for the rows, not their pairs.
+    The number of ``tasks`` is given because adaptive execution would size them for the rows, not their pairs.
     """
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = _distinct(lines.repartition(partitions, *item), carried)
-    pairs = lines.join(previous.repartition(partitions, *item).distinct().hint("merge"), item, "left")
+    lines = _distinct(lines.repartition(tasks, *item), carried)
+    pairs = lines.join(previous.repartition(tasks, *item).distinct().hint("merge"), item, "left")
 
     same = F.col("token").eqNullSafe(F.col("previous_token"))
     by_token, by_previous = Window.partitionBy(*item, "token"), Window.partitionBy(*item, "previous_token")
@@ -101,8 +116,9 @@ def _kept_by_pairing(lines: DataFrame, previous: DataFrame, item: list[str], car
     remaining = pairs.withColumn("_settled", settled).filter(same | ~F.col("_settled"))
 
     whole_item = Window.partitionBy(*item)
-    balanced = F.max("open_qty").over(whole_item) == F.sum(_quantity()).over(whole_item)
-    kept = balanced | (_gap() == F.min(_gap()).over(whole_item))
+    balanced = F.max("open_qty").over(whole_item) == F.sum("confirmed_quantity").over(whole_item)
+    gap = F.abs(F.col("confirmed_quantity") - F.coalesce("previous_quantity", F.lit(0)))
+    kept = balanced | (gap == F.min(gap).over(whole_item))
     return _tidy(remaining.withColumn("_kept", kept).filter("_kept"))
 
 
@@ -195,9 +211,5 @@ def _previous_quantity() -> Column:
     return F.coalesce("previous_quantity", F.lit(0)).cast(_WIDE)
 
 
-def _gap() -> Column:
-    return F.abs(_quantity() - _previous_quantity())
-
-
 def _tidy(rows: DataFrame) -> DataFrame:
     return rows.drop("_settled", "_previous_settled", "_nearest_gap", "_allowed_gap", "_address", "_kept")

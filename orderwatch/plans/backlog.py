@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from orderwatch.functions.dates import date_text
 from orderwatch.operators.book import order_book, stock_levels, weighted_book
 from orderwatch.operators.cleaning import clean_lines, complete_rows, keyed_orders, typed_lines
-from orderwatch.operators.clocks import Calendar, Clocks, distinct_days
+from orderwatch.operators.clocks import Calendar, Clocks, data_clocks, distinct_days, per_export
 from orderwatch.operators.confirmations import current_lines, is_forgotten
 from orderwatch.operators.items import is_reported, roll_up
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.session import side_by_side
 from orderwatch.sources.parquet import DataFolder
 
+_RECENT = timedelta(days=4)
+
 
 class Backlog:
     """Raw order lines and stock of any number of exports.
@@ -53,7 +56,12 @@ class Backlog:
 
     @cached_property
     def clocks(self) -> Clocks:
-        return Clocks.of(self.lines)
+        """Both clocks are latest entry dates, so an export's older lines matter only if no recent one is current."""
+        recently = per_export({day: date_text(day - _RECENT) for day in self.raw_days}, "string")
+        found = [export for export in self._clocks_where(F.col("created_on") >= recently) if export.snapshot_date]
+        if others := set(self.raw_days) - {export.export_date for export in found}:
+            found += self._clocks_where(F.col("export_date").isin(others))
+        return Clocks.of(found)
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -114,3 +122,6 @@ class Backlog:
     def reported(self) -> DataFrame:
         """The items of the unconfirmed report, with all their columns."""
         return self.items.filter(is_reported(self.rules))
+
+    def _clocks_where(self, condition: Column) -> list[Row]:
+        return data_clocks(keyed_orders(typed_lines(self.raw_lines.filter(condition)), self.rules)).collect()

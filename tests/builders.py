@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from orderwatch.operators.focus import watchlist_of
 from orderwatch.plain_sql import statement
@@ -74,14 +74,8 @@ def arrow_table(name: str, rows) -> pa.Table:
 
 
 def frame(spark, name: str, rows) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows), _spark_schema(name, rows))
-
-
-def _spark_schema(name, rows):
-    schema = TABLES[name][:]
-    for extra in arrow_table(name, rows).schema.names[len(schema) :]:
-        schema = schema.add(extra, "string")
-    return schema
+    table = arrow_table(name, rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def backlog_of(spark, lines, stock=(), **options) -> Backlog:
@@ -173,7 +167,9 @@ def workbook(sheets: dict[str, list[list]], shared: bool = True) -> bytes:
         return f'<row r="{row_no + 1}">{filled}</row>' if filled else ""
 
     def links(targets):
-        entries = "".join(f'<Relationship Id="{key}" Type="{kinds}/{kind}" Target="{to}"/>' for key, kind, to in targets)
+        entries = "".join(
+            f'<Relationship Id="{key}" Type="{kinds}/{kind}" Target="{target}"/>' for key, kind, target in targets
+        )
         namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
         return f'<Relationships xmlns="{namespace}">{entries}</Relationships>'
 

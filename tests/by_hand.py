@@ -9,6 +9,7 @@ import zipfile
 from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import cache
 from xml.dom import minidom
 
 from orderwatch.schemas import DATE_COLUMNS, EXPORT_COLUMNS, QUANTITY_COLUMNS
@@ -72,7 +73,8 @@ def outcomes(lines: list[dict], previous: list[dict]) -> list[tuple[dict, dict,
         return abs(line["confirmed_quantity"] - (row.get("confirmed_quantity") or 0))
 
     remaining = [pair for pair in pairs if not is_elsewhere(*pair)]
-    balanced = max(line["open_qty"] for line, _ in remaining) == sum(line["confirmed_quantity"] for line, _ in remaining)
+    confirmed = sum(line["confirmed_quantity"] for line, _ in remaining)
+    balanced = confirmed == max(line["open_qty"] for line, _ in remaining)
     allowed = math.inf if balanced else min(gap(*pair) for pair in remaining)
     return [
         (*pair, "settled_elsewhere" if is_elsewhere(*pair) else "not_nearest" if gap(*pair) > allowed else "kept")
@@ -113,7 +115,9 @@ def run(book: list[dict], history: dict[date, list[dict]], watchlist: set) -> di
         return max(row[name] for row in lines)
 
     items = grouped(book, "item_index").values()
-    short = [rows for rows in items if greatest(rows, "order_quantity") > sum(row["confirmed_quantity"] for row in rows)]
+    short = [
+        rows for rows in items if greatest(rows, "order_quantity") > sum(row["confirmed_quantity"] for row in rows)
+    ]
     return {
         "export_date": today,
         "snapshot_date": snapshot,
@@ -178,6 +182,7 @@ def _change_row(line: dict, previous: dict, snapshot: date, today: date, watchli
     }
 
 
+@cache
 def sheets_of(content: bytes) -> dict[str, dict[tuple[int, int], tuple[str, bool]]]:
     """Each sheet's values and whether they are text, by row and column; nothing for an unreadable file."""
     if not zipfile.is_zipfile(io.BytesIO(content)):

@@ -42,7 +42,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 def _order_lines(random: Random, items: int) -> list[dict]:
     keys = [("1_2", "3"), ("1", "2_3"), *((str(random.randint(1, 25)), str(10 * n)) for n in range(items))]
     lines = [row for key in keys for row in _item_lines(random, *key)]
-    lines += [row | {"received_at": row["received_at"] + timedelta(3)} for row in random.sample(lines, len(lines) // 20)]
+    sent_twice = random.sample(lines, len(lines) // 20)
+    lines += [row | {"received_at": row["received_at"] + timedelta(3)} for row in sent_twice]
     random.shuffle(lines)
     return lines
 
@@ -91,8 +92,8 @@ def _item_lines(random: Random, document: str, position: str):
                 row |= dict.fromkeys(random.sample(EXPORT_COLUMNS, random.choice([1, 1, 2])))
             if random.random() < 0.03:
                 row[random.choice(["created_on", "requested_date", "confirmed_date"])] = random.choice(BAD_DATES)
-            delay = timedelta(days=12 if export == EXPORTS[2] else sometimes(0, [1, 14, 15]), hours=random.randint(0, 3))
-            yield row | {"received_at": row["received_at"] + delay}
+            days_late = 12 if export == EXPORTS[2] else sometimes(0, [1, 14, 15])
+            yield row | {"received_at": row["received_at"] + timedelta(days_late, hours=random.randint(0, 3))}
 
 
 def _stock(random: Random) -> list[dict]:

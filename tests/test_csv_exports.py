@@ -11,7 +11,8 @@ from orderwatch.storage.formats import CSV
 from tests import by_hand
 from tests.builders import FRIDAY, assert_same_rows, day, frame, line, values
 
-AWKWARD = ["", " ", "NULL", "007", '""', '"', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\x00", "﻿a", "#a", "😀"]
+AWKWARD = ["", " ", "NULL", "007", '""', '"', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\x00", "#a", "😀"]
+AWKWARD.append("\N{BYTE ORDER MARK}a")
 
 
 def write_export(folder, lines, export_date=FRIDAY, columns=EXPORT_COLUMNS, ending="\n", name="lines.csv"):

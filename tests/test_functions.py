@@ -31,7 +31,8 @@ def test_dates_are_written_alike_in_every_time_zone(spark, settings):
 def test_delivery_day_is_the_first_such_weekday_on_or_after(spark, weekday):
     days = [start + timedelta(ahead) for start in (date(1969, 12, 25), date(2024, 2, 23)) for ahead in range(10)]
     found = evaluate(spark, lambda day: dates.delivery_day(day, weekday), days, "date")
-    assert all(delivery.isoweekday() == weekday and 0 <= (delivery - day).days <= 6 for day, delivery in zip(days, found))
+    assert {delivery.isoweekday() for delivery in found} == {weekday}
+    assert all(0 <= (delivery - day).days <= 6 for day, delivery in zip(days, found))
 
 
 def test_rules_reject_an_impossible_weekday():
@@ -58,7 +59,8 @@ def test_whole_numbers_are_plain_and_fit_64_bits(spark):
 
 def test_a_token_is_exactly_what_a_line_would_write(spark):
     good = ["2024.01.18_4/10", "2024.01.18_0/-3", f"2024.01.18_{-(2**63)}/{2**63 - 1}"]
-    bad = ["2024.01.18_04/10", "2024.01.18_-0/1", "2024.02.30_4/10", "2024.01.18_4/10 ", f"2024.01.18_{2**63}/1", "#_0/5"]
+    bad = ["2024.01.18_04/10", "2024.01.18_-0/1", "2024.02.30_4/10", "2024.01.18_4/10 "]
+    bad += [f"2024.01.18_{2**63}/1", "#_0/5"]
     assert evaluate(spark, tokens.is_token, good + bad) == [True] * len(good) + [False] * len(bad)
 
     fields = spark.createDataFrame([(token,) for token in good], "text string")

@@ -51,7 +51,7 @@ def random_items(spark):
     random, lines, rows, expected = Random(7), [], [], []
 
     def token():
-        quantity = random.choice([-2, 0, 1, 2, 2, 3, 4, 6, 6, 2**63 - 1, -(2**63)])
+        quantity = random.choice([-2, 0, 1, 2, 2, 3, 4, 6, 6] * 5 + [2**63 - 1, -(2**63)])
         return f"{random.choice('ab')}_{quantity}/{random.choice([6, 6, 6, 8])}"
 
     for item in map(str, range(2000)):
@@ -82,14 +82,16 @@ def test_every_pair_gets_its_outcome(random_items):
 
 def test_unmatched_lines_are_those_without_a_kept_pair(random_items):
     lines, previous, expected = random_items
-    seen = {key: set(values(pairs, "outcome")) for key, pairs in by_hand.grouped(expected, "item", "token", "variant").items()}
+    by_line = by_hand.grouped(expected, "item", "token", "variant")
+    seen = {key: set(values(pairs, "outcome")) for key, pairs in by_line.items()}
     hidden = sorted((*key, min(outcomes)) for key, outcomes in seen.items() if "kept" not in outcomes)
     assert values(unmatched_lines(lines, previous, ["item"]), "item", "token", "variant", "reason") == hidden
 
 
 def test_carried_columns_do_not_tell_lines_apart(spark):
     lines = spark.createDataFrame([("1", "a_5/5", 5, 5, 1), ("1", "a_5/5", 5, 5, 2)], LINES)
-    assert values(kept_pairs(lines, spark.createDataFrame([], PREVIOUS), ["item"], carried=["variant"]), "variant") == [2]
+    kept = kept_pairs(lines, spark.createDataFrame([], PREVIOUS), ["item"], carried=["variant"])
+    assert values(kept, "variant") == [2]
 
 
 def test_an_item_with_billions_of_possible_pairs_is_matched(spark):
@@ -97,5 +99,5 @@ def test_an_item_with_billions_of_possible_pairs_is_matched(spark):
     numbers = spark.range(size).withColumn("item", F.lit("huge"))
     lines = numbers.selectExpr("item", "concat('b_', id) token", "id * 10 confirmed_quantity", "1L open_qty")
     previous = numbers.selectExpr("item", "concat('a_', id) previous_token", "id * 10 + 1 previous_quantity")
-    gaps = kept_pairs(lines, previous, ["item"]).groupBy(F.expr("previous_quantity - confirmed_quantity AS gap")).count()
-    assert values(gaps, "gap", "count") == [(1, size)]
+    gaps = kept_pairs(lines, previous, ["item"]).selectExpr("previous_quantity - confirmed_quantity AS gap")
+    assert values(gaps.groupBy("gap").count(), "gap", "count") == [(1, size)]

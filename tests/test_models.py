@@ -44,22 +44,22 @@ def labelled_cases(data_dir, model):
 
 
 @pytest.mark.parametrize(
-    "model, label, group, data, margin",
+    "model, label, group, data",
     [
-        ("slip", "slipped", "mrp_controller", "medium_dir", 0.0),
-        ("forgotten", "forgotten", "sold_to_party", "large_dir", 0.0),
-        ("slip", "slipped", "mrp_controller", "messy_dir", None),
-        ("forgotten", "forgotten", "sold_to_party", "messy_dir", None),
+        ("slip", "slipped", "mrp_controller", "medium_dir"),
+        ("forgotten", "forgotten", "sold_to_party", "large_dir"),
+        ("slip", "slipped", "mrp_controller", "messy_dir"),
+        ("forgotten", "forgotten", "sold_to_party", "messy_dir"),
     ],
 )
-def test_risks_cover_their_cases_and_beat_the_rate_of_their_group(spark, request, model, label, group, data, margin):
+def test_risks_cover_their_cases_and_beat_the_rate_of_their_group(spark, request, model, label, group, data):
     data_dir = request.getfixturevalue(data)
     cases, exports = labelled_cases(data_dir, model)
     scored = dicts(getattr(queries, f"{model}_risk_model")(spark, data_dir))
     wanted = [case for case in cases if case["export_date"] in exports[-2:]]
     assert values(scored, "export_date", "item_index", label) == values(wanted, "export_date", "item_index", "outcome")
     assert all(0 <= row[f"{model}_probability"] <= 1 for row in scored)
-    if margin is None:
+    if data == "messy_dir":
         return
 
     training = [case for case in cases if case["export_date"] < exports[-2]]
@@ -69,7 +69,7 @@ def test_risks_cover_their_cases_and_beat_the_rate_of_their_group(spark, request
     scores = {row["item_index"]: row[f"{model}_probability"] for row in scored if row["export_date"] == exports[-2]}
     outcomes = [case["outcome"] for case in held_out]
     by_group = area_under_curve([rates.get(case[group], overall) for case in held_out], outcomes)
-    assert area_under_curve([scores[case["item_index"]] for case in held_out], outcomes) >= by_group + margin
+    assert area_under_curve([scores[case["item_index"]] for case in held_out], outcomes) > by_group
 
 
 def test_nothing_depends_on_the_promises_of_the_latest_export(spark, messy_dir):
@@ -77,10 +77,11 @@ def test_nothing_depends_on_the_promises_of_the_latest_export(spark, messy_dir):
     is_latest = F.col("export_date") == EXPORTS[-1]
     items = backlog.items_with_forgotten
     others = {"confirmed_date": F.lit(day("12.24")), "not_confirmed": 77, "delivery_quantity": 0, "forgotten": True}
-    altered = items.withColumns({name: F.when(is_latest, other).otherwise(F.col(name)) for name, other in others.items()})
+    altered = items.withColumns({name: F.when(is_latest, others[name]).otherwise(F.col(name)) for name in others})
 
     for predict in (risk.slip_risk, risk.forgotten_risk):
-        assert_same_rows(*(predict(rows, backlog.calendar).filter(~is_latest).drop("slipped", "forgotten") for rows in (items, altered)))
+        risks = (predict(rows, backlog.calendar).filter(~is_latest) for rows in (items, altered))
+        assert_same_rows(*(scored.drop("slipped", "forgotten") for scored in risks))
     dates = (first_promise.predict_first_promises(rows, backlog.calendar) for rows in (items, altered))
     assert_same_rows(*(predicted.drop("actual_date") for predicted in dates))
 

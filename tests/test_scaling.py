@@ -50,17 +50,18 @@ def test_components_follow_long_chains_and_keep_scopes_apart(spark):
     chain = spark.range(1500).selectExpr("1 AS scope", "id AS node", "id + 1 AS neighbour")
     broken = chain.filter("node % 100 != 99").withColumn("scope", F.lit(2))
     found = dicts(connected_components(chain.union(broken).filter("neighbour < 1500"), scope=["scope"]))
-    members = sorted((scope, values(rows, "node")) for (scope, _), rows in by_hand.grouped(found, "scope", "component").items())
+    components = by_hand.grouped(found, "scope", "component")
+    members = sorted((scope, values(rows, "node")) for (scope, _), rows in components.items())
     assert members == [(1, list(range(1500))), *[(2, list(range(start, start + 100))) for start in range(0, 1500, 100)]]
 
 
 def test_a_hot_material_is_split_in_the_stock_lookup(spark, settings):
     settings(LIKE_A_LARGE_JOB)
     numbers = spark.range(0, 30_000, 1, 8).withColumn("export_date", F.lit(FRIDAY))
-    lines = numbers.selectExpr("export_date", "string(if(id % 3 > 0, 0, id)) AS material", "sha2(string(id), 0) AS text")
+    lines = numbers.selectExpr("export_date", "string(if(id % 3 > 0, 0, id)) AS material", "md5(string(id)) AS text")
     levels = stock_levels(numbers.selectExpr("export_date", "string(id) AS material", "1.0d AS total_stock"))
-    by_material = weighted_book(lines, levels).groupBy("export_date", "material").agg(F.max("text"), F.sum("stock_rows"))
-    assert "SortMergeJoin(skew=true)" in executed_plan(by_material)
+    by_material = weighted_book(lines, levels).groupBy("export_date", "material")
+    assert "SortMergeJoin(skew=true)" in executed_plan(by_material.agg(F.max("text"), F.sum("stock_rows")))
 
 
 def test_first_places_are_cut_before_the_shuffle(spark):
@@ -86,7 +87,8 @@ def test_the_report_pushes_its_filters_to_the_scan_and_stays_in_the_jvm(spark, s
 
 
 def assert_release_is_feasible_and_full(orders, items, book):
-    levels = {key: max(row["total_stock"] or 0 for row in rows) for key, rows in by_hand.grouped(book, "export_date", "material").items()}
+    materials = by_hand.grouped(book, "export_date", "material")
+    levels = {key: max(row["total_stock"] or 0 for row in rows) for key, rows in materials.items()}
     needs = {}
     open_items = [row for row in items if row["order_quantity"] > row["delivery_quantity"]]
     for (export, document), rows in by_hand.grouped(open_items, "export_date", "sales_document").items():

@@ -77,7 +77,8 @@ def test_a_rerun_with_late_rows_replaces_its_snapshot(spark, messy):
 
 
 def test_a_repair_reports_the_findings_it_changes(spark, messy):
-    arrived = {export: min(values(rows, "received_at")) for export, rows in by_hand.grouped(messy.lines, "export_date").items()}
+    exports = by_hand.grouped(messy.lines, "export_date")
+    arrived = {export: min(values(rows, "received_at")) for export, rows in exports.items()}
     finding = ("snapshot_date", "item_index", "token", "previous_token", "focus")
     before, after = (
         Counter(values(by_hand.written_by_runs(messy.history_after(messy.books[export] for export in order)), *finding))

@@ -149,7 +149,8 @@ def test_long_reports_continue_on_further_sheets_and_a_rerun_leaves_no_stale_fil
     reports.write_controller_workbooks(reported, shelf, sheet_capacity=2)
     assert_is_the_report(dicts(reports.read_controller_workbooks(spark, shelf.current(), sheet_capacity=2)), messy_dir)
 
-    reports.write_controller_workbooks(reported.filter("mrp_controller = 'k1' AND export_date = '2024-02-02'"), shelf, 2)
+    one_file = reported.filter("mrp_controller = 'k1' AND export_date = '2024-02-02'")
+    reports.write_controller_workbooks(one_file, shelf, sheet_capacity=2)
     (file,) = Path(shelf.current()).glob("*.xlsx")
     archive = zipfile.ZipFile(file)
     assert "xl/worksheets/sheet2.xml" in archive.namelist()
@@ -159,7 +160,7 @@ def test_long_reports_continue_on_further_sheets_and_a_rerun_leaves_no_stale_fil
 @settings(max_examples=3, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text(), min_size=50, max_size=50))
 def test_any_text_survives_a_spreadsheet(spark, store, texts):
-    texts = [*texts, "=SUM(A1)", " a\r\nb\t", "<&>]]>", "_x0041_", "_x005F_x0041_", "_x0041\r", "\x00😀\x1f￾"]
+    texts = [*texts, "=SUM(A1)", " a\r\nb\t", "<&>]]>", "_x0041_", "_x005F_x0041_", "_x0041\r", "\x00😀\x1f\ufffe"]
     shelf = WorkbookShelf(spark, store.location("texts"))
     rows = spark.createDataFrame(list(enumerate(texts)), "number int, text string")
     shelf.replace(rows, ["text"], F.lit("texts.xlsx"), ["number"])
