@@ -17,14 +17,14 @@ from orderwatch.operators.focus import is_overdue, mark_watched, tag_conditions,
 from orderwatch.operators.matching import judged_pairs, kept_pairs, unmatched_lines
 from orderwatch.operators.timeline import export_steps
 from orderwatch.rules import DEFAULT_RULES, Rules
-from orderwatch.storage.scratch import computed_once
+from orderwatch.storage.scratch import Scratch
 
 _ITEM = ("export_date", "item_index")
 
 
 def distinct_promises(current: DataFrame, *others: str) -> DataFrame:
-    """Current lines reduced to what matching looks at, computed once because they form both of its sides."""
-    return computed_once(current.select("export_date", *PROMISE_COLUMNS, *others).distinct())
+    """Current lines reduced to what matching looks at, stored because they form both of its sides."""
+    return Scratch(current.sparkSession).keep(current.select("export_date", *PROMISE_COLUMNS, *others).distinct())
 
 
 def explain_matches(promises: DataFrame, calendar: Calendar) -> DataFrame:
@@ -44,7 +44,8 @@ def tag_matches(
 
 def hidden_promises(current: DataFrame, calendar: Calendar, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Live tokens that are in no kept pair, and so missing from the change report, with the ``reason``."""
-    lines = computed_once(current.groupBy("export_date", *PROMISE_COLUMNS).agg(count_lines(current).alias("repeats")))
+    lines = current.groupBy("export_date", *PROMISE_COLUMNS).agg(count_lines(current).alias("repeats"))
+    lines = Scratch(current.sparkSession).keep(lines)
     token = [*_ITEM, "token", "confirmed_date", "confirmed_quantity"]
     hidden = unmatched_lines(lines, preceding_promises(lines, calendar), _ITEM).groupBy(*token, "reason")
     totals = hidden.agg(F.sum("repeats").alias("line_count"), F.bool_or(is_overdue(rules)).alias("overdue"))

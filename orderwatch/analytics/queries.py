@@ -140,7 +140,7 @@ def slip_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def controller_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each controller's ten most urgent items of the unconfirmed report."""
-    return shortfall.worklist(Backlog.read(spark, data_dir).reported)
+    return shortfall.worklist(Backlog.read(spark, data_dir, with_levels=True).reported)
 
 
 def shortfall_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,12 +192,12 @@ def lead_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_weekday_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many promises would be overdue if the weekly delivery ran on another weekday."""
-    return deliveries.under_other_weekdays(Backlog.read(spark, data_dir).weighted_with_clocks)
+    return deliveries.under_other_weekdays(Backlog.read(spark, data_dir, with_levels=True).weighted_with_clocks)
 
 
 def material_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's open demand against its stock, and the date at which the stock runs out."""
-    return supply.stock_cover(Backlog.read(spark, data_dir).items)
+    return supply.stock_cover(Backlog.read(spark, data_dir, with_levels=True).items)
 
 
 def overdue_stock_shares(spark: SparkSession, data_dir: str) -> DataFrame:

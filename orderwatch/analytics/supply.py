@@ -132,7 +132,7 @@ def release_complete_orders(items: DataFrame, levels: DataFrame, rules: Rules =
                 F.bool_and(is_due(rules)).alias("due"),
             )
         )
-        needs = _without_orders(needs, ~F.col("due"))
+        needs = computed_once(_without_orders(needs, ~F.col("due")))
         stocked = skew_join(needs, levels, _MATERIAL, "left")
         undecided = scratch.keep(_fitting(stocked.select(*_DOCUMENT, "material", "need", whole_units().alias("left"))))
 

@@ -10,7 +10,7 @@ from orderwatch.plans.backlog import Backlog
 
 def slip_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each open promise of the last two exports is to be postponed by the next one."""
-    backlog = Backlog.read(spark, data_dir)
+    backlog = Backlog.read(spark, data_dir, with_levels=True)
     return risk.slip_risk(backlog.items, backlog.calendar)
 
 
@@ -22,7 +22,7 @@ def forgotten_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confirmation_date_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date that each item of the latest export without an earlier confirmation will be promised."""
-    backlog = Backlog.read(spark, data_dir)
+    backlog = Backlog.read(spark, data_dir, with_levels=True)
     return first_promise.predict_first_promises(backlog.items, backlog.calendar)
 
 

@@ -48,8 +48,13 @@ def stock_levels(stock: DataFrame, each_level: bool = False) -> DataFrame:
     return levels.drop("level")
 
 
+def stock_repeats(stock: DataFrame) -> DataFrame:
+    """The few materials that an export lists more than once: all that totals without a stock level need."""
+    return stock_levels(stock).filter("stock_rows > 1").select("export_date", "material", "stock_rows")
+
+
 def weighted_book(lines: DataFrame, levels: DataFrame) -> DataFrame:
-    """The order book for totals: lines with the ``stock_levels`` of their material.
+    """The order book for totals: lines with the ``stock_levels`` or ``stock_repeats`` of their material.
 
     Repeated stock then weighs a line (see ``copies``) instead of multiplying it, so a material that is
     frequent on both sides costs no more than any other.
@@ -75,4 +80,4 @@ def count_lines(book: DataFrame, condition: Column | None = None) -> Column:
 
 
 def _is_weighted(book: DataFrame) -> bool:
-    return "positive_stock_rows" in book.columns
+    return "stock_rows" in book.columns

@@ -46,7 +46,7 @@ def merge_rollups(items: DataFrame) -> DataFrame:
 
 
 def _combine(rows: DataFrame, scope: Sequence[str], totals: dict[str, Column]) -> DataFrame:
-    columns = {name: F.max(name) for name in LINE_COLUMNS} | totals
+    columns = {name: F.max(name) for name in LINE_COLUMNS if name in rows.columns} | totals
     # Text maxima make Spark sort the groups. With the item first, windows over an item's exports reuse that order.
     items = rows.groupBy("item_index", "export_date", *scope).agg(
         *[column.alias(name) for name, column in columns.items()]

@@ -28,8 +28,8 @@ from orderwatch.storage.scratch import computed_once
 
 KEPT, SETTLED_ELSEWHERE, NOT_NEAREST = "kept", "settled_elsewhere", "not_nearest"
 
-# Items with more possible pairs than this are matched without forming them.
-CROWDED_PAIRS = 100_000
+# An item that would take more comparisons than this is matched from totals instead.
+CROWDED_PAIRS = 50_000
 _PAIRS_PER_TASK = 20_000
 
 # Hand-edited tokens may hold any 64-bit quantity. Beyond this size, sums and gaps need the wider type.
@@ -59,12 +59,12 @@ def kept_pairs(
     most_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(most_tasks, 1 + int(pairs or 0) // _PAIRS_PER_TASK)
     if not any_crowded:
-        return _kept_by_pairing(lines, previous, item, carried, tasks)
+        return _kept_by_comparison(lines, previous, item, carried, tasks)
 
     crowded = computed_once(sizes.filter(is_crowded).select(*item))
     ordinary_sides = [skew_join(side, crowded, item, "left_anti") for side in (lines, previous)]
     crowded_sides = [skew_join(side, crowded, item, "left_semi") for side in (lines, previous)]
-    ordinary = _kept_by_pairing(*ordinary_sides, item, carried, tasks)
+    ordinary = _kept_by_comparison(*ordinary_sides, item, carried, tasks)
     return ordinary.unionByName(_kept_by_totals(*crowded_sides, item, carried))
 
 
@@ -95,27 +95,35 @@ def _item_sizes(lines: DataFrame, previous: DataFrame, item: list[str]) -> DataF
     )
     line_count, row_count = (F.greatest(F.count_if(side), F.lit(1.0)) for side in (sides.is_line, ~sides.is_line))
     return sides.groupBy(*item).agg(
-        (line_count * row_count).alias("pairs"),
+        (line_count * F.greatest(line_count, row_count)).alias("pairs"),
         F.bool_or(~F.col("confirmed_quantity").between(-_SAFE_QUANTITY, _SAFE_QUANTITY)).alias("may_overflow"),
     )
 
 
-def _kept_by_pairing(
+def _kept_by_comparison(
     lines: DataFrame, previous: DataFrame, item: list[str], carried: Sequence[str], tasks: int
 ) -> DataFrame:
-    """Apply the rules to the pairs themselves. Every step reuses the partitioning by item.
+    """Compare each line with its item's rows, in the one partitioning by item. Only for items that aren't crowded.
 
-    The number of ``tasks`` is given because adaptive execution would size them for the rows, not their pairs.
+    Pairs that the first rule rejects are skipped as they are generated, and never stored or sorted. The
+    number of ``tasks`` is given because adaptive execution would size them for the rows, not their pairs.
     """
+    whole_item = Window.partitionBy(*item)
     lines = _distinct(lines.repartition(tasks, *item), carried)
-    pairs = lines.join(previous.repartition(tasks, *item).distinct().hint("merge"), item, "left")
-
-    same = F.col("token").eqNullSafe(F.col("previous_token"))
-    by_token, by_previous = Window.partitionBy(*item, "token"), Window.partitionBy(*item, "previous_token")
-    settled = F.bool_or(same).over(by_token) | F.bool_or(same).over(by_previous)
-    remaining = pairs.withColumn("_settled", settled).filter(same | ~F.col("_settled"))
+    lines = lines.withColumn("_tokens", F.collect_list("token").over(whole_item))
+    row = F.struct(*previous.drop(*item).columns)
+    rows = previous.repartition(tasks, *item).groupBy(item).agg(F.collect_set(row).alias("_rows"))
+
+    same = F.col("token") == F.col("previous_token")
+    row_is_loose = ~F.array_contains("_tokens", F.col("previous_token")).eqNullSafe(True)
+    remaining = (
+        lines.join(rows.hint("merge"), item, "left")
+        .withColumn("_settled", F.array_contains("_rows.previous_token", F.col("token")))
+        .select("*", F.inline_outer("_rows"))
+        .filter(F.when(F.col("_settled"), same).otherwise(row_is_loose))
+        .drop("_tokens", "_rows")
+    )
 
-    whole_item = Window.partitionBy(*item)
     balanced = F.max("open_qty").over(whole_item) == F.sum("confirmed_quantity").over(whole_item)
     gap = F.abs(F.col("confirmed_quantity") - F.coalesce("previous_quantity", F.lit(0)))
     kept = balanced | (gap == F.min(gap).over(whole_item))

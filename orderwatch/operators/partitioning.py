@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwatch.storage.scratch import computed_once
+
+# About what a row of a few numbers takes in a broadcast hash table.
+_ROW_OVERHEAD_BYTES = 96
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution splits over many tasks.
@@ -21,6 +26,18 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return hashed_left.join(hashed_right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = 64 * 2**20) -> DataFrame:
+    """Compute a lookup table and have it broadcast only if its measured size allows.
+
+    Spark can't foresee how selective a filter is. By the time adaptive execution finds such a side to be
+    small, the large side has already been shuffled.
+    """
+    rows = computed_once(rows)
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    (size,) = rows.agg(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES)))).first()
+    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread freshly read rows whose few file splits would leave most cores idle.
 

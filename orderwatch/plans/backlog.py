@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderwatch.functions.dates import date_text
-from orderwatch.operators.book import order_book, stock_levels, weighted_book
+from orderwatch.operators.book import order_book, stock_levels, stock_repeats, weighted_book
 from orderwatch.operators.cleaning import clean_lines, complete_rows, keyed_orders, typed_lines
 from orderwatch.operators.clocks import Calendar, Clocks, data_clocks, distinct_days, per_export
 from orderwatch.operators.confirmations import current_lines, is_forgotten
 from orderwatch.operators.items import is_reported, roll_up
+from orderwatch.operators.partitioning import broadcast_if_small
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.session import side_by_side
 from orderwatch.sources.parquet import DataFolder
@@ -25,24 +26,35 @@ _RECENT = timedelta(days=4)
 class Backlog:
     """Raw order lines and stock of any number of exports.
 
-    The DataFrames are lazy. ``raw_days``, ``clocks`` and ``calendar`` run Spark jobs when first used.
+    Each view is built when first used, which may run a few small Spark jobs.
+
+    Args:
+        with_levels: Whether the weighted views and the items show ``total_stock``. Most totals don't
+            need it, and are cheaper without.
     """
 
-    def __init__(self, raw_lines: DataFrame, raw_stock: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, raw_lines: DataFrame, raw_stock: DataFrame, rules: Rules = DEFAULT_RULES, with_levels: bool = False
+    ) -> None:
         self.raw_lines, self.raw_stock, self.rules = raw_lines, raw_stock, rules
-        self.spark = raw_lines.sparkSession
+        self.spark, self._with_levels = raw_lines.sparkSession, with_levels
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> Backlog:
+    def read(
+        cls, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, with_levels: bool = False
+    ) -> Backlog:
         folder = DataFolder(spark, data_dir)
-        return cls(folder.read("order_lines"), folder.read("stock"), rules)
+        return cls(folder.read("order_lines"), folder.read("stock"), rules, with_levels)
 
     def where(self, condition: Column) -> Backlog:
         """The backlog of the raw lines and stock rows that meet a condition, which reaches both scans."""
-        return Backlog(self.raw_lines.filter(condition), self.raw_stock.filter(condition), self.rules)
+        lines, stock = self.raw_lines.filter(condition), self.raw_stock.filter(condition)
+        return Backlog(lines, stock, self.rules, self._with_levels)
 
-    def of_days(self, days: Iterable[date]) -> Backlog:
-        return self.where(F.col("export_date").isin(list(days)))
+    def of_days(self, days: Collection[date]) -> Backlog:
+        chosen = self.where(F.col("export_date").isin(list(days)))
+        chosen.raw_days = [day for day in self.raw_days if day in days]
+        return chosen
 
     def earliest(self) -> Backlog:
         """The first export that has clean lines, found without cleaning the later ones."""
@@ -99,7 +111,9 @@ class Backlog:
 
     @cached_property
     def weighted(self) -> DataFrame:
-        return weighted_book(self.lines, self.levels)
+        """The weighted book. Without levels, its lookup is usually so small that the lines needn't be shuffled."""
+        lookup = self.levels if self._with_levels else broadcast_if_small(stock_repeats(self.stock))
+        return weighted_book(self.lines, lookup)
 
     @cached_property
     def weighted_with_clocks(self) -> DataFrame:

@@ -49,7 +49,7 @@ def order_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per export and order item, with the quantity that is not confirmed."""
-    return Backlog.read(spark, data_dir).items
+    return Backlog.read(spark, data_dir, with_levels=True).items
 
 
 def unconfirmed_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from orderwatch.operators.wide_history import to_wide
 from orderwatch.sources.sheets import SheetLayout
 from orderwatch.sources.workbooks import read_all_sheets
 from orderwatch.storage.formats import PARQUET, FileFormat
+from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.spreadsheets import SHEET_CAPACITY, WorkbookShelf, safe_file_name
 from orderwatch.storage.store import Store
 from orderwatch.storage.tables import Table
@@ -25,7 +26,9 @@ _CHANGE_ORDER = ("item_index", "confirmed_date")
 
 def unconfirmed_report(reported: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Reported items in the report's columns and order. The key is text, so item 100 precedes item 20."""
-    return reported.orderBy("export_date", *scope, "item_index").select("export_date", *scope, *REPORT_COLUMNS)
+    order = ["export_date", *scope, "item_index"]
+    # Sorting samples its input first, which would otherwise repeat the roll-up.
+    return computed_once(reported.select(*order, *REPORT_COLUMNS)).orderBy(order).drop("item_index")
 
 
 def write_wide_report(changes: DataFrame, table: Table) -> None:

@@ -125,11 +125,12 @@ def _review(
         quarantine_rows(backlog, store)
         return log.read()
 
+    reported, book = backlog.reported, backlog.weighted_with_clocks
     history, reports, counts, *_ = side_by_side(
         store.spark,
         lambda: open_history(store, sheets),
-        lambda: report.stage_days(unconfirmed_report(backlog.reported), days),
-        lambda: export_counts(backlog.weighted_with_clocks, backlog.rules).collect(),
+        lambda: report.stage_days(unconfirmed_report(reported), days),
+        lambda: export_counts(book, backlog.rules).collect(),
         lambda: store.by_export("forgotten_preview").replace_days(first_forgotten(backlog.current), days),
         lambda: quarantine_rows(backlog, store),
     )

@@ -28,18 +28,21 @@ def start_availability_alerts(
     store: Store,
     rules: Rules = DEFAULT_RULES,
     max_hours_apart: int = 14 * 24,
-    salts: int = 4,
+    salts: int = 8,
+    open_days: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append to ``availability_alerts`` once an undelivered overdue line and stock for it have both arrived.
 
-    Either stream may be first and in any order, so nothing is evicted from the join's state. Only the
-    few lines that qualify, and stock above zero, enter it.
+    Either stream may be first, and in any order. Only the few lines that qualify, and stock above zero,
+    enter the join's state.
 
     Args:
         max_hours_apart: A line and a stock row received further apart than this raise nothing.
         salts: The lines of a material are spread over this many state partitions, each of which gets
             a copy of its stock rows. Fixed once the job has a checkpoint.
+        open_days: Bounds the state by forgetting exports that lie this many days behind the newest one.
+            Their further rows are then ignored. By default no row ever is.
     """
     waiting = clean_lines(lines, rules).filter((F.col("delivery_quantity") == 0) & is_waiting_for_goods(rules))
     waiting = waiting.select(*_LINE_COLUMNS, F.col("received_at").alias("line_time"))
@@ -53,9 +56,11 @@ def start_availability_alerts(
         F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
     )
     microseconds_apart = F.abs(F.timestamp_diff("MICROSECOND", "line_time", "stock_time"))
-    pairs = waiting.join(available, ["export_date", "material", "salt"])
-    alerts = pairs.filter(microseconds_apart <= max_hours_apart * 3_600_000_000).select(*_LINE_COLUMNS, "total_stock")
-    writer = checkpointed(alerts.dropDuplicates(), store, "availability_alerts", every)
+    waiting, available = (_timed_by_export(side, open_days) for side in (waiting, available))
+    pairs = waiting.join(available, ["export_time", "export_date", "material", "salt"])
+    close = pairs.filter(microseconds_apart <= max_hours_apart * 3_600_000_000)
+    alerts = close.select("export_time", *_LINE_COLUMNS, "total_stock").dropDuplicates().drop("export_time")
+    writer = checkpointed(alerts, store, "availability_alerts", every)
     return writer.start(store.location("availability_alerts"), format="parquet")
 
 
@@ -90,6 +95,11 @@ def start_slip_alerts(
     return for_each_batch(lines, update, store, "slip_alerts", every)
 
 
+def _timed_by_export(rows: DataFrame, open_days: int | None) -> DataFrame:
+    timed = rows.withColumn("export_time", F.timestamp_seconds(F.unix_date("export_date").cast("bigint") * 86_400))
+    return timed if open_days is None else timed.withWatermark("export_time", f"{open_days} days")
+
+
 def _moves(promises: DataFrame) -> DataFrame:
     """Compare each promise with its item's one before, counting slips on from the remembered ``slip_number``."""
     previous_date = F.lag("confirmed_date").over(item_history())

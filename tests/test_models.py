@@ -73,7 +73,7 @@ def test_risks_cover_their_cases_and_beat_the_rate_of_their_group(spark, request
 
 
 def test_nothing_depends_on_the_promises_of_the_latest_export(spark, messy_dir):
-    backlog = Backlog.read(spark, messy_dir)
+    backlog = Backlog.read(spark, messy_dir, with_levels=True)
     is_latest = F.col("export_date") == EXPORTS[-1]
     items = backlog.items_with_forgotten
     others = {"confirmed_date": F.lit(day("12.24")), "not_confirmed": 77, "delivery_quantity": 0, "forgotten": True}
@@ -87,7 +87,7 @@ def test_nothing_depends_on_the_promises_of_the_latest_export(spark, messy_dir):
 
 
 def test_without_anything_to_learn_from_the_models_fall_back(spark):
-    backlog = backlog_of(spark, [line(confirmed_date="2023.08.21", standard_lead_time="30")])
+    backlog = backlog_of(spark, [line(confirmed_date="2023.08.21", standard_lead_time="30")], with_levels=True)
     items, calendar = backlog.items_with_forgotten, backlog.calendar
     assert values(risk.slip_risk(items, calendar), "slip_probability", "slipped") == [(0.5, None)]
     assert values(risk.forgotten_risk(items, calendar), "forgotten_probability") == [0.5]

@@ -61,7 +61,9 @@ def test_an_export_that_is_loaded_again_is_replaced_even_by_nothing(spark, store
 
 def test_the_weighted_book_rolls_up_like_the_plain_one(spark, messy_dir):
     backlog = Backlog.read(spark, messy_dir)
-    assert_same_rows(backlog.items, roll_up(backlog.book))
+    plain = roll_up(backlog.book)
+    assert_same_rows(backlog.items, plain.drop("total_stock"))
+    assert_same_rows(Backlog.read(spark, messy_dir, with_levels=True).items, plain)
 
 
 def test_the_snapshot_date_ignores_partly_delivered_and_undated_lines(spark):

@@ -15,6 +15,7 @@ from orderwatch.analytics.queries import complete_order_release
 from orderwatch.operators.book import stock_levels, weighted_book
 from orderwatch.operators.components import connected_components
 from orderwatch.operators.matching import kept_pairs
+from orderwatch.operators.partitioning import broadcast_if_small, skew_join
 from orderwatch.operators.running import BLOCK, accumulate, first_places, in_blocks
 from orderwatch.plans.backlog import Backlog
 from tests import by_hand
@@ -64,13 +65,20 @@ def test_a_hot_material_is_split_in_the_stock_lookup(spark, settings):
     assert "SortMergeJoin(skew=true)" in executed_plan(by_material.agg(F.max("text"), F.sum("stock_rows")))
 
 
+@pytest.mark.parametrize("max_bytes, join", [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, settings, max_bytes, join):
+    settings(LIKE_A_LARGE_JOB)
+    keys = spark.range(20).selectExpr("repeat(string(id), 1000) AS key")
+    assert join in executed_plan(skew_join(keys, broadcast_if_small(keys, max_bytes), ["key"], "left"))
+
+
 def test_first_places_are_cut_before_the_shuffle(spark):
     rows = spark.range(1000).selectExpr("id % 2 AS key", "id")
     assert re.search(r"WindowGroupLimit.*Partial", executed_plan(first_places(rows, ["key"], ["id"], 5, "size")))
 
 
 def test_matching_shuffles_each_side_once(spark):
-    numbers = spark.range(100).selectExpr("id % 30 AS item", "string(id) AS token", "id")
+    numbers = spark.range(30_000).selectExpr("id % 10000 AS item", "string(id) AS token", "id")
     lines = numbers.selectExpr("item", "token", "id AS confirmed_quantity", "id AS open_qty")
     previous = numbers.selectExpr("item", "token AS previous_token", "id + 1 AS previous_quantity")
     assert executed_plan(kept_pairs(lines, previous, ["item"])).count("Exchange hashpartitioning") == 2
@@ -78,7 +86,7 @@ def test_matching_shuffles_each_side_once(spark):
 
 def test_the_report_pushes_its_filters_to_the_scan_and_stays_in_the_jvm(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
-    backlog = Backlog.read(spark, sample_dir)
+    backlog = Backlog.read(spark, sample_dir, with_levels=True)
     plan = executed_plan(backlog.of_days(backlog.raw_days[:1]).reported)
     pushed = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan)
     assert len(pushed) == 2 and all("EqualTo(export_date" in filters for filters in pushed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -13,7 +14,7 @@ from orderwatch.sources.parquet import TABLES, DataFolder, stream_table
 from orderwatch.storage.store import Store
 from orderwatch.streaming import alerts, orders, queries, stock, workbooks
 from tests import by_hand
-from tests.builders import arrow_table, assert_same_rows, read_rows, sql_rows, values
+from tests.builders import FRIDAY, arrow_table, assert_same_rows, day, line, read_rows, sql_rows, stock_row, values
 from tests.messy import EXPORTS
 
 
@@ -96,6 +97,18 @@ def test_availability_alerts(replay, messy_dir):
     assert_same_rows(alerts.availability_alerts(store), sql_rows(messy_dir, "availability_alerts"))
 
 
+def test_availability_alerts_can_forget_old_exports(replay):
+    def overdue(item, export_date):
+        return line(item, export_date, requested_date="2023.07.03")
+
+    old, recent = day("07.07"), day("08.11")
+    levels = [stock_row(export_date=export_date) for export_date in (old, recent, FRIDAY)]
+    first = {"order_lines": [overdue("1_10", FRIDAY)], "stock": levels}
+    late = {"order_lines": [overdue("2_10", recent), overdue("3_10", old)], "stock": []}
+    store = replay(partial(alerts.start_availability_alerts, open_days=14), [first, late])
+    assert values(alerts.availability_alerts(store), "item_index") == ["1_10", "2_10"]
+
+
 def test_slip_alerts(replay, messy_dir):
     store = replay(alerts.start_slip_alerts, whole_exports(messy_dir))
     assert_same_rows(alerts.slip_alerts(store), sql_rows(messy_dir, "slip_alerts"))
