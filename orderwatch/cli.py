@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +21,23 @@ from orderwatch.plans.review import review_orders, review_workbooks
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.session import start_session
 from orderwatch.sources import queries as sources
-from orderwatch.sources.parquet import read_table
+from orderwatch.sources.parquet import DataFolder, read_table
 from orderwatch.sources.workbooks import read_workbook_folder
 from orderwatch.storage.formats import FORMATS
 from orderwatch.storage.store import Store
+from orderwatch.streaming import alerts, orders, stock, workbooks
 from orderwatch.streaming import queries as streaming
 
 _SHOWN_ROWS = 50
+STREAMING_JOBS = (
+    "tracking",
+    "live-report",
+    "arrival-monitor",
+    "availability-alerts",
+    "slip-alerts",
+    "latest-stock",
+    "workbook-intake",
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
@@ -60,6 +71,29 @@ def _review_branches(options: argparse.Namespace) -> None:
     _show_newest_first(review.review(read_workbook_folder(spark, options.workbooks), _watchlist(spark, options)))
 
 
+def _stream(options: argparse.Namespace) -> None:
+    spark = start_session()
+    folder, rules = DataFolder(spark, options.data), _rules(options)
+    lines, read_stock = partial(folder.stream, "order_lines"), partial(folder.read, "stock")
+    shared = {"store": Store(spark, options.output), "every": options.every}
+    match options.job:
+        case "tracking":
+            query = orders.start_tracking(lines(), read_stock, _watchlist(spark, options), rules=rules, **shared)
+        case "live-report":
+            query = orders.start_live_report(lines(), read_stock, rules=rules, **shared)
+        case "arrival-monitor":
+            query = orders.start_arrival_monitor(lines(), **shared)
+        case "availability-alerts":
+            query = alerts.start_availability_alerts(lines(), folder.stream("stock"), rules=rules, **shared)
+        case "slip-alerts":
+            query = alerts.start_slip_alerts(lines(), rules=rules, **shared)
+        case "latest-stock":
+            query = stock.start_latest_stock(folder.stream("stock"), **shared)
+        case "workbook-intake":
+            query = workbooks.start_workbook_intake(folder.stream("export_workbooks"), **shared)
+    query.awaitTermination()
+
+
 def _query(options: argparse.Namespace) -> None:
     result = QUERIES[options.name](start_session(), options.data)
     if options.output:
@@ -89,8 +123,8 @@ def _watchlist(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    any_review = argparse.ArgumentParser(add_help=False)
-    add = any_review.add_argument
+    any_job = argparse.ArgumentParser(add_help=False)
+    add = any_job.add_argument
     add("--output", required=True, help="folder for reports, history, quarantine and run log")
     add("--watchlist", help="Parquet table of watched customers")
     add("--watch", action="append", default=[], metavar="NAME", help="a watched customer; may be repeated")
@@ -100,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--min-age-days", type=int, default=DEFAULT_RULES.min_age_days, help="report items at least this old")
     add("--today", type=date.fromisoformat, help="judge as of this day instead of each export's own")
 
-    one_sender = argparse.ArgumentParser(add_help=False, parents=[any_review])
+    one_sender = argparse.ArgumentParser(add_help=False, parents=[any_job])
     one_sender.add_argument("--history", help="a wide history to start from, in the same form as the exports")
     one_sender.add_argument("--format", choices=FORMATS, default="parquet", help="format of the unconfirmed report")
     one_sender.add_argument("--spreadsheets", action="store_true", help="also write the latest reports as XLSX")
@@ -117,10 +151,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--workbooks", required=True, help="folder of files with dd.MM.yyyy in their names")
     command.set_defaults(run=_review)
 
-    command = commands.add_parser("review-branches", parents=[any_review], help="review many branches' XLSX exports")
+    command = commands.add_parser("review-branches", parents=[any_job], help="review many branches' XLSX exports")
     command.add_argument("--workbooks", required=True, help="folder with one branch_id=<number> folder per branch")
     command.set_defaults(run=_review_branches)
 
+    command = commands.add_parser("stream", parents=[any_job], help="keep a table up to date as input files arrive")
+    command.add_argument("job", choices=STREAMING_JOBS)
+    command.add_argument("--data", required=True, help="folder with order_lines.parquet/, stock.parquet/ and so on")
+    command.add_argument("--every", help="an interval such as '5 minutes'; without one, handle what has come and stop")
+    command.set_defaults(run=_stream)
+
     command = commands.add_parser("query", help="run a ready-made query over a folder of input tables")
     command.add_argument("name", choices=QUERIES, metavar="NAME")
     command.add_argument("--data", required=True, help="folder with order_lines.parquet, stock.parquet and so on")

@@ -85,7 +85,9 @@ def _score(
         cases = computed_once(cases)
         training = cases.filter(learns).select("label", array_to_vector(F.array(*inputs)).alias("features"))
         model = LogisticRegression(regParam=1 / count, maxIter=50).fit(training)
-        margin = model.intercept + sum(float(weight) * F.col(name) for weight, name in zip(model.coefficients, inputs))
+        # Tasks finish in any order, which moves the weights' last digits. Without those, scores are repeatable.
+        intercept, *weights = (round(float(weight), 4) for weight in (model.intercept, *model.coefficients))
+        margin = intercept + sum(weight * F.col(name) for weight, name in zip(weights, inputs))
         scored = cases.filter(~learns).withColumn("risk", 1 / (1 + F.exp(-margin)))
 
     outcome = F.when(calendar.next_export().isNotNull(), F.col("label") == 1).alias("outcome")

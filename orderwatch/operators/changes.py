@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType
 
 from orderwatch.functions.cells import named
 from orderwatch.functions.tokens import extend_trail, trail_entry
@@ -14,7 +13,7 @@ from orderwatch.operators.clocks import Calendar
 from orderwatch.operators.focus import with_focus
 from orderwatch.operators.matching import kept_pairs
 from orderwatch.rules import DEFAULT_RULES, Rules
-from orderwatch.schemas import schema_of
+from orderwatch.schemas import CHANGE_REPORT
 
 # What tracking knows about a current line. Lines of an export that are equal in these count once.
 PROMISE_COLUMNS = (
@@ -30,27 +29,6 @@ PROMISE_COLUMNS = (
     "token",
 )
 
-CHANGE_REPORT = schema_of(
-    export_date=DateType(),
-    snapshot_date=DateType(),
-    item_index=StringType(),
-    so_mat_index=StringType(),
-    pl=StringType(),
-    sold_to_party_text=StringType(),
-    requested_date=DateType(),
-    confirmed_date=DateType(),
-    confirmed_quantity=LongType(),
-    total_stock=DoubleType(),
-    focus=StringType(),
-    open_qty=LongType(),
-    changed=BooleanType(),
-    improved=BooleanType(),
-    overdue=BooleanType(),
-    token=StringType(),
-    previous_token=StringType(),
-    trail=StringType(),
-)
-
 
 def tracked_columns(current: DataFrame, *others: str) -> DataFrame:
     """Narrow current lines that carry ``watched`` down to what the change report needs."""

@@ -35,6 +35,10 @@ def bad_dates(parsed: Mapping[str, Column] | None = None) -> Faults:
     return faults
 
 
+def other_category(rules: Rules) -> Faults:
+    return {"sd_document_category": F.col("sd_document_category") != rules.category}
+
+
 def is_complete(rows: DataFrame) -> Column:
     """No column holds a null, NaN or infinity, not even one that no report uses."""
     return reduce(operator.and_, map(is_filled, rows.schema))
@@ -66,8 +70,7 @@ def clean_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def rejected_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The raw lines that ``clean_lines`` drops, as ``faulty_rows``."""
-    other_category = {"sd_document_category": F.col("sd_document_category") != rules.category}
-    return faulty_rows(raw, blank_cell=blank_cells(raw), bad_date=bad_dates(), not_an_order=other_category)
+    return faulty_rows(raw, blank_cell=blank_cells(raw), bad_date=bad_dates(), not_an_order=other_category(rules))
 
 
 def incomplete_rows(raw: DataFrame) -> DataFrame:

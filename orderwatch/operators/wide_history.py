@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from orderwatch.functions.cells import named
 from orderwatch.functions.dates import LABEL_PREFIX, checked_date, date_text, snapshot_label
 from orderwatch.functions.tokens import is_token, token_fields, trail_entry, trail_tokens
-from orderwatch.operators.changes import CHANGE_REPORT
 from orderwatch.operators.clocks import distinct_days
+from orderwatch.schemas import CHANGE_REPORT
 
 DESCRIPTIVE_COLUMNS = (
     "item_index",

@@ -66,6 +66,15 @@ class Backlog:
         """All export dates, also those of which no line is usable."""
         return distinct_days(self.raw_lines)
 
+    @cached_property
+    def fingerprints(self) -> dict[date, str]:
+        """For each of the ``raw_days``, text that changes when further lines or stock rows arrive for it."""
+        arrival = ["export_date", "received_at"]
+        rows = self.raw_lines.select(arrival).union(self.raw_stock.select(arrival))
+        summary = F.concat_ws(" rows until ", F.count("*").cast("string"), F.max("received_at").cast("string"))
+        found = dict(rows.groupBy("export_date").agg(summary).collect())
+        return {day: found[day] for day in self.raw_days}
+
     @cached_property
     def clocks(self) -> Clocks:
         """Both clocks are latest entry dates, so an export's older lines matter only if no recent one is current."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.operators.book import order_book
 from orderwatch.operators.changes import change_counts, change_report, seed_report, tracked_columns
-from orderwatch.operators.cleaning import keyed_orders
+from orderwatch.operators.cleaning import faulty_rows, keyed_orders, other_category
 from orderwatch.operators.clocks import data_clocks
 from orderwatch.operators.confirmations import current_lines, first_forgotten
 from orderwatch.operators.focus import mark_watched
@@ -59,7 +59,7 @@ class BranchReview:
         whose files have changed, so it also resumes after a stop and takes in corrections.
         """
         inputs = _inputs_by_day(files)
-        days = [day for day in inputs if self._log.parts.get(str(day), {}).get("inputs") != inputs[day]]
+        days = [day for day in inputs if not self._log.rests_on(day, inputs[day])]
         self._log.keep_days(day for day in inputs if day not in days)
         if self._log.exists and not days:
             return self.run_log()
@@ -71,7 +71,7 @@ class BranchReview:
                 self._store.spark,
                 lambda: self._track(book, runs, {day: inputs[day] for day in days}),
                 lambda: self._publish(book, days),
-                lambda: quarantine_workbooks(exports, days, self._store),
+                lambda: self._quarantine(exports, days),
             )
             logged = self._log.stage_days(self._log_rows(runs, book, days), days)
             self._log.commit(self._log.parts | {str(day): logged[str(day)] | {"inputs": inputs[day]} for day in days})
@@ -110,7 +110,7 @@ class BranchReview:
             self._history.schema = seeds.schema
 
         for day, fingerprint in inputs.items():
-            if self._history.parts.get(str(day), {}).get("inputs") == fingerprint:
+            if self._history.rests_on(day, fingerprint):
                 continue
             on_day = F.col("export_date") == day
             rows = seeds.filter(on_day)
@@ -126,6 +126,11 @@ class BranchReview:
         preview = first_forgotten(current_lines(book), scope=_SCOPE)
         self._store.by_export("forgotten_preview").replace_days(preview, days)
 
+    def _quarantine(self, exports: WorkbookExports, days: list[date]) -> None:
+        quarantine_workbooks(exports, days, self._store)
+        others = faulty_rows(exports.orders, not_an_order=other_category(self._rules))
+        self._store.by_export("quarantine/order_lines").replace_days(others, days)
+
     def _log_rows(self, runs: DataFrame, book: DataFrame, days: list[date]) -> DataFrame:
         export = list(BRANCH_EXPORT)
         changes = self._history.read(days).groupBy(export).agg(*change_counts())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -56,12 +56,12 @@ def import_history(sheets: DataFrame, store: Store) -> History:
     return history
 
 
-def open_history(store: Store, sheets: DataFrame | None = None) -> History:
-    """The store's history, starting it with the wide history ``sheets`` unless that was done before."""
+def open_history(store: Store, read_sheets: Callable[[], DataFrame] | None = None) -> History:
+    """The store's history. The first time, it starts with the wide history that ``read_sheets`` gives."""
     history = store.history()
-    if sheets is None or (history.snapshots and store.table("quarantine/history_sheets").exists):
+    if read_sheets is None or (history.snapshots and store.table("quarantine/history_sheets").exists):
         return history
-    return import_history(sheets, store)
+    return import_history(read_sheets(), store)
 
 
 def load_csv_exports(path: str, store: Store) -> DataFrame:

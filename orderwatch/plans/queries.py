@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from orderwatch.functions.cells import named
 from orderwatch.operators import wide_history
 from orderwatch.operators.book import BOOK_COLUMNS
-from orderwatch.operators.changes import CHANGE_REPORT
 from orderwatch.operators.confirmations import first_forgotten, partly_delivered
 from orderwatch.plans import item_tables, loading, reports, review, tracking
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.branch_review import BranchReview
+from orderwatch.schemas import CHANGE_REPORT
 from orderwatch.sources.history_workbooks import read_history_workbooks
 from orderwatch.sources.parquet import DataFolder
+from orderwatch.sources.sheets import ORDER_SHEET, STOCK_SHEET
 from orderwatch.storage.history import History
 from orderwatch.storage.spreadsheets import WorkbookShelf
 from orderwatch.storage.store import Store
@@ -42,6 +43,23 @@ def branch_workbook_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return BranchReview(Store.temporary(spark)).review(folder.read("export_workbooks"), folder.read("watchlist"))
 
 
+def workbook_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order sheets of all workbooks as one typed table; bad files and rows go to quarantine."""
+    files = DataFolder(spark, data_dir).read("export_workbooks")
+    return loading.load_workbooks(files, ORDER_SHEET, Store.temporary(spark), "workbook_orders")
+
+
+def workbook_stock_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock sheets of all workbooks as one typed table; bad files and rows go to quarantine."""
+    files = DataFolder(spark, data_dir).read("export_workbooks")
+    return loading.load_workbooks(files, STOCK_SHEET, Store.temporary(spark), "workbook_stock")
+
+
+def workbook_last_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw cells of every workbook's last sheet."""
+    return loading.load_last_sheets(DataFolder(spark, data_dir).read("export_workbooks"), Store.temporary(spark))
+
+
 def order_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, typed and keyed order lines of every export, with their stock level."""
     return loading.load_order_book(Backlog.read(spark, data_dir), Store.temporary(spark)).select(*BOOK_COLUMNS)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Callable, Mapping
+from functools import partial
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from orderwatch import schemas
-from orderwatch.functions.dates import NO_DATE, format_date, snapshot_label
+from orderwatch.functions.dates import snapshot_label
 from orderwatch.operators.changes import change_counts
 from orderwatch.operators.clocks import distinct_days
 from orderwatch.operators.confirmations import first_forgotten
@@ -29,7 +30,6 @@ from orderwatch.storage.formats import PARQUET, FileFormat
 from orderwatch.storage.history import History, Snapshot
 from orderwatch.storage.scratch import Scratch
 from orderwatch.storage.store import Store
-from orderwatch.storage.tables import Table
 
 LOG_COUNTS = (
     "partly_delivered_lines",
@@ -62,8 +62,8 @@ def review_orders(
 
     Under ``output``, a run extends ``history``, replaces ``unconfirmed_report``, and adds to
     ``forgotten_preview``, ``quarantine`` and ``run_log``. It counts as done only once it is logged, and
-    every step before that can be repeated, so the job may be stopped anywhere and started again. If an
-    export turns up after newer ones were reviewed, those are reviewed again after it.
+    every step before that can be repeated, so the job may be stopped anywhere and started again. An
+    export waits again when late rows arrive for it, and so do all exports after a waiting one.
 
     Args:
         order_lines: Location of the raw order lines of all exports.
@@ -74,7 +74,7 @@ def review_orders(
         rules: The category, delivery weekday and both horizons.
     """
     lines, levels = read_table(spark, order_lines, schemas.ORDER_LINES), read_table(spark, stock, schemas.STOCK)
-    sheets = read_table(spark, history_sheets, schemas.HISTORY_SHEETS) if history_sheets else None
+    sheets = partial(read_table, spark, history_sheets, schemas.HISTORY_SHEETS) if history_sheets else None
     return _review(Backlog(lines, levels, rules), watchlist, sheets, Store(spark, output), report_format)
 
 
@@ -93,15 +93,12 @@ def review_workbooks(
         history_workbook: Location of a wide history kept as a spreadsheet, to start from.
     """
     store, files = Store(spark, output), read_workbook_folder(spark, workbooks)
+    sheets = partial(read_history_workbooks, spark, history_workbook) if history_workbook else None
     with Scratch(spark) as scratch:
         exports = WorkbookExports.load(files, scratch)
         quarantine_workbooks(exports, distinct_days(files), store)
-        as_exported = {name: F.coalesce(format_date(F.col(name)), F.lit(NO_DATE)) for name in schemas.DATE_COLUMNS}
-        lines = exports.orders.withColumns(as_exported).select("export_date", *schemas.EXPORT_COLUMNS)
-        levels = exports.stock.select("export_date", "material", "total_stock")
-        backlog = Backlog(scratch.keep(lines, "export_date"), scratch.keep(levels, "export_date"), rules)
-        sheets = read_history_workbooks(spark, history_workbook) if history_workbook else None
-        return _review(backlog, watchlist, sheets, store, report_format)
+        lines, levels = (scratch.keep(table, "export_date") for table in exports.as_raw_tables())
+        return _review(Backlog(lines, levels, rules), watchlist, sheets, store, report_format)
 
 
 def summarize_exports(backlog: Backlog) -> DataFrame:
@@ -115,44 +112,40 @@ def summarize_exports(backlog: Backlog) -> DataFrame:
 
 
 def _review(
-    backlog: Backlog, watchlist: DataFrame, sheets: DataFrame | None, store: Store, report_format: FileFormat
+    backlog: Backlog,
+    watchlist: DataFrame,
+    read_sheets: Callable[[], DataFrame] | None,
+    store: Store,
+    report_format: FileFormat,
 ) -> DataFrame:
     log, report = store.by_export("run_log"), store.by_export("unconfirmed_report", report_format)
     log.schema = RUN_LOG
-    backlog = _waiting(backlog, log)
-    days = backlog.clocks.calendar.days
-    if not days:
-        quarantine_rows(backlog, store)
+    inputs = backlog.fingerprints
+    done = list(takewhile(lambda day: log.rests_on(day, inputs[day]), inputs))
+    waiting = backlog.of_days(inputs.keys() - done)
+    if not waiting.raw_days:
         return log.read()
+    log.keep_days(day for day in log.days if day < waiting.raw_days[0])
 
-    reported, book = backlog.reported, backlog.weighted_with_clocks
+    days, reported, book = waiting.raw_days, waiting.reported, waiting.weighted_with_clocks
     history, reports, counts, *_ = side_by_side(
         store.spark,
-        lambda: open_history(store, sheets),
+        lambda: open_history(store, read_sheets),
         lambda: report.stage_days(unconfirmed_report(reported), days),
-        lambda: export_counts(book, backlog.rules).collect(),
-        lambda: store.by_export("forgotten_preview").replace_days(first_forgotten(backlog.current), days),
-        lambda: quarantine_rows(backlog, store),
+        lambda: {row.export_date: row.asDict() for row in export_counts(book, waiting.rules).collect()},
+        lambda: store.by_export("forgotten_preview").replace_days(first_forgotten(waiting.current), days),
+        lambda: quarantine_rows(waiting, store),
     )
-    counts_by_day = {export.export_date: export.asDict() for export in counts}
-    with Tracker(backlog, watchlist, history) as tracker:
+    with Tracker(waiting, watchlist, history) as tracker:
         for day in days:
-            snapshot = tracker.ensure(day)
-            report.commit({str(day): reports[str(day)]})
-            log.put(day, _log_row(counts_by_day[day], history, snapshot))
+            snapshot, entry = tracker.ensure(day), None
+            if day in counts:
+                report.commit({str(day): reports[str(day)]})
+                entry = _log_row(counts[day], history, snapshot)
+            log.put(day, entry, inputs=inputs[day])
     return log.read()
 
 
-def _waiting(backlog: Backlog, log: Table) -> Backlog:
-    """The exports from the oldest unlogged one on. Any of them that were logged are taken off the log."""
-    unlogged = backlog.where(~F.col("export_date").isin(log.days))
-    first = min(unlogged.clocks.calendar.days, default=date.max)
-    if all(day < first for day in log.days):
-        return unlogged
-    log.keep_days(day for day in log.days if day < first)
-    return backlog.where(~F.col("export_date").isin(log.days))
-
-
 def _log_row(counts: Mapping[str, Any], history: History, snapshot: Snapshot | None) -> DataFrame:
     """A run's entry in the log. Its changes are counted from the rows that it really stored."""
     changes = history.read([snapshot] if snapshot else []).agg(*change_counts())

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.operators.book import extra_columns
+from orderwatch.operators.book import copies, extra_columns
 from orderwatch.operators.changes import change_report, seed_report, tracked_columns
 from orderwatch.operators.focus import mark_watched
 from orderwatch.plans.backlog import Backlog
@@ -41,44 +41,49 @@ class Tracker(ExitStack):
         snapshot_date = self._snapshot_dates.get(export_date)
         if snapshot_date is None:
             return None
-        previous = newest_before(self._history.snapshots, snapshot_date)
-        return self._history.add_run(self._report(export_date, previous), export_date, snapshot_date, previous)
+        run = self._stage(export_date, newest_before(self._history.snapshots, snapshot_date))
+        self._history.append(run)
+        return run
 
     def ensure(self, export_date: date) -> Snapshot | None:
-        """Give an export the snapshot it would have if exports had been run once each, in date order.
+        """Give an export the snapshot it would have if exports had been run once each, whole and in date order.
 
-        A stored snapshot is kept if it was made from the right predecessor. So calling this for all
-        exports, oldest first, resumes a stopped job, repeats nothing, and redoes exactly the runs
-        that a late export has outdated.
+        A stored snapshot is kept if it was made from the same rows and the right predecessor. So calling
+        this for all exports, oldest first, resumes a stopped job, repeats nothing, and redoes exactly the
+        runs that late rows or a late export have outdated.
         """
-        snapshot_date = self._snapshot_dates.get(export_date)
-        if snapshot_date is None:
-            return None
-        stored = self._history.snapshots
-        previous = newest_before((old for old in stored if (old.export_date or date.min) < export_date), snapshot_date)
-        for own in stored:
-            if (own.export_date, own.snapshot_date) == (export_date, snapshot_date) and own.follows(previous):
-                return own
-        report = self._report(export_date, previous)
-        return self._history.add_run(report, export_date, snapshot_date, previous, in_export_order=True)
+        run, stored = None, self._history.snapshots
+        if snapshot_date := self._snapshot_dates.get(export_date):
+            earlier = [other for other in stored if (other.export_date or date.min) < export_date]
+            previous = newest_before(earlier, snapshot_date)
+            wanted = (export_date, self._backlog.fingerprints[export_date])
+            valid = [own for own in stored if (own.export_date, own.inputs) == wanted and own.follows(previous)]
+            run = valid[0] if valid else self._stage(export_date, previous)
+        self._history.set_run(export_date, run)
+        return run
 
     def catch_up(self) -> None:
         """``ensure`` every export of the backlog."""
         self._history.restore_export_order()
-        for export_date in self._snapshot_dates:
+        for export_date in self._backlog.raw_days:
             self.ensure(export_date)
 
-    def _report(self, export_date: date, previous: Snapshot | None) -> DataFrame:
+    def _stage(self, export_date: date, previous: Snapshot | None) -> Snapshot:
         current, rules = self._current.filter(F.col("export_date") == export_date), self._backlog.rules
         if previous is None:
-            return seed_report(current, rules=rules)
-        return change_report(current, self._history.read([previous]), rules=rules)
+            every_copy = current.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+            report = seed_report(every_copy.drop("_copies"), rules=rules)
+        else:
+            report = change_report(current.drop("_copies"), self._history.read([previous]), rules=rules)
+        inputs = self._backlog.fingerprints[export_date]
+        return self._history.stage_run(report, self._snapshot_dates[export_date], export_date, inputs, previous)
 
     @cached_property
     def _current(self) -> DataFrame:
         """The current lines of all exports, prepared in one pass and stored so that a run reads only its own."""
-        marked = mark_watched(self._backlog.promises, self._watchlist)
-        current = tracked_columns(marked, *extra_columns(self._backlog.lines))
+        promises = self._backlog.promises
+        marked = mark_watched(promises, self._watchlist).withColumn("_copies", copies(promises))
+        current = tracked_columns(marked, "_copies", *extra_columns(self._backlog.lines))
         return self.enter_context(Scratch(self._backlog.spark)).keep(current, "export_date")
 
 

@@ -1,10 +1,11 @@
-"""Declared schemas of the input tables."""
+"""Declared schemas of the input tables and of the promise history."""
 
 from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -85,3 +86,24 @@ SHEET_ROWS = schema_of(
     row_no=IntegerType(),
     cells=ArrayType(StringType()),
 )
+
+CHANGE_REPORT = schema_of(
+    export_date=DateType(),
+    snapshot_date=DateType(),
+    item_index=StringType(),
+    so_mat_index=StringType(),
+    pl=StringType(),
+    sold_to_party_text=StringType(),
+    requested_date=DateType(),
+    confirmed_date=DateType(),
+    confirmed_quantity=LongType(),
+    total_stock=DoubleType(),
+    focus=StringType(),
+    open_qty=LongType(),
+    changed=BooleanType(),
+    improved=BooleanType(),
+    overdue=BooleanType(),
+    token=StringType(),
+    previous_token=StringType(),
+    trail=StringType(),
+)

@@ -1,30 +1,11 @@
-"""Spreadsheet loading and checking as ready-made queries over a folder of input tables."""
+"""The checks of archived sheets as ready-made queries over a folder of input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwatch.plans import loading
 from orderwatch.sources import sheets
 from orderwatch.sources.parquet import DataFolder
-from orderwatch.storage.store import Store
-
-
-def workbook_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order sheets of all workbooks as one typed table; bad files and rows go to quarantine."""
-    files = DataFolder(spark, data_dir).read("export_workbooks")
-    return loading.load_workbooks(files, sheets.ORDER_SHEET, Store.temporary(spark), "workbook_orders")
-
-
-def workbook_stock_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock sheets of all workbooks as one typed table; bad files and rows go to quarantine."""
-    files = DataFolder(spark, data_dir).read("export_workbooks")
-    return loading.load_workbooks(files, sheets.STOCK_SHEET, Store.temporary(spark), "workbook_stock")
-
-
-def workbook_last_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw cells of every workbook's last sheet."""
-    return loading.load_last_sheets(DataFolder(spark, data_dir).read("export_workbooks"), Store.temporary(spark))
 
 
 def sheet_header_promotion(spark: SparkSession, data_dir: str) -> DataFrame:

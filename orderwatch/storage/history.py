@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.operators.changes import CHANGE_REPORT
+from orderwatch.schemas import CHANGE_REPORT
 from orderwatch.storage.tables import Part, Table
 
 _DATE_FIELDS = ("snapshot_date", "export_date", "previous_snapshot_date")
@@ -17,11 +17,16 @@ _DATE_FIELDS = ("snapshot_date", "export_date", "previous_snapshot_date")
 
 @dataclass(frozen=True)
 class Snapshot:
-    """What is known about one stored snapshot. Imported ones have no ``export_date``."""
+    """What is known about one stored snapshot.
+
+    Imported ones have only a folder and a date. A run also notes its export, the fingerprint of the
+    ``inputs`` it saw, and the snapshot it compared with.
+    """
 
     folder: str
     snapshot_date: date
     export_date: date | None = None
+    inputs: str | None = None
     previous_snapshot_date: date | None = None
     previous_folder: str | None = None
 
@@ -83,37 +88,31 @@ class History:
         names = {snapshot.name for snapshot in imported}
         self._commit(imported + [snapshot for snapshot in self.snapshots if snapshot.name not in names])
 
-    def add_run(
-        self,
-        rows: DataFrame,
-        export_date: date,
-        snapshot_date: date,
-        previous: Snapshot | None,
-        in_export_order: bool = False,
+    def stage_run(
+        self, rows: DataFrame, snapshot_date: date, export_date: date, inputs: str, previous: Snapshot | None
     ) -> Snapshot:
-        """Store a run's rows in place of any snapshot of the same date.
-
-        With ``in_export_order`` the run takes its place among the others by ``export_date``, so a
-        snapshot of the same date from a later export stays in use.
-        """
-        snapshot = Snapshot(
-            folder=self._table.stage(rows.withColumn("snapshot_date", F.lit(snapshot_date)))["folder"],
-            snapshot_date=snapshot_date,
-            export_date=export_date,
-            previous_snapshot_date=previous.snapshot_date if previous else None,
-            previous_folder=previous.folder if previous else None,
-        )
-        snapshots = [other for other in self.snapshots if other.name != snapshot.name] + [snapshot]
-        self._commit(_by_export(snapshots) if in_export_order else snapshots)
-        return snapshot
+        """Write a run's rows. They aren't part of the history until ``append`` or ``set_run`` adds them."""
+        # As a constant, the partition column spares the writer a sort.
+        folder = self._table.stage(rows.withColumn("snapshot_date", F.lit(snapshot_date)))["folder"]
+        compared_with = (previous.snapshot_date, previous.folder) if previous else (None, None)
+        return Snapshot(folder, snapshot_date, export_date, inputs, *compared_with)
+
+    def append(self, run: Snapshot) -> None:
+        """Let a run take effect last, in place of any snapshot of the same date."""
+        self._commit([*(other for other in self.snapshots if other.name != run.name), run])
+
+    def set_run(self, export_date: date, run: Snapshot | None) -> None:
+        """Make this an export's only run, in its place among the exports; None if it stores nothing."""
+        others = [other for other in self.snapshots if other.export_date != export_date]
+        self._commit(_by_export([*others, run] if run else others))
 
     def restore_export_order(self) -> None:
         """Let the snapshots take effect in the order of their exports, however they arrived."""
-        if self.snapshots != _by_export(self.snapshots):
-            self._commit(_by_export(self.snapshots))
+        self._commit(_by_export(self.snapshots))
 
-    def _commit(self, snapshots: Iterable[Snapshot]) -> None:
-        self._table.commit({snapshot.name: snapshot.to_part() for snapshot in snapshots})
+    def _commit(self, snapshots: list[Snapshot]) -> None:
+        if snapshots != self.snapshots:
+            self._table.commit({snapshot.name: snapshot.to_part() for snapshot in snapshots})
 
 
 def _by_export(snapshots: Iterable[Snapshot]) -> list[Snapshot]:

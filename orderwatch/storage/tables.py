@@ -77,9 +77,14 @@ class Table:
         self.schema = StructType()
         self.commit(self.stage_days(rows) if self._by else {"all": self.stage(rows)})
 
-    def put(self, name: str | date, rows: DataFrame, **facts: Any) -> None:
-        """Add a part, or replace the one of that name."""
-        self.commit({**self.parts, str(name): {**self.stage(rows), **facts}})
+    def put(self, name: str | date, rows: DataFrame | None, inputs: str | None = None) -> None:
+        """Add a part or replace the one of that name, noting a fingerprint of the ``inputs`` behind it."""
+        part = {"folder": None} if rows is None else self.stage(rows)
+        self.commit({**self.parts, str(name): {**part, "inputs": inputs}})
+
+    def rests_on(self, name: str | date, inputs: str) -> bool:
+        """Whether a part is stored and was made from these inputs, so that it needn't be made again."""
+        return self.parts.get(str(name), {}).get("inputs") == inputs
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Replace the given days, also those for which there are no rows now, and keep all others."""

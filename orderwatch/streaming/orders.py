@@ -1,7 +1,13 @@
-"""Reports and history kept current from a stream of order lines."""
+"""Reports and history kept current from a stream of order lines.
+
+Stock is at rest. It is read anew for every batch, because a DataFrame knows only the files that existed
+when it was made.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +31,7 @@ _HOUR = ["export_date", "received_date", "received_hour"]
 
 def start_tracking(
     lines: DataFrame,
-    stock: DataFrame,
+    read_stock: Callable[[], DataFrame],
     watchlist: DataFrame,
     store: Store,
     rules: Rules = DEFAULT_RULES,
@@ -38,7 +44,7 @@ def start_tracking(
     """
 
     def track(batch: DataFrame, _batch_no: int) -> None:
-        backlog = _backlog_of(batch, stock, rules)
+        backlog = _backlog_of(batch, read_stock(), rules)
         side_by_side(
             store.spark, lambda: backfill(backlog, watchlist, store.history()), lambda: quarantine_rows(backlog, store)
         )
@@ -51,7 +57,11 @@ def live_report(store: Store) -> KeyedTable:
 
 
 def start_live_report(
-    lines: DataFrame, stock: DataFrame, store: Store, rules: Rules = DEFAULT_RULES, every: str | None = None
+    lines: DataFrame,
+    read_stock: Callable[[], DataFrame],
+    store: Store,
+    rules: Rules = DEFAULT_RULES,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``live_report``, the unconfirmed report, right while lines trickle in, in any order.
 
@@ -61,7 +71,7 @@ def start_live_report(
 
     def update(batch: DataFrame, batch_no: int) -> None:
         totals, report = store.keyed("live_items", _ITEM), live_report(store)
-        backlog = _backlog_of(batch, stock, rules)
+        backlog = _backlog_of(batch, read_stock(), rules)
         in_batch = F.col("export_date").isin(backlog.raw_days)
         items = backlog.items
         if totals.exists and not totals.has_step(batch_no):

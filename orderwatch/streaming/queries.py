@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwatch.operators.changes import CHANGE_REPORT
-from orderwatch.plans.loading import open_history
+from orderwatch.plans.loading import import_history
+from orderwatch.schemas import CHANGE_REPORT
 from orderwatch.sources.parquet import DataFolder
 from orderwatch.storage.store import Store
 from orderwatch.streaming import alerts, orders, stock, workbooks
@@ -14,16 +16,16 @@ from orderwatch.streaming import alerts, orders, stock, workbooks
 def stream_confirmation_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots written by matching each arriving export against the stored history."""
     folder, store = DataFolder(spark, data_dir), Store.temporary(spark)
-    open_history(store, folder.read("history_sheets"))
-    query = orders.start_tracking(folder.stream("order_lines"), folder.read("stock"), folder.read("watchlist"), store)
-    query.awaitTermination()
+    import_history(folder.read("history_sheets"), store)
+    lines, read_stock = folder.stream("order_lines"), partial(folder.read, "stock")
+    orders.start_tracking(lines, read_stock, folder.read("watchlist"), store).awaitTermination()
     return store.history().read_runs().select(CHANGE_REPORT.names)
 
 
 def stream_unconfirmed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unconfirmed report as kept from arriving lines."""
     folder, store = DataFolder(spark, data_dir), Store.temporary(spark)
-    orders.start_live_report(folder.stream("order_lines"), folder.read("stock"), store).awaitTermination()
+    orders.start_live_report(folder.stream("order_lines"), partial(folder.read, "stock"), store).awaitTermination()
     return orders.live_report(store).read().drop("item_index")
 
 

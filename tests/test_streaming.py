@@ -9,7 +9,8 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from orderwatch.plans.loading import open_history
+from orderwatch.cli import STREAMING_JOBS, main
+from orderwatch.plans.loading import import_history
 from orderwatch.sources.parquet import TABLES, DataFolder, stream_table
 from orderwatch.storage.store import Store
 from orderwatch.streaming import alerts, orders, queries, stock, workbooks
@@ -64,11 +65,11 @@ def by_hand_history(data_dir):
 
 
 def test_tracking(spark, replay, messy_dir):
-    folder = DataFolder(spark, messy_dir)
+    read = DataFolder(spark, messy_dir).read
     store = replay(
-        lambda lines, store: orders.start_tracking(lines, folder.read("stock"), folder.read("watchlist"), store),
+        partial(orders.start_tracking, read_stock=partial(read, "stock"), watchlist=read("watchlist")),
         whole_exports(messy_dir),
-        prepare=lambda store: open_history(store, folder.read("history_sheets")),
+        prepare=partial(import_history, read("history_sheets")),
     )
     assert_same_rows(store.history().read_runs().drop("bad_cells"), by_hand_history(messy_dir))
     assert store.by_export("quarantine/order_lines").read().count() == len(sql_rows(messy_dir, "order_line_rejects"))
@@ -79,13 +80,42 @@ def test_tracking_when_all_exports_arrive_together(spark, sample_dir):
 
 
 def test_the_live_report(replay, messy_dir, spark):
-    levels = DataFolder(spark, messy_dir).read("stock")
-    deliveries = in_any_order(messy_dir, "order_lines")
-    store = replay(lambda lines, store: orders.start_live_report(lines, levels, store), deliveries)
+    start = partial(orders.start_live_report, read_stock=partial(DataFolder(spark, messy_dir).read, "stock"))
+    store = replay(start, in_any_order(messy_dir, "order_lines"))
     report = orders.live_report(store).read().drop("item_index")
     assert_same_rows(report, sql_rows(messy_dir, "unconfirmed_orders_report"))
 
 
+def test_a_running_report_sees_new_stock_files_and_withdraws_confirmed_items(spark, store, tmp_path):
+    def deliver(name, number, *rows):
+        (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(name, rows), tmp_path / "draft")
+        (tmp_path / "draft").rename(tmp_path / f"{name}.parquet" / f"{number}.parquet")
+
+    def reported():
+        query.processAllAvailable()
+        return values(orders.live_report(store).read(), "export_date", "not_confirmed")
+
+    folder, later, old_line = DataFolder(spark, str(tmp_path)), day("08.25"), partial(line, created_on="2023.07.01")
+    deliver("stock", 1, stock_row())
+    deliver("order_lines", 1, old_line(confirmed_quantity=4))
+    lines, read_stock = folder.stream("order_lines"), partial(folder.read, "stock")
+    query = orders.start_live_report(lines, read_stock, store, every="200 milliseconds")
+    try:
+        assert reported() == [(FRIDAY, 6)]
+        deliver("stock", 2, stock_row(export_date=later), stock_row(export_date=later))
+        deliver("order_lines", 2, old_line(confirmed_quantity=6), old_line("1_10", later, confirmed_quantity=4))
+        assert reported() == [(later, 2)]
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize("job", STREAMING_JOBS)
+def test_every_job_starts_from_the_command_line(spark, job, empty_dir, tmp_path):
+    main(["stream", job, "--data", empty_dir, "--output", str(tmp_path)])
+    assert list(tmp_path.glob("checkpoints/*/commits/0"))
+
+
 def test_the_arrival_monitor(replay, messy_dir):
     store = replay(orders.start_arrival_monitor, in_any_order(messy_dir, "order_lines"))
     assert_same_rows(orders.arrival_counts(store).read(), sql_rows(messy_dir, "arrival_counts"))

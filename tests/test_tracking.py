@@ -12,7 +12,7 @@ from orderwatch.plans import queries, tracking
 from orderwatch.plans.loading import import_history
 from orderwatch.plans.reports import write_wide_report
 from tests import by_hand
-from tests.builders import FRIDAY, assert_same_rows, backlog_of, day, frame, line, nobody, read_rows, values
+from tests.builders import FRIDAY, assert_same_rows, backlog_of, day, frame, line, nobody, read_rows, stock_row, values
 
 WEEKS = [day("08.04"), day("08.11"), FRIDAY]
 
@@ -110,12 +110,12 @@ def test_the_change_report_survives_being_a_spreadsheet(spark, messy):
     assert_same_rows(queries.change_report_workbooks(spark, messy.path), expected)
 
 
-def test_seeding_twice_changes_nothing(spark, store):
-    tracking.seed_history(backlog_of(spark, [line(), line()]), nobody(spark), store.history())
+def test_a_seed_keeps_all_repeats_and_seeding_twice_changes_nothing(spark, store):
+    tracking.seed_history(backlog_of(spark, [line()] * 2, [stock_row()] * 3), nobody(spark), store.history())
     seeded = store.history().snapshots
     tracking.seed_history(backlog_of(spark, [line("2_10", WEEKS[0])]), nobody(spark), store.history())
     assert store.history().snapshots == seeded
-    assert values(store.history().read(), "trail") == ["2023.08.18=2023.09.07_10/10"] * 2
+    assert values(store.history().read(), "trail") == ["2023.08.18=2023.09.07_10/10"] * 6
 
 
 def test_an_item_that_misses_a_snapshot_returns_as_new(spark, store):
