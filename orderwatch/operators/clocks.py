@@ -39,12 +39,10 @@ def distinct_days(rows: DataFrame, column: str = "export_date") -> list[date]:
 def per_export(values: Mapping[date, date | int | str | None], kind: str) -> Column:
     """Look a row's ``export_date`` up among dates or numbers; null where it has none.
 
-    The constants reach Spark as one literal, however many exports there are.
+    The constants reach Spark as one expression, however many exports there are.
     """
-    entries = ",".join(f"{day}={value}" for day, value in values.items() if value is not None)
-    if not entries:
-        return F.lit(None).cast(kind)
-    return F.str_to_map(F.lit(entries), F.lit(","), F.lit("=")).cast(f"map<date, {kind}>")[F.col("export_date")]
+    entries = [f"DATE '{day}', CAST('{value}' AS {kind})" for day, value in values.items() if value is not None]
+    return F.expr(f"map({', '.join(entries)})[export_date]") if entries else F.lit(None).cast(kind)
 
 
 @dataclass(frozen=True)
