@@ -23,7 +23,8 @@ def worklist(reported: DataFrame, places: int = 10, rules: Rules = DEFAULT_RULES
     shown = ["item_index", "material", "requested_date", "days_to_request", "not_confirmed", "total_stock"]
     items = reported.withColumn("days_to_request", F.datediff("requested_date", rules.today_column()))
     order = ["requested_date", F.desc("not_confirmed"), "item_index"]
-    first = first_places(items.select(*controller, *shown), controller, order, places, "reported_items")
+    total = F.count("*").alias("reported_items")
+    first = first_places(items.select(*controller, *shown), controller, order, places, total)
     return first.select(*controller, "place", *shown, "reported_items")
 
 

@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
         links = scratch.keep(_without_repeats(links, scope))
         steps: list[DataFrame] = []
         while not links.isEmpty():
-            leaders = scratch.keep(_leaders(links, scope, seed=len(steps)))
+            leaders = computed_once(_leaders(links, scope, seed=len(steps)))
             steps.append(leaders)
             for _ in range(2):
                 relabelled = skew_join(links, leaders, node)

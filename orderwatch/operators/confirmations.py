@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwatch.functions.tokens import line_token
-from orderwatch.operators.running import first_places
+from orderwatch.operators.book import copies
+from orderwatch.operators.running import first_places, numbered_up_to
 
 
 def open_quantity() -> Column:
@@ -51,5 +52,7 @@ def first_forgotten(current: DataFrame, places: int = 5, scope: Sequence[str] =
     """Each export's first forgotten lines in report order, with the number of all its forgotten lines."""
     export = [*scope, "export_date"]
     order = ["item_index", "confirmed_date", "token", "material", "sold_to_party_text"]
-    first = first_places(current.filter("forgotten").select(*export, *order), export, order, places, "forgotten_lines")
-    return first.select(*export, "place", *order, "forgotten_lines")
+    forgotten = current.filter("forgotten").select(*export, *order, copies(current).alias("copies"))
+    first = first_places(forgotten, export, order, places, total=F.sum("copies").alias("forgotten_lines"))
+    each_copy = first.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(places)))))
+    return numbered_up_to(each_copy, export, order, places).select(*export, "place", *order, "forgotten_lines")

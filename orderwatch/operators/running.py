@@ -65,14 +65,17 @@ def running(
 
 
 def first_places(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], places: int, size_name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], places: int, total: Column
 ) -> DataFrame:
-    """Each group's first rows with their ``place``, and the size of the whole group as ``size_name``.
+    """Each group's first rows with their ``place``, and an aggregate, ``total``, of the whole group.
 
-    Spark applies the limit within every input partition, so only a few rows of each are shuffled.
-    Counting over the same window would prevent that, which is why the sizes are joined on.
+    Spark applies the limit within every input partition, so only a few rows of each are shuffled. An
+    aggregate over the same window would prevent that, which is why the total is joined on.
     """
     rows = computed_once(rows)
+    return numbered_up_to(rows, group, order, places).join(rows.groupBy(*group).agg(total), list(group))
+
+
+def numbered_up_to(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], places: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    first = rows.withColumn("place", place).filter(F.col("place") <= places)
-    return first.join(rows.groupBy(*group).agg(F.count("*").alias(size_name)), list(group))
+    return rows.withColumn("place", place).filter(F.col("place") <= places)

@@ -124,7 +124,7 @@ def partly_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forgotten_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five uncollected lines of each export, with their total number."""
-    return first_forgotten(Backlog.read(spark, data_dir).current)
+    return first_forgotten(Backlog.read(spark, data_dir).weighted_current)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

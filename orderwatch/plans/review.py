@@ -15,7 +15,7 @@ from orderwatch import schemas
 from orderwatch.functions.dates import snapshot_label
 from orderwatch.operators.changes import change_counts
 from orderwatch.operators.clocks import distinct_days
-from orderwatch.operators.confirmations import first_forgotten
+from orderwatch.operators.confirmations import current_lines, first_forgotten
 from orderwatch.operators.items import export_counts
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.loading import open_history, quarantine_rows, quarantine_workbooks
@@ -133,7 +133,7 @@ def _review(
         lambda: open_history(store, read_sheets),
         lambda: report.stage_days(unconfirmed_report(reported), days),
         lambda: {row.export_date: row.asDict() for row in export_counts(book, waiting.rules).collect()},
-        lambda: store.by_export("forgotten_preview").replace_days(first_forgotten(waiting.current), days),
+        lambda: store.by_export("forgotten_preview").replace_days(first_forgotten(current_lines(book)), days),
         lambda: quarantine_rows(waiting, store),
     )
     with Tracker(waiting, watchlist, history) as tracker:

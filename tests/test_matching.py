@@ -75,17 +75,20 @@ def test_kept_pairs_are_the_same_whichever_items_count_as_crowded(random_items,
     assert_same_rows(kept, [pair for pair in expected if pair["outcome"] == "kept"])
 
 
-def test_every_pair_gets_its_outcome(random_items):
+@pytest.mark.parametrize("crowded_pairs", [CROWDED_PAIRS, 0])
+def test_every_pair_gets_its_outcome(random_items, crowded_pairs):
     lines, previous, expected = random_items
-    assert_same_rows(judged_pairs(lines, previous, ["item"]), expected)
+    assert_same_rows(judged_pairs(lines, previous, ["item"], crowded_pairs), expected)
 
 
-def test_unmatched_lines_are_those_without_a_kept_pair(random_items):
+@pytest.mark.parametrize("crowded_pairs", [CROWDED_PAIRS, 0])
+def test_unmatched_lines_are_those_without_a_kept_pair(random_items, crowded_pairs):
     lines, previous, expected = random_items
     by_line = by_hand.grouped(expected, "item", "token", "variant")
     seen = {key: set(values(pairs, "outcome")) for key, pairs in by_line.items()}
     hidden = sorted((*key, min(outcomes)) for key, outcomes in seen.items() if "kept" not in outcomes)
-    assert values(unmatched_lines(lines, previous, ["item"]), "item", "token", "variant", "reason") == hidden
+    found = unmatched_lines(lines, previous, ["item"], crowded_pairs)
+    assert values(found, "item", "token", "variant", "reason") == hidden
 
 
 def test_carried_columns_do_not_tell_lines_apart(spark):

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderwatch import Rules, schemas
+from orderwatch.operators.confirmations import first_forgotten
 from orderwatch.operators.items import roll_up
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.loading import load_order_book
@@ -79,6 +80,13 @@ def test_the_snapshot_date_ignores_partly_delivered_and_undated_lines(spark):
     assert values(current, "item_index", "forgotten") == [("1_10", False), ("4_10", False), ("5_10", True)]
 
 
+def test_every_copy_of_a_forgotten_line_takes_a_place_in_the_preview(spark):
+    lines = [line(item, confirmed_date="2023.08.01") for item in ("1_20", "1_100", "1_30")]
+    preview = first_forgotten(backlog_of(spark, lines, [stock_row()] * 3).weighted_current)
+    assert values(preview, "place", "item_index") == list(enumerate(["1_100"] * 3 + ["1_20"] * 2, start=1))
+    assert set(values(preview, "forgotten_lines")) == {9}
+
+
 def test_the_rules_choose_category_horizons_and_today(spark):
     def short(item, created_on, requested_date, category="Rush"):
         dates = {"created_on": created_on, "requested_date": requested_date}

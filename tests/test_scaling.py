@@ -74,7 +74,8 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, settings, max_b
 
 def test_first_places_are_cut_before_the_shuffle(spark):
     rows = spark.range(1000).selectExpr("id % 2 AS key", "id")
-    assert re.search(r"WindowGroupLimit.*Partial", executed_plan(first_places(rows, ["key"], ["id"], 5, "size")))
+    first = first_places(rows, ["key"], ["id"], 5, total=F.count("*"))
+    assert re.search(r"WindowGroupLimit.*Partial", executed_plan(first))
 
 
 def test_matching_shuffles_each_side_once(spark):
