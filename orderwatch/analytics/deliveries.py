@@ -130,7 +130,7 @@ def delay_causes(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def under_other_weekdays(book: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per export of a book with clocks, its overdue promises if the weekly delivery ran on each weekday."""
+    """Per export of a book with clocks and stock levels, its overdue promises under each delivery weekday."""
 
     def totals(weekday: int) -> Column:
         other = replace(rules, delivery_weekday=weekday)

@@ -18,7 +18,10 @@ from orderwatch.storage.scratch import computed_once
 
 
 def worklist(reported: DataFrame, places: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each controller's most urgent reported items: the earliest request first, then the greatest shortfall."""
+    """Each controller's most urgent reported items: the earliest request first, then the greatest shortfall.
+
+    ``reported`` must carry ``total_stock``.
+    """
     controller = ["export_date", "mrp_controller"]
     shown = ["item_index", "material", "requested_date", "days_to_request", "not_confirmed", "total_stock"]
     items = reported.withColumn("days_to_request", F.datediff("requested_date", rules.today_column()))

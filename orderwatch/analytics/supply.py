@@ -28,7 +28,10 @@ def whole_units() -> Column:
 
 
 def stock_cover(items: DataFrame) -> DataFrame:
-    """Per export and material: open demand against stock, and the requested date at which stock runs out."""
+    """Per export and material: open demand against stock, and the requested date at which stock runs out.
+
+    ``items`` must carry ``total_stock``. A material's window holds one row per requested date, not per item.
+    """
     days = (
         items.filter(open_quantity() > 0)
         .groupBy(*_MATERIAL, "requested_date")

@@ -132,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--delivery-weekday", type=int, choices=range(1, 8), default=DEFAULT_RULES.delivery_weekday, help="1 is Monday")
     add("--horizon-days", type=int, default=DEFAULT_RULES.horizon_days, help="report items wanted this soon")
     add("--min-age-days", type=int, default=DEFAULT_RULES.min_age_days, help="report items at least this old")
-    add("--today", type=date.fromisoformat, help="judge as of this day instead of each export's own")
+    add("--today", type=date.fromisoformat, help="count from this day instead of each export's own")
 
     one_sender = argparse.ArgumentParser(add_help=False, parents=[any_job])
     one_sender.add_argument("--history", help="a wide history to start from, in the same form as the exports")

@@ -27,7 +27,10 @@ _LEVELS = (("slack", "in_stock", "age", "quantity"), ("slack", "in_stock", "age"
 
 
 def predict_first_promises(items: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per item of the latest export that no earlier export dates, with its actual date if it has one now."""
+    """One row per item of the latest export that no earlier export dates, with its actual date if it has one now.
+
+    ``items`` must carry ``total_stock``.
+    """
     usual = F.date_add("created_on", F.coalesce(lead_time_days(F.col("standard_lead_time")), F.lit(0)))
     earlier_promises = F.count("confirmed_date").over(item_history()) - F.col("confirmed_date").isNotNull().cast("int")
     undated_so_far = computed_once(

@@ -28,7 +28,10 @@ _PLACEHOLDER_DAYS = 3650
 
 
 def slip_risk(items: DataFrame, calendar: Calendar) -> DataFrame:
-    """For promises still ahead, the probability that the next export postpones them, and whether it did."""
+    """For promises still ahead, the probability that the next export postpones them, and whether it did.
+
+    ``items`` must carry ``total_stock``.
+    """
     promised = F.col("confirmed_date")
     days_ahead = F.datediff(promised, "export_date")
     features = {

@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from orderwatch.functions.aggregates import sum_where
 from orderwatch.operators.matching.by_comparison import SAFE_QUANTITY, ByComparison
 from orderwatch.operators.matching.by_totals import ByTotals
+from orderwatch.operators.matching.pairs import distinct_lines
 from orderwatch.operators.partitioning import broadcast_if_small, skew_join
+from orderwatch.storage.scratch import computed_once
 
 # An item is crowded if it would take more comparisons than this.
 CROWDED_PAIRS = 50_000

@@ -78,8 +78,11 @@ class Backlog:
     @cached_property
     def clocks(self) -> Clocks:
         """Both clocks are latest entry dates, so an export's older lines matter only if no recent one is current."""
-        recently = per_export({day: date_text(day - _RECENT) for day in self.raw_days}, "string")
-        found = [export for export in self._clocks_where(F.col("created_on") >= recently) if export.snapshot_date]
+        since = {day: date_text(day - _RECENT) for day in self.raw_days}
+        # The first comparison follows from the second, but only it can skip row groups in the scan.
+        entered = F.col("created_on")
+        is_recent = (entered >= min(since.values(), default="")) & (entered >= per_export(since, "string"))
+        found = [export for export in self._clocks_where(is_recent) if export.snapshot_date]
         if others := set(self.raw_days) - {export.export_date for export in found}:
             found += self._clocks_where(F.col("export_date").isin(others))
         return Clocks.of(found)
@@ -95,22 +98,27 @@ class Backlog:
 
     @cached_property
     def lines(self) -> DataFrame:
+        """The clean, typed and keyed lines."""
         return clean_lines(self.raw_lines, self.rules)
 
     @cached_property
     def stock(self) -> DataFrame:
+        """The complete stock rows."""
         return complete_rows(self.raw_stock)
 
     @cached_property
     def levels(self) -> DataFrame:
+        """One stock level per export and material."""
         return stock_levels(self.stock)
 
     @cached_property
     def book(self) -> DataFrame:
+        """The order book, row for row."""
         return order_book(self.lines, self.stock)
 
     @cached_property
     def current(self) -> DataFrame:
+        """The live promises of the order book, row for row."""
         return current_lines(self.clocks.add_to(self.book))
 
     @cached_property
@@ -134,6 +142,7 @@ class Backlog:
 
     @cached_property
     def items(self) -> DataFrame:
+        """One row per export and item."""
         return roll_up(self.weighted)
 
     @cached_property

@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderwatch.operators.book import order_book
 from orderwatch.operators.changes import change_counts, change_report, seed_report, tracked_columns
@@ -24,12 +25,14 @@ from orderwatch.plans.loading import quarantine_workbooks
 from orderwatch.plans.reports import unconfirmed_report
 from orderwatch.plans.review import LOG_COUNTS
 from orderwatch.rules import DEFAULT_RULES, Rules
+from orderwatch.schemas import CHANGE_REPORT, WORKBOOKS
 from orderwatch.session import side_by_side
 from orderwatch.sources.workbooks import BRANCH_EXPORT, FILE_COLUMNS, WorkbookExports
 from orderwatch.storage.scratch import Scratch
 from orderwatch.storage.store import Store
 
 _SCOPE = ("branch_id",)
+_HISTORY = StructType([*CHANGE_REPORT, WORKBOOKS["branch_id"]])
 _RUN_COLUMNS = (*BRANCH_EXPORT, "workbook_id", "snapshot_date", "previous_snapshot_date")
 
 
@@ -38,7 +41,7 @@ class BranchReview:
 
     def __init__(self, store: Store, rules: Rules = DEFAULT_RULES) -> None:
         self._store, self._rules = store, rules
-        self._log, self._history = store.by_export("run_log"), store.by_export("history")
+        self._log, self._history = store.by_export("run_log"), store.by_export("history", schema=_HISTORY)
 
     def run_log(self) -> DataFrame:
         return self._log.read()
@@ -106,8 +109,6 @@ class BranchReview:
         seeds = seed_report(tracked_columns(current.filter(is_first), *_SCOPE), _SCOPE, self._rules)
         followers = tracked_columns(current.filter(~is_first), *_SCOPE)
         linked_days = runs.filter(~is_first).select("export_date", "previous_export").distinct().collect()
-        if not self._history.exists:
-            self._history.schema = seeds.schema
 
         for day, fingerprint in inputs.items():
             if self._history.rests_on(day, fingerprint):

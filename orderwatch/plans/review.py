@@ -118,8 +118,7 @@ def _review(
     store: Store,
     report_format: FileFormat,
 ) -> DataFrame:
-    log, report = store.by_export("run_log"), store.by_export("unconfirmed_report", report_format)
-    log.schema = RUN_LOG
+    log, report = store.by_export("run_log", schema=RUN_LOG), store.by_export("unconfirmed_report", report_format)
     inputs = backlog.fingerprints
     done = list(takewhile(lambda day: log.rests_on(day, inputs[day]), inputs))
     waiting = backlog.of_days(inputs.keys() - done)

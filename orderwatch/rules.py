@@ -18,7 +18,7 @@ class Rules:
         delivery_weekday: Day of the weekly delivery, from 1 for Monday to 7 for Sunday.
         horizon_days: Report items that are wanted at most this many days from today.
         min_age_days: Report items that were entered at least this many days ago.
-        today: The day to judge by. Without one, each export is judged as of its own date.
+        today: The day that horizons and the next delivery count from. By default, each export's own date.
     """
 
     category: str = "Order"

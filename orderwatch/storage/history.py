@@ -63,9 +63,7 @@ class History:
     """A table of snapshots, partitioned by ``snapshot_date``. A missing table is an empty history."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, by="snapshot_date")
-        if not self._table.exists:
-            self._table.schema = CHANGE_REPORT
+        self._table = Table(spark, path, by="snapshot_date", schema=CHANGE_REPORT)
 
     @property
     def snapshots(self) -> list[Snapshot]:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from orderwatch.storage.formats import PARQUET, FileFormat
 from orderwatch.storage.history import History
@@ -31,8 +32,8 @@ class Store:
     def table(self, name: str, file_format: FileFormat = PARQUET) -> Table:
         return Table(self.spark, self.location(name), file_format=file_format)
 
-    def by_export(self, name: str, file_format: FileFormat = PARQUET) -> Table:
-        return Table(self.spark, self.location(name), by="export_date", file_format=file_format)
+    def by_export(self, name: str, file_format: FileFormat = PARQUET, schema: StructType | None = None) -> Table:
+        return Table(self.spark, self.location(name), by="export_date", file_format=file_format, schema=schema)
 
     def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.location(name), keys)

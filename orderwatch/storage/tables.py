@@ -33,21 +33,27 @@ class Table:
 
     Args:
         by: A date column to partition the files by.
+        schema: The columns of the table before its first write. Without it, reading a missing table fails.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, by: str | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        path: str,
+        by: str | None = None,
+        file_format: FileFormat = PARQUET,
+        schema: StructType | None = None,
     ) -> None:
         self.spark, self.path, self._by, self._format = spark, path.rstrip("/"), by, file_format
         self._index = Folder(spark, f"{self.path}/_index")
         self._version = 0
         self.parts: dict[str, Part] = {}
-        self.schema = StructType()
+        self._schema = schema or StructType()
         versions = [name for name in self._index.names() if name.endswith(".json")]
         if versions:
             index = json.loads(self._index.read_text(versions[-1]))
             self._version, self.parts = index["version"], index["parts"]
-            self.schema = StructType.fromJson(index["schema"])
+            self._schema = StructType.fromJson(index["schema"])
 
     @property
     def exists(self) -> bool:
@@ -64,17 +70,17 @@ class Table:
 
     def read_parts(self, parts: Iterable[Part]) -> DataFrame:
         """The rows of the given parts, whether or not they are still in use."""
-        if not self.schema.fields:
+        if not self._schema.fields:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         folders = [f"{self.path}/{part['folder']}" for part in parts if part["folder"]]
         if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self._format.reader(self.spark).schema(self.schema).option("basePath", self.path)
-        return reader.load(folders).to(self.schema)
+            return no_rows(self.spark, self._schema)
+        reader = self._format.reader(self.spark).schema(self._schema).option("basePath", self.path)
+        return reader.load(folders).to(self._schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, even with no rows."""
-        self.schema = StructType()
+        self._schema = StructType()
         self.commit(self.stage_days(rows) if self._by else {"all": self.stage(rows)})
 
     def put(self, name: str | date, rows: DataFrame | None, inputs: str | None = None) -> None:
@@ -101,7 +107,7 @@ class Table:
         folder = f"write=w{uuid.uuid4().hex}"
         self._format.writer(rows).save(f"{self.path}/{folder}", partitionBy=self._by)
         written = rows.schema.toNullable()
-        self.schema = StructType(written.fields + [old for old in self.schema if old.name not in written.names])
+        self._schema = StructType(written.fields + [old for old in self._schema if old.name not in written.names])
         return {"folder": folder}
 
     def stage_days(self, rows: DataFrame, days: Iterable[date] = ()) -> dict[str, Part]:
@@ -116,7 +122,7 @@ class Table:
     def commit(self, parts: Mapping[str, Part]) -> None:
         """Make exactly these parts the table's content."""
         version = self._version + 1
-        index = {"version": version, "parts": dict(parts), "schema": self.schema.jsonValue()}
+        index = {"version": version, "parts": dict(parts), "schema": self._schema.jsonValue()}
         self._index.add_text(f"{version:08d}.json", json.dumps(index))
         self._version, self.parts = version, index["parts"]
 

@@ -1,4 +1,4 @@
-"""The models are judged on exports that they have not learned from."""
+"""The models are scored on exports that they have not learned from."""
 
 from __future__ import annotations
 
