@@ -10,7 +10,7 @@ from orderwatch.functions.cells import ascii_upper, is_filled, named
 from orderwatch.functions.dates import NO_DATE, format_date
 from orderwatch.operators.book import copies, extra_columns, weighted_book
 from orderwatch.operators.cleaning import complete_rows, is_complete
-from orderwatch.operators.partitioning import skew_join
+from orderwatch.operators.partitioning import over_all_cores, skew_join
 from orderwatch.schemas import DATE_COLUMNS, DECIMAL_COLUMNS, EXPORT_COLUMNS, TEXT_COLUMNS
 
 # Columns that should be the same on all lines of an item.
@@ -36,7 +36,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
         return F.when(is_filled(raw.schema[name]), value.cast("string")).alias(name)
 
     blanks = sum((~is_filled(field)).cast("int") for field in raw.schema)
-    texts = raw.select("export_date", (blanks == 1).alias("one_blank"), *map(as_text, EXPORT_COLUMNS))
+    spread = over_all_cores(raw, "sales_document")
+    texts = spread.select("export_date", (blanks == 1).alias("one_blank"), *map(as_text, EXPORT_COLUMNS))
     values = (
         texts.unpivot(["export_date", "one_blank"], list(EXPORT_COLUMNS), "column_name", "value")
         .groupBy("export_date", "column_name", "value")

@@ -73,7 +73,8 @@ def from_wide(sheets: DataFrame) -> DataFrame:
 
 def import_rejects(sheets: DataFrame) -> DataFrame:
     """Whole sheet rows that ``from_wide`` skips or reads only in part, with the ``reason`` and ``bad_columns``."""
-    unreadable = [F.when(~is_token(named(name).cast("string")), name) for name in promise_columns(sheets)]
+    cells = {name: named(name).cast("string") for name in promise_columns(sheets)}
+    unreadable = [F.when(cell.isNotNull() & ~is_token(cell), name) for name, cell in cells.items()]
     keyless = F.col("item_index").isNull()
     faults = {
         "reason": F.when(keyless, "no_item_index").otherwise("bad_token"),

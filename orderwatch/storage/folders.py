@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,9 @@ class Folder:
         self._root = self._to_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        """The full address, with its scheme."""
-        return self._files.makeQualified(self._root).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The full address as PyArrow's file systems take it, for tasks that write files of their own."""
+        return re.sub("^s3a:", "s3:", self._files.makeQualified(self._root).toUri().toASCIIString())
 
     def is_file(self) -> bool:
         return self._files.isFile(self._root)

@@ -69,7 +69,7 @@ class WorkbookShelf:
         """
         edition = self._edition(max(self._editions(), default=0) + 1)
         edition.create()
-        uri = edition.uri()
+        uri = edition.arrow_uri()
         header = self._spark.range(1).select(F.concat(*[_text_cell(F.lit(name)) for name in columns])).first()[0]
         cells = F.concat(*[_cell(rows.schema[name]) for name in columns])
         rendered = rows.select(file_name.alias("_file"), cells.alias("_cells"), *order)

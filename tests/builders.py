@@ -13,6 +13,7 @@ from xml.sax.saxutils import escape
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -26,6 +27,11 @@ FRIDAY = date(2023, 8, 18)
 HEADER = [name.replace("_", " ").title() for name in EXPORT_COLUMNS]
 
 
+def checks(query: str, *data: str):
+    """Give a test the ``result`` of a ready-made query on each of the named data folders."""
+    return pytest.mark.parametrize("query, data", [(query, name) for name in data])
+
+
 def day(month_and_day: str) -> date:
     return date(2023, *map(int, month_and_day.split(".")))
 

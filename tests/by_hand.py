@@ -13,6 +13,7 @@ from functools import cache
 from xml.dom import minidom
 
 from orderwatch.schemas import DATE_COLUMNS, EXPORT_COLUMNS, QUANTITY_COLUMNS
+from tests.builders import read_rows
 
 DESCRIPTIVE = ("item_index", "so_mat_index", "pl", "sold_to_party_text", "requested_date", "total_stock")
 PROMISE = ("confirmed_date", "confirmed_quantity", "open_qty", "token")
@@ -139,6 +140,28 @@ def written_by_runs(history: dict[date, list[dict]]) -> list[dict]:
     return [row for rows in history.values() for row in rows if "export_date" in row]
 
 
+class Exports:
+    """The order lines, stock and watchlist in a data folder, with each export's order book by date."""
+
+    def __init__(self, data_dir: str) -> None:
+        self.lines, self.stock = read_rows(data_dir, "order_lines"), read_rows(data_dir, "stock")
+        self.books = dict(sorted(grouped(book_of(self.lines, self.stock), "export_date").items()))
+        self.watchlist = {row["sold_to_party_text"] for row in read_rows(data_dir, "watchlist")}
+        self.sheets = read_rows(data_dir, "history_sheets")
+
+    def history_after(self, books, imported=True) -> dict[date, list[dict]]:
+        history = imported_history(self.sheets) if imported else {}
+        for book in books:
+            run(book, history, self.watchlist)
+        return history
+
+    def first_changes(self, imported=True) -> list[dict]:
+        return written_by_runs(self.history_after([self.books[min(self.books)]], imported))
+
+    def all_changes(self) -> list[dict]:
+        return written_by_runs(self.history_after(self.books.values()))
+
+
 def _with_token(row: dict) -> dict:
     open_qty = row["order_quantity"] - row["delivery_quantity"]
     token = f"{row['confirmed_date']:%Y.%m.%d}_{row['confirmed_quantity']}/{open_qty}"

@@ -1,15 +1,22 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from orderwatch.cli import QUERIES
 from orderwatch.session import start_session
 from orderwatch.storage.store import Store
-from tests.builders import write_tables
+from tests.builders import dicts, write_tables
 from tests.messy import messy_tables
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that only wait for a query's ``result`` go last, so that it is computed while the others run."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -55,6 +62,32 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def query_results(spark, request):
+    """Start the ready-made queries of all selected tests. They are too small to fill the machine one by one."""
+    cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    wanted = dict.fromkeys((case["query"], request.getfixturevalue(case["data"])) for case in cases)
+    own_settings = spark.newSession()
+
+    def run(query, data_dir):
+        return dicts(QUERIES[query](own_settings, data_dir))
+
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {case: pool.submit(run, *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def data_dir(data, request):
+    return request.getfixturevalue(data)
+
+
+@pytest.fixture
+def result(query_results, query, data_dir):
+    """The rows of the query that the test names with ``checks``."""
+    return query_results[query, data_dir].result()
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

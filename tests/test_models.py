@@ -10,10 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from orderwatch.models import first_promise, queries, risk, segments
+from orderwatch.models import first_promise, risk, segments
 from orderwatch.plans.backlog import Backlog
 from tests import by_hand
-from tests.builders import assert_same_rows, backlog_of, day, dicts, line, sql_rows, values
+from tests.builders import assert_same_rows, backlog_of, checks, day, dicts, line, sql_rows, values
 from tests.messy import EXPORTS
 
 
@@ -44,21 +44,20 @@ def labelled_cases(data_dir, model):
 
 
 @pytest.mark.parametrize(
-    "model, label, group, data",
+    "query, label, group, data",
     [
-        ("slip", "slipped", "mrp_controller", "medium_dir"),
-        ("forgotten", "forgotten", "sold_to_party", "large_dir"),
-        ("slip", "slipped", "mrp_controller", "messy_dir"),
-        ("forgotten", "forgotten", "sold_to_party", "messy_dir"),
+        ("slip_risk_model", "slipped", "mrp_controller", "medium_dir"),
+        ("forgotten_risk_model", "forgotten", "sold_to_party", "large_dir"),
+        ("slip_risk_model", "slipped", "mrp_controller", "messy_dir"),
+        ("forgotten_risk_model", "forgotten", "sold_to_party", "messy_dir"),
     ],
 )
-def test_risks_cover_their_cases_and_beat_the_rate_of_their_group(spark, request, model, label, group, data):
-    data_dir = request.getfixturevalue(data)
+def test_risks_cover_their_cases_and_beat_the_rate_of_their_group(query, label, group, data, data_dir, result):
+    model = query.removesuffix("_risk_model")
     cases, exports = labelled_cases(data_dir, model)
-    scored = dicts(getattr(queries, f"{model}_risk_model")(spark, data_dir))
     wanted = [case for case in cases if case["export_date"] in exports[-2:]]
-    assert values(scored, "export_date", "item_index", label) == values(wanted, "export_date", "item_index", "outcome")
-    assert all(0 <= row[f"{model}_probability"] <= 1 for row in scored)
+    assert values(result, "export_date", "item_index", label) == values(wanted, "export_date", "item_index", "outcome")
+    assert all(0 <= row[f"{model}_probability"] <= 1 for row in result)
     if data == "messy_dir":
         return
 
@@ -66,7 +65,7 @@ def test_risks_cover_their_cases_and_beat_the_rate_of_their_group(spark, request
     rates = {key: np.mean(values(rows, "outcome")) for key, rows in by_hand.grouped(training, group).items()}
     overall = np.mean(values(training, "outcome"))
     held_out = [case for case in cases if case["export_date"] == exports[-2]]
-    scores = {row["item_index"]: row[f"{model}_probability"] for row in scored if row["export_date"] == exports[-2]}
+    scores = {row["item_index"]: row[f"{model}_probability"] for row in result if row["export_date"] == exports[-2]}
     outcomes = [case["outcome"] for case in held_out]
     by_group = area_under_curve([rates.get(case[group], overall) for case in held_out], outcomes)
     assert area_under_curve([scores[case["item_index"]] for case in held_out], outcomes) > by_group
@@ -94,13 +93,13 @@ def test_without_anything_to_learn_from_the_models_fall_back(spark):
     assert values(first_promise.predict_first_promises(items, calendar), "predicted_date") == [day("09.17")]
 
 
-def test_first_promises_beat_the_rule_of_thumb(spark, medium_dir):
-    items = sql_rows(medium_dir, "item_rollup")
+@checks("confirmation_date_model", "medium_dir")
+def test_first_promises_beat_the_rule_of_thumb(result, data_dir):
+    items = sql_rows(data_dir, "item_rollup")
     latest = max(values(items, "export_date"))
     learned = {row["item_index"] for row in items if row["confirmed_date"] and row["export_date"] < latest}
     wanted = [row for row in items if row["export_date"] == latest and row["item_index"] not in learned]
-    found = dicts(queries.confirmation_date_model(spark, medium_dir))
-    assert values(found, "item_index", "actual_date") == values(wanted, "item_index", "confirmed_date")
+    assert values(result, "item_index", "actual_date") == values(wanted, "item_index", "confirmed_date")
 
     def rule_of_thumb(row):
         lead_time = int(row["standard_lead_time"]) if re.fullmatch("[0-9]{1,4}", row["standard_lead_time"]) else 0
@@ -110,14 +109,12 @@ def test_first_promises_beat_the_rule_of_thumb(spark, medium_dir):
         dated = [row for row in wanted if row["confirmed_date"]]
         return np.mean([min(60, abs((predict(row) - row["confirmed_date"]).days)) for row in dated])
 
-    predicted = dict(values(found, "item_index", "predicted_date"))
+    predicted = dict(values(result, "item_index", "predicted_date"))
     assert mean_error(lambda row: predicted[row["item_index"]]) < mean_error(rule_of_thumb)
 
 
-@pytest.mark.parametrize("data", ["messy_dir", "medium_dir"])
-def test_customers_lie_nearest_to_the_centre_of_their_own_segment(spark, data, request):
-    data_dir = request.getfixturevalue(data)
-    found = dicts(queries.customer_segments(spark, data_dir))
+@checks("customer_segments", "messy_dir", "medium_dir")
+def test_customers_lie_nearest_to_the_centre_of_their_own_segment(result, data_dir):
     current = by_hand.grouped(sql_rows(data_dir, "current_confirmations"), "sold_to_party")
     expected = [
         {
@@ -132,11 +129,11 @@ def test_customers_lie_nearest_to_the_centre_of_their_own_segment(spark, data, r
         }
         for customer, rows in by_hand.grouped(sql_rows(data_dir, "order_book"), "sold_to_party").items()
     ]
-    assigned = np.array([row.pop("segment") for row in found])
-    assert_same_rows(found, expected)
+    assigned = np.array([row.pop("segment") for row in result])
+    assert_same_rows(result, expected)
 
     assert set(assigned) == {0, 1, 2, 3}
-    points = np.array([[row[name] for name in row if name.endswith("_share")] for row in found])
+    points = np.array([[row[name] for name in row if name.endswith("_share")] for row in result])
     centres = np.array([points[assigned == segment].mean(axis=0) for segment in range(4)])
     nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
     assert (nearest == assigned).mean() >= 0.97

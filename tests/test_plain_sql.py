@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from orderwatch.cli import QUERIES
 from orderwatch.plain_sql import STATEMENTS
-from tests.builders import assert_same_rows, dicts, sql_rows
+from tests.builders import assert_same_rows, sql_rows
 
 STATED_BY = {name: name for name in QUERIES if name in STATEMENTS} | {
     "stream_unconfirmed_report": "unconfirmed_orders_report",
@@ -19,29 +17,15 @@ STATED_BY = {name: name for name in QUERIES if name in STATEMENTS} | {
 }
 
 
-@pytest.fixture(scope="module")
-def results(spark, request):
-    """The results of this module's selected tests. The queries are tiny, so several run at a time."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases}
-
-    def run(name, data):
-        return dicts(QUERIES[name](spark, folders[data]))
-
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
-@pytest.mark.parametrize("name", STATED_BY)
-def test_query_agrees_with_its_statement(name, data, results, request):
-    expected = sql_rows(request.getfixturevalue(data), STATED_BY[name])
+@pytest.mark.parametrize("query", STATED_BY)
+def test_query_agrees_with_its_statement(query, data, data_dir, result):
+    expected = sql_rows(data_dir, STATED_BY[query])
     assert expected or data == "sample_dir"
-    assert_same_rows(results[name, data].result(), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("data", ["empty_dir"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(name, data, results):
-    assert results[name, data].result() == []
+@pytest.mark.parametrize("query", QUERIES)
+def test_empty_tables_give_no_rows(result):
+    assert result == []

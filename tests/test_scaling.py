@@ -11,7 +11,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderwatch.analytics import supply
-from orderwatch.analytics.queries import complete_order_release
 from orderwatch.operators.book import stock_levels, weighted_book
 from orderwatch.operators.components import connected_components
 from orderwatch.operators.matching import kept_pairs
@@ -19,7 +18,7 @@ from orderwatch.operators.partitioning import broadcast_if_small, skew_join
 from orderwatch.operators.running import BLOCK, accumulate, first_places, in_blocks
 from orderwatch.plans.backlog import Backlog
 from tests import by_hand
-from tests.builders import FRIDAY, assert_same_rows, backlog_of, dicts, line, sql_rows, stock_row, values
+from tests.builders import FRIDAY, assert_same_rows, backlog_of, checks, dicts, line, sql_rows, stock_row, values
 
 LIKE_A_LARGE_JOB = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -117,11 +116,9 @@ def assert_release_is_feasible_and_full(orders, items, book):
         assert any(used[material] + units > levels[material] for material, units in needs[key].items())
 
 
-@pytest.mark.parametrize("data", ["messy_dir", "medium_dir"])
-def test_released_orders_fit_the_stock_and_no_other_does(spark, data, request):
-    data_dir = request.getfixturevalue(data)
-    orders = dicts(complete_order_release(spark, data_dir))
-    assert_release_is_feasible_and_full(orders, sql_rows(data_dir, "item_rollup"), sql_rows(data_dir, "order_book"))
+@checks("complete_order_release", "messy_dir", "medium_dir")
+def test_released_orders_fit_the_stock_and_no_other_does(result, data_dir):
+    assert_release_is_feasible_and_full(result, sql_rows(data_dir, "item_rollup"), sql_rows(data_dir, "order_book"))
 
 
 def test_a_long_chain_of_orders_that_block_each_other_is_resolved(spark):

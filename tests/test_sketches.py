@@ -5,27 +5,22 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 
-import pytest
 from pyspark.sql import functions as F
 
 from orderwatch.analytics import queries, sketches
 from orderwatch.operators.clocks import Calendar
 from orderwatch.plans.backlog import Backlog
 from tests import by_hand
-from tests.builders import assert_same_rows, dicts, sql_rows, values
+from tests.builders import assert_same_rows, checks, sql_rows, values
 from tests.messy import EXPORTS
 
 
-@pytest.fixture(scope="module", params=["messy_dir", "medium_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def is_close(estimate, exact, scale=None):
     return abs(estimate - exact) <= max(2, 0.05 * (scale or exact))
 
 
-def test_backlog_reach(spark, data_dir):
+@checks("approx_backlog_reach", "messy_dir", "medium_dir")
+def test_backlog_reach(result, data_dir):
     book = sql_rows(data_dir, "order_book")
     undated = [row for row in book if row["confirmed_date"] is None]
     expected = {
@@ -33,9 +28,8 @@ def test_backlog_reach(spark, data_dir):
         for export in set(values(book, "export_date"))
         for pl, rows in by_hand.grouped([row for row in undated if row["export_date"] <= export], "pl").items()
     }
-    found = dicts(queries.approx_backlog_reach(spark, data_dir))
-    assert values(found, "export_date", "pl") == sorted(expected)
-    for row in found:
+    assert values(result, "export_date", "pl") == sorted(expected)
+    for row in result:
         rows = expected[row["export_date"], row["pl"]]
         assert row["line_count"] == len(rows)
         for estimate, column in [("item", "item_index"), ("customer", "sold_to_party"), ("material", "material")]:
@@ -50,11 +44,11 @@ def test_reach_is_extended_without_the_lines_of_earlier_exports(spark, store, me
     assert_same_rows(reach, queries.approx_backlog_reach(spark, messy_dir))
 
 
-def test_delay_quantiles(spark, data_dir):
+@checks("approx_delay_quantiles", "messy_dir", "medium_dir")
+def test_delay_quantiles(result, data_dir):
     groups = by_hand.grouped(sql_rows(data_dir, "current_confirmations"), "export_date", "pl")
-    found = dicts(queries.approx_delay_quantiles(spark, data_dir))
-    assert values(found, "export_date", "pl") == sorted(groups)
-    for row in found:
+    assert values(result, "export_date", "pl") == sorted(groups)
+    for row in result:
         lines = groups[row["export_date"], row["pl"]]
         delays = [(line["confirmed_date"] - by_hand.thursday(line["requested_date"])).days for line in lines]
         assert row["line_count"] == len(delays)
@@ -64,26 +58,27 @@ def test_delay_quantiles(spark, data_dir):
             assert sum(delay <= estimate for delay in delays) >= (share - 0.005) * len(delays) - 1
 
 
-def test_frequent_unconfirmed(spark, data_dir):
+@checks("approx_frequent_unconfirmed", "messy_dir", "medium_dir")
+def test_frequent_unconfirmed(result, data_dir):
     undated = [row for row in sql_rows(data_dir, "clean_lines") if row["confirmed_date"] is None]
     exact = Counter((name, row[name]) for row in undated for name in ("material", "sold_to_party"))
-    found = {(row.dimension, row.value): row for row in queries.approx_frequent_unconfirmed(spark, data_dir).collect()}
+    found = {(row["dimension"], row["value"]): row for row in result}
     assert {key for key in exact if exact[key] >= 0.01 * len(undated)} <= set(found)
     for key, row in found.items():
-        assert row.total_lines == len(undated)
-        assert abs(row.line_count - exact[key]) <= 0.005 * len(undated) <= exact[key]
+        assert row["total_lines"] == len(undated)
+        assert abs(row["line_count"] - exact[key]) <= 0.005 * len(undated) <= exact[key]
 
 
-def test_export_overlap(spark, data_dir):
+@checks("approx_export_overlap", "messy_dir", "medium_dir")
+def test_export_overlap(result, data_dir):
     exports = by_hand.grouped(sql_rows(data_dir, "clean_lines"), "export_date")
     items = {export: set(values(rows, "item_index")) for export, rows in exports.items()}
-    found = queries.approx_export_overlap(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == list(combinations(sorted(items), 2))
-    for row in found:
-        earlier, later = items[row.earlier_export], items[row.later_export]
-        assert row.days_apart == (row.later_export - row.earlier_export).days
-        assert is_close(row.earlier_items, len(earlier)) and is_close(row.later_items, len(later))
-        assert is_close(row.shared_items, len(earlier & later), scale=len(earlier | later))
+    assert values(result, "earlier_export", "later_export") == list(combinations(sorted(items), 2))
+    for row in result:
+        earlier, later = items[row["earlier_export"]], items[row["later_export"]]
+        assert row["days_apart"] == (row["later_export"] - row["earlier_export"]).days
+        assert is_close(row["earlier_items"], len(earlier)) and is_close(row["later_items"], len(later))
+        assert is_close(row["shared_items"], len(earlier & later), scale=len(earlier | later))
 
 
 def test_the_bounds_hold_far_beyond_the_size_of_the_sketches(spark):

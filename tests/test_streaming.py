@@ -13,9 +13,20 @@ from orderwatch.cli import STREAMING_JOBS, main
 from orderwatch.plans.loading import import_history
 from orderwatch.sources.parquet import TABLES, DataFolder, stream_table
 from orderwatch.storage.store import Store
-from orderwatch.streaming import alerts, orders, queries, stock, workbooks
+from orderwatch.streaming import alerts, orders, stock, workbooks
 from tests import by_hand
-from tests.builders import FRIDAY, arrow_table, assert_same_rows, day, line, read_rows, sql_rows, stock_row, values
+from tests.builders import (
+    FRIDAY,
+    arrow_table,
+    assert_same_rows,
+    checks,
+    day,
+    line,
+    read_rows,
+    sql_rows,
+    stock_row,
+    values,
+)
 from tests.messy import EXPORTS
 
 
@@ -56,14 +67,6 @@ def whole_exports(data_dir):
     return [{"order_lines": [row for row in lines if row["export_date"] in group]} for group in groups]
 
 
-def by_hand_history(data_dir):
-    lines, levels, sheets, watchlist = (read_rows(data_dir, name) for name in list(TABLES)[:4])
-    history = by_hand.imported_history(sheets)
-    for _, book in sorted(by_hand.grouped(by_hand.book_of(lines, levels), "export_date").items()):
-        by_hand.run(book, history, set(values(watchlist, "sold_to_party_text")))
-    return by_hand.written_by_runs(history)
-
-
 def test_tracking(spark, replay, messy_dir):
     read = DataFolder(spark, messy_dir).read
     store = replay(
@@ -71,12 +74,13 @@ def test_tracking(spark, replay, messy_dir):
         whole_exports(messy_dir),
         prepare=partial(import_history, read("history_sheets")),
     )
-    assert_same_rows(store.history().read_runs().drop("bad_cells"), by_hand_history(messy_dir))
+    assert_same_rows(store.history().read_runs().drop("bad_cells"), by_hand.Exports(messy_dir).all_changes())
     assert store.by_export("quarantine/order_lines").read().count() == len(sql_rows(messy_dir, "order_line_rejects"))
 
 
-def test_tracking_when_all_exports_arrive_together(spark, sample_dir):
-    assert_same_rows(queries.stream_confirmation_tracking(spark, sample_dir), by_hand_history(sample_dir))
+@checks("stream_confirmation_tracking", "sample_dir")
+def test_tracking_when_all_exports_arrive_together(result, data_dir):
+    assert_same_rows(result, by_hand.Exports(data_dir).all_changes())
 
 
 def test_the_live_report(replay, messy_dir, spark):
@@ -160,5 +164,6 @@ def test_workbook_intake_even_if_files_come_twice(replay, messy_dir):
     assert_same_rows(workbooks.branch_orders(store), lines_of_newest_files(messy_dir))
 
 
-def test_workbook_intake_when_all_files_arrive_together(spark, medium_dir):
-    assert_same_rows(queries.stream_workbook_intake(spark, medium_dir), lines_of_newest_files(medium_dir))
+@checks("stream_workbook_intake", "medium_dir")
+def test_workbook_intake_when_all_files_arrive_together(result, data_dir):
+    assert_same_rows(result, lines_of_newest_files(data_dir))

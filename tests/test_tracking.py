@@ -4,68 +4,40 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from orderwatch.operators.wide_history import DERIVED_COLUMNS, DESCRIPTIVE_COLUMNS, from_wide
-from orderwatch.plans import queries, tracking
+from orderwatch.plans import tracking
 from orderwatch.plans.loading import import_history
 from orderwatch.plans.reports import write_wide_report
 from tests import by_hand
-from tests.builders import FRIDAY, assert_same_rows, backlog_of, day, frame, line, nobody, read_rows, stock_row, values
+from tests.builders import FRIDAY, assert_same_rows, backlog_of, checks, day, frame, line, nobody, stock_row, values
 
 WEEKS = [day("08.04"), day("08.11"), FRIDAY]
 
 
-class Inputs:
-    """A folder's tables, for working the expected results out by hand."""
-
-    def __init__(self, path):
-        self.path = path
-        self.lines, self.stock = read_rows(path, "order_lines"), read_rows(path, "stock")
-        self.books = dict(sorted(by_hand.grouped(by_hand.book_of(self.lines, self.stock), "export_date").items()))
-        self.watchlist = {row["sold_to_party_text"] for row in read_rows(path, "watchlist")}
-
-    def history_after(self, books, imported=True):
-        history = by_hand.imported_history(read_rows(self.path, "history_sheets")) if imported else {}
-        for book in books:
-            by_hand.run(book, history, self.watchlist)
-        return history
-
-    def first_changes(self, imported=True):
-        return by_hand.written_by_runs(self.history_after([self.books[min(self.books)]], imported))
-
-
-@pytest.fixture(scope="module")
-def messy(messy_dir):
-    return Inputs(messy_dir)
-
-
-@pytest.fixture(scope="module")
-def sample(sample_dir):
-    return Inputs(sample_dir)
-
-
 def only(rows, *columns):
     return [{name: row[name] for name in columns} for row in rows]
 
 
-def test_the_seed_holds_every_current_line(spark, messy):
-    assert_same_rows(queries.history_seed(spark, messy.path), messy.first_changes(imported=False))
+@checks("history_seed", "messy_dir", "medium_dir")
+def test_the_seed_holds_every_current_line(result, data_dir):
+    assert_same_rows(result, by_hand.Exports(data_dir).first_changes(imported=False))
 
 
-@pytest.mark.parametrize("data", ["messy", "sample"])
-def test_one_run_against_the_imported_history(spark, data, request):
-    inputs = request.getfixturevalue(data)
-    assert_same_rows(queries.confirmation_change_report(spark, inputs.path), inputs.first_changes())
+@checks("confirmation_change_report", "messy_dir", "medium_dir")
+def test_one_run_against_the_imported_history(result, data_dir):
+    assert_same_rows(result, by_hand.Exports(data_dir).first_changes())
 
 
-def test_a_backfill_chains_all_runs(spark, messy):
-    expected = by_hand.written_by_runs(messy.history_after(messy.books.values()))
-    assert_same_rows(queries.history_backfill(spark, messy.path), expected)
+@checks("history_backfill", "messy_dir")
+def test_a_backfill_chains_all_runs(result, data_dir):
+    assert_same_rows(result, by_hand.Exports(data_dir).all_changes())
 
 
-def test_a_rerun_with_late_rows_replaces_its_snapshot(spark, messy):
+@checks("history_rerun", "messy_dir")
+def test_a_rerun_with_late_rows_replaces_its_snapshot(result, data_dir):
+    messy = by_hand.Exports(data_dir)
     first = min(messy.books)
     on_time = [
         [row for row in rows if row["export_date"] == first == row["received_at"].date()]
@@ -73,10 +45,12 @@ def test_a_rerun_with_late_rows_replaces_its_snapshot(spark, messy):
     ]
     history = messy.history_after([by_hand.book_of(*on_time), messy.books[first]])
     expected = only(sum(history.values(), []), "snapshot_date", "item_index", "so_mat_index", "trail")
-    assert_same_rows(queries.history_rerun(spark, messy.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_a_repair_reports_the_findings_it_changes(spark, messy):
+@checks("late_export_repair", "messy_dir")
+def test_a_repair_reports_the_findings_it_changes(result, data_dir):
+    messy = by_hand.Exports(data_dir)
     exports = by_hand.grouped(messy.lines, "export_date")
     arrived = {export: min(values(rows, "received_at")) for export, rows in exports.items()}
     finding = ("snapshot_date", "item_index", "token", "previous_token", "focus")
@@ -90,11 +64,12 @@ def test_a_repair_reports_the_findings_it_changes(spark, messy):
         if before[key] != after[key]
     ]
     assert expected
-    assert_same_rows(queries.late_export_repair(spark, messy.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_the_wide_report_spells_out_each_trail(spark, messy):
-    changes = messy.first_changes()
+@checks("history_wide_report", "messy_dir")
+def test_the_wide_report_spells_out_each_trail(result, data_dir):
+    changes = by_hand.Exports(data_dir).first_changes()
     trails = [dict(entry.split("=") for entry in row["trail"].split(";")) for row in changes]
     dates = sorted({date for trail in trails for date in trail}, reverse=True)
     headers = ";".join(f"Confirmation_{date}" for date in dates)
@@ -102,12 +77,13 @@ def test_the_wide_report_spells_out_each_trail(spark, messy):
         row | {"headers": headers, "cells": ";".join(trail.get(date, "") for date in dates)}
         for row, trail in zip(only(changes, *DESCRIPTIVE_COLUMNS, *DERIVED_COLUMNS), trails)
     ]
-    assert_same_rows(queries.history_wide_report(spark, messy.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_the_change_report_survives_being_a_spreadsheet(spark, messy):
-    expected = only(messy.first_changes(), "snapshot_date", "item_index", "so_mat_index", "token", "trail")
-    assert_same_rows(queries.change_report_workbooks(spark, messy.path), expected)
+@checks("change_report_workbooks", "messy_dir")
+def test_the_change_report_survives_being_a_spreadsheet(result, data_dir):
+    changes = by_hand.Exports(data_dir).first_changes()
+    assert_same_rows(result, only(changes, "snapshot_date", "item_index", "so_mat_index", "token", "trail"))
 
 
 def test_a_seed_keeps_all_repeats_and_seeding_twice_changes_nothing(spark, store):
@@ -163,11 +139,13 @@ def test_an_import_quarantines_keyless_rows_and_unreadable_cells(spark, store):
         older = {"confirmation_2023_08_04": "2023.09.07_4/10", "confirmation_2023_02_30": "no such day"}
         return {"sheet_date": WEEKS[1], "item_index": item, **older, "confirmation_2023_08_11": newer}
 
-    sheets = [sheet_row("1_10", "2023.09.14_4/10"), sheet_row("2_10", "ask"), sheet_row(None, None)]
+    sheets = [sheet_row("1_10", "2023.09.14_4/10"), sheet_row("2_10", "ask")]
+    sheets += [sheet_row("3_10", None), sheet_row(None, None)]
     history = import_history(frame(spark, "history_sheets", sheets), store)
     assert values(history.read(), "item_index", "confirmed_date", "trail", "bad_cells") == [
         ("1_10", day("09.14"), "2023.08.11=2023.09.14_4/10;2023.08.04=2023.09.07_4/10", 0),
         ("2_10", None, "2023.08.04=2023.09.07_4/10", 1),
+        ("3_10", None, "2023.08.04=2023.09.07_4/10", 0),
     ]
     assert values(store.table("quarantine/history_sheets").read(), "reason", "bad_columns") == [
         ("bad_token", "confirmation_2023_08_11"),

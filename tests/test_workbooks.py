@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from orderwatch.plans import loading, reports
 from orderwatch.plans.backlog import Backlog
-from orderwatch.plans.queries import controller_report_workbooks
-from orderwatch.sources import queries
 from orderwatch.sources.sheets import ORDER_SHEET, STOCK_SHEET
 from orderwatch.sources.workbooks import read_all_sheets, read_workbook_folder
 from orderwatch.sources.xlsx import unpack_sheets
@@ -25,6 +23,7 @@ from tests.builders import (
     FRIDAY,
     RawCell,
     assert_same_rows,
+    checks,
     dicts,
     export_sheets,
     frame,
@@ -49,22 +48,30 @@ def cut_off(content: bytes, part: str) -> bytes:
     return zipped({name: archive.read(name)[: -15 if name.endswith(part) else None] for name in archive.namelist()})
 
 
-@pytest.mark.parametrize("data", ["medium_dir", "messy_dir"])
-def test_sheets_are_read_as_by_hand(spark, data, request):
-    data_dir = request.getfixturevalue(data)
+@checks("workbook_order_ingest", "medium_dir", "messy_dir")
+def test_order_sheets(result, data_dir):
     files = read_rows(data_dir, "export_workbooks")
-    orders = [by_hand.with_dates(row) for file in files for row in by_hand.order_rows(file) or []]
-    stock = [row for file in files for row in by_hand.stock_rows(file) or []]
+    assert result
+    assert_same_rows(result, [by_hand.with_dates(row) for file in files for row in by_hand.order_rows(file) or []])
+
+
+@checks("workbook_stock_ingest", "medium_dir", "messy_dir")
+def test_stock_sheets(result, data_dir):
+    files = read_rows(data_dir, "export_workbooks")
+    assert result
+    assert_same_rows(result, [row for file in files for row in by_hand.stock_rows(file) or []])
+
+
+@checks("workbook_last_sheet_cells", "medium_dir", "messy_dir")
+def test_last_sheets(result, data_dir):
     cells = [
         dict(workbook_id=file["workbook_id"], sheet_name=name, row_no=row_no, column_no=at, cell=cell, is_text=is_text)
-        for file in files
+        for file in read_rows(data_dir, "export_workbooks")
         for name, sheet in list(by_hand.sheets_of(file["content"]).items())[-1:]
         for (row_no, at), (cell, is_text) in sheet.items()
     ]
-    assert orders and stock and cells
-    assert_same_rows(queries.workbook_order_ingest(spark, data_dir), orders)
-    assert_same_rows(queries.workbook_stock_ingest(spark, data_dir), stock)
-    assert_same_rows(queries.workbook_last_sheet_cells(spark, data_dir), cells)
+    assert result
+    assert_same_rows(result, cells)
 
 
 def test_every_kind_of_cell(spark, store):
@@ -140,8 +147,9 @@ def assert_is_the_report(rows, data_dir):
     assert_same_rows(report, sql_rows(data_dir, "unconfirmed_orders_report"))
 
 
-def test_controller_workbooks_hold_the_report(spark, sample_dir):
-    assert_is_the_report(dicts(controller_report_workbooks(spark, sample_dir)), sample_dir)
+@checks("controller_report_workbooks", "medium_dir")
+def test_controller_workbooks_hold_the_report(result, data_dir):
+    assert_is_the_report(result, data_dir)
 
 
 def test_long_reports_continue_on_further_sheets_and_a_rerun_leaves_no_stale_files(spark, tmp_path, messy_dir):
