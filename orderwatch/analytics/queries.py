@@ -234,7 +234,7 @@ def approx_backlog_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and bad-case delays of live promises per product line."""
-    return sketches.delay_quantiles(Backlog.read(spark, data_dir).current)
+    return sketches.delay_quantiles(Backlog.read(spark, data_dir).weighted_current)
 
 
 def approx_frequent_unconfirmed(spark: SparkSession, data_dir: str) -> DataFrame:

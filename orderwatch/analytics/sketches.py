@@ -47,13 +47,18 @@ def reach_so_far(sketches: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def delay_quantiles(current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per export and product line, the median, 90th and 99th percentile of delay, within 0.05% in rank."""
-    quantiles = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
-    groups = current.groupBy("export_date", "pl").agg(
-        F.count("*").alias("line_count"),
-        F.percentile_approx(delay_days(rules), list(quantiles.values()), accuracy=2000).alias("delays"),
+    """Per export and product line, the median, 90th and 99th percentile of delay.
+
+    Delays are whole days, so a count per day is as small a summary as a sketch, and has no error.
+    """
+    group, shares = ["export_date", "pl"], {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
+    counts = current.groupBy(*group, delay_days(rules).alias("delay")).agg(count_lines(current).alias("lines"))
+    whole = Window.partitionBy(group)
+    counts = counts.withColumn("share_so_far", F.sum("lines").over(whole.orderBy("delay")) / F.sum("lines").over(whole))
+    return counts.groupBy(group).agg(
+        F.sum("lines").alias("line_count"),
+        *[F.min(F.when(F.col("share_so_far") >= share, F.col("delay"))).alias(name) for name, share in shares.items()],
     )
-    return groups.withColumns({name: F.col("delays")[at] for at, name in enumerate(quantiles)}).drop("delays")
 
 
 def frequent_unconfirmed(lines: DataFrame, min_share: float = 0.0075) -> DataFrame:

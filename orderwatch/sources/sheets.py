@@ -98,6 +98,7 @@ def named_cells(rows: DataFrame, file_key: str, layouts: Sequence[SheetLayout] =
 
 def cell_errors(rows: DataFrame, file_key: str, layout: SheetLayout = ORDER_SHEET) -> DataFrame:
     """One row per faulty cell in the non-blank rows of loadable sheets, with its ``problem``."""
+    # As an aggregate, the names are worked out once per sheet and not once per required column.
     headers = rows.filter(layout.is_header()).groupBy(file_key, "sheet_name")
     loadable = headers.agg(F.first(header_names()).alias("names")).filter(F.size(layout.misnamed(F.col("names"))) == 0)
     filled = rows.filter(layout.is_body() & F.exists("cells", lambda cell: cell.isNotNull()))
