@@ -110,10 +110,10 @@ def line_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def inflated_confirmations(lines: DataFrame, levels: DataFrame) -> DataFrame:
+def inflated_confirmations(lines: DataFrame, stock_repeats: DataFrame) -> DataFrame:
     """Items that are shorter than they look, because repeated lines or stock rows inflate their confirmed sum."""
     line = ["export_date", "item_index", *EXPORT_COLUMNS, *map(named, extra_columns(lines))]
-    book = weighted_book(lines.groupBy(line).agg(F.count("*").alias("arrivals")), levels)
+    book = weighted_book(lines.groupBy(line).agg(F.count("*").alias("arrivals")), stock_repeats)
     ordered, confirmed = F.max("order_quantity"), F.col("confirmed_quantity")
     items = book.groupBy("export_date", "item_index").agg(
         (ordered - F.sum(confirmed * F.col("arrivals") * copies(book))).alias("shown_not_confirmed"),

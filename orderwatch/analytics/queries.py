@@ -40,7 +40,7 @@ def item_line_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that look better confirmed than they are, through repeated lines or stock rows."""
     backlog = Backlog.read(spark, data_dir)
-    return quality.inflated_confirmations(backlog.lines, backlog.levels)
+    return quality.inflated_confirmations(backlog.lines, backlog.repeats)
 
 
 def watchlist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,11 @@ class Backlog:
         """One stock level per export and material."""
         return stock_levels(self.stock)
 
+    @cached_property
+    def repeats(self) -> DataFrame:
+        """The materials with several stock rows. They are usually so few that lines needn't be shuffled to them."""
+        return broadcast_if_small(stock_repeats(self.stock))
+
     @cached_property
     def book(self) -> DataFrame:
         """The order book, row for row."""
@@ -128,9 +133,8 @@ class Backlog:
 
     @cached_property
     def weighted(self) -> DataFrame:
-        """The weighted book. Without levels, its lookup is usually so small that the lines needn't be shuffled."""
-        lookup = self.levels if self._with_levels else broadcast_if_small(stock_repeats(self.stock))
-        return weighted_book(self.lines, lookup)
+        """The book for totals, in which repeated stock weighs a line instead of multiplying it."""
+        return weighted_book(self.lines, self.levels if self._with_levels else self.repeats)
 
     @cached_property
     def weighted_with_clocks(self) -> DataFrame:

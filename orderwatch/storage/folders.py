@@ -24,6 +24,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._root)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._root, name))
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it doesn't exist."""
         if not self._files.exists(self._root):
@@ -48,5 +51,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self.has(name) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another job")

@@ -50,9 +50,9 @@ class WorkbookShelf:
 
     def current(self) -> str:
         """The folder of the newest complete edition."""
-        for number in reversed(self._editions()):
-            if "_SUCCESS" in self._edition(number).names():
-                return self._edition(number).path
+        for edition in map(self._edition, reversed(self._editions())):
+            if edition.has("_SUCCESS"):
+                return edition.path
         raise FileNotFoundError(f"no workbooks have been written at {self._folder.path}")
 
     def replace(

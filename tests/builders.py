@@ -5,9 +5,11 @@ from __future__ import annotations
 import io
 import zipfile
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from pathlib import Path
+from unittest.mock import patch
 from xml.sax.saxutils import escape
 
 import duckdb
@@ -22,6 +24,7 @@ from orderwatch.plain_sql import statement
 from orderwatch.plans.backlog import Backlog
 from orderwatch.schemas import EXPORT_COLUMNS
 from orderwatch.sources.parquet import TABLES
+from orderwatch.storage.tables import Table
 
 FRIDAY = date(2023, 8, 18)
 HEADER = [name.replace("_", " ").title() for name in EXPORT_COLUMNS]
@@ -100,6 +103,20 @@ def write_tables(folder: Path, **rows) -> str:
     return str(folder)
 
 
+@contextmanager
+def stopped_at(table_path: str, after_commits: int = 0):
+    """Expect the job in this block to stop when it is about to make a further commit to a table."""
+    commit, permits = Table.commit, iter(range(after_commits))
+
+    def stopping(table, parts):
+        if table.path == table_path and next(permits, None) is None:
+            raise InterruptedError("stopped by the test")
+        commit(table, parts)
+
+    with patch.object(Table, "commit", stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

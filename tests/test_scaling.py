@@ -17,8 +17,22 @@ from orderwatch.operators.matching import kept_pairs
 from orderwatch.operators.partitioning import broadcast_if_small, skew_join
 from orderwatch.operators.running import BLOCK, accumulate, first_places, in_blocks
 from orderwatch.plans.backlog import Backlog
+from orderwatch.sources.parquet import DataFolder
+from orderwatch.streaming.orders import arrival_counts, start_arrival_monitor
 from tests import by_hand
-from tests.builders import FRIDAY, assert_same_rows, backlog_of, checks, dicts, line, sql_rows, stock_row, values
+from tests.builders import (
+    FRIDAY,
+    assert_same_rows,
+    backlog_of,
+    checks,
+    day,
+    dicts,
+    frame,
+    line,
+    sql_rows,
+    stock_row,
+    values,
+)
 
 LIKE_A_LARGE_JOB = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -94,6 +108,20 @@ def test_the_report_pushes_its_filters_to_the_scan_and_stays_in_the_jvm(spark, s
     assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", plan)
 
 
+def test_tables_partitioned_by_export_are_pruned_and_streamed(spark, store, tmp_path):
+    earlier = day("08.11")
+    tables = {"order_lines": [line("1_10"), line("2_10", earlier)], "stock": [stock_row(export_date=earlier)]}
+    folder = DataFolder(spark, str(tmp_path))
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.partitionBy("export_date").parquet(folder.location(name))
+
+    book = Backlog.read(spark, folder.path).earliest().book
+    assert values(book, "item_index", "total_stock") == [("2_10", 5.0)]
+    assert len(re.findall(r"PartitionFilters: \[[^]]*2023-08-11", executed_plan(book))) == 2
+    start_arrival_monitor(folder.stream("order_lines"), store).awaitTermination()
+    assert values(arrival_counts(store).read(), "export_date", "row_count") == [(earlier, 1), (FRIDAY, 1)]
+
+
 def assert_release_is_feasible_and_full(orders, items, book):
     materials = by_hand.grouped(book, "export_date", "material")
     levels = {key: max(row["total_stock"] or 0 for row in rows) for key, rows in materials.items()}

@@ -25,6 +25,7 @@ from tests.builders import (
     read_rows,
     sql_rows,
     stock_row,
+    stopped_at,
     values,
 )
 from tests.messy import EXPORTS
@@ -35,18 +36,25 @@ def replay(spark, tmp_path):
     """Run a job once per delivery of rows, and return its store.
 
     After the second delivery, Spark's note that the batch was finished is taken away, as if the job had
-    been stopped just before writing it. So that batch is handled twice.
+    been stopped just before writing it, so that batch is handled twice. During the third, the job is
+    first stopped halfway, when it is about to commit to the table ``stop_at``.
     """
 
-    def run(start, deliveries, prepare=lambda store: None):
+    def run(start, deliveries, stop_at=None, prepare=lambda store: None):
+        def run_once():
+            streams = [stream_table(spark, str(tmp_path / name), TABLES[name]) for name in deliveries[0]]
+            start(*streams, store=store).awaitTermination()
+
         store = Store(spark, str(tmp_path / "store"))
         prepare(store)
         for number, tables in enumerate(deliveries):
             for name, rows in tables.items():
                 (tmp_path / name).mkdir(exist_ok=True)
                 pq.write_table(arrow_table(name, rows), tmp_path / name / f"{number}.parquet")
-            streams = [stream_table(spark, str(tmp_path / name), TABLES[name]) for name in tables]
-            start(*streams, store=store).awaitTermination()
+            if number == 2 and stop_at:
+                with stopped_at(store.location(stop_at)):
+                    run_once()
+            run_once()
             if number == 1:
                 for finished in Path(store.path).glob("checkpoints/*/commits/*1*"):
                     finished.unlink()
@@ -72,6 +80,7 @@ def test_tracking(spark, replay, messy_dir):
     store = replay(
         partial(orders.start_tracking, read_stock=partial(read, "stock"), watchlist=read("watchlist")),
         whole_exports(messy_dir),
+        stop_at="history",
         prepare=partial(import_history, read("history_sheets")),
     )
     assert_same_rows(store.history().read_runs().drop("bad_cells"), by_hand.Exports(messy_dir).all_changes())
@@ -85,7 +94,7 @@ def test_tracking_when_all_exports_arrive_together(result, data_dir):
 
 def test_the_live_report(replay, messy_dir, spark):
     start = partial(orders.start_live_report, read_stock=partial(DataFolder(spark, messy_dir).read, "stock"))
-    store = replay(start, in_any_order(messy_dir, "order_lines"))
+    store = replay(start, in_any_order(messy_dir, "order_lines"), stop_at="live_report")
     report = orders.live_report(store).read().drop("item_index")
     assert_same_rows(report, sql_rows(messy_dir, "unconfirmed_orders_report"))
 
@@ -121,7 +130,7 @@ def test_every_job_starts_from_the_command_line(spark, job, empty_dir, tmp_path)
 
 
 def test_the_arrival_monitor(replay, messy_dir):
-    store = replay(orders.start_arrival_monitor, in_any_order(messy_dir, "order_lines"))
+    store = replay(orders.start_arrival_monitor, in_any_order(messy_dir, "order_lines"), stop_at="arrival_counts")
     assert_same_rows(orders.arrival_counts(store).read(), sql_rows(messy_dir, "arrival_counts"))
 
 
@@ -144,12 +153,12 @@ def test_availability_alerts_can_forget_old_exports(replay):
 
 
 def test_slip_alerts(replay, messy_dir):
-    store = replay(alerts.start_slip_alerts, whole_exports(messy_dir))
+    store = replay(alerts.start_slip_alerts, whole_exports(messy_dir), stop_at="last_promises")
     assert_same_rows(alerts.slip_alerts(store), sql_rows(messy_dir, "slip_alerts"))
 
 
 def test_latest_stock(replay, messy_dir):
-    store = replay(stock.start_latest_stock, in_any_order(messy_dir, "stock"))
+    store = replay(stock.start_latest_stock, in_any_order(messy_dir, "stock"), stop_at="latest_stock")
     assert_same_rows(stock.latest_stock(store).read(), sql_rows(messy_dir, "latest_stock"))
 
 
@@ -160,7 +169,7 @@ def lines_of_newest_files(data_dir):
 
 def test_workbook_intake_even_if_files_come_twice(replay, messy_dir):
     deliveries = in_any_order(messy_dir, "export_workbooks")
-    store = replay(workbooks.start_workbook_intake, [*deliveries, deliveries[0]])
+    store = replay(workbooks.start_workbook_intake, [*deliveries, deliveries[0]], stop_at="files_in_use")
     assert_same_rows(workbooks.branch_orders(store), lines_of_newest_files(messy_dir))
 
 
