@@ -60,7 +60,7 @@ def _review(options: argparse.Namespace) -> None:
     else:
         log = review_workbooks(spark, options.workbooks, *settings)
     if options.spreadsheets:
-        for folder in write_latest_workbooks(Store(spark, options.output), report_format):
+        for folder in write_latest_workbooks(Store(spark, options.output)):
             print(f"Spreadsheets: {folder}")
     _show_newest_first(log)
 

@@ -12,7 +12,6 @@ from orderwatch.operators.items import REPORT_COLUMNS
 from orderwatch.operators.wide_history import to_wide
 from orderwatch.sources.sheets import SheetLayout
 from orderwatch.sources.workbooks import read_all_sheets
-from orderwatch.storage.formats import PARQUET, FileFormat
 from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.spreadsheets import SHEET_CAPACITY, WorkbookShelf, safe_file_name
 from orderwatch.storage.store import Store
@@ -49,9 +48,9 @@ def write_controller_workbooks(reported: DataFrame, shelf: WorkbookShelf, sheet_
     shelf.replace(reported, REPORT_COLUMNS, F.concat(name, F.lit(".xlsx")), ["item_index"], sheet_capacity)
 
 
-def write_latest_workbooks(store: Store, report_format: FileFormat = PARQUET) -> list[str]:
+def write_latest_workbooks(store: Store) -> list[str]:
     """Write a review's latest unconfirmed report and change report as spreadsheets, and return their folders."""
-    report, history = store.by_export("unconfirmed_report", report_format), store.history()
+    report, history = store.by_export("unconfirmed_report"), store.history()
     if not report.exists:
         return []
     unconfirmed = WorkbookShelf(store.spark, store.location("controller_workbooks"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderwatch.storage.folders import Folder
-from orderwatch.storage.formats import PARQUET, FileFormat, no_rows
+from orderwatch.storage.formats import FORMATS, PARQUET, FileFormat, no_rows
 
 Part = dict[str, Any]
 
@@ -33,6 +33,7 @@ class Table:
 
     Args:
         by: A date column to partition the files by.
+        file_format: The format of new parts. Each part notes its own, so readers needn't know it.
         schema: The columns of the table before its first write. Without it, reading a missing table fails.
     """
 
@@ -72,11 +73,12 @@ class Table:
         """The rows of the given parts, whether or not they are still in use."""
         if not self._schema.fields:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = [f"{self.path}/{part['folder']}" for part in parts if part["folder"]]
-        if not folders:
+        filled = [part for part in parts if part["folder"]]
+        if not filled:
             return no_rows(self.spark, self._schema)
-        reader = self._format.reader(self.spark).schema(self._schema).option("basePath", self.path)
-        return reader.load(folders).to(self._schema)
+        (file_format,) = {part.get("format", PARQUET.name) for part in filled}
+        reader = FORMATS[file_format].reader(self.spark).schema(self._schema).option("basePath", self.path)
+        return reader.load([f"{self.path}/{part['folder']}" for part in filled]).to(self._schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, even with no rows."""
@@ -108,15 +110,16 @@ class Table:
         self._format.writer(rows).save(f"{self.path}/{folder}", partitionBy=self._by)
         written = rows.schema.toNullable()
         self._schema = StructType(written.fields + [old for old in self._schema if old.name not in written.names])
-        return {"folder": folder}
+        return {"folder": folder, "format": self._format.name}
 
     def stage_days(self, rows: DataFrame, days: Iterable[date] = ()) -> dict[str, Part]:
         """Stage one part per day in a single job. Those of ``days`` that have no rows get an empty part."""
-        folder = self.stage(rows)["folder"]
+        staged = self.stage(rows)
+        folder = staged["folder"]
         parts: dict[str, Part] = {str(day): {"folder": None} for day in days}
         for name in Folder(self.spark, f"{self.path}/{folder}").names():
             if name.startswith(f"{self._by}="):
-                parts[name.partition("=")[2]] = {"folder": f"{folder}/{name}"}
+                parts[name.partition("=")[2]] = staged | {"folder": f"{folder}/{name}"}
         return parts
 
     def commit(self, parts: Mapping[str, Part]) -> None:

@@ -11,6 +11,7 @@ from orderwatch.storage.formats import CSV
 from tests import by_hand
 from tests.builders import FRIDAY, assert_same_rows, day, frame, line, values
 
+# Text made up for the test to trip a CSV reader.
 AWKWARD = ["", " ", "NULL", "007", '""', '"', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\x00", "#a", "😀"]
 AWKWARD.append("\N{BYTE ORDER MARK}a")
 

@@ -20,9 +20,9 @@ def numbers(spark, *wanted, on=FRIDAY):
 @pytest.mark.parametrize("file_format", [PARQUET, CSV], ids=lambda file_format: file_format.name)
 def test_a_table_is_overwritten_even_by_no_rows(spark, store, file_format):
     store.table("report", file_format).overwrite(numbers(spark, 1, 2))
-    assert values(store.table("report", file_format).read(), "id", "export_date") == [(1, FRIDAY), (2, FRIDAY)]
+    assert values(store.table("report").read(), "id", "export_date") == [(1, FRIDAY), (2, FRIDAY)]
     store.table("report", file_format).overwrite(numbers(spark))
-    assert store.table("report", file_format).read().collect() == []
+    assert store.table("report").read().collect() == []
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):

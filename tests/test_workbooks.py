@@ -121,6 +121,7 @@ def test_bad_files_and_rows_go_to_quarantine_with_their_reason(spark, store):
 
 
 def test_randomly_damaged_files_never_fail_the_job(spark):
+    # The damage is made up for the test: a few bytes of a good file are overwritten.
     random, content = Random(3), workbook(export_sheets([line()]))
     damaged = [bytearray(content) for _ in range(3000)]
     for copy in damaged:
