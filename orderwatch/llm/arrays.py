@@ -33,6 +33,24 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix(hashes)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """``argsort`` for 64-bit hashes in half the time: a plain sort of high bits and places leaves little to do."""
+    place_bits = len(hashes).bit_length()
+    tagged = hashes >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64)
+    nearly = (np.sort(tagged) & (2**place_bits - 1)).view(np.int64)
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the place of each given one among them."""
+    order = hash_order(hashes)
+    ordered = hashes[order]
+    runs = run_bounds(ordered)
+    places = np.empty(len(hashes), np.int64)
+    places[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    return ordered[runs[:-1]], places
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -50,9 +68,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
-def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binary values, and their bounds."""
     values = values.cast(pa.large_binary())
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
@@ -74,6 +94,32 @@ def matrix_of(values: pa.Array, dtype: type) -> np.ndarray:
     return np.require(flat_bytes(values)[0].view(dtype), requirements="A").reshape(len(values), -1)
 
 
+def to_varints(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value per segment of non-negative numbers, seven bits to a byte, so that small ones take one."""
+    widths = np.ones(len(numbers), np.int8)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        widths += numbers >= 1 << bits
+    byte_bounds = bounds_of(widths)
+    data, places = np.empty(byte_bounds[-1], np.uint8), byte_bounds[:-1]
+    while len(numbers):
+        more = numbers > 127
+        data[places] = numbers.astype(np.uint8) & 127 | more.view(np.uint8) << 7
+        numbers, places = numbers[more] >> 7, places[more] + 1
+    return binary_array(data, byte_bounds[bounds])
+
+
+def from_varints(values: pa.Array) -> np.ndarray:
+    """The numbers of all values of ``to_varints``, concatenated."""
+    data, _ = flat_bytes(values)
+    ends = np.flatnonzero(data < 128)
+    numbers, widths = data[ends].astype(np.int64), np.diff(ends, prepend=-1)
+    longer = np.flatnonzero(widths > 1)
+    for back in range(1, widths.max(initial=0)):
+        longer = longer[widths[longer] > back]
+        numbers[longer] = numbers[longer] << 7 | data[ends[longer] - back] & 127
+    return numbers
+
+
 def slices(texts: pa.Array, max_bytes: int = 2**21) -> Iterator[slice]:
     """Cut a batch so that temporary arrays stay small. A slice exceeds ``max_bytes`` by one text at most."""
     before = bounds_of(pc.binary_length(texts).to_numpy())[:-1]

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwatch.llm import licence_scan, line_dedup, packing, secret_scan, sentence_pieces, toxicity
+from orderwatch.llm.embedding_dedup import embedding_groups
 from orderwatch.llm.fitting import held_out
+from orderwatch.llm.language_model import language_model_scores
+from orderwatch.llm.near_dedup import near_duplicate_groups
 from orderwatch.llm.texts import tokenizer_file
 
 TOXIC_FROM = 0.7
@@ -43,6 +46,22 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked by 85% of their three-word shingles."""
+    return near_duplicate_groups(read(spark, data_dir), shingle_words=3, min_percent=85)
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's group and number of links at a cosine of 0.9."""
+    return embedding_groups(read(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of four fifths of the corpus, marking the other fifth."""
+    scores = language_model_scores(read(spark, data_dir), training=~held_out(5))
+    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in training sequences of 4,096 tokens."""
     return packing_plan(read(spark, data_dir))
