@@ -229,7 +229,7 @@ def approx_backlog_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many items, customers and materials have had unconfirmed lines so far."""
     table = Store.temporary(spark).by_export("reach_sketches")
     sketches.store_reach_sketches(Backlog.read(spark, data_dir).weighted, table)
-    return sketches.reach_so_far(table.read(), Calendar(table.days))
+    return sketches.reach_so_far(table.read(), Calendar(table.filled_days))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

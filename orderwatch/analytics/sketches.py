@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +23,18 @@ _MERGE_GROUPS = 64
 _REACH = {"item_count": "item_index", "customer_count": "sold_to_party", "material_count": "material"}
 
 
-def store_reach_sketches(book: DataFrame, table: Table) -> None:
-    """Add a HyperLogLog summary of the undated lines per product line, for exports that have none yet."""
-    new = book.filter(~F.col("export_date").isin(table.days))
+def store_reach_sketches(book: DataFrame, table: Table, days: Sequence[date] = ()) -> None:
+    """Store a HyperLogLog summary of the undated lines per export and product line, and keep those of other exports.
+
+    The book must hold whole exports. Their summaries replace any stored ones, so giving an export again takes
+    in its late rows. Name its date in ``days`` if it may have no usable line any more.
+    """
     undated = ~is_confirmed()
-    sketches = new.groupBy("export_date", "pl").agg(
+    sketches = book.groupBy("export_date", "pl").agg(
         count_lines(book, undated).alias("line_count"),
         *[F.hll_sketch_agg(F.when(undated, F.xxhash64(key)), _SKETCH_BITS).alias(name) for name, key in _REACH.items()],
     )
-    table.replace_days(sketches, days=())
+    table.replace_partitions(sketches, days)
 
 
 def reach_so_far(sketches: DataFrame, calendar: Calendar) -> DataFrame:

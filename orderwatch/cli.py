@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -22,7 +23,8 @@ from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.session import start_session
 from orderwatch.sources import queries as sources
 from orderwatch.sources.parquet import DataFolder, read_table
-from orderwatch.sources.workbooks import read_workbook_folder
+from orderwatch.sources.sheets import ORDER_SHEET, STOCK_SHEET, SheetLayout
+from orderwatch.sources.workbooks import read_history_folder, read_workbook_folder
 from orderwatch.storage.formats import FORMATS
 from orderwatch.storage.store import Store
 from orderwatch.streaming import alerts, orders, stock, workbooks
@@ -58,7 +60,7 @@ def _review(options: argparse.Namespace) -> None:
     if options.command == "review":
         log = review_orders(spark, options.order_lines, options.stock, *settings)
     else:
-        log = review_workbooks(spark, options.workbooks, *settings)
+        log = review_workbooks(spark, options.workbooks, *settings, _layouts(options))
     if options.spreadsheets:
         for folder in write_latest_workbooks(Store(spark, options.output)):
             print(f"Spreadsheets: {folder}")
@@ -67,8 +69,13 @@ def _review(options: argparse.Namespace) -> None:
 
 def _review_branches(options: argparse.Namespace) -> None:
     spark = start_session()
-    review = BranchReview(Store(spark, options.output), _rules(options))
-    _show_newest_first(review.review(read_workbook_folder(spark, options.workbooks), _watchlist(spark, options)))
+    review = BranchReview(Store(spark, options.output), _rules(options), _layouts(options), options.extras_tell_apart)
+    if options.histories:
+        review.imported.take_in(read_history_folder(spark, options.histories))
+    log = review.review(read_workbook_folder(spark, options.workbooks), _watchlist(spark, options))
+    if options.spreadsheets:
+        print(f"Spreadsheets: {review.write_workbooks()}")
+    _show_newest_first(log)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -90,7 +97,8 @@ def _stream(options: argparse.Namespace) -> None:
         case "latest-stock":
             query = stock.start_latest_stock(folder.stream("stock"), **shared)
         case "workbook-intake":
-            query = workbooks.start_workbook_intake(folder.stream("export_workbooks"), **shared)
+            files, (layout, _) = folder.stream("export_workbooks"), _layouts(options)
+            query = workbooks.start_workbook_intake(files, layout=layout, **shared)
     query.awaitTermination()
 
 
@@ -107,12 +115,24 @@ def _list_queries(_options: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _list_unused(options: argparse.Namespace) -> None:
+    for folder in Store(start_session(), options.output).unused_folders():
+        print(folder)
+
+
 def _show_newest_first(log: DataFrame) -> None:
     log.orderBy(log.export_date.desc()).show(_SHOWN_ROWS)
 
 
 def _rules(options: argparse.Namespace) -> Rules:
-    return Rules(options.category, options.delivery_weekday, options.horizon_days, options.min_age_days, options.today)
+    return Rules(**{name: getattr(options, name) for name in vars(DEFAULT_RULES)})
+
+
+def _layouts(options: argparse.Namespace) -> tuple[SheetLayout, SheetLayout]:
+    return (
+        replace(ORDER_SHEET, sheet_name=options.order_sheet, header_row=options.order_header_row),
+        replace(STOCK_SHEET, sheet_name=options.stock_sheet, header_row=options.stock_header_row),
+    )
 
 
 def _watchlist(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -133,6 +153,12 @@ def _parser() -> argparse.ArgumentParser:
     add("--horizon-days", type=int, default=DEFAULT_RULES.horizon_days, help="report items wanted this soon")
     add("--min-age-days", type=int, default=DEFAULT_RULES.min_age_days, help="report items at least this old")
     add("--today", type=date.fromisoformat, help="count from this day instead of each export's own")
+    add("--days-after-export", type=int, default=0, help="count from so many days after each export's own date")
+
+    sheets = argparse.ArgumentParser(add_help=False)
+    for kind, layout in (("order", ORDER_SHEET), ("stock", STOCK_SHEET)):
+        sheets.add_argument(f"--{kind}-sheet", default=layout.sheet_name, help=f"name of the {kind} sheet")
+        sheets.add_argument(f"--{kind}-header-row", type=int, default=layout.header_row, help="rows above its header")
 
     one_sender = argparse.ArgumentParser(add_help=False, parents=[any_job])
     one_sender.add_argument("--history", help="a wide history to start from, in the same form as the exports")
@@ -147,15 +173,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--stock", required=True)
     command.set_defaults(run=_review)
 
-    command = commands.add_parser("review-workbooks", parents=[one_sender], help="review a folder of XLSX exports")
+    command = commands.add_parser("review-workbooks", parents=[one_sender, sheets], help="review XLSX exports")
     command.add_argument("--workbooks", required=True, help="folder of files with dd.MM.yyyy in their names")
     command.set_defaults(run=_review)
 
-    command = commands.add_parser("review-branches", parents=[any_job], help="review many branches' XLSX exports")
+    command = commands.add_parser("review-branches", parents=[any_job, sheets], help="review branches' XLSX exports")
     command.add_argument("--workbooks", required=True, help="folder with one branch_id=<number> folder per branch")
+    command.add_argument("--histories", help="folder of the branches' history workbooks, laid out in the same way")
+    command.add_argument("--extras-tell-apart", action="store_true", help="tell lines apart by their extra columns")
+    command.add_argument("--spreadsheets", action="store_true", help="also write each branch's history workbook")
     command.set_defaults(run=_review_branches)
 
-    command = commands.add_parser("stream", parents=[any_job], help="keep a table up to date as input files arrive")
+    command = commands.add_parser("stream", parents=[any_job, sheets], help="keep a table up to date as files arrive")
     command.add_argument("job", choices=STREAMING_JOBS)
     command.add_argument("--data", required=True, help="folder with order_lines.parquet/, stock.parquet/ and so on")
     command.add_argument("--every", help="an interval such as '5 minutes'; without one, handle what has come and stop")
@@ -168,5 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--format", choices=FORMATS, default="parquet")
     command.set_defaults(run=_query)
 
+    command = commands.add_parser("unused", help="list the folders of replaced results, which may be expired")
+    command.add_argument("--output", required=True, help="the folder that a job keeps its results in")
+    command.set_defaults(run=_list_unused)
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list_queries)
     return parser

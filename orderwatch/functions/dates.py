@@ -41,6 +41,11 @@ def snapshot_label(day: Column) -> Column:
     return F.concat(F.lit(LABEL_PREFIX), format_date(day))
 
 
+def label_date(name: Column) -> Column:
+    """The date in a snapshot label that has been made a column name; null for any other name."""
+    return F.when(name.startswith(LABEL_PREFIX.lower()), parse_date(F.substr(name, F.lit(len(LABEL_PREFIX) + 1))))
+
+
 def delivery_day(day: Column | str, weekday: Column | int) -> Column:
     """The first ``weekday`` (1 for Monday to 7 for Sunday) on or after a date."""
     return F.date_add(day, (weekday + 6 - F.weekday(day)) % 7)

@@ -43,15 +43,21 @@ def seed_report(current: DataFrame, scope: Sequence[str] = (), rules: Rules = DE
 
 
 def change_report(
-    current: DataFrame, snapshot: DataFrame, scope: Sequence[str] = (), rules: Rules = DEFAULT_RULES
+    current: DataFrame,
+    snapshot: DataFrame,
+    scope: Sequence[str] = (),
+    rules: Rules = DEFAULT_RULES,
+    extras_tell_apart: bool = False,
 ) -> DataFrame:
     """Match one export's ``tracked_columns`` lines with the rows of a stored snapshot.
 
-    Each kept pair extends the trail of its previous row. Items found only in the snapshot vanish.
+    Each kept pair extends the trail of its previous row. Items found only in the snapshot vanish. Lines
+    that differ only in extra columns count once, unless ``extras_tell_apart``.
     """
     item, extras = [*scope, "item_index"], _extras(current, scope)
     previous = snapshot.select(*item, *_as_previous(), F.col("trail").alias("previous_trail"))
-    return _report(kept_pairs(current, previous, item, carried=extras), [*scope, *extras], rules)
+    pairs = kept_pairs(current, previous, item, carried=() if extras_tell_apart else extras)
+    return _report(pairs, [*scope, *extras], rules)
 
 
 def preceding_promises(current: DataFrame, calendar: Calendar) -> DataFrame:

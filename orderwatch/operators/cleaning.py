@@ -68,6 +68,17 @@ def clean_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return _with_real_dates(over_all_cores(keyed_orders(complete_rows(raw), rules), "item_index"))
 
 
+def classified_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All raw lines with their dates parsed as ``_<name>``, and ``_is_clean``: whether ``clean_lines`` keeps them."""
+    is_clean = is_complete(raw) & ~_any_fault(bad_dates(_dates_beside())) & ~_any_fault(other_category(rules))
+    return _with_dates_beside(over_all_cores(raw, "sales_document")).withColumn("_is_clean", is_clean)
+
+
+def with_typed_dates(lines: DataFrame) -> DataFrame:
+    """Put the dates that were parsed beside their texts in the texts' place."""
+    return lines.withColumns(_dates_beside()).drop(*_dates_beside().values())
+
+
 def rejected_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The raw lines that ``clean_lines`` drops, as ``faulty_rows``."""
     return faulty_rows(raw, blank_cell=blank_cells(raw), bad_date=bad_dates(), not_an_order=other_category(rules))
@@ -97,10 +108,16 @@ def _parsed_dates() -> dict[str, Column]:
     return {name: parse_date(F.col(name)) for name in DATE_COLUMNS}
 
 
+def _dates_beside() -> dict[str, Column]:
+    return {name: F.col(f"_{name}") for name in DATE_COLUMNS}
+
+
+def _with_dates_beside(lines: DataFrame) -> DataFrame:
+    return _evaluated_once(lines, {f"_{name}": day for name, day in _parsed_dates().items()})
+
+
 def _with_real_dates(lines: DataFrame) -> DataFrame:
-    dates = {name: F.col(f"_{name}") for name in DATE_COLUMNS}
-    parsed = _evaluated_once(lines, {f"_{name}": day for name, day in _parsed_dates().items()})
-    return parsed.filter(~_any_fault(bad_dates(dates))).withColumns(dates).drop(*dates.values())
+    return with_typed_dates(_with_dates_beside(lines).filter(~_any_fault(bad_dates(_dates_beside()))))
 
 
 def _evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

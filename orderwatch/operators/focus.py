@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.functions.cells import names_where
 from orderwatch.functions.dates import delivery_day
+from orderwatch.operators.digests import table_fingerprint
 from orderwatch.operators.partitioning import skew_join
 from orderwatch.rules import DEFAULT_RULES, Rules
 
@@ -47,6 +48,10 @@ def watchlist_of(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     return spark.range(1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("sold_to_party_text"))
 
 
+def watchlist_fingerprint(watchlist: DataFrame) -> str:
+    return table_fingerprint(watchlist.select("sold_to_party_text"))
+
+
 def mark_watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Add ``watched``: whether the customer's name is on the watchlist, compared exactly."""
     names = watchlist.select("sold_to_party_text").distinct().withColumn("watched", F.lit(True))

@@ -28,6 +28,12 @@ REPORT_COLUMNS = (
     "order_quantity",
     "not_confirmed",
 )
+_LINE_KINDS = {
+    "confirmed_lines": is_confirmed,
+    "partly_delivered_lines": is_partly_delivered,
+    "current_lines": is_current,
+    "forgotten_lines": is_forgotten,
+}
 
 
 def roll_up(book: DataFrame, scope: Sequence[str] = (), **totals: Column) -> DataFrame:
@@ -67,18 +73,16 @@ def is_reported(rules: Rules = DEFAULT_RULES) -> Column:
     return is_short() & wanted_soon & old_enough
 
 
-def export_counts(book: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()) -> DataFrame:
-    """Per export of a book with clocks, the number of lines and items of every kind, in one pass."""
-    line_kinds = {
-        "confirmed_lines": is_confirmed(),
-        "partly_delivered_lines": is_partly_delivered(),
-        "current_lines": is_current(),
-        "forgotten_lines": is_forgotten(),
-    }
-    items = roll_up(book, scope, **{name: count_lines(book, kind) for name, kind in line_kinds.items()})
+def counted_items(book: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The roll-up of a book with clocks, with each item's number of lines of every kind."""
+    return roll_up(book, scope, **{name: count_lines(book, is_kind()) for name, is_kind in _LINE_KINDS.items()})
+
+
+def export_totals(items: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()) -> DataFrame:
+    """Per export of the ``counted_items``, the number of lines and items of every kind."""
     return items.groupBy(*scope, "export_date").agg(
         F.sum("line_count").alias("book_lines"),
-        *[F.sum(name).alias(name) for name in line_kinds],
+        *[F.sum(name).alias(name) for name in _LINE_KINDS],
         F.count("*").alias("item_count"),
         F.count_if(is_short()).alias("short_items"),
         F.count_if(is_reported(rules)).alias("reported_items"),

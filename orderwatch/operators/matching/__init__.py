@@ -34,7 +34,7 @@ from orderwatch.storage.scratch import computed_once
 
 # An item is crowded if it would take more comparisons than this.
 CROWDED_PAIRS = 50_000
-_PAIRS_PER_TASK = 20_000
+_LEAST_PAIRS_PER_TASK, _MOST_PAIRS_PER_TASK = 20_000, 5_000_000
 
 
 def kept_pairs(
@@ -78,8 +78,8 @@ def _by_size(
     is_crowded = (F.col("pairs") > crowded_pairs) | F.col("may_overflow")
     any_crowded, ordinary_pairs = sizes.agg(F.bool_or(is_crowded), sum_where(~is_crowded, "pairs")).first()
     # Adaptive execution would size the tasks for the rows, not for their pairs.
-    most_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, 1 + int(ordinary_pairs or 0) // _PAIRS_PER_TASK)
+    usual_tasks, pairs = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(ordinary_pairs or 0)
+    tasks = max(min(usual_tasks, 1 + pairs // _LEAST_PAIRS_PER_TASK), pairs // _MOST_PAIRS_PER_TASK)
     if not any_crowded:
         return [ByComparison(lines, previous, item, carried, tasks)]
 

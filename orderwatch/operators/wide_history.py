@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,11 +26,25 @@ DESCRIPTIVE_COLUMNS = (
     "total_stock",
 )
 DERIVED_COLUMNS = ("focus", "open_qty", "changed", "improved", "overdue")
+REPORT_ORDER = ("item_index", "confirmed_date")
 
 # A promise column as tables name it, or as the wide report does.
 _PROMISE_COLUMN = re.compile(rf"confirmation_\d{{4}}_\d\d_\d\d|{LABEL_PREFIX}\d{{4}}\.\d\d\.\d\d", re.ASCII)
 
 
+@dataclass(frozen=True)
+class HistoryImport:
+    """History ``rows``, the ``rejects`` that were skipped or read only in part, and the ``source`` rows of both."""
+
+    rows: DataFrame
+    rejects: DataFrame
+    source: DataFrame
+
+    @classmethod
+    def of_table(cls, sheets: DataFrame) -> HistoryImport:
+        return cls(from_wide(sheets), import_rejects(sheets), sheets)
+
+
 def promise_columns(sheets: DataFrame) -> dict[str, date]:
     """The columns named after a snapshot, with their dates, newest first."""
     found = {}

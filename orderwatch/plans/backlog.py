@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from orderwatch.functions.cells import named
 from orderwatch.functions.dates import date_text
 from orderwatch.operators.book import order_book, stock_levels, stock_repeats, weighted_book
-from orderwatch.operators.cleaning import clean_lines, complete_rows, keyed_orders, typed_lines
+from orderwatch.operators.cleaning import (
+    classified_lines,
+    clean_lines,
+    complete_rows,
+    keyed_orders,
+    rejected_lines,
+    typed_lines,
+    with_typed_dates,
+)
 from orderwatch.operators.clocks import Calendar, Clocks, data_clocks, distinct_days, per_export
 from orderwatch.operators.confirmations import current_lines, is_forgotten
+from orderwatch.operators.digests import export_fingerprints, row_digest
 from orderwatch.operators.items import is_reported, roll_up
 from orderwatch.operators.partitioning import broadcast_if_small
 from orderwatch.rules import DEFAULT_RULES, Rules
-from orderwatch.session import side_by_side
 from orderwatch.sources.parquet import DataFolder
+from orderwatch.storage.scratch import Scratch
 
 _RECENT = timedelta(days=4)
 
@@ -54,8 +64,19 @@ class Backlog:
     def of_days(self, days: Collection[date]) -> Backlog:
         chosen = self.where(F.col("export_date").isin(list(days)))
         chosen.raw_days = [day for day in self.raw_days if day in days]
+        if "fingerprints" in vars(self):
+            chosen.fingerprints = {day: self.fingerprints[day] for day in chosen.raw_days}
         return chosen
 
+    def classified(self, scratch: Scratch) -> Backlog:
+        """The same backlog from a stored copy of the checked lines, for a job that needs several views.
+
+        The raw lines are then read and checked once, and each view reads only its own exports and columns.
+        """
+        checked = classified_lines(self.raw_lines, self.rules).withColumn("_digest", row_digest(self.raw_lines.columns))
+        checked = scratch.keep(checked, "export_date", "_is_clean")
+        return _ClassifiedBacklog(checked, self.raw_lines.columns, self.raw_stock, self.rules, self._with_levels)
+
     def earliest(self) -> Backlog:
         """The first export that has clean lines, found without cleaning the later ones."""
         exports = (self.of_days([day]) for day in self.raw_days)
@@ -68,12 +89,11 @@ class Backlog:
 
     @cached_property
     def fingerprints(self) -> dict[date, str]:
-        """For each of the ``raw_days``, text that changes when further lines or stock rows arrive for it."""
-        arrival = ["export_date", "received_at"]
-        rows = self.raw_lines.select(arrival).union(self.raw_stock.select(arrival))
-        summary = F.concat_ws(" rows until ", F.count("*").cast("string"), F.max("received_at").cast("string"))
-        found = dict(rows.groupBy("export_date").agg(summary).collect())
-        return {day: found[day] for day in self.raw_days}
+        """For each of the ``raw_days``, text that changes with any cell of its lines or stock rows."""
+        stock = self.raw_stock.select("export_date", row_digest(self.raw_stock.columns))
+        found = export_fingerprints(self._line_digests(), stock)
+        self.raw_days = list(found)
+        return found
 
     @cached_property
     def clocks(self) -> Clocks:
@@ -87,14 +107,15 @@ class Backlog:
             found += self._clocks_where(F.col("export_date").isin(others))
         return Clocks.of(found)
 
-    @cached_property
+    @property
     def calendar(self) -> Calendar:
-        """The exports with clean lines. Unless the clocks already tell, each is read only up to its first."""
-        if "clocks" in vars(self):
-            return self.clocks.calendar
-        clean = keyed_orders(typed_lines(self.raw_lines), self.rules)
-        probes = [clean.filter(F.col("export_date") == day).isEmpty for day in self.raw_days]
-        return Calendar([day for day, empty in zip(self.raw_days, side_by_side(self.spark, *probes)) if not empty])
+        """The exports with clean lines."""
+        return self.clocks.calendar
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """The raw lines that aren't clean, with the reason."""
+        return rejected_lines(self.raw_lines, self.rules)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -159,5 +180,37 @@ class Backlog:
         """The items of the unconfirmed report, with all their columns."""
         return self.items.filter(is_reported(self.rules))
 
+    def _line_digests(self) -> DataFrame:
+        return self.raw_lines.select("export_date", row_digest(self.raw_lines.columns))
+
     def _clocks_where(self, condition: Column) -> list[Row]:
         return data_clocks(keyed_orders(typed_lines(self.raw_lines.filter(condition)), self.rules)).collect()
+
+
+class _ClassifiedBacklog(Backlog):
+    def __init__(
+        self, checked: DataFrame, raw_columns: Sequence[str], raw_stock: DataFrame, rules: Rules, with_levels: bool
+    ) -> None:
+        super().__init__(checked.select(*map(named, raw_columns)), raw_stock, rules, with_levels)
+        self._checked = checked
+
+    def where(self, condition: Column) -> Backlog:
+        checked, stock = self._checked.filter(condition), self.raw_stock.filter(condition)
+        return _ClassifiedBacklog(checked, self.raw_lines.columns, stock, self.rules, self._with_levels)
+
+    @cached_property
+    def clocks(self) -> Clocks:
+        return Clocks.of(data_clocks(self.lines).collect())
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        others = self._checked.filter(~F.col("_is_clean"))
+        return rejected_lines(others.select(*map(named, self.raw_lines.columns)), self.rules)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        clean = self._checked.filter("_is_clean").drop("_is_clean", "_digest")
+        return keyed_orders(with_typed_dates(clean), self.rules)
+
+    def _line_digests(self) -> DataFrame:
+        return self._checked.select("export_date", "_digest")

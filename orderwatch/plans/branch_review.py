@@ -6,7 +6,8 @@ with ``branch_id`` in every key, so the number of jobs follows the calendar and
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -15,33 +16,67 @@ from pyspark.sql.types import StructType
 
 from orderwatch.operators.book import order_book
 from orderwatch.operators.changes import change_counts, change_report, seed_report, tracked_columns
-from orderwatch.operators.cleaning import faulty_rows, keyed_orders, other_category
-from orderwatch.operators.clocks import data_clocks
+from orderwatch.operators.cleaning import faulty_rows, item_index, keyed_orders, other_category
+from orderwatch.operators.clocks import data_clocks, distinct_days
 from orderwatch.operators.confirmations import current_lines, first_forgotten
-from orderwatch.operators.focus import mark_watched
-from orderwatch.operators.items import export_counts, is_reported, roll_up
+from orderwatch.operators.digests import combined, export_fingerprints, fingerprint
+from orderwatch.operators.focus import mark_watched, watchlist_fingerprint
+from orderwatch.operators.items import counted_items, export_totals, is_reported
 from orderwatch.operators.partitioning import skew_join
-from orderwatch.plans.loading import quarantine_workbooks
+from orderwatch.plans.branch_histories import ImportedHistories
+from orderwatch.plans.loading import differing, with_other_rows
 from orderwatch.plans.reports import unconfirmed_report
 from orderwatch.plans.review import LOG_COUNTS
+from orderwatch.plans.unpacking import UnpackedFiles
+from orderwatch.plans.wide_sheets import write_history_workbooks
 from orderwatch.rules import DEFAULT_RULES, Rules
-from orderwatch.schemas import CHANGE_REPORT, WORKBOOKS
+from orderwatch.schemas import CHANGE_REPORT, EXTRAS, WORKBOOKS
 from orderwatch.session import side_by_side
-from orderwatch.sources.workbooks import BRANCH_EXPORT, FILE_COLUMNS, WorkbookExports
-from orderwatch.storage.scratch import Scratch
+from orderwatch.sources.sheets import EXPORT_SHEETS, SheetLayout
+from orderwatch.sources.workbooks import BRANCH_EXPORT, WorkbookExports
+from orderwatch.storage.scratch import Scratch, computed_once
 from orderwatch.storage.store import Store
+from orderwatch.storage.tables import Table
 
 _SCOPE = ("branch_id",)
-_HISTORY = StructType([*CHANGE_REPORT, WORKBOOKS["branch_id"]])
+_SNAPSHOT = ("branch_id", "snapshot_date")
+_HISTORY = StructType([*CHANGE_REPORT, WORKBOOKS["branch_id"], EXTRAS])
 _RUN_COLUMNS = (*BRANCH_EXPORT, "workbook_id", "snapshot_date", "previous_snapshot_date")
 
 
-class BranchReview:
-    """The stored reports, histories and run log of all branches, each partitioned by export date."""
+@dataclass(frozen=True)
+class _Outdated:
+    """The ``exports``, by branch and date, whose results must be made again or withdrawn, and their ``days``."""
+
+    exports: DataFrame
+    days: Sequence[date]
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        table.replace_partitions(with_other_rows(rows, table, self.days, self.exports), self.days)
 
-    def __init__(self, store: Store, rules: Rules = DEFAULT_RULES) -> None:
-        self._store, self._rules = store, rules
+
+class BranchReview:
+    """The stored reports, histories and run log of all branches, each partitioned by export date.
+
+    Histories start empty, or from the workbooks that ``imported`` has taken in.
+
+    Args:
+        layouts: The names and header rows of the order and the stock sheet.
+        extras_tell_apart: Whether lines that differ only in ``extras``, their unknown columns, are different
+            promises. Otherwise they count once, with the greatest.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        rules: Rules = DEFAULT_RULES,
+        layouts: tuple[SheetLayout, SheetLayout] = EXPORT_SHEETS,
+        extras_tell_apart: bool = False,
+    ) -> None:
+        self._store, self._rules, self._layouts, self._extras_tell_apart = store, rules, layouts, extras_tell_apart
         self._log, self._history = store.by_export("run_log"), store.by_export("history", schema=_HISTORY)
+        self._done = store.by_export("reviewed_inputs")
+        self.imported = ImportedHistories(store)
 
     def run_log(self) -> DataFrame:
         return self._log.read()
@@ -51,103 +86,153 @@ class BranchReview:
         return self._of_latest_runs(self._store.by_export("unconfirmed_report").read(), "branch_id")
 
     def histories(self) -> DataFrame:
-        """Each branch's snapshots. Of several runs with the same snapshot date, the latest counts."""
-        return self._of_latest_runs(self._history.read(), "branch_id", "snapshot_date")
+        """The snapshots that runs wrote. Of a branch's runs with the same snapshot date, the latest counts."""
+        return self._of_latest_runs(self._history.read(), *_SNAPSHOT)
+
+    def run_snapshots(self) -> DataFrame:
+        """The branches and snapshot dates of ``histories``."""
+        return self.run_log().select(*_SNAPSHOT).dropna().distinct()
+
+    def stored_trails(self) -> DataFrame:
+        """Every row of every history, whose ``origin`` is 'run', or 'sheet' if it was imported and not replaced."""
+        sheets = skew_join(self.imported.read(), self.run_snapshots(), _SNAPSHOT, "left_anti")
+        runs = self.histories().select(*_SNAPSHOT, F.lit("run").alias("origin"), "item_index", "trail")
+        return runs.union(sheets.select(*_SNAPSHOT, F.lit("sheet"), "item_index", "trail"))
+
+    def write_workbooks(self) -> str:
+        """Write each branch's history workbook with the sheets of its runs added, and return their folder."""
+        shelf = self._store.shelf("history_workbooks")
+        originals = self.imported.original_sheets() if self.imported.exist else None
+        write_history_workbooks(self.histories(), originals, shelf)
+        return shelf.current()
 
     def review(self, files: DataFrame, watchlist: DataFrame) -> DataFrame:
         """Bring the results in line with the workbooks, and return the run log.
 
-        A branch's export is the last file of that day whose order and stock sheets are both accepted.
-        Every stored day notes which files it rests on. The job redoes only the days from the first
-        whose files have changed, so it also resumes after a stop and takes in corrections.
+        A branch's export is the last file of that day whose order and stock sheets are both accepted. The
+        store notes which files, imported history and settings each export's results rest on. The job redoes
+        only a changed branch, from its first changed day, and unpacks only files that it hasn't seen.
         """
-        inputs = _inputs_by_day(files)
-        days = [day for day in inputs if not self._log.rests_on(day, inputs[day])]
-        self._log.keep_days(day for day in inputs if day not in days)
-        if self._log.exists and not days:
-            return self.run_log()
+        sheet_names = [layout.sheet_name for layout in self._layouts]
+        unpacked, watched = side_by_side(
+            self._store.spark,
+            lambda: UnpackedFiles(files, sheet_names, self._store.table("unpacked_exports")),
+            lambda: watchlist_fingerprint(watchlist),
+        )
+        inputs = computed_once(self._inputs(unpacked.listed, watched))
+        by_day = export_fingerprints(inputs.select("export_date", "inputs"))
+        outdated, wanted = _Outdated(inputs.drop("inputs"), list(by_day)), unpacked.listed
+        if self._done.exists:
+            changed = computed_once(differing(inputs, self._done.read(), BRANCH_EXPORT, "inputs"))
+            outdated, wanted = _Outdated(changed, distinct_days(changed)), wanted.join(changed, changed.columns)
+            if not outdated.days and self._log.exists:
+                return self.run_log()
 
         with Scratch(self._store.spark) as scratch:
-            exports = WorkbookExports.load(files.filter(F.col("export_date").isin(days)), scratch)
-            runs, book = self._runs_and_book(exports, watchlist, scratch)
-            side_by_side(
+            # Until their inputs are noted again, these exports stay outdated, wherever the job stops.
+            cells, _ = side_by_side(
                 self._store.spark,
-                lambda: self._track(book, runs, {day: inputs[day] for day in days}),
-                lambda: self._publish(book, days),
-                lambda: self._quarantine(exports, days),
+                lambda: unpacked.rows_of(wanted).filter(F.col("export_date").isin(outdated.days)),
+                lambda: outdated.replace(self._done, outdated.exports.withColumn("inputs", F.lit(0).cast("bigint"))),
             )
-            logged = self._log.stage_days(self._log_rows(runs, book, days), days)
-            self._log.commit(self._log.parts | {str(day): logged[str(day)] | {"inputs": inputs[day]} for day in days})
+            exports = WorkbookExports.of(cells, scratch, self._layouts)
+            runs, book = self._runs_and_book(exports, watchlist, outdated, scratch)
+            _, totals, *_ = side_by_side(
+                self._store.spark,
+                lambda: self._track(book, runs, outdated, by_day),
+                lambda: self._publish(book, outdated),
+                lambda: self._set_aside(exports, book, outdated),
+            )
+            outdated.replace(self._log, self._log_rows(runs, totals, outdated.days))
+        self._done.replace_partitions(inputs.filter(F.col("export_date").isin(outdated.days)), outdated.days)
         return self.run_log()
 
+    def _inputs(self, files: DataFrame, watched: str) -> DataFrame:
+        """Per branch and export date, a hash of the settings, its imported history and its files up to that day."""
+        digests = files.select(*BRANCH_EXPORT, "digest")
+        digests = digests.unionByName(self.imported.read().select(*BRANCH_EXPORT, "digest").distinct())
+        days = digests.groupBy(*BRANCH_EXPORT).agg(combined(F.col("digest")).alias("digest"))
+        so_far = combined(F.col("digest")).over(Window.partitionBy("branch_id").orderBy("export_date"))
+        settings = fingerprint(self._rules, self._layouts, self._extras_tell_apart, watched)
+        return days.select(*BRANCH_EXPORT, F.xxhash64(F.lit(settings), so_far).alias("inputs")).dropna()
+
     def _runs_and_book(
-        self, exports: WorkbookExports, watchlist: DataFrame, scratch: Scratch
+        self, exports: WorkbookExports, watchlist: DataFrame, outdated: _Outdated, scratch: Scratch
     ) -> tuple[DataFrame, DataFrame]:
         lines = scratch.keep(keyed_orders(exports.orders.drop("workbook_id", "row_no"), self._rules))
         runs = exports.used.join(data_clocks(lines, _SCOPE), list(BRANCH_EXPORT), "left")
-        runs = scratch.keep(self._with_previous(runs))
+        runs = scratch.keep(self._with_previous(runs, outdated))
         book = skew_join(order_book(lines, exports.stock, _SCOPE), runs, BRANCH_EXPORT)
         return runs, scratch.keep(mark_watched(book, watchlist), "export_date")
 
-    def _with_previous(self, runs: DataFrame) -> DataFrame:
-        """Name the earlier run of the same branch whose snapshot each run compares with.
+    def _with_previous(self, runs: DataFrame, outdated: _Outdated) -> DataFrame:
+        """Name the snapshot of the same branch that each run compares with. An imported one has no export.
 
-        That follows from the dates alone, and a branch has at most one run per calendar day.
+        That follows from the dates alone, and a branch has at most one run and one sheet per calendar day.
         """
+        stored = self.imported.read().select(*BRANCH_EXPORT, "snapshot_date").distinct()
         if self._log.exists:
-            logged = self.run_log().select(*BRANCH_EXPORT, "snapshot_date")
-            runs = runs.unionByName(logged, allowMissingColumns=True)
+            valid = self.run_log().join(outdated.exports, list(BRANCH_EXPORT), "left_anti")
+            stored = stored.union(valid.select(stored.columns))
+        runs = runs.unionByName(stored, allowMissingColumns=True)
         before = Window.partitionBy("branch_id").orderBy("export_date").rowsBetween(Window.unboundedPreceding, -1)
         earlier = F.collect_list(F.struct("snapshot_date", "export_date")).over(before)
         previous = F.array_max(F.filter("earlier", lambda run: run["snapshot_date"] < F.col("snapshot_date")))
         links = {"previous_snapshot_date": previous["snapshot_date"], "previous_export": previous["export_date"]}
         return runs.withColumn("earlier", earlier).dropna(subset="workbook_id").withColumns(links).drop("earlier")
 
-    def _track(self, book: DataFrame, runs: DataFrame, inputs: dict[date, str]) -> None:
+    def _track(self, book: DataFrame, runs: DataFrame, outdated: _Outdated, inputs: dict[date, str]) -> None:
         current = current_lines(book)
-        is_first = F.col("previous_export").isNull()
-        seeds = seed_report(tracked_columns(current.filter(is_first), *_SCOPE), _SCOPE, self._rules)
-        followers = tracked_columns(current.filter(~is_first), *_SCOPE)
+        is_first = F.col("previous_snapshot_date").isNull()
+        seeds = seed_report(tracked_columns(current.filter(is_first), *_SCOPE, EXTRAS.name), _SCOPE, self._rules)
+        followers = tracked_columns(current.filter(~is_first), *_SCOPE, EXTRAS.name)
         linked_days = runs.filter(~is_first).select("export_date", "previous_export").distinct().collect()
 
-        for day, fingerprint in inputs.items():
-            if self._history.rests_on(day, fingerprint):
+        for day in outdated.days:
+            if self._history.rests_on(day, inputs.get(day, "no files")):
                 continue
             on_day = F.col("export_date") == day
             rows = seeds.filter(on_day)
             if sources := [previous for export_date, previous in linked_days if export_date == day]:
-                wanted = runs.filter(on_day).select("branch_id", F.col("previous_export").alias("export_date"))
-                previous = skew_join(self._history.read(sources), wanted, BRANCH_EXPORT, "left_semi")
-                rows = rows.unionByName(change_report(followers.filter(on_day), previous, _SCOPE, self._rules))
-            self._history.put(day, rows, inputs=fingerprint)
-
-    def _publish(self, book: DataFrame, days: list[date]) -> None:
-        reported = roll_up(book, _SCOPE).filter(is_reported(self._rules))
-        self._store.by_export("unconfirmed_report").replace_days(unconfirmed_report(reported, _SCOPE), days)
-        preview = first_forgotten(current_lines(book), scope=_SCOPE)
-        self._store.by_export("forgotten_preview").replace_days(preview, days)
-
-    def _quarantine(self, exports: WorkbookExports, days: list[date]) -> None:
-        quarantine_workbooks(exports, days, self._store)
+                lines, previous = followers.filter(on_day), self._previous_rows(runs.filter(on_day), sources)
+                rows = rows.unionByName(change_report(lines, previous, _SCOPE, self._rules, self._extras_tell_apart))
+            rows = with_other_rows(rows, self._history, [day], outdated.exports)
+            self._history.put(day, rows, inputs=inputs.get(day, "no files"))
+
+    def _previous_rows(self, runs: DataFrame, sources: Sequence[date | None]) -> DataFrame:
+        stored = self._history.read(filter(None, sources))
+        if None in sources:
+            stored = stored.unionByName(self.imported.read(), allowMissingColumns=True)
+        imported = F.lit(date(1970, 1, 1))
+        wanted = runs.select("branch_id", "previous_snapshot_date", F.coalesce("previous_export", imported))
+        stored = stored.withColumn("export_date", F.coalesce("export_date", imported))
+        return skew_join(stored, wanted.toDF(*_SNAPSHOT, "export_date"), [*_SNAPSHOT, "export_date"], "left_semi")
+
+    def _publish(self, book: DataFrame, outdated: _Outdated) -> DataFrame:
+        """Replace the unconfirmed reports, and return each export's totals from the same roll-up."""
+        table, items = self._store.by_export("unconfirmed_report"), computed_once(counted_items(book, _SCOPE))
+        reported = with_other_rows(items.filter(is_reported(self._rules)), table, outdated.days, outdated.exports)
+        reported = reported.withColumn("item_index", F.coalesce("item_index", item_index()))
+        table.replace_partitions(unconfirmed_report(reported, _SCOPE), outdated.days)
+        return export_totals(items, self._rules, _SCOPE)
+
+    def _set_aside(self, exports: WorkbookExports, book: DataFrame, outdated: _Outdated) -> None:
         others = faulty_rows(exports.orders, not_an_order=other_category(self._rules))
-        self._store.by_export("quarantine/order_lines").replace_days(others, days)
-
-    def _log_rows(self, runs: DataFrame, book: DataFrame, days: list[date]) -> DataFrame:
+        tables = {
+            "forgotten_preview": first_forgotten(current_lines(book), scope=_SCOPE),
+            "quarantine/files": exports.rejected_files,
+            "quarantine/sheet_rows": exports.rejected_rows,
+            "quarantine/order_lines": others,
+        }
+        for name, rows in tables.items():
+            outdated.replace(self._store.by_export(name), rows)
+
+    def _log_rows(self, runs: DataFrame, totals: DataFrame, days: Sequence[date]) -> DataFrame:
         export = list(BRANCH_EXPORT)
         changes = self._history.read(days).groupBy(export).agg(*change_counts())
-        counted = runs.join(export_counts(book, self._rules, _SCOPE), export, "left").join(changes, export, "left")
+        counted = runs.join(totals, export, "left").join(changes, export, "left")
         return counted.select(*_RUN_COLUMNS, *LOG_COUNTS).fillna(0, list(LOG_COUNTS))
 
     def _of_latest_runs(self, rows: DataFrame, *group: str) -> DataFrame:
         latest = self.run_log().groupBy(*group).agg(F.max("export_date").alias("export_date"))
         return skew_join(rows, latest, BRANCH_EXPORT, "left_semi")
-
-
-def _inputs_by_day(files: DataFrame) -> dict[date, str]:
-    """Per export date, in order, a fingerprint of all files up to that day. Their bytes aren't read."""
-    digest = F.sum(F.xxhash64(*FILE_COLUMNS).cast("decimal(38, 0)"))
-    so_far, inputs = hashlib.sha256(), {}
-    for day, day_digest in sorted(files.groupBy("export_date").agg(digest).collect()):
-        so_far.update(f"{day}:{day_digest};".encode())
-        inputs[day] = so_far.hexdigest()
-    return inputs

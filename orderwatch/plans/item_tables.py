@@ -1,13 +1,15 @@
 """Stored tables about items that every further export updates in place.
 
 Waiting exports are merged a few at a time. A merge writes only the rows it changes and is numbered by
-its last export date, so a stopped job resumes after that date and no export counts twice.
+its last export date. The table notes a fingerprint of every export in it, so none counts twice, and a late
+export or late rows undo the merges that they outdate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +41,7 @@ def update_item_states(backlog: Backlog, store: Store, exports_per_merge: int =
 
     An item that an export no longer holds is closed on that date, and opened again if it returns.
     """
-    table = store.keyed("item_states", ["item_index"])
+    table = KeyedTable(store.table("item_states"), ["item_index"])
     waiting = _waiting(backlog, table)
     sightings = waiting.items.select(
         "export_date",
@@ -50,7 +52,7 @@ def update_item_states(backlog: Backlog, store: Store, exports_per_merge: int =
         F.lit(None).cast("date").alias("closed_on"),
         *_LATEST_VALUES,
     )
-    return _merge_exports(table, sightings, waiting.calendar, _merge_states, exports_per_merge)
+    return _merge_exports(table, sightings, waiting, _merge_states, exports_per_merge)
 
 
 def update_promise_versions(backlog: Backlog, store: Store, exports_per_merge: int = EXPORTS_PER_MERGE) -> DataFrame:
@@ -59,7 +61,7 @@ def update_promise_versions(backlog: Backlog, store: Store, exports_per_merge: i
     A version lasts from ``valid_from`` until, not including, ``valid_to``: the first export in which the
     item's distinct current tokens differ or it has none.
     """
-    table = store.keyed("promise_versions", ["item_index", "version"])
+    table = KeyedTable(store.table("promise_versions"), ["item_index", "version"])
     waiting = _waiting(backlog, table)
     tokens = waiting.weighted_current.groupBy("export_date", "item_index").agg(F.collect_set("token").alias("tokens"))
     schedules = tokens.select(
@@ -71,7 +73,7 @@ def update_promise_versions(backlog: Backlog, store: Store, exports_per_merge: i
         F.lit(None).cast("date").alias("valid_to"),
         F.lit(1).cast("bigint").alias("export_count"),
     )
-    return _merge_exports(table, schedules, waiting.calendar, _merge_versions, exports_per_merge)
+    return _merge_exports(table, schedules, waiting, _merge_versions, exports_per_merge)
 
 
 def promises_on(versions: DataFrame, day: date) -> DataFrame:
@@ -79,19 +81,32 @@ def promises_on(versions: DataFrame, day: date) -> DataFrame:
     return versions.filter((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
 
 
+def _merged(table: KeyedTable) -> dict[str, str]:
+    """The fingerprints of the exports up to the table's last step."""
+    last = date.fromordinal(max(table.steps, default=1))
+    return {day: inputs for day, inputs in table.table.facts.get("exports", {}).items() if day <= str(last)}
+
+
 def _waiting(backlog: Backlog, table: KeyedTable) -> Backlog:
-    return backlog.where(F.col("export_date") > date.fromordinal(table.last_step)) if table.exists else backlog
+    """Undo the merges from the first export that is new or has changed, and return all that then follow."""
+    merged, inputs = _merged(table), backlog.fingerprints
+    first_changed = min((day for day in inputs if merged.get(str(day)) != inputs[day]), default=date.max).toordinal()
+    last_valid = date.fromordinal(max((step for step in table.steps if step < first_changed), default=1))
+    if lost := sorted(day for day in merged if day > str(last_valid) and date.fromisoformat(day) not in inputs):
+        raise ValueError(f"these exports must be merged again, but aren't given: {', '.join(lost)}")
+    table.undo_from(first_changed)
+    return backlog.of_days([day for day in inputs if day > last_valid])
 
 
-def _merge_exports(table: KeyedTable, rows: DataFrame, waiting: Calendar, merge: _Merge, size: int) -> DataFrame:
+def _merge_exports(table: KeyedTable, rows: DataFrame, waiting: Backlog, merge: _Merge, size: int) -> DataFrame:
     def stored() -> DataFrame:
-        return table.read() if table.exists else rows.drop("export_date").limit(0)
+        return table.read() if table.steps else rows.drop("export_date").limit(0)
 
-    for start in range(0, len(waiting.days), size):
-        days = waiting.days[start : start + size]
-        last_merged = date.fromordinal(table.last_step or days[0].toordinal() - 1)
-        incoming = rows.filter(F.col("export_date").isin(days)).drop("export_date")
-        table.upsert(days[-1].toordinal(), merge(incoming, stored(), Calendar([last_merged, *days])))
+    for days in batched(waiting.calendar.days, size):
+        last_merged = date.fromordinal(max(table.steps, default=days[0].toordinal() - 1))
+        incoming = rows.filter(F.col("export_date").isin(*days)).drop("export_date")
+        exports = _merged(table) | {str(day): inputs for day, inputs in waiting.fingerprints.items()}
+        table.upsert(days[-1].toordinal(), merge(incoming, stored(), Calendar([last_merged, *days])), exports=exports)
     return stored()
 
 

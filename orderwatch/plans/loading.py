@@ -2,92 +2,125 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderwatch.operators.cleaning import incomplete_rows, rejected_lines
-from orderwatch.operators.wide_history import from_wide, import_rejects
+from orderwatch.operators.cleaning import incomplete_rows
+from orderwatch.operators.digests import table_fingerprint
+from orderwatch.operators.partitioning import skew_join
+from orderwatch.operators.wide_history import HistoryImport
 from orderwatch.plans.backlog import Backlog
+from orderwatch.schemas import EXTRAS
 from orderwatch.session import side_by_side
 from orderwatch.sources.csv_exports import export_folders, read_csv_exports
+from orderwatch.sources.layouts import discover_headers
 from orderwatch.sources.sheets import SheetLayout
-from orderwatch.sources.workbooks import WorkbookExports, load_sheets, sheet_cells
-from orderwatch.sources.xlsx import unpack_sheets
+from orderwatch.sources.workbooks import FILE_COLUMNS, LoadedSheet, load_sheet, sheet_cells, typed_sheet
+from orderwatch.sources.xlsx import ALL_SHEETS, unpack_sheets
 from orderwatch.storage.history import History
-from orderwatch.storage.scratch import Scratch
+from orderwatch.storage.scratch import Scratch, computed_once
 from orderwatch.storage.store import Store
+from orderwatch.storage.tables import Table
 
 
-def quarantine_rows(backlog: Backlog, store: Store) -> None:
-    """Keep the lines and stock rows that miss the order book, replacing those of the same exports."""
-    days = backlog.raw_days
-    lines = rejected_lines(backlog.raw_lines, backlog.rules)
-    stock = incomplete_rows(backlog.of_days(days).raw_stock)
+def differing(new: DataFrame, old: DataFrame, keys: Sequence[str], digest: str) -> DataFrame:
+    """The keys that only one of two tables has, or that they have with different digests."""
+    sides = new.select(*keys, digest, F.lit(True).alias("is_new")).union(old.select(*keys, digest, F.lit(False)))
+    found = sides.groupBy(*keys, digest).agg((F.bool_and("is_new") == F.bool_or("is_new")).alias("one_sided"))
+    return found.filter("one_sided").select(*keys).distinct()
+
+
+def with_other_rows(rows: DataFrame, table: Table, days: Sequence[date], replaced: DataFrame) -> DataFrame:
+    """New rows for the keys in ``replaced``, and the rows of all other keys that a table holds for these days."""
+    if set(days).isdisjoint(table.days):
+        return rows
+    others = skew_join(table.read(days), replaced, replaced.columns, "left_anti")
+    return rows.unionByName(others, allowMissingColumns=True)
+
+
+def quarantine_rows(backlog: Backlog, store: Store, days: Sequence[date]) -> None:
+    """Keep the lines and stock rows of these exports that miss the order book, in place of any kept before."""
+    wanted = F.col("export_date").isin(days)
+    lines, stock = backlog.rejected.filter(wanted), incomplete_rows(backlog.raw_stock.filter(wanted))
     side_by_side(
         store.spark,
-        lambda: store.by_export("quarantine/order_lines").replace_days(lines, days),
-        lambda: store.by_export("quarantine/stock").replace_days(stock, days),
+        lambda: store.by_export("quarantine/order_lines").replace_partitions(lines, days),
+        lambda: store.by_export("quarantine/stock").replace_partitions(stock, days),
     )
 
 
-def quarantine_workbooks(exports: WorkbookExports, days: Sequence[date], store: Store) -> None:
-    """Keep the rejected files and sheet rows, replacing those of the same export dates."""
-    store.by_export("quarantine/files").replace_days(exports.rejected_files, days)
-    store.by_export("quarantine/sheet_rows").replace_days(exports.rejected_rows, days)
-
-
 def load_order_book(backlog: Backlog, store: Store) -> DataFrame:
     """Add exports to the stored order book and return it. An export that is loaded again is replaced."""
     table, days = store.by_export("order_book"), backlog.raw_days
-    side_by_side(store.spark, lambda: table.replace_days(backlog.book, days), lambda: quarantine_rows(backlog, store))
+    side_by_side(
+        store.spark, lambda: table.replace_partitions(backlog.book, days), lambda: quarantine_rows(backlog, store, days)
+    )
     return table.read()
 
 
-def import_history(sheets: DataFrame, store: Store) -> History:
-    """Store each sheet of a wide history as a snapshot, and quarantine what can't be read."""
-    history = store.history()
+def import_history(sheets: HistoryImport | DataFrame, store: Store) -> History:
+    """Store each sheet of a wide history as a snapshot, and quarantine what can't be read.
+
+    Corrected sheets replace all imported snapshots, which outdates the runs built on them. The same sheets
+    change nothing.
+    """
+    sheets = sheets if isinstance(sheets, HistoryImport) else HistoryImport.of_table(sheets)
+    history, quarantine = store.history(), store.table("quarantine/history_sheets")
+    source = table_fingerprint(sheets.source)
     side_by_side(
         store.spark,
-        lambda: history.add_imported(from_wide(sheets)),
-        lambda: store.table("quarantine/history_sheets").overwrite(import_rejects(sheets)),
+        lambda: history.imported_from == source or history.set_imported(sheets.rows, source),
+        lambda: quarantine.facts.get("source") == source or quarantine.overwrite(sheets.rejects, source=source),
     )
     return history
 
 
-def open_history(store: Store, read_sheets: Callable[[], DataFrame] | None = None) -> History:
-    """The store's history. The first time, it starts with the wide history that ``read_sheets`` gives."""
-    history = store.history()
-    if read_sheets is None or (history.snapshots and store.table("quarantine/history_sheets").exists):
-        return history
-    return import_history(read_sheets(), store)
-
-
 def load_csv_exports(path: str, store: Store) -> DataFrame:
     """Add folders of CSV exports to the stored table of typed lines and return it."""
     lines, rejected = read_csv_exports(store.spark, path)
     table, days = store.by_export("typed_lines"), list(export_folders(store.spark, path))
     side_by_side(
         store.spark,
-        lambda: table.replace_days(lines, days),
-        lambda: store.by_export("quarantine/csv_rows").replace_days(rejected, days),
+        lambda: table.replace_partitions(lines, days),
+        lambda: store.by_export("quarantine/csv_rows").replace_partitions(rejected, days),
     )
     return table.read()
 
 
 def load_workbooks(files: DataFrame, layout: SheetLayout, store: Store, name: str) -> DataFrame:
     """Replace the table ``name`` with the typed rows of one sheet of every workbook, and return it."""
-    table = store.table(name)
     with Scratch(store.spark) as scratch:
-        (sheet,) = load_sheets(files, scratch, layout)
-        side_by_side(
-            store.spark,
-            lambda: table.overwrite(sheet.rows),
-            lambda: store.table(f"quarantine/{name}_files").overwrite(sheet.rejected_files),
-            lambda: store.table(f"quarantine/{name}_rows").overwrite(sheet.rejected_rows),
+        return _store_sheet(load_sheet(files, scratch, layout), store, name)
+
+
+def load_any_layout(files: DataFrame, roles: Mapping[str, SheetLayout], store: Store) -> DataFrame:
+    """Replace a table per role with the rows under whichever header of each workbook fits the role best.
+
+    Returns, per file and role, what ``discover_headers`` found and how many rows were loaded.
+    """
+
+    def load(unpacked: DataFrame, role: str, standard: SheetLayout) -> DataFrame:
+        headers = computed_once(discover_headers(unpacked, standard))
+        counts = _store_sheet(typed_sheet(unpacked, headers, standard), store, role).groupBy("workbook_id").count()
+        return headers.join(counts, "workbook_id", "left").select(
+            "workbook_id",
+            F.lit(role).alias("role"),
+            "branch_id",
+            "export_date",
+            "status",
+            "sheet_name",
+            "header_row",
+            F.coalesce("count", F.lit(0)).alias("loaded_rows"),
         )
-    return table.read()
+
+    with Scratch(store.spark) as scratch:
+        unpacked = scratch.keep(unpack_sheets(files.select(*FILE_COLUMNS, "content"), ALL_SHEETS).drop("kinds"))
+        found = side_by_side(store.spark, *[partial(load, unpacked, *role) for role in roles.items()])
+    return reduce(DataFrame.union, found)
 
 
 def load_last_sheets(files: DataFrame, store: Store) -> DataFrame:
@@ -97,3 +130,14 @@ def load_last_sheets(files: DataFrame, store: Store) -> DataFrame:
     unreadable = table.read().dropna(subset="reason").select("workbook_id", "file_name", "reason", "detail")
     store.table("quarantine/last_sheets_files").overwrite(unreadable)
     return sheet_cells(table.read())
+
+
+def _store_sheet(sheet: LoadedSheet, store: Store, name: str) -> DataFrame:
+    table = store.table(name)
+    side_by_side(
+        store.spark,
+        lambda: table.overwrite(sheet.rows.drop(EXTRAS.name)),
+        lambda: store.table(f"quarantine/{name}_files").overwrite(sheet.rejected_files),
+        lambda: store.table(f"quarantine/{name}_rows").overwrite(sheet.rejected_rows),
+    )
+    return table.read()

@@ -12,29 +12,36 @@ from orderwatch.functions.cells import named
 from orderwatch.operators import wide_history
 from orderwatch.operators.book import BOOK_COLUMNS
 from orderwatch.operators.confirmations import first_forgotten, partly_delivered
-from orderwatch.plans import item_tables, loading, reports, review, tracking
+from orderwatch.operators.focus import watchlist_of
+from orderwatch.plans import item_tables, loading, reports, restatement, review, tracking, wide_sheets
 from orderwatch.plans.backlog import Backlog
+from orderwatch.plans.branch_histories import ImportedHistories
 from orderwatch.plans.branch_review import BranchReview
+from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.schemas import CHANGE_REPORT
 from orderwatch.sources.history_workbooks import read_history_workbooks
 from orderwatch.sources.parquet import DataFolder
 from orderwatch.sources.sheets import ORDER_SHEET, STOCK_SHEET
 from orderwatch.storage.history import History
-from orderwatch.storage.spreadsheets import WorkbookShelf
+from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.store import Store
 
+_IMPORTED = ("item_index", "so_mat_index", "confirmed_date", "confirmed_quantity", "open_qty", "trail", "bad_cells")
+
 
 def order_review_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review every export, oldest first, and return the run log."""
     folder = DataFolder(spark, data_dir)
-    return review.review_orders(
-        spark,
-        order_lines=folder.location("order_lines"),
-        stock=folder.location("stock"),
-        output=Store.temporary(spark).path,
-        watchlist=folder.read("watchlist"),
-        history_sheets=folder.location("history_sheets"),
-    )
+    return _review(folder, Store.temporary(spark), folder.read("watchlist"), DEFAULT_RULES)
+
+
+def review_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings that a review gains or loses a week later, with Monday deliveries, four weeks and no watchlist."""
+    folder, store = DataFolder(spark, data_dir), Store.temporary(spark)
+    _review(folder, store, folder.read("watchlist"), DEFAULT_RULES)
+    before = computed_once(restatement.findings(store))
+    _review(folder, store, watchlist_of(spark, []), Rules(delivery_weekday=1, horizon_days=28, days_after_export=7))
+    return restatement.restated(before, restatement.findings(store))
 
 
 def branch_workbook_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +50,38 @@ def branch_workbook_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return BranchReview(Store.temporary(spark)).review(folder.read("export_workbooks"), folder.read("watchlist"))
 
 
+def history_workbook_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's promise history, from the last good spreadsheet in which it was kept."""
+    histories = ImportedHistories(Store.temporary(spark))
+    histories.take_in(DataFolder(spark, data_dir).read("history_workbooks"))
+    return histories.read().select("branch_id", "snapshot_date", "row_no", "history_id", "sheet_name", *_IMPORTED)
+
+
+def history_workbook_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets that each branch's exports add to its history workbook, read back from the written files."""
+    folder, branches = DataFolder(spark, data_dir), BranchReview(Store.temporary(spark), extras_tell_apart=True)
+    branches.imported.take_in(folder.read("history_workbooks"))
+    branches.review(folder.read("export_workbooks"), folder.read("watchlist"))
+    return wide_sheets.read_new_sheets(spark, branches.write_workbooks(), branches.run_snapshots())
+
+
+def history_workbook_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that change when branches send corrected history workbooks after their first."""
+    folder, store = DataFolder(spark, data_dir), Store.temporary(spark, keep_replaced=True)
+    branches, files, states = BranchReview(store, extras_tell_apart=True), folder.read("history_workbooks"), []
+    for arrived in (branches.imported.first_accepted(files), files):
+        branches.imported.take_in(arrived)
+        branches.review(folder.read("export_workbooks"), folder.read("watchlist"))
+        states.append(branches.stored_trails())
+    return restatement.count_changes(*states)
+
+
+def workbook_layout_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet and header row under which each workbook keeps its orders and its stock, and the rows loaded."""
+    files = DataFolder(spark, data_dir).read("export_workbooks")
+    return loading.load_any_layout(files, {"orders": ORDER_SHEET, "stock": STOCK_SHEET}, Store.temporary(spark))
+
+
 def workbook_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order sheets of all workbooks as one typed table; bad files and rows go to quarantine."""
     files = DataFolder(spark, data_dir).read("export_workbooks")
@@ -79,7 +118,7 @@ def unconfirmed_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def controller_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unconfirmed report as one spreadsheet per export and material controller, read back."""
-    shelf = WorkbookShelf(spark, Store.temporary(spark).location("controller_workbooks"))
+    shelf = Store.temporary(spark).shelf("controller_workbooks")
     reports.write_controller_workbooks(Backlog.read(spark, data_dir).reported, shelf)
     return reports.read_controller_workbooks(spark, shelf.current())
 
@@ -135,16 +174,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide history, which gains a column with every snapshot, as a table of fixed schema."""
     imported = loading.import_history(DataFolder(spark, data_dir).read("history_sheets"), Store.temporary(spark))
-    return imported.read().select(
-        "snapshot_date",
-        "item_index",
-        "so_mat_index",
-        "confirmed_date",
-        "confirmed_quantity",
-        "open_qty",
-        "trail",
-        "bad_cells",
-    )
+    return imported.read().select("snapshot_date", *_IMPORTED)
 
 
 def history_live_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,18 +213,16 @@ def history_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest export's wide change report as one spreadsheet per product line, imported again as history."""
-    shelf = WorkbookShelf(spark, Store.temporary(spark).location("change_workbooks"))
-    reports.write_wide_workbooks(_first_changes(spark, data_dir), shelf)
-    imported = wide_history.from_wide(read_history_workbooks(spark, shelf.current()))
+    """Every run's wide change report as numbered spreadsheets per product line, imported again as history."""
+    shelf = Store.temporary(spark).shelf("change_workbooks")
+    wide_sheets.write_product_line_workbooks(_all_changes(spark, data_dir), shelf)
+    imported = read_history_workbooks(spark, shelf.current()).rows
     return imported.select("snapshot_date", "item_index", "so_mat_index", "token", "trail")
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots left by replaying all exports in order on top of the imported history."""
-    backlog, watchlist, history = _tracking_inputs(spark, data_dir)
-    tracking.backfill(backlog, watchlist, history)
-    return history.read_runs().select(CHANGE_REPORT.names)
+    return _all_changes(spark, data_dir).select(CHANGE_REPORT.names)
 
 
 def history_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,9 +256,14 @@ def item_promise_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_tables.update_promise_versions(Backlog.read(spark, data_dir), Store.temporary(spark))
 
 
+def _review(folder: DataFolder, store: Store, watchlist: DataFrame, rules: Rules) -> DataFrame:
+    lines, stock, sheets = map(folder.location, ("order_lines", "stock", "history_sheets"))
+    return review.review_orders(store.spark, lines, stock, store.path, watchlist, sheets, rules)
+
+
 def _tracking_inputs(spark: SparkSession, data_dir: str) -> tuple[Backlog, DataFrame, History]:
     folder = DataFolder(spark, data_dir)
-    history = loading.import_history(folder.read("history_sheets"), Store.temporary(spark))
+    history = loading.import_history(folder.read("history_sheets"), Store.temporary(spark, keep_replaced=True))
     return Backlog.read(spark, data_dir), folder.read("watchlist"), history
 
 
@@ -238,3 +271,9 @@ def _first_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     backlog, watchlist, history = _tracking_inputs(spark, data_dir)
     tracking.run_exports(backlog.earliest(), watchlist, history)
     return history.read_runs()
+
+
+def _all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    backlog, watchlist, history = _tracking_inputs(spark, data_dir)
+    tracking.backfill(backlog, watchlist, history)
+    return history.read_runs()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from orderwatch.operators.cleaning import item_index
 from orderwatch.operators.items import REPORT_COLUMNS
-from orderwatch.operators.wide_history import to_wide
+from orderwatch.operators.wide_history import REPORT_ORDER, to_wide
+from orderwatch.plans.wide_sheets import write_product_line_workbooks
 from orderwatch.sources.sheets import SheetLayout
 from orderwatch.sources.workbooks import read_all_sheets
 from orderwatch.storage.scratch import computed_once
@@ -20,7 +21,6 @@ from orderwatch.storage.tables import Table
 _REPORT_SHEET = SheetLayout(
     "Sheet1", header_row=0, texts=REPORT_COLUMNS[:9], dates=REPORT_COLUMNS[9:12], quantities=REPORT_COLUMNS[12:]
 )
-_CHANGE_ORDER = ("item_index", "confirmed_date")
 
 
 def unconfirmed_report(reported: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -32,14 +32,7 @@ def unconfirmed_report(reported: DataFrame, scope: Sequence[str] = ()) -> DataFr
 
 def write_wide_report(changes: DataFrame, table: Table) -> None:
     """Replace a table with a change report that has one promise column per snapshot."""
-    table.overwrite(to_wide(changes).orderBy(*_CHANGE_ORDER))
-
-
-def write_wide_workbooks(changes: DataFrame, shelf: WorkbookShelf) -> None:
-    """Hand each product line its share of a change report, with one promise column per snapshot."""
-    wide = to_wide(changes)
-    file_name = F.concat(F.lit("changes_"), safe_file_name(F.col("pl")), F.lit(".xlsx"))
-    shelf.replace(wide, wide.columns, file_name, _CHANGE_ORDER)
+    table.overwrite(to_wide(changes).orderBy(*REPORT_ORDER))
 
 
 def write_controller_workbooks(reported: DataFrame, shelf: WorkbookShelf, sheet_capacity: int = SHEET_CAPACITY) -> None:
@@ -53,10 +46,10 @@ def write_latest_workbooks(store: Store) -> list[str]:
     report, history = store.by_export("unconfirmed_report"), store.history()
     if not report.exists:
         return []
-    unconfirmed = WorkbookShelf(store.spark, store.location("controller_workbooks"))
+    unconfirmed, changes = store.shelf("controller_workbooks"), store.shelf("change_workbooks")
     write_controller_workbooks(report.read().withColumn("item_index", item_index()), unconfirmed)
-    changes = WorkbookShelf(store.spark, store.location("change_workbooks"))
-    write_wide_workbooks(history.read(run for run in history.snapshots if run.export_date in report.days), changes)
+    latest = history.read(run for run in history.snapshots if run.export_date in report.days)
+    write_product_line_workbooks(latest, changes)
     return [unconfirmed.current(), changes.current()]
 
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial
-from itertools import takewhile
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +13,26 @@ from pyspark.sql.types import DateType, LongType
 from orderwatch import schemas
 from orderwatch.functions.dates import snapshot_label
 from orderwatch.operators.changes import change_counts
-from orderwatch.operators.clocks import distinct_days
-from orderwatch.operators.confirmations import current_lines, first_forgotten
-from orderwatch.operators.items import export_counts
+from orderwatch.operators.clocks import per_export
+from orderwatch.operators.confirmations import first_forgotten
+from orderwatch.operators.digests import export_fingerprints, file_digest, fingerprint
+from orderwatch.operators.focus import watchlist_fingerprint
+from orderwatch.operators.items import counted_items, export_totals, is_reported
+from orderwatch.operators.wide_history import HistoryImport
 from orderwatch.plans.backlog import Backlog
-from orderwatch.plans.loading import open_history, quarantine_rows, quarantine_workbooks
+from orderwatch.plans.loading import import_history, quarantine_rows
 from orderwatch.plans.reports import unconfirmed_report
 from orderwatch.plans.tracking import Tracker
+from orderwatch.plans.unpacking import UnpackedFiles
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.session import side_by_side
 from orderwatch.sources.history_workbooks import read_history_workbooks
 from orderwatch.sources.parquet import read_table
+from orderwatch.sources.sheets import EXPORT_SHEETS, SheetLayout
 from orderwatch.sources.workbooks import WorkbookExports, read_workbook_folder
 from orderwatch.storage.formats import PARQUET, FileFormat
-from orderwatch.storage.history import History, Snapshot
-from orderwatch.storage.scratch import Scratch
+from orderwatch.storage.history import History
+from orderwatch.storage.scratch import Scratch, computed_once
 from orderwatch.storage.store import Store
 
 LOG_COUNTS = (
@@ -63,7 +67,8 @@ def review_orders(
     Under ``output``, a run extends ``history``, replaces ``unconfirmed_report``, and adds to
     ``forgotten_preview``, ``quarantine`` and ``run_log``. It counts as done only once it is logged, and
     every step before that can be repeated, so the job may be stopped anywhere and started again. An
-    export waits again when late rows arrive for it, and so do all exports after a waiting one.
+    export waits again when any of its rows change, and so do all exports after it. All wait again when the
+    rules, the watchlist or the history to start from change.
 
     Args:
         order_lines: Location of the raw order lines of all exports.
@@ -74,8 +79,18 @@ def review_orders(
         rules: The category, delivery weekday and both horizons.
     """
     lines, levels = read_table(spark, order_lines, schemas.ORDER_LINES), read_table(spark, stock, schemas.STOCK)
-    sheets = partial(read_table, spark, history_sheets, schemas.HISTORY_SHEETS) if history_sheets else None
-    return _review(Backlog(lines, levels, rules), watchlist, sheets, Store(spark, output), report_format)
+    sheets = history_sheets and HistoryImport.of_table(read_table(spark, history_sheets, schemas.HISTORY_SHEETS))
+    store = Store(spark, output)
+    history, files = side_by_side(
+        spark,
+        lambda: import_history(sheets, store) if sheets else store.history(),
+        lambda: export_fingerprints(*(table.select("export_date", file_digest()) for table in (lines, levels))),
+    )
+
+    def load(days: Sequence[date], _scratch: Scratch) -> Backlog:
+        return Backlog(lines, levels, rules).where(F.col("export_date").isin(days))
+
+    return _Review(store, history, watchlist, rules, report_format, load).catch_up(files)
 
 
 def review_workbooks(
@@ -86,69 +101,116 @@ def review_workbooks(
     history_workbook: str | None = None,
     rules: Rules = DEFAULT_RULES,
     report_format: FileFormat = PARQUET,
+    layouts: tuple[SheetLayout, SheetLayout] = EXPORT_SHEETS,
 ) -> DataFrame:
     """``review_orders`` for one sender whose exports are a folder of workbooks, dated by their names.
 
+    Order columns that the export format doesn't know are carried into the change report.
+
     Args:
         history_workbook: Location of a wide history kept as a spreadsheet, to start from.
+        layouts: The names and header rows of the order and the stock sheet.
     """
-    store, files = Store(spark, output), read_workbook_folder(spark, workbooks)
-    sheets = partial(read_history_workbooks, spark, history_workbook) if history_workbook else None
-    with Scratch(spark) as scratch:
-        exports = WorkbookExports.load(files, scratch)
-        quarantine_workbooks(exports, distinct_days(files), store)
-        lines, levels = (scratch.keep(table, "export_date") for table in exports.as_raw_tables())
-        return _review(Backlog(lines, levels, rules), watchlist, sheets, store, report_format)
+    store, sheet_names = Store(spark, output), [layout.sheet_name for layout in layouts]
+    unpacked = UnpackedFiles(read_workbook_folder(spark, workbooks), sheet_names, store.table("unpacked_exports"))
+    if unpacked.listed.select("branch_id").distinct().count() > 1:
+        raise ValueError(f"{workbooks} holds the files of several branches, which need the branch review")
+    sheets = history_workbook and read_history_workbooks(spark, history_workbook)
+    history = import_history(sheets, store) if sheets else store.history()
+    files = export_fingerprints(unpacked.listed.select("export_date", F.xxhash64("digest", F.lit(repr(layouts)))))
+
+    def load(days: Sequence[date], scratch: Scratch) -> Backlog:
+        wanted = F.col("export_date").isin(days)
+        exports = WorkbookExports.of(unpacked.rows_of(unpacked.listed.filter(wanted)).filter(wanted), scratch, layouts)
+        store.by_export("quarantine/files").replace_partitions(exports.rejected_files, days)
+        store.by_export("quarantine/sheet_rows").replace_partitions(exports.rejected_rows, days)
+        lines, levels = exports.as_raw_tables()
+        return Backlog(lines, scratch.keep(levels), rules)
+
+    return _Review(store, history, watchlist, rules, report_format, load).catch_up(files)
 
 
 def summarize_exports(backlog: Backlog) -> DataFrame:
     """Per export, even one without usable lines: its clocks and its counts from raw lines to reported items."""
     raw = backlog.raw_lines.groupBy("export_date").agg(F.count("*").alias("raw_lines"))
-    counts = raw.join(export_counts(backlog.weighted_with_clocks, backlog.rules), "export_date", "left").fillna(0)
+    totals = export_totals(counted_items(backlog.weighted_with_clocks), backlog.rules)
+    counts = raw.join(totals, "export_date", "left").fillna(0)
     label = snapshot_label(F.col("snapshot_date")).alias("snapshot_label")
     return backlog.clocks.add_to(counts).select(
         "export_date", "delivery_cutoff", "snapshot_date", label, *counts.drop("export_date").columns
     )
 
 
-def _review(
-    backlog: Backlog,
-    watchlist: DataFrame,
-    read_sheets: Callable[[], DataFrame] | None,
-    store: Store,
-    report_format: FileFormat,
-) -> DataFrame:
-    log, report = store.by_export("run_log", schema=RUN_LOG), store.by_export("unconfirmed_report", report_format)
-    inputs = backlog.fingerprints
-    done = list(takewhile(lambda day: log.rests_on(day, inputs[day]), inputs))
-    waiting = backlog.of_days(inputs.keys() - done)
-    if not waiting.raw_days:
-        return log.read()
-    log.keep_days(day for day in log.days if day < waiting.raw_days[0])
-
-    days, reported, book = waiting.raw_days, waiting.reported, waiting.weighted_with_clocks
-    history, reports, counts, *_ = side_by_side(
-        store.spark,
-        lambda: open_history(store, read_sheets),
-        lambda: report.stage_days(unconfirmed_report(reported), days),
-        lambda: {row.export_date: row.asDict() for row in export_counts(book, waiting.rules).collect()},
-        lambda: store.by_export("forgotten_preview").replace_days(first_forgotten(current_lines(book)), days),
-        lambda: quarantine_rows(waiting, store),
-    )
-    with Tracker(waiting, watchlist, history) as tracker:
-        for day in days:
-            snapshot, entry = tracker.ensure(day), None
-            if day in counts:
-                report.commit({str(day): reports[str(day)]})
-                entry = _log_row(counts[day], history, snapshot)
-            log.put(day, entry, inputs=inputs[day])
-    return log.read()
-
-
-def _log_row(counts: Mapping[str, Any], history: History, snapshot: Snapshot | None) -> DataFrame:
-    """A run's entry in the log. Its changes are counted from the rows that it really stored."""
-    changes = history.read([snapshot] if snapshot else []).agg(*change_counts())
-    known = {**counts, **(vars(snapshot) if snapshot else {})}
-    others = [column for column in RUN_LOG if column.name not in changes.columns]
-    values = {column.name: F.lit(known.get(column.name)).cast(column.dataType) for column in others}
-    return changes.withColumns(values).select(RUN_LOG.names)
+class _Review:
+    """One start of the review. ``load`` gives the backlog of some export dates."""
+
+    def __init__(
+        self,
+        store: Store,
+        history: History,
+        watchlist: DataFrame,
+        rules: Rules,
+        report_format: FileFormat,
+        load: Callable[[Sequence[date], Scratch], Backlog],
+    ) -> None:
+        self._store, self._history, self._watchlist, self._rules, self._load = store, history, watchlist, rules, load
+        self._log = store.by_export("run_log", schema=RUN_LOG)
+        self._report = store.by_export("unconfirmed_report", report_format)
+        self._settings = (rules, report_format.name, watchlist_fingerprint(watchlist), history.imported_from)
+
+    def catch_up(self, files: Mapping[date, str]) -> DataFrame:
+        """Exports whose ``files`` are untouched aren't read. The others are read once, and redone if they differ."""
+        files = {day: fingerprint(self._settings, files[day]) for day in files}
+        if touched := self._from_first_change("files", files):
+            with Scratch(self._store.spark) as scratch:
+                backlog = self._load(touched, scratch).classified(scratch)
+                inputs = {day: fingerprint(self._settings, backlog.fingerprints.get(day)) for day in touched}
+                days = self._from_first_change("inputs", inputs)
+                new = self._log.stage_partitions(self._redo(backlog.of_days(days), days, scratch), days) if days else {}
+            parts = self._log.parts | new
+            noted = {str(day): parts[str(day)] | {"files": files[day], "inputs": inputs[day]} for day in touched}
+            self._log.commit(parts | noted)
+        return self._log.read()
+
+    def _from_first_change(self, fact: str, values: Mapping[date, str]) -> list[date]:
+        return list(dropwhile(lambda day: self._log.parts.get(str(day), {}).get(fact) == values[day], values))
+
+    def _redo(self, backlog: Backlog, days: Sequence[date], scratch: Scratch) -> DataFrame:
+        """Replace all results from the first of these days on, and return the rows for the log."""
+        days = sorted({*days, *(day for day in self._log.days if day > days[0])})
+        self._log.keep_days(day for day in self._log.days if day < days[0])
+        # Several of the steps need these, so they are worked out first.
+        side_by_side(self._store.spark, lambda: backlog.clocks, lambda: backlog.repeats)
+        preview = self._store.by_export("forgotten_preview")
+        changes, totals, *_ = side_by_side(
+            self._store.spark,
+            lambda: self._track(backlog, days),
+            lambda: self._publish(backlog, scratch),
+            lambda: preview.replace_partitions(first_forgotten(backlog.weighted_current), days),
+            lambda: quarantine_rows(backlog, self._store, days),
+        )
+        return totals.join(changes, "export_date", "left").select(RUN_LOG.names).fillna(0, list(LOG_COUNTS))
+
+    def _track(self, backlog: Backlog, days: Sequence[date]) -> DataFrame:
+        """Extend the history, and return each run's dates with the counts of the rows that it really stored."""
+        with Tracker(backlog, self._watchlist, self._history) as tracker:
+            runs = list(filter(None, map(tracker.ensure, days)))
+        previous = per_export({run.export_date: run.previous_snapshot_date for run in runs}, "date")
+        counts = self._history.read(runs).groupBy("export_date", "snapshot_date").agg(*change_counts())
+        return counts.withColumn("previous_snapshot_date", previous)
+
+    def _publish(self, backlog: Backlog, scratch: Scratch) -> DataFrame:
+        """Publish the newest export's report, which would replace all others at once, and return all totals."""
+        book, newest = backlog.weighted_with_clocks, backlog.calendar.days[-1:]
+        is_newest = F.col("export_date").isin(newest)
+        items = computed_once(counted_items(book.filter(is_newest)))
+        if newest:
+            self._replace_report(items.filter(is_reported(self._rules)), newest)
+        elif self._report.days != (newest := self._log.filled_days[-1:]):
+            # A correction has left the published export without usable lines.
+            self._replace_report(self._load(newest, scratch).reported, newest)
+        others = export_totals(counted_items(book.filter(~is_newest)), self._rules)
+        return computed_once(others.union(export_totals(items, self._rules)))
+
+    def _replace_report(self, reported: DataFrame, days: Sequence[date]) -> None:
+        self._report.commit(self._report.stage_partitions(unconfirmed_report(reported), days))

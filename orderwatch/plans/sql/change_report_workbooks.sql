@@ -1,3 +1,3 @@
--- What importing the earliest export's change report gives back.
--- uses: confirmation_change_report
-SELECT snapshot_date, item_index, so_mat_index, token, trail FROM confirmation_change_report
+-- What importing the change reports of all runs gives back.
+-- uses: history_backfill
+SELECT snapshot_date, item_index, so_mat_index, token, trail FROM history_backfill

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from orderwatch.operators.book import copies, extra_columns
 from orderwatch.operators.changes import change_report, seed_report, tracked_columns
-from orderwatch.operators.focus import mark_watched
+from orderwatch.operators.digests import fingerprint
+from orderwatch.operators.focus import mark_watched, watchlist_fingerprint
 from orderwatch.plans.backlog import Backlog
+from orderwatch.plans.restatement import count_changes
+from orderwatch.session import side_by_side
 from orderwatch.storage.history import History, Snapshot, in_use, newest_before
 from orderwatch.storage.scratch import Scratch
 
@@ -31,7 +34,14 @@ class Tracker(ExitStack):
     def __init__(self, backlog: Backlog, watchlist: DataFrame, history: History) -> None:
         super().__init__()
         self._backlog, self._watchlist, self._history = backlog, watchlist, history
-        self._snapshot_dates = backlog.clocks.snapshot_dates
+        clocks, rows, watched = side_by_side(
+            backlog.spark,
+            lambda: backlog.clocks,
+            lambda: backlog.fingerprints,
+            lambda: watchlist_fingerprint(watchlist),
+        )
+        self._snapshot_dates = clocks.snapshot_dates
+        self._inputs = {day: fingerprint(rows[day], backlog.rules, watched) for day in rows}
 
     def run(self, export_date: date) -> Snapshot | None:
         """Compare an export with the newest earlier snapshot now stored, and store the result.
@@ -48,15 +58,15 @@ class Tracker(ExitStack):
     def ensure(self, export_date: date) -> Snapshot | None:
         """Give an export the snapshot it would have if exports had been run once each, whole and in date order.
 
-        A stored snapshot is kept if it was made from the same rows and the right predecessor. So calling
-        this for all exports, oldest first, resumes a stopped job, repeats nothing, and redoes exactly the
-        runs that late rows or a late export have outdated.
+        A stored snapshot is kept if it was made from the same rows, rules and watchlist, and the right
+        predecessor. So calling this for all exports, oldest first, resumes a stopped job, repeats nothing, and
+        redoes exactly the runs that are outdated.
         """
         run, stored = None, self._history.snapshots
         if snapshot_date := self._snapshot_dates.get(export_date):
             earlier = [other for other in stored if (other.export_date or date.min) < export_date]
             previous = newest_before(earlier, snapshot_date)
-            wanted = (export_date, self._backlog.fingerprints[export_date])
+            wanted = (export_date, self._inputs[export_date])
             valid = [own for own in stored if (own.export_date, own.inputs) == wanted and own.follows(previous)]
             run = valid[0] if valid else self._stage(export_date, previous)
         self._history.set_run(export_date, run)
@@ -75,7 +85,7 @@ class Tracker(ExitStack):
             report = seed_report(every_copy.drop("_copies"), rules=rules)
         else:
             report = change_report(current.drop("_copies"), self._history.read([previous]), rules=rules)
-        inputs = self._backlog.fingerprints[export_date]
+        inputs = self._inputs[export_date]
         return self._history.stage_run(report, self._snapshot_dates[export_date], export_date, inputs, previous)
 
     @cached_property
@@ -126,9 +136,4 @@ def changed_findings(history: History, before: Iterable[Snapshot]) -> DataFrame:
     """Findings whose number of rows differs between an earlier state of the history and the present one."""
     then, now = ({run for run in in_use(state) if run.export_date} for state in (before, history.snapshots))
     finding = ["snapshot_date", "item_index", "token", "previous_token", "focus"]
-    rows = history.read(then - now).select(*finding, F.lit(True).alias("is_old"))
-    rows = rows.union(history.read(now - then).select(*finding, F.lit(False)))
-    counts = rows.groupBy(*finding).agg(
-        F.count_if("is_old").alias("rows_before"), F.count_if(~F.col("is_old")).alias("rows_after")
-    )
-    return counts.filter("rows_before != rows_after")
+    return count_changes(history.read(then - now).select(finding), history.read(now - then).select(finding))

@@ -19,6 +19,7 @@ class Rules:
         horizon_days: Report items that are wanted at most this many days from today.
         min_age_days: Report items that were entered at least this many days ago.
         today: The day that horizons and the next delivery count from. By default, each export's own date.
+        days_after_export: Without ``today``, review each export as of so many days after its date.
     """
 
     category: str = "Order"
@@ -26,13 +27,14 @@ class Rules:
     horizon_days: int = 42
     min_age_days: int = 14
     today: date | None = None
+    days_after_export: int = 0
 
     def __post_init__(self) -> None:
         if not 1 <= self.delivery_weekday <= 7:
             raise ValueError(f"delivery_weekday must be from 1 to 7, not {self.delivery_weekday}")
 
     def today_column(self) -> Column:
-        return F.col("export_date") if self.today is None else F.lit(self.today)
+        return F.date_add("export_date", self.days_after_export) if self.today is None else F.lit(self.today)
 
 
 DEFAULT_RULES = Rules()

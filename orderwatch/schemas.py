@@ -80,6 +80,17 @@ WORKBOOKS = schema_of(
     content=BinaryType(),
 )
 
+HISTORY_WORKBOOKS = schema_of(
+    history_id=LongType(),
+    branch_id=LongType(),
+    received_at=TimestampNTZType(),
+    file_name=StringType(),
+    content=BinaryType(),
+)
+
+# The cells of a sheet row under headers that the export format doesn't know, in the order of their names.
+EXTRAS = StructField("extras", ArrayType(schema_of(name=StringType(), value=StringType())))
+
 SHEET_ROWS = schema_of(
     archive_id=LongType(),
     sheet_name=StringType(),

@@ -1,44 +1,98 @@
-"""A wide promise history that is kept as spreadsheets, one sheet per snapshot."""
+"""A wide promise history that is kept as spreadsheets, one sheet per snapshot.
+
+A *history sheet* names, in its first row, ``item_index`` and at least one promise column, and is dated by the
+newest of those whatever it is called. Planners copy sheets, so of a file's sheets of one date only the last counts.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderwatch.functions.dates import LABEL_PREFIX, date_text, parse_date
-from orderwatch.operators.clocks import distinct_days
+from orderwatch.functions.dates import label_date, snapshot_label
+from orderwatch.functions.tokens import is_token, token_fields, trail_entry
 from orderwatch.operators.partitioning import skew_join
+from orderwatch.operators.wide_history import HistoryImport
 from orderwatch.sources.sheets import header_names
 from orderwatch.sources.workbooks import read_all_sheets
 from orderwatch.storage.scratch import computed_once
 
-_SHEET = ["path", "sheet_name"]
-_PREFIX = LABEL_PREFIX.lower()
 
+def describe_sheets(unpacked: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """One row per sheet of the unpacked files, the first of whose ``file_columns`` is their key.
 
-def read_history_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The sheets of a history workbook, or of a folder of them, as one wide table ready for import.
-
-    A sheet has its header in the first row and is dated by its newest promise column. Sheets without
-    such a column aren't snapshots and are skipped.
+    ``status`` is 'counts', 'superseded' or 'skipped'. ``reason`` and ``detail`` tell of any damage.
     """
-    rows = computed_once(read_all_sheets(spark, path).select(*_SHEET, "row_no", "cells"))
-    headers = rows.filter("row_no = 0").select(*_SHEET, header_names().alias("names"))
-    headers = headers.withColumn("days", F.array_compact(F.transform("names", _snapshot_date)))
-    days = distinct_days(headers.select(F.explode("days").alias("day")), "day")
-
-    sheets = skew_join(rows.filter("row_no > 0"), headers.filter(F.size("days") > 0), _SHEET)
-    return sheets.select(
-        F.array_max("days").alias("sheet_date"),
-        _cell("item_index").alias("item_index"),
-        _cell("so_mat_index").alias("so_mat_index"),
-        *[_cell(_PREFIX + date_text(day)).alias(LABEL_PREFIX + date_text(day)) for day in reversed(days)],
+
+    def promise(name: Column, at: Column) -> Column:
+        day, is_leftmost = label_date(name), F.array_position("names", name) == at + 1
+        return F.when(is_leftmost & day.isNotNull(), F.struct(day.alias("day"), at.alias("at")))
+
+    sheets = (
+        unpacked.filter("row_no = 0 OR row_no IS NULL")
+        .groupBy(*file_columns, "sheet_no", "sheet_name")
+        .agg(
+            F.max("reason").alias("reason"),
+            F.max("detail").alias("detail"),
+            F.first(header_names(), ignorenulls=True).alias("names"),
+        )
+        .withColumn("promises", F.sort_array(F.array_compact(F.transform("names", promise)), asc=False))
+        .withColumn("snapshot_date", F.when(F.array_contains("names", "item_index"), F.get("promises", 0)["day"]))
     )
+    is_last = F.col("sheet_no") == F.max("sheet_no").over(Window.partitionBy(file_columns[0], "snapshot_date"))
+    status = F.when(F.col("snapshot_date").isNull(), "skipped").when(is_last, "counts").otherwise("superseded")
+    return sheets.withColumn("status", status)
+
+
+def file_verdicts(sheets: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """One row per file, with the ``reason`` 'unreadable' or 'no_history_sheet' if it is rejected."""
+    reason = F.coalesce(F.max("reason"), F.when(F.count("snapshot_date") == 0, "no_history_sheet"))
+    return sheets.groupBy(*file_columns).agg(reason.alias("reason"), F.max("detail").alias("detail"))
 
 
-def _snapshot_date(name: Column) -> Column:
-    return F.when(name.startswith(_PREFIX), parse_date(F.substr(name, F.lit(len(_PREFIX) + 1))))
+def history_rows(unpacked: DataFrame, sheets: DataFrame, file_columns: Sequence[str]) -> HistoryImport:
+    """The rows of those of the described ``sheets`` that count, each with its file, sheet and ``row_no``."""
+
+    def cell(name: str) -> Column:
+        return F.get("cells", (F.array_position("names", name) - 1).cast("int")).alias(name)
+
+    def entry(promise: Column) -> Column:
+        text = F.get("cells", promise["at"])
+        return F.struct(promise["day"].alias("day"), text.alias("text"), is_token(text).alias("is_token"))
+
+    sheet = [file_columns[0], "sheet_no"]
+    counting = sheets.filter("status = 'counts'").select(*sheet, "names", "promises", "snapshot_date")
+    place = [*file_columns, "snapshot_date", "sheet_name", "row_no"]
+    body = skew_join(unpacked.filter("row_no > 0"), counting, sheet).select(
+        *place, "cells", cell("item_index"), cell("so_mat_index"), F.transform("promises", entry).alias("all")
+    )
+
+    good = F.filter("all", lambda entry: entry["is_token"])
+    bad = F.filter("all", lambda entry: entry["text"].isNotNull() & ~entry["is_token"])
+    newest, keyless = F.get("all", 0), F.col("item_index").isNull()
+    rows = body.filter(~keyless).select(
+        *place,
+        "item_index",
+        "so_mat_index",
+        F.when(newest["is_token"], newest["text"]).alias("token"),
+        F.array_join(F.transform(good, lambda entry: trail_entry(entry["day"], entry["text"])), ";").alias("trail"),
+        F.size(bad).alias("bad_cells"),
+    )
+    bad_columns = F.array_join(F.transform(bad["day"], snapshot_label), ",")
+    rejects = body.filter(keyless | (F.size(bad) > 0)).select(
+        *place,
+        "cells",
+        F.when(keyless, "no_item_index").otherwise("bad_token").alias("reason"),
+        F.when(keyless, "item_index").otherwise(bad_columns).alias("bad_columns"),
+    )
+    return HistoryImport(rows.withColumns(token_fields(F.col("token"))), rejects, source=body.drop(*file_columns))
 
 
-def _cell(name: str) -> Column:
-    return F.get("cells", (F.array_position("names", name) - 1).cast("int"))
+def read_history_workbooks(spark: SparkSession, path: str) -> HistoryImport:
+    """A history workbook, or a folder of them that share one history, ready for import. None may be unreadable."""
+    unpacked = computed_once(read_all_sheets(spark, path).drop("file_name", "kinds"))
+    found = history_rows(unpacked, describe_sheets(unpacked, ["path"]), ["path"])
+    return replace(found, rows=found.rows.drop("path", "sheet_name", "row_no"))

@@ -25,6 +25,7 @@ TABLES = {
     "history_sheets": schemas.HISTORY_SHEETS,
     "watchlist": schemas.WATCHLIST,
     "export_workbooks": schemas.WORKBOOKS,
+    "history_workbooks": schemas.HISTORY_WORKBOOKS,
     "sheet_rows": schemas.SHEET_ROWS,
 }
 
@@ -54,6 +55,8 @@ def stream_table(spark: SparkSession, path: str, declared: StructType, files_per
     source = Folder(spark, path)
     has_files = any(not name.startswith(("_", ".")) for name in source.names())
     reader = spark.readStream.schema(checked_schema(spark, path, declared) if has_files else declared)
+    # By default Spark skips files that are a week older than the newest, as moved or copied ones can be.
+    reader = reader.option("maxFileAge", "100000d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source.is_file():

@@ -51,6 +51,15 @@ class SheetLayout:
         """Where each required column is among a header's names, from 0."""
         return F.transform(self.required_names(), lambda wanted: (F.array_position(names, wanted) - 1).cast("int"))
 
+    def extra_places(self, names: Column) -> Column:
+        """A header's other names in order, each with the place ``at`` which it first occurs."""
+        others = F.sort_array(F.array_except(F.array_compact(names), self.required_names()))
+
+        def place(name: Column) -> Column:
+            return F.struct(name.alias("name"), (F.array_position(names, name) - 1).cast("int").alias("at"))
+
+        return F.transform(others, place)
+
     def cell_problem(self, name: Column, cell: Column) -> Column:
         """What keeps a cell under a named header from being typed, or null. Nothing is trimmed."""
         no_promise = (name == "confirmed_date") & (cell == NO_DATE)

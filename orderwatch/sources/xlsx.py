@@ -34,7 +34,7 @@ _ROWS = pa.schema(
         "sheet_name": pa.string(),
         "row_no": pa.int32(),
         "cells": pa.list_(pa.string()),
-        "is_text": pa.list_(pa.bool_()),
+        "kinds": pa.list_(pa.string()),
         "reason": pa.string(),
         "detail": pa.string(),
     }
@@ -48,7 +48,8 @@ _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 def unpack_sheets(files: DataFrame, sheets: Sequence[str] | slice = LAST_SHEET) -> DataFrame:
     """One row per sheet row of the XLSX files in ``content``, with the files' other columns.
 
-    ``row_no`` and positions in ``cells`` count from 0, and a formula gives its cached value. Each sheet
+    ``row_no`` and positions in ``cells`` count from 0, and a formula gives its cached value. A cell's entry
+    in ``kinds`` is 's' for text, 'n' for a number, 'b' for a flag, 'd' for a date or 'e' for an error. Each sheet
     ends with a row whose ``row_no`` is null. If its ``reason`` is set, to 'unreadable' or
     'missing_sheet', any rows before it are incomplete and must not be used.
 
@@ -86,13 +87,15 @@ def _file_rows(content: bytes, sheets: Sequence[str] | slice) -> Iterator[tuple]
         try:
             for row in _sheet_rows(archive, parts[name], strings):
                 yield tabs.index(name), name, *row, None, None
-            yield _last_row(name)
+            yield _last_row(name, sheet_no=tabs.index(name))
         except _DAMAGE as error:
-            yield _last_row(name, "unreadable", error)
+            yield _last_row(name, "unreadable", error, tabs.index(name))
 
 
-def _last_row(sheet_name: str | None, reason: str | None = None, error: Exception | None = None) -> tuple:
-    return None, sheet_name, None, None, None, reason, error and ascii(error)
+def _last_row(
+    sheet_name: str | None, reason: str | None = None, error: Exception | None = None, sheet_no: int | None = None
+) -> tuple:
+    return sheet_no, sheet_name, None, None, None, reason, error and ascii(error)
 
 
 def _sheet_parts_and_strings(archive: zipfile.ZipFile) -> tuple[dict[str, str], list[str]]:
@@ -142,8 +145,8 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
             if (value := _value(cell, namespace, strings)) is not None:
                 values[column_no] = value
         if values:
-            cells, is_text = zip(*(values.get(column_no, (None, None)) for column_no in range(max(values) + 1)))
-            yield row_no, cells, is_text
+            cells, kinds = zip(*(values.get(column_no, (None, None)) for column_no in range(max(values) + 1)))
+            yield row_no, cells, kinds
 
 
 def _column_no(letters: str) -> int:
@@ -155,17 +158,19 @@ def _column_no(letters: str) -> int:
     return number - 1
 
 
-def _value(cell: Element, namespace: str, strings: list[str]) -> tuple[str, bool] | None:
-    """A cell's value and whether it is text, or None if it holds none."""
+def _value(cell: Element, namespace: str, strings: list[str]) -> tuple[str, str] | None:
+    """A cell's value and kind, or None if it holds none."""
     kind, written = cell.get("t"), cell.findtext(f"{namespace}v")
     if kind == "inlineStr":
         inline = cell.find(f"{namespace}is")
-        return None if inline is None else (_text(inline), True)
+        return None if inline is None else (_text(inline), "s")
     if kind == "str" and written is not None:
-        return _unescape(written), True
+        return _unescape(written), "s"
     if not written:
         return None
-    return (strings[int(written)], True) if kind == "s" else (written, False)
+    if kind == "s":
+        return strings[int(written)], kind
+    return written, kind if kind in ("b", "d", "e") else "n"
 
 
 def _text(item: Element) -> str:

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this run of the application has made for its results, and that it alone may remove.
+_OWN_PATHS: set[str] = set()
+
 
 class Folder:
     """Lists a folder and reads or writes small text files in it, with the session's Hadoop settings."""
@@ -36,6 +39,16 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def mark_as_own(self) -> None:
+        """Note that this run has just made the folder."""
+        _OWN_PATHS.add(self.path)
+
+    def remove_if_own(self) -> None:
+        """Remove the folder if this run made it. Whatever an earlier run or anyone else made stays."""
+        if self.path in _OWN_PATHS:
+            _OWN_PATHS.discard(self.path)
+            self._files.delete(self._root, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._root, name))
         try:

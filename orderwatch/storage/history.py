@@ -6,10 +6,9 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.schemas import CHANGE_REPORT
 from orderwatch.storage.tables import Part, Table
 
 _DATE_FIELDS = ("snapshot_date", "export_date", "previous_snapshot_date")
@@ -62,8 +61,13 @@ def newest_before(snapshots: Iterable[Snapshot], day: date) -> Snapshot | None:
 class History:
     """A table of snapshots, partitioned by ``snapshot_date``. A missing table is an empty history."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, by="snapshot_date", schema=CHANGE_REPORT)
+    def __init__(self, table: Table) -> None:
+        self._table = table
+
+    @property
+    def imported_from(self) -> str | None:
+        """The fingerprint of the sheets that were imported."""
+        return self._table.facts.get("imported_from")
 
     @property
     def snapshots(self) -> list[Snapshot]:
@@ -79,12 +83,12 @@ class History:
         """The rows in use that runs wrote, without the imported ones."""
         return self.read(snapshot for snapshot in in_use(self.snapshots) if snapshot.export_date)
 
-    def add_imported(self, rows: DataFrame) -> None:
-        """Store snapshots that predate the runs. They never replace one that a run wrote."""
-        staged = self._table.stage_days(rows)
+    def set_imported(self, rows: DataFrame, source: str) -> None:
+        """Make these the snapshots that predate the runs. They never replace one that a run wrote."""
+        staged = self._table.stage_partitions(rows)
         imported = [Snapshot(part["folder"], date.fromisoformat(day)) for day, part in staged.items()]
-        names = {snapshot.name for snapshot in imported}
-        self._commit(imported + [snapshot for snapshot in self.snapshots if snapshot.name not in names])
+        runs = [snapshot for snapshot in self.snapshots if snapshot.export_date]
+        self._table.commit({snapshot.name: snapshot.to_part() for snapshot in imported + runs}, imported_from=source)
 
     def stage_run(
         self, rows: DataFrame, snapshot_date: date, export_date: date, inputs: str, previous: Snapshot | None

@@ -7,11 +7,13 @@ constant memory, straight to the shared file system.
 from __future__ import annotations
 
 import io
+import re
 import sys
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -37,12 +39,17 @@ _SHEET_NAMESPACE = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINK_NAMESPACE = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _CONTENT_TYPE = "application/vnd.openxmlformats"
 
+_EDITION = re.compile("edition-([0-9]{6,})")
+# Each sheet's escaped name, and its rendered rows with their numbers from 0.
+_Sheets = Iterator[tuple[str, Iterable[tuple[int, str]]]]
+
 
 class WorkbookShelf:
     """A set of spreadsheet files that is replaced as a whole.
 
     Each edition is a new numbered folder that counts once it holds ``_SUCCESS``. The current edition
-    therefore never mixes runs, and nothing in the folder that the caller named is ever deleted.
+    therefore never mixes runs. It removes the editions before it that the same run of the application wrote;
+    ``unused_folders`` lists the others.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -50,11 +57,14 @@ class WorkbookShelf:
 
     def current(self) -> str:
         """The folder of the newest complete edition."""
-        for edition in map(self._edition, reversed(self._editions())):
-            if edition.has("_SUCCESS"):
-                return edition.path
+        if complete := self._complete():
+            return complete[-1]
         raise FileNotFoundError(f"no workbooks have been written at {self._folder.path}")
 
+    def unused_folders(self) -> list[str]:
+        current = self._complete()[-1:]
+        return [edition.path for edition in map(self._edition, self._editions()) if edition.path not in current]
+
     def replace(
         self,
         rows: DataFrame,
@@ -67,19 +77,38 @@ class WorkbookShelf:
 
         Dates become yyyy.MM.dd or '#', numbers and flags keep their type, and text is never a formula.
         """
-        edition = self._edition(max(self._editions(), default=0) + 1)
-        edition.create()
-        uri = edition.arrow_uri()
-        header = self._spark.range(1).select(F.concat(*[_text_cell(F.lit(name)) for name in columns])).first()[0]
-        cells = F.concat(*[_cell(rows.schema[name]) for name in columns])
-        rendered = rows.select(file_name.alias("_file"), cells.alias("_cells"), *order)
+        header = self._spark.range(1).select(text_cells(F.lit(list(columns)))).first()[0]
+        rendered = rows.select(file_name.alias("_file"), typed_cells(rows, columns).alias("_cells"), *order)
         ordered = rendered.repartition("_file").sortWithinPartitions("_file", *order).select("_file", "_cells")
-        written = ordered.mapInArrow(lambda batches: _write_files(batches, uri, header, sheet_capacity), "file string")
+        self._publish(ordered, partial(_as_pages, header=header, capacity=sheet_capacity))
+
+    def replace_sheets(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Write rows of ``file_name``, ``sheet_no``, ``sheet_name``, ``row_no`` and rendered ``cells``.
+
+        Sheets without a number follow the others by name, and rows without one follow each other in ``order``.
+        A row without cells only makes sure that its sheet exists. A sheet with too many rows fails the job.
+        """
+        place = ["file_name", F.asc_nulls_last("sheet_no"), "sheet_name", "row_no", *order]
+        ordered = rows.repartition("file_name").sortWithinPartitions(*place)
+        name = F.replace(_escaped(F.col("sheet_name")), F.lit('"'), F.lit("&quot;"))
+        self._publish(ordered.select("file_name", name.alias("sheet_name"), "row_no", "cells"), _as_named_sheets)
+
+    def _publish(self, ordered: DataFrame, to_sheets: Callable[[Iterable[tuple]], _Sheets]) -> None:
+        earlier = self._editions()
+        edition = self._edition(max(earlier, default=0) + 1)
+        edition.create()
+        edition.mark_as_own()
+        written = ordered.mapInArrow(partial(_write_files, uri=edition.arrow_uri(), to_sheets=to_sheets), "file string")
         written.write.format("noop").mode("append").save()
         edition.add_text("_SUCCESS", "")
+        for number in earlier:
+            self._edition(number).remove_if_own()
+
+    def _complete(self) -> list[str]:
+        return [edition.path for edition in map(self._edition, self._editions()) if edition.has("_SUCCESS")]
 
     def _editions(self) -> list[int]:
-        return [int(name.removeprefix("edition-")) for name in self._folder.names() if name.startswith("edition-")]
+        return sorted(int(match[1]) for match in map(_EDITION.fullmatch, self._folder.names()) if match)
 
     def _edition(self, number: int) -> Folder:
         return Folder(self._spark, f"{self._folder.path}/edition-{number:06d}")
@@ -91,6 +120,26 @@ def safe_file_name(text: Column) -> Column:
     return F.concat_ws("_", stem, F.substring(F.sha2(text, 256), 1, 16))
 
 
+def typed_cells(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Columns as rendered cells."""
+    return F.concat(*[_cell(rows.schema[name]) for name in columns])
+
+
+def text_cells(texts: Column) -> Column:
+    """An array of texts as rendered cells, with null for a blank one."""
+    return F.array_join(F.transform(texts, lambda text: _inline_text(_escaped(text))), "", "<c/>")
+
+
+def unpacked_cells() -> Column:
+    """The ``cells`` of an unpacked sheet row, rendered with the values and ``kinds`` that they were read with."""
+
+    def cell(value: Column, kind: Column) -> Column:
+        other = F.concat(F.lit('<c t="'), kind, F.lit('"><v>'), _escaped(value), F.lit("</v></c>"))
+        return F.when(kind == "s", _inline_text(_escaped(value))).otherwise(other)
+
+    return F.array_join(F.zip_with("cells", "kinds", cell), "", "<c/>")
+
+
 def _cell(field: StructField) -> Column:
     value = named(field.name)
     if isinstance(field.dataType, DateType):
@@ -100,11 +149,11 @@ def _cell(field: StructField) -> Column:
     elif isinstance(field.dataType, NumericType):
         cell = F.concat(F.lit("<c><v>"), value.cast("string"), F.lit("</v></c>"))
     else:
-        cell = _text_cell(value.cast("string"))
+        cell = _inline_text(_escaped(value.cast("string")))
     return F.coalesce(cell, F.lit("<c/>"))
 
 
-def _text_cell(text: Column) -> Column:
+def _escaped(text: Column) -> Column:
     def encoded(piece: Column) -> Column:
         return F.when(piece.rlike(_UNWRITABLE), F.format_string("_x%04X_", F.ascii(piece))).otherwise(piece)
 
@@ -112,39 +161,57 @@ def _text_cell(text: Column) -> Column:
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
     pieces = F.transform(F.split(escaped, f"(?={_UNWRITABLE})|(?<={_UNWRITABLE})"), encoded)
-    return _inline_text(F.when(text.rlike(_UNWRITABLE), F.array_join(pieces, "")).otherwise(escaped))
+    return F.when(text.rlike(_UNWRITABLE), F.array_join(pieces, "")).otherwise(escaped)
 
 
 def _inline_text(escaped: Column) -> Column:
     return F.concat(F.lit('<c t="inlineStr"><is><t xml:space="preserve">'), escaped, F.lit("</t></is></c>"))
 
 
-def _write_files(batches: Iterable[pa.RecordBatch], uri: str, header: str, capacity: int) -> Iterator[pa.RecordBatch]:
+def _as_pages(rows: Iterable[tuple], header: str, capacity: int) -> _Sheets:
+    for page, numbered in groupby(enumerate(rows), key=lambda row: row[0] // capacity):
+        yield f"Sheet{page + 1}", enumerate(chain([header], (cells for _, (_, cells) in numbered)))
+
+
+def _as_named_sheets(rows: Iterable[tuple]) -> _Sheets:
+    for name, own in groupby(rows, key=itemgetter(1)):
+        filled = enumerate((row_no, cells) for *_, row_no, cells in own if cells is not None)
+        yield name, ((place if row_no is None else row_no, cells) for place, (row_no, cells) in filled)
+
+
+def _write_files(
+    batches: Iterable[pa.RecordBatch], uri: str, to_sheets: Callable[[Iterable[tuple]], _Sheets]
+) -> Iterator[pa.RecordBatch]:
     files, folder = FileSystem.from_uri(uri)
-    rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist()))
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for name, file_rows in groupby(rows, key=itemgetter(0)):
         # A lost or repeated task attempt must not leave half a file under the final name.
         draft = f"{folder}/.{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as stream:
-            _write_workbook(stream, header, map(itemgetter(1), file_rows), capacity)
+            _write_workbook(stream, to_sheets(file_rows))
         files.move(draft, f"{folder}/{name}")
         yield pa.record_batch({"file": [name]})
 
 
-def _write_workbook(stream: BinaryIO, header: str, rows: Iterable[str], capacity: int) -> None:
+def _write_workbook(stream: BinaryIO, sheets: _Sheets) -> None:
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
-        sheets = []
-        for number, sheet_rows in groupby(enumerate(rows), key=lambda row: row[0] // capacity + 1):
-            sheets.append(number)
-            with io.TextIOWrapper(archive.open(f"xl/worksheets/sheet{number}.xml", "w"), "utf-8", newline="") as sheet:
-                sheet.write(f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData><row r="1">{header}</row>')
-                sheet.writelines(f'<row r="{position % capacity + 2}">{cells}</row>' for position, cells in sheet_rows)
+        names = {}
+        for number, (name, rows) in enumerate(sheets, start=1):
+            names[number] = name
+            # A sheet's size isn't known in advance, and may exceed what a plain ZIP entry can hold.
+            entry = archive.open(f"xl/worksheets/sheet{number}.xml", "w", force_zip64=True)
+            with io.TextIOWrapper(entry, "utf-8", newline="") as sheet:
+                sheet.write(f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>')
+                for row_no, cells in rows:
+                    if row_no > SHEET_CAPACITY:
+                        raise ValueError(f"sheet {name} has more rows than a spreadsheet can hold")
+                    sheet.write(f'<row r="{row_no + 1}">{cells}</row>')
                 sheet.write("</sheetData></worksheet>")
-        for part, text in _index_parts(sheets).items():
+        for part, text in _index_parts(names).items():
             archive.writestr(part, text)
 
 
-def _index_parts(sheets: list[int]) -> dict[str, str]:
+def _index_parts(sheets: dict[int, str]) -> dict[str, str]:
     """The parts of the archive that tell a spreadsheet program where the sheets are."""
 
     def links(kind: str, targets: list[str]) -> str:
@@ -155,7 +222,7 @@ def _index_parts(sheets: list[int]) -> dict[str, str]:
         return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{entries}</Relationships>'
 
     paths = [f"worksheets/sheet{number}.xml" for number in sheets]
-    tabs = "".join(f'<sheet name="Sheet{number}" sheetId="{number}" r:id="rId{number}"/>' for number in sheets)
+    tabs = "".join(f'<sheet name="{sheets[number]}" sheetId="{number}" r:id="rId{number}"/>' for number in sheets)
     kinds = "".join(
         f'<Override PartName="/xl/{path}" ContentType="{_CONTENT_TYPE}-officedocument.spreadsheetml.{kind}+xml"/>'
         for path, kind in {"workbook.xml": "sheet.main", **dict.fromkeys(paths, "worksheet")}.items()

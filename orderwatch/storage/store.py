@@ -2,41 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from orderwatch.schemas import CHANGE_REPORT
+from orderwatch.storage.folders import Folder
 from orderwatch.storage.formats import PARQUET, FileFormat
 from orderwatch.storage.history import History
 from orderwatch.storage.scratch import Scratch
-from orderwatch.storage.tables import KeyedTable, Table
+from orderwatch.storage.spreadsheets import WorkbookShelf
+from orderwatch.storage.tables import Table
 
 
 @dataclass(frozen=True)
 class Store:
-    """Opens the tables under one path by name."""
+    """Opens the tables under one path by name. With ``keep_replaced``, earlier states of them stay readable."""
 
     spark: SparkSession
     path: str
+    keep_replaced: bool = False
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Store:
+    def temporary(cls, spark: SparkSession, keep_replaced: bool = False) -> Store:
         """A new store in the shared checkpoint folder that lasts as long as the application."""
-        return cls(spark, Scratch(spark).path)
+        return cls(spark, Scratch(spark).path, keep_replaced)
 
     def location(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def table(self, name: str, file_format: FileFormat = PARQUET) -> Table:
-        return Table(self.spark, self.location(name), file_format=file_format)
+    def table(
+        self, name: str, file_format: FileFormat = PARQUET, by: str | None = None, schema: StructType | None = None
+    ) -> Table:
+        return Table(self.spark, self.location(name), by, file_format, schema, self.keep_replaced)
 
     def by_export(self, name: str, file_format: FileFormat = PARQUET, schema: StructType | None = None) -> Table:
-        return Table(self.spark, self.location(name), by="export_date", file_format=file_format, schema=schema)
-
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.location(name), keys)
+        return self.table(name, file_format, "export_date", schema)
 
     def history(self) -> History:
-        return History(self.spark, self.location("history"))
+        return History(self.table("history", by="snapshot_date", schema=CHANGE_REPORT))
+
+    def shelf(self, name: str) -> WorkbookShelf:
+        return WorkbookShelf(self.spark, self.location(name))
+
+    def unused_folders(self) -> Iterator[str]:
+        """What all tables and shelves no longer use, and may be expired while no job is running."""
+        quarantine = [f"quarantine/{name}" for name in Folder(self.spark, self.location("quarantine")).names()]
+        for name in Folder(self.spark, self.path).names() + quarantine:
+            yield from self.table(name).unused_folders()
+            yield from self.shelf(name).unused_folders()

@@ -7,7 +7,8 @@ which folders are in use::
     <table>/_index/00000007.json
     <table>/write=<id>/export_date=2024-01-05/part-*.parquet
 
-Nothing is ever deleted; ``unused_folders`` lists what may be expired. One job writes a table at a time.
+A replaced part is then removed if the same run of the application wrote it. Those of earlier runs are never
+removed; ``unused_folders`` lists them for expiry. One job writes a table at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,15 +27,19 @@ from orderwatch.storage.folders import Folder
 from orderwatch.storage.formats import FORMATS, PARQUET, FileFormat, no_rows
 
 Part = dict[str, Any]
+PartName = str | date | int
 
 
 class Table:
     """Named parts, each a ``folder`` of files plus whatever facts its job records with it.
 
+    ``facts`` are what the job has recorded about the table as a whole.
+
     Args:
-        by: A date column to partition the files by.
+        by: A column of few values, usually a date, to partition the files by.
         file_format: The format of new parts. Each part notes its own, so readers needn't know it.
         schema: The columns of the table before its first write. Without it, reading a missing table fails.
+        keep_replaced: Leave all replaced parts in place, for readers of an earlier state.
     """
 
     def __init__(
@@ -44,16 +49,18 @@ class Table:
         by: str | None = None,
         file_format: FileFormat = PARQUET,
         schema: StructType | None = None,
+        keep_replaced: bool = False,
     ) -> None:
         self.spark, self.path, self._by, self._format = spark, path.rstrip("/"), by, file_format
         self._index = Folder(spark, f"{self.path}/_index")
-        self._version = 0
+        self._version, self._keep_replaced = 0, keep_replaced
         self.parts: dict[str, Part] = {}
+        self.facts: dict[str, Any] = {}
         self._schema = schema or StructType()
         versions = [name for name in self._index.names() if name.endswith(".json")]
         if versions:
             index = json.loads(self._index.read_text(versions[-1]))
-            self._version, self.parts = index["version"], index["parts"]
+            self._version, self.parts, self.facts = index["version"], index["parts"], index.get("facts", {})
             self._schema = StructType.fromJson(index["schema"])
 
     @property
@@ -65,12 +72,18 @@ class Table:
         """The days of a table whose parts are days, in order."""
         return sorted(map(date.fromisoformat, self.parts))
 
-    def read(self, names: Iterable[str | date] | None = None) -> DataFrame:
-        """The rows of the named parts, or of all."""
-        return self.read_parts(self.parts.values() if names is None else [self.parts[str(name)] for name in names])
+    @property
+    def filled_days(self) -> list[date]:
+        """Those of the ``days`` that have rows."""
+        return [day for day in self.days if self.parts[str(day)]["folder"]]
+
+    def read(self, names: Iterable[PartName] | None = None) -> DataFrame:
+        """The rows of all parts, or of those of the named ones that exist."""
+        wanted = self.parts if names is None else set(map(str, names))
+        return self.read_parts(part for name, part in self.parts.items() if name in wanted)
 
     def read_parts(self, parts: Iterable[Part]) -> DataFrame:
-        """The rows of the given parts, whether or not they are still in use."""
+        """The rows of the given parts, which may be staged or kept ones too."""
         if not self._schema.fields:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         filled = [part for part in parts if part["folder"]]
@@ -80,23 +93,23 @@ class Table:
         reader = FORMATS[file_format].reader(self.spark).schema(self._schema).option("basePath", self.path)
         return reader.load([f"{self.path}/{part['folder']}" for part in filled]).to(self._schema)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, **facts: Any) -> None:
         """Replace the whole table, even with no rows."""
         self._schema = StructType()
-        self.commit(self.stage_days(rows) if self._by else {"all": self.stage(rows)})
+        self.commit(self.stage_partitions(rows) if self._by else {"all": self.stage(rows)}, **facts)
 
-    def put(self, name: str | date, rows: DataFrame | None, inputs: str | None = None) -> None:
+    def put(self, name: PartName, rows: DataFrame | None, inputs: str | None = None) -> None:
         """Add a part or replace the one of that name, noting a fingerprint of the ``inputs`` behind it."""
         part = {"folder": None} if rows is None else self.stage(rows)
         self.commit({**self.parts, str(name): {**part, "inputs": inputs}})
 
-    def rests_on(self, name: str | date, inputs: str) -> bool:
+    def rests_on(self, name: PartName, inputs: str) -> bool:
         """Whether a part is stored and was made from these inputs, so that it needn't be made again."""
         return self.parts.get(str(name), {}).get("inputs") == inputs
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Replace the given days, also those for which there are no rows now, and keep all others."""
-        self.commit({**self.parts, **self.stage_days(rows, days)})
+    def replace_partitions(self, rows: DataFrame, names: Iterable[PartName], **facts: Any) -> None:
+        """Replace the named partitions, also those for which there are no rows now, and keep all others."""
+        self.commit({**self.parts, **self.stage_partitions(rows, names)}, **facts)
 
     def keep_days(self, days: Iterable[date]) -> None:
         """Take all other days out of the table."""
@@ -108,76 +121,91 @@ class Table:
         """Write a part that no reader sees until it is committed."""
         folder = f"write=w{uuid.uuid4().hex}"
         self._format.writer(rows).save(f"{self.path}/{folder}", partitionBy=self._by)
+        self._folder(folder).mark_as_own()
         written = rows.schema.toNullable()
         self._schema = StructType(written.fields + [old for old in self._schema if old.name not in written.names])
         return {"folder": folder, "format": self._format.name}
 
-    def stage_days(self, rows: DataFrame, days: Iterable[date] = ()) -> dict[str, Part]:
-        """Stage one part per day in a single job. Those of ``days`` that have no rows get an empty part."""
+    def stage_partitions(self, rows: DataFrame, names: Iterable[PartName] = ()) -> dict[str, Part]:
+        """Stage one part per partition in a single job. Those of ``names`` that have no rows get an empty part."""
         staged = self.stage(rows)
-        folder = staged["folder"]
-        parts: dict[str, Part] = {str(day): {"folder": None} for day in days}
-        for name in Folder(self.spark, f"{self.path}/{folder}").names():
-            if name.startswith(f"{self._by}="):
-                parts[name.partition("=")[2]] = staged | {"folder": f"{folder}/{name}"}
+        parts: dict[str, Part] = {str(name): {"folder": None} for name in names}
+        for folder in self._partitions(staged["folder"]):
+            self._folder(folder).mark_as_own()
+            parts[folder.rpartition("=")[2]] = staged | {"folder": folder}
+        self._remove_if_empty(staged["folder"])
         return parts
 
-    def commit(self, parts: Mapping[str, Part]) -> None:
-        """Make exactly these parts the table's content."""
-        version = self._version + 1
-        index = {"version": version, "parts": dict(parts), "schema": self._schema.jsonValue()}
-        self._index.add_text(f"{version:08d}.json", json.dumps(index))
-        self._version, self.parts = version, index["parts"]
+    def commit(self, parts: Mapping[str, Part], **facts: Any) -> None:
+        """Make exactly these parts the table's content, and record further facts with the same step."""
+        version, before = self._version + 1, self._used()
+        index = {"version": version, "parts": dict(parts), "facts": self.facts | facts}
+        self._index.add_text(f"{version:08d}.json", json.dumps(index | {"schema": self._schema.jsonValue()}))
+        self._version, self.parts, self.facts = version, index["parts"], index["facts"]
+        if not self._keep_replaced:
+            for folder in before - self._used():
+                self._folder(folder).remove_if_own()
+                self._remove_if_empty(folder.partition("/")[0])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may be expired while no job is running."""
-        used = {part["folder"].split("/")[0] for part in self.parts.values() if part["folder"]}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
+        used, unused = self._used(), []
+        for write in Folder(self.spark, self.path).names():
+            if write.startswith("write=") and write not in used:
+                partitions = set(self._partitions(write))
+                unused += sorted(partitions - used) if partitions & used else [write]
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _used(self) -> set[str]:
+        return {part["folder"] for part in self.parts.values() if part["folder"]}
+
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def _partitions(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder(write).names() if "=" in name]
+
+    def _remove_if_empty(self, write: str) -> None:
+        if not self._partitions(write):
+            self._folder(write).remove_if_own()
 
 
 class KeyedTable:
     """A table with one row per key, changed in numbered steps that write only the rows they touch.
 
-    Readers take each key's row from its newest step. The steps are folded into one when ``max_steps``
+    Readers take each key's row from its newest step. The older steps are folded into one when ``max_steps``
     have piled up, so no key is ever stored more often than that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_steps: int = 8) -> None:
-        self._table, self.keys, self._max_steps = Table(spark, path), list(keys), max_steps
+    def __init__(self, table: Table, keys: Sequence[str], max_steps: int = 8) -> None:
+        self.table, self._keys, self._max_steps = table, list(keys), max_steps
 
     @property
-    def last_step(self) -> int | None:
-        return max(map(int, self._table.parts), default=None)
-
-    @property
-    def exists(self) -> bool:
-        return self._table.exists
-
-    def has_step(self, step: int) -> bool:
-        return self.exists and step <= self.last_step
-
-    def read(self) -> DataFrame:
-        rows = self._table.read()
-        if len(self._table.parts) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_step"))
+    def steps(self) -> list[int]:
+        return sorted(map(int, self.table.parts))
+
+    def read(self, steps: Sequence[int] | None = None) -> DataFrame:
+        """The rows as all steps, or the given first ones, left them."""
+        rows = self.table.read(steps)
+        if len(self.table.parts) > 1:
+            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_step"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1")
-        return rows.filter("NOT _removed").drop("_age", "_step", "_removed")
+        return rows.drop("_age", "_step")
 
-    def last_changes(self) -> DataFrame:
-        """The rows that the newest step inserted or updated."""
-        return self._table.read([str(self.last_step)]).filter("NOT _removed").drop("_step", "_removed")
-
-    def upsert(self, step: int, rows: DataFrame, remove_if: Column | None = None) -> None:
-        """Insert, update or remove rows, one per key. A step that is already stored changes nothing."""
-        if self.has_step(step):
+    def upsert(self, step: int, rows: DataFrame, **facts: Any) -> None:
+        """Insert or update rows, one per key. A step that is already stored changes nothing."""
+        if step <= max(self.steps, default=-1):
             return
-        if len(self._table.parts) >= self._max_steps:
-            folded = self._table.stage(_in_step(self.read(), self.last_step))
-            self._table.commit({str(self.last_step): folded})
-        self._table.put(str(step), _in_step(rows, step, remove_if))
-
-
-def _in_step(rows: DataFrame, step: int, remove_if: Column | None = None) -> DataFrame:
-    removed = F.lit(False) if remove_if is None else remove_if
-    return rows.withColumns({"_step": F.lit(step).cast("bigint"), "_removed": removed})
+        self.table.commit({**self.table.parts, **self._staged(step, rows)}, **facts)
+        if len(self.steps) >= self._max_steps:
+            older = self.steps[: self._max_steps // 2 + 1]
+            newer = {name: part for name, part in self.table.parts.items() if int(name) not in older}
+            self.table.commit({**self._staged(older[-1], self.read(older)), **newer})
+
+    def undo_from(self, step: int) -> None:
+        """Take back every step with this number or a greater one."""
+        if step <= max(self.steps, default=-1):
+            self.table.commit({name: part for name, part in self.table.parts.items() if int(name) < step})
+
+    def _staged(self, step: int, rows: DataFrame) -> dict[str, Part]:
+        return {str(step): self.table.stage(rows.withColumn("_step", F.lit(step).cast("bigint")))}

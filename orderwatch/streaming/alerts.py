@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderwatch.operators.cleaning import clean_lines, complete_rows
+from orderwatch.operators.clocks import distinct_days
 from orderwatch.operators.confirmations import is_confirmed
 from orderwatch.operators.focus import is_waiting_for_goods
+from orderwatch.operators.partitioning import skew_join
 from orderwatch.operators.timeline import item_history
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.store import Store
-from orderwatch.streaming.batches import checkpointed, for_each_batch
+from orderwatch.streaming.batches import for_each_batch, merge_batch
 
 _LINE_COLUMNS = ("export_date", "item_index", "material", "requested_date", "confirmed_date", "confirmed_quantity")
+_STOCK_COLUMNS = ("export_date", "material", "total_stock")
 
 
 def availability_alerts(store: Store) -> DataFrame:
-    return store.spark.read.parquet(store.location("availability_alerts"))
+    return store.by_export("availability_alerts").read()
 
 
 def start_availability_alerts(
@@ -28,76 +33,70 @@ def start_availability_alerts(
     store: Store,
     rules: Rules = DEFAULT_RULES,
     max_hours_apart: int = 14 * 24,
-    salts: int = 8,
-    open_days: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append to ``availability_alerts`` once an undelivered overdue line and stock for it have both arrived.
+    """Add to ``availability_alerts``, once, when an undelivered overdue line and stock for it have both arrived.
 
-    Either stream may be first, and in any order. Only the few lines that qualify, and stock above zero,
-    enter the join's state.
+    Either stream may be first, in any order and however late. The few lines that qualify, and stock above
+    zero, wait in a table by export, of which a batch opens only its own exports.
 
     Args:
         max_hours_apart: A line and a stock row received further apart than this raise nothing.
-        salts: The lines of a material are spread over this many state partitions, each of which gets
-            a copy of its stock rows. Fixed once the job has a checkpoint.
-        open_days: Bounds the state by forgetting exports that lie this many days behind the newest one.
-            Their further rows are then ignored. By default no row ever is.
     """
     waiting = clean_lines(lines, rules).filter((F.col("delivery_quantity") == 0) & is_waiting_for_goods(rules))
-    waiting = waiting.select(*_LINE_COLUMNS, F.col("received_at").alias("line_time"))
-    waiting = waiting.withColumn("salt", F.pmod(F.hash(*waiting.columns), salts))
     available = complete_rows(stock).filter(F.col("total_stock") > 0)
-    available = available.select(
-        "export_date",
-        "material",
-        "total_stock",
-        F.col("received_at").alias("stock_time"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
+    halves = waiting.select(*_LINE_COLUMNS, F.col("received_at").alias("line_time")).unionByName(
+        available.select(*_STOCK_COLUMNS, F.col("received_at").alias("stock_time")), allowMissingColumns=True
     )
-    microseconds_apart = F.abs(F.timestamp_diff("MICROSECOND", "line_time", "stock_time"))
-    waiting, available = (_timed_by_export(side, open_days) for side in (waiting, available))
-    pairs = waiting.join(available, ["export_time", "export_date", "material", "salt"])
-    close = pairs.filter(microseconds_apart <= max_hours_apart * 3_600_000_000)
-    alerts = close.select("export_time", *_LINE_COLUMNS, "total_stock").dropDuplicates().drop("export_time")
-    writer = checkpointed(alerts, store, "availability_alerts", every)
-    return writer.start(store.location("availability_alerts"), format="parquet")
+    is_close = F.abs(F.timestamp_diff("MICROSECOND", "line_time", "stock_time")) <= max_hours_apart * 3_600_000_000
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        batch, arrived = computed_once(batch), store.by_export("alert_halves")
+        days = distinct_days(batch)
+        merge_batch(arrived, batch_no, batch, days, lambda rows: rows.distinct())
+        overdue = arrived.read(days).select(*_LINE_COLUMNS, "line_time").dropna(subset="line_time")
+        levels = arrived.read(days).select(*_STOCK_COLUMNS, "stock_time").dropna(subset="stock_time")
+        pairs = skew_join(overdue, levels, ["export_date", "material"]).filter(is_close)
+        alerts = pairs.select(*_LINE_COLUMNS, "total_stock").distinct()
+        store.by_export("availability_alerts").replace_partitions(alerts, days)
+
+    return for_each_batch(halves, update, store, "availability_alerts", every)
 
 
 def slip_alerts(store: Store) -> DataFrame:
-    return store.table("slip_alerts").read()
+    return store.by_export("slip_alerts").read()
 
 
 def start_slip_alerts(
     lines: DataFrame, store: Store, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Append to ``slip_alerts`` whenever an item's promised completion date moves later.
+    """Add to ``slip_alerts`` whenever an item's promised completion date moves later.
 
-    An export must arrive whole in one batch, and exports oldest first. Each item's last promise and
-    number of slips are kept in a table, however many exports lack the item in between.
+    Every export's promises are kept, so an item is remembered however many exports lack it. A batch only
+    reads the earlier ones. Late lines correct the alerts of their export and of those after it.
     """
 
-    def update(batch: DataFrame, batch_no: int) -> None:
-        remembered = store.keyed("last_promises", ["item_index"])
-        if remembered.has_step(batch_no):
-            return
-        dated = clean_lines(batch, rules).filter(is_confirmed())
-        promises = dated.groupBy("item_index", "export_date").agg(
-            F.max("confirmed_date").alias("confirmed_date"), F.lit(0).alias("slip_number")
-        )
-        if remembered.exists:
-            promises = computed_once(promises)
-            promises = promises.unionByName(remembered.read().join(promises, "item_index", "left_semi"))
-        moves = computed_once(_moves(promises))
-        store.table("slip_alerts").put(str(batch_no), moves.filter("slip_days > 0").drop("is_last"))
-        remembered.upsert(batch_no, moves.filter("is_last").select(promises.columns))
+    def update(batch: DataFrame, _batch_no: int) -> None:
+        stored = store.by_export("item_promises")
+        promises = computed_once(_latest_promises(clean_lines(batch, rules).filter(is_confirmed())))
+        arrived = distinct_days(promises)
+        days = sorted({*arrived, *(day for day in stored.days if day >= min(arrived, default=date.max))})
+        if stored.exists:
+            promises = _latest_promises(promises.unionByName(stored.read(days)))
+            earlier = stored.read(set(stored.days) - set(days)).join(promises, "item_index", "left_semi")
+            last = earlier.groupBy("item_index").agg(*[F.max_by(name, "export_date") for name in promises.columns[1:]])
+            promises = promises.union(last)
+        moves = computed_once(_moves(promises).filter(F.col("export_date").isin(days)))
+        store.by_export("slip_alerts").replace_partitions(moves.filter("slip_days > 0"), days)
+        stored.replace_partitions(moves.select(promises.columns), days)
 
     return for_each_batch(lines, update, store, "slip_alerts", every)
 
 
-def _timed_by_export(rows: DataFrame, open_days: int | None) -> DataFrame:
-    timed = rows.withColumn("export_time", F.timestamp_seconds(F.unix_date("export_date").cast("bigint") * 86_400))
-    return timed if open_days is None else timed.withWatermark("export_time", f"{open_days} days")
+def _latest_promises(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("item_index", "export_date").agg(
+        F.max("confirmed_date").alias("confirmed_date"), F.lit(0).alias("slip_number")
+    )
 
 
 def _moves(promises: DataFrame) -> DataFrame:
@@ -111,7 +110,6 @@ def _moves(promises: DataFrame) -> DataFrame:
         "confirmed_date",
         F.datediff("confirmed_date", previous_date).alias("slip_days"),
         "slip_number",
-        F.lead("export_date").over(item_history()).isNull().alias("is_last"),
     )
     slips = F.sum(F.when(F.col("slip_days") > 0, 1).otherwise(F.col("slip_number"))).over(item_history())
     return moves.withColumn("slip_number", slips.cast("int"))

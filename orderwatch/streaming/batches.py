@@ -1,25 +1,37 @@
-"""Start streams with their checkpoint in the job's store."""
+"""Start streams with their checkpoint in the job's store, and apply their batches to partitioned tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from orderwatch.storage.store import Store
-
-
-def checkpointed(stream: DataFrame, store: Store, name: str, every: str | None) -> DataStreamWriter:
-    """A writer that looks for new input ``every`` so often, such as '5 minutes'.
-
-    Without an interval, it handles what has arrived and stops.
-    """
-    writer = stream.writeStream.option("checkpointLocation", store.location(f"checkpoints/{name}"))
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+from orderwatch.storage.tables import PartName, Table
 
 
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], store: Store, name: str, every: str | None
 ) -> StreamingQuery:
-    return checkpointed(stream, store, name, every).outputMode("update").foreachBatch(apply).start()
+    """Look for new input ``every`` so often, such as '5 minutes'. Without that, handle what has arrived and stop."""
+    writer = stream.writeStream.option("checkpointLocation", store.location(f"checkpoints/{name}"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.outputMode("update").foreachBatch(apply).start()
+
+
+def merge_batch(
+    table: Table,
+    batch_no: int,
+    arrived: DataFrame,
+    partitions: Sequence[PartName],
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Add a batch's rows to the partitions they fall in, and leave all others closed. A repeated batch adds nothing.
+
+    Where rows are stored already, ``combine`` gets them together with the new ones and returns those to keep.
+    """
+    if batch_no > table.facts.get("batch_no", -1):
+        if any(str(name) in table.parts for name in partitions):
+            arrived = combine(arrived.unionByName(table.read(partitions)))
+        table.replace_partitions(arrived, partitions, batch_no=batch_no)

@@ -7,6 +7,7 @@ when it was made.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderwatch.functions.dates import NO_DATE
 from orderwatch.operators.cleaning import is_complete
+from orderwatch.operators.clocks import distinct_days
 from orderwatch.operators.items import REPORT_COLUMNS, is_reported, merge_rollups
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.loading import quarantine_rows
@@ -22,8 +24,8 @@ from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.session import side_by_side
 from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.store import Store
-from orderwatch.storage.tables import KeyedTable
-from orderwatch.streaming.batches import for_each_batch
+from orderwatch.storage.tables import Table
+from orderwatch.streaming.batches import for_each_batch, merge_batch
 
 _ITEM = ["export_date", "item_index"]
 _HOUR = ["export_date", "received_date", "received_hour"]
@@ -39,21 +41,26 @@ def start_tracking(
 ) -> StreamingQuery:
     """Match each arriving export against the store's history and add it.
 
-    An export must arrive whole in one batch, and exports oldest first; several may come together. The
-    state is the history itself, which knows the runs it holds, so a repeated batch redoes none.
+    A snapshot always comes from all the lines of its export, so arrived lines are kept. Late ones, or a late
+    export, redo the runs from that export on. The history knows its runs, so a repeated batch redoes none.
     """
 
-    def track(batch: DataFrame, _batch_no: int) -> None:
-        backlog = _backlog_of(batch, read_stock(), rules)
+    def track(batch: DataFrame, batch_no: int) -> None:
+        arrived, days = store.by_export("arrived_lines"), distinct_days(batch)
+        merge_batch(arrived, batch_no, batch, days)
+        outdated = [day for day in arrived.days if day >= min(days, default=date.max)]
+        backlog = _backlog_of(arrived.read(outdated), read_stock(), rules)
         side_by_side(
-            store.spark, lambda: backfill(backlog, watchlist, store.history()), lambda: quarantine_rows(backlog, store)
+            store.spark,
+            lambda: backfill(backlog, watchlist, store.history()),
+            lambda: quarantine_rows(backlog, store, days),
         )
 
     return for_each_batch(lines, track, store, "tracking", every)
 
 
-def live_report(store: Store) -> KeyedTable:
-    return store.keyed("live_report", _ITEM)
+def live_report(store: Store) -> Table:
+    return store.by_export("live_report")
 
 
 def start_live_report(
@@ -66,31 +73,20 @@ def start_live_report(
     """Keep ``live_report``, the unconfirmed report, right while lines trickle in, in any order.
 
     No line is too late, so every item's totals must be kept. They lie in a table rather than in
-    executor memory, and a batch rewrites only the items it touches.
+    executor memory, and a batch rewrites only the exports it touches.
     """
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        totals, report = store.keyed("live_items", _ITEM), live_report(store)
-        backlog = _backlog_of(batch, read_stock(), rules)
-        in_batch = F.col("export_date").isin(backlog.raw_days)
-        items = backlog.items
-        if totals.exists and not totals.has_step(batch_no):
-            items = computed_once(items)
-            items = merge_rollups(items.unionByName(totals.read().filter(in_batch).join(items, _ITEM, "left_semi")))
-        totals.upsert(batch_no, items)
-
-        touched = totals.last_changes().select(*_ITEM, *REPORT_COLUMNS)
-        changes = touched.filter(is_reported(rules))
-        if report.exists:
-            withdrawn = touched.filter(~is_reported(rules)).join(report.read().filter(in_batch), _ITEM, "left_semi")
-            changes = changes.unionByName(withdrawn)
-        report.upsert(batch_no, changes, remove_if=~is_reported(rules))
+        totals, backlog = store.by_export("live_items"), _backlog_of(batch, read_stock(), rules)
+        merge_batch(totals, batch_no, backlog.items, backlog.raw_days, merge_rollups)
+        reported = totals.read(backlog.raw_days).filter(is_reported(rules))
+        live_report(store).replace_partitions(reported.select(*_ITEM, *REPORT_COLUMNS), backlog.raw_days)
 
     return for_each_batch(lines, update, store, "live_report", every)
 
 
-def arrival_counts(store: Store) -> KeyedTable:
-    return store.keyed("arrival_counts", _HOUR)
+def arrival_counts(store: Store) -> Table:
+    return store.by_export("arrival_counts")
 
 
 def start_arrival_monitor(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -112,7 +108,12 @@ def start_arrival_monitor(lines: DataFrame, store: Store, every: str | None = No
 
     def update(changed: DataFrame, batch_no: int) -> None:
         # Spark saves the aggregate's state only when the batch is read, so even a repeated one must be.
-        arrival_counts(store).upsert(batch_no, computed_once(changed))
+        changed = computed_once(changed)
+        merge_batch(arrival_counts(store), batch_no, changed, distinct_days(changed), newest)
+
+    def newest(hours: DataFrame) -> DataFrame:
+        """Counts only grow."""
+        return hours.groupBy(_HOUR).agg(*[F.max(name).alias(name) for name in hours.drop(*_HOUR).columns])
 
     return for_each_batch(counts, update, store, "arrival_counts", every)
 

@@ -54,7 +54,7 @@ def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's latest known stock level."""
     store = Store.temporary(spark)
     stock.start_latest_stock(DataFolder(spark, data_dir).stream("stock"), store).awaitTermination()
-    return stock.latest_stock(store).read()
+    return stock.latest_stock(store)
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,35 +6,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderwatch.operators.book import stock_levels
 from orderwatch.operators.cleaning import complete_rows
 from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.store import Store
-from orderwatch.storage.tables import KeyedTable
-from orderwatch.streaming.batches import for_each_batch
+from orderwatch.streaming.batches import for_each_batch, merge_batch
 
+_BUCKETS = 16
 
-def latest_stock(store: Store) -> KeyedTable:
-    return store.keyed("latest_stock", ["material"])
+
+def latest_stock(store: Store) -> DataFrame:
+    return store.table("latest_stock", by="bucket").read().drop("bucket")
 
 
 def start_latest_stock(stock: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``latest_stock``: per material its newest export, with the greatest level and the number of rows there.
 
-    The table is the only state. Rows of the stored export add to it, and those of an older one change nothing.
+    The table is the only state, and a batch rewrites only the buckets of its own materials. Rows of the stored
+    export add to it, and those of an older one change nothing.
     """
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        table = latest_stock(store)
-        levels = stock_levels(complete_rows(batch)).select("material", "export_date", "total_stock", "stock_rows")
-        if table.exists:
-            levels = computed_once(levels)
-            levels = (
-                levels.unionByName(table.read().join(levels, "material", "left_semi"))
-                .groupBy("material", "export_date")
-                .agg(F.max("total_stock").alias("total_stock"), F.sum("stock_rows").alias("stock_rows"))
-            )
-        age = F.row_number().over(Window.partitionBy("material").orderBy(F.desc("export_date")))
-        table.upsert(batch_no, levels.withColumn("age", age).filter("age = 1").drop("age"))
+        added = {"stock_rows": F.lit(1), "bucket": F.pmod(F.hash("material"), _BUCKETS)}
+        levels = computed_once(_newest_levels(complete_rows(batch).withColumns(added)))
+        buckets = [bucket for (bucket,) in levels.select("bucket").distinct().collect()]
+        merge_batch(store.table("latest_stock", by="bucket"), batch_no, levels, buckets, _newest_levels)
 
     return for_each_batch(stock, update, store, "latest_stock", every)
+
+
+def _newest_levels(rows: DataFrame) -> DataFrame:
+    levels = rows.groupBy("bucket", "material", "export_date").agg(
+        F.max("total_stock").alias("total_stock"), F.sum("stock_rows").alias("stock_rows")
+    )
+    age = F.row_number().over(Window.partitionBy("material").orderBy(F.desc("export_date")))
+    return levels.withColumn("age", age).filter("age = 1").drop("age")

@@ -2,50 +2,59 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderwatch.operators.clocks import distinct_days
 from orderwatch.operators.partitioning import skew_join
+from orderwatch.schemas import EXTRAS
 from orderwatch.session import side_by_side
-from orderwatch.sources.sheets import ORDER_SHEET
-from orderwatch.sources.workbooks import BRANCH_EXPORT, load_sheets, newest_files
-from orderwatch.storage.scratch import Scratch
+from orderwatch.sources.sheets import ORDER_SHEET, SheetLayout
+from orderwatch.sources.workbooks import load_sheet, newest_files
+from orderwatch.storage.scratch import Scratch, computed_once
 from orderwatch.storage.store import Store
-from orderwatch.streaming.batches import for_each_batch
+from orderwatch.streaming.batches import for_each_batch, merge_batch
+
+_BUCKETS_PER_DAY = 8
 
 
 def branch_orders(store: Store) -> DataFrame:
     """The order lines of the file in use for each branch and day."""
-    in_use = store.keyed("files_in_use", BRANCH_EXPORT).read()
-    return skew_join(store.table("file_orders").read(), in_use, ["workbook_id"], "left_semi")
+    return store.table("branch_orders", by="bucket").read().drop("bucket")
 
 
-def start_workbook_intake(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_workbook_intake(
+    files: DataFrame, store: Store, layout: SheetLayout = ORDER_SHEET, every: str | None = None
+) -> StreamingQuery:
     """Keep ``branch_orders``: for each branch and day, the lines of the accepted file that was received last.
 
-    Files may come in any order. A newer one replaces its predecessor whole, by changing one row of the
-    table of files in use, so no other branch's lines are rewritten. Rejected files go to quarantine and
-    replace nothing.
+    Files may come in any order. A newer one replaces its predecessor whole, for which only one bucket of that
+    day's branches is rewritten. Rejected files go to quarantine and replace nothing.
     """
+    bucket = F.concat_ws("_", F.col("export_date").cast("string"), F.pmod(F.hash("branch_id"), _BUCKETS_PER_DAY))
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
-        in_use, part = store.keyed("files_in_use", BRANCH_EXPORT), str(batch_no)
-        if in_use.has_step(batch_no):
-            return
+        in_use, days = store.by_export("files_in_use"), distinct_days(batch)
         with Scratch(store.spark) as scratch:
-            (orders,) = load_sheets(batch, scratch, ORDER_SHEET)
-            winners = newest_files(orders.files)
-            if in_use.exists:
-                stored = in_use.read()
-                winners = newest_files(winners.unionByName(stored)).join(stored, "workbook_id", "left_anti")
-            winners = scratch.keep(winners)
-            lines = skew_join(orders.rows, winners, ["workbook_id"], "left_semi")
+            orders = load_sheet(batch, scratch, layout)
+            stored = in_use.read(days) if in_use.exists else newest_files(orders.files).limit(0)
+            winners = computed_once(newest_files(orders.files.select(stored.columns).union(stored)))
+            new = winners.join(stored, "workbook_id", "left_anti")
+            buckets = [name for (name,) in new.select(bucket).distinct().collect()]
+
+            def of(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+                return skew_join(lines, chosen, ["workbook_id"], "left_semi")
+
+            lines, table = of(new, orders.rows.drop(EXTRAS.name)), store.table("branch_orders", by="bucket")
             side_by_side(
                 store.spark,
-                lambda: store.table("file_orders").put(part, lines),
-                lambda: store.table("quarantine/intake_files").put(part, orders.rejected_files),
-                lambda: store.table("quarantine/intake_rows").put(part, orders.rejected_rows),
+                lambda: merge_batch(table, batch_no, lines.withColumn("bucket", bucket), buckets, partial(of, winners)),
+                lambda: merge_batch(store.by_export("quarantine/intake_files"), batch_no, orders.rejected_files, days),
+                lambda: merge_batch(store.by_export("quarantine/intake_rows"), batch_no, orders.rejected_rows, days),
             )
-            in_use.upsert(batch_no, winners)
+            in_use.replace_partitions(winners, days)
 
     return for_each_batch(files, take_in, store, "workbook_intake", every)

@@ -108,15 +108,20 @@ def stopped_at(table_path: str, after_commits: int = 0):
     """Expect the job in this block to stop when it is about to make a further commit to a table."""
     commit, permits = Table.commit, iter(range(after_commits))
 
-    def stopping(table, parts):
+    def stopping(table, parts, **facts):
         if table.path == table_path and next(permits, None) is None:
             raise InterruptedError("stopped by the test")
-        commit(table, parts)
+        commit(table, parts, **facts)
 
     with patch.object(Table, "commit", stopping), pytest.raises(Exception, match="stopped by the test"):
         yield
 
 
+def index_files(store) -> set[Path]:
+    """One file for every commit to any table of a store."""
+    return set(Path(store.path).rglob("_index/*.json"))
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -237,3 +242,8 @@ def workbook_file(workbook_id, content, branch_id=1, export_date=FRIDAY, hour=18
         "file_name": f"backlog_{workbook_id}.xlsx",
         "content": workbook(content) if isinstance(content, dict) else content,
     }
+
+
+def history_file(history_id, content, branch_id=1, hour=18) -> dict:
+    file = workbook_file(history_id, content, branch_id, hour=hour) | {"history_id": history_id}
+    return {name: file[name] for name in TABLES["history_workbooks"].names}

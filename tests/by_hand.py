@@ -33,8 +33,12 @@ def real_date(text: str) -> date | None:
         return None
 
 
+def next_weekday(day: date, weekday: int) -> date:
+    return next(day + timedelta(ahead) for ahead in range(7) if (day + timedelta(ahead)).isoweekday() == weekday)
+
+
 def thursday(day: date) -> date:
-    return next(day + timedelta(ahead) for ahead in range(7) if (day + timedelta(ahead)).weekday() == 3)
+    return next_weekday(day, 4)
 
 
 def is_complete(row: dict) -> bool:
@@ -83,12 +87,13 @@ def outcomes(lines: list[dict], previous: list[dict]) -> list[tuple[dict, dict,
     ]
 
 
-def imported_history(sheets) -> dict[date, list[dict]]:
-    def is_token(cell):
-        match = re.fullmatch(r"(.{10})_(-?\d+)/(-?\d+)", cell or "")
-        numbers = match.groups()[1:] if match else ()
-        return match and real_date(match[1]) and all(str(int(n)) == n and -(2**63) <= int(n) < 2**63 for n in numbers)
+def is_token(cell: str | None) -> bool:
+    match = re.fullmatch(r"(.{10})_(-?\d+)/(-?\d+)", cell or "")
+    numbers = match.groups()[1:] if match else ()
+    return match and real_date(match[1]) and all(str(int(n)) == n and -(2**63) <= int(n) < 2**63 for n in numbers)
 
+
+def imported_history(sheets) -> dict[date, list[dict]]:
     rows = []
     for sheet in (row for row in sheets if row["item_index"] is not None):
         names = sorted((name for name in sheet if name.startswith("confirmation_")), reverse=True)
@@ -98,7 +103,7 @@ def imported_history(sheets) -> dict[date, list[dict]]:
     return dict(grouped(rows, "snapshot_date"))
 
 
-def run(book: list[dict], history: dict[date, list[dict]], watchlist: set) -> dict:
+def run(book: list[dict], history: dict[date, list[dict]], watchlist: set, weekday=4, days_later=0) -> dict:
     """Review one export's order book, store its snapshot in ``history``, and return its log entry."""
     today = book[0]["export_date"] if book else None
     confirmed = [row for row in book if row["confirmed_date"]]
@@ -108,7 +113,7 @@ def run(book: list[dict], history: dict[date, list[dict]], watchlist: set) -> di
     previous = max((stored for stored in history if snapshot and stored < snapshot), default=None)
 
     pairs = _kept(current, history[previous]) if previous else [(line, {}) for line in current]
-    changes = [_change_row(line, row, snapshot, today, watchlist) for line, row in pairs]
+    changes = [_change_row(*pair, snapshot, today + timedelta(days_later), watchlist, weekday) for pair in pairs]
     if changes:
         history[snapshot] = changes
 
@@ -162,6 +167,10 @@ class Exports:
         return written_by_runs(self.history_after(self.books.values()))
 
 
+def _descriptive(line: dict) -> tuple[str, ...]:
+    return (*DESCRIPTIVE, "extras") if "extras" in line else DESCRIPTIVE
+
+
 def _with_token(row: dict) -> dict:
     open_qty = row["order_quantity"] - row["delivery_quantity"]
     token = f"{row['confirmed_date']:%Y.%m.%d}_{row['confirmed_quantity']}/{open_qty}"
@@ -176,25 +185,25 @@ def _kept(current: list[dict], snapshot: list[dict]) -> list[tuple[dict, dict]]:
 
     stored, kept = grouped(snapshot, "item_index"), []
     for item, lines in grouped(current, "item_index").items():
-        distinct = [copies[0] for copies in grouped(lines, *DESCRIPTIVE, "token").values()]
+        distinct = [copies[0] for copies in grouped(lines, *_descriptive(lines[0]), "token").values()]
         previous = [as_previous(copies[0]) for copies in grouped(stored[item], "trail").values()]
         kept += [(line, row) for line, row, outcome in outcomes(distinct, previous) if outcome == "kept"]
     return kept
 
 
-def _change_row(line: dict, previous: dict, snapshot: date, today: date, watchlist: set) -> dict:
-    before, wanted = previous.get("token"), thursday(line["requested_date"])
+def _change_row(line: dict, previous: dict, snapshot: date, today: date, watchlist: set, weekday: int) -> dict:
+    before, wanted = previous.get("token"), next_weekday(line["requested_date"], weekday)
     changed = before not in (None, line["token"])
     improved = before is None or line["token"][:10] < before[:10]
     overdue = line["confirmed_date"] > wanted
-    waits = overdue and line["confirmed_date"] != thursday(today)
+    waits = overdue and line["confirmed_date"] != next_weekday(today, weekday)
     watched = line["sold_to_party_text"] in watchlist
     tags = {
         "watchlist_overdue": watched and waits,
         "watchlist_changed": watched and changed and not improved and overdue,
-        "overdue+available": waits and (line["total_stock"] or 0) > 0 and wanted <= thursday(today),
+        "overdue+available": waits and (line["total_stock"] or 0) > 0 and wanted <= next_weekday(today, weekday),
     }
-    return {name: line[name] for name in ("export_date", *DESCRIPTIVE, *PROMISE)} | {
+    return {name: line[name] for name in ("export_date", *_descriptive(line), *PROMISE)} | {
         "snapshot_date": snapshot,
         "focus": ", ".join(tag for tag, applies in tags.items() if applies),
         "changed": changed,
@@ -232,11 +241,20 @@ def sheets_of(content: bytes) -> dict[str, dict[tuple[int, int], tuple[str, bool
     return sheets
 
 
-def sheet_rows(file: dict, sheet_name: str, header_row: int, required) -> list[dict] | None:
+def header_names(cells: dict, header_row: int) -> dict[int, str]:
+    header = {at: "_".join(text.split()) for (row_no, at), (text, _) in cells.items() if row_no == header_row}
+    return {at: name.replace("-", "_").encode().lower().decode() for at, name in header.items() if name}
+
+
+def leftmost(names: dict[int, str]) -> dict[str, int]:
+    return {name: at for at, name in sorted(names.items(), reverse=True)}
+
+
+def sheet_rows(file: dict, sheet_name: str, header_row: int, required, with_extras=False) -> list[dict] | None:
     """The usable rows of a file's sheet with typed numbers and dates still as text; None if it is rejected."""
     cells = sheets_of(file["content"]).get(sheet_name, {})
-    header = {at: "_".join(text.split()) for (row_no, at), (text, _) in cells.items() if row_no == header_row}
-    names = {at: name.replace("-", "_").lower() for at, name in header.items() if name}
+    names = header_names(cells, header_row)
+    extras = sorted((name, at) for name, at in leftmost(names).items() if name not in required)
     if any(list(names.values()).count(name) != 1 for name in required):
         return None
 
@@ -246,12 +264,14 @@ def sheet_rows(file: dict, sheet_name: str, header_row: int, required) -> list[d
             row = {name: _number(name, cells[row_no, at][0]) for at, name in names.items() if name in required}
             if None not in row.values() and ("created_on" not in row or with_dates(row)):
                 origin = {name: file[name] for name in ("workbook_id", "branch_id", "export_date")}
+                if with_extras:
+                    row["extras"] = ";".join(f"{name}={cells[row_no, at][0]}" for name, at in extras)
                 rows.append(row | origin | {"row_no": row_no})
     return rows
 
 
-def order_rows(file: dict) -> list[dict] | None:
-    return sheet_rows(file, "Open_orders_A101", 2, EXPORT_COLUMNS)
+def order_rows(file: dict, with_extras=False) -> list[dict] | None:
+    return sheet_rows(file, "Open_orders_A101", 2, EXPORT_COLUMNS, with_extras)
 
 
 def stock_rows(file: dict) -> list[dict] | None:
@@ -264,13 +284,53 @@ def newest(files) -> list[dict]:
     return [max(group, key=lambda file: (file["received_at"], file["workbook_id"])) for _, group in groups]
 
 
-def branch_review(files, watchlist: set) -> tuple[list[dict], list[dict]]:
-    """The run log and the stored history rows of all branches."""
+def branch_review(files, watchlist: set, imported=(), with_extras=False) -> tuple[list[dict], list[dict]]:
+    """The run log and all stored history rows of all branches."""
     histories, log = defaultdict(dict), []
+    for (branch, snapshot), rows in grouped(imported, "branch_id", "snapshot_date").items():
+        histories[branch][snapshot] = rows
     for file in newest(file for file in files if None not in (order_rows(file), stock_rows(file))):
-        entry = run(book_of(order_rows(file), stock_rows(file)), histories[file["branch_id"]], watchlist)
+        entry = run(book_of(order_rows(file, with_extras), stock_rows(file)), histories[file["branch_id"]], watchlist)
         log.append(entry | {name: file[name] for name in ("workbook_id", "branch_id", "export_date")})
-    return log, [row | {"branch_id": branch} for branch in histories for row in written_by_runs(histories[branch])]
+    return log, [row | {"branch_id": branch} for branch, own in histories.items() for row in sum(own.values(), [])]
+
+
+def workbook_histories(files, pick=max) -> list[dict]:
+    """The rows of each branch's last accepted history workbook, or with ``min`` of its first."""
+    accepted = grouped([file for file in files if _history_sheets(file)], "branch_id").values()
+    chosen = [pick(own, key=lambda file: (file["received_at"], file["history_id"])) for own in accepted]
+    return [row for file in chosen for rows in _history_sheets(file).values() for row in rows]
+
+
+def _history_sheets(file: dict) -> dict[str, list[dict]]:
+    sheets = {}
+    for sheet_name, cells in sheets_of(file["content"]).items():
+        places = leftmost(header_names(cells, 0))
+        days = sorted(name[13:] for name in places if name.startswith("confirmation_") and real_date(name[13:]))[::-1]
+        if days and "item_index" in places:
+            origin = {name: file[name] for name in ("branch_id", "history_id")} | {"sheet_name": sheet_name}
+            sheets[days[0]] = [
+                _history_row({name: cells.get((row_no, at), [None])[0] for name, at in places.items()}, days)
+                | dict(origin, row_no=row_no)
+                for row_no, column_no in cells
+                if row_no > 0 and column_no == places["item_index"]
+            ]
+    return sheets
+
+
+def _history_row(cells: dict, days: list[str]) -> dict:
+    promises = {day: cells[f"confirmation_{day}"] for day in days}
+    own = re.split("[_/]", promises[days[0]]) if is_token(promises[days[0]]) else None
+    return {
+        "snapshot_date": real_date(days[0]),
+        "item_index": cells["item_index"],
+        "so_mat_index": cells.get("so_mat_index"),
+        "confirmed_date": own and real_date(own[0]),
+        "confirmed_quantity": own and int(own[1]),
+        "open_qty": own and int(own[2]),
+        "trail": ";".join(f"{day}={cell}" for day, cell in promises.items() if is_token(cell)),
+        "bad_cells": sum(cell is not None and not is_token(cell) for cell in promises.values()),
+    }
 
 
 def _number(name: str, text: str):

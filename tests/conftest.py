@@ -8,6 +8,7 @@ import pytest
 from orderwatch.cli import QUERIES
 from orderwatch.session import start_session
 from orderwatch.storage.store import Store
+from tests import worked
 from tests.builders import dicts, write_tables
 from tests.messy import messy_tables
 
@@ -37,19 +38,25 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+def samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +64,16 @@ def messy_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def three_weeks_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("three_weeks"), **worked.three_weeks())
+
+
+@pytest.fixture(scope="session")
+def one_export_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("one_export"), **worked.one_export())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from random import Random
 
 from orderwatch.schemas import EXPORT_COLUMNS
-from tests.builders import export_sheets, line, stock_row, workbook, workbook_file
+from tests.builders import export_sheets, history_file, line, stock_row, workbook, workbook_file
 
 EXPORTS = [date(2024, 1, 5) + timedelta(days) for days in (-7, 0, 7, 8, 13, 21, 25, 28, 35, 42, 49)]
 NO_CLEAN_LINES = (EXPORTS[0], EXPORTS[6])
@@ -28,7 +28,7 @@ BAD_TOKENS = ["", "ask", "#_0/5", "2024.02.30_1/2", "2024.01.04_01/2", "2024.01.
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     lines = _order_lines(random, items=60)
-    files, sheet_rows = _workbooks(random)
+    files, sheet_rows, branch_lines = _workbooks(random)
     return {
         "order_lines": lines,
         "stock": _stock(random),
@@ -36,6 +36,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "watchlist": [{"sold_to_party_text": name} for name in ("Acme Ltd", "Acme Ltd", None, "Юг 😀", "C", "++")],
         "export_workbooks": files,
         "sheet_rows": sheet_rows,
+        "history_workbooks": _history_workbooks(random, branch_lines),
     }
 
 
@@ -121,10 +122,11 @@ def _history_sheets(random: Random, lines: list[dict]) -> list[dict]:
     return rows
 
 
-def _workbooks(random: Random) -> tuple[list[dict], list[dict]]:
-    files, sheet_rows = [], []
+def _workbooks(random: Random) -> tuple[list[dict], list[dict], dict[int, list[dict]]]:
+    files, sheet_rows, branch_lines = [], [], {}
     for branch in (1, 2, 3):
         lines, stock = _order_lines(random, items=8), _stock(random)
+        branch_lines[branch] = lines
         for export in random.choices(EXPORTS[1:8], k=11):
             sheets = export_sheets(*([row for row in rows if row["export_date"] == export] for rows in (lines, stock)))
             _spoil(random, sheets)
@@ -141,7 +143,41 @@ def _workbooks(random: Random) -> tuple[list[dict], list[dict]]:
                 for name, rows in sheets.items()
                 for row_no, cells in enumerate(rows)
             ]
-    return files, sheet_rows
+    for export in EXPORTS[8:]:
+        files.append(workbook_file(len(files), _with_routes(branch_lines[3], export), 3, export))
+    return files, sheet_rows, branch_lines
+
+
+def _with_routes(lines: list[dict], export: date) -> dict[str, list[list]]:
+    """An export that holds every line twice, with different values in an extra column."""
+    sheets = export_sheets([row for row in lines if row["export_date"] == export] * 2)
+    header, *rows = sheets["Open_orders_A101"][2:]
+    header += ["Route", "Ä=;", "route"]
+    for number, cells in enumerate(rows):
+        cells += [number, "", "repeated name"]
+    return sheets
+
+
+def _history_workbooks(random: Random, branch_lines: dict[int, list[dict]]) -> list[dict]:
+    """Files of two branches with exports and one without, whose sheets are dated before, on and between exports."""
+
+    def sheet(lines: list[dict]) -> list[list]:
+        days = random.choices([*SHEET_DATES, EXPORTS[1], EXPORTS[2] + timedelta(3)], k=random.randint(1, 3))
+        header = [random.choice(["Item Index"] * 9 + ["item"]), random.choice(["SO_Mat_index", 7, None])]
+        header += ["Confirmation_2024.02.30", *(f" CONFIRMATION {day:%Y.%m.%d}" for day in days)]
+        rows = []
+        for source in random.choices(lines, k=random.choice([0, 8, 12, 12])):
+            item = f"{source['sales_document']}_{source['sales_document_item']}"
+            cells = [f"{source['confirmed_date']}_{source['confirmed_quantity']}/10"] * 4 + [None, 5, *BAD_TOKENS[:2]]
+            rows.append([random.choice([item] * 9 + [None]), "1_M1", "x", *random.choices(cells, k=len(days))])
+        return [cells[::-1] for cells in (header, [], *rows, *rows[:1])]
+
+    files = []
+    for branch, lines in [(1, branch_lines[1]), (2, branch_lines[2]), (4, branch_lines[3])] * 4:
+        content = workbook({f"Tab {number}": sheet(lines) for number in range(random.randint(1, 4))})
+        content = content[:200] if random.random() < 0.2 else content
+        files.append(history_file(len(files), content, branch, hour=random.choice([18, 19])))
+    return files
 
 
 def _spoil(random: Random, sheets: dict[str, list[list]]) -> None:

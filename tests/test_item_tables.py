@@ -1,19 +1,23 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.item_tables import promises_on, update_item_states, update_promise_versions
+from orderwatch.storage.store import Store
 from tests.builders import FRIDAY, assert_same_rows, backlog_of, day, line, sql_rows, values
 from tests.messy import EXPORTS
 
-
-@pytest.mark.parametrize(
+both_tables = pytest.mark.parametrize(
     "update, statement", [(update_item_states, "item_state_merge"), (update_promise_versions, "item_promise_versions")]
 )
+
+
+@both_tables
 def test_merging_export_by_export_with_a_stop_counts_each_once(spark, store, messy_dir, update, statement):
     backlog = Backlog.read(spark, messy_dir)
     update(backlog.where(F.col("export_date") <= EXPORTS[4]), store, exports_per_merge=1)
@@ -21,6 +25,25 @@ def test_merging_export_by_export_with_a_stop_counts_each_once(spark, store, mes
     assert_same_rows(update(backlog, store), sql_rows(messy_dir, statement))
 
 
+@both_tables
+def test_a_late_export_and_late_rows_give_the_table_of_a_fresh_build(spark, store, messy_dir, update, statement):
+    backlog, export = Backlog.read(spark, messy_dir), F.col("export_date")
+    on_time = backlog.where((export != EXPORTS[8]) | (F.col("material") > "M3"))
+    update(on_time.where(export != EXPORTS[2]), store, exports_per_merge=3)
+    assert_same_rows(update(on_time, store, exports_per_merge=3), update(on_time, Store.temporary(spark)))
+    early_files = sorted(Path(store.path).rglob("part-*"), key=lambda file: file.stat().st_mtime)
+    assert_same_rows(update(backlog, store), sql_rows(messy_dir, statement))
+    assert early_files[0].exists()
+
+
+def test_late_rows_are_refused_if_the_exports_after_them_are_not_given(spark, store):
+    earlier = line(export_date=day("08.11"))
+    update_item_states(backlog_of(spark, [earlier, line()]), store)
+    with pytest.raises(ValueError, match="2023-08-18"):
+        update_item_states(backlog_of(spark, [earlier, earlier]), store)
+    assert values(update_item_states(backlog_of(spark, [line(export_date=day("08.25"))]), store), "exports_seen") == [3]
+
+
 def test_versions_tell_what_was_promised_on_any_day(spark, store):
     lines = [line(export_date=day("08.11")), line(confirmed_date="2023.09.14")]
     versions = update_promise_versions(backlog_of(spark, lines), store)

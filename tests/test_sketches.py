@@ -44,6 +44,14 @@ def test_reach_is_extended_without_the_lines_of_earlier_exports(spark, store, me
     assert_same_rows(reach, queries.approx_backlog_reach(spark, messy_dir))
 
 
+def test_reach_takes_in_a_late_export_and_late_rows(spark, store, messy_dir):
+    book, table, export = Backlog.read(spark, messy_dir).weighted, store.by_export("sketches"), F.col("export_date")
+    sketches.store_reach_sketches(book.filter((export != EXPORTS[2]) & (F.col("material") > "M3")), table)
+    sketches.store_reach_sketches(book, table)
+    reach = sketches.reach_so_far(table.read(), Calendar(table.days))
+    assert_same_rows(reach, queries.approx_backlog_reach(spark, messy_dir))
+
+
 @checks("approx_delay_quantiles", "messy_dir", "medium_dir")
 def test_delay_quantiles(result, data_dir):
     groups = by_hand.grouped(sql_rows(data_dir, "current_confirmations"), "export_date", "pl")

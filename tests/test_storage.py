@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderwatch.cli import main
+from orderwatch.storage import folders
 from orderwatch.storage.formats import CSV, PARQUET
 from orderwatch.storage.scratch import Scratch, shared_folder
 from orderwatch.storage.tables import KeyedTable
@@ -26,26 +29,49 @@ def test_a_table_is_overwritten_even_by_no_rows(spark, store, file_format):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
-    store.by_export("book").replace_days(numbers(spark, 1), [FRIDAY])
+    store.by_export("book").replace_partitions(numbers(spark, 1), [FRIDAY])
     failing = numbers(spark, 2, 9).filter(F.when(F.col("id") < 9, True).otherwise(F.raise_error("lost")))
     with pytest.raises(PySparkException):
-        store.by_export("book").replace_days(failing, [FRIDAY])
+        store.by_export("book").replace_partitions(failing, [FRIDAY])
     assert values(store.by_export("book").read(), "id") == [1]
 
 
-def test_replaced_folders_are_listed_and_never_deleted(spark, store):
-    table = store.by_export("book")
-    table.replace_days(numbers(spark, 1), [FRIDAY])
+def test_replaced_parts_of_this_run_go_and_the_callers_files_stay(spark, store):
+    table, later = store.by_export("book"), day("08.25")
+    table.replace_partitions(numbers(spark, 1).union(numbers(spark, 2, on=later)), [])
+    note = Path(table.path, "_note.txt")
+    note.write_text("mine")
+    table.replace_partitions(numbers(spark, 3), [FRIDAY])
+    assert values(spark.read.parquet(table.path), "id") == [2, 3]
+    table.replace_partitions(numbers(spark), [later])
+    assert len(list(Path(table.path).glob("write=*"))) == 1
+    assert list(store.unused_folders()) == [] and note.read_text() == "mine"
+
+
+def test_replaced_parts_of_an_earlier_run_are_listed_and_never_deleted(spark, store, monkeypatch, capsys):
+    table = store.by_export("quarantine/book")
+    table.replace_partitions(numbers(spark, 1).union(numbers(spark, 5, on=day("08.25"))), [])
+    monkeypatch.setattr(folders, "_OWN_PATHS", set())
+    table.replace_partitions(numbers(spark, 2), [FRIDAY])
+
+    main(["unused", "--output", store.path])
+    (unused,) = capsys.readouterr().out.splitlines()
+    assert values(spark.read.parquet(unused), "id") == [1]
+
+
+def test_earlier_states_can_be_kept_for_their_readers(spark, store):
+    table = replace(store, keep_replaced=True).by_export("book")
+    table.replace_partitions(numbers(spark, 1), [FRIDAY])
     earlier_reader = table.read()
-    table.replace_days(numbers(spark, 2), [FRIDAY])
+    table.replace_partitions(numbers(spark, 2), [FRIDAY])
 
     (unused,) = table.unused_folders()
     assert values(spark.read.parquet(unused), "id") == values(earlier_reader, "id") == [1]
 
 
 def test_a_new_column_is_null_in_older_parts(spark, store):
-    store.by_export("book").replace_days(numbers(spark, 1).withColumn("old", F.lit("a")), [])
-    store.by_export("book").replace_days(numbers(spark, 2, on=day("08.25")).withColumn("new", F.lit("b")), [])
+    store.by_export("book").replace_partitions(numbers(spark, 1).withColumn("old", F.lit("a")), [])
+    store.by_export("book").replace_partitions(numbers(spark, 2, on=day("08.25")).withColumn("new", F.lit("b")), [])
     assert values(store.by_export("book").read(), "id", "old", "new") == [(1, "a", None), (2, None, "b")]
 
 
@@ -62,16 +88,18 @@ def test_reading_a_missing_table_says_so(store):
         store.table("nothing").read()
 
 
-def test_keyed_rows_are_inserted_updated_and_removed_across_folds(spark, store):
+def test_keyed_rows_are_inserted_and_updated_across_folds_and_steps_are_undone(spark, store):
     steps = [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"a": None}, {"c": None, "d": 4}, {"a": 5}]
-    expected = {}
+    states = [{}]
     for step, changes in enumerate(steps):
-        table = KeyedTable(spark, store.location("keyed"), ["key"], max_steps=2)
+        table = KeyedTable(store.table("keyed"), ["key"], max_steps=3)
         rows = spark.createDataFrame(list(changes.items()), "key string, value int")
-        table.upsert(step, rows, remove_if=F.col("value").isNull())
+        table.upsert(step, rows)
         table.upsert(step, rows.withColumn("value", F.lit(99)))
-        expected = {key: value for key, value in (expected | changes).items() if value is not None}
-        assert dict(values(table.read(), "key", "value")) == expected
+        states.append(states[-1] | changes)
+        assert dict(values(table.read(), "key", "value")) == states[-1] and len(table.steps) < 3
+    table.undo_from(4)
+    assert dict(values(table.read(), "key", "value")) == states[-2]
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_block(spark):

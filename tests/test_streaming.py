@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -21,12 +23,14 @@ from tests.builders import (
     assert_same_rows,
     checks,
     day,
+    export_sheets,
     line,
     read_rows,
     sql_rows,
     stock_row,
     stopped_at,
     values,
+    workbook_file,
 )
 from tests.messy import EXPORTS
 
@@ -35,9 +39,9 @@ from tests.messy import EXPORTS
 def replay(spark, tmp_path):
     """Run a job once per delivery of rows, and return its store.
 
-    After the second delivery, Spark's note that the batch was finished is taken away, as if the job had
-    been stopped just before writing it, so that batch is handled twice. During the third, the job is
-    first stopped halfway, when it is about to commit to the table ``stop_at``.
+    The second delivery's files are dated a month back. After it, Spark's note that the batch was finished is
+    taken away, as if the job had been stopped just before writing it, so that batch is handled twice. During
+    the third, the job is first stopped halfway, when it is about to commit to the table ``stop_at``.
     """
 
     def run(start, deliveries, stop_at=None, prepare=lambda store: None):
@@ -51,6 +55,8 @@ def replay(spark, tmp_path):
             for name, rows in tables.items():
                 (tmp_path / name).mkdir(exist_ok=True)
                 pq.write_table(arrow_table(name, rows), tmp_path / name / f"{number}.parquet")
+                if number == 1:
+                    os.utime(tmp_path / name / "1.parquet", (time.time() - 30 * 86_400,) * 2)
             if number == 2 and stop_at:
                 with stopped_at(store.location(stop_at)):
                     run_once()
@@ -69,17 +75,19 @@ def in_any_order(data_dir, name):
     return [{name: rows[start::3]} for start in range(3)]
 
 
-def whole_exports(data_dir):
-    lines = read_rows(data_dir, "order_lines")
-    groups = (EXPORTS[:2], EXPORTS[2:6], EXPORTS[6:])
-    return [{"order_lines": [row for row in lines if row["export_date"] in group]} for group in groups]
+def as_received(data_dir):
+    """Mostly whole exports, but with late rows in later deliveries, and one export after a newer one."""
+    deliveries = [{"order_lines": []} for _ in range(3)]
+    for row in read_rows(data_dir, "order_lines"):
+        deliveries[sum(row["received_at"].date() > end for end in (EXPORTS[3], EXPORTS[6]))]["order_lines"].append(row)
+    return deliveries
 
 
 def test_tracking(spark, replay, messy_dir):
     read = DataFolder(spark, messy_dir).read
     store = replay(
         partial(orders.start_tracking, read_stock=partial(read, "stock"), watchlist=read("watchlist")),
-        whole_exports(messy_dir),
+        as_received(messy_dir),
         stop_at="history",
         prepare=partial(import_history, read("history_sheets")),
     )
@@ -136,30 +144,51 @@ def test_the_arrival_monitor(replay, messy_dir):
 
 def test_availability_alerts(replay, messy_dir):
     both = zip(in_any_order(messy_dir, "order_lines"), in_any_order(messy_dir, "stock"))
-    store = replay(alerts.start_availability_alerts, [lines | levels for lines, levels in both])
+    store = replay(alerts.start_availability_alerts, [lines | levels for lines, levels in both], "availability_alerts")
     assert_same_rows(alerts.availability_alerts(store), sql_rows(messy_dir, "availability_alerts"))
 
 
-def test_availability_alerts_can_forget_old_exports(replay):
+def test_a_line_raises_its_alert_however_far_behind_its_export_is(replay):
     def overdue(item, export_date):
-        return line(item, export_date, requested_date="2023.07.03")
+        return line(item, export_date, requested_date="2023.01.02")
 
-    old, recent = day("07.07"), day("08.11")
-    levels = [stock_row(export_date=export_date) for export_date in (old, recent, FRIDAY)]
+    old = day("01.06")
+    levels = [stock_row(export_date=export_date) for export_date in (old, FRIDAY)]
     first = {"order_lines": [overdue("1_10", FRIDAY)], "stock": levels}
-    late = {"order_lines": [overdue("2_10", recent), overdue("3_10", old)], "stock": []}
-    store = replay(partial(alerts.start_availability_alerts, open_days=14), [first, late])
-    assert values(alerts.availability_alerts(store), "item_index") == ["1_10", "2_10"]
+    late = {"order_lines": [overdue("1_10", FRIDAY), overdue("3_10", old)], "stock": []}
+    store = replay(alerts.start_availability_alerts, [first, late])
+    assert values(alerts.availability_alerts(store), "item_index") == ["1_10", "3_10"]
+    assert not list(Path(store.path).glob("checkpoints/*/state"))
+
+
+@pytest.mark.parametrize("job", STREAMING_JOBS)
+def test_a_batch_of_one_export_rewrites_nothing_of_another(spark, job, tmp_path):
+    def deliver(number, export_date):
+        late = {"requested_date": "2023.07.03", "confirmed_date": f"2023.09.1{number}", "material": f"M{number}"}
+        short = line("2_10", export_date, created_on="2023.07.01", order_quantity=20, **late)
+        lines = [line("1_10", export_date), short]
+        tables = {
+            "order_lines": lines,
+            "stock": [stock_row(f"M{number}", export_date=export_date)],
+            "export_workbooks": [workbook_file(number, export_sheets(lines), export_date=export_date)],
+        }
+        for name, rows in tables.items():
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet" / f"{number}.parquet")
+        main(["stream", job, "--data", str(tmp_path), "--output", str(tmp_path / "store")])
+        return set((tmp_path / "store").rglob("part-*.parquet"))
+
+    assert set() < deliver(1, day("08.11")) < deliver(2, FRIDAY)
 
 
 def test_slip_alerts(replay, messy_dir):
-    store = replay(alerts.start_slip_alerts, whole_exports(messy_dir), stop_at="last_promises")
+    store = replay(alerts.start_slip_alerts, as_received(messy_dir), stop_at="item_promises")
     assert_same_rows(alerts.slip_alerts(store), sql_rows(messy_dir, "slip_alerts"))
 
 
 def test_latest_stock(replay, messy_dir):
     store = replay(stock.start_latest_stock, in_any_order(messy_dir, "stock"), stop_at="latest_stock")
-    assert_same_rows(stock.latest_stock(store).read(), sql_rows(messy_dir, "latest_stock"))
+    assert_same_rows(stock.latest_stock(store), sql_rows(messy_dir, "latest_stock"))
 
 
 def lines_of_newest_files(data_dir):

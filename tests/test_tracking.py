@@ -6,10 +6,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from orderwatch import Rules
+from orderwatch.operators.focus import watchlist_of
 from orderwatch.operators.wide_history import DERIVED_COLUMNS, DESCRIPTIVE_COLUMNS, from_wide
 from orderwatch.plans import tracking
 from orderwatch.plans.loading import import_history
 from orderwatch.plans.reports import write_wide_report
+from orderwatch.plans.wide_sheets import write_product_line_workbooks
+from orderwatch.sources.workbooks import read_all_sheets
 from tests import by_hand
 from tests.builders import FRIDAY, assert_same_rows, backlog_of, checks, day, frame, line, nobody, stock_row, values
 
@@ -82,10 +86,33 @@ def test_the_wide_report_spells_out_each_trail(result, data_dir):
 
 @checks("change_report_workbooks", "messy_dir")
 def test_the_change_report_survives_being_a_spreadsheet(result, data_dir):
-    changes = by_hand.Exports(data_dir).first_changes()
+    changes = by_hand.Exports(data_dir).all_changes()
     assert_same_rows(result, only(changes, "snapshot_date", "item_index", "so_mat_index", "token", "trail"))
 
 
+def test_a_large_product_line_is_split_into_files_by_item(spark, store):
+    instalments = [{"confirmed_date": f"2023.09.0{number}", "confirmed_quantity": 5} for number in (1, 2)]
+    lines = [line(f"{number:02d}_10", **instalment) for number in range(7) for instalment in instalments]
+    tracking.backfill(backlog_of(spark, lines), nobody(spark), store.history())
+    write_product_line_workbooks(store.history().read(), store.shelf("changes"), rows_per_file=5)
+    rows = values(read_all_sheets(spark, store.shelf("changes").current()), "file_name", "row_no", "cells")
+    found = [(name[-9:-5], cells[0][:2]) for name, row_no, cells in rows if row_no]
+    assert found == [(f"000{file}", f"0{item}") for item, file in enumerate([1, 1, 1, 2, 2, 3, 3]) for _ in instalments]
+
+
+def test_a_backfill_follows_changed_rules_watchlists_and_cells(spark, store):
+    def tags(watched=(), stock=5.0, **rules):
+        backlog = backlog_of(spark, [line(requested_date="2023.08.01")], [stock_row("M1", stock)], rules=Rules(**rules))
+        tracking.backfill(backlog, watchlist_of(spark, watched), store.history())
+        return values(store.history().read(), "focus")
+
+    assert tags() == ["overdue+available"]
+    assert tags(stock=0.0) == [""]
+    assert tags(["X"], stock=0.0) == ["watchlist_overdue"]
+    assert tags(["X"], stock=0.0, today=day("09.05")) == [""]
+    assert tags(["X"], stock=0.0, today=day("09.05"), delivery_weekday=1) == ["watchlist_overdue"]
+
+
 def test_a_seed_keeps_all_repeats_and_seeding_twice_changes_nothing(spark, store):
     tracking.seed_history(backlog_of(spark, [line()] * 2, [stock_row()] * 3), nobody(spark), store.history())
     seeded = store.history().snapshots
