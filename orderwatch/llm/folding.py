@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 # Each plain letter, with the digits, signs and Cyrillic, Greek and small-capital letters that stand in for it.
 # Since 1 and | can mean i or l, those two letters count as one.
@@ -39,25 +40,37 @@ _TRAILING_SIGNS = re.compile(r"[@$!|€](?<![@$!|€].)[@$!|€]*+(?!\w)")
 _NUMBER = re.compile(r"[0-9](?<![\w@$!|€].)[0-9]*+(?![\w@$!|€])")
 
 
-def _fold_part(character: str) -> str:
-    category = unicodedata.category(character)
-    if category in ("Mn", "Cf"):
-        return ""
-    return _PLAIN.get(character) or (character.casefold() if category[0] in "LM" else " ")
-
-
-class _Folded(dict):
+class _LazyTable(dict):
     """A table for ``str.translate`` that works out each character when it first occurs."""
 
+    def __init__(self, rule: Callable[[str], str]) -> None:
+        self._rule = rule
+
     def __missing__(self, point: int) -> str:
-        parts = _PLAIN.get(chr(point)) or unicodedata.normalize("NFKD", chr(point))
-        self[point] = "".join(map(_fold_part, parts))
+        self[point] = self._rule(chr(point))
         return self[point]
 
 
-_FOLDED = _Folded()
+def _plain_letters(character: str) -> str:
+    forms = "".join(_PLAIN.get(part, part) for part in unicodedata.normalize("NFKC", _PLAIN.get(character, character)))
+    kinds = ((_PLAIN.get(part, part), unicodedata.category(part)) for part in forms.casefold())
+    return "".join(part if kind[0] in "LM" else " " for part, kind in kinds if kind not in ("Mn", "Cf"))
+
+
+def _bare_letter(letter: str) -> str:
+    base, *marks = unicodedata.normalize("NFD", letter)
+    return _PLAIN.get(base, base) if all(unicodedata.category(mark) == "Mn" for mark in marks) else letter
+
+
+_TO_PLAIN, _TO_BARE = _LazyTable(_plain_letters), _LazyTable(_bare_letter)
 
 
 def folded_words(text: str) -> list[str]:
-    """The words in lower case, without accents and invisible characters, and with lookalikes as plain letters."""
-    return _NUMBER.sub(" ", _TRAILING_SIGNS.sub(" ", text)).translate(_FOLDED).split()
+    """The words in lower case, without invisible characters, and with lookalikes as plain letters."""
+    composed = unicodedata.normalize("NFC", text)
+    return _NUMBER.sub(" ", _TRAILING_SIGNS.sub(" ", composed)).translate(_TO_PLAIN).split()
+
+
+def without_accents(folded: str) -> str:
+    """Folded text with every letter in its place, but bare."""
+    return folded.translate(_TO_BARE)

@@ -37,11 +37,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 _HARMLESS = re.compile(
     r"""
-      (?i: [0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56} | [0-9a-f]{64} | [0-9a-f]{96} | [0-9a-f]{128} )  # digests
-    | sha(?: 1 | 256 | 384 | 512 ) - .+                                         # integrity attributes
-    | (?: .*[/_-] )? (?i: [0-9a-f]{8} (?: -[0-9a-f]{4} ){3} -[0-9a-f]{12} ) (?: [/_-].* )?  # UUIDs
-    | [0-9+/_TZ-]+                                                              # numbers, dates and times
-    | [/_-]* (?: (?: [a-z]++ | [A-Z][a-z]++ | [A-Z]++ )? [0-9]*+ [/_-] )++ (?: [A-Za-z][a-z]* | [A-Z]+ )? [0-9]*  # names
+    # digests, and integrity attributes
+      (?i: [0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56} | [0-9a-f]{64} | [0-9a-f]{96} | [0-9a-f]{128} )
+    | sha(?: 1 | 256 | 384 | 512 ) - .+
+    # UUIDs, alone or in a name
+    | (?: .*[/_-] )? (?i: [0-9a-f]{8} (?: -[0-9a-f]{4} ){3} -[0-9a-f]{12} ) (?: [/_-].* )?
+    # numbers, dates and times
+    | [0-9+/_TZ-]+
+    # names and paths, each part of which is a word, a number, or a word and a number
+    | (?: (?: [a-z]++ | [A-Z][a-z]++ | [A-Z]++ )? [0-9]*+ [/_-] )++ (?: [A-Za-z][a-z]* | [A-Z]+ )? [0-9]*
     """,
     re.VERBOSE,
 )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwatch.llm.fitting import SparseRows, bounded_sample, fit_logistic
-from orderwatch.llm.folding import folded_words
+from orderwatch.llm.folding import folded_words, without_accents
 from orderwatch.llm.texts import in_small_batches, whole_text
 from orderwatch.storage.scratch import Scratch
 
@@ -26,13 +26,15 @@ _ABUSE = {
 }
 _HARMLESS = "april fool, dumb luck, dumb terminal, garbage collect*, idiot proof, jerk chicken, knee jerk, pond scum"
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Weighted words, phrases and stems (``idiot*``). A match inside one of the ``exceptions`` doesn't count.
 
+    Accents added to a word don't hide it, but those that a term has are required: they tell words apart.
+
     A text's log-odds of being toxic are ``bias`` plus the weights of its matches. Those count in full in a text
     of 75 words, and shrink with the square root of its length.
     """
@@ -53,17 +55,24 @@ class _Matcher:
     def __init__(self, lexicon: Lexicon) -> None:
         self._automaton = ahocorasick.Automaton()
         for number, term in [*enumerate(lexicon.weights), *((None, phrase) for phrase in lexicon.exceptions)]:
-            self._automaton.add_word(_pattern(term), (number, len(_pattern(term))))
+            bare = without_accents(pattern := _pattern(term))
+            self._automaton.add_word(bare, [*self._automaton.get(bare, []), (number, pattern)])
         self._automaton.make_automaton()
 
     def densities(self, text: str) -> dict[int, float]:
         """The number of matches of each term that has any, normalised by the text's length."""
         words = folded_words(text)
-        matches = list(self._automaton.iter(f" {' '.join(words)} ")) if len(self._automaton) else []
-        excused = {end - back for end, (term, size) in matches if term is None for back in range(size)}
+        bare = without_accents(folded := f" {' '.join(words)} ")
+        matches = [
+            (term, end, len(pattern))
+            for end, entries in (self._automaton.iter(bare) if len(self._automaton) else ())
+            for term, pattern in entries
+            if all(letter in (bare[at], folded[at]) for at, letter in enumerate(pattern, end + 1 - len(pattern)))
+        ]
+        excused = {end - back for term, end, size in matches if term is None for back in range(size)}
         counts = Counter(
             term
-            for end, (term, size) in matches
+            for term, end, size in matches
             if term is not None and not excused.issuperset(range(end - size + 1, end))
         )
         return {term: count * math.sqrt(100 / (len(words) + 25)) for term, count in counts.items()}
@@ -130,7 +139,10 @@ def _telling_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> lis
 
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS]
     terms = counts.select(F.explode(F.array("word", *stems)).alias("term"), "toxic", "all").filter("term != ''")
-    terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
+    sums = [F.sum(name).alias(name) for name in ("toxic", "all")]
+    terms = terms.groupBy("term").agg(F.count_if(F.col("toxic") > 0).alias("words"), *sums)
+    # One word is no reason to suspect all others that start like it.
+    terms = terms.filter((F.col("words") >= 3) | ~F.col("term").endswith("*"))
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
 
     def surprise(observed: Column, expected_share: float) -> Column:
@@ -162,5 +174,5 @@ def _fit_weights(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
     entries = (column.to_numpy() for column in (terms.value_parent_indices(), terms.flatten(), densities.flatten()))
     least = np.array([*lexicon.weights.values(), lexicon.bias])
     matrix = SparseRows(*entries, shape=(len(table), len(lexicon.weights)))
-    *weights, bias = fit_logistic(matrix, labels, classes=2, penalty=0.05, least=least)[0].tolist()
+    *weights, bias = fit_logistic(matrix, labels, classes=2, penalty=0.02, least=least)[0].tolist()
     return Lexicon({term: weight for term, weight in zip(lexicon.weights, weights) if weight}, lexicon.exceptions, bias)

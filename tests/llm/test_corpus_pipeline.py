@@ -10,7 +10,8 @@ def write_tables(spark, folder, rows):
     extras = {"lang": F.lit(None).cast("string"), "source": F.lit("web"), "n_chars": F.length("text").cast("long")}
     docs = documents(spark, rows).withColumns(extras).withColumn("toxicity", F.lit("clash"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(20, 1), (21, 0), (22, None)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame([(20, 1), (21, 0), (22, None)], "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

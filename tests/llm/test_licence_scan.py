@@ -42,14 +42,16 @@ def model(spark):
 
 
 def test_unseen_wordings_get_their_family_and_other_sentences_none(spark, model):
-    result = {row.text: row.licences for row in with_licences(documents(spark, [*UNSEEN, *NO_KNOWN_NOTICE]), model).collect()}
+    scanned = with_licences(documents(spark, [*UNSEEN, *NO_KNOWN_NOTICE]), model)
+    result = dict(scanned.select("text", "licences").collect())
     assert all(result[text] in ([family], []) for text, family in UNSEEN.items())
     assert sum(result[text] == [family] for text, family in UNSEEN.items()) >= 0.9 * len(UNSEEN)
     assert not any(result[text] for text in NO_KNOWN_NOTICE)
 
 
 def test_notices_are_found_anywhere_in_a_long_text_without_python_or_a_shuffle(spark, model):
-    lines = [*map(prose, range(500)), "Released under the MIT License.", "", f"{prose(1)}. All rights reserved. {prose(2)}"]
+    lines = [*map(prose, range(500)), "Released under the MIT License.", ""]
+    lines.append(f"{prose(1)}. All rights reserved. {prose(2)}")
     result = with_licences(spark.range(1).withColumn("text", F.concat("id", F.lit("\n".join(lines)))), model)
     row = result.first()
     assert [(notice.paragraph, notice.family, notice.match) for notice in row.notices] == [
@@ -75,7 +77,8 @@ def test_wrapped_notices_are_read_by_paragraph(spark, model):
 
 def test_odd_rows_have_no_notices_and_an_empty_corpus_still_trains(spark):
     model = train_licence_model(documents(spark, []))
-    docs = documents(spark, [*ODD_TEXTS, (None, "x"), (4, "x")]).withColumns({"notices": F.lit(1), "licences": F.lit(2)})
+    docs = documents(spark, [*ODD_TEXTS, (None, "x"), (4, "x")])
+    docs = docs.withColumns({"notices": F.lit("clash"), "licences": F.lit("clash")})
     assert [row[2:] for row in with_licences(docs, model).collect()] == [([], [])] * 14
     assert with_licences(documents(spark, []), model).collect() == []
 

@@ -14,7 +14,7 @@ FOOTER = "Été: this footer has exactly forty chars"
 
 
 def test_a_shared_line_stays_only_in_the_largest_id(spark):
-    texts = [f"own\n{FOOTER}\nend\n", f" \t{FOOTER}\r", FOOTER.replace("this", "THIS"), f"{FOOTER}\n" * 2, f"{FOOTER}\n" * 2]
+    texts = [f"own\n{FOOTER}\nend\n", f" \t{FOOTER}\r", FOOTER.replace("this", "THIS"), *[f"{FOOTER}\n" * 2] * 2]
     result = by_id(drop_repeated_lines(documents(spark, texts)))
     expected = [("own\nend\n", 4, 1), ("", 1, 1), ("", 1, 1), ("", 3, 2), (texts[4], 3, 0)]
     assert [result[number][1:] for number in range(5)] == expected

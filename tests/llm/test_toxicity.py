@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.llm import queries
 from orderwatch.llm.fitting import bounded_sample, held_out
-from orderwatch.llm.folding import folded_words
+from orderwatch.llm.folding import folded_words, without_accents
 from orderwatch.llm.toxicity import BASIC_LEXICON, Lexicon, learn_lexicon, with_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 
@@ -20,15 +20,18 @@ def scores(spark, texts, lexicon=BASIC_LEXICON):
 
 
 # The insults and their disguised spellings in this file are made up for the tests.
-@pytest.mark.parametrize("disguised", ["IDIOTS", "1d10t5", "!d!ots!!", "іdіοts", "ｉｄｉｏｔｓ", "ídïots$$$", "id​iots", "𝐢𝐝𝐢𝐨𝐭𝐬"])
+@pytest.mark.parametrize(
+    "disguised",
+    ["IDIOTS", "1d10t5", "!d!ots!!", "іdіοts", "ｉｄｉｏｔｓ", "İdïots$$$", "id\N{ZERO WIDTH SPACE}iots", "𝐢𝐝𝐢𝐨𝐭𝐬"],
+)
 def test_disguised_spellings_fold_to_the_plain_one(disguised):
-    assert folded_words(f"455 you,{disguised} 7") == ["you", "idiots"]
+    assert list(map(without_accents, folded_words(f"455 you,{disguised} 7"))) == ["you", "idiots"]
 
 
 def test_scores_follow_the_weights_the_length_and_the_exceptions(spark):
-    lexicon = Lexicon({"bad": 2.0, "rot*": 1.0, "go away": 3.0}, ["not bad", "rotat*"], bias=-4.0)
+    lexicon = Lexicon({"bad": 2.0, "rot*": 1.0, "go away": 3.0, "pâté": 5.0}, ["not bad", "rotat*"], bias=-4.0)
     weighed = {"Bad, b4d!": 4, "rotten rot carrot": 2, "go\naway": 3, "badge": 0, "not bad bad": 2, "it rotates": 0}
-    weighed["bad " + "filler " * 374] = 2
+    weighed |= {"bad " + "filler " * 374: 2, "bäd": 2, "PÂTE\N{COMBINING ACUTE ACCENT} pate pâte": 5}
     logits = [-4 + weight * math.sqrt(100 / (len(text.split()) + 25)) for text, weight in weighed.items()]
     assert scores(spark, weighed, lexicon) == pytest.approx([1 / (1 + math.exp(-logit)) for logit in logits])
 
@@ -50,7 +53,7 @@ def test_stems_are_learnt_but_not_the_words_of_a_much_copied_text(spark):
     clean = [prose(seed, 80) + " bystander" * (seed < 104) for seed in range(100, 400)]
     labels = spark.createDataFrame([(number, int(number < 140)) for number in range(440)], LABELS)
     lexicon = learn_lexicon(documents(spark, toxic + clean).withColumn("toxic", F.lit("clash")), labels)
-    unseen, bystander = scores(spark, [prose(500, 80) + " z0rgxx zorgyy ZORGZZ", prose(501, 80) + " bystander"], lexicon)
+    unseen, bystander = scores(spark, [prose(500, 80) + " z0rgx zorgy ZORGZ", prose(501, 80) + " bystander"], lexicon)
     assert unseen > 0.9 and bystander < 0.1
 
 
