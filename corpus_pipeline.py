@@ -7,6 +7,8 @@ stage may change texts. ``lang`` and ``source`` are only carried along and may b
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from orderwatch.llm.line_dedup import drop_repeated_lines
 from orderwatch.llm.near_dedup import drop_near_duplicates
 from orderwatch.llm.secret_scan import redact_secrets
 from orderwatch.llm.toxicity import with_toxicity
+from orderwatch.session import start_session
 from orderwatch.storage.scratch import Scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = between.keep(stage(spark, docs, sf_dir))
         return Scratch(spark).keep(STAGES[-1][1](spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the plan of sequences")
+    options = parser.parse_args()
+    run(start_session(), options.data).write.parquet(options.output)
