@@ -19,22 +19,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from orderwatch.llm.arrays import binary_array, bounds_of, ranges, slices
+from orderwatch.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, slices
 from orderwatch.llm.texts import PerWorker, in_small_batches, whole_text
 from orderwatch.llm.words import WordCache
 from orderwatch.storage.scratch import Scratch
 
 _ID_BYTES = 4
-_PROBE = "Two  words,\tit's\n\n3.5 é ́!"
+_PROBE = "Two  WORDS,\tit's\n\n3.5 e.g., Très \N{COMBINING ACUTE ACCENT}so..."
 # Separates words that are tokenised in one call, which is much faster than a call for each.
 _SEPARATOR = "\x01"
 _WORDS_PER_CALL = 200
+# In UTF-8, no combining mark starts with a smaller byte.
+_FIRST_MARK_BYTE = 0xCC
 
 
 class TextEncoder:
     """Tokenises with a file of the ``tokenizers`` library. Special tokens written in a text are ordinary text.
 
-    If the tokenizer drops white space, each distinct word is tokenised only once, with the same result.
+    If the tokenizer drops white space, ignores case and parts letters from punctuation, each distinct word is
+    tokenised only once, with the same result.
     """
 
     def __init__(self, tokenizer_file: str | Path) -> None:
@@ -51,10 +54,13 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the texts' bounds."""
-        if self._ids(_PROBE).tobytes() != b"".join(map(self._ids, _PROBE.split())):
-            ids = [self._ids(text.as_py()) for text in texts]
-            return np.concatenate(ids), bounds_of(list(map(len, ids)))
-        words = pc.ascii_split_whitespace(texts)
+        if np.array_equal(self._ids(_PROBE), self._encode_by_word(pa.array([_PROBE]))[0]):
+            return self._encode_by_word(texts)
+        ids = [self._ids(text.as_py()) for text in texts]
+        return np.concatenate(ids), bounds_of(list(map(len, ids)))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = pc.ascii_split_whitespace(_with_fewer_word_forms(texts))
         ids, word_bounds = self._cache.encode(words.flatten().cast(pa.binary()), self._encode_words)
         return ids, word_bounds[words.offsets.to_numpy()]
 
@@ -71,6 +77,16 @@ class TextEncoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
+def _with_fewer_word_forms(texts: pa.Array) -> pa.Array:
+    """Lower-case A to Z where no combining mark can follow, and set full stops and commas off from letters."""
+    data, bounds = flat_bytes(texts)
+    following = np.append(data[1:], np.uint8(0))
+    data = data + np.uint8(32) * ((data - np.uint8(ord("A")) < 26) & (following < _FIRST_MARK_BYTE))
+    is_letter = data - np.uint8(ord("a")) < 26
+    cuts = np.flatnonzero(is_letter & ((following == ord(".")) | (following == ord(",")))) + 1
+    return binary_array(np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds)).cast(pa.string())
+
+
 def cut_pieces(docs: DataFrame, encoder: TextEncoder, end_id: int, capacity: int = 4096) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids``.
 
