@@ -120,10 +120,11 @@ def from_varints(values: pa.Array) -> np.ndarray:
     return numbers
 
 
-def slices(texts: pa.Array, max_bytes: int = 2**21) -> Iterator[slice]:
-    """Cut a batch so that temporary arrays stay small. A slice exceeds ``max_bytes`` by one text at most."""
-    before = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    return (slice(*ends) for ends in pairwise(run_bounds(before // max_bytes).tolist()))
+def slices(values: pa.Array, max_size: int = 2**21) -> Iterator[slice]:
+    """Cut texts by their bytes, or lists by their elements. A slice exceeds ``max_size`` by one value at most."""
+    sizes = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
+    before = bounds_of(sizes.fill_null(0).to_numpy())[:-1]
+    return (slice(*ends) for ends in pairwise(run_bounds(before // max_size).tolist()))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

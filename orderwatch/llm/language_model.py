@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.llm.arrays import from_varints, to_varints
-from orderwatch.llm.ngram_counts import Block, CountedCorpus
+from orderwatch.llm.arrays import from_varints, slices, to_varints
+from orderwatch.llm.ngram_counts import CountedCorpus, Counts
 from orderwatch.llm.texts import in_small_batches, whole_text
 from orderwatch.storage.scratch import Scratch, computed_once, freeing_shuffles
 
@@ -70,32 +70,32 @@ def language_model_scores(
         score = partial(_score, mixture=_tuned_mixture(corpus, order, scratch), **totals)
         counts = "n_tokens long, n_known long, train_tokens long"
         schema = f"doc_id long, training boolean, {counts}, base_score double, score double"
-        return computed_once(corpus.map_blocks(score, schema))
+        return computed_once(corpus.map_documents(score, schema))
 
 
 def _bucket(contexts: np.ndarray) -> np.ndarray:
     return (2 * np.log2(contexts)).astype(np.int64)
 
 
-def _contexts(block: Block, counts: np.ndarray, tokens: int, documents: int) -> np.ndarray:
+def _contexts(counts: np.ndarray, starts: np.ndarray, tokens: int, documents: int) -> np.ndarray:
     """A context occurs as often as the shorter n-gram that ends just before; a begin mark once per document."""
     contexts = np.roll(counts, (1, 1), axis=(0, 1))
-    contexts[:, block.starts] = documents
+    contexts[:, starts] = documents
     contexts[0] = tokens
     return contexts
 
 
-def _score(block: Block, counts: dict[str, np.ndarray], mixture: Mixture, tokens: int, documents: int) -> pa.Table:
-    ngrams = counts["training"]
+def _score(counts: Counts, mixture: Mixture, tokens: int, documents: int) -> pa.Table:
+    ngrams = counts.training
     base = (ngrams[0] + 0.5) / (tokens + 0.5 * (mixture.vocabulary + 1))
-    mixed = mixture.probabilities(ngrams, _contexts(block, ngrams, tokens, documents))
+    mixed = mixture.probabilities(ngrams, _contexts(ngrams, counts.starts, tokens, documents))
     return pa.table(
         {
-            **{name: block.documents[name] for name in ("doc_id", "training", "n_tokens")},
-            "n_known": np.add.reduceat(ngrams[0] > 0, block.starts, dtype=np.int64),
-            "train_tokens": np.full(len(block.documents), tokens),
-            "base_score": np.add.reduceat(np.log10(base), block.starts),
-            "score": np.add.reduceat(np.log10(mixed), block.starts),
+            **{name: counts.documents[name] for name in ("doc_id", "training", "n_tokens")},
+            "n_known": np.add.reduceat(ngrams[0] > 0, counts.starts, dtype=np.int64),
+            "train_tokens": np.full(len(counts.documents), tokens),
+            "base_score": np.add.reduceat(np.log10(base), counts.starts),
+            "score": np.add.reduceat(np.log10(mixed), counts.starts),
         }
     )
 
@@ -108,14 +108,14 @@ def _tuned_mixture(corpus: CountedCorpus, order: int, scratch: Scratch) -> Mixtu
     """
     tokens, documents = (totals.training - totals.tuning for totals in (corpus.tokens, corpus.documents))
 
-    def tuning_events(block: Block, counts: dict[str, np.ndarray]) -> pa.Table:
-        deleted, chosen = counts["training"] - counts["tuning"], block.tokens_in("tuning")
-        events = np.stack([deleted[:, chosen], _contexts(block, deleted, tokens, documents)[:, chosen]])
-        return pa.table({"events": to_varints(events.ravel(), np.array([0, events.size]))})
+    def tuning_events(counts: Counts) -> pa.Table:
+        deleted, chosen = counts.training - counts.tuning, counts.tokens_in("tuning")
+        events = np.stack([deleted[:, chosen], _contexts(deleted, counts.starts, tokens, documents)[:, chosen]])
+        return pa.table({"events": to_varints(events.T.ravel(), np.array([0, events.size]))})
 
     def tally(batches: Iterator[pa.RecordBatch], below: Mixture) -> Iterator[pa.RecordBatch]:
-        for stored in (batch["events"][row : row + 1] for batch in batches for row in range(len(batch))):
-            counts, contexts = from_varints(stored).reshape(2, order, -1)
+        for stored in (batch["events"][part] for batch in batches for part in slices(batch["events"], 2**20)):
+            counts, contexts = from_varints(stored).reshape(-1, order, 2).T
             count, context = counts[len(below.weights)], contexts[len(below.weights)]
             seen = context > 0
             ratio = count[seen] / context[seen] / below.probabilities(counts, contexts)[seen]
@@ -123,7 +123,7 @@ def _tuned_mixture(corpus: CountedCorpus, order: int, scratch: Scratch) -> Mixtu
             cells = _bucket(context[seen]) * _STEPS + step.clip(0, _STEPS - 1).astype(np.int64)
             yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "tokens"])
 
-    events = scratch.keep(corpus.map_blocks(tuning_events, "events binary"))
+    events = scratch.keep(corpus.map_documents(tuning_events, "events binary"))
     mixture = Mixture(corpus.vocabulary)
     for _ in range(order):
         tallies = events.mapInArrow(partial(tally, below=mixture), "cell long, tokens long")

@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +27,17 @@ from orderwatch.storage.scratch import Scratch
 _BEGIN, _END = arrays.mix(np.array([1, 2], np.uint64))
 _DOCUMENTS = "array<struct<doc_id: long, training: boolean, tuning: boolean, n_tokens: long>>"
 _PARTS = ("training", "tuning")
-_COUNTS = "block long, shard long, training binary, tuning binary"
+_COUNTS = "block long, shard int, training binary, tuning binary"
 # About the bytes of a word and its blank, which makes a shard as large as a block.
 _BYTES_PER_TOKEN = 8
+_TOKENS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
-class Block:
-    """Some documents and their tokens, each document's being its words and then an end token."""
+class _Documents:
+    """Some documents, whose tokens follow each other: each one's words, and then an end token."""
 
     documents: pa.RecordBatch
-    vocabulary: np.ndarray
-    codes: np.ndarray
-
-    @staticmethod
-    def of(row: pa.RecordBatch) -> Block:
-        documents = pa.RecordBatch.from_struct_array(row["documents"].flatten())
-        return Block(documents, arrays.matrix_of(row["vocabulary"], np.uint64)[0], arrays.from_varints(row["codes"]))
 
     @property
     def starts(self) -> np.ndarray:
@@ -51,16 +46,37 @@ class Block:
     def tokens_in(self, part: str) -> np.ndarray:
         return np.repeat(self.documents[part].to_numpy(zero_copy_only=False), self.documents["n_tokens"])
 
+
+@dataclass(frozen=True)
+class Counts(_Documents):
+    """By size and token, how often each part of the corpus has the n-gram that ends in the token."""
+
+    training: np.ndarray
+    tuning: np.ndarray
+
+
+@dataclass(frozen=True)
+class Block(_Documents):
+    """The tokens as ``codes``, which are places in the block's own ``vocabulary`` of hashes."""
+
+    vocabulary: np.ndarray
+    codes: np.ndarray
+
+    @staticmethod
+    def of(row: pa.RecordBatch) -> Block:
+        documents = pa.RecordBatch.from_struct_array(row["documents"].flatten())
+        return Block(documents, arrays.matrix_of(row["vocabulary"], np.uint64)[0], arrays.from_varints(row["codes"]))
+
     def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct hashes in order, and which ends in each token. A begin mark cuts a context short."""
         if size == 1:
             distinct, places = arrays.distinct_hashes(self.vocabulary)
             return distinct, places[self.codes]
-        hashes = tokens = self.vocabulary[self.codes]
+        hashes = self.vocabulary[self.codes]
         for _ in range(size - 1):
-            contexts = np.roll(hashes, 1)
-            contexts[self.starts] = _BEGIN
-            hashes = arrays.mix(contexts * arrays.GOLDEN + tokens)
+            hashes = np.roll(hashes, 1)
+            hashes[self.starts] = _BEGIN
+            hashes = arrays.mix(hashes * arrays.GOLDEN + self.vocabulary[self.codes])
         return arrays.distinct_hashes(hashes)
 
 
@@ -87,28 +103,36 @@ class CountedCorpus:
         answers = []
         for size in range(order, 0, -1):
             asked = self._blocks.mapInArrow(partial(_ask, size=size, shards=shards), f"{_COUNTS}, hashes binary")
-            answered = asked.groupBy("shard").applyInArrow(_answer, f"{_COUNTS}, kinds long")
+            by_shard = asked.repartitionById(shards, "shard").groupBy("shard")
+            answered = by_shard.applyInArrow(_answer, f"{_COUNTS}, kinds long")
             answers.append(scratch.keep(answered.withColumn("size", F.lit(size))))
         self.vocabulary = answers[-1].agg(F.sum("kinds")).first()[0] or 0
         self._answers = reduce(DataFrame.union, answers)
 
-    def map_blocks(self, function: Callable[[Block, dict[str, np.ndarray]], pa.Table], schema: str) -> DataFrame:
-        """Apply a function to each block and its counts: for each part, a matrix of sizes by tokens."""
+    def map_documents(self, function: Callable[[Counts], pa.Table], schema: str) -> DataFrame:
+        """Apply a function to the counts of all documents, a few at a time so that its arrays stay small."""
         order = self._order
 
         def apply(stored: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block.of(stored.to_batches()[0])
-            counts = {part: np.empty((order, len(block.codes)), np.int64) for part in _PARTS}
-            for size in range(1, order + 1):
-                _, places = block.ngrams(size)
-                in_order = answers.filter(pc.equal(answers["size"], size)).sort_by("shard")
-                for part in _PARTS:
-                    counts[part][size - 1] = arrays.from_varints(in_order[part])[places]
-            return function(block, counts)
+            by_size = [_token_counts(block, answers, size) for size in range(1, order + 1)]
+            bounds, results = arrays.bounds_of(block.documents["n_tokens"].to_numpy()), []
+            for first, end in pairwise(arrays.run_bounds(bounds[:-1] // _TOKENS_AT_ONCE)):
+                counts = np.stack([own[:, bounds[first] : bounds[end]] for own in by_size], axis=1, dtype=np.int64)
+                results.append(function(Counts(block.documents[first:end], *counts)))
+            return pa.concat_tables(results)
 
         return self._blocks.groupBy("block").cogroup(self._answers.groupBy("block")).applyInArrow(apply, schema)
 
 
+def _token_counts(block: Block, answers: pa.Table, size: int) -> np.ndarray:
+    """Both parts' counts of the n-gram that ends in each token, in the narrowest type that holds them."""
+    in_order = answers.filter(pc.equal(answers["size"], size)).sort_by("shard")
+    counts = np.stack([arrays.from_varints(in_order[part]) for part in _PARTS])
+    counts = counts.astype(np.min_scalar_type(-counts.max() - 1))
+    return counts.take(block.ngrams(size)[1], axis=1)
+
+
 def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in arrays.slices(batch["text"], block_bytes)):
         parts = [hashed_words(rows["text"][part]) for part in arrays.slices(rows["text"])]
@@ -132,7 +156,7 @@ def _ask(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Iterator[
     for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
         block = Block.of(row)
         hashes, places = block.ngrams(size)
-        owners = ((hashes >> 32) * shards >> 32).view(np.int64)
+        owners = ((hashes >> 32) * shards >> 32).astype(np.int32)
         bounds = arrays.run_bounds(owners)
         columns = {"block": pa.repeat(row["block"][0], len(bounds) - 1), "shard": owners[bounds[:-1]]}
         for part in _PARTS:
