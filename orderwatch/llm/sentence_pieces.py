@@ -43,7 +43,7 @@ class PieceModel:
 
         self._characters = np.array(sorted((ord(text), number) for text, number in pieces.items() if len(text) == 1))
         self._merges = self._merge_table(pieces, {number: library.get_score(number) for number in pieces.values()})
-        self._cache = WordCache()
+        self._cache = WordCache(max_words=150_000)
 
         surfaces = [text.encode() for text in texts]
         for number in reserved:
@@ -129,7 +129,7 @@ def with_piece_ids(docs: DataFrame, model: PieceModel, text: str = "text", outpu
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.encode(texts[part]) for part in slices(texts)])
+        return pa.concat_arrays([shared.value.encode(texts[part]) for part in slices(texts, 2**20)])
 
     return in_small_batches(docs).withColumn(output, evaluated_once(encode(whole_text(text))))
 
@@ -144,7 +144,7 @@ def with_decoded_text(rows: DataFrame, model: PieceModel, ids: str = "ids", outp
 
     @F.arrow_udf("string")
     def decode(id_lists: pa.Array) -> pa.Array:
-        return shared.value.decode(id_lists)
+        return pa.concat_arrays([shared.value.decode(id_lists[part]) for part in slices(id_lists, 2**18)])
 
     return in_small_batches(rows).withColumn(output, decode(ids))
 
