@@ -7,9 +7,10 @@ of those bits and compares every sketch with the next few. Passes shuffle 32-byt
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from orderwatch.llm.graphs import LINKS, local_roots
 from orderwatch.storage.scratch import Scratch
 
 _BITS = 256
+_SKETCHES = "node long, sketch binary"
+# A pass shuffles about 50 bytes per vector, and a large table needs hundreds of passes.
+_PASSES_PER_SHUFFLE = 12
 # A vector with so many close sketches in its windows has too many links to list.
 _CROWDED = 8
 
@@ -55,16 +59,17 @@ class ProjectionPasses:
         Where many close vectors follow each other, their pairs aren't listed. Rows marked ``crowd`` connect
         them instead, one per member, and all links among connected vectors remain to be counted.
         """
-        sketches = scratch.keep(vectors.mapInArrow(_sketch, "node long, sketch binary"))
-        count = sketches.count()
-        passes = self.passes(count)
-        keyed = sketches.mapInArrow(partial(_sort_keys, passes=passes), "node long, sketch binary, pass int, key long")
-        # Windows end with their partition, so each gets many windows' worth. Ranges split a run of equal keys.
+        sketches = scratch.keep(vectors.mapInArrow(_sketch, _SKETCHES))
+        count, found = sketches.count(), []
         most_partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(most_partitions, count * passes // (64 * self.window) + 1)
         order = ["pass", "key", F.xxhash64("pass", "node")]
-        ordered = keyed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("node", "sketch")
-        return scratch.keep(ordered.mapInArrow(self._scan, f"{LINKS}, crowd boolean").distinct())
+        for passes in batched(range(self.passes(count)), _PASSES_PER_SHUFFLE):
+            keyed = sketches.mapInArrow(partial(_sort_keys, passes=passes), f"{_SKETCHES}, pass int, key long")
+            # Windows end with their partition, so each gets many windows' worth. Ranges split a run of equal keys.
+            partitions = min(most_partitions, count * len(passes) // (64 * self.window) + 1)
+            ordered = keyed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("node", "sketch")
+            found.append(scratch.keep(ordered.mapInArrow(self._scan, f"{LINKS}, crowd boolean").distinct()))
+        return found[0] if len(found) == 1 else scratch.keep(reduce(DataFrame.union, found).distinct())
 
     def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = []
@@ -106,10 +111,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"node": rows["node"], "sketch": binary_rows(np.packbits(sides, axis=1))})
 
 
-def _sort_keys(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
+def _sort_keys(batches: Iterator[pa.RecordBatch], passes: Sequence[int]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         bits = np.unpackbits(matrix_of(batch["sketch"], np.uint8), axis=1)
-        for number in range(passes):
+        for number in passes:
             chosen = bits.take(np.random.default_rng(number).permutation(_BITS)[:64], axis=1)
             keys = np.packbits(chosen).view(">i8").astype(np.int64)
             numbered = batch.append_column("pass", pa.array(np.full(len(batch), number, np.int32)))
