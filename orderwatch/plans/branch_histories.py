@@ -51,7 +51,7 @@ class ImportedHistories:
     def first_accepted(self, files: DataFrame) -> DataFrame:
         """Of each branch, the accepted file that came first."""
         unpacked = self._unpacked(files)
-        verdicts = file_verdicts(describe_sheets(unpacked.rows_of(unpacked.listed), _FILE), _FILE)
+        verdicts = file_verdicts(describe_sheets(unpacked.rows_of(), _FILE), _FILE)
         return files.join(computed_once(_one_per_branch(verdicts, F.min)), "history_id", "left_semi")
 
     def take_in(self, files: DataFrame) -> None:
@@ -67,7 +67,7 @@ class ImportedHistories:
         if self.exist:
             self._sheets.commit(self._sheets.parts, inputs=None)
 
-        cells = unpacked.rows_of(unpacked.listed)
+        cells = unpacked.rows_of()
         sheets = computed_once(describe_sheets(cells, _FILE))
         verdicts = file_verdicts(sheets, _FILE)
         used = computed_once(sheets.join(_one_per_branch(verdicts, F.max), "history_id", "left_semi"))

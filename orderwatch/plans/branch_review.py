@@ -6,7 +6,7 @@ with ``branch_id`` in every key, so the number of jobs follows the calendar and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -46,10 +46,15 @@ _RUN_COLUMNS = (*BRANCH_EXPORT, "workbook_id", "snapshot_date", "previous_snapsh
 
 @dataclass(frozen=True)
 class _Outdated:
-    """The ``exports``, by branch and date, whose results must be made again or withdrawn, and their ``days``."""
+    """The ``exports``, by branch and date, whose results must be made again or withdrawn, and their ``days``.
+
+    ``inputs`` has what the results of every export should rest on, and ``inputs_by_day`` a fingerprint of that.
+    """
 
     exports: DataFrame
     days: Sequence[date]
+    inputs: DataFrame
+    inputs_by_day: Mapping[date, str]
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         table.replace_partitions(with_other_rows(rows, table, self.days, self.exports), self.days)
@@ -114,46 +119,51 @@ class BranchReview:
         only a changed branch, from its first changed day, and unpacks only files that it hasn't seen.
         """
         sheet_names = [layout.sheet_name for layout in self._layouts]
-        unpacked, watched = side_by_side(
-            self._store.spark,
-            lambda: UnpackedFiles(files, sheet_names, self._store.table("unpacked_exports")),
-            lambda: watchlist_fingerprint(watchlist),
-        )
-        inputs = computed_once(self._inputs(unpacked.listed, watched))
-        by_day = export_fingerprints(inputs.select("export_date", "inputs"))
-        outdated, wanted = _Outdated(inputs.drop("inputs"), list(by_day)), unpacked.listed
+        unpacked = UnpackedFiles(files, sheet_names, self._store.table("unpacked_exports"))
         if self._done.exists:
-            changed = computed_once(differing(inputs, self._done.read(), BRANCH_EXPORT, "inputs"))
-            outdated, wanted = _Outdated(changed, distinct_days(changed)), wanted.join(changed, changed.columns)
+            outdated = self._outdate(unpacked.listed, watchlist)
             if not outdated.days and self._log.exists:
                 return self.run_log()
+            cells = unpacked.rows_of(unpacked.listed.join(outdated.exports, list(BRANCH_EXPORT)))
+        else:
+            steps = lambda: self._outdate(unpacked.listed, watchlist), unpacked.rows_of
+            outdated, cells = side_by_side(self._store.spark, *steps)
 
+        days, is_outdated_day = outdated.days, F.col("export_date").isin(outdated.days)
         with Scratch(self._store.spark) as scratch:
-            # Until their inputs are noted again, these exports stay outdated, wherever the job stops.
-            cells, _ = side_by_side(
-                self._store.spark,
-                lambda: unpacked.rows_of(wanted).filter(F.col("export_date").isin(outdated.days)),
-                lambda: outdated.replace(self._done, outdated.exports.withColumn("inputs", F.lit(0).cast("bigint"))),
-            )
-            exports = WorkbookExports.of(cells, scratch, self._layouts)
+            exports = WorkbookExports.of(cells.filter(is_outdated_day), scratch, self._layouts)
             runs, book = self._runs_and_book(exports, watchlist, outdated, scratch)
-            _, totals, *_ = side_by_side(
+            totals, done, *_ = side_by_side(
                 self._store.spark,
-                lambda: self._track(book, runs, outdated, by_day),
                 lambda: self._publish(book, outdated),
+                lambda: self._done.stage_partitions(outdated.inputs.filter(is_outdated_day), days),
+                lambda: self._track(book, runs, outdated),
                 lambda: self._set_aside(exports, book, outdated),
             )
-            outdated.replace(self._log, self._log_rows(runs, totals, outdated.days))
-        self._done.replace_partitions(inputs.filter(F.col("export_date").isin(outdated.days)), outdated.days)
+            outdated.replace(self._log, self._log_rows(runs, totals, days))
+        self._done.commit(self._done.parts | done)
         return self.run_log()
 
-    def _inputs(self, files: DataFrame, watched: str) -> DataFrame:
+    def _outdate(self, files: DataFrame, watchlist: DataFrame) -> _Outdated:
+        """Find the exports whose inputs have changed, and mark them so that they stay outdated if the job stops."""
+        inputs = computed_once(self._inputs(files, watchlist))
+        by_day = export_fingerprints(inputs.select("export_date", "inputs"))
+        exports, days = inputs.drop("inputs"), list(by_day)
+        if self._done.exists:
+            exports = computed_once(differing(inputs, self._done.read(), BRANCH_EXPORT, "inputs"))
+            days = distinct_days(exports)
+        outdated = _Outdated(exports, days, inputs, by_day)
+        if days:
+            outdated.replace(self._done, exports.withColumn("inputs", F.lit(None).cast("bigint")))
+        return outdated
+
+    def _inputs(self, files: DataFrame, watchlist: DataFrame) -> DataFrame:
         """Per branch and export date, a hash of the settings, its imported history and its files up to that day."""
         digests = files.select(*BRANCH_EXPORT, "digest")
         digests = digests.unionByName(self.imported.read().select(*BRANCH_EXPORT, "digest").distinct())
         days = digests.groupBy(*BRANCH_EXPORT).agg(combined(F.col("digest")).alias("digest"))
         so_far = combined(F.col("digest")).over(Window.partitionBy("branch_id").orderBy("export_date"))
-        settings = fingerprint(self._rules, self._layouts, self._extras_tell_apart, watched)
+        settings = fingerprint(self._rules, self._layouts, self._extras_tell_apart, watchlist_fingerprint(watchlist))
         return days.select(*BRANCH_EXPORT, F.xxhash64(F.lit(settings), so_far).alias("inputs")).dropna()
 
     def _runs_and_book(
@@ -181,7 +191,7 @@ class BranchReview:
         links = {"previous_snapshot_date": previous["snapshot_date"], "previous_export": previous["export_date"]}
         return runs.withColumn("earlier", earlier).dropna(subset="workbook_id").withColumns(links).drop("earlier")
 
-    def _track(self, book: DataFrame, runs: DataFrame, outdated: _Outdated, inputs: dict[date, str]) -> None:
+    def _track(self, book: DataFrame, runs: DataFrame, outdated: _Outdated) -> None:
         current = current_lines(book)
         is_first = F.col("previous_snapshot_date").isNull()
         seeds = seed_report(tracked_columns(current.filter(is_first), *_SCOPE, EXTRAS.name), _SCOPE, self._rules)
@@ -189,15 +199,15 @@ class BranchReview:
         linked_days = runs.filter(~is_first).select("export_date", "previous_export").distinct().collect()
 
         for day in outdated.days:
-            if self._history.rests_on(day, inputs.get(day, "no files")):
+            inputs = outdated.inputs_by_day.get(day, "no files")
+            if self._history.rests_on(day, inputs):
                 continue
             on_day = F.col("export_date") == day
             rows = seeds.filter(on_day)
             if sources := [previous for export_date, previous in linked_days if export_date == day]:
                 lines, previous = followers.filter(on_day), self._previous_rows(runs.filter(on_day), sources)
                 rows = rows.unionByName(change_report(lines, previous, _SCOPE, self._rules, self._extras_tell_apart))
-            rows = with_other_rows(rows, self._history, [day], outdated.exports)
-            self._history.put(day, rows, inputs=inputs.get(day, "no files"))
+            self._history.put(day, with_other_rows(rows, self._history, [day], outdated.exports), inputs)
 
     def _previous_rows(self, runs: DataFrame, sources: Sequence[date | None]) -> DataFrame:
         stored = self._history.read(filter(None, sources))

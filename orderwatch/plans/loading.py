@@ -69,13 +69,15 @@ def import_history(sheets: HistoryImport | DataFrame, store: Store) -> History:
     change nothing.
     """
     sheets = sheets if isinstance(sheets, HistoryImport) else HistoryImport.of_table(sheets)
-    history, quarantine = store.history(), store.table("quarantine/history_sheets")
-    source = table_fingerprint(sheets.source)
-    side_by_side(
-        store.spark,
-        lambda: history.imported_from == source or history.set_imported(sheets.rows, source),
-        lambda: quarantine.facts.get("source") == source or quarantine.overwrite(sheets.rejects, source=source),
-    )
+    history = store.history()
+    if history.imported_from is None or history.imported_from != table_fingerprint(sheets.source):
+        imported, source, _ = side_by_side(
+            store.spark,
+            lambda: history.stage_imported(sheets.rows),
+            lambda: table_fingerprint(sheets.source),
+            lambda: store.table("quarantine/history_sheets").overwrite(sheets.rejects),
+        )
+        history.set_imported(imported, source)
     return history
 
 

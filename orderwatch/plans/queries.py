@@ -19,6 +19,7 @@ from orderwatch.plans.branch_histories import ImportedHistories
 from orderwatch.plans.branch_review import BranchReview
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.schemas import CHANGE_REPORT
+from orderwatch.session import side_by_side
 from orderwatch.sources.history_workbooks import read_history_workbooks
 from orderwatch.sources.parquet import DataFolder
 from orderwatch.sources.sheets import ORDER_SHEET, STOCK_SHEET
@@ -227,8 +228,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history after running the earliest export on its own day, and again with its late rows."""
-    backlog, watchlist, history = _tracking_inputs(spark, data_dir)
-    export = backlog.earliest()
+    export, watchlist, history = _tracking_inputs(spark, data_dir, earliest=True)
     tracking.run_exports(export.where(F.to_date("received_at") <= F.col("export_date")), watchlist, history)
     tracking.run_exports(export, watchlist, history)
     return history.read().select("snapshot_date", "item_index", "so_mat_index", "trail")
@@ -261,15 +261,24 @@ def _review(folder: DataFolder, store: Store, watchlist: DataFrame, rules: Rules
     return review.review_orders(store.spark, lines, stock, store.path, watchlist, sheets, rules)
 
 
-def _tracking_inputs(spark: SparkSession, data_dir: str) -> tuple[Backlog, DataFrame, History]:
-    folder = DataFolder(spark, data_dir)
-    history = loading.import_history(folder.read("history_sheets"), Store.temporary(spark, keep_replaced=True))
-    return Backlog.read(spark, data_dir), folder.read("watchlist"), history
+def _tracking_inputs(spark: SparkSession, data_dir: str, earliest: bool = False) -> tuple[Backlog, DataFrame, History]:
+    """Imports the history while the exports, or just the earliest, are dated and fingerprinted."""
+
+    def exports() -> Backlog:
+        backlog = Backlog.read(spark, data_dir)
+        backlog = backlog.earliest() if earliest else backlog
+        side_by_side(spark, lambda: backlog.clocks, lambda: backlog.fingerprints)
+        return backlog
+
+    folder, store = DataFolder(spark, data_dir), Store.temporary(spark, keep_replaced=True)
+    sheets = folder.read("history_sheets")
+    backlog, history = side_by_side(spark, exports, lambda: loading.import_history(sheets, store))
+    return backlog, folder.read("watchlist"), history
 
 
 def _first_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    backlog, watchlist, history = _tracking_inputs(spark, data_dir)
-    tracking.run_exports(backlog.earliest(), watchlist, history)
+    export, watchlist, history = _tracking_inputs(spark, data_dir, earliest=True)
+    tracking.run_exports(export, watchlist, history)
     return history.read_runs()
 
 

@@ -68,7 +68,8 @@ def review_orders(
     ``forgotten_preview``, ``quarantine`` and ``run_log``. It counts as done only once it is logged, and
     every step before that can be repeated, so the job may be stopped anywhere and started again. An
     export waits again when any of its rows change, and so do all exports after it. All wait again when the
-    rules, the watchlist or the history to start from change.
+    rules, the watchlist or the history to start from change. An export that is taken out of the input keeps its
+    results until an earlier one is redone.
 
     Args:
         order_lines: Location of the raw order lines of all exports.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,25 +23,29 @@ class UnpackedFiles:
     """
 
     def __init__(self, files: DataFrame, sheets: Sequence[str] | slice, table: Table) -> None:
-        self._files, self._sheets, self._table = files, sheets, table
+        self._sheets, self._table = sheets, table
         telling = files.drop("content") if "path" in files.columns else files
         digest = F.xxhash64(F.lit(repr(sheets)), row_digest(telling.columns))
-        self.listed = computed_once(files.withColumn("digest", digest).drop("content", "path"))
+        self._files = files.withColumn("digest", digest).drop("path")
 
-    def rows_of(self, wanted: DataFrame) -> DataFrame:
-        """The rows that ``unpack_sheets`` gives for some of the ``listed`` files."""
+    @cached_property
+    def listed(self) -> DataFrame:
+        return computed_once(self._files.drop("content"))
+
+    def rows_of(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows that ``unpack_sheets`` gives for some of the ``listed`` files, by default for all."""
         if not self._table.exists:
             return self._table.read([self._unpack(wanted)])
         stored = self._table.read().filter("row_no IS NULL").select("digest", "part").distinct()
-        located = computed_once(wanted.join(stored, "digest", "left"))
+        located = computed_once((self.listed if wanted is None else wanted).join(stored, "digest", "left"))
         parts = {part for (part,) in located.select("part").distinct().collect()}
         if None in parts:
             parts.add(self._unpack(located.filter("part IS NULL").drop("part")))
         digests = broadcast_if_small(located.select("digest"))
         return skew_join(self._table.read(parts - {None}), digests, ["digest"], "left_semi")
 
-    def _unpack(self, new: DataFrame) -> str:
+    def _unpack(self, new: DataFrame | None) -> str:
         key, part = self._files.columns[0], str(len(self._table.parts))
-        files = self._files.select(key, "content").join(broadcast_if_small(new), key)
+        files = self._files if new is None else self._files.select(key, "content").join(broadcast_if_small(new), key)
         self._table.put(part, unpack_sheets(files, self._sheets).withColumn("part", F.lit(part)))
         return part

@@ -46,7 +46,7 @@ def write_history_workbooks(changes: DataFrame, originals: DataFrame | None, she
         new_days = changes.groupBy("branch_id").agg(F.collect_set("snapshot_date").alias("new_days"))
         is_replaced = (F.col("status") == "counts") & F.array_contains("new_days", F.col("snapshot_date"))
         is_taken = F.array_contains("new_days", label_date(F.lower("sheet_name")))
-        renamed = F.when(is_taken, F.format_string("%s (tab %d)", "sheet_name", F.col("sheet_no") + 1))
+        renamed = F.when(is_taken, F.format_string("%s #%d", "sheet_name", F.col("sheet_no") + 1))
         kept = skew_join(originals, new_days, ["branch_id"]).filter(~is_replaced)
         kept = kept.select(
             file_name.alias("file_name"),

@@ -83,10 +83,12 @@ class History:
         """The rows in use that runs wrote, without the imported ones."""
         return self.read(snapshot for snapshot in in_use(self.snapshots) if snapshot.export_date)
 
-    def set_imported(self, rows: DataFrame, source: str) -> None:
-        """Make these the snapshots that predate the runs. They never replace one that a run wrote."""
+    def stage_imported(self, rows: DataFrame) -> list[Snapshot]:
         staged = self._table.stage_partitions(rows)
-        imported = [Snapshot(part["folder"], date.fromisoformat(day)) for day, part in staged.items()]
+        return [Snapshot(part["folder"], date.fromisoformat(day)) for day, part in staged.items()]
+
+    def set_imported(self, imported: list[Snapshot], source: str) -> None:
+        """Make these the snapshots that predate the runs. They never replace one that a run wrote."""
         runs = [snapshot for snapshot in self.snapshots if snapshot.export_date]
         self._table.commit({snapshot.name: snapshot.to_part() for snapshot in imported + runs}, imported_from=source)
 

@@ -137,7 +137,7 @@ def test_a_branch_gets_its_workbook_back_with_its_own_sheets_and_the_new_ones(sp
 
     (written,) = map(str, Path(store.path).rglob("*.xlsx"))
     old, new = (dicts(read_all_sheets(spark, path)) for path in (f"{tmp_path}/histories", written))
-    tabs = {0: "Notes", 1: "Confirmation_2023.08.18 (tab 2)", 3: "Confirmation_2023.08.18"}
+    tabs = {0: "Notes", 1: "Confirmation_2023.08.18 #2", 3: "Confirmation_2023.08.18"}
     assert dict(values(new, "sheet_no", "sheet_name")) == tabs
     old, new = (values(rows, "sheet_no", "row_no", "cells", "kinds") for rows in (old, new))
     assert new[:4] == old[:4] and new[0][3] == [None, "s", "n", "b"]
