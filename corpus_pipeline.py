@@ -3,6 +3,7 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of input tables. All
 but the last return ``DOCUMENT_COLUMNS``: other columns are left out, and ``n_chars`` is counted anew where a
 stage may change texts. ``lang`` and ``source`` are only carried along and may be null. An empty table stays empty.
+Texts are processed whole. Repeated rows are treated alike, until the stage for near duplicates keeps one of them.
 """
 
 from __future__ import annotations
