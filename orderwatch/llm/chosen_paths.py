@@ -51,26 +51,48 @@ class ChosenPaths:
 def candidate_links(signatures: DataFrame, forest: ChosenPaths, scratch: Scratch) -> DataFrame:
     """Links that connect the sets which may be similar, given each one's ``node`` id and ``signature``.
 
-    A tree node gives at most one link per member, never all pairs. One that stays large although it
-    branches holds near copies: they are all linked to its first member, for an exact check to sort out.
+    A tree node gives at most one link per member, never all pairs. Branching would never part near copies, so
+    a large node that consists of them gives them up: they are linked to one sample, for an exact check to sort
+    out. So are the members that stay but may be similar to any that leave.
     """
-    descend, compare = (partial(step, similarity=forest.similarity) for step in (_descend, _compare))
-    roots = F.explode(F.sequence(F.lit(1), F.lit(forest.trees).cast("long")))
-    branching = signatures.select("*", roots.alias("path"), F.lit(2**62).alias("size"))
-    small = F.col("size") <= forest.small_node
-    dense = ~small & (F.col("size") >= F.col("parent_size") * min(forest.similarity**_STRIDE, 0.5))
-    levels = []
-    while not levels or not branching.isEmpty():
-        members = branching.mapInArrow(descend, "path long, node long, parent_size long")
-        sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("neighbour"))
-        shared = skew_join(members, sizes.filter("size > 1"), ["path"])
-        levels.append(scratch.keep(shared.join(signatures, "node")))
-        branching = levels[-1].filter(~small & ~dense)
-
-    members = reduce(DataFrame.unionByName, levels)
-    leaves = gathered(members.filter(small).select("path", "node", "signature"), "path")
-    near_copies = members.filter(dense).select("node", "neighbour")
-    return leaves.mapInArrow(compare, LINKS).union(near_copies).distinct()
+    least = _least_agreement(forest.similarity, errors=4)
+    least_of_partners = _least_agreement(max(least, 0) / SIGNATURE_SIZE * forest.similarity, errors=2)
+    descend, is_small = partial(_descend, similarity=forest.similarity), F.col("count") <= forest.small_node
+    branching = signatures.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(forest.trees).cast("long"))))
+    leaves, links = [], []
+    while True:
+        members = branching.mapInArrow(descend, "path long, node long")
+        shared = skew_join(members, members.groupBy("path").count().filter("count > 1"), ["path"])
+        members = scratch.keep(shared.join(signatures, "node"))
+        leaves.append(members.filter(is_small).drop("count"))
+        if members.filter(~is_small).isEmpty():
+            break
+        large = scratch.keep(_against_samples(members.filter(~is_small), least))
+        links.append(large.filter(F.col("agreement") >= least_of_partners).select("node", "neighbour"))
+        branching = large.filter(F.col("agreement").isNull() | (F.col("agreement") < least))
+
+    compared = gathered(reduce(DataFrame.union, leaves), "path").mapInArrow(partial(_compare, least=least), LINKS)
+    return reduce(DataFrame.union, links, compared).distinct()
+
+
+def _least_agreement(similarity: float, errors: float) -> float:
+    """In how many tokens the signatures of sets of this similarity agree, less so many standard errors."""
+    return similarity * SIGNATURE_SIZE - errors * math.sqrt(similarity * (1 - similarity) * SIGNATURE_SIZE)
+
+
+def _against_samples(members: DataFrame, least: float) -> DataFrame:
+    """Each member's ``agreement`` with a random ``neighbour`` in its node; null unless a second one is near that."""
+
+    @F.arrow_udf("long")
+    def agreement(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array((matrix_of(ones, np.uint16) == matrix_of(others, np.uint16)).sum(axis=1))
+
+    by_lot = F.struct(F.xxhash64("path", "node"), "node", "signature")
+    samples = members.groupBy("path").agg(F.min(by_lot).alias("sample"), F.max(by_lot).alias("second"))
+    is_dense = agreement("sample.signature", "second.signature") >= least
+    own = F.when(is_dense, agreement("signature", "sample.signature")).alias("agreement")
+    sampled = skew_join(members, samples, ["path"])
+    return sampled.select("path", "node", "signature", F.col("sample.node").alias("neighbour"), own)
 
 
 def _descend(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -82,14 +104,11 @@ def _descend(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
             child = ranges(np.ones_like(children), children).view(np.uint64)
             rows, choices = np.repeat(rows, children), mix(np.repeat(paths, children) + child * GOLDEN)
             paths = mix(choices + tokens[rows, choices % SIGNATURE_SIZE])
-        parents = batch.select(["node", "size"]).take(rows)
-        yield pa.record_batch([paths.view(np.int64), *parents.columns], ["path", "node", "parent_size"])
+        yield pa.record_batch({"path": paths.view(np.int64), "node": batch["node"].take(rows)})
 
 
-def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Compare each member with those after it in its node, allowing four standard errors of the signatures."""
-    error = math.sqrt(similarity * (1 - similarity) * SIGNATURE_SIZE)
-    least_agreement = similarity * SIGNATURE_SIZE - 4 * error
+def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Compare each member with those after it in its node."""
     for batch, bounds in whole_groups(batches, "path"):
         tokens, nodes = matrix_of(batch["signature"], np.uint16), batch["node"].to_numpy()
         rows = np.arange(len(batch))
@@ -97,7 +116,7 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
         pairs = [np.empty((2, 0), np.int64)]
         for step in range(1, following.max() + 1):
             rows = rows[following[rows] >= step]
-            near = rows[(tokens[rows] == tokens[rows + step]).sum(axis=1, dtype=np.uint8) >= least_agreement]
+            near = rows[(tokens[rows] == tokens[rows + step]).sum(axis=1, dtype=np.uint8) >= least]
             pairs.append(np.stack([near, near + step]))
         roots = nodes[local_roots(*np.hstack(pairs), len(batch))]
         yield pa.record_batch({"node": nodes, "neighbour": roots}).filter(nodes != roots)

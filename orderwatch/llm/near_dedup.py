@@ -8,25 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, pairwise
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwatch.llm.arrays import whole_groups
 from orderwatch.llm.chosen_paths import ChosenPaths, candidate_links
-from orderwatch.llm.graphs import LINKS, gathered, in_tiles, smallest_reachable, with_component
-from orderwatch.llm.shingles import linked_roots, minwise_tokens, shingle_sets
+from orderwatch.llm.confirming import Comparison, confirmed_links
+from orderwatch.llm.graphs import smallest_reachable, with_component
+from orderwatch.llm.shingles import minwise_tokens, shingle_sets
 from orderwatch.llm.texts import in_small_batches, whole_text
 from orderwatch.operators.partitioning import skew_join
 from orderwatch.storage.scratch import Scratch, computed_once, freeing_shuffles
 
-# What a document counts for in a block besides its shingles, which bounds the number of short ones.
-_DOCUMENT_WEIGHT = 128
-
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, recall: float = 0.999, block_shingles: int = 2**19
@@ -55,9 +50,7 @@ def near_duplicate_groups(
 
         candidates = candidate_links(sets.select("node", "signature"), ChosenPaths(min_percent / 100, recall), scratch)
         groups = smallest_reachable(candidates, scratch).withColumnRenamed("component", "group").join(sets, "node")
-        members = _in_blocks(groups, block_shingles).join(texts, "node").distinct()
-        confirm = partial(_confirm, shingle_words=shingle_words, min_percent=min_percent)
-        links = _confirmed_links(scratch.keep(members), confirm, block_shingles, scratch)
+        links = confirmed_links(groups, texts, Comparison(shingle_words, min_percent), block_shingles, scratch)
 
         components = smallest_reachable(links.union(copies), scratch)
         rows = sketches.select(F.col("node").alias("doc_id"), "n_shingles")
@@ -83,43 +76,3 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[p
         sets = shingle_sets(batch["text"], shingle_words)
         columns = zip(*[(len(own), xxhash.xxh3_128_digest(own), minwise_tokens(own).tobytes()) for own in sets])
         yield pa.record_batch([batch["node"], *map(pa.array, columns)], ["node", "n_shingles", "digest", "signature"])
-
-
-def _in_blocks(groups: DataFrame, block_shingles: int) -> DataFrame:
-    """Add the number of ``blocks`` that each group needs, and mark its most copied member as the ``pivot``."""
-    members = groups.select("group", "node", "copies", (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
-    totals = members.groupBy("group").agg(
-        F.ceil(F.sum("weight") / block_shingles).alias("blocks"),
-        F.max(F.struct("copies", "node"))["node"].alias("pivot"),
-    )
-    sized = skew_join(members, totals, ["group"])
-    return sized.select("group", "node", "weight", "blocks", (F.col("node") == F.col("pivot")).alias("pivot"))
-
-
-def _confirmed_links(members: DataFrame, confirm: partial, block_shingles: int, scratch: Scratch) -> DataFrame:
-    """Links that connect each group exactly as a comparison of all its pairs would.
-
-    Most groups are one block. The blocks of a larger one each get a copy of its pivot. Members that reach the
-    pivot in their own block are *settled*: they are connected already, so only the others meet other blocks.
-    """
-    own_block, every_block = F.array(F.pmod(F.xxhash64("node"), "blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = members.withColumn("block", F.explode(F.when(F.col("pivot"), every_block).otherwise(own_block)))
-    blocks = gathered(blocks.withColumn("tile", F.xxhash64("group", "block")), "tile")
-    within = scratch.keep(blocks.mapInArrow(confirm, f"{LINKS}, settled boolean"))
-
-    unsettled = within.filter(~F.col("settled")).select("node", "settled")
-    if unsettled.isEmpty():
-        return within.drop("settled")
-    split = members.filter("blocks > 1").join(unsettled.distinct(), "node", "left").fillna({"settled": True})
-    across = in_tiles(split, F.col("weight"), block_shingles).mapInArrow(confirm, f"{LINKS}, settled boolean")
-    return within.union(across).drop("settled")
-
-
-def _confirm(batches: Iterator[pa.RecordBatch], shingle_words: int, min_percent: int) -> Iterator[pa.RecordBatch]:
-    for batch, bounds in whole_groups(batches, "tile"):
-        sets = shingle_sets(batch["text"], shingle_words)
-        tiles = [start + linked_roots(list(islice(sets, end - start)), min_percent) for start, end in pairwise(bounds)]
-        roots = np.concatenate(tiles)
-        with_pivot = np.isin(roots, roots[batch["pivot"].to_numpy(zero_copy_only=False)])
-        settled = with_pivot | (batch["blocks"].to_numpy() == 1)
-        yield pa.record_batch({"node": batch["node"], "neighbour": batch["node"].take(roots), "settled": settled})
