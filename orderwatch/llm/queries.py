@@ -14,6 +14,7 @@ from orderwatch.llm.fitting import held_out
 from orderwatch.llm.language_model import language_model_scores
 from orderwatch.llm.near_dedup import near_duplicate_groups
 from orderwatch.llm.texts import tokenizer_file
+from orderwatch.operators.partitioning import over_all_cores
 
 TOXIC_FROM = 0.7
 SEQUENCE_TOKENS = 4096
@@ -24,12 +25,17 @@ def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFr
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def _spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for work in Python, which is worth a shuffle if they come in too few pieces to use all cores."""
+    return over_all_cores(read(spark, data_dir))
+
+
 def secret_scanner() -> secret_scan.SecretScanner:
     return secret_scan.SecretScanner(tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def learnt_lexicon(docs: DataFrame, data_dir: str) -> toxicity.Lexicon:
-    """The lexicon that two thirds of the labels give. The rest are held out to judge it by."""
+    """The lexicon that two thirds of the labels give. The rest are held out to test it."""
     return toxicity.learn_lexicon(docs, read(docs.sparkSession, data_dir, "labels").filter(~held_out(3)))
 
 
@@ -48,7 +54,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, linked by 85% of their three-word shingles."""
-    return near_duplicate_groups(read(spark, data_dir), shingle_words=3, min_percent=85)
+    return near_duplicate_groups(_spread(spark, data_dir), shingle_words=3, min_percent=85)
 
 
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +64,19 @@ def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a trigram model of four fifths of the corpus, marking the other fifth."""
-    scores = language_model_scores(read(spark, data_dir), training=~held_out(5))
+    scores = language_model_scores(_spread(spark, data_dir), training=~held_out(5))
     return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in training sequences of 4,096 tokens."""
-    return packing_plan(read(spark, data_dir))
+    return packing_plan(_spread(spark, data_dir))
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     model = sentence_pieces.PieceModel(tokenizer_file("piece_bpe_32k.model"))
-    encoded = sentence_pieces.with_piece_ids(read(spark, data_dir), model)
+    encoded = sentence_pieces.with_piece_ids(_spread(spark, data_dir), model)
     return sentence_pieces.with_decoded_text(encoded, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -99,7 +105,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, marking those whose labels weren't learnt from."""
-    docs = read(spark, data_dir)
+    docs = _spread(spark, data_dir)
     scored = toxicity.with_toxicity(docs, learnt_lexicon(docs, data_dir), "score")
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", held_out(3).alias("held_out"), "score", predicted.alias("predicted"))
