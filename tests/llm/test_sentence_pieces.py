@@ -65,4 +65,5 @@ def test_the_query_gives_the_librarys_digests_and_encodes_once(spark, sample_dir
     encoded = {doc_id: library.encode(text) for doc_id, text in stored(sample_dir).items()}
     result = queries.piece_round_trip(spark, sample_dir)
     assert sorted(result.collect()) == sorted((doc_id, len(ids), *digests(ids)) for doc_id, ids in encoded.items())
-    assert result._jdf.queryExecution().executedPlan().toString().count("encode(") == 1
+    final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("encode(") == 1
