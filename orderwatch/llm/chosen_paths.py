@@ -8,13 +8,13 @@ to share one node at every depth, while less similar pairs part quickly. Small n
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwatch.llm.arrays import GOLDEN, matrix_of, mix, ranges, whole_groups
@@ -58,20 +58,22 @@ def candidate_links(signatures: DataFrame, forest: ChosenPaths, scratch: Scratch
     least = _least_agreement(forest.similarity, errors=4)
     least_of_partners = _least_agreement(max(least, 0) / SIGNATURE_SIZE * forest.similarity, errors=2)
     descend, is_small = partial(_descend, similarity=forest.similarity), F.col("count") <= forest.small_node
-    branching = signatures.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(forest.trees).cast("long"))))
-    leaves, links = [], []
-    while True:
-        members = branching.mapInArrow(descend, "path long, node long")
-        shared = skew_join(members, members.groupBy("path").count().filter("count > 1"), ["path"])
-        members = scratch.keep(shared.join(signatures, "node"))
-        leaves.append(members.filter(is_small).drop("count"))
-        if members.filter(~is_small).isEmpty():
-            break
-        large = scratch.keep(_against_samples(members.filter(~is_small), least))
-        links.append(large.filter(F.col("agreement") >= least_of_partners).select("node", "neighbour"))
-        branching = large.filter(F.col("agreement").isNull() | (F.col("agreement") < least))
-
-    compared = gathered(reduce(DataFrame.union, leaves), "path").mapInArrow(partial(_compare, least=least), LINKS)
+
+    # Most sets are alone in their first nodes, so these are measured without the signatures.
+    roots = signatures.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(forest.trees).cast("long"))))
+    members = roots.mapInArrow(partial(descend, carried=["node"]), "node long, path long")
+    shared = skew_join(members, members.groupBy("path").count().filter("count > 1"), ["path"])
+    levels = [scratch.keep(shared.join(signatures, "node"))]
+
+    branching, links = levels[0].filter(~is_small), []
+    while not branching.isEmpty():
+        members = branching.mapInArrow(descend, "node long, signature binary, path long")
+        levels.append(scratch.keep(_against_samples(members, forest.small_node, least)))
+        links.append(levels[-1].filter(F.col("agreement") >= least_of_partners).select("node", "neighbour"))
+        branching = levels[-1].filter(~is_small & (F.col("agreement").isNull() | (F.col("agreement") < least)))
+
+    leaves = reduce(DataFrame.union, [level.filter(is_small).select("path", "node", "signature") for level in levels])
+    compared = gathered(leaves, "path").mapInArrow(partial(_compare, least=least), LINKS)
     return reduce(DataFrame.union, links, compared).distinct()
 
 
@@ -80,22 +82,29 @@ def _least_agreement(similarity: float, errors: float) -> float:
     return similarity * SIGNATURE_SIZE - errors * math.sqrt(similarity * (1 - similarity) * SIGNATURE_SIZE)
 
 
-def _against_samples(members: DataFrame, least: float) -> DataFrame:
-    """Each member's ``agreement`` with a random ``neighbour`` in its node; null unless a second one is near that."""
-
-    @F.arrow_udf("long")
-    def agreement(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array((matrix_of(ones, np.uint16) == matrix_of(others, np.uint16)).sum(axis=1))
+def _against_samples(members: DataFrame, small_node: int, least: float) -> DataFrame:
+    """Members that aren't alone, with their node's ``count``.
 
-    by_lot = F.struct(F.xxhash64("path", "node"), "node", "signature")
-    samples = members.groupBy("path").agg(F.min(by_lot).alias("sample"), F.max(by_lot).alias("second"))
-    is_dense = agreement("sample.signature", "second.signature") >= least
-    own = F.when(is_dense, agreement("signature", "sample.signature")).alias("agreement")
-    sampled = skew_join(members, samples, ["path"])
-    return sampled.select("path", "node", "signature", F.col("sample.node").alias("neighbour"), own)
+    If two random members of a large node are near each other, all get their ``agreement`` with one, the ``neighbour``.
+    """
 
+    def agreement(one: str, other: str) -> Column:
+        places = F.sequence(F.lit(1), F.lit(2 * SIGNATURE_SIZE), F.lit(2))
+        return F.size(F.filter(places, lambda at: F.substring(one, at, 2) == F.substring(other, at, 2)))
 
-def _descend(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    by_lot = F.struct(F.xxhash64("path", "node"), "node", "signature")
+    samples = F.min(by_lot).alias("one"), F.max(by_lot).alias("other")
+    nodes = members.groupBy("path").agg(F.count("*").alias("count"), *samples)
+    is_dense = (F.col("count") > small_node) & (agreement("one.signature", "other.signature") >= least)
+    nodes = nodes.filter("count > 1").select("path", "count", F.when(is_dense, F.col("one")).alias("sample"))
+    own = F.when(F.col("sample").isNotNull(), agreement("signature", "sample.signature"))
+    sampled = skew_join(members, nodes, ["path"])
+    return sampled.withColumns({"neighbour": F.col("sample.node"), "agreement": own}).drop("sample")
+
+
+def _descend(
+    batches: Iterator[pa.RecordBatch], similarity: float, carried: Sequence[str] = ("node", "signature")
+) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         tokens = matrix_of(batch["signature"], np.uint16)
         rows, paths = np.arange(len(batch)), mix(batch["path"].to_numpy().view(np.uint64))
@@ -104,7 +113,7 @@ def _descend(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
             child = ranges(np.ones_like(children), children).view(np.uint64)
             rows, choices = np.repeat(rows, children), mix(np.repeat(paths, children) + child * GOLDEN)
             paths = mix(choices + tokens[rows, choices % SIGNATURE_SIZE])
-        yield pa.record_batch({"path": paths.view(np.int64), "node": batch["node"].take(rows)})
+        yield batch.select(carried).take(rows).append_column("path", pa.array(paths.view(np.int64)))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
