@@ -21,6 +21,8 @@ from orderwatch.llm.licence_texts import CITATIONS, FAMILIES, ORDINARY_SENTENCES
 from orderwatch.llm.texts import evaluated_once, whole_text
 
 UNKNOWN = "unknown"
+# Every line ends a paragraph unless it looks hard-wrapped: 50 to 120 characters that stop within a sentence.
+PARAGRAPH_BREAK = r"\n(?<!(?:^|\n)[^\n]{49,119}[^\s.!?]\r?\n)"
 
 # These are features only in a pair with another word, which lets most paragraphs go without any.
 _STOP_WORDS = frozenset("a an and any are as at be by for from in is it of on or that the this to was with".split())
@@ -44,7 +46,7 @@ def train_licence_model(
     docs: DataFrame,
     families: Mapping[str, Family] = FAMILIES,
     max_background: int = 4000,
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
 ) -> LicenceModel:
     """Learn the families from variations of their wording, and ``UNKNOWN`` from other sentences and from ``docs``.
 
@@ -127,14 +129,14 @@ def with_licences(
     model: LicenceModel,
     min_probability: float = 0.5,
     min_match: float = 0.7,
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """Add ``notices``, the paragraphs that are likely of one family, and ``licences``, the families confirmed.
 
     A notice has its ``paragraph`` (from 0), ``family`` and ``probability``. Its ``match`` is the greatest share
     of a template's n-grams that it contains, and it is ``confirmed`` from ``min_match``. ``licences`` is sorted
     and distinct. Both are empty for a text without notices, a null or empty one included. Of equally likely
-    classes the first wins. For hard-wrapped text, pass a ``paragraph_break`` that matches blank lines.
+    classes the first wins. ``paragraph_break`` is a Java pattern; the default keeps wrapped sentences together.
     """
     single_words = [gram for gram in model.weights if " " not in gram]
     templates = _constant(model.templates, "array<array<array<string>>>")

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import textwrap
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderwatch.llm import queries
 from orderwatch.llm.licence_scan import train_licence_model, with_licences
+from orderwatch.llm.licence_texts import FAMILIES
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 
 # Notices that are made up for the tests, in wordings that the model isn't trained on.
@@ -75,6 +78,30 @@ def test_wrapped_notices_are_read_by_paragraph(spark, model):
     assert with_licences(docs, model, paragraph_break=r"\n\s*\n").first().licences == ["LGPL"]
 
 
+def test_hard_wrapping_changes_no_notice(spark, model):
+    passages = [passage for family in FAMILIES.values() for passage in family.passages]
+    original_of = {
+        ending.join(textwrap.wrap(passage, width, initial_indent=mark, subsequent_indent=mark)): passage
+        for passage in passages
+        for width, mark, ending in [(66, "", "\n"), (72, "# ", "\n"), (80, " * ", "\r\n"), (120, "// ", "\n")]
+    }
+    scanned = with_licences(documents(spark, [*passages, *original_of]), model)
+    notices = dict(scanned.select("text", "notices").collect())
+    assert all(notices[passage] for passage in passages)
+    assert [wrapped for wrapped, passage in original_of.items() if notices[wrapped] != notices[passage]] == []
+
+
+def test_short_lines_finished_sentences_and_blank_lines_part_paragraphs(spark, model):
+    first_lines = [
+        "MIT License\n",
+        "The library and all its examples are released under the MIT License.\r\n",
+        "The library and all its examples are released under the MIT License\n\n",
+        f"{prose(1, 60)} is released under the MIT License\n",
+    ]
+    docs = documents(spark, [f"{first}Licensed under CC BY-NC 4.0" for first in first_lines])
+    assert [row.licences for row in with_licences(docs, model).collect()] == [["CC-BY-NC", "MIT"]] * 4
+
+
 def test_odd_rows_have_no_notices_and_an_empty_corpus_still_trains(spark):
     model = train_licence_model(documents(spark, []))
     docs = documents(spark, [*ODD_TEXTS, (None, "x"), (4, "x")])
