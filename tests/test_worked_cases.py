@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from statistics import median
 
-from tests.builders import checks, day, values
-from tests.worked import FIRST, SECOND, THIRD
+import pytest
+
+from orderwatch.cli import QUERIES
+from tests.builders import checks, day, dicts, line, stock_row, values, write_tables
+from tests.worked import FIRST, SECOND, THIRD, old
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a ready-made query on tables that the test gives."""
+    return lambda query, **tables: dicts(QUERIES[query](spark, write_tables(tmp_path, **tables)))
 
 
 def where(rows, column, *wanted):
@@ -230,3 +240,87 @@ def test_every_problem_of_a_cell(result):
         ("order_value", "bad_number", "1e3"),
         ("plant", "blank", None),
     ]
+
+
+def test_a_profile_counts_non_finite_numbers_as_blanks_and_lengths_in_code_points(run):
+    lines = [
+        *[line("1_10")] * 2,
+        line("2_10", plant=None),
+        line("3_10", plant=None, order_value=math.nan),
+        line("4_10", order_value=math.inf, customer_reference="#"),
+        line("5_10", order_value=0.0, customer_reference=""),
+        line("6_10", order_value=-0.0, customer_reference="Mail \N{PACKAGE}"),
+        line("7_10", SECOND, plant=None),
+    ]
+    profile = run("export_column_profile", order_lines=lines)
+    chosen = where(profile, "column_name", "customer_reference", "order_value", "plant")
+    counts = ("row_count", "null_count", "only_null_count", "placeholder_count", "distinct_count", "longest")
+    assert values(chosen, "export_date", "column_name", *counts) == [
+        (SECOND, "customer_reference", 1, 0, 0, 0, 1, 4),
+        (SECOND, "order_value", 1, 0, 0, 0, 1, None),
+        (SECOND, "plant", 1, 1, 1, 0, 0, None),
+        (THIRD, "customer_reference", 7, 0, 0, 2, 4, 6),
+        (THIRD, "order_value", 7, 2, 1, 0, 2, None),
+        (THIRD, "plant", 7, 2, 1, 0, 1, 2),
+    ]
+
+
+def test_each_weekday_has_its_own_overdue_and_next_delivery_lines(run):
+    lines = [
+        line("1_10", requested_date="2023.08.21", confirmed_date="2023.08.24"),
+        line("2_10", requested_date="2023.08.16", confirmed_date="2023.08.25"),
+        line("3_10", requested_date="2023.08.16", confirmed_date="2023.08.25", material="unstocked"),
+        line("4_10", requested_date="2023.08.14", confirmed_date="2023.08.22"),
+        line("5_10", requested_date="2023.09.01", confirmed_date="2023.09.07"),
+    ]
+    counts = run("delivery_weekday_what_if", order_lines=lines, stock=[stock_row()])
+    assert values(counts, "weekday", "current_lines", "overdue_lines", "next_delivery_lines", "available_lines") == [
+        (1, 5, 5, 0, 3),
+        (2, 5, 5, 1, 2),
+        (3, 5, 5, 0, 3),
+        (4, 5, 3, 1, 2),
+        *[(weekday, 5, 4, 0, 2) for weekday in (5, 6, 7)],
+    ]
+
+
+def test_a_spike_needs_four_standard_errors_and_five_slips(run):
+    def items(controller, numbers, *promises):
+        weeks = [(week, promise) for week, promise in zip((FIRST, SECOND, THIRD), promises) if promise]
+        return [
+            line(f"{controller}_{number}", week, mrp_controller=controller, confirmed_date=f"2023.{promise}")
+            for number in numbers
+            for week, promise in weeks
+        ]
+
+    lines = [*items("C", range(4), "09.07", "09.07", "09.14"), *items("C", [4], None, "08.11", "09.14")]
+    for controller, count in (("A", 16), ("B", 15)):
+        lines += items(controller, [0], "09.01", "09.07", "09.14") + items(controller, [1], "09.07", "09.07", "09.14")
+        lines += items(controller, range(2, count), None, "09.07", "09.14")
+    columns = ("export_date", "mrp_controller", "exposed_items", "slipped_items", "usual_rate", "z_score", "alert")
+    assert values(run("slip_spike_alerts", order_lines=lines), *columns) == [
+        (SECOND, "A", 2, 1, None, None, False),
+        (SECOND, "B", 2, 1, None, None, False),
+        (SECOND, "C", 4, 0, None, None, False),
+        (THIRD, "A", 16, 16, 1 / 2, 4, True),
+        (THIRD, "B", 15, 15, 1 / 2, pytest.approx(math.sqrt(15)), False),
+        (THIRD, "C", 4, 4, 1 / 6, pytest.approx(math.sqrt(20)), False),
+    ]
+
+
+def test_a_projection_spreads_items_by_the_observed_rates_and_keeps_those_of_unobserved_statuses(run):
+    lines = [
+        *[line("1_10", week, confirmed_quantity=4) for week in (SECOND, THIRD)],
+        line("2_10", SECOND, confirmed_quantity=4),
+        line("2_10", THIRD),
+        *[line("3_10", week) for week in (SECOND, THIRD)],
+        line("4_10", SECOND),
+        old("5_10", THIRD, confirmed_date="2023.08.04", delivery_quantity=4),
+        line("6_10", SECOND, pl="closed"),
+    ]
+    expected = {}
+    for step in range(7):
+        short, confirmed = 1 / 2**step, (2 + step) / 2**step
+        counts = {"short": short, "confirmed": confirmed, "absent": 3 - short - confirmed}
+        expected |= {("02", step, status): n for status, n in (counts | {"delivering": 1, "forgotten": 0}).items()}
+    projected = run("backlog_projection", order_lines=lines)
+    assert {(row["pl"], row["step"], row["status"]): row["expected_items"] for row in projected} == expected
