@@ -26,7 +26,8 @@ def embedding_groups(
     """Each row's ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links reach) and ``kept``.
 
     A link joins two vectors whose cosine, in double precision, is at least ``min_cosine``. No false link is
-    made; see ``ProjectionPasses`` for ``recall`` and ``window``. The window doesn't cap ``n_links``.
+    made; see ``ProjectionPasses`` for ``recall`` and ``window``. The window doesn't cap ``n_links``: equal
+    vectors are searched as one, and whatever meets one member of a crowd is compared with all of them.
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     so do vectors of different lengths. Rows that share an id are one vector, the greatest of theirs. A row
@@ -37,21 +38,45 @@ def embedding_groups(
     rows = in_small_batches(embeddings).select(F.col("vec_id").cast("long"), "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = rows.filter(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    usable = usable.toDF("node", "vector")
+    usable = usable.groupBy(F.col("vec_id").alias("node")).agg(F.max("embedding").alias("vector"))
 
     with Scratch(rows.sparkSession) as scratch, freeing_shuffles(rows.sparkSession):
-        candidates = ProjectionPasses(min_cosine, recall, window).candidates(usable, scratch)
-        crowds = smallest_reachable(candidates.filter("crowd"), scratch).withColumnRenamed("component", "group")
+        distinct = scratch.keep(usable.groupBy("vector").agg(F.min("node").alias("node"), F.count("*").alias("copies")))
+        candidates = ProjectionPasses(min_cosine, recall, window).candidates(distinct, scratch)
+        crowds = _crowds_with_neighbours(candidates, scratch)
         involved = candidates.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
-        vectors = usable.join(involved, "node").groupBy("node").agg(F.max("vector").alias("vector"))
+        vectors = distinct.join(involved, "node")
         vectors = scratch.keep(vectors.withColumn("norm", _norm("vector")).join(crowds, "node", "left"))
 
         in_pairs = _verified(candidates.filter(~F.col("crowd")), vectors, min_cosine)
         in_crowds = _counted_in_crowds(vectors.filter("group IS NOT NULL"), min_cosine, block_vectors, scratch)
         tallies = scratch.keep(in_pairs.unionByName(in_crowds))
-        totals = tallies.groupBy(F.col("node").alias("vec_id")).agg(F.sum("n_links").alias("n_links"))
+        totals = tallies.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        linked = totals.join(smallest_reachable(tallies, scratch), "node", "left")
+        linked = scratch.keep(_for_all_copies(linked, distinct, usable))
+        totals = linked.select(F.col("node").alias("vec_id"), "n_links")
         counted = rows.select("vec_id").join(totals, "vec_id", "left").fillna({"n_links": 0})
-        return computed_once(with_component(counted, "vec_id", smallest_reachable(tallies, scratch)))
+        return computed_once(with_component(counted, "vec_id", linked.select("node", "component")))
+
+
+def _crowds_with_neighbours(candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``group`` of each ``node`` that is in a crowd or paired with a member, whose windows hide the others."""
+    binding, listed = candidates.filter("crowd"), candidates.filter(~F.col("crowd"))
+    members = binding.select(F.explode(F.array("node", "neighbour")).alias("member")).distinct()
+    ends = listed.withColumn("member", F.explode(F.array("node", "neighbour")))
+    touching = skew_join(ends, members, ["member"]).drop("member")
+    return smallest_reachable(binding.unionByName(touching), scratch).withColumnRenamed("component", "group")
+
+
+def _for_all_copies(linked: DataFrame, distinct: DataFrame, usable: DataFrame) -> DataFrame:
+    """Give equal vectors the ``component`` and ``n_links`` of the first of them, plus their links with each other."""
+    copies = skew_join(usable.withColumnRenamed("node", "copy"), distinct.filter("copies > 1"), ["vector"])
+    of_copies = skew_join(copies.drop("vector"), linked, ["node"], "left").select(
+        F.col("copy").alias("node"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "node").alias("component"),
+    )
+    return linked.join(distinct.filter("copies > 1"), "node", "anti").unionByName(of_copies)
 
 
 def _dot(first: str, second: str) -> Column:
@@ -65,13 +90,14 @@ def _norm(vector: str) -> Column:
 
 def _verified(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """Both directions of each candidate pair that is a link, unless a crowd counts it."""
-    others = vectors.select("node", "vector", "norm", "group").toDF("neighbour", "other", "other_norm", "other_group")
+    others = vectors.select("node", "vector", "norm", "copies", "group")
+    others = others.toDF("neighbour", "other", "other_norm", "other_copies", "other_group")
     both = pairs.join(vectors, "node").join(others, "neighbour")
     outside_crowds = F.coalesce(F.col("group") != F.col("other_group"), F.lit(True))
     cosine = F.try_divide(_dot("vector", "other"), F.col("norm") * F.col("other_norm"))
     links = both.filter(outside_crowds & (cosine >= min_cosine))
-    ends = F.explode(F.array("node", "neighbour")).alias("node")
-    return links.select(ends, "neighbour", F.lit(1).cast("long").alias("n_links"))
+    ends = F.explode(F.create_map("node", "other_copies", "neighbour", "copies")).alias("node", "n_links")
+    return links.select(ends, "neighbour")
 
 
 def _counted_in_crowds(members: DataFrame, min_cosine: float, block_vectors: int, scratch: Scratch) -> DataFrame:
@@ -88,11 +114,12 @@ def _counted_in_crowds(members: DataFrame, min_cosine: float, block_vectors: int
     settled = F.coalesce(to_centre > math.sqrt((1 + min_cosine) / 2) + 1e-9, F.lit(False))
     members = scratch.keep(skew_join(members, centres, ["group"]).withColumn("settled", settled).drop("centre"))
 
-    core = members.filter("settled").select("group", "node")
-    cores = core.groupBy("group").agg(F.min("node").alias("neighbour"), (F.count("*") - 1).alias("n_links"))
+    core = members.filter("settled").select("group", "node", "copies")
+    cores = core.groupBy("group").agg(F.min("node").alias("neighbour"), F.sum("copies").alias("size"))
+    in_cores = skew_join(core, cores, ["group"]).selectExpr("node", "neighbour", "size - copies AS n_links")
     count = partial(_count_in_tiles, min_cosine=min_cosine)
     compared = in_tiles(members, F.lit(1), block_vectors).mapInArrow(count, f"{LINKS}, n_links long")
-    return compared.unionByName(skew_join(core, cores, ["group"]).drop("group"))
+    return compared.unionByName(in_cores)
 
 
 def _count_in_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
@@ -105,6 +132,7 @@ def _count_in_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Ite
             linked = vectors[first] @ vectors[second].T / np.outer(norms[first], norms[second]) >= min_cosine
             rows, columns = (np.triu(linked, 1) if blocks.min() == blocks.max() else linked).nonzero()
             left, right = first[rows], second[columns]
-            counts = np.bincount(np.concatenate([left, right]), minlength=len(tile))
+            copies = tile["copies"].to_numpy()[np.concatenate([right, left])]
+            counts = np.bincount(np.concatenate([left, right]), copies, len(tile)).astype(np.int64)
             reached = tile["node"].take(local_roots(left, right, len(tile)))
             yield pa.record_batch({"node": tile["node"], "neighbour": reached, "n_links": counts}).filter(counts > 0)

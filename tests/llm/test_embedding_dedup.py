@@ -21,6 +21,20 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
+def turned(vectors, cosines, chance):
+    """For each unit vector, another in a random direction at the given cosine."""
+    noise = chance.normal(size=vectors.shape)
+    across = unit(noise - vectors * (noise * vectors).sum(axis=1, keepdims=True))
+    return cosines * vectors + np.sqrt(1 - cosines**2) * across
+
+
+def link_counts(spark, vectors, **options):
+    """Each vector's links as found, and as all pairs give them."""
+    result = embedding_groups(embeddings(spark, list(enumerate(vectors))), **options).orderBy("vec_id")
+    linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.9
+    return np.array([row.n_links for row in result.collect()]), linked.sum(axis=1) - 1
+
+
 def test_crowds_larger_than_a_window_get_the_counts_of_all_pairs(spark):
     chance = np.random.default_rng(1)
 
@@ -37,6 +51,19 @@ def test_crowds_larger_than_a_window_get_the_counts_of_all_pairs(spark):
     assert sorted(result.collect()) == expected
 
 
+def test_neighbours_link_with_more_copies_than_all_their_windows_hold(spark):
+    chance = np.random.default_rng(3)
+    exact, near = (np.tile(centre, (1000, 1)) for centre in unit(chance.normal(size=(2, 64))))
+    neighbours = turned(np.vstack([exact[:20], near[:20]]), chance.uniform(0.9001, 0.92, size=(40, 1)), chance)
+    other_crowd = turned(np.tile(neighbours[-1], (100, 1)), 0.9999, chance)
+    parts = [exact, turned(near, 0.9999, chance), neighbours, neighbours[::4], other_crowd]
+    vectors = np.vstack(parts).astype(np.float32)
+    assert 16 * ProjectionPasses(0.9, window=16).passes(len(vectors)) < 1000
+    found, expected = link_counts(spark, vectors, window=16)
+    assert found.sum() == expected.sum()
+    assert found.tolist() == expected.tolist()
+
+
 def test_pairs_at_the_threshold_are_found_and_pairs_just_below_are_not(spark):
     chance = np.random.default_rng(2)
     ones, noise = unit(chance.normal(size=(2, 3000, 64)))
