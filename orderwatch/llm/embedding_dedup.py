@@ -42,15 +42,17 @@ def embedding_groups(
 
     with Scratch(rows.sparkSession) as scratch, freeing_shuffles(rows.sparkSession):
         distinct = scratch.keep(usable.groupBy("vector").agg(F.min("node").alias("node"), F.count("*").alias("copies")))
-        candidates = ProjectionPasses(min_cosine, recall, window).candidates(distinct, scratch)
+        candidates, dense = ProjectionPasses(min_cosine, recall, window).candidates(distinct, block_vectors, scratch)
         crowds = _crowds_with_neighbours(candidates, scratch)
-        involved = candidates.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
+        paired = candidates.select(F.explode(F.array("node", "neighbour")).alias("node"), F.lit(False).alias("dense"))
+        involved = paired.union(dense.select("node", F.lit(True))).groupBy("node").agg(F.max("dense").alias("dense"))
         vectors = distinct.join(involved, "node")
         vectors = scratch.keep(vectors.withColumn("norm", _norm("vector")).join(crowds, "node", "left"))
 
         in_pairs = _verified(candidates.filter(~F.col("crowd")), vectors, min_cosine)
         in_crowds = _counted_in_crowds(vectors.filter("group IS NOT NULL"), min_cosine, block_vectors, scratch)
-        tallies = scratch.keep(in_pairs.unionByName(in_crowds))
+        among_dense = _counted_among_dense(vectors.filter("dense"), min_cosine, block_vectors)
+        tallies = scratch.keep(in_pairs.unionByName(in_crowds).unionByName(among_dense))
         totals = tallies.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         linked = totals.join(smallest_reachable(tallies, scratch), "node", "left")
         linked = scratch.keep(_for_all_copies(linked, distinct, usable))
@@ -89,13 +91,14 @@ def _norm(vector: str) -> Column:
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """Both directions of each candidate pair that is a link, unless a crowd counts it."""
-    others = vectors.select("node", "vector", "norm", "copies", "group")
-    others = others.toDF("neighbour", "other", "other_norm", "other_copies", "other_group")
-    both = pairs.join(vectors, "node").join(others, "neighbour")
-    outside_crowds = F.coalesce(F.col("group") != F.col("other_group"), F.lit(True))
+    """Both directions of each candidate pair that is a link, unless a crowd counts it or both ends are dense."""
+    outside_crowds = vectors.filter("group IS NULL").select("node", "vector", "norm", "copies")
+    others = outside_crowds.toDF("neighbour", "other", "other_norm", "other_copies")
+    dense = vectors.filter("dense").select("node", "dense")
+    marked = pairs.join(dense, "node", "left").join(dense.toDF("neighbour", "other_dense"), "neighbour", "left")
+    both = marked.filter("dense IS NULL OR other_dense IS NULL").join(others, "neighbour").join(outside_crowds, "node")
     cosine = F.try_divide(_dot("vector", "other"), F.col("norm") * F.col("other_norm"))
-    links = both.filter(outside_crowds & (cosine >= min_cosine))
+    links = both.filter(cosine >= min_cosine)
     ends = F.explode(F.create_map("node", "other_copies", "neighbour", "copies")).alias("node", "n_links")
     return links.select(ends, "neighbour")
 
@@ -117,9 +120,20 @@ def _counted_in_crowds(members: DataFrame, min_cosine: float, block_vectors: int
     core = members.filter("settled").select("group", "node", "copies")
     cores = core.groupBy("group").agg(F.min("node").alias("neighbour"), F.sum("copies").alias("size"))
     in_cores = skew_join(core, cores, ["group"]).selectExpr("node", "neighbour", "size - copies AS n_links")
+    return _compared(members.withColumn("family", F.col("node")), min_cosine, block_vectors).unionByName(in_cores)
+
+
+def _counted_among_dense(dense: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
+    """The same counts for all links between dense vectors, except those that a crowd counts."""
+    members = dense.withColumn("family", F.coalesce("group", "node"))
+    members = members.withColumns({"group": F.size("vector"), "settled": F.lit(False)})
+    return _compared(members, min_cosine, block_vectors)
+
+
+def _compared(members: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
+    """Count the links within each ``group``, but not those between settled members or within a ``family``."""
     count = partial(_count_in_tiles, min_cosine=min_cosine)
-    compared = in_tiles(members, F.lit(1), block_vectors).mapInArrow(count, f"{LINKS}, n_links long")
-    return compared.unionByName(in_cores)
+    return in_tiles(members, F.lit(1), block_vectors).mapInArrow(count, f"{LINKS}, n_links long")
 
 
 def _count_in_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
@@ -130,6 +144,8 @@ def _count_in_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Ite
             norms, blocks = tile["norm"].to_numpy(), tile["block"].to_numpy()
             first, second = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
             linked = vectors[first] @ vectors[second].T / np.outer(norms[first], norms[second]) >= min_cosine
+            families = tile["family"].to_numpy()
+            linked &= families[first, None] != families[second]
             rows, columns = (np.triu(linked, 1) if blocks.min() == blocks.max() else linked).nonzero()
             left, right = first[rows], second[columns]
             copies = tile["copies"].to_numpy()[np.concatenate([right, left])]

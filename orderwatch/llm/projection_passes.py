@@ -2,19 +2,21 @@
 
 A vector's *sketch* says on which side of 256 random planes it lies. Each pass orders all vectors by another 64
 of those bits and compares every sketch with the next few. Passes shuffle 32-byte sketches, not vectors.
+
+In a dense cluster more rows lie between a near pair, so the passes measure how far each vector's windows reach.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import batched
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwatch.llm.arrays import binary_rows, matrix_of
@@ -22,7 +24,10 @@ from orderwatch.llm.graphs import LINKS, local_roots
 from orderwatch.storage.scratch import Scratch
 
 _BITS = 256
+_KEY_BITS = 64
 _SKETCHES = "node long, sketch binary"
+# A row is either a pair, or a node's measures in one pass.
+_SCANNED = f"{LINKS}, crowd boolean, depth long, listed long"
 # A pass shuffles about 50 bytes per vector, and a large table needs hundreds of passes.
 _PASSES_PER_SHUFFLE = 12
 # A vector with so many close sketches in its windows has too many links to list.
@@ -31,7 +36,7 @@ _CROWDED = 8
 
 @dataclass(frozen=True)
 class ProjectionPasses:
-    """Finds a pair of exactly ``cosine`` among evenly spread vectors with probability ``recall``."""
+    """Finds a pair of exactly ``cosine`` with probability ``recall``, by the density measured around it."""
 
     cosine: float
     recall: float = 0.995
@@ -42,34 +47,72 @@ class ProjectionPasses:
         """The chance that a plane separates a pair at the threshold."""
         return math.acos(self.cosine) / math.pi
 
-    def passes(self, vectors: int) -> int:
-        """A pair meets if it shares enough leading bits to leave no more than a window of vectors between."""
-        leading = np.arange(math.ceil(math.log2(max(vectors / self.window, 2))))
+    @cached_property
+    def _passes_by_depth(self) -> list[int]:
+        """The passes that a pair needs if it meets only when it shares 0, 1, 2, ... leading key bits."""
         flips = np.arange(_BITS + 1)
         chance = [math.comb(_BITS, n) * self._flip**n * (1 - self._flip) ** (_BITS - n) for n in flips.tolist()]
-        missing = 1 - np.prod(np.maximum(1 - flips[:, None] / (_BITS - leading), 0), axis=1)
-        passes = 4
-        while chance @ missing**passes > 1 - self.recall:
-            passes += 1
-        return passes
 
-    def candidates(self, vectors: DataFrame, scratch: Scratch) -> DataFrame:
-        """Pairs of ``node`` and ``neighbour`` to verify, given each ``node`` id and its finite ``vector``.
+        def needed(depth: int) -> int:
+            missing = 1 - np.prod(np.maximum(1 - flips[:, None] / (_BITS - np.arange(depth)), 0), axis=1)
+            return bisect_left(range(2**30), True, 4, key=lambda passes: chance @ missing**passes <= 1 - self.recall)
+
+        return list(map(needed, range(_KEY_BITS + 2)))
+
+    def passes(self, vectors: int) -> int:
+        """The least number of passes: enough for evenly spread vectors, where each key bit halves the rows."""
+        return self._passes_by_depth[math.ceil(math.log2(max(vectors / self.window, 2)))]
+
+    def _passes_at(self, depth: Column) -> Column:
+        """The passes for a mean depth, which lies between two whole ones."""
+        table, part = F.lit(self._passes_by_depth), depth % 1
+        return F.ceil(table[F.floor(depth)] ** (1 - part) * table[F.ceil(depth)] ** part)
+
+    def candidates(self, vectors: DataFrame, block_vectors: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """Pairs of ``node`` and ``neighbour`` to verify, and the *dense* nodes, given each ``node``'s ``vector``.
 
         Where many close vectors follow each other, their pairs aren't listed. Rows marked ``crowd`` connect
         them instead, one per member, and all links among connected vectors remain to be counted.
+
+        A pair has had its chance once either end has had the passes that its depth asks for, so further passes
+        take only the vectors that haven't. When comparing all those in tiles of ``block_vectors`` moves fewer
+        rows than their passes would, they are returned as dense, and all links among them remain to be counted.
         """
         sketches = scratch.keep(vectors.mapInArrow(_sketch, _SKETCHES))
-        count, found = sketches.count(), []
-        most_partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count, done, found, measures = sketches.count(), 0, [], []
+        planned = self.passes(count)
+        while done < planned:
+            passes = range(done, done := min(done + _PASSES_PER_SHUFFLE, planned))
+            scanned = scratch.keep(self._scanned(sketches, count, passes))
+            found.append(scanned.filter("neighbour IS NOT NULL").select("node", "neighbour", "crowd"))
+            measures.append(scanned.filter("neighbour IS NULL"))
+            if done == planned:
+                sketches = scratch.keep(self._unfinished(sketches, reduce(DataFrame.union, measures), done))
+                rows_moved = F.avg(F.col("owed") * (1 + F.col("listed")))
+                count, owed, in_passes = sketches.agg(F.count("*"), F.max("owed"), rows_moved).first()
+                if count and in_passes < count / block_vectors:
+                    planned += min(owed, max(_PASSES_PER_SHUFFLE, done // 2))
+        return scratch.keep(reduce(DataFrame.union, found).distinct()), sketches.select("node")
+
+    def _scanned(self, sketches: DataFrame, count: int, passes: Sequence[int]) -> DataFrame:
+        """The distinct pairs of some passes, and a row without a ``neighbour`` that sums each node's measures."""
+        most_partitions = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         order = ["pass", "key", F.xxhash64("pass", "node")]
-        for passes in batched(range(self.passes(count)), _PASSES_PER_SHUFFLE):
-            keyed = sketches.mapInArrow(partial(_sort_keys, passes=passes), f"{_SKETCHES}, pass int, key long")
-            # Windows end with their partition, so each gets many windows' worth. Ranges split a run of equal keys.
-            partitions = min(most_partitions, count * len(passes) // (64 * self.window) + 1)
-            ordered = keyed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("node", "sketch")
-            found.append(scratch.keep(ordered.mapInArrow(self._scan, f"{LINKS}, crowd boolean").distinct()))
-        return found[0] if len(found) == 1 else scratch.keep(reduce(DataFrame.union, found).distinct())
+        add_keys = partial(_sort_keys, passes=passes)
+        keyed = sketches.select("node", "sketch").mapInArrow(add_keys, f"{_SKETCHES}, pass int, key long")
+        # Windows end with their partition, so each gets many windows' worth. Ranges split a run of equal keys.
+        partitions = min(most_partitions, count * len(passes) // (64 * self.window) + 1)
+        ordered = keyed.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+        sums = [F.sum(name).alias(name) for name in ("depth", "listed")]
+        scanned = ordered.mapInArrow(self._scan, _SCANNED)
+        return scanned.groupBy("node", "neighbour", "crowd").agg(F.count("depth").alias("times"), *sums)
+
+    def _unfinished(self, sketches: DataFrame, measures: DataFrame, done: int) -> DataFrame:
+        """The sketches that are still ``owed`` passes, with the pairs that a pass has ``listed`` for each."""
+        depth, listed = (F.sum(name) / F.sum("times") for name in ("depth", "listed"))
+        means = measures.groupBy("node").agg(depth.alias("depth"), listed.alias("listed"))
+        owing = means.select("node", "listed", (self._passes_at(F.col("depth")) - done).alias("owed"))
+        return sketches.select("node", "sketch").join(owing.filter("owed > 0"), "node")
 
     def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = []
@@ -84,6 +127,23 @@ class ProjectionPasses:
             apart, nodes = roots[left] != roots[right], rows["node"].to_numpy()
             yield _pairs(nodes[left[apart]], nodes[right[apart]], crowd=False)
             yield _pairs(nodes, nodes[roots], crowd=True)
+            listed = np.bincount(np.concatenate([left[apart], right[apart]]), minlength=len(rows))
+            yield _measures(nodes, self._depths(rows, roots), listed)
+
+    def _depths(self, rows: pa.RecordBatch, roots: np.ndarray) -> np.ndarray:
+        """How many leading key bits a vector must share with each row to meet it or its crowd; -1 if unknown.
+
+        That is one more than the row shares with the first row beyond the windows, on the side where that is more.
+        """
+        places, keys, passes = np.arange(len(rows)), rows["key"].to_numpy().view(np.uint64), rows["pass"].to_numpy()
+        last, depths = places.copy(), np.full(len(rows), -1)
+        np.maximum.at(last, roots, places)
+        powers = np.uint64(1) << np.arange(_KEY_BITS, dtype=np.uint64)
+        for beyond in (roots - self.window - 1, last[roots] + self.window + 1):
+            own = np.flatnonzero((beyond >= 0) & (beyond < len(rows)))
+            shared = _KEY_BITS - np.searchsorted(powers, keys[own] ^ keys[beyond[own]], "right")
+            depths[own] = np.maximum(depths[own], np.where(passes[own] == passes[beyond[own]], shared + 1, 0))
+        return depths
 
     def _near_pairs(self, words: np.ndarray) -> np.ndarray:
         """The places and Hamming distances of the pairs within a window and four standard errors of the threshold."""
@@ -98,7 +158,13 @@ class ProjectionPasses:
 
 def _pairs(one: np.ndarray, other: np.ndarray, crowd: bool) -> pa.RecordBatch:
     ends = {"node": np.minimum(one, other), "neighbour": np.maximum(one, other)}
-    return pa.record_batch({**ends, "crowd": np.full(len(one), crowd)}).filter(one != other)
+    no_measures = dict.fromkeys(["depth", "listed"], pa.nulls(len(one), pa.int64()))
+    return pa.record_batch({**ends, "crowd": np.full(len(one), crowd), **no_measures}).filter(one != other)
+
+
+def _measures(nodes: np.ndarray, depths: np.ndarray, listed: np.ndarray) -> pa.RecordBatch:
+    no_pair = {"neighbour": pa.nulls(len(nodes), pa.int64()), "crowd": pa.nulls(len(nodes), pa.bool_())}
+    return pa.record_batch({"node": nodes, **no_pair, "depth": depths, "listed": listed}).filter(depths >= 0)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +181,7 @@ def _sort_keys(batches: Iterator[pa.RecordBatch], passes: Sequence[int]) -> Iter
     for batch in filter(len, batches):
         bits = np.unpackbits(matrix_of(batch["sketch"], np.uint8), axis=1)
         for number in passes:
-            chosen = bits.take(np.random.default_rng(number).permutation(_BITS)[:64], axis=1)
+            chosen = bits.take(np.random.default_rng(number).permutation(_BITS)[:_KEY_BITS], axis=1)
             keys = np.packbits(chosen).view(">i8").astype(np.int64)
             numbered = batch.append_column("pass", pa.array(np.full(len(batch), number, np.int32)))
             yield numbered.append_column("key", pa.array(keys))

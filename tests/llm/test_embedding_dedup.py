@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from orderwatch.llm.embedding_dedup import embedding_groups
@@ -76,6 +77,18 @@ def test_pairs_at_the_threshold_are_found_and_pairs_just_below_are_not(spark):
     assert sum(row.n_links for row in result.values()) == 2 * len(found)
 
 
+@pytest.mark.parametrize("block_vectors", [1024, 16], ids=["tiles are cheaper", "passes are cheaper"])
+def test_pairs_inside_a_loose_cluster_are_found(spark, block_vectors):
+    chance = np.random.default_rng(4)
+    own = unit(chance.normal(size=(2000, 255)))
+    twins = np.vstack([own, turned(own, (0.901 - 0.7) / 0.3, chance)])
+    cluster = np.column_stack([np.full(4000, math.sqrt(0.7)), math.sqrt(0.3) * twins])
+    vectors = np.vstack([cluster, chance.normal(size=(1000, 256))]).astype(np.float32)
+    found, expected = link_counts(spark, vectors, window=8, block_vectors=block_vectors)
+    assert (found <= expected).all() and expected.sum() == 4000
+    assert found.sum() >= 0.995 * 4000
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     usable = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [3e38, 3e38]), (22, [1e-40, 1e-40]), (23, [1.0, 1.0, 0.0])]
