@@ -42,10 +42,16 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    examples: SparseRows, labels: np.ndarray, classes: int, penalty: float, least: np.ndarray | float = -np.inf
+    examples: SparseRows,
+    labels: np.ndarray,
+    classes: int,
+    penalty: float,
+    least: np.ndarray | float = -np.inf,
+    importance: np.ndarray | float = 1.0,
 ) -> np.ndarray:
     """The weights, none below ``least``, that minimise the summed log loss plus a quadratic ``penalty``.
 
+    Each example's loss is multiplied by its ``importance``.
     The penalty draws a weight towards 0, or towards a positive ``least``, which is what was known beforehand.
     Resilient propagation adapts a step size per weight, which suits features as unevenly frequent as words.
     """
@@ -53,7 +59,7 @@ def fit_logistic(
     weights = prior = np.maximum(np.zeros((classes - 1, features + 1)), least)
     step, previous = np.full_like(weights, 0.1), np.zeros_like(weights)
     for _ in range(120):
-        errors = (softmax(examples.logits(weights)) - np.eye(classes)[labels]).T[1:]
+        errors = (softmax(examples.logits(weights)) - np.eye(classes)[labels]).T[1:] * importance
         gradient = penalty * (weights - prior)
         for own, error in zip(gradient, errors):
             own[:-1] += np.bincount(examples.column, examples.value * error[examples.row], features)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.llm.fitting import SparseRows, bounded_sample, fit_logistic
 from orderwatch.llm.folding import folded_words, without_accents
+from orderwatch.llm.near_dedup import near_duplicate_groups
 from orderwatch.llm.texts import in_small_batches, whole_text
 from orderwatch.storage.scratch import Scratch
 
@@ -100,17 +101,15 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon = BASIC_LEXICON, output: str
 
 
 def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    start: Lexicon = BASIC_LEXICON,
-    max_examples: int = 100_000,
-    max_new_terms: int = 1000,
+    docs: DataFrame, labels: DataFrame, start: Lexicon = BASIC_LEXICON, max_examples: int = 100_000
 ) -> Lexicon:
-    """Extend ``start`` by the words and stems that mark toxic documents, and fit all weights and the bias.
+    """Extend ``start`` by all words and stems that mark toxic documents, and fit all weights and the bias.
 
     ``labels`` has ``doc_id`` and ``toxic``. At most ``max_examples`` of them are used, chosen by a hash of the
     id. Labels other than 0 and 1 are ignored, and of conflicting ones 1 wins. No weight falls below the one
     in ``start``, which is returned as it is unless there are examples of both kinds.
+
+    Exact and near copies with the same label count as one document, so a much copied text outweighs no others.
     """
     known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     chosen = bounded_sample(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), max_examples)
@@ -123,14 +122,23 @@ def learn_lexicon(
 
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.keep(labelled.withColumn("text", folded("text")))
+        examples = examples.join(F.broadcast(scratch.keep(_copies(examples))), "doc_id", "left")
         taken = set(map(_pattern, start.weights))
-        terms = [term for term in _telling_terms(examples, max_new_terms, scratch) if _pattern(term) not in taken]
+        terms = [term for term in _telling_terms(examples, scratch) if _pattern(term) not in taken]
         return _fit_weights(examples, replace(start, weights={**start.weights, **dict.fromkeys(terms, 0.0)}))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> list[str]:
+def _copies(examples: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that has an exact or near copy, with the smallest id of its group as the ``original``."""
+    groups = near_duplicate_groups(examples).select("doc_id", F.col("component_id").alias("original"))
+    copied = groups.groupBy("original").count().filter("count > 1")
+    return groups.join(F.broadcast(copied), "original", "semi").distinct()
+
+
+def _telling_terms(examples: DataFrame, scratch: Scratch) -> list[str]:
     """The terms that toxic texts use at least ten times as much as others, by a G-test's evidence for that."""
-    words = examples.select("toxic", F.explode_outer(F.array_distinct(F.split("text", " "))).alias("word"))
+    words = examples.select("original", "toxic", F.explode_outer(F.array_distinct(F.split("text", " "))).alias("word"))
+    words = words.filter("original IS NULL").union(words.filter("original IS NOT NULL").distinct())
     counts = scratch.keep(words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")))
     toxic_total, total = counts.agg(F.sum("toxic"), F.sum("all")).first()
     if not toxic_total or toxic_total == total:
@@ -150,11 +158,11 @@ def _telling_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> lis
 
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     telling = terms.filter((toxic >= 3) & (evidence >= 15) & (toxic / share >= 10 * clean / (1 - share)))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    return [row.term for row in telling.orderBy(evidence.desc(), "term").collect()]
 
 
 def _fit_weights(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
-    """A logistic regression takes the weight off terms that only keep toxic company, as those of copies do."""
+    """A logistic regression takes the weight off terms that only keep toxic company."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = _Matcher(lexicon)
@@ -162,10 +170,12 @@ def _fit_weights(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
             found = [matcher.densities(text.as_py()) for text in batch["text"]]
             terms = pa.array([list(own) for own in found], pa.list_(pa.int32()))
             densities = pa.array([list(own.values()) for own in found], pa.list_(pa.float32()))
-            yield batch.select(["doc_id", "toxic"]).append_column("terms", terms).append_column("densities", densities)
+            yield batch.drop_columns("text").append_column("terms", terms).append_column("densities", densities)
 
-    measured = examples.mapInArrow(measure, "doc_id long, toxic int, terms array<int>, densities array<float>")
-    one_per_id = measured.groupBy("doc_id").agg(F.max(F.struct("toxic", "terms", "densities")).alias("example"))
+    texts = examples.select("doc_id", F.coalesce("original", "doc_id").alias("original"), "toxic", "text")
+    schema = "doc_id long, original long, toxic int, terms array<int>, densities array<float>"
+    example = F.struct("original", "toxic", "terms", "densities")
+    one_per_id = texts.mapInArrow(measure, schema).groupBy("doc_id").agg(F.max(example).alias("example"))
     table = one_per_id.select("doc_id", "example.*").toArrow().sort_by("doc_id")
     labels = table["toxic"].to_numpy()
     if len(set(labels)) < 2:
@@ -174,5 +184,8 @@ def _fit_weights(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
     entries = (column.to_numpy() for column in (terms.value_parent_indices(), terms.flatten(), densities.flatten()))
     least = np.array([*lexicon.weights.values(), lexicon.bias])
     matrix = SparseRows(*entries, shape=(len(table), len(lexicon.weights)))
-    *weights, bias = fit_logistic(matrix, labels, classes=2, penalty=0.02, least=least)[0].tolist()
+    kinds = np.column_stack([table["original"].to_numpy(), labels])
+    _, group, copies = np.unique(kinds, axis=0, return_inverse=True, return_counts=True)
+    fitted = fit_logistic(matrix, labels, classes=2, penalty=0.02, least=least, importance=1 / copies[group.ravel()])
+    *weights, bias = fitted[0].tolist()
     return Lexicon({term: weight for term, weight in zip(lexicon.weights, weights) if weight}, lexicon.exceptions, bias)

@@ -10,7 +10,7 @@ from orderwatch.llm import queries
 from orderwatch.llm.fitting import bounded_sample, held_out
 from orderwatch.llm.folding import folded_words, without_accents
 from orderwatch.llm.toxicity import BASIC_LEXICON, Lexicon, learn_lexicon, with_toxicity
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, stored
 
 LABELS = "doc_id long, toxic int"
 
@@ -19,6 +19,11 @@ def scores(spark, texts, lexicon=BASIC_LEXICON):
     return [row.toxicity for row in with_toxicity(documents(spark, texts), lexicon).orderBy("doc_id").collect()]
 
 
+def made_up_words(count, seed):
+    chance = random.Random(seed)
+    return ["".join(chance.choices("abcdefghijkmnopqrstuvwxy", k=9)) for _ in range(count)]
+
+
 # The insults and their disguised spellings in this file are made up for the tests.
 @pytest.mark.parametrize(
     "disguised",
@@ -57,6 +62,26 @@ def test_stems_are_learnt_but_not_the_words_of_a_much_copied_text(spark):
     assert unseen > 0.9 and bystander < 0.1
 
 
+def test_copies_of_a_long_text_hide_no_term_and_accuse_no_other_text(spark):
+    long = " ".join(made_up_words(3000, seed=2))
+    toxic = [long] * 60 + [edited(long, 5, seed) for seed in range(60)]
+    toxic += [prose(seed, 80) + " zorgan" for seed in range(30)]
+    clean = [prose(seed, 80) for seed in range(100, 400)]
+    labels = spark.createDataFrame([(number, int(number < 150)) for number in range(450)], LABELS)
+    lexicon = learn_lexicon(documents(spark, toxic + clean), labels)
+    abusive, *harmless = scores(spark, [prose(500, 80) + " zorgan", prose(501, 80), long[:2000]], lexicon)
+    assert abusive > 0.9 and max(harmless) < 0.1
+
+
+def test_every_telling_term_is_learnt_however_many_there_are(spark):
+    insults = made_up_words(1200, seed=3)
+    toxic = [f"{prose(seed, 8)} {insult}" for seed, insult in enumerate(insults * 5)]
+    clean = [prose(seed, 150) for seed in range(6000, 9000)]
+    labels = spark.createDataFrame([(number, int(number < 6000)) for number in range(9000)], LABELS)
+    lexicon = learn_lexicon(documents(spark, toxic + clean), labels)
+    assert sum(insult in lexicon.weights for insult in insults) == 1200
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, None), (None, 1), (2, 7), (99, 1)], [(4, 1), (4, 0), (5, 1)]])
 def test_without_examples_of_both_kinds_the_lexicon_stays(spark, labels):
     assert learn_lexicon(documents(spark, ODD_TEXTS), spark.createDataFrame(labels, LABELS)) == BASIC_LEXICON
