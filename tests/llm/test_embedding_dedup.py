@@ -4,11 +4,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from orderwatch.llm.embedding_dedup import embedding_groups
 from orderwatch.llm.projection_passes import ProjectionPasses
+from orderwatch.storage.scratch import Scratch
 from tests.llm.corpus import by_id, smallest_connected
 
 
@@ -77,14 +77,27 @@ def test_pairs_at_the_threshold_are_found_and_pairs_just_below_are_not(spark):
     assert sum(row.n_links for row in result.values()) == 2 * len(found)
 
 
-@pytest.mark.parametrize("block_vectors", [1024, 16], ids=["tiles are cheaper", "passes are cheaper"])
-def test_pairs_inside_a_loose_cluster_are_found(spark, block_vectors):
+def loose_cluster():
+    """4,000 vectors at a mutual cosine of 0.7, with pairs at 0.901 that lie 2,000 rows apart, and 1,000 others."""
     chance = np.random.default_rng(4)
     own = unit(chance.normal(size=(2000, 255)))
     twins = np.vstack([own, turned(own, (0.901 - 0.7) / 0.3, chance)])
     cluster = np.column_stack([np.full(4000, math.sqrt(0.7)), math.sqrt(0.3) * twins])
-    vectors = np.vstack([cluster, chance.normal(size=(1000, 256))]).astype(np.float32)
-    found, expected = link_counts(spark, vectors, window=8, block_vectors=block_vectors)
+    return np.vstack([cluster, chance.normal(size=(1000, 256))]).astype(np.float32)
+
+
+def test_a_cluster_that_would_take_too_many_tiles_gets_further_passes(spark):
+    vectors = embeddings(spark, list(enumerate(loose_cluster()))).toDF("node", "vector")
+    with Scratch(spark) as scratch:
+        pairs, dense = ProjectionPasses(0.9, window=8).candidates(vectors, block_vectors=1, scratch=scratch)
+        met = {row.node for row in pairs.filter("node < 2000 AND neighbour = node + 2000").collect()}
+        dense = {row.node for row in dense.collect()}
+    assert len(met) >= 0.9 * 2000
+    assert len(met | {node for node in range(2000) if {node, node + 2000} <= dense}) >= 0.995 * 2000
+
+
+def test_pairs_inside_a_loose_cluster_are_found(spark):
+    found, expected = link_counts(spark, loose_cluster(), window=8)
     assert (found <= expected).all() and expected.sum() == 4000
     assert found.sum() >= 0.995 * 4000
 
