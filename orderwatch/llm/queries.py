@@ -13,6 +13,7 @@ from orderwatch.llm.embedding_dedup import embedding_groups
 from orderwatch.llm.fitting import held_out
 from orderwatch.llm.language_model import language_model_scores
 from orderwatch.llm.near_dedup import near_duplicate_groups
+from orderwatch.llm.substring_dedup import drop_repeated_spans
 from orderwatch.llm.texts import tokenizer_file
 from orderwatch.operators.partitioning import over_all_cores
 
@@ -52,6 +53,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def deduplicated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to runs of 35 that occur twice, and a digest of the words that stay."""
+    cleaned = drop_repeated_spans(read(spark, data_dir).select("doc_id", "text"), window=35)
+    one_blank_apart = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(one_blank_apart, 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, linked by 85% of their three-word shingles."""
     return near_duplicate_groups(_spread(spark, data_dir), shingle_words=3, min_percent=85)
