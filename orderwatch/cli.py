@@ -17,7 +17,8 @@ from orderwatch.models import queries as models
 from orderwatch.operators.focus import watchlist_of
 from orderwatch.plans import queries as plans
 from orderwatch.plans.branch_review import BranchReview
-from orderwatch.plans.reports import write_latest_workbooks
+from orderwatch.plans.folder_review import DEFAULT_FILES, FolderFiles, FolderReview
+from orderwatch.plans.reports import write_history_workbook, write_latest_workbooks
 from orderwatch.plans.review import review_orders, review_workbooks
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.session import start_session
@@ -58,18 +59,20 @@ def _review(options: argparse.Namespace) -> None:
     spark, report_format = start_session(), FORMATS[options.format]
     settings = (options.output, _watchlist(spark, options), options.history, _rules(options), report_format)
     if options.command == "review":
-        log = review_orders(spark, options.order_lines, options.stock, *settings)
+        log = review_orders(spark, options.order_lines, options.stock, *settings, options.keep_order_book)
     else:
         log = review_workbooks(spark, options.workbooks, *settings, _layouts(options))
     if options.spreadsheets:
         for folder in write_latest_workbooks(Store(spark, options.output)):
             print(f"Spreadsheets: {folder}")
+        if options.command == "review-workbooks":
+            print(f"Spreadsheets: {write_history_workbook(Store(spark, options.output), options.history)}")
     _show_newest_first(log)
 
 
 def _review_branches(options: argparse.Namespace) -> None:
     spark = start_session()
-    review = BranchReview(Store(spark, options.output), _rules(options), _layouts(options), options.extras_tell_apart)
+    review = BranchReview(Store(spark, options.output), _rules(options), _layouts(options))
     if options.histories:
         review.imported.take_in(read_history_folder(spark, options.histories))
     log = review.review(read_workbook_folder(spark, options.workbooks), _watchlist(spark, options))
@@ -78,6 +81,12 @@ def _review_branches(options: argparse.Namespace) -> None:
     _show_newest_first(log)
 
 
+def _review_folders(options: argparse.Namespace) -> None:
+    spark, names = start_session(), FolderFiles(options.report_file, options.history_file)
+    review = FolderReview(options.folder, Store(spark, options.output), _rules(options), _layouts(options), names)
+    _show_newest_first(review.review(_watchlist(spark, options)))
+
+
 def _stream(options: argparse.Namespace) -> None:
     spark = start_session()
     folder, rules = DataFolder(spark, options.data), _rules(options)
@@ -154,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--min-age-days", type=int, default=DEFAULT_RULES.min_age_days, help="report items at least this old")
     add("--today", type=date.fromisoformat, help="count from this day instead of each export's own")
     add("--days-after-export", type=int, default=0, help="count from so many days after each export's own date")
+    add("--extras-tell-apart", action="store_true", help="tell lines apart by their extra columns")
 
     sheets = argparse.ArgumentParser(add_help=False)
     for kind, layout in (("order", ORDER_SHEET), ("stock", STOCK_SHEET)):
@@ -171,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("review", parents=[one_sender], help="review exports kept as Parquet tables")
     command.add_argument("--order-lines", required=True)
     command.add_argument("--stock", required=True)
+    command.add_argument("--keep-order-book", action="store_true", help="also store the order book")
     command.set_defaults(run=_review)
 
     command = commands.add_parser("review-workbooks", parents=[one_sender, sheets], help="review XLSX exports")
@@ -180,10 +191,15 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("review-branches", parents=[any_job, sheets], help="review branches' XLSX exports")
     command.add_argument("--workbooks", required=True, help="folder with one branch_id=<number> folder per branch")
     command.add_argument("--histories", help="folder of the branches' history workbooks, laid out in the same way")
-    command.add_argument("--extras-tell-apart", action="store_true", help="tell lines apart by their extra columns")
     command.add_argument("--spreadsheets", action="store_true", help="also write each branch's history workbook")
     command.set_defaults(run=_review_branches)
 
+    command = commands.add_parser("review-folders", parents=[any_job, sheets], help="keep reports beside the exports")
+    command.add_argument("--folder", required=True, help="a sender's folder of XLSX exports, or one of such folders")
+    command.add_argument("--report-file", default=DEFAULT_FILES.report, help="name of the unconfirmed report")
+    command.add_argument("--history-file", default=DEFAULT_FILES.history, help="name of the history workbook")
+    command.set_defaults(run=_review_folders)
+
     command = commands.add_parser("stream", parents=[any_job, sheets], help="keep a table up to date as files arrive")
     command.add_argument("job", choices=STREAMING_JOBS)
     command.add_argument("--data", required=True, help="folder with order_lines.parquet/, stock.parquet/ and so on")
@@ -197,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--format", choices=FORMATS, default="parquet")
     command.set_defaults(run=_query)
 
-    command = commands.add_parser("unused", help="list the folders of replaced results, which may be expired")
+    command = commands.add_parser("unused", help="list replaced results and stale files, which may be expired")
     command.add_argument("--output", required=True, help="the folder that a job keeps its results in")
     command.set_defaults(run=_list_unused)
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+# In a column's metadata, the dates of the exports that don't have the column.
+ABSENT_FROM = "absent_from"
+
 # Unicode's White_Space characters, in a form that Python and Java read alike.
 _SPACE = r"[\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 _HEADER_CHARACTERS = " -" + string.ascii_uppercase
@@ -43,10 +47,13 @@ def is_finite(number: Column) -> Column:
 
 
 def is_filled(field: StructField) -> Column:
-    """Whether the column is neither null, NaN nor infinite. Empty text is a value."""
+    """Whether the column is neither null, NaN nor infinite, where its export has it. Empty text is a value."""
     value = named(field.name)
     is_floating = isinstance(field.dataType, (DoubleType, FloatType))
-    return value.isNotNull() & is_finite(value) if is_floating else value.isNotNull()
+    filled = value.isNotNull() & is_finite(value) if is_floating else value.isNotNull()
+    if days := field.metadata.get(ABSENT_FROM):
+        return filled | F.col("export_date").isin(list(map(date.fromisoformat, days)))
+    return filled
 
 
 def is_decimal(text: Column) -> Column:

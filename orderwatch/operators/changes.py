@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderwatch.functions.aggregates import sum_where
 from orderwatch.functions.cells import named
 from orderwatch.functions.tokens import extend_trail, trail_entry
 from orderwatch.operators.clocks import Calendar
@@ -28,6 +29,7 @@ PROMISE_COLUMNS = (
     "open_qty",
     "token",
 )
+CHANGE_COUNTS = ("change_rows", "changed_rows", "focus_rows")
 
 
 def tracked_columns(current: DataFrame, *others: str) -> DataFrame:
@@ -47,16 +49,16 @@ def change_report(
     snapshot: DataFrame,
     scope: Sequence[str] = (),
     rules: Rules = DEFAULT_RULES,
-    extras_tell_apart: bool = False,
+    buckets: int = 1,
 ) -> DataFrame:
     """Match one export's ``tracked_columns`` lines with the rows of a stored snapshot.
 
     Each kept pair extends the trail of its previous row. Items found only in the snapshot vanish. Lines
-    that differ only in extra columns count once, unless ``extras_tell_apart``.
+    that differ only in extra columns count once, unless the rules say otherwise. For ``buckets``, see ``kept_pairs``.
     """
     item, extras = [*scope, "item_index"], _extras(current, scope)
     previous = snapshot.select(*item, *_as_previous(), F.col("trail").alias("previous_trail"))
-    pairs = kept_pairs(current, previous, item, carried=() if extras_tell_apart else extras)
+    pairs = kept_pairs(current, previous, item, carried=() if rules.extras_tell_apart else extras, buckets=buckets)
     return _report(pairs, [*scope, *extras], rules)
 
 
@@ -66,13 +68,11 @@ def preceding_promises(current: DataFrame, calendar: Calendar) -> DataFrame:
     return moved.filter(F.col("export_date").isNotNull())
 
 
-def change_counts() -> list[Column]:
-    """Aggregates that sum a change report up for the run log."""
-    return [
-        F.count("*").alias("change_rows"),
-        F.count_if("changed").alias("changed_rows"),
-        F.count_if(F.col("focus") != "").alias("focus_rows"),
-    ]
+def change_counts(weight: Column | None = None) -> list[Column]:
+    """Aggregates that sum a change report up for the run log, counting each row once or by its ``weight``."""
+    kinds = (F.lit(True), F.col("changed"), F.col("focus") != "")
+    weight = F.lit(1) if weight is None else weight
+    return [sum_where(kind, weight).alias(name) for name, kind in zip(CHANGE_COUNTS, kinds)]
 
 
 def _as_previous() -> list[Column]:

@@ -36,13 +36,13 @@ def distinct_days(rows: DataFrame, column: str = "export_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
-def per_export(values: Mapping[date, date | int | str | None], kind: str) -> Column:
-    """Look a row's ``export_date`` up among dates or numbers; null where it has none.
+def per_export(values: Mapping[date, date | int | str | None], kind: str, column: str = "export_date") -> Column:
+    """Look a row's date up among dates or numbers; null where it has none.
 
     The constants reach Spark as one expression, however many exports there are.
     """
     entries = [f"DATE '{day}', CAST('{value}' AS {kind})" for day, value in values.items() if value is not None]
-    return F.expr(f"map({', '.join(entries)})[export_date]") if entries else F.lit(None).cast(kind)
+    return F.expr(f"map({', '.join(entries)})[{column}]") if entries else F.lit(None).cast(kind)
 
 
 @dataclass(frozen=True)

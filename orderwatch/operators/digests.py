@@ -41,4 +41,4 @@ def export_fingerprints(digests: DataFrame, *others: DataFrame) -> dict[date, st
     for other in others:
         rows = rows.union(other.withColumn("is_export", F.lit(False)))
     exports = rows.groupBy("export_date").agg(F.bool_or("is_export"), combined(F.col("digest")))
-    return {day: fingerprint(digest) for day, is_export, digest in sorted(exports.collect()) if is_export}
+    return {day: fingerprint(int(digest)) for day, is_export, digest in sorted(exports.collect()) if is_export}

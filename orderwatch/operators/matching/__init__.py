@@ -30,6 +30,7 @@ from orderwatch.operators.matching.by_comparison import SAFE_QUANTITY, ByCompari
 from orderwatch.operators.matching.by_totals import ByTotals
 from orderwatch.operators.matching.pairs import distinct_lines
 from orderwatch.operators.partitioning import broadcast_if_small, skew_join
+from orderwatch.storage.buckets import power_of_two
 from orderwatch.storage.scratch import computed_once
 
 # An item is crowded if it would take more comparisons than this.
@@ -43,13 +44,17 @@ def kept_pairs(
     item: Sequence[str],
     carried: Sequence[str] = (),
     crowded_pairs: int = CROWDED_PAIRS,
+    buckets: int = 1,
 ) -> DataFrame:
     """The pairs that both rules keep.
 
     Args:
         carried: Line columns that don't tell lines apart. Of otherwise equal lines, the greatest stays.
+        buckets: The number of partitions by item in which ``previous`` is read. Unless they are far too few for
+            the pairs, the lines go to those, and ``previous`` isn't shuffled.
     """
-    return _stacked([match.kept() for match in _by_size(lines, previous, list(item), carried, crowded_pairs)])
+    matches = _by_size(lines, previous, list(item), carried, crowded_pairs, buckets)
+    return _stacked([match.kept() for match in matches])
 
 
 def judged_pairs(
@@ -72,6 +77,7 @@ def _by_size(
     item: list[str],
     carried: Sequence[str],
     crowded_pairs: int,
+    buckets: int = 1,
     are_distinct: bool = False,
 ) -> list[ByComparison | ByTotals]:
     sizes = _item_sizes(lines, previous, item)
@@ -80,6 +86,8 @@ def _by_size(
     # Adaptive execution would size the tasks for the rows, not for their pairs.
     usual_tasks, pairs = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(ordinary_pairs or 0)
     tasks = max(min(usual_tasks, 1 + pairs // _LEAST_PAIRS_PER_TASK), pairs // _MOST_PAIRS_PER_TASK)
+    # With a power of two, each task's pairs fall into as few buckets of a stored snapshot as possible.
+    tasks = buckets if tasks <= 2 * buckets else power_of_two(tasks)
     if not any_crowded:
         return [ByComparison(lines, previous, item, carried, tasks)]
 

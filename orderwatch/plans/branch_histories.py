@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from orderwatch.operators.clocks import distinct_days
 from orderwatch.operators.digests import table_fingerprint
 from orderwatch.operators.partitioning import skew_join
-from orderwatch.plans.loading import differing, with_other_rows
+from orderwatch.plans.loading import differing
+from orderwatch.plans.touched import TouchedKeys, bucket_counts
 from orderwatch.plans.unpacking import UnpackedFiles
 from orderwatch.schemas import CHANGE_REPORT, HISTORY_WORKBOOKS
 from orderwatch.session import side_by_side
@@ -22,18 +22,20 @@ from orderwatch.storage.store import Store
 
 _FILE = ("history_id", "branch_id", "received_at", "file_name", "digest")
 _SHEET = (*_FILE, "sheet_no", "sheet_name", "snapshot_date", "status")
+# The cells in which a sheet row repeats the fields of its promise. They are kept for audits only.
+_PROMISE_CELLS = ("confirmed_date", "confirmed_quantity", "order_qty")
 _ROWS = StructType([*CHANGE_REPORT, HISTORY_WORKBOOKS["branch_id"], StructField("digest", LongType())])
 
 
 class ImportedHistories:
-    """Each branch's snapshots from its history workbook, partitioned by ``snapshot_date``.
+    """Each branch's snapshots from its history workbook, partitioned by ``snapshot_date`` and bucket of branches.
 
     A branch sends its whole history every time, so the accepted file that came last replaces all others.
     """
 
     def __init__(self, store: Store) -> None:
         self._store = store
-        self._rows = store.table("imported_history", by="snapshot_date", schema=_ROWS)
+        self.table = store.table("imported_history", by="snapshot_date", schema=_ROWS)
         self._sheets, self._cells = store.table("imported_sheets"), store.table("unpacked_histories")
 
     @property
@@ -41,7 +43,7 @@ class ImportedHistories:
         return self._sheets.exists
 
     def read(self) -> DataFrame:
-        return self._rows.read()
+        return self.table.read()
 
     def original_sheets(self) -> DataFrame:
         """The unpacked rows of every sheet of the files in use, with the sheet's ``snapshot_date`` and ``status``."""
@@ -50,9 +52,11 @@ class ImportedHistories:
 
     def first_accepted(self, files: DataFrame) -> DataFrame:
         """Of each branch, the accepted file that came first."""
-        unpacked = self._unpacked(files)
-        verdicts = file_verdicts(describe_sheets(unpacked.rows_of(), _FILE), _FILE)
-        return files.join(computed_once(_one_per_branch(verdicts, F.min)), "history_id", "left_semi")
+        return self._accepted(files, F.min)
+
+    def last_accepted(self, files: DataFrame) -> DataFrame:
+        """Of each branch, the file that ``take_in`` would use."""
+        return self._accepted(files, F.max)
 
     def take_in(self, files: DataFrame) -> None:
         """Bring the snapshots in line with all the files sent so far, replacing only those of changed branches.
@@ -72,19 +76,29 @@ class ImportedHistories:
         verdicts = file_verdicts(sheets, _FILE)
         used = computed_once(sheets.join(_one_per_branch(verdicts, F.max), "history_id", "left_semi"))
         changed = computed_once(differing(used, self.read(), ["branch_id"], "digest"))
-        new = history_rows(cells, used.join(changed, "branch_id", "left_semi"), ["history_id", "branch_id", "digest"])
+        new_sheets = used.join(changed, "branch_id", "left_semi")
+        new = history_rows(cells, new_sheets, ["history_id", "branch_id", "digest"], also=_PROMISE_CELLS)
         dates = used.select("branch_id", "snapshot_date").union(self.read().select("branch_id", "snapshot_date"))
-        days = distinct_days(dates.dropna().distinct().join(changed, "branch_id", "left_semi"), "snapshot_date")
+        dates = dates.dropna().distinct().join(changed, "branch_id", "left_semi")
+
+        def replace_rows() -> None:
+            touched = TouchedKeys(dates.select("snapshot_date", "branch_id"))
+            all_rows = new.rows.select("snapshot_date").union(self.table.read(touched.days).select("snapshot_date"))
+            touched.replace(self.table, new.rows, bucket_counts(all_rows, self._store.rows_per_bucket))
 
         rejects = history_rows(cells, used, ["history_id", "branch_id"]).rejects
         side_by_side(
             self._store.spark,
-            lambda: self._rows.replace_partitions(with_other_rows(new.rows, self._rows, days, changed), days),
+            replace_rows,
             lambda: self._store.table("quarantine/history_files").overwrite(verdicts.dropna(subset="reason")),
             lambda: self._store.table("quarantine/history_rows").overwrite(rejects),
         )
         self._sheets.overwrite(used.select(*_SHEET), inputs=inputs)
 
+    def _accepted(self, files: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+        verdicts = file_verdicts(describe_sheets(self._unpacked(files).rows_of(), _FILE), _FILE)
+        return files.join(computed_once(_one_per_branch(verdicts, pick)), "history_id", "left_semi")
+
     def _unpacked(self, files: DataFrame) -> UnpackedFiles:
         return UnpackedFiles(files, ALL_SHEETS, self._cells)
 

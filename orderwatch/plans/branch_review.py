@@ -2,12 +2,15 @@
 
 Branches share only the watchlist. All that exported on one day are reviewed by the same Spark jobs,
 with ``branch_id`` in every key, so the number of jobs follows the calendar and not the branches.
+
+Every table is partitioned by day and by a bucket of branches, of which a day has as many as its rows call
+for. Redoing a branch reads and writes only its own buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -17,18 +20,19 @@ from pyspark.sql.types import StructType
 from orderwatch.operators.book import order_book
 from orderwatch.operators.changes import change_counts, change_report, seed_report, tracked_columns
 from orderwatch.operators.cleaning import faulty_rows, item_index, keyed_orders, other_category
-from orderwatch.operators.clocks import data_clocks, distinct_days
+from orderwatch.operators.clocks import data_clocks
 from orderwatch.operators.confirmations import current_lines, first_forgotten
 from orderwatch.operators.digests import combined, export_fingerprints, fingerprint
 from orderwatch.operators.focus import mark_watched, watchlist_fingerprint
-from orderwatch.operators.items import counted_items, export_totals, is_reported
+from orderwatch.operators.items import REPORT_COLUMNS, counted_items, export_totals, is_reported
 from orderwatch.operators.partitioning import skew_join
+from orderwatch.operators.wide_history import REPORT_ORDER
 from orderwatch.plans.branch_histories import ImportedHistories
-from orderwatch.plans.loading import differing, with_other_rows
-from orderwatch.plans.reports import unconfirmed_report
+from orderwatch.plans.loading import differing
 from orderwatch.plans.review import LOG_COUNTS
+from orderwatch.plans.touched import Counts, TouchedKeys, bucket_counts
 from orderwatch.plans.unpacking import UnpackedFiles
-from orderwatch.plans.wide_sheets import write_history_workbooks
+from orderwatch.plans.wide_sheets import history_sheet_rows
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.schemas import CHANGE_REPORT, EXTRAS, WORKBOOKS
 from orderwatch.session import side_by_side
@@ -36,7 +40,7 @@ from orderwatch.sources.sheets import EXPORT_SHEETS, SheetLayout
 from orderwatch.sources.workbooks import BRANCH_EXPORT, WorkbookExports
 from orderwatch.storage.scratch import Scratch, computed_once
 from orderwatch.storage.store import Store
-from orderwatch.storage.tables import Table
+from orderwatch.storage.workbook_sink import SHEET_CAPACITY
 
 _SCOPE = ("branch_id",)
 _SNAPSHOT = ("branch_id", "snapshot_date")
@@ -46,18 +50,17 @@ _RUN_COLUMNS = (*BRANCH_EXPORT, "workbook_id", "snapshot_date", "previous_snapsh
 
 @dataclass(frozen=True)
 class _Outdated:
-    """The ``exports``, by branch and date, whose results must be made again or withdrawn, and their ``days``.
+    """The ``exports``, by date and branch, whose results must be made again or withdrawn.
 
     ``inputs`` has what the results of every export should rest on, and ``inputs_by_day`` a fingerprint of that.
+    The numbers of buckets are those for tables with a row ``per_export`` and for those with rows ``per_line``.
     """
 
-    exports: DataFrame
-    days: Sequence[date]
+    exports: TouchedKeys
     inputs: DataFrame
     inputs_by_day: Mapping[date, str]
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        table.replace_partitions(with_other_rows(rows, table, self.days, self.exports), self.days)
+    per_export: Counts
+    per_line: Counts = field(default_factory=dict)
 
 
 class BranchReview:
@@ -67,18 +70,12 @@ class BranchReview:
 
     Args:
         layouts: The names and header rows of the order and the stock sheet.
-        extras_tell_apart: Whether lines that differ only in ``extras``, their unknown columns, are different
-            promises. Otherwise they count once, with the greatest.
     """
 
     def __init__(
-        self,
-        store: Store,
-        rules: Rules = DEFAULT_RULES,
-        layouts: tuple[SheetLayout, SheetLayout] = EXPORT_SHEETS,
-        extras_tell_apart: bool = False,
+        self, store: Store, rules: Rules = DEFAULT_RULES, layouts: tuple[SheetLayout, SheetLayout] = EXPORT_SHEETS
     ) -> None:
-        self._store, self._rules, self._layouts, self._extras_tell_apart = store, rules, layouts, extras_tell_apart
+        self._store, self._rules, self._layouts = store, rules, layouts
         self._log, self._history = store.by_export("run_log"), store.by_export("history", schema=_HISTORY)
         self._done = store.by_export("reviewed_inputs")
         self.imported = ImportedHistories(store)
@@ -104,11 +101,12 @@ class BranchReview:
         runs = self.histories().select(*_SNAPSHOT, F.lit("run").alias("origin"), "item_index", "trail")
         return runs.union(sheets.select(*_SNAPSHOT, F.lit("sheet"), "item_index", "trail"))
 
-    def write_workbooks(self) -> str:
+    def write_workbooks(self, sheet_capacity: int = SHEET_CAPACITY) -> str:
         """Write each branch's history workbook with the sheets of its runs added, and return their folder."""
-        shelf = self._store.shelf("history_workbooks")
-        originals = self.imported.original_sheets() if self.imported.exist else None
-        write_history_workbooks(self.histories(), originals, shelf)
+        shelf, name = self._store.shelf("history_workbooks"), F.format_string("history_%d.xlsx", "branch_id")
+        originals = self.imported.original_sheets().withColumn("_file", name) if self.imported.exist else None
+        rows = history_sheet_rows(self.histories().withColumn("_file", name).drop("branch_id"), originals)
+        shelf.replace_sheets(rows, REPORT_ORDER, sheet_capacity)
         return shelf.current()
 
     def review(self, files: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -122,40 +120,40 @@ class BranchReview:
         unpacked = UnpackedFiles(files, sheet_names, self._store.table("unpacked_exports"))
         if self._done.exists:
             outdated = self._outdate(unpacked.listed, watchlist)
-            if not outdated.days and self._log.exists:
+            if not outdated.exports.days and self._log.exists:
                 return self.run_log()
-            cells = unpacked.rows_of(unpacked.listed.join(outdated.exports, list(BRANCH_EXPORT)))
+            cells = unpacked.rows_of(outdated.exports.among(unpacked.listed))
         else:
             steps = lambda: self._outdate(unpacked.listed, watchlist), unpacked.rows_of
             outdated, cells = side_by_side(self._store.spark, *steps)
 
-        days, is_outdated_day = outdated.days, F.col("export_date").isin(outdated.days)
+        touched = outdated.exports
         with Scratch(self._store.spark) as scratch:
-            exports = WorkbookExports.of(cells.filter(is_outdated_day), scratch, self._layouts)
+            exports = WorkbookExports.of(cells.filter(F.col("export_date").isin(touched.days)), scratch, self._layouts)
             runs, book = self._runs_and_book(exports, watchlist, outdated, scratch)
+            all_lines = book.select("export_date").union(self._history.read(touched.days).select("export_date"))
+            outdated = replace(outdated, per_line=bucket_counts(all_lines, self._store.rows_per_bucket))
             totals, done, *_ = side_by_side(
                 self._store.spark,
                 lambda: self._publish(book, outdated),
-                lambda: self._done.stage_partitions(outdated.inputs.filter(is_outdated_day), days),
+                lambda: touched.stage(self._done, touched.among(outdated.inputs), outdated.per_export),
                 lambda: self._track(book, runs, outdated),
                 lambda: self._set_aside(exports, book, outdated),
             )
-            outdated.replace(self._log, self._log_rows(runs, totals, days))
+            touched.replace(self._log, self._log_rows(runs, totals, touched), outdated.per_export)
         self._done.commit(self._done.parts | done)
         return self.run_log()
 
     def _outdate(self, files: DataFrame, watchlist: DataFrame) -> _Outdated:
         """Find the exports whose inputs have changed, and mark them so that they stay outdated if the job stops."""
-        inputs = computed_once(self._inputs(files, watchlist))
-        by_day = export_fingerprints(inputs.select("export_date", "inputs"))
-        exports, days = inputs.drop("inputs"), list(by_day)
+        exports = inputs = computed_once(self._inputs(files, watchlist))
         if self._done.exists:
             exports = computed_once(differing(inputs, self._done.read(), BRANCH_EXPORT, "inputs"))
-            days = distinct_days(exports)
-        outdated = _Outdated(exports, days, inputs, by_day)
-        if days:
-            outdated.replace(self._done, exports.withColumn("inputs", F.lit(None).cast("bigint")))
-        return outdated
+        touched = TouchedKeys(exports.select("export_date", "branch_id"))
+        counts = bucket_counts(inputs.select("export_date"), self._store.rows_per_bucket)
+        if touched.days:
+            touched.replace(self._done, exports.withColumn("inputs", F.lit(None).cast("bigint")), counts)
+        return _Outdated(touched, inputs, export_fingerprints(inputs.select("export_date", "inputs")), counts)
 
     def _inputs(self, files: DataFrame, watchlist: DataFrame) -> DataFrame:
         """Per branch and export date, a hash of the settings, its imported history and its files up to that day."""
@@ -163,7 +161,7 @@ class BranchReview:
         digests = digests.unionByName(self.imported.read().select(*BRANCH_EXPORT, "digest").distinct())
         days = digests.groupBy(*BRANCH_EXPORT).agg(combined(F.col("digest")).alias("digest"))
         so_far = combined(F.col("digest")).over(Window.partitionBy("branch_id").orderBy("export_date"))
-        settings = fingerprint(self._rules, self._layouts, self._extras_tell_apart, watchlist_fingerprint(watchlist))
+        settings = fingerprint(self._rules, self._layouts, watchlist_fingerprint(watchlist))
         return days.select(*BRANCH_EXPORT, F.xxhash64(F.lit(settings), so_far).alias("inputs")).dropna()
 
     def _runs_and_book(
@@ -182,8 +180,7 @@ class BranchReview:
         """
         stored = self.imported.read().select(*BRANCH_EXPORT, "snapshot_date").distinct()
         if self._log.exists:
-            valid = self.run_log().join(outdated.exports, list(BRANCH_EXPORT), "left_anti")
-            stored = stored.union(valid.select(stored.columns))
+            stored = stored.union(outdated.exports.all_but(self.run_log()).select(stored.columns))
         runs = runs.unionByName(stored, allowMissingColumns=True)
         before = Window.partitionBy("branch_id").orderBy("export_date").rowsBetween(Window.unboundedPreceding, -1)
         earlier = F.collect_list(F.struct("snapshot_date", "export_date")).over(before)
@@ -198,21 +195,25 @@ class BranchReview:
         followers = tracked_columns(current.filter(~is_first), *_SCOPE, EXTRAS.name)
         linked_days = runs.filter(~is_first).select("export_date", "previous_export").distinct().collect()
 
-        for day in outdated.days:
+        for day in outdated.exports.days:
             inputs = outdated.inputs_by_day.get(day, "no files")
             if self._history.rests_on(day, inputs):
                 continue
             on_day = F.col("export_date") == day
             rows = seeds.filter(on_day)
             if sources := [previous for export_date, previous in linked_days if export_date == day]:
-                lines, previous = followers.filter(on_day), self._previous_rows(runs.filter(on_day), sources)
-                rows = rows.unionByName(change_report(lines, previous, _SCOPE, self._rules, self._extras_tell_apart))
-            self._history.put(day, with_other_rows(rows, self._history, [day], outdated.exports), inputs)
-
-    def _previous_rows(self, runs: DataFrame, sources: Sequence[date | None]) -> DataFrame:
-        stored = self._history.read(filter(None, sources))
+                previous = self._previous_rows(runs.filter(on_day), sources, outdated.exports, day)
+                rows = rows.unionByName(change_report(followers.filter(on_day), previous, _SCOPE, self._rules))
+            (part,) = outdated.exports.stage(self._history, rows, outdated.per_line, [day]).values()
+            self._history.commit(self._history.parts | {str(day): part | {"inputs": inputs}})
+
+    def _previous_rows(
+        self, runs: DataFrame, sources: Sequence[date | None], touched: TouchedKeys, day: date
+    ) -> DataFrame:
+        stored = touched.buckets_of(self._history, filter(None, sources), keys_of=day)
         if None in sources:
-            stored = stored.unionByName(self.imported.read(), allowMissingColumns=True)
+            sheets = touched.buckets_of(self.imported.table, self.imported.table.days, keys_of=day)
+            stored = stored.unionByName(sheets, allowMissingColumns=True)
         imported = F.lit(date(1970, 1, 1))
         wanted = runs.select("branch_id", "previous_snapshot_date", F.coalesce("previous_export", imported))
         stored = stored.withColumn("export_date", F.coalesce("export_date", imported))
@@ -221,9 +222,8 @@ class BranchReview:
     def _publish(self, book: DataFrame, outdated: _Outdated) -> DataFrame:
         """Replace the unconfirmed reports, and return each export's totals from the same roll-up."""
         table, items = self._store.by_export("unconfirmed_report"), computed_once(counted_items(book, _SCOPE))
-        reported = with_other_rows(items.filter(is_reported(self._rules)), table, outdated.days, outdated.exports)
-        reported = reported.withColumn("item_index", F.coalesce("item_index", item_index()))
-        table.replace_partitions(unconfirmed_report(reported, _SCOPE), outdated.days)
+        reported = items.filter(is_reported(self._rules)).select("export_date", *_SCOPE, *REPORT_COLUMNS)
+        outdated.exports.replace(table, reported, outdated.per_line, order=[*_SCOPE, item_index()])
         return export_totals(items, self._rules, _SCOPE)
 
     def _set_aside(self, exports: WorkbookExports, book: DataFrame, outdated: _Outdated) -> None:
@@ -235,11 +235,11 @@ class BranchReview:
             "quarantine/order_lines": others,
         }
         for name, rows in tables.items():
-            outdated.replace(self._store.by_export(name), rows)
+            outdated.exports.replace(self._store.by_export(name), rows, outdated.per_line)
 
-    def _log_rows(self, runs: DataFrame, totals: DataFrame, days: Sequence[date]) -> DataFrame:
+    def _log_rows(self, runs: DataFrame, totals: DataFrame, touched: TouchedKeys) -> DataFrame:
         export = list(BRANCH_EXPORT)
-        changes = self._history.read(days).groupBy(export).agg(*change_counts())
+        changes = touched.buckets_of(self._history).groupBy(export).agg(*change_counts())
         counted = runs.join(totals, export, "left").join(changes, export, "left")
         return counted.select(*_RUN_COLUMNS, *LOG_COUNTS).fillna(0, list(LOG_COUNTS))
 

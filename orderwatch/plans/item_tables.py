@@ -1,14 +1,14 @@
-"""Stored tables about items that every further export updates in place.
+"""Stored tables about items that every further export updates.
 
-Waiting exports are merged a few at a time. A merge writes only the rows it changes and is numbered by
-its last export date. The table notes a fingerprint of every export in it, so none counts twice, and a late
-export or late rows undo the merges that they outdate.
+Waiting exports are merged a few at a time: the stored rows and the new ones are grouped by item and replace the
+table. It notes a fingerprint of every export in it, so none counts twice. A late export or late rows can change
+any row, so the table is then built afresh.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderwatch.operators.clocks import Calendar
 from orderwatch.plans.backlog import Backlog
 from orderwatch.storage.store import Store
-from orderwatch.storage.tables import KeyedTable
+from orderwatch.storage.tables import Table
 
 EXPORTS_PER_MERGE = 5
 
@@ -32,7 +32,7 @@ _LATEST_VALUES = (
 )
 
 # Takes the exports' rows in the table's own form, the stored rows, and a calendar that starts with the
-# last export merged before. Returns the rows that change.
+# last export merged before. Returns the new table.
 _Merge = Callable[[DataFrame, DataFrame, Calendar], DataFrame]
 
 
@@ -41,8 +41,8 @@ def update_item_states(backlog: Backlog, store: Store, exports_per_merge: int =
 
     An item that an export no longer holds is closed on that date, and opened again if it returns.
     """
-    table = KeyedTable(store.table("item_states"), ["item_index"])
-    waiting = _waiting(backlog, table)
+    table = store.table("item_states")
+    waiting, merged = _waiting(backlog, table)
     sightings = waiting.items.select(
         "export_date",
         "item_index",
@@ -52,7 +52,7 @@ def update_item_states(backlog: Backlog, store: Store, exports_per_merge: int =
         F.lit(None).cast("date").alias("closed_on"),
         *_LATEST_VALUES,
     )
-    return _merge_exports(table, sightings, waiting, _merge_states, exports_per_merge)
+    return _merge_exports(table, sightings, waiting, merged, _merge_states, exports_per_merge)
 
 
 def update_promise_versions(backlog: Backlog, store: Store, exports_per_merge: int = EXPORTS_PER_MERGE) -> DataFrame:
@@ -61,8 +61,8 @@ def update_promise_versions(backlog: Backlog, store: Store, exports_per_merge: i
     A version lasts from ``valid_from`` until, not including, ``valid_to``: the first export in which the
     item's distinct current tokens differ or it has none.
     """
-    table = KeyedTable(store.table("promise_versions"), ["item_index", "version"])
-    waiting = _waiting(backlog, table)
+    table = store.table("promise_versions")
+    waiting, merged = _waiting(backlog, table)
     tokens = waiting.weighted_current.groupBy("export_date", "item_index").agg(F.collect_set("token").alias("tokens"))
     schedules = tokens.select(
         "export_date",
@@ -73,7 +73,7 @@ def update_promise_versions(backlog: Backlog, store: Store, exports_per_merge: i
         F.lit(None).cast("date").alias("valid_to"),
         F.lit(1).cast("bigint").alias("export_count"),
     )
-    return _merge_exports(table, schedules, waiting, _merge_versions, exports_per_merge)
+    return _merge_exports(table, schedules, waiting, merged, _merge_versions, exports_per_merge)
 
 
 def promises_on(versions: DataFrame, day: date) -> DataFrame:
@@ -81,33 +81,30 @@ def promises_on(versions: DataFrame, day: date) -> DataFrame:
     return versions.filter((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
 
 
-def _merged(table: KeyedTable) -> dict[str, str]:
-    """The fingerprints of the exports up to the table's last step."""
-    last = date.fromordinal(max(table.steps, default=1))
-    return {day: inputs for day, inputs in table.table.facts.get("exports", {}).items() if day <= str(last)}
+def _waiting(backlog: Backlog, table: Table) -> tuple[Backlog, dict[date, str]]:
+    """The exports to merge, and the fingerprints of those in the stored rows to go on from."""
+    merged = {date.fromisoformat(day): inputs for day, inputs in table.facts.get("exports", {}).items()}
+    inputs, last = backlog.fingerprints, max(merged, default=date.min)
+    if all(merged.get(day) == inputs[day] for day in inputs if day <= last):
+        return backlog.of_days([day for day in inputs if day > last]), merged
+    if lost := sorted(merged.keys() - inputs.keys()):
+        raise ValueError(f"these exports must be merged again, but aren't given: {', '.join(map(str, lost))}")
+    return backlog, {}
 
 
-def _waiting(backlog: Backlog, table: KeyedTable) -> Backlog:
-    """Undo the merges from the first export that is new or has changed, and return all that then follow."""
-    merged, inputs = _merged(table), backlog.fingerprints
-    first_changed = min((day for day in inputs if merged.get(str(day)) != inputs[day]), default=date.max).toordinal()
-    last_valid = date.fromordinal(max((step for step in table.steps if step < first_changed), default=1))
-    if lost := sorted(day for day in merged if day > str(last_valid) and date.fromisoformat(day) not in inputs):
-        raise ValueError(f"these exports must be merged again, but aren't given: {', '.join(lost)}")
-    table.undo_from(first_changed)
-    return backlog.of_days([day for day in inputs if day > last_valid])
-
-
-def _merge_exports(table: KeyedTable, rows: DataFrame, waiting: Backlog, merge: _Merge, size: int) -> DataFrame:
-    def stored() -> DataFrame:
-        return table.read() if table.steps else rows.drop("export_date").limit(0)
-
+def _merge_exports(
+    table: Table, rows: DataFrame, waiting: Backlog, merged: dict[date, str], merge: _Merge, size: int
+) -> DataFrame:
+    stored = table.read() if merged else rows.drop("export_date").limit(0)
     for days in batched(waiting.calendar.days, size):
-        last_merged = date.fromordinal(max(table.steps, default=days[0].toordinal() - 1))
+        calendar = Calendar([max(merged, default=days[0] - timedelta(1)), *days])
         incoming = rows.filter(F.col("export_date").isin(*days)).drop("export_date")
-        exports = _merged(table) | {str(day): inputs for day, inputs in waiting.fingerprints.items()}
-        table.upsert(days[-1].toordinal(), merge(incoming, stored(), Calendar([last_merged, *days])), exports=exports)
-    return stored()
+        merged = merged | {day: inputs for day, inputs in waiting.fingerprints.items() if day <= days[-1]}
+        table.overwrite(merge(incoming, stored, calendar), exports={str(day): merged[day] for day in merged})
+        stored = table.read()
+    if not merged:
+        table.overwrite(stored, exports={})
+    return table.read()
 
 
 def _merge_states(sightings: DataFrame, stored: DataFrame, calendar: Calendar) -> DataFrame:
@@ -118,15 +115,16 @@ def _merge_states(sightings: DataFrame, stored: DataFrame, calendar: Calendar) -
             F.min("first_export").alias("first_export"),
             F.max("last_export").alias("export_date"),
             F.sum("exports_seen").alias("exports_seen"),
+            F.max_by("closed_on", "last_export").alias("closed_on"),
             F.max_by(F.struct(*_LATEST_VALUES), "last_export").alias("latest"),
         )
     )
-    return merged.filter(F.col("export_date") >= calendar.days[0]).select(
+    return merged.select(
         "item_index",
         "first_export",
         F.col("export_date").alias("last_export"),
         "exports_seen",
-        calendar.next_export().alias("closed_on"),
+        F.coalesce("closed_on", calendar.next_export()).alias("closed_on"),
         "latest.*",
     )
 
@@ -146,8 +144,9 @@ def _merge_versions(schedules: DataFrame, stored: DataFrame, calendar: Calendar)
     continues = adjoins & (F.lag("schedule").over(in_order) == F.col("schedule"))
     spans = last.unionByName(new).withColumn("step", F.coalesce("version", F.when(continues, 0).otherwise(1)))
     numbered = spans.withColumn("version", F.sum("step").over(in_order).cast("int")).filter(~F.col("was_closed"))
-    return numbered.groupBy("item_index", "version", "schedule").agg(
+    continued = numbered.groupBy("item_index", "version", "schedule").agg(
         F.min("valid_from").alias("valid_from"),
         F.max_by("valid_to", "valid_from").alias("valid_to"),
         F.sum("export_count").alias("export_count"),
     )
+    return continued.unionByName(stored.dropna(subset="valid_to"))

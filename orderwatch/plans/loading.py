@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from orderwatch.operators.cleaning import incomplete_rows
 from orderwatch.operators.digests import table_fingerprint
-from orderwatch.operators.partitioning import skew_join
 from orderwatch.operators.wide_history import HistoryImport
 from orderwatch.plans.backlog import Backlog
 from orderwatch.schemas import EXTRAS
@@ -19,12 +18,12 @@ from orderwatch.session import side_by_side
 from orderwatch.sources.csv_exports import export_folders, read_csv_exports
 from orderwatch.sources.layouts import discover_headers
 from orderwatch.sources.sheets import SheetLayout
-from orderwatch.sources.workbooks import FILE_COLUMNS, LoadedSheet, load_sheet, sheet_cells, typed_sheet
+from orderwatch.sources.workbook_scan import unpack_files
+from orderwatch.sources.workbooks import LoadedSheet, load_sheet, sheet_cells, typed_sheet
 from orderwatch.sources.xlsx import ALL_SHEETS, unpack_sheets
 from orderwatch.storage.history import History
 from orderwatch.storage.scratch import Scratch, computed_once
 from orderwatch.storage.store import Store
-from orderwatch.storage.tables import Table
 
 
 def differing(new: DataFrame, old: DataFrame, keys: Sequence[str], digest: str) -> DataFrame:
@@ -34,14 +33,6 @@ def differing(new: DataFrame, old: DataFrame, keys: Sequence[str], digest: str)
     return found.filter("one_sided").select(*keys).distinct()
 
 
-def with_other_rows(rows: DataFrame, table: Table, days: Sequence[date], replaced: DataFrame) -> DataFrame:
-    """New rows for the keys in ``replaced``, and the rows of all other keys that a table holds for these days."""
-    if set(days).isdisjoint(table.days):
-        return rows
-    others = skew_join(table.read(days), replaced, replaced.columns, "left_anti")
-    return rows.unionByName(others, allowMissingColumns=True)
-
-
 def quarantine_rows(backlog: Backlog, store: Store, days: Sequence[date]) -> None:
     """Keep the lines and stock rows of these exports that miss the order book, in place of any kept before."""
     wanted = F.col("export_date").isin(days)
@@ -120,7 +111,7 @@ def load_any_layout(files: DataFrame, roles: Mapping[str, SheetLayout], store: S
         )
 
     with Scratch(store.spark) as scratch:
-        unpacked = scratch.keep(unpack_sheets(files.select(*FILE_COLUMNS, "content"), ALL_SHEETS).drop("kinds"))
+        unpacked = scratch.keep(unpack_files(files, ALL_SHEETS).drop("kinds"))
         found = side_by_side(store.spark, *[partial(load, unpacked, *role) for role in roles.items()])
     return reduce(DataFrame.union, found)
 

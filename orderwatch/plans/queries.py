@@ -28,6 +28,7 @@ from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.store import Store
 
 _IMPORTED = ("item_index", "so_mat_index", "confirmed_date", "confirmed_quantity", "open_qty", "trail", "bad_cells")
+_WITH_EXTRAS = Rules(extras_tell_apart=True)
 
 
 def order_review_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def history_workbook_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_workbook_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets that each branch's exports add to its history workbook, read back from the written files."""
-    folder, branches = DataFolder(spark, data_dir), BranchReview(Store.temporary(spark), extras_tell_apart=True)
+    folder, branches = DataFolder(spark, data_dir), BranchReview(Store.temporary(spark), _WITH_EXTRAS)
     branches.imported.take_in(folder.read("history_workbooks"))
     branches.review(folder.read("export_workbooks"), folder.read("watchlist"))
     return wide_sheets.read_new_sheets(spark, branches.write_workbooks(), branches.run_snapshots())
@@ -69,7 +70,7 @@ def history_workbook_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_workbook_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that change when branches send corrected history workbooks after their first."""
     folder, store = DataFolder(spark, data_dir), Store.temporary(spark, keep_replaced=True)
-    branches, files, states = BranchReview(store, extras_tell_apart=True), folder.read("history_workbooks"), []
+    branches, files, states = BranchReview(store, _WITH_EXTRAS), folder.read("history_workbooks"), []
     for arrived in (branches.imported.first_accepted(files), files):
         branches.imported.take_in(arrived)
         branches.review(folder.read("export_workbooks"), folder.read("watchlist"))

@@ -2,30 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwatch.operators.cleaning import item_index
 from orderwatch.operators.items import REPORT_COLUMNS
+from orderwatch.operators.partitioning import skew_join
 from orderwatch.operators.wide_history import REPORT_ORDER, to_wide
-from orderwatch.plans.wide_sheets import write_product_line_workbooks
+from orderwatch.plans.wide_sheets import history_sheet_rows, write_product_line_workbooks
+from orderwatch.sources.history_workbooks import describe_sheets
 from orderwatch.sources.sheets import SheetLayout
+from orderwatch.sources.workbook_scan import scan_workbooks
 from orderwatch.sources.workbooks import read_all_sheets
+from orderwatch.storage.folders import Folder
 from orderwatch.storage.scratch import computed_once
-from orderwatch.storage.spreadsheets import SHEET_CAPACITY, WorkbookShelf, safe_file_name
+from orderwatch.storage.spreadsheets import (
+    FIRST_SHEET,
+    WorkbookShelf,
+    new_sheet,
+    safe_file_name,
+    text_cells,
+    typed_cells,
+)
 from orderwatch.storage.store import Store
 from orderwatch.storage.tables import Table
+from orderwatch.storage.workbook_sink import SHEET_CAPACITY
 
 _REPORT_SHEET = SheetLayout(
-    "Sheet1", header_row=0, texts=REPORT_COLUMNS[:9], dates=REPORT_COLUMNS[9:12], quantities=REPORT_COLUMNS[12:]
+    FIRST_SHEET, header_row=0, texts=REPORT_COLUMNS[:9], dates=REPORT_COLUMNS[9:12], quantities=REPORT_COLUMNS[12:]
 )
 
 
-def unconfirmed_report(reported: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def unconfirmed_report(reported: DataFrame) -> DataFrame:
     """Reported items in the report's columns and order. The key is text, so item 100 precedes item 20."""
-    order = ["export_date", *scope, "item_index"]
+    order = ["export_date", "item_index"]
     # Sorting samples its input first, which would otherwise repeat the roll-up.
     return computed_once(reported.select(*order, *REPORT_COLUMNS)).orderBy(order).drop("item_index")
 
@@ -41,6 +51,29 @@ def write_controller_workbooks(reported: DataFrame, shelf: WorkbookShelf, sheet_
     shelf.replace(reported, REPORT_COLUMNS, F.concat(name, F.lit(".xlsx")), ["item_index"], sheet_capacity)
 
 
+def report_sheet_rows(reported: DataFrame, files: DataFrame) -> DataFrame:
+    """The report of each ``_file`` for ``replace_sheets``. One of the ``files`` without items has just its header."""
+    place = new_sheet(F.lit(FIRST_SHEET))
+    items = reported.select(*place, typed_cells(reported, REPORT_COLUMNS).alias("cells"), "item_index")
+    headers = files.select(*place, text_cells(F.lit(list(REPORT_COLUMNS))).alias("cells"))
+    return items.unionByName(headers, allowMissingColumns=True)
+
+
+def write_history_workbook(store: Store, original: str | None = None) -> str:
+    """Write a review's whole history as one workbook with a sheet per snapshot, and return its folder.
+
+    If the history was imported from a single ``original`` workbook, its sheets stay as they were.
+    """
+    shelf, history, name = store.shelf("history_workbook"), store.history(), F.lit("history.xlsx")
+    changes, originals = history.read(), None
+    if original and Folder(store.spark, original).is_file():
+        cells = computed_once(scan_workbooks(store.spark, original).withColumn("_file", name))
+        sheets = describe_sheets(cells, ["_file"]).select("sheet_no", "snapshot_date", "status")
+        changes, originals = history.read_runs(), skew_join(cells, sheets, ["sheet_no"])
+    shelf.replace_sheets(history_sheet_rows(changes.withColumn("_file", name), originals), REPORT_ORDER)
+    return shelf.current()
+
+
 def write_latest_workbooks(store: Store) -> list[str]:
     """Write a review's latest unconfirmed report and change report as spreadsheets, and return their folders."""
     report, history = store.by_export("unconfirmed_report"), store.history()
@@ -60,5 +93,10 @@ def read_controller_workbooks(spark: SparkSession, folder: str, sheet_capacity:
         F.substring_index("file_name", "_", 1).cast("date").alias("export_date"),
         (F.col("sheet_no").cast("bigint") * sheet_capacity + F.col("row_no")).alias("place"),
         "file_name",
-        *_REPORT_SHEET.typed_cells(F.col("cells"), F.lit(list(range(len(REPORT_COLUMNS))))),
+        *typed_report_cells(),
     )
+
+
+def typed_report_cells() -> list[Column]:
+    """The report's columns from the ``cells`` of a written row."""
+    return _REPORT_SHEET.typed_cells(F.col("cells"), F.lit(list(range(len(REPORT_COLUMNS)))))

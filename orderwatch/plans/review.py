@@ -6,13 +6,13 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from itertools import dropwhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from orderwatch import schemas
 from orderwatch.functions.dates import snapshot_label
-from orderwatch.operators.changes import change_counts
+from orderwatch.operators.changes import CHANGE_COUNTS
 from orderwatch.operators.clocks import per_export
 from orderwatch.operators.confirmations import first_forgotten
 from orderwatch.operators.digests import export_fingerprints, file_digest, fingerprint
@@ -26,6 +26,7 @@ from orderwatch.plans.tracking import Tracker
 from orderwatch.plans.unpacking import UnpackedFiles
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.session import side_by_side
+from orderwatch.sources.changing_columns import read_exports
 from orderwatch.sources.history_workbooks import read_history_workbooks
 from orderwatch.sources.parquet import read_table
 from orderwatch.sources.sheets import EXPORT_SHEETS, SheetLayout
@@ -35,15 +36,7 @@ from orderwatch.storage.history import History
 from orderwatch.storage.scratch import Scratch, computed_once
 from orderwatch.storage.store import Store
 
-LOG_COUNTS = (
-    "partly_delivered_lines",
-    "forgotten_lines",
-    "short_items",
-    "reported_items",
-    "change_rows",
-    "changed_rows",
-    "focus_rows",
-)
+LOG_COUNTS = ("partly_delivered_lines", "forgotten_lines", "short_items", "reported_items", *CHANGE_COUNTS)
 RUN_LOG = schemas.schema_of(
     export_date=DateType(),
     snapshot_date=DateType(),
@@ -61,6 +54,7 @@ def review_orders(
     history_sheets: str | None = None,
     rules: Rules = DEFAULT_RULES,
     report_format: FileFormat = PARQUET,
+    keep_order_book: bool = False,
 ) -> DataFrame:
     """Review every export that is still waiting, oldest first, and return the run log.
 
@@ -72,26 +66,28 @@ def review_orders(
     results until an earlier one is redone.
 
     Args:
-        order_lines: Location of the raw order lines of all exports.
+        order_lines: Location of the raw order lines of all exports. Columns that the export format doesn't know
+            are carried into the history. If each export has a folder of its own, they may differ between exports.
         stock: Location of their raw stock rows.
         output: Folder for the results.
         watchlist: Customers who get special attention, by ``sold_to_party_text``.
         history_sheets: Location of a wide history to start from.
-        rules: The category, delivery weekday and both horizons.
+        rules: The category, delivery weekday, both horizons, and whether extra columns tell lines apart.
+        keep_order_book: Also store each export's lines, with their stock and extra columns, as ``order_book``.
     """
-    lines, levels = read_table(spark, order_lines, schemas.ORDER_LINES), read_table(spark, stock, schemas.STOCK)
+    exports, levels = read_exports(spark, order_lines), read_table(spark, stock, schemas.STOCK)
     sheets = history_sheets and HistoryImport.of_table(read_table(spark, history_sheets, schemas.HISTORY_SHEETS))
     store = Store(spark, output)
     history, files = side_by_side(
         spark,
         lambda: import_history(sheets, store) if sheets else store.history(),
-        lambda: export_fingerprints(*(table.select("export_date", file_digest()) for table in (lines, levels))),
+        lambda: export_fingerprints(exports.file_digests, levels.select("export_date", file_digest())),
     )
 
     def load(days: Sequence[date], _scratch: Scratch) -> Backlog:
-        return Backlog(lines, levels, rules).where(F.col("export_date").isin(days))
+        return Backlog(exports.lines, levels, rules).where(F.col("export_date").isin(days))
 
-    return _Review(store, history, watchlist, rules, report_format, load).catch_up(files)
+    return _Review(store, history, watchlist, rules, report_format, load, keep_order_book).catch_up(files)
 
 
 def review_workbooks(
@@ -153,11 +149,12 @@ class _Review:
         rules: Rules,
         report_format: FileFormat,
         load: Callable[[Sequence[date], Scratch], Backlog],
+        keep_book: bool = False,
     ) -> None:
         self._store, self._history, self._watchlist, self._rules, self._load = store, history, watchlist, rules, load
-        self._log = store.by_export("run_log", schema=RUN_LOG)
+        self._log, self._keep_book = store.by_export("run_log", schema=RUN_LOG), keep_book
         self._report = store.by_export("unconfirmed_report", report_format)
-        self._settings = (rules, report_format.name, watchlist_fingerprint(watchlist), history.imported_from)
+        self._settings = (rules, report_format.name, keep_book, watchlist_fingerprint(watchlist), history.imported_from)
 
     def catch_up(self, files: Mapping[date, str]) -> DataFrame:
         """Exports whose ``files`` are untouched aren't read. The others are read once, and redone if they differ."""
@@ -183,22 +180,25 @@ class _Review:
         # Several of the steps need these, so they are worked out first.
         side_by_side(self._store.spark, lambda: backlog.clocks, lambda: backlog.repeats)
         preview = self._store.by_export("forgotten_preview")
-        changes, totals, *_ = side_by_side(
+        runs, totals, *_ = side_by_side(
             self._store.spark,
             lambda: self._track(backlog, days),
             lambda: self._publish(backlog, scratch),
             lambda: preview.replace_partitions(first_forgotten(backlog.weighted_current), days),
             lambda: quarantine_rows(backlog, self._store, days),
+            lambda: self._keep_book and self._store.by_export("order_book").replace_partitions(backlog.book, days),
         )
-        return totals.join(changes, "export_date", "left").select(RUN_LOG.names).fillna(0, list(LOG_COUNTS))
+        return totals.withColumns(runs).select(RUN_LOG.names).fillna(0, list(LOG_COUNTS))
 
-    def _track(self, backlog: Backlog, days: Sequence[date]) -> DataFrame:
-        """Extend the history, and return each run's dates with the counts of the rows that it really stored."""
+    def _track(self, backlog: Backlog, days: Sequence[date]) -> dict[str, Column]:
+        """Extend the history, and return the log's columns for the runs' dates and the rows that they stored."""
         with Tracker(backlog, self._watchlist, self._history) as tracker:
             runs = list(filter(None, map(tracker.ensure, days)))
-        previous = per_export({run.export_date: run.previous_snapshot_date for run in runs}, "date")
-        counts = self._history.read(runs).groupBy("export_date", "snapshot_date").agg(*change_counts())
-        return counts.withColumn("previous_snapshot_date", previous)
+        facts = {run.export_date: vars(run) | dict(zip(CHANGE_COUNTS, run.counts)) for run in runs}
+        return {
+            name: per_export({day: run[name] for day, run in facts.items()}, RUN_LOG[name].dataType.simpleString())
+            for name in ("snapshot_date", "previous_snapshot_date", *CHANGE_COUNTS)
+        }
 
     def _publish(self, backlog: Backlog, scratch: Scratch) -> DataFrame:
         """Publish the newest export's report, which would replace all others at once, and return all totals."""

@@ -8,22 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderwatch.operators.book import copies, extra_columns
-from orderwatch.operators.changes import change_report, seed_report, tracked_columns
+from orderwatch.operators.changes import CHANGE_COUNTS, change_counts, change_report, seed_report, tracked_columns
 from orderwatch.operators.digests import fingerprint
 from orderwatch.operators.focus import mark_watched, watchlist_fingerprint
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.restatement import count_changes
+from orderwatch.rules import Rules
 from orderwatch.session import side_by_side
 from orderwatch.storage.history import History, Snapshot, in_use, newest_before
 from orderwatch.storage.scratch import Scratch
 
+# Whether a row is added to a snapshot (1), written again as it was (0) or taken out (-1).
+CHANGE = "_change"
+
 
 class Tracker(ExitStack):
     """Makes runs over the exports of a backlog. Use it in a ``with`` block, which frees its scratch data.
@@ -40,8 +45,8 @@ class Tracker(ExitStack):
             lambda: backlog.fingerprints,
             lambda: watchlist_fingerprint(watchlist),
         )
-        self._snapshot_dates = clocks.snapshot_dates
-        self._inputs = {day: fingerprint(rows[day], backlog.rules, watched) for day in rows}
+        self._snapshot_dates, self._cutoffs = clocks.snapshot_dates, clocks.delivery_cutoffs
+        self._inputs = {day: run_inputs(rows[day], backlog.rules, watched) for day in rows}
 
     def run(self, export_date: date) -> Snapshot | None:
         """Compare an export with the newest earlier snapshot now stored, and store the result.
@@ -64,8 +69,7 @@ class Tracker(ExitStack):
         """
         run, stored = None, self._history.snapshots
         if snapshot_date := self._snapshot_dates.get(export_date):
-            earlier = [other for other in stored if (other.export_date or date.min) < export_date]
-            previous = newest_before(earlier, snapshot_date)
+            previous = self._history.predecessor(export_date, snapshot_date)
             wanted = (export_date, self._inputs[export_date])
             valid = [own for own in stored if (own.export_date, own.inputs) == wanted and own.follows(previous)]
             run = valid[0] if valid else self._stage(export_date, previous)
@@ -78,24 +82,56 @@ class Tracker(ExitStack):
         for export_date in self._backlog.raw_days:
             self.ensure(export_date)
 
-    def _stage(self, export_date: date, previous: Snapshot | None) -> Snapshot:
-        current, rules = self._current.filter(F.col("export_date") == export_date), self._backlog.rules
+    def _stage(self, day: date, previous: Snapshot | None) -> Snapshot:
+        current, rules = self._current.filter(F.col("export_date") == day), self._backlog.rules
+        run = Snapshot((), self._snapshot_dates[day], day, self._cutoffs[day], self._inputs[day], counts=(0, 0, 0))
+        count = self._history.bucket_count(self._sizes[day])
         if previous is None:
-            every_copy = current.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
-            report = seed_report(every_copy.drop("_copies"), rules=rules)
+            rows = run_rows(current.repartition(count, "item_index") if count > 1 else current, None, rules)
         else:
-            report = change_report(current.drop("_copies"), self._history.read([previous]), rules=rules)
-        inputs = self._inputs[export_date]
-        return self._history.stage_run(report, self._snapshot_dates[export_date], export_date, inputs, previous)
+            rows = run_rows(current, self._history.read_by_item(previous), rules, previous.bucket_count)
+            run = replace(run, previous_snapshot_date=previous.snapshot_date, previous_version=previous.version)
+        return stage_counted(self._history, run, rows.withColumn(CHANGE, F.lit(1)), count)
 
     @cached_property
     def _current(self) -> DataFrame:
         """The current lines of all exports, prepared in one pass and stored so that a run reads only its own."""
-        promises = self._backlog.promises
-        marked = mark_watched(promises, self._watchlist).withColumn("_copies", copies(promises))
-        current = tracked_columns(marked, "_copies", *extra_columns(self._backlog.lines))
+        current = tracked_lines(self._backlog, self._watchlist)
         return self.enter_context(Scratch(self._backlog.spark)).keep(current, "export_date")
 
+    @cached_property
+    def _sizes(self) -> dict[date, int]:
+        return dict(self._current.groupBy("export_date").count().collect())
+
+
+def run_inputs(export: str, rules: Rules, watchlist: str) -> str:
+    """What a run rests on, from the fingerprints of its export and the watchlist."""
+    return fingerprint(export, rules, watchlist)
+
+
+def tracked_lines(backlog: Backlog, watchlist: DataFrame) -> DataFrame:
+    """The current lines as ``run_rows`` takes them."""
+    promises = backlog.promises
+    marked = mark_watched(promises, watchlist).withColumn("_copies", copies(promises))
+    return tracked_columns(marked, "_copies", *extra_columns(backlog.lines))
+
+
+def run_rows(current: DataFrame, previous: DataFrame | None, rules: Rules, buckets: int = 1) -> DataFrame:
+    """What a run stores for some or all items of an export. Without a previous snapshot, that is the seed."""
+    if previous is None:
+        every_copy = current.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+        return seed_report(every_copy.drop("_copies"), rules=rules)
+    return change_report(current.drop("_copies"), previous, rules=rules, buckets=buckets)
+
+
+def stage_counted(history: History, run: Snapshot, rows: DataFrame, buckets: int) -> Snapshot:
+    """Write rows that carry their ``CHANGE`` as further folders of a run. They are counted as they are written."""
+    changes = Observation()
+    written = rows.observe(changes, *change_counts(F.col(CHANGE))).filter(F.col(CHANGE) >= 0).drop(CHANGE)
+    folders = history.stage_rows(written, run.snapshot_date, buckets)
+    counts = tuple(count + changes.get[name] for count, name in zip(run.counts, CHANGE_COUNTS))
+    return replace(run, folders=tuple(sorted(run.folders + folders)), counts=counts)
+
 
 def run_exports(backlog: Backlog, watchlist: DataFrame, history: History) -> None:
     """Make a fresh run for every export of the backlog, oldest first, even if it was run before."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.operators.digests import row_digest
 from orderwatch.operators.partitioning import broadcast_if_small, skew_join
-from orderwatch.sources.xlsx import unpack_sheets
+from orderwatch.sources.workbook_scan import unpack_files
 from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.tables import Table
 
@@ -26,11 +26,11 @@ class UnpackedFiles:
         self._sheets, self._table = sheets, table
         telling = files.drop("content") if "path" in files.columns else files
         digest = F.xxhash64(F.lit(repr(sheets)), row_digest(telling.columns))
-        self._files = files.withColumn("digest", digest).drop("path")
+        self._files = files.withColumn("digest", digest)
 
     @cached_property
     def listed(self) -> DataFrame:
-        return computed_once(self._files.drop("content"))
+        return computed_once(self._files.drop("content", "path"))
 
     def rows_of(self, wanted: DataFrame | None = None) -> DataFrame:
         """The rows that ``unpack_sheets`` gives for some of the ``listed`` files, by default for all."""
@@ -46,6 +46,8 @@ class UnpackedFiles:
 
     def _unpack(self, new: DataFrame | None) -> str:
         key, part = self._files.columns[0], str(len(self._table.parts))
-        files = self._files if new is None else self._files.select(key, "content").join(broadcast_if_small(new), key)
-        self._table.put(part, unpack_sheets(files, self._sheets).withColumn("part", F.lit(part)))
+        files = self._files
+        if new is not None:
+            files = files.drop(*new.drop(key).columns).join(broadcast_if_small(new), key)
+        self._table.put(part, unpack_files(files, self._sheets).withColumn("part", F.lit(part)))
         return part

@@ -13,9 +13,17 @@ from orderwatch.operators.partitioning import skew_join
 from orderwatch.operators.running import running
 from orderwatch.operators.wide_history import DERIVED_COLUMNS, DESCRIPTIVE_COLUMNS, REPORT_ORDER
 from orderwatch.schemas import CHANGE_REPORT, EXTRAS
+from orderwatch.sources.history_workbooks import without_page
 from orderwatch.sources.workbooks import read_all_sheets
 from orderwatch.storage.scratch import computed_once
-from orderwatch.storage.spreadsheets import WorkbookShelf, safe_file_name, text_cells, typed_cells, unpacked_cells
+from orderwatch.storage.spreadsheets import (
+    WorkbookShelf,
+    new_sheet,
+    safe_file_name,
+    text_cells,
+    typed_cells,
+    unpacked_cells,
+)
 
 ROWS_PER_FILE = 100_000
 
@@ -34,42 +42,42 @@ def write_product_line_workbooks(changes: DataFrame, shelf: WorkbookShelf, rows_
     shelf.replace_sheets(_sheet_rows(skew_join(changes, files, [*share, "item_index"])), REPORT_ORDER)
 
 
-def write_history_workbooks(changes: DataFrame, originals: DataFrame | None, shelf: WorkbookShelf) -> None:
-    """Hand each branch that has ``changes`` its history workbook back, with a new sheet per snapshot, oldest first.
+def history_sheet_rows(changes: DataFrame, originals: DataFrame | None) -> DataFrame:
+    """The history workbook of each ``_file`` that has ``changes``, with a new sheet per snapshot, oldest first.
 
-    The ``originals`` stay cell for cell, except a sheet that held a snapshot of the same date. Any other sheet
-    that has a new one's name gets its tab number added.
+    The file's ``originals`` stay cell for cell, except a sheet that held a snapshot of the same date. Any other sheet
+    that has the name of a new one, or of its continuation, gets its tab number added.
     """
-    file_name = F.format_string("history_%d.xlsx", "branch_id")
-    rows = _sheet_rows(changes.withColumn("_file", file_name).drop("branch_id"))
-    if originals is not None:
-        new_days = changes.groupBy("branch_id").agg(F.collect_set("snapshot_date").alias("new_days"))
-        is_replaced = (F.col("status") == "counts") & F.array_contains("new_days", F.col("snapshot_date"))
-        is_taken = F.array_contains("new_days", label_date(F.lower("sheet_name")))
-        renamed = F.when(is_taken, F.format_string("%s #%d", "sheet_name", F.col("sheet_no") + 1))
-        kept = skew_join(originals, new_days, ["branch_id"]).filter(~is_replaced)
-        kept = kept.select(
-            file_name.alias("file_name"),
-            "sheet_no",
-            F.coalesce(renamed, "sheet_name").alias("sheet_name"),
-            "row_no",
-            unpacked_cells().alias("cells"),
-        )
-        rows = rows.unionByName(kept, allowMissingColumns=True)
-    shelf.replace_sheets(rows, REPORT_ORDER)
+    rows = _sheet_rows(changes)
+    if originals is None:
+        return rows
+    new_days = changes.groupBy("_file").agg(F.collect_set("snapshot_date").alias("new_days"))
+    is_replaced = (F.col("status") == "counts") & F.array_contains("new_days", F.col("snapshot_date"))
+    is_taken = F.array_contains("new_days", label_date(without_page(F.lower("sheet_name"))))
+    renamed = F.when(is_taken, F.format_string("%s #%d", "sheet_name", F.col("sheet_no") + 1))
+    kept = skew_join(originals, new_days, ["_file"]).filter(~is_replaced)
+    kept = kept.select(
+        F.col("_file").alias("file_name"),
+        "sheet_no",
+        F.coalesce(renamed, "sheet_name").alias("sheet_name"),
+        "row_no",
+        unpacked_cells().alias("cells"),
+    )
+    return rows.unionByName(kept, allowMissingColumns=True)
 
 
 def read_new_sheets(spark: SparkSession, folder: str, snapshots: DataFrame) -> DataFrame:
-    """The typed rows of the sheets that ``write_history_workbooks`` wrote for these branches and snapshot dates.
+    """The typed rows of the sheets of these snapshot dates in the written history workbooks of these branches.
 
     ``extras`` lists a row's extra columns as ``name=value``, joined by ';'.
     """
     branch = F.regexp_extract("file_name", "-?[0-9]+", 0).cast("bigint").alias("branch_id")
     cells = computed_once(read_all_sheets(spark, folder).select(branch, "sheet_name", "row_no", "cells"))
     sheet = ["branch_id", "sheet_name"]
-    wanted = snapshots.withColumn("sheet_name", snapshot_label(F.col("snapshot_date")))
+    wanted = snapshots.withColumn("label", snapshot_label(F.col("snapshot_date")))
     others = F.size(F.filter("cells", lambda name: ~name.startswith(LABEL_PREFIX)))
-    headers = cells.filter("row_no = 0").join(wanted, sheet)
+    headers = cells.filter("row_no = 0").withColumn("label", without_page(F.col("sheet_name")))
+    headers = headers.join(wanted, ["branch_id", "label"])
     headers = headers.select(*sheet, "snapshot_date", F.col("cells").alias("names"), others.alias("promises_at"))
     derived_at = F.col("promises_at") - len(DERIVED_COLUMNS)
 
@@ -120,12 +128,7 @@ def _sheet_rows(changes: DataFrame) -> DataFrame:
         typed_cells(rows, DERIVED_COLUMNS),
         text_cells(F.transform("_days", lambda day: F.try_element_at("_tokens", day))),
     )
-    place = [
-        F.col("_file").alias("file_name"),
-        F.lit(None).cast("int").alias("sheet_no"),
-        snapshot_label(F.col("snapshot_date")).alias("sheet_name"),
-        F.lit(None).cast("int").alias("row_no"),
-    ]
+    place = new_sheet(snapshot_label(F.col("snapshot_date")))
     body = skew_join(rows, headers, sheet).select(*place, cells.alias("cells"), *REPORT_ORDER)
     return body.unionByName(headers.select(*place, text_cells(titles).alias("cells")), allowMissingColumns=True)
 

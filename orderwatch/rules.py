@@ -20,6 +20,8 @@ class Rules:
         min_age_days: Report items that were entered at least this many days ago.
         today: The day that horizons and the next delivery count from. By default, each export's own date.
         days_after_export: Without ``today``, review each export as of so many days after its date.
+        extras_tell_apart: Whether lines that differ only in columns that the export format doesn't know are
+            different promises. Otherwise they count once, with the greatest values.
     """
 
     category: str = "Order"
@@ -28,6 +30,7 @@ class Rules:
     min_age_days: int = 14
     today: date | None = None
     days_after_export: int = 0
+    extras_tell_apart: bool = False
 
     def __post_init__(self) -> None:
         if not 1 <= self.delivery_weekday <= 7:

@@ -118,3 +118,17 @@ CHANGE_REPORT = schema_of(
     previous_token=StringType(),
     trail=StringType(),
 )
+
+# Names that the review uses for columns of its own.
+_TAKEN_NAMES = {
+    *ORDER_LINES.names,
+    *CHANGE_REPORT.names,
+    *"bad_cells bad_columns delivery_cutoff extras forgotten next_delivery outcome positive_stock_rows".split(),
+    *"reason stock_rows watched write".split(),
+}
+
+
+def free_name(name: str) -> str:
+    """The name of an extra column, with 'extra_' before one that the review needs for itself."""
+    is_taken = name.lower() in _TAKEN_NAMES or name.lower().startswith(("_", "previous_", "extra_"))
+    return f"extra_{name}" if is_taken else name

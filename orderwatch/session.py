@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +31,14 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def data_source(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a Python data source known to the session, and return its name for ``format``."""
+    # Spark looks such sources up in the calling thread's active session, whichever session reads or writes.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(source)
+    return source.name()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs together, so that small ones use the cores that a large one leaves idle.
 

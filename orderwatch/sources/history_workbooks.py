@@ -2,6 +2,7 @@
 
 A *history sheet* names, in its first row, ``item_index`` and at least one promise column, and is dated by the
 newest of those whatever it is called. Planners copy sheets, so of a file's sheets of one date only the last counts.
+A full sheet and its continuations, which follow it with the same header as '<name>_2' and so on, are one sheet.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from orderwatch.operators.wide_history import HistoryImport
 from orderwatch.sources.sheets import header_names
 from orderwatch.sources.workbooks import read_all_sheets
 from orderwatch.storage.scratch import computed_once
+from orderwatch.storage.workbook_sink import SHEET_CAPACITY
 
 
-def describe_sheets(unpacked: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+def describe_sheets(unpacked: DataFrame, file_columns: Sequence[str], capacity: int = SHEET_CAPACITY) -> DataFrame:
     """One row per sheet of the unpacked files, the first of whose ``file_columns`` is their key.
 
-    ``status`` is 'counts', 'superseded' or 'skipped'. ``reason`` and ``detail`` tell of any damage.
+    ``status`` is 'counts', 'superseded' or 'skipped'. ``reason`` and ``detail`` tell of any damage. A continuation
+    has ``rows_before`` it.
     """
 
     def promise(name: Column, at: Column) -> Column:
@@ -32,19 +35,31 @@ def describe_sheets(unpacked: DataFrame, file_columns: Sequence[str]) -> DataFra
         return F.when(is_leftmost & day.isNotNull(), F.struct(day.alias("day"), at.alias("at")))
 
     sheets = (
-        unpacked.filter("row_no = 0 OR row_no IS NULL")
+        unpacked.filter(f"row_no IN (0, {capacity}) OR row_no IS NULL")
         .groupBy(*file_columns, "sheet_no", "sheet_name")
         .agg(
             F.max("reason").alias("reason"),
             F.max("detail").alias("detail"),
-            F.first(header_names(), ignorenulls=True).alias("names"),
+            F.first(F.when(F.col("row_no") == 0, header_names()), ignorenulls=True).alias("names"),
+            (F.max("row_no") == capacity).alias("is_full"),
         )
         .withColumn("promises", F.sort_array(F.array_compact(F.transform("names", promise)), asc=False))
         .withColumn("snapshot_date", F.when(F.array_contains("names", "item_index"), F.get("promises", 0)["day"]))
     )
-    is_last = F.col("sheet_no") == F.max("sheet_no").over(Window.partitionBy(file_columns[0], "snapshot_date"))
+    tabs, name = Window.partitionBy(file_columns[0]).orderBy("sheet_no"), F.col("sheet_name")
+    kind = F.struct("names", without_page(name))
+    continues = F.lag("is_full").over(tabs) & (F.lag(kind).over(tabs) == kind) & (name != without_page(name))
+    first_tab = F.max(F.when(~F.col("continues"), F.col("sheet_no"))).over(tabs)
+    sheets = sheets.withColumn("continues", continues.eqNullSafe(True)).withColumn("first_tab", first_tab)
+    is_last = F.col("first_tab") == F.max("first_tab").over(Window.partitionBy(file_columns[0], "snapshot_date"))
     status = F.when(F.col("snapshot_date").isNull(), "skipped").when(is_last, "counts").otherwise("superseded")
-    return sheets.withColumn("status", status)
+    rows_before = (F.col("sheet_no") - F.col("first_tab")) * capacity
+    return sheets.withColumns({"status": status, "rows_before": rows_before}).drop("is_full", "continues", "first_tab")
+
+
+def without_page(sheet_name: Column) -> Column:
+    """The name of the sheet that one of this name would continue; any other name as it is."""
+    return F.regexp_replace(sheet_name, r"_[0-9]+\z", "")
 
 
 def file_verdicts(sheets: DataFrame, file_columns: Sequence[str]) -> DataFrame:
@@ -53,8 +68,13 @@ def file_verdicts(sheets: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     return sheets.groupBy(*file_columns).agg(reason.alias("reason"), F.max("detail").alias("detail"))
 
 
-def history_rows(unpacked: DataFrame, sheets: DataFrame, file_columns: Sequence[str]) -> HistoryImport:
-    """The rows of those of the described ``sheets`` that count, each with its file, sheet and ``row_no``."""
+def history_rows(
+    unpacked: DataFrame, sheets: DataFrame, file_columns: Sequence[str], also: Sequence[str] = ()
+) -> HistoryImport:
+    """The rows of those of the described ``sheets`` that count, each with its file, sheet and ``row_no``.
+
+    The cells under the headers named in ``also`` come along as text, in columns ``<name>_cell``.
+    """
 
     def cell(name: str) -> Column:
         return F.get("cells", (F.array_position("names", name) - 1).cast("int")).alias(name)
@@ -64,10 +84,16 @@ def history_rows(unpacked: DataFrame, sheets: DataFrame, file_columns: Sequence[
         return F.struct(promise["day"].alias("day"), text.alias("text"), is_token(text).alias("is_token"))
 
     sheet = [file_columns[0], "sheet_no"]
-    counting = sheets.filter("status = 'counts'").select(*sheet, "names", "promises", "snapshot_date")
+    counting = sheets.filter("status = 'counts'").select(*sheet, "names", "promises", "snapshot_date", "rows_before")
     place = [*file_columns, "snapshot_date", "sheet_name", "row_no"]
-    body = skew_join(unpacked.filter("row_no > 0"), counting, sheet).select(
-        *place, "cells", cell("item_index"), cell("so_mat_index"), F.transform("promises", entry).alias("all")
+    body = skew_join(unpacked.filter("row_no > 0"), counting, sheet)
+    body = body.withColumn("row_no", F.col("row_no") + F.col("rows_before")).select(
+        *place,
+        "cells",
+        cell("item_index"),
+        cell("so_mat_index"),
+        F.transform("promises", entry).alias("all"),
+        *[cell(name).alias(f"{name}_cell") for name in also],
     )
 
     good = F.filter("all", lambda entry: entry["is_token"])
@@ -80,6 +106,7 @@ def history_rows(unpacked: DataFrame, sheets: DataFrame, file_columns: Sequence[
         F.when(newest["is_token"], newest["text"]).alias("token"),
         F.array_join(F.transform(good, lambda entry: trail_entry(entry["day"], entry["text"])), ";").alias("trail"),
         F.size(bad).alias("bad_cells"),
+        *[f"{name}_cell" for name in also],
     )
     bad_columns = F.array_join(F.transform(bad["day"], snapshot_label), ",")
     rejects = body.filter(keyless | (F.size(bad) > 0)).select(
@@ -91,8 +118,8 @@ def history_rows(unpacked: DataFrame, sheets: DataFrame, file_columns: Sequence[
     return HistoryImport(rows.withColumns(token_fields(F.col("token"))), rejects, source=body.drop(*file_columns))
 
 
-def read_history_workbooks(spark: SparkSession, path: str) -> HistoryImport:
+def read_history_workbooks(spark: SparkSession, path: str, sheet_capacity: int = SHEET_CAPACITY) -> HistoryImport:
     """A history workbook, or a folder of them that share one history, ready for import. None may be unreadable."""
     unpacked = computed_once(read_all_sheets(spark, path).drop("file_name", "kinds"))
-    found = history_rows(unpacked, describe_sheets(unpacked, ["path"]), ["path"])
+    found = history_rows(unpacked, describe_sheets(unpacked, ["path"], sheet_capacity), ["path"])
     return replace(found, rows=found.rows.drop("path", "sheet_name", "row_no"))

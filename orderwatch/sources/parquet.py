@@ -30,12 +30,12 @@ TABLES = {
 }
 
 
-def checked_schema(spark: SparkSession, path: str, declared: StructType) -> StructType:
-    """The declared columns followed by any others that the files have.
+def checked_schema(spark: SparkSession, path: str, declared: StructType, every_file: bool = False) -> StructType:
+    """The declared columns followed by any others that the files have, going by one of them or by ``every_file``.
 
     Spark would read a missing column as nulls, and cleaning would then silently drop every row.
     """
-    found = spark.read.parquet(path).schema
+    found = spark.read.parquet(path, mergeSchema=every_file).schema
     missing = [name for name in declared.names if name not in found.names]
     if missing:
         raise SchemaError(f"{path} lacks the required column(s): {', '.join(missing)}")

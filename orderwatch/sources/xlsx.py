@@ -2,6 +2,7 @@
 
 This is the only reading step that runs Python on executors. Headers, checks and types are all applied
 to its output by Spark. Sheets are streamed, so a task holds no more than a file and its shared strings.
+Files that lie in folders aren't even held: see ``workbook_scan``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import batched
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -25,10 +27,12 @@ from pyspark.sql.types import StructType
 
 from orderwatch.operators.partitioning import over_all_cores
 
+# Sheet names, or a slice of the sheets in tab order.
+Sheets = Sequence[str] | slice
 LAST_SHEET = slice(-1, None)
 ALL_SHEETS = slice(None)
 
-_ROWS = pa.schema(
+ROWS = pa.schema(
     {
         "sheet_no": pa.int32(),
         "sheet_name": pa.string(),
@@ -45,36 +49,50 @@ _COLUMN_LETTERS = re.compile("[A-Z]{1,3}")
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
-def unpack_sheets(files: DataFrame, sheets: Sequence[str] | slice = LAST_SHEET) -> DataFrame:
+def unpack_sheets(files: DataFrame, sheets: Sheets = LAST_SHEET) -> DataFrame:
     """One row per sheet row of the XLSX files in ``content``, with the files' other columns.
 
     ``row_no`` and positions in ``cells`` count from 0, and a formula gives its cached value. A cell's entry
     in ``kinds`` is 's' for text, 'n' for a number, 'b' for a flag, 'd' for a date or 'e' for an error. Each sheet
     ends with a row whose ``row_no`` is null. If its ``reason`` is set, to 'unreadable' or
     'missing_sheet', any rows before it are incomplete and must not be used.
-
-    Args:
-        sheets: Sheet names, or a slice of the sheets in tab order.
     """
-    schema = StructType(files.drop("content").schema.fields + from_arrow_schema(_ROWS).fields)
+    schema = StructType(files.drop("content").schema.fields + from_arrow_schema(ROWS).fields)
     return over_all_cores(files).mapInArrow(lambda batches: _unpack(batches, sheets), schema)
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], sheets: Sequence[str] | slice) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterable[pa.RecordBatch], sheets: Sheets) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = ((at, *row) for at, file in enumerate(batch["content"]) for row in _file_rows(file.as_py(), sheets))
-        while chunk := list(islice(rows, _BATCH_ROWS)):
-            positions, *columns = zip(*chunk)
+        streams = (io.BytesIO(file.as_py()) for file in batch["content"])
+        rows = ((at, *row) for at, stream in enumerate(streams) for row in file_rows(stream, sheets))
+        for positions, *columns in in_columns(rows):
             unpacked = batch.drop_columns("content").take(list(positions))
-            for field, values in zip(_ROWS, columns):
+            for field, values in zip(ROWS, columns):
                 unpacked = unpacked.append_column(field, pa.array(values, field.type))
             yield unpacked
 
 
-def _file_rows(content: bytes, sheets: Sequence[str] | slice) -> Iterator[tuple]:
+def in_columns(rows: Iterable[tuple]) -> Iterator[Iterator[tuple]]:
+    """The columns of a few thousand rows at a time."""
+    return (zip(*chunk) for chunk in batched(rows, _BATCH_ROWS))
+
+
+def chosen_sheets(stream: BinaryIO, sheets: Sheets) -> list[str]:
+    """The names that a choice of sheets stands for in one file, from its table of contents; none if it has none."""
+    if not isinstance(sheets, slice):
+        return list(sheets)
+    try:
+        return list(_sheet_parts(zipfile.ZipFile(stream))[0])[sheets]
+    except _DAMAGE:
+        return []
+
+
+def file_rows(stream: BinaryIO, sheets: Sheets) -> Iterator[tuple]:
+    """The ``ROWS`` of one seekable file."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        parts, strings = _sheet_parts_and_strings(archive)
+        archive = zipfile.ZipFile(stream)
+        parts, shared = _sheet_parts(archive)
+        strings = [_text(item) for item in _elements(archive, shared, "si")] if shared else []
     except _DAMAGE as error:
         for name in [None] if isinstance(sheets, slice) else sheets:
             yield _last_row(name, "unreadable", error)
@@ -98,16 +116,15 @@ def _last_row(
     return sheet_no, sheet_name, None, None, None, reason, error and ascii(error)
 
 
-def _sheet_parts_and_strings(archive: zipfile.ZipFile) -> tuple[dict[str, str], list[str]]:
-    """Each sheet's place in the archive by name, in tab order, and the table of shared strings."""
+def _sheet_parts(archive: zipfile.ZipFile) -> tuple[dict[str, str], str | None]:
+    """Each sheet's place in the archive by name, in tab order, and that of the shared strings."""
     workbook = dict(_links(archive, "").values())["officeDocument"]
     links = _links(archive, workbook)
     parts = {}
     for sheet in _elements(archive, workbook, "sheet"):
         (link,) = (value for attribute, value in sheet.items() if attribute.endswith("}id"))
         parts[_unescape(sheet.attrib["name"])] = links[link][1]
-    strings = dict(links.values()).get("sharedStrings")
-    return parts, [_text(item) for item in _elements(archive, strings, "si")] if strings else []
+    return parts, dict(links.values()).get("sharedStrings")
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:

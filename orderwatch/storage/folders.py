@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-# The folders that this run of the application has made for its results, and that it alone may remove.
+# The paths that this run of the application has made for its results, and that it alone may remove.
 _OWN_PATHS: set[str] = set()
 
 
@@ -20,8 +21,12 @@ class Folder:
         self._root = self._to_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its file system, as Spark names files."""
+        return self._files.makeQualified(self._root).toString()
+
     def arrow_uri(self) -> str:
-        """The full address as PyArrow's file systems take it, for tasks that write files of their own."""
+        """The full address as PyArrow's file systems take it, for tasks that open files on their own."""
         return re.sub("^s3a:", "s3:", self._files.makeQualified(self._root).toUri().toASCIIString())
 
     def is_file(self) -> bool:
@@ -43,12 +48,23 @@ class Folder:
         """Note that this run has just made the folder."""
         _OWN_PATHS.add(self.path)
 
+    def mark_inside_as_own(self, names: Iterable[str]) -> None:
+        """Note that this run has just made these files or folders in the folder."""
+        _OWN_PATHS.update(f"{self.path}/{name}" for name in names)
+
     def remove_if_own(self) -> None:
         """Remove the folder if this run made it. Whatever an earlier run or anyone else made stays."""
         if self.path in _OWN_PATHS:
             _OWN_PATHS.discard(self.path)
             self._files.delete(self._root, True)
 
+    def remove_own_except(self, names: Iterable[str]) -> None:
+        """Remove what this run has made in the folder, apart from these."""
+        kept = {f"{self.path}/{name}" for name in names}
+        for path in [own for own in _OWN_PATHS - kept if own.startswith(f"{self.path}/")]:
+            _OWN_PATHS.discard(path)
+            self._files.delete(self._to_path(path), False)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._root, name))
         try:

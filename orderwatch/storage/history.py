@@ -1,41 +1,67 @@
-"""The promise history: the change report of every run, which is also the state of the next."""
+"""The promise history: the change report of every run, which is also the state of the next.
+
+A run's snapshot is bucketed by item. The next run can then match against it where it lies, without a shuffle, and
+the rows of a few items can be replaced without touching the other buckets.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from orderwatch.schemas import CHANGE_REPORT
+from orderwatch.storage import buckets
+from orderwatch.storage.folders import Folder
 from orderwatch.storage.tables import Part, Table
 
-_DATE_FIELDS = ("snapshot_date", "export_date", "previous_snapshot_date")
+_DATE_FIELDS = ("snapshot_date", "export_date", "delivery_cutoff", "previous_snapshot_date")
+_IN_FILES = StructType([column for column in CHANGE_REPORT if column.name != "snapshot_date"])
+# A bucket is one task's work in the next run, so even a small snapshot is split, down to this size.
+_LEAST_LINES_PER_BUCKET = 5_000
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """What is known about one stored snapshot.
 
-    Imported ones have only a folder and a date. A run also notes its export, the fingerprint of the
-    ``inputs`` it saw, and the snapshot it compared with.
+    Imported ones have only folders and a date. A run also notes its export, the fingerprint of the ``inputs`` it
+    saw, the snapshot it compared with, and its ``counts`` of all, changed and tagged rows. If only some of its items
+    were matched again, ``repair_of`` stands for the version before and the reason.
     """
 
-    folder: str
+    folders: tuple[str, ...]
     snapshot_date: date
     export_date: date | None = None
+    delivery_cutoff: date | None = None
     inputs: str | None = None
+    counts: tuple[int, ...] = ()
     previous_snapshot_date: date | None = None
-    previous_folder: str | None = None
+    previous_version: str | None = None
+    repair_of: str | None = None
 
     @property
     def name(self) -> str:
         return f"{self.snapshot_date} from {self.export_date or 'import'}"
 
+    @property
+    def version(self) -> str:
+        return hashlib.sha256(repr(self.folders).encode()).hexdigest()[:32]
+
+    @property
+    def bucket_count(self) -> int:
+        return 1 << (max(map(buckets.folder_bucket, self.folders), default=1).bit_length() - 1)
+
     def follows(self, previous: Snapshot | None) -> bool:
         """Whether this snapshot was made by comparing with exactly those stored rows."""
-        return self.previous_folder == (previous.folder if previous else None)
+        return self.previous_version == (previous.version if previous else None)
 
     def to_part(self) -> Part:
         facts = asdict(self)
@@ -43,7 +69,8 @@ class Snapshot:
 
     @classmethod
     def from_part(cls, part: Part) -> Snapshot:
-        return cls(**part | {name: date.fromisoformat(part[name]) for name in _DATE_FIELDS if part[name]})
+        dates = {name: date.fromisoformat(part[name]) for name in _DATE_FIELDS if part[name]}
+        return cls(**part | dates | {name: tuple(part[name]) for name in ("folders", "counts")})
 
 
 def in_use(snapshots: Iterable[Snapshot]) -> list[Snapshot]:
@@ -61,8 +88,8 @@ def newest_before(snapshots: Iterable[Snapshot], day: date) -> Snapshot | None:
 class History:
     """A table of snapshots, partitioned by ``snapshot_date``. A missing table is an empty history."""
 
-    def __init__(self, table: Table) -> None:
-        self._table = table
+    def __init__(self, table: Table, rows_per_bucket: int = buckets.ROWS_PER_BUCKET) -> None:
+        self._table, self._spark, self._rows_per_bucket = table, table.spark, rows_per_bucket
 
     @property
     def imported_from(self) -> str | None:
@@ -74,6 +101,11 @@ class History:
         """All snapshots in the order in which they took effect, replaced ones included."""
         return [Snapshot.from_part(part) for part in self._table.parts.values()]
 
+    def predecessor(self, export_date: date, snapshot_date: date) -> Snapshot | None:
+        """The snapshot that an export compares with when exports are run in date order."""
+        earlier = [other for other in self.snapshots if (other.export_date or date.min) < export_date]
+        return newest_before(earlier, snapshot_date)
+
     def read(self, snapshots: Iterable[Snapshot] | None = None) -> DataFrame:
         """The rows of the given snapshots, or of all that are in use."""
         chosen = in_use(self.snapshots) if snapshots is None else snapshots
@@ -83,23 +115,38 @@ class History:
         """The rows in use that runs wrote, without the imported ones."""
         return self.read(snapshot for snapshot in in_use(self.snapshots) if snapshot.export_date)
 
+    def read_by_item(self, snapshot: Snapshot) -> DataFrame:
+        """A snapshot's rows for matching, in one partition per bucket."""
+        if snapshot.bucket_count == 1:
+            return self.read([snapshot]).select(_IN_FILES.names)
+        # The buckets of a repaired snapshot come from several writes.
+        one_write, any_of = posixpath.dirname(snapshot.folders[0]), "{" + ",".join(snapshot.folders) + "}"
+        folders = any_of if snapshot.repair_of else one_write
+        location = f"{Folder(self._spark, self._table.path).full_path()}/{folders}"
+        return buckets.read_bucketed(self._spark, location, _IN_FILES, "item_index", snapshot.bucket_count)
+
+    def bucket_count(self, lines: int) -> int:
+        """The number of buckets for the snapshot of so many lines."""
+        per_task = lines / int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return buckets.bucket_count(lines, min(self._rows_per_bucket, max(per_task, _LEAST_LINES_PER_BUCKET)))
+
     def stage_imported(self, rows: DataFrame) -> list[Snapshot]:
         staged = self._table.stage_partitions(rows)
-        return [Snapshot(part["folder"], date.fromisoformat(day)) for day, part in staged.items()]
+        return [Snapshot(tuple(part["folders"]), date.fromisoformat(day)) for day, part in staged.items()]
 
     def set_imported(self, imported: list[Snapshot], source: str) -> None:
         """Make these the snapshots that predate the runs. They never replace one that a run wrote."""
         runs = [snapshot for snapshot in self.snapshots if snapshot.export_date]
         self._table.commit({snapshot.name: snapshot.to_part() for snapshot in imported + runs}, imported_from=source)
 
-    def stage_run(
-        self, rows: DataFrame, snapshot_date: date, export_date: date, inputs: str, previous: Snapshot | None
-    ) -> Snapshot:
-        """Write a run's rows. They aren't part of the history until ``append`` or ``set_run`` adds them."""
+    def stage_rows(self, rows: DataFrame, snapshot_date: date, count: int) -> tuple[str, ...]:
+        """Write a run's rows into ``count`` buckets, and return their folders for ``append`` or ``set_run``."""
         # As a constant, the partition column spares the writer a sort.
-        folder = self._table.stage(rows.withColumn("snapshot_date", F.lit(snapshot_date)))["folder"]
-        compared_with = (previous.snapshot_date, previous.folder) if previous else (None, None)
-        return Snapshot(folder, snapshot_date, export_date, inputs, *compared_with)
+        rows, save = rows.withColumn("snapshot_date", F.lit(snapshot_date)), None
+        if count > 1:
+            rows = rows.withColumn(buckets.BUCKET, buckets.bucket_of("item_index", count))
+            save = partial(buckets.save_bucketed, self._spark, key="item_index", count=count)
+        return tuple(self._table.stage(rows, save)["folders"])
 
     def append(self, run: Snapshot) -> None:
         """Let a run take effect last, in place of any snapshot of the same date."""

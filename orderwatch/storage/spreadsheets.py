@@ -1,69 +1,58 @@
-"""Write rows as XLSX files, many files at once.
-
-Spark renders the cells. A task then only streams each of its files' rows into a ZIP archive, in
-constant memory, straight to the shared file system.
-"""
+"""Write rows as XLSX files, many files at once. Spark renders the cells, and ``workbook_sink`` packs them."""
 
 from __future__ import annotations
 
-import io
-import re
-import sys
-import uuid
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
-from typing import BinaryIO
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 
 from orderwatch.functions.cells import named
 from orderwatch.functions.dates import NO_DATE, format_date
+from orderwatch.session import data_source
 from orderwatch.storage.folders import Folder
+from orderwatch.storage.workbook_sink import LISTING, SHEET_CAPACITY, STAGING_PREFIX, WorkbookSink
 
-# Rows that fit on a sheet below its header.
-SHEET_CAPACITY = 1_048_575
+FIRST_SHEET = "Sheet1"
 
 # Characters that XML can't hold, and the carriage return, which it would turn into a line feed.
 _UNWRITABLE = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]"
 
-_SCHEMAS = "http://schemas.openxmlformats.org"
-_SHEET_NAMESPACE = f"{_SCHEMAS}/spreadsheetml/2006/main"
-_LINK_NAMESPACE = f"{_SCHEMAS}/officeDocument/2006/relationships"
-_CONTENT_TYPE = "application/vnd.openxmlformats"
-
-_EDITION = re.compile("edition-([0-9]{6,})")
-# Each sheet's escaped name, and its rendered rows with their numbers from 0.
-_Sheets = Iterator[tuple[str, Iterable[tuple[int, str]]]]
-
 
 class WorkbookShelf:
-    """A set of spreadsheet files that is replaced as a whole.
+    """A folder of spreadsheet files that the next run, of any application, replaces at the same paths.
 
-    Each edition is a new numbered folder that counts once it holds ``_SUCCESS``. The current edition
-    therefore never mixes runs. It removes the editions before it that the same run of the application wrote;
-    ``unused_folders`` lists the others.
+    A file that a replacement no longer has is removed if the same run of the application created it. One that an
+    earlier run left is never removed: it is left out of ``files`` and listed by ``unused``. Files that the shelf
+    didn't publish are no concern of it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._folder = spark, Folder(spark, path)
 
+    @property
+    def exists(self) -> bool:
+        return not self._folder.is_file() and self._folder.has(LISTING)
+
+    def files(self) -> list[str]:
+        """The names of the files of the last replacement."""
+        names = self._listing().get("files")
+        if names is None:
+            raise FileNotFoundError(f"no complete set of workbooks has been written at {self._folder.path}")
+        return names
+
     def current(self) -> str:
-        """The folder of the newest complete edition."""
-        if complete := self._complete():
-            return complete[-1]
-        raise FileNotFoundError(f"no workbooks have been written at {self._folder.path}")
+        """The folder, provided that it holds a complete set of files."""
+        self.files()
+        return self._folder.path
 
-    def unused_folders(self) -> list[str]:
-        current = self._complete()[-1:]
-        return [edition.path for edition in map(self._edition, self._editions()) if edition.path not in current]
+    def unused(self) -> list[str]:
+        """Stale files, and the drafts of jobs that were killed, which may be expired while no job is running."""
+        stale = filter(self._folder.has, self._listing().get("stale", ()))
+        drafts = (name for name in self._folder.names() if name.startswith(STAGING_PREFIX))
+        return [f"{self._folder.path}/{name}" for name in (*stale, *drafts)]
 
     def replace(
         self,
@@ -79,39 +68,41 @@ class WorkbookShelf:
         """
         header = self._spark.range(1).select(text_cells(F.lit(list(columns)))).first()[0]
         rendered = rows.select(file_name.alias("_file"), typed_cells(rows, columns).alias("_cells"), *order)
-        ordered = rendered.repartition("_file").sortWithinPartitions("_file", *order).select("_file", "_cells")
-        self._publish(ordered, partial(_as_pages, header=header, capacity=sheet_capacity))
+        ordered = rendered.repartition("_file").sortWithinPartitions("_file", *order)
+        ordered = ordered.select(*new_sheet(F.lit(FIRST_SHEET)), F.col("_cells").alias("cells"))
+        self._replace_all(ordered, capacity=sheet_capacity, header=header)
 
-    def replace_sheets(self, rows: DataFrame, order: Sequence[str]) -> None:
+    def replace_sheets(self, rows: DataFrame, order: Sequence[str], sheet_capacity: int = SHEET_CAPACITY) -> None:
         """Write rows of ``file_name``, ``sheet_no``, ``sheet_name``, ``row_no`` and rendered ``cells``.
 
-        Sheets without a number follow the others by name, and rows without one follow each other in ``order``.
-        A row without cells only makes sure that its sheet exists. A sheet with too many rows fails the job.
+        Sheets without a number follow the others by name. Rows without one follow each other in ``order``, the header
+        first, on as many sheets as needed. A row without cells only makes sure that its sheet exists.
         """
-        place = ["file_name", F.asc_nulls_last("sheet_no"), "sheet_name", "row_no", *order]
-        ordered = rows.repartition("file_name").sortWithinPartitions(*place)
-        name = F.replace(_escaped(F.col("sheet_name")), F.lit('"'), F.lit("&quot;"))
-        self._publish(ordered.select("file_name", name.alias("sheet_name"), "row_no", "cells"), _as_named_sheets)
+        self._replace_all(_by_file(rows, order), capacity=sheet_capacity)
 
-    def _publish(self, ordered: DataFrame, to_sheets: Callable[[Iterable[tuple]], _Sheets]) -> None:
-        earlier = self._editions()
-        edition = self._edition(max(earlier, default=0) + 1)
-        edition.create()
-        edition.mark_as_own()
-        written = ordered.mapInArrow(partial(_write_files, uri=edition.arrow_uri(), to_sheets=to_sheets), "file string")
-        written.write.format("noop").mode("append").save()
-        edition.add_text("_SUCCESS", "")
-        for number in earlier:
-            self._edition(number).remove_if_own()
+    def put(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Write the files of ``replace_sheets``, but let all others in the folder stand."""
+        self._write(_by_file(rows, order), "append")
 
-    def _complete(self) -> list[str]:
-        return [edition.path for edition in map(self._edition, self._editions()) if edition.has("_SUCCESS")]
+    def _replace_all(self, ordered: DataFrame, **options: str | int) -> None:
+        self._write(ordered, "overwrite", **options)
+        listing = self._listing()
+        self._folder.mark_inside_as_own(listing["created"])
+        self._folder.remove_own_except(listing["files"])
 
-    def _editions(self) -> list[int]:
-        return sorted(int(match[1]) for match in map(_EDITION.fullmatch, self._folder.names()) if match)
+    def _write(self, ordered: DataFrame, mode: str, **options: str | int) -> None:
+        name = F.replace(_escaped(F.col("sheet_name")), F.lit('"'), F.lit("&quot;")).alias("sheet_name")
+        writer = ordered.select("file_name", name, "row_no", "cells").write.mode(mode)
+        writer.format(data_source(ordered.sparkSession, WorkbookSink)).save(uri=self._folder.arrow_uri(), **options)
 
-    def _edition(self, number: int) -> Folder:
-        return Folder(self._spark, f"{self._folder.path}/edition-{number:06d}")
+    def _listing(self) -> dict[str, list[str] | None]:
+        return json.loads(self._folder.read_text(LISTING)) if self.exists else {}
+
+
+def new_sheet(name: Column) -> list[Column]:
+    """The place of a row that goes to a new sheet of its ``_file``, for ``replace_sheets``."""
+    unnumbered = [F.lit(None).cast("int").alias(column) for column in ("sheet_no", "row_no")]
+    return [F.col("_file").alias("file_name"), name.alias("sheet_name"), *unnumbered]
 
 
 def safe_file_name(text: Column) -> Column:
@@ -140,6 +131,11 @@ def unpacked_cells() -> Column:
     return F.array_join(F.zip_with("cells", "kinds", cell), "", "<c/>")
 
 
+def _by_file(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    place = ["file_name", F.asc_nulls_last("sheet_no"), "sheet_name", "row_no", *order]
+    return rows.repartition("file_name").sortWithinPartitions(*place)
+
+
 def _cell(field: StructField) -> Column:
     value = named(field.name)
     if isinstance(field.dataType, DateType):
@@ -166,79 +162,3 @@ def _escaped(text: Column) -> Column:
 
 def _inline_text(escaped: Column) -> Column:
     return F.concat(F.lit('<c t="inlineStr"><is><t xml:space="preserve">'), escaped, F.lit("</t></is></c>"))
-
-
-def _as_pages(rows: Iterable[tuple], header: str, capacity: int) -> _Sheets:
-    for page, numbered in groupby(enumerate(rows), key=lambda row: row[0] // capacity):
-        yield f"Sheet{page + 1}", enumerate(chain([header], (cells for _, (_, cells) in numbered)))
-
-
-def _as_named_sheets(rows: Iterable[tuple]) -> _Sheets:
-    for name, own in groupby(rows, key=itemgetter(1)):
-        filled = enumerate((row_no, cells) for *_, row_no, cells in own if cells is not None)
-        yield name, ((place if row_no is None else row_no, cells) for place, (row_no, cells) in filled)
-
-
-def _write_files(
-    batches: Iterable[pa.RecordBatch], uri: str, to_sheets: Callable[[Iterable[tuple]], _Sheets]
-) -> Iterator[pa.RecordBatch]:
-    files, folder = FileSystem.from_uri(uri)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for name, file_rows in groupby(rows, key=itemgetter(0)):
-        # A lost or repeated task attempt must not leave half a file under the final name.
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as stream:
-            _write_workbook(stream, to_sheets(file_rows))
-        files.move(draft, f"{folder}/{name}")
-        yield pa.record_batch({"file": [name]})
-
-
-def _write_workbook(stream: BinaryIO, sheets: _Sheets) -> None:
-    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
-        names = {}
-        for number, (name, rows) in enumerate(sheets, start=1):
-            names[number] = name
-            # A sheet's size isn't known in advance, and may exceed what a plain ZIP entry can hold.
-            entry = archive.open(f"xl/worksheets/sheet{number}.xml", "w", force_zip64=True)
-            with io.TextIOWrapper(entry, "utf-8", newline="") as sheet:
-                sheet.write(f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>')
-                for row_no, cells in rows:
-                    if row_no > SHEET_CAPACITY:
-                        raise ValueError(f"sheet {name} has more rows than a spreadsheet can hold")
-                    sheet.write(f'<row r="{row_no + 1}">{cells}</row>')
-                sheet.write("</sheetData></worksheet>")
-        for part, text in _index_parts(names).items():
-            archive.writestr(part, text)
-
-
-def _index_parts(sheets: dict[int, str]) -> dict[str, str]:
-    """The parts of the archive that tell a spreadsheet program where the sheets are."""
-
-    def links(kind: str, targets: list[str]) -> str:
-        entries = "".join(
-            f'<Relationship Id="rId{number}" Type="{_LINK_NAMESPACE}/{kind}" Target="{target}"/>'
-            for number, target in enumerate(targets, start=1)
-        )
-        return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{entries}</Relationships>'
-
-    paths = [f"worksheets/sheet{number}.xml" for number in sheets]
-    tabs = "".join(f'<sheet name="{sheets[number]}" sheetId="{number}" r:id="rId{number}"/>' for number in sheets)
-    kinds = "".join(
-        f'<Override PartName="/xl/{path}" ContentType="{_CONTENT_TYPE}-officedocument.spreadsheetml.{kind}+xml"/>'
-        for path, kind in {"workbook.xml": "sheet.main", **dict.fromkeys(paths, "worksheet")}.items()
-    )
-    return {
-        "xl/workbook.xml": (
-            f'<workbook xmlns="{_SHEET_NAMESPACE}" xmlns:r="{_LINK_NAMESPACE}"><sheets>{tabs}</sheets></workbook>'
-        ),
-        "xl/_rels/workbook.xml.rels": links("worksheet", paths),
-        "_rels/.rels": links("officeDocument", ["xl/workbook.xml"]),
-        "[Content_Types].xml": (
-            f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
-            f'<Default Extension="rels" ContentType="{_CONTENT_TYPE}-package.relationships+xml"/>{kinds}</Types>'
-        ),
-    }
-
-
-# Tasks receive this module's code with the job, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

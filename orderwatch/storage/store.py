@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from orderwatch.schemas import CHANGE_REPORT
+from orderwatch.storage.buckets import ROWS_PER_BUCKET
 from orderwatch.storage.folders import Folder
 from orderwatch.storage.formats import PARQUET, FileFormat
 from orderwatch.storage.history import History
@@ -19,11 +20,17 @@ from orderwatch.storage.tables import Table
 
 @dataclass(frozen=True)
 class Store:
-    """Opens the tables under one path by name. With ``keep_replaced``, earlier states of them stay readable."""
+    """Opens the tables under one path by name.
+
+    Attributes:
+        keep_replaced: Keep earlier states of the tables readable.
+        rows_per_bucket: About the most rows that a change to one item or branch has to write again, per table and day.
+    """
 
     spark: SparkSession
     path: str
     keep_replaced: bool = False
+    rows_per_bucket: int = ROWS_PER_BUCKET
 
     @classmethod
     def temporary(cls, spark: SparkSession, keep_replaced: bool = False) -> Store:
@@ -42,7 +49,7 @@ class Store:
         return self.table(name, file_format, "export_date", schema)
 
     def history(self) -> History:
-        return History(self.table("history", by="snapshot_date", schema=CHANGE_REPORT))
+        return History(self.table("history", by="snapshot_date", schema=CHANGE_REPORT), self.rows_per_bucket)
 
     def shelf(self, name: str) -> WorkbookShelf:
         return WorkbookShelf(self.spark, self.location(name))
@@ -52,4 +59,4 @@ class Store:
         quarantine = [f"quarantine/{name}" for name in Folder(self.spark, self.location("quarantine")).names()]
         for name in Folder(self.spark, self.path).names() + quarantine:
             yield from self.table(name).unused_folders()
-            yield from self.shelf(name).unused_folders()
+            yield from self.shelf(name).unused()

@@ -7,7 +7,9 @@ which folders are in use::
     <table>/_index/00000007.json
     <table>/write=<id>/export_date=2024-01-05/part-*.parquet
 
-A replaced part is then removed if the same run of the application wrote it. Those of earlier runs are never
+Rows that come with a ``BUCKET`` get one more level of folders, which readers don't see.
+
+A replaced folder is then removed if the same run of the application wrote it. Those of earlier runs are never
 removed; ``unused_folders`` lists them for expiry. One job writes a table at a time.
 """
 
@@ -15,14 +17,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import date
+from functools import reduce
+from pathlib import PurePosixPath
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from orderwatch.storage.buckets import BUCKET
 from orderwatch.storage.folders import Folder
 from orderwatch.storage.formats import FORMATS, PARQUET, FileFormat, no_rows
 
@@ -31,7 +36,7 @@ PartName = str | date | int
 
 
 class Table:
-    """Named parts, each a ``folder`` of files plus whatever facts its job records with it.
+    """Named parts, each a list of ``folders`` of files plus whatever facts its job records with it.
 
     ``facts`` are what the job has recorded about the table as a whole.
 
@@ -75,7 +80,10 @@ class Table:
     @property
     def filled_days(self) -> list[date]:
         """Those of the ``days`` that have rows."""
-        return [day for day in self.days if self.parts[str(day)]["folder"]]
+        return list(filter(self.folders, self.days))
+
+    def folders(self, name: PartName) -> list[str]:
+        return self.parts.get(str(name), {}).get("folders", [])
 
     def read(self, names: Iterable[PartName] | None = None) -> DataFrame:
         """The rows of all parts, or of those of the named ones that exist."""
@@ -86,12 +94,16 @@ class Table:
         """The rows of the given parts, which may be staged or kept ones too."""
         if not self._schema.fields:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        filled = [part for part in parts if part["folder"]]
-        if not filled:
-            return no_rows(self.spark, self._schema)
-        (file_format,) = {part.get("format", PARQUET.name) for part in filled}
-        reader = FORMATS[file_format].reader(self.spark).schema(self._schema).option("basePath", self.path)
-        return reader.load([f"{self.path}/{part['folder']}" for part in filled]).to(self._schema)
+        # One scan takes only folders of the same format and depth.
+        alike = defaultdict(list)
+        for part in parts:
+            for folder in part["folders"]:
+                alike[part.get("format", PARQUET.name), folder.count("/")].append(f"{self.path}/{folder}")
+        scans = [
+            FORMATS[name].reader(self.spark).load(paths, schema=self._schema, basePath=self.path).to(self._schema)
+            for (name, _), paths in alike.items()
+        ]
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, self._schema)
 
     def overwrite(self, rows: DataFrame, **facts: Any) -> None:
         """Replace the whole table, even with no rows."""
@@ -100,7 +112,7 @@ class Table:
 
     def put(self, name: PartName, rows: DataFrame | None, inputs: str | None = None) -> None:
         """Add a part or replace the one of that name, noting a fingerprint of the ``inputs`` behind it."""
-        part = {"folder": None} if rows is None else self.stage(rows)
+        part = {"folders": []} if rows is None else self.stage(rows)
         self.commit({**self.parts, str(name): {**part, "inputs": inputs}})
 
     def rests_on(self, name: PartName, inputs: str) -> bool:
@@ -111,30 +123,40 @@ class Table:
         """Replace the named partitions, also those for which there are no rows now, and keep all others."""
         self.commit({**self.parts, **self.stage_partitions(rows, names)}, **facts)
 
+    def append(self, rows: DataFrame, **facts: Any) -> None:
+        """Add rows to their partitions. No stored file is read or written again."""
+        staged = self.stage_partitions(rows)
+        grown = {name: part | {"folders": self.folders(name) + part["folders"]} for name, part in staged.items()}
+        if grown or facts or not self.exists:
+            self.commit(self.parts | grown, **facts)
+
     def keep_days(self, days: Iterable[date]) -> None:
         """Take all other days out of the table."""
         kept = {str(day): self.parts[str(day)] for day in days if str(day) in self.parts}
         if kept != self.parts:
             self.commit(kept)
 
-    def stage(self, rows: DataFrame) -> Part:
+    def stage(self, rows: DataFrame, save: Callable[[DataFrameWriter, str], None] | None = None) -> Part:
         """Write a part that no reader sees until it is committed."""
-        folder = f"write=w{uuid.uuid4().hex}"
-        self._format.writer(rows).save(f"{self.path}/{folder}", partitionBy=self._by)
-        self._folder(folder).mark_as_own()
-        written = rows.schema.toNullable()
+        folders = [f"write=w{uuid.uuid4().hex}"]
+        write, levels = self._folder(folders[0]), [name for name in (self._by, BUCKET) if name in rows.columns]
+        (save or DataFrameWriter.save)(self._format.writer(rows).partitionBy(levels), write.full_path())
+        write.mark_as_own()
+        for _ in levels:
+            folders = [child for folder in folders for child in self._partitions(folder)]
+        write.mark_inside_as_own(folder.partition("/")[2] for folder in folders if levels)
+        if not folders:
+            write.remove_if_own()
+        written = rows.drop(BUCKET).schema.toNullable()
         self._schema = StructType(written.fields + [old for old in self._schema if old.name not in written.names])
-        return {"folder": folder, "format": self._format.name}
+        return {"folders": folders, "format": self._format.name}
 
     def stage_partitions(self, rows: DataFrame, names: Iterable[PartName] = ()) -> dict[str, Part]:
         """Stage one part per partition in a single job. Those of ``names`` that have no rows get an empty part."""
-        staged = self.stage(rows)
-        parts: dict[str, Part] = {str(name): {"folder": None} for name in names}
-        for folder in self._partitions(staged["folder"]):
-            self._folder(folder).mark_as_own()
-            parts[folder.rpartition("=")[2]] = staged | {"folder": folder}
-        self._remove_if_empty(staged["folder"])
-        return parts
+        staged, found = self.stage(rows), {str(name): [] for name in names}
+        for folder in staged["folders"]:
+            found.setdefault(folder.split("/")[1].partition("=")[2], []).append(folder)
+        return {name: staged | {"folders": folders} for name, folders in found.items()}
 
     def commit(self, parts: Mapping[str, Part], **facts: Any) -> None:
         """Make exactly these parts the table's content, and record further facts with the same step."""
@@ -143,69 +165,32 @@ class Table:
         self._index.add_text(f"{version:08d}.json", json.dumps(index | {"schema": self._schema.jsonValue()}))
         self._version, self.parts, self.facts = version, index["parts"], index["facts"]
         if not self._keep_replaced:
-            for folder in before - self._used():
+            for folder in _with_parents(before) - _with_parents(self._used()):
                 self._folder(folder).remove_if_own()
-                self._remove_if_empty(folder.partition("/")[0])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may be expired while no job is running."""
-        used, unused = self._used(), []
-        for write in Folder(self.spark, self.path).names():
-            if write.startswith("write=") and write not in used:
-                partitions = set(self._partitions(write))
-                unused += sorted(partitions - used) if partitions & used else [write]
-        return [f"{self.path}/{folder}" for folder in unused]
+
+        def unused(folders: Iterable[str]) -> Iterator[str]:
+            for folder in folders:
+                if folder not in needed:
+                    yield f"{self.path}/{folder}"
+                elif folder not in used:
+                    yield from unused(self._partitions(folder))
+
+        used = self._used()
+        needed = _with_parents(used)
+        return list(unused(name for name in Folder(self.spark, self.path).names() if name.startswith("write=")))
 
     def _used(self) -> set[str]:
-        return {part["folder"] for part in self.parts.values() if part["folder"]}
+        return {folder for part in self.parts.values() for folder in part["folders"]}
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _partitions(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder(write).names() if "=" in name]
-
-    def _remove_if_empty(self, write: str) -> None:
-        if not self._partitions(write):
-            self._folder(write).remove_if_own()
+    def _partitions(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder(folder).names() if "=" in name]
 
 
-class KeyedTable:
-    """A table with one row per key, changed in numbered steps that write only the rows they touch.
-
-    Readers take each key's row from its newest step. The older steps are folded into one when ``max_steps``
-    have piled up, so no key is ever stored more often than that.
-    """
-
-    def __init__(self, table: Table, keys: Sequence[str], max_steps: int = 8) -> None:
-        self.table, self._keys, self._max_steps = table, list(keys), max_steps
-
-    @property
-    def steps(self) -> list[int]:
-        return sorted(map(int, self.table.parts))
-
-    def read(self, steps: Sequence[int] | None = None) -> DataFrame:
-        """The rows as all steps, or the given first ones, left them."""
-        rows = self.table.read(steps)
-        if len(self.table.parts) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_step"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1")
-        return rows.drop("_age", "_step")
-
-    def upsert(self, step: int, rows: DataFrame, **facts: Any) -> None:
-        """Insert or update rows, one per key. A step that is already stored changes nothing."""
-        if step <= max(self.steps, default=-1):
-            return
-        self.table.commit({**self.table.parts, **self._staged(step, rows)}, **facts)
-        if len(self.steps) >= self._max_steps:
-            older = self.steps[: self._max_steps // 2 + 1]
-            newer = {name: part for name, part in self.table.parts.items() if int(name) not in older}
-            self.table.commit({**self._staged(older[-1], self.read(older)), **newer})
-
-    def undo_from(self, step: int) -> None:
-        """Take back every step with this number or a greater one."""
-        if step <= max(self.steps, default=-1):
-            self.table.commit({name: part for name, part in self.table.parts.items() if int(name) < step})
-
-    def _staged(self, step: int, rows: DataFrame) -> dict[str, Part]:
-        return {str(step): self.table.stage(rows.withColumn("_step", F.lit(step).cast("bigint")))}
+def _with_parents(folders: set[str]) -> set[str]:
+    return folders | {str(parent) for folder in folders for parent in PurePosixPath(folder).parents[:-1]}

@@ -1,6 +1,7 @@
 """Jobs that keep stored tables up to date while rows or files arrive.
 
 Each ``start_*`` function takes streaming DataFrames and a store, and returns the running query. The
-checkpoint lives in the store with the tables. State lies in partitioned tables, of which a batch rewrites
-only the partitions it touches. No row is too late, and a batch that Spark repeats after a restart counts once.
+checkpoint lives in the store with the tables. State by key lies in Spark's state store, and waiting rows in
+partitioned tables, of which a batch opens only the parts it touches.
+No row is too late, and a batch that Spark repeats after a restart counts once.
 """

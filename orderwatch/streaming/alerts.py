@@ -1,26 +1,34 @@
-"""Alerts raised as soon as the rows behind them have arrived."""
+"""Alerts raised as soon as the rows behind them have arrived. A batch writes only what it raises or withdraws."""
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderwatch.operators.cleaning import clean_lines, complete_rows
-from orderwatch.operators.clocks import distinct_days
 from orderwatch.operators.confirmations import is_confirmed
 from orderwatch.operators.focus import is_waiting_for_goods
 from orderwatch.operators.partitioning import skew_join
-from orderwatch.operators.timeline import item_history
+from orderwatch.plans.touched import TouchedKeys, bucket_counts, in_buckets
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.store import Store
-from orderwatch.streaming.batches import for_each_batch, merge_batch
+from orderwatch.streaming.batches import append_batch, for_each_batch
 
+_MATERIAL = ["export_date", "material"]
 _LINE_COLUMNS = ("export_date", "item_index", "material", "requested_date", "confirmed_date", "confirmed_quantity")
-_STOCK_COLUMNS = ("export_date", "material", "total_stock")
+_STOCK_COLUMNS = (*_MATERIAL, "total_stock")
+_ALERT_COLUMNS = (*_LINE_COLUMNS, "total_stock")
+_SLIP_COLUMNS = (
+    "export_date",
+    "item_index",
+    "previous_export",
+    "previous_date",
+    "confirmed_date",
+    "slip_days",
+    "slip_number",
+)
 
 
 def availability_alerts(store: Store) -> DataFrame:
@@ -37,8 +45,10 @@ def start_availability_alerts(
 ) -> StreamingQuery:
     """Add to ``availability_alerts``, once, when an undelivered overdue line and stock for it have both arrived.
 
-    Either stream may be first, in any order and however late. The few lines that qualify, and stock above
-    zero, wait in a table by export, of which a batch opens only its own exports.
+    Either stream may be first, in any order and however late. The few lines that qualify, and stock above zero,
+    wait in a table by export and bucket of materials. A batch pairs only its own rows, with each other and with the
+    waiting ones, and appends the alerts that aren't stored yet. Spark's join of two streams would instead keep all
+    rows in its state for ever, and all those of a hot material in one task.
 
     Args:
         max_hours_apart: A line and a stock row received further apart than this raise nothing.
@@ -50,66 +60,70 @@ def start_availability_alerts(
     )
     is_close = F.abs(F.timestamp_diff("MICROSECOND", "line_time", "stock_time")) <= max_hours_apart * 3_600_000_000
 
+    def paired(with_lines: DataFrame, with_stock: DataFrame) -> DataFrame:
+        overdue = with_lines.select(*_LINE_COLUMNS, "line_time").dropna(subset="line_time")
+        levels = with_stock.select(*_STOCK_COLUMNS, "stock_time").dropna(subset="stock_time")
+        return skew_join(overdue, levels, _MATERIAL).filter(is_close).select(*_ALERT_COLUMNS)
+
     def update(batch: DataFrame, batch_no: int) -> None:
-        batch, arrived = computed_once(batch), store.by_export("alert_halves")
-        days = distinct_days(batch)
-        merge_batch(arrived, batch_no, batch, days, lambda rows: rows.distinct())
-        overdue = arrived.read(days).select(*_LINE_COLUMNS, "line_time").dropna(subset="line_time")
-        levels = arrived.read(days).select(*_STOCK_COLUMNS, "stock_time").dropna(subset="stock_time")
-        pairs = skew_join(overdue, levels, ["export_date", "material"]).filter(is_close)
-        alerts = pairs.select(*_LINE_COLUMNS, "total_stock").distinct()
-        store.by_export("availability_alerts").replace_partitions(alerts, days)
+        new = computed_once(batch.distinct())
+        arrived = store.by_export("alert_halves", schema=new.schema)
+        raised = store.by_export("availability_alerts", schema=new.select(*_ALERT_COLUMNS).schema)
+        materials = TouchedKeys(new.select(_MATERIAL))
+        old = materials.among(materials.buckets_of(arrived))
+        found = paired(new, new.unionByName(old)).union(paired(old, new)).distinct()
+        alerts = skew_join(found, materials.among(materials.buckets_of(raised)), _ALERT_COLUMNS, "left_anti")
+
+        counts = bucket_counts(new.select("export_date"), store.rows_per_bucket)
+        for table, rows in ((raised, alerts), (arrived, new)):
+            append_batch(table, batch_no, in_buckets(rows, "material", counts))
 
     return for_each_batch(halves, update, store, "availability_alerts", every)
 
 
-def slip_alerts(store: Store) -> DataFrame:
+def slip_alert_log(store: Store) -> DataFrame:
+    """Every alert as it was written, with its ``batch_no``. It comes again as ``withdrawn`` if late lines undo it."""
     return store.by_export("slip_alerts").read()
 
 
+def slip_alerts(store: Store) -> DataFrame:
+    """The alerts that stand."""
+    latest = slip_alert_log(store).groupBy(*_SLIP_COLUMNS).agg(F.max_by("withdrawn", "batch_no").alias("withdrawn"))
+    return latest.filter("NOT withdrawn").drop("withdrawn")
+
+
 def start_slip_alerts(
     lines: DataFrame, store: Store, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Add to ``slip_alerts`` whenever an item's promised completion date moves later.
 
-    Every export's promises are kept, so an item is remembered however many exports lack it. A batch only
-    reads the earlier ones. Late lines correct the alerts of their export and of those after it.
+    Spark's state store holds one value per item: the distinct dates promised in each of its exports, so its size
+    follows the calendar and not the lines. A batch gets back just its own items. An item is remembered however
+    many exports lack it, and late lines correct the alerts of their export and of those after it.
     """
 
-    def update(batch: DataFrame, _batch_no: int) -> None:
-        stored = store.by_export("item_promises")
-        promises = computed_once(_latest_promises(clean_lines(batch, rules).filter(is_confirmed())))
-        arrived = distinct_days(promises)
-        days = sorted({*arrived, *(day for day in stored.days if day >= min(arrived, default=date.max))})
-        if stored.exists:
-            promises = _latest_promises(promises.unionByName(stored.read(days)))
-            earlier = stored.read(set(stored.days) - set(days)).join(promises, "item_index", "left_semi")
-            last = earlier.groupBy("item_index").agg(*[F.max_by(name, "export_date") for name in promises.columns[1:]])
-            promises = promises.union(last)
-        moves = computed_once(_moves(promises).filter(F.col("export_date").isin(days)))
-        store.by_export("slip_alerts").replace_partitions(moves.filter("slip_days > 0"), days)
-        stored.replace_partitions(moves.select(promises.columns), days)
-
-    return for_each_batch(lines, update, store, "slip_alerts", every)
-
-
-def _latest_promises(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("item_index", "export_date").agg(
-        F.max("confirmed_date").alias("confirmed_date"), F.lit(0).alias("slip_number")
-    )
-
-
-def _moves(promises: DataFrame) -> DataFrame:
-    """Compare each promise with its item's one before, counting slips on from the remembered ``slip_number``."""
-    previous_date = F.lag("confirmed_date").over(item_history())
-    moves = promises.select(
-        "export_date",
-        "item_index",
-        F.lag("export_date").over(item_history()).alias("previous_export"),
-        previous_date.alias("previous_date"),
-        "confirmed_date",
-        F.datediff("confirmed_date", previous_date).alias("slip_days"),
-        "slip_number",
-    )
-    slips = F.sum(F.when(F.col("slip_days") > 0, 1).otherwise(F.col("slip_number"))).over(item_history())
-    return moves.withColumn("slip_number", slips.cast("int"))
+    def record(items: DataFrame, batch_no: int) -> None:
+        changes = _changed_slips(items).withColumn("batch_no", F.lit(batch_no))
+        append_batch(store.by_export("slip_alerts"), batch_no, changes)
+
+    # The time of a batch is the same throughout it and when it is repeated, so it tells new entries from stored ones.
+    confirmed = clean_lines(lines, rules).filter(is_confirmed()).withColumn("batch_time", F.current_timestamp())
+    promises = F.collect_set(F.struct("export_date", "confirmed_date", "batch_time")).alias("promises")
+    items = confirmed.groupBy("item_index").agg(promises).withColumn("now", F.current_timestamp())
+    return for_each_batch(items, record, store, "slip_alerts", every)
+
+
+def _changed_slips(items: DataFrame) -> DataFrame:
+    """The alerts that follow from the items' promises only with this batch's, or only without them."""
+    states = F.when(F.col("batch_time") == F.col("now"), F.lit([False])).otherwise(F.lit([False, True]))
+    entries = items.repartition("item_index").select("item_index", "now", F.inline("promises"))
+    promises = entries.withColumn("is_former", F.explode(states)).groupBy("item_index", "is_former", "export_date")
+    promises = promises.agg(F.max("confirmed_date").alias("confirmed_date"))
+
+    in_order = Window.partitionBy("item_index", "is_former").orderBy("export_date")
+    before = {"previous_export": "export_date", "previous_date": "confirmed_date"}
+    moves = promises.withColumns({name: F.lag(column).over(in_order) for name, column in before.items()})
+    slips = moves.withColumn("slip_days", F.datediff("confirmed_date", "previous_date")).filter("slip_days > 0")
+    alerts = slips.withColumn("slip_number", F.row_number().over(in_order)).groupBy(*_SLIP_COLUMNS)
+    alerts = alerts.agg(F.count("*").alias("states"), F.bool_or("is_former").alias("withdrawn"))
+    return alerts.filter("states = 1").drop("states")

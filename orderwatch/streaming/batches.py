@@ -11,15 +11,28 @@ from orderwatch.storage.store import Store
 from orderwatch.storage.tables import PartName, Table
 
 
+def checkpoint_of(store: Store, name: str) -> str:
+    return store.location(f"checkpoints/{name}")
+
+
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], store: Store, name: str, every: str | None
 ) -> StreamingQuery:
     """Look for new input ``every`` so often, such as '5 minutes'. Without that, handle what has arrived and stop."""
-    writer = stream.writeStream.option("checkpointLocation", store.location(f"checkpoints/{name}"))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_of(store, name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.outputMode("update").foreachBatch(apply).start()
 
 
+def append_batch(table: Table, batch_no: int, rows: DataFrame) -> None:
+    """Add a batch's rows as new files. A repeated batch adds nothing."""
+    if batch_no > table.facts.get("batch_no", -1):
+        table.append(rows, batch_no=batch_no)
+    else:
+        # Spark saves a batch's state only when the batch is read.
+        rows.write.format("noop").mode("append").save()
+
+
 def merge_batch(
     table: Table,
     batch_no: int,

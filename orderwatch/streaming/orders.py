@@ -7,7 +7,6 @@ when it was made.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +17,8 @@ from orderwatch.operators.cleaning import is_complete
 from orderwatch.operators.clocks import distinct_days
 from orderwatch.operators.items import REPORT_COLUMNS, is_reported, merge_rollups
 from orderwatch.plans.backlog import Backlog
-from orderwatch.plans.loading import quarantine_rows
-from orderwatch.plans.tracking import backfill
+from orderwatch.plans.late_lines import track_arrival
 from orderwatch.rules import DEFAULT_RULES, Rules
-from orderwatch.session import side_by_side
 from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.store import Store
 from orderwatch.storage.tables import Table
@@ -41,20 +38,12 @@ def start_tracking(
 ) -> StreamingQuery:
     """Match each arriving export against the store's history and add it.
 
-    A snapshot always comes from all the lines of its export, so arrived lines are kept. Late ones, or a late
-    export, redo the runs from that export on. The history knows its runs, so a repeated batch redoes none.
+    A snapshot always comes from all the lines of its export, so arrived lines are kept. Late ones have only their
+    own items matched again; see ``plans.late_lines``. The history knows its runs, so a repeated batch redoes none.
     """
 
     def track(batch: DataFrame, batch_no: int) -> None:
-        arrived, days = store.by_export("arrived_lines"), distinct_days(batch)
-        merge_batch(arrived, batch_no, batch, days)
-        outdated = [day for day in arrived.days if day >= min(days, default=date.max)]
-        backlog = _backlog_of(arrived.read(outdated), read_stock(), rules)
-        side_by_side(
-            store.spark,
-            lambda: backfill(backlog, watchlist, store.history()),
-            lambda: quarantine_rows(backlog, store, days),
-        )
+        track_arrival(Backlog(batch, read_stock(), rules), batch_no, watchlist, store)
 
     return for_each_batch(lines, track, store, "tracking", every)
 

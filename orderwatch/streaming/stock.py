@@ -1,42 +1,84 @@
-"""Each material's latest stock level, from stock rows that arrive late and repeated."""
+"""Each material's latest stock level, from stock rows that arrive late and repeated.
+
+The table of levels is Spark's state store, with one value per material. A batch looks up and updates only its own
+materials, however many are stored, and no row is too late.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
 from orderwatch.operators.cleaning import complete_rows
-from orderwatch.storage.scratch import computed_once
+from orderwatch.schemas import schema_of
+from orderwatch.storage.folders import Folder
+from orderwatch.storage.formats import no_rows
 from orderwatch.storage.store import Store
-from orderwatch.streaming.batches import for_each_batch, merge_batch
+from orderwatch.streaming.batches import append_batch, checkpoint_of, for_each_batch
 
-_BUCKETS = 16
+_LEVEL = schema_of(export_date=DateType(), total_stock=DoubleType(), stock_rows=LongType())
+_LEVELS = StructType([*schema_of(material=StringType()), *_LEVEL])
 
 
 def latest_stock(store: Store) -> DataFrame:
-    return store.table("latest_stock", by="bucket").read().drop("bucket")
+    """The levels as of the last finished batch. They can be read while the stream runs."""
+    checkpoint = checkpoint_of(store, "latest_stock")
+    if not any(map(str.isdigit, Folder(store.spark, f"{checkpoint}/commits").names())):
+        return no_rows(store.spark, _LEVELS)
+    return store.spark.read.format("statestore").load(checkpoint).select("key.material", "value.groupState.*")
+
+
+def stock_changes(store: Store) -> DataFrame:
+    """Every level that was ever the latest, with the ``batch_no`` that made it so, for readers that follow changes."""
+    return store.by_export("stock_changes").read()
 
 
 def start_latest_stock(stock: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``latest_stock``: per material its newest export, with the greatest level and the number of rows there.
 
-    The table is the only state, and a batch rewrites only the buckets of its own materials. Rows of the stored
-    export add to it, and those of an older one change nothing.
+    Rows of the stored export add to it, and those of an older one change nothing.
     """
 
-    def update(batch: DataFrame, batch_no: int) -> None:
-        added = {"stock_rows": F.lit(1), "bucket": F.pmod(F.hash("material"), _BUCKETS)}
-        levels = computed_once(_newest_levels(complete_rows(batch).withColumns(added)))
-        buckets = [bucket for (bucket,) in levels.select("bucket").distinct().collect()]
-        merge_batch(store.table("latest_stock", by="bucket"), batch_no, levels, buckets, _newest_levels)
+    def record(changed: DataFrame, batch_no: int) -> None:
+        append_batch(store.by_export("stock_changes"), batch_no, changed.withColumn("batch_no", F.lit(batch_no)))
+
+    rows = complete_rows(stock).select("material", "export_date", "total_stock")
+    materials = rows.mapInArrow(_combined, _LEVELS).groupBy("material")
+    changed = materials.applyInPandasWithState(_upsert, _LEVELS, _LEVEL, "update", GroupStateTimeout.NoTimeout)
+    return for_each_batch(changed, record, store, "latest_stock", every)
+
+
+def _combined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add rows up before the shuffle, so that a material with very many doesn't send them all to one task."""
+    for batch in batches:
+        exports = pa.table(batch).group_by(["material", "export_date"], use_threads=False)
+        totals = exports.aggregate([("total_stock", "max"), ("total_stock", "count")])
+        totals = totals.select(["material", "export_date", "total_stock_max", "total_stock_count"])
+        yield from totals.rename_columns(_LEVELS.names).to_batches()
+
 
-    return for_each_batch(stock, update, store, "latest_stock", every)
+def _upsert(material: tuple[str], arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """No built-in aggregate can count only the rows of the greatest date in a value of fixed size."""
+    latest = stored = state.getOption
+    for frame in arrived:
+        for _, day, level, rows in frame.to_numpy().tolist():
+            if latest is None or day > latest[0]:
+                latest = (day, level, rows)
+            elif day == latest[0]:
+                latest = (day, max(level, latest[1]), rows + latest[2])
+    if latest != stored:
+        state.update(latest)
+        yield pd.DataFrame([(*material, *latest)], columns=_LEVELS.names)
 
 
-def _newest_levels(rows: DataFrame) -> DataFrame:
-    levels = rows.groupBy("bucket", "material", "export_date").agg(
-        F.max("total_stock").alias("total_stock"), F.sum("stock_rows").alias("stock_rows")
-    )
-    age = F.row_number().over(Window.partitionBy("material").orderBy(F.desc("export_date")))
-    return levels.withColumn("age", age).filter("age = 1").drop("age")
+# Tasks receive this module's code with the job, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderwatch.operators.clocks import distinct_days
 from orderwatch.operators.partitioning import skew_join
+from orderwatch.plans.touched import TouchedKeys, bucket_counts
 from orderwatch.schemas import EXTRAS
 from orderwatch.session import side_by_side
 from orderwatch.sources.sheets import ORDER_SHEET, SheetLayout
 from orderwatch.sources.workbooks import load_sheet, newest_files
 from orderwatch.storage.scratch import Scratch, computed_once
 from orderwatch.storage.store import Store
-from orderwatch.streaming.batches import for_each_batch, merge_batch
-
-_BUCKETS_PER_DAY = 8
+from orderwatch.streaming.batches import append_batch, for_each_batch
 
 
 def branch_orders(store: Store) -> DataFrame:
     """The order lines of the file in use for each branch and day."""
-    return store.table("branch_orders", by="bucket").read().drop("bucket")
+    return store.by_export("branch_orders").read()
 
 
 def start_workbook_intake(
@@ -34,7 +30,6 @@ def start_workbook_intake(
     Files may come in any order. A newer one replaces its predecessor whole, for which only one bucket of that
     day's branches is rewritten. Rejected files go to quarantine and replace nothing.
     """
-    bucket = F.concat_ws("_", F.col("export_date").cast("string"), F.pmod(F.hash("branch_id"), _BUCKETS_PER_DAY))
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
         in_use, days = store.by_export("files_in_use"), distinct_days(batch)
@@ -42,18 +37,20 @@ def start_workbook_intake(
             orders = load_sheet(batch, scratch, layout)
             stored = in_use.read(days) if in_use.exists else newest_files(orders.files).limit(0)
             winners = computed_once(newest_files(orders.files.select(stored.columns).union(stored)))
-            new = winners.join(stored, "workbook_id", "left_anti")
-            buckets = [name for (name,) in new.select(bucket).distinct().collect()]
+            new = winners.join(stored.select("workbook_id"), "workbook_id", "left_anti")
+            lines = skew_join(orders.rows.drop(EXTRAS.name), new, ["workbook_id"], "left_semi")
 
-            def of(chosen: DataFrame, lines: DataFrame) -> DataFrame:
-                return skew_join(lines, chosen, ["workbook_id"], "left_semi")
+            def replace_exports() -> None:
+                table = store.by_export("branch_orders", schema=lines.schema)
+                exports = TouchedKeys(new.select("export_date", "branch_id"))
+                all_lines = orders.row_days.union(table.read(exports.days).select("export_date"))
+                exports.replace(table, lines, bucket_counts(all_lines, store.rows_per_bucket))
 
-            lines, table = of(new, orders.rows.drop(EXTRAS.name)), store.table("branch_orders", by="bucket")
             side_by_side(
                 store.spark,
-                lambda: merge_batch(table, batch_no, lines.withColumn("bucket", bucket), buckets, partial(of, winners)),
-                lambda: merge_batch(store.by_export("quarantine/intake_files"), batch_no, orders.rejected_files, days),
-                lambda: merge_batch(store.by_export("quarantine/intake_rows"), batch_no, orders.rejected_rows, days),
+                replace_exports,
+                lambda: append_batch(store.by_export("quarantine/intake_files"), batch_no, orders.rejected_files),
+                lambda: append_batch(store.by_export("quarantine/intake_rows"), batch_no, orders.rejected_rows),
             )
             in_use.replace_partitions(winners, days)
 

@@ -122,6 +122,15 @@ def index_files(store) -> set[Path]:
     return set(Path(store.path).rglob("_index/*.json"))
 
 
+def data_files(store) -> set[Path]:
+    return set(Path(store.path).rglob("part-*.parquet"))
+
+
+def rows_in(files, table: str) -> int:
+    """The number of rows in those of the files that belong to a table."""
+    return sum(pq.read_metadata(file).num_rows for file in files if table in file.parts)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

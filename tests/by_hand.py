@@ -141,6 +141,19 @@ def run(book: list[dict], history: dict[date, list[dict]], watchlist: set, weekd
     }
 
 
+def items_of(book: list[dict]) -> list[dict]:
+    items = []
+    for rows in grouped(book, "export_date", "item_index").values():
+        item = {name: max((row[name] for row in rows if row[name] is not None), default=None) for name in rows[0]}
+        items.append(item | {"not_confirmed": item["order_quantity"] - sum(row["confirmed_quantity"] for row in rows)})
+    return items
+
+
+def is_reported(item: dict) -> bool:
+    wanted_in, age = item["requested_date"] - item["export_date"], item["export_date"] - item["created_on"]
+    return item["not_confirmed"] > 0 and wanted_in.days <= 42 and age.days >= 14
+
+
 def written_by_runs(history: dict[date, list[dict]]) -> list[dict]:
     return [row for rows in history.values() for row in rows if "export_date" in row]
 
@@ -233,11 +246,14 @@ def sheets_of(content: bytes) -> dict[str, dict[tuple[int, int], tuple[str, bool
     sheets = {}
     for tab in elements("xl/workbook.xml", "sheet"):
         cells = sheets[tab.getAttribute("name")] = {}
-        for cell in elements("xl/" + targets[tab.getAttribute("r:id")], "c"):
-            letter, number = re.fullmatch(r"([A-Z])(\d+)", cell.getAttribute("r")).groups()
-            kind, value = cell.getAttribute("t"), text(cell, "v") + text(cell, "t")
-            if cell.getElementsByTagName("v") or kind == "inlineStr":
-                cells[int(number) - 1, ord(letter) - 65] = (strings[int(value)] if kind == "s" else value, bool(kind))
+        for row in elements("xl/" + targets[tab.getAttribute("r:id")], "row"):
+            for at, cell in enumerate(row.getElementsByTagName("c")):
+                # A cell without an address follows the one before.
+                address = re.fullmatch(r"([A-Z])(\d+)", cell.getAttribute("r") or chr(65 + at) + row.getAttribute("r"))
+                kind, value = cell.getAttribute("t"), text(cell, "v") + text(cell, "t")
+                if cell.getElementsByTagName("v") or kind == "inlineStr":
+                    place = int(address[2]) - 1, ord(address[1]) - 65
+                    cells[place] = (strings[int(value)] if kind == "s" else value, bool(kind))
     return sheets
 
 
@@ -278,6 +294,10 @@ def stock_rows(file: dict) -> list[dict] | None:
     return sheet_rows(file, "MBEW_A101", 1, ("material", "total_stock"))
 
 
+def is_accepted(file: dict) -> bool:
+    return None not in (order_rows(file), stock_rows(file))
+
+
 def newest(files) -> list[dict]:
     """The file received last per branch and day, in the order of those."""
     groups = sorted(grouped(files, "branch_id", "export_date").items())
@@ -289,17 +309,44 @@ def branch_review(files, watchlist: set, imported=(), with_extras=False) -> tupl
     histories, log = defaultdict(dict), []
     for (branch, snapshot), rows in grouped(imported, "branch_id", "snapshot_date").items():
         histories[branch][snapshot] = rows
-    for file in newest(file for file in files if None not in (order_rows(file), stock_rows(file))):
+    for file in newest(filter(is_accepted, files)):
         entry = run(book_of(order_rows(file, with_extras), stock_rows(file)), histories[file["branch_id"]], watchlist)
         log.append(entry | {name: file[name] for name in ("workbook_id", "branch_id", "export_date")})
     return log, [row | {"branch_id": branch} for branch, own in histories.items() for row in sum(own.values(), [])]
 
 
-def workbook_histories(files, pick=max) -> list[dict]:
-    """The rows of each branch's last accepted history workbook, or with ``min`` of its first."""
+def folder_review(files, history_workbooks, watchlist: set) -> tuple[list[dict], list[dict]]:
+    """The run log, and the rows of all branches' two files, after a run for every accepted file as it arrived."""
+    histories, reports, log = defaultdict(dict), {}, []
+    for file in history_files(history_workbooks):
+        for row in (row for rows in _history_sheets(file).values() for row in rows):
+            cells = sheets_of(file["content"])[row["sheet_name"]]
+            focus, *_ = cells.get((row["row_no"], leftmost(header_names(cells, 0)).get("focus")), [""])
+            histories[file["branch_id"]].setdefault(row["snapshot_date"], []).append(row | {"focus": focus})
+    for file in sorted(filter(is_accepted, files), key=lambda file: (file["received_at"], file["workbook_id"])):
+        book = book_of(order_rows(file, with_extras=True), stock_rows(file))
+        entry = run(book, histories[file["branch_id"]], watchlist)
+        log.append(entry | {name: file[name] for name in ("workbook_id", "export_date")})
+        reports[file["branch_id"]] = list(filter(is_reported, items_of(book)))
+
+    columns = ("snapshot_date", "item_index", "confirmed_date", "not_confirmed", "focus", "trail")
+    sheets = {branch: sum(snapshots.values(), []) for branch, snapshots in histories.items()}
+    return log, [
+        {"branch_id": branch, "file_name": file_name} | {name: row.get(name) for name in columns}
+        for file_name, folders in {"Delivery_confirmations.xlsx": sheets, "Not_confirmed_orders.xlsx": reports}.items()
+        for branch, rows in folders.items()
+        for row in rows
+    ]
+
+
+def history_files(files, pick=max) -> list[dict]:
+    """Each branch's last accepted history workbook, or with ``min`` its first."""
     accepted = grouped([file for file in files if _history_sheets(file)], "branch_id").values()
-    chosen = [pick(own, key=lambda file: (file["received_at"], file["history_id"])) for own in accepted]
-    return [row for file in chosen for rows in _history_sheets(file).values() for row in rows]
+    return [pick(own, key=lambda file: (file["received_at"], file["history_id"])) for own in accepted]
+
+
+def workbook_histories(files, pick=max) -> list[dict]:
+    return [row for file in history_files(files, pick) for rows in _history_sheets(file).values() for row in rows]
 
 
 def _history_sheets(file: dict) -> dict[str, list[dict]]:

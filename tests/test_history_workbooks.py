@@ -8,6 +8,7 @@ from pathlib import Path
 from orderwatch.cli import main
 from orderwatch.plans.branch_histories import ImportedHistories
 from orderwatch.plans.branch_review import BranchReview
+from orderwatch.plans.wide_sheets import read_new_sheets
 from orderwatch.sources.history_workbooks import read_history_workbooks
 from orderwatch.sources.workbooks import read_all_sheets
 from tests import by_hand
@@ -147,3 +148,18 @@ def test_a_branch_gets_its_workbook_back_with_its_own_sheets_and_the_new_ones(sp
 
     stored, read_back = BranchReview(store).stored_trails(), read_history_workbooks(spark, written).rows
     assert values(read_back, "snapshot_date", "trail") == values(stored, "snapshot_date", "trail")
+
+
+def test_a_snapshot_beyond_a_sheets_capacity_continues_and_is_imported_as_one(spark, store):
+    review, label = BranchReview(store), "Confirmation_2023.08.18"
+    copies = {"Old": sheet(RETYPED), "Old_2": sheet(TOKEN), f"{label}_2": [["a note"]]}
+    review.imported.take_in(frame(spark, "history_workbooks", [history_file(1, copies)]))
+    export = workbook_file(1, export_sheets([line(f"{number}_10") for number in range(5)]))
+    review.review(frame(spark, "export_workbooks", [export]), nobody(spark))
+    folder = review.write_workbooks(sheet_capacity=2)
+
+    new_rows = read_new_sheets(spark, folder, review.run_snapshots())
+    assert values(new_rows, "sheet_name") == [label, label, f"{label}_2", f"{label}_2", f"{label}_3"]
+    read_back = dicts(read_history_workbooks(spark, folder, sheet_capacity=2).rows)
+    assert values(read_back, "item_index", "trail") == values(review.stored_trails(), "item_index", "trail")
+    assert values(read_back, "row_no") == [1, 1, 2, 3, 4, 5]

@@ -31,9 +31,9 @@ def test_a_late_export_and_late_rows_give_the_table_of_a_fresh_build(spark, stor
     on_time = backlog.where((export != EXPORTS[8]) | (F.col("material") > "M3"))
     update(on_time.where(export != EXPORTS[2]), store, exports_per_merge=3)
     assert_same_rows(update(on_time, store, exports_per_merge=3), update(on_time, Store.temporary(spark)))
-    early_files = sorted(Path(store.path).rglob("part-*"), key=lambda file: file.stat().st_mtime)
     assert_same_rows(update(backlog, store), sql_rows(messy_dir, statement))
-    assert early_files[0].exists()
+    (only_write,) = Path(store.path).glob("*/write=*")
+    assert_same_rows(spark.read.parquet(str(only_write)), sql_rows(messy_dir, statement))
 
 
 def test_late_rows_are_refused_if_the_exports_after_them_are_not_given(spark, store):

@@ -9,11 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderwatch.cli import main
+from orderwatch.plans.touched import TouchedKeys
 from orderwatch.storage import folders
 from orderwatch.storage.formats import CSV, PARQUET
 from orderwatch.storage.scratch import Scratch, shared_folder
-from orderwatch.storage.tables import KeyedTable
-from tests.builders import FRIDAY, day, values
+from tests.builders import FRIDAY, data_files, day, values
 
 
 def numbers(spark, *wanted, on=FRIDAY):
@@ -88,18 +88,16 @@ def test_reading_a_missing_table_says_so(store):
         store.table("nothing").read()
 
 
-def test_keyed_rows_are_inserted_and_updated_across_folds_and_steps_are_undone(spark, store):
-    steps = [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"a": None}, {"c": None, "d": 4}, {"a": 5}]
-    states = [{}]
-    for step, changes in enumerate(steps):
-        table = KeyedTable(store.table("keyed"), ["key"], max_steps=3)
-        rows = spark.createDataFrame(list(changes.items()), "key string, value int")
-        table.upsert(step, rows)
-        table.upsert(step, rows.withColumn("value", F.lit(99)))
-        states.append(states[-1] | changes)
-        assert dict(values(table.read(), "key", "value")) == states[-1] and len(table.steps) < 3
-    table.undo_from(4)
-    assert dict(values(table.read(), "key", "value")) == states[-2]
+def test_keys_are_replaced_in_their_own_buckets_while_a_day_grows_and_shrinks(spark, store):
+    expected, all_keys = {}, list(range(200))
+    for step, (count, keys) in enumerate([(1, all_keys), (4, [1]), (16, [2, 3]), (2, [2, 300]), (8, [3, 300, 301])]):
+        pairs = spark.createDataFrame([(FRIDAY, key) for key in keys], "export_date date, key long")
+        rows, before = pairs.filter("key != 3").withColumn("step", F.lit(step)), data_files(store)
+        TouchedKeys(pairs).replace(store.by_export("keyed"), rows, {FRIDAY: count})
+        expected |= {key: step for key in keys if key != 3}
+        assert values(store.by_export("keyed").read(), "key", "step") == sorted(expected.items())
+        assert step < 2 or before & data_files(store)
+    assert store.by_export("keyed").read().columns == rows.columns and list(store.unused_folders()) == []
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_block(spark):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import time
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -22,10 +24,12 @@ from tests.builders import (
     arrow_table,
     assert_same_rows,
     checks,
+    data_files,
     day,
     export_sheets,
     line,
     read_rows,
+    rows_in,
     sql_rows,
     stock_row,
     stopped_at,
@@ -182,15 +186,83 @@ def test_a_batch_of_one_export_rewrites_nothing_of_another(spark, job, tmp_path)
 
 
 def test_slip_alerts(replay, messy_dir):
-    store = replay(alerts.start_slip_alerts, as_received(messy_dir), stop_at="item_promises")
+    store = replay(alerts.start_slip_alerts, as_received(messy_dir), stop_at="slip_alerts")
     assert_same_rows(alerts.slip_alerts(store), sql_rows(messy_dir, "slip_alerts"))
 
 
 def test_latest_stock(replay, messy_dir):
-    store = replay(stock.start_latest_stock, in_any_order(messy_dir, "stock"), stop_at="latest_stock")
+    store = replay(stock.start_latest_stock, in_any_order(messy_dir, "stock"), stop_at="stock_changes")
     assert_same_rows(stock.latest_stock(store), sql_rows(messy_dir, "latest_stock"))
 
 
+@pytest.fixture
+def deliver(spark, store, tmp_path):
+    """Start a job anew for more rows. Returns the data files that it wrote, and its state's updated and total rows."""
+
+    def run(start, **tables):
+        for name, rows in tables.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows), tmp_path / name / f"{len(os.listdir(tmp_path / name))}.parquet")
+        before = data_files(store)
+        query = start(*[stream_table(spark, str(tmp_path / name), TABLES[name]) for name in tables], store=store)
+        query.awaitTermination()
+        assert before <= data_files(store)
+        states = query.recentProgress[0].stateOperators
+        return data_files(store) - before, [(state.numRowsUpdated, state.numRowsTotal) for state in states]
+
+    return run
+
+
+def test_a_batch_of_stock_updates_only_its_own_materials(store, deliver):
+    assert stock.latest_stock(store).collect() == []
+    hot = [stock_row("M0", float(number)) for number in range(25_000)]
+    assert deliver(stock.start_latest_stock, stock=hot + [stock_row(f"M{n}") for n in range(500)])[1] == [(500, 500)]
+    late = [stock_row("M1", 9.0), stock_row("M2", 1.0, day("08.25")), stock_row("M3", 99.0, day("01.06"))]
+    files, state = deliver(stock.start_latest_stock, stock=late)
+    assert state == [(2, 500)] and rows_in(files, "stock_changes") == 2
+    levels = stock.latest_stock(store).filter("material IN ('M0', 'M1', 'M2', 'M3')")
+    assert values(levels, "material", "total_stock", "stock_rows") == [
+        ("M0", 24_999.0, 25_001),
+        ("M1", 9.0, 2),
+        ("M2", 1.0, 1),
+        ("M3", 5.0, 1),
+    ]
+    assert values(stock.stock_changes(store).filter("batch_no = 1"), "material") == ["M1", "M2"]
+
+
+def test_a_batch_of_lines_updates_only_its_own_items_and_writes_only_what_changes(store, deliver):
+    def promised(week, day_of_month, items):
+        return [line(f"{item}_10", week, confirmed_date=f"2023.09.{day_of_month}") for item in items]
+
+    first = promised(day("08.04"), 10, range(300)) + promised(FRIDAY, 20, range(300))
+    assert deliver(alerts.start_slip_alerts, order_lines=first)[1] == [(300, 300)]
+    late = promised(day("08.11"), 25, [1]) + promised(FRIDAY, 20, [2]) + promised(day("08.25"), 21, [3])
+    files, state = deliver(alerts.start_slip_alerts, order_lines=late)
+    assert state == [(3, 300)] and rows_in(files, "slip_alerts") == 3
+    written = alerts.slip_alert_log(store).filter("batch_no = 1")
+    assert values(written, "item_index", "slip_days", "slip_number", "withdrawn") == [
+        ("1_10", 10, 1, True),
+        ("1_10", 15, 1, False),
+        ("3_10", 1, 2, False),
+    ]
+    assert alerts.slip_alerts(store).count() == 301
+
+
+def test_a_batch_of_lines_and_stock_writes_only_new_alerts(store, deliver):
+    def overdue(item, material, **others):
+        return line(f"{item}_10", material=f"M{material}", requested_date="2023.08.01", **others)
+
+    def start(lines, levels, store):
+        return alerts.start_availability_alerts(lines, levels, replace(store, rows_per_bucket=50))
+
+    lines = [overdue(number, number % 50) for number in range(200)]
+    deliver(start, order_lines=lines, stock=[stock_row(f"M{number}") for number in range(1, 50)])
+    sent_again = overdue(1, 1, received_at=lines[1]["received_at"] + timedelta(1))
+    files, _ = deliver(start, order_lines=[sent_again, overdue(900, 2)], stock=[stock_row("M0"), stock_row("M3")])
+    assert rows_in(files, "availability_alerts") == 1 + 4 and rows_in(files, "alert_halves") == 4
+    assert alerts.availability_alerts(store).count() == 201
+
+
 def lines_of_newest_files(data_dir):
     accepted = [file for file in read_rows(data_dir, "export_workbooks") if by_hand.order_rows(file) is not None]
     return [by_hand.with_dates(row) for file in by_hand.newest(accepted) for row in by_hand.order_rows(file)]

@@ -18,7 +18,8 @@ from orderwatch.plans.backlog import Backlog
 from orderwatch.sources.sheets import ORDER_SHEET, STOCK_SHEET
 from orderwatch.sources.workbooks import read_all_sheets, read_workbook_folder
 from orderwatch.sources.xlsx import unpack_sheets
-from orderwatch.storage.spreadsheets import WorkbookShelf, _write_workbook
+from orderwatch.storage.spreadsheets import WorkbookShelf
+from orderwatch.storage.workbook_sink import write_workbook
 from tests import by_hand
 from tests.builders import (
     FRIDAY,
@@ -160,7 +161,7 @@ def test_long_reports_continue_on_further_sheets_and_a_rerun_leaves_no_stale_fil
     assert_is_the_report(dicts(reports.read_controller_workbooks(spark, shelf.current(), sheet_capacity=2)), messy_dir)
 
     one_file = reported.filter("mrp_controller = 'k1' AND export_date = '2024-02-02'")
-    own_file = tmp_path / "hand outs" / "edition-notes.txt"
+    own_file = tmp_path / "hand outs" / "notes.txt"
     own_file.write_text("mine")
     reports.write_controller_workbooks(one_file, shelf, sheet_capacity=2)
     (file,) = tmp_path.rglob("*.xlsx")
@@ -181,16 +182,9 @@ def test_any_text_survives_a_spreadsheet(spark, store, texts):
     assert found == [(row_no, [text], ["s"]) for row_no, text in enumerate(["text", *texts])]
 
 
-def test_editions_of_an_earlier_run_are_listed_and_never_deleted(spark, store):
-    earlier = Path(store.location("shelf"), "edition-000007")
-    earlier.mkdir(parents=True)
-    store.shelf("shelf").replace(spark.range(1), ["id"], F.lit("ids.xlsx"), ["id"])
-    assert earlier.exists() and list(store.unused_folders()) == [str(earlier)]
-
-
 def test_a_sheet_may_exceed_the_size_of_a_plain_zip_entry(spark, tmp_path):
     with patch.object(zipfile, "ZIP64_LIMIT", 1000), open(tmp_path / "large.xlsx", "wb") as stream:
-        _write_workbook(stream, iter([("Sheet1", enumerate(["<c><v>7</v></c>"] * 500))]))
+        write_workbook(stream, iter([("Sheet1", enumerate(["<c><v>7</v></c>"] * 500))]))
     assert values(read_all_sheets(spark, str(tmp_path)), "cells") == [["7"]] * 500
 
 
