@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwatch.analytics import deliveries, lifecycle, promises, quality, shortfall, sketches, supply
+from orderwatch.analytics.history_audit import edit_findings
+from orderwatch.analytics.transfers import plan_transfers
 from orderwatch.operators.cleaning import clean_lines, rejected_lines
 from orderwatch.operators.clocks import Calendar
 from orderwatch.plans.backlog import Backlog
+from orderwatch.plans.branch_histories import ImportedHistories
 from orderwatch.sources.parquet import DataFolder
 from orderwatch.storage.store import Store
 
@@ -219,6 +222,18 @@ def stock_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.restocked_materials(backlog.items, backlog.levels, backlog.calendar)
 
 
+def branch_stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock that branches can spare, shared out to the branches whose reported items lack it."""
+    return plan_transfers(DataFolder(spark, data_dir).read("export_workbooks"), Store.temporary(spark))
+
+
+def history_edit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of branches' history workbooks whose promise or past was erased or retyped."""
+    histories = ImportedHistories(Store.temporary(spark))
+    histories.take_in(DataFolder(spark, data_dir).read("history_workbooks"))
+    return edit_findings(histories.read())
+
+
 def complete_order_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Due orders, marking a set that can all ship complete from stock and that no further order fits into."""
     backlog = Backlog.read(spark, data_dir)

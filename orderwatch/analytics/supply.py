@@ -5,6 +5,8 @@ One material can hold much of the demand, so queues per material use blockwise r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,26 +79,29 @@ def share_out_stock(promises: DataFrame, tagged: DataFrame, levels: DataFrame) -
 
 
 def release_offers(current: DataFrame, reported: DataFrame) -> DataFrame:
-    """Offer uncollected goods, the oldest first, to reported items of the same material, the earliest first.
-
-    Both sides number their units, and equal numbers go together. Wherever a giver's or taker's range
-    starts, the latest range of each side is the pair that meets there, so no other pairs are formed.
-    """
+    """Offer uncollected goods, the oldest first, to reported items of the same material, the earliest first."""
     wants = [F.col("requested_date").alias("day"), F.col("not_confirmed").alias("units")]
     takers = computed_once(reported.select(*_MATERIAL, "item_index", *wants))
     uncollected = _per_item(current.filter("forgotten AND confirmed_quantity > 0"), "confirmed_date")
     givers = uncollected.join(takers, ["export_date", "item_index"], "left_anti")
     lots = takers.withColumn("gives", F.lit(False)).unionByName(givers.withColumn("gives", F.lit(True)))
+    return meet_in_turn(lots, "item_index", ["day", "item_index"])
 
-    ranges = running(lots, [*_MATERIAL, "gives"], ["day", "item_index"], sums={"end": F.col("units")})
+
+def meet_in_turn(lots: DataFrame, party: str, order: Sequence[str | Column]) -> DataFrame:
+    """Per export and material, the ``units`` that go from each party that ``gives`` to each other, both in ``order``.
+
+    Both sides number their units, and equal numbers go together. Wherever a giver's or taker's range
+    starts, the latest range of each side is the pair that meets there, so no other pairs are formed.
+    """
+    ranges = running(lots, [*_MATERIAL, "gives"], order, sums={"end": F.col("units")})
     ranges = ranges.withColumn("start", F.col("end") - F.col("units"))
-    span, gives = F.struct("start", "end", "item_index"), F.col("gives")
+    span, gives = F.struct("start", "end", party), F.col("gives")
     latest = {"giver": F.when(gives, span), "taker": F.when(~gives, span)}
     met = running(ranges, _MATERIAL, ["start", "gives"], peaks=latest)
     offers = met.dropna(subset=["giver", "taker"]).select(
         *_MATERIAL,
-        F.col("giver.item_index").alias("giver_item_index"),
-        F.col("taker.item_index").alias("taker_item_index"),
+        *[F.col(side)[party].alias(f"{side}_{party}") for side in ("giver", "taker")],
         (F.least("giver.end", "taker.end") - F.col("start")).alias("units"),
     )
     return offers.filter("units > 0")
