@@ -87,7 +87,7 @@ def _by_size(
     usual_tasks, pairs = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(ordinary_pairs or 0)
     tasks = max(min(usual_tasks, 1 + pairs // _LEAST_PAIRS_PER_TASK), pairs // _MOST_PAIRS_PER_TASK)
     # With a power of two, each task's pairs fall into as few buckets of a stored snapshot as possible.
-    tasks = buckets if tasks <= 2 * buckets else power_of_two(tasks)
+    tasks = buckets if buckets > 1 and tasks <= 2 * buckets else power_of_two(tasks)
     if not any_crowded:
         return [ByComparison(lines, previous, item, carried, tasks)]
 

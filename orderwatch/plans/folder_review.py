@@ -93,7 +93,7 @@ class FolderReview:
         """
         if exports is None:
             exports = self._all_files().filter(~self._is_result())
-        new, rejected = exports.select(_RUN), self._store.by_export("quarantine/files", schema=_LOG)
+        new, rejected = exports.select(_RUN), self._store.by_export("quarantine/files", schema=StructType(_FILE))
         new = broadcast_if_small(new.subtract(self.run_log().select(_RUN).union(rejected.read().select(_RUN))))
         if not new.isEmpty():
             with Scratch(self._spark) as scratch:

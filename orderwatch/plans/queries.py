@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from orderwatch.functions.cells import named
 from orderwatch.operators import wide_history
 from orderwatch.operators.book import BOOK_COLUMNS
+from orderwatch.operators.clocks import per_export
 from orderwatch.operators.confirmations import first_forgotten, partly_delivered
 from orderwatch.operators.focus import watchlist_of
 from orderwatch.plans import item_tables, loading, reports, restatement, review, tracking, wide_sheets
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.branch_histories import ImportedHistories
 from orderwatch.plans.branch_review import BranchReview
+from orderwatch.plans.late_lines import track_arrival
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.schemas import CHANGE_REPORT
 from orderwatch.session import side_by_side
 from orderwatch.sources.history_workbooks import read_history_workbooks
 from orderwatch.sources.parquet import DataFolder
 from orderwatch.sources.sheets import ORDER_SHEET, STOCK_SHEET
+from orderwatch.sources.workbooks import BRANCH_EXPORT
 from orderwatch.storage.history import History
 from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.store import Store
@@ -52,6 +55,17 @@ def branch_workbook_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return BranchReview(Store.temporary(spark)).review(folder.read("export_workbooks"), folder.read("watchlist"))
 
 
+def resent_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that change when branches send an export again after its first file was reviewed."""
+    folder, branches = DataFolder(spark, data_dir), BranchReview(Store.temporary(spark, keep_replaced=True))
+    files, states = folder.read("export_workbooks"), []
+    first = files.groupBy(*BRANCH_EXPORT).agg(F.min(F.struct("received_at", "workbook_id")).alias("file"))
+    for arrived in (files.join(first.select("file.workbook_id"), "workbook_id", "left_semi"), files):
+        branches.review(arrived, folder.read("watchlist"))
+        states.append(branches.histories().select("branch_id", "snapshot_date", "item_index", "focus", "trail"))
+    return restatement.count_changes(*states)
+
+
 def history_workbook_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's promise history, from the last good spreadsheet in which it was kept."""
     histories = ImportedHistories(Store.temporary(spark))
@@ -247,6 +261,19 @@ def late_export_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.changed_findings(history, as_arrived)
 
 
+def late_line_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots after tracking each export on the day it arrived, and mending the items of its late lines."""
+    folder, store, backlog = DataFolder(spark, data_dir), Store.temporary(spark), Backlog.read(spark, data_dir)
+    loading.import_history(folder.read("history_sheets"), store)
+    received = F.to_date("received_at")
+    first_days = dict(backlog.raw_lines.groupBy("export_date").agg(F.min(received)).collect())
+    is_late = received > per_export(first_days, "date")
+    for number, arrived in enumerate([~is_late, is_late]):
+        arrival = Backlog(backlog.raw_lines.filter(arrived), backlog.raw_stock)
+        track_arrival(arrival, number, folder.read("watchlist"), store)
+    return store.history().read_runs().select(CHANGE_REPORT.names)
+
+
 def item_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item ever seen, kept by merging each export into a stored table."""
     return item_tables.update_item_states(Backlog.read(spark, data_dir), Store.temporary(spark))

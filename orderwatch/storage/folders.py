@@ -53,18 +53,11 @@ class Folder:
         _OWN_PATHS.update(f"{self.path}/{name}" for name in names)
 
     def remove_if_own(self) -> None:
-        """Remove the folder if this run made it. Whatever an earlier run or anyone else made stays."""
+        """Remove the folder, or file, if this run made it. Whatever an earlier run or anyone else made stays."""
         if self.path in _OWN_PATHS:
             _OWN_PATHS.discard(self.path)
             self._files.delete(self._root, True)
 
-    def remove_own_except(self, names: Iterable[str]) -> None:
-        """Remove what this run has made in the folder, apart from these."""
-        kept = {f"{self.path}/{name}" for name in names}
-        for path in [own for own in _OWN_PATHS - kept if own.startswith(f"{self.path}/")]:
-            _OWN_PATHS.discard(path)
-            self._files.delete(self._to_path(path), False)
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._root, name))
         try:

@@ -88,7 +88,8 @@ class WorkbookShelf:
         self._write(ordered, "overwrite", **options)
         listing = self._listing()
         self._folder.mark_inside_as_own(listing["created"])
-        self._folder.remove_own_except(listing["files"])
+        for name in listing["stale"]:
+            Folder(self._spark, f"{self._folder.path}/{name}").remove_if_own()
 
     def _write(self, ordered: DataFrame, mode: str, **options: str | int) -> None:
         name = F.replace(_escaped(F.col("sheet_name")), F.lit('"'), F.lit("&quot;")).alias("sheet_name")

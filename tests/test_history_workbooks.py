@@ -9,7 +9,7 @@ from orderwatch.cli import main
 from orderwatch.plans.branch_histories import ImportedHistories
 from orderwatch.plans.branch_review import BranchReview
 from orderwatch.plans.wide_sheets import read_new_sheets
-from orderwatch.sources.history_workbooks import read_history_workbooks
+from orderwatch.sources.history_workbooks import describe_sheets, history_rows, read_history_workbooks
 from orderwatch.sources.workbooks import read_all_sheets
 from tests import by_hand
 from tests.builders import (
@@ -162,4 +162,6 @@ def test_a_snapshot_beyond_a_sheets_capacity_continues_and_is_imported_as_one(sp
     assert values(new_rows, "sheet_name") == [label, label, f"{label}_2", f"{label}_2", f"{label}_3"]
     read_back = dicts(read_history_workbooks(spark, folder, sheet_capacity=2).rows)
     assert values(read_back, "item_index", "trail") == values(review.stored_trails(), "item_index", "trail")
-    assert values(read_back, "row_no") == [1, 1, 2, 3, 4, 5]
+    cells = read_all_sheets(spark, folder).checkpoint()
+    numbered = history_rows(cells, describe_sheets(cells, ["path"], capacity=2), ["path"]).rows
+    assert values(numbered, "row_no") == [1, 1, 2, 3, 4, 5]

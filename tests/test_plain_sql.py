@@ -9,6 +9,7 @@ from orderwatch.plain_sql import STATEMENTS
 from tests.builders import assert_same_rows, sql_rows
 
 STATED_BY = {name: name for name in QUERIES if name in STATEMENTS} | {
+    "late_line_repair": "history_backfill",
     "stream_confirmation_tracking": "history_backfill",
     "stream_unconfirmed_report": "unconfirmed_orders_report",
     "stream_arrival_monitor": "arrival_counts",

@@ -182,6 +182,9 @@ def test_a_batch_of_one_export_rewrites_nothing_of_another(spark, job, tmp_path)
         main(["stream", job, "--data", str(tmp_path), "--output", str(tmp_path / "store")])
         return set((tmp_path / "store").rglob("part-*.parquet"))
 
+    if job == "slip-alerts":
+        # A first promise raises nothing, so the first export alone would leave no file.
+        deliver(0, day("08.04"))
     assert set() < deliver(1, day("08.11")) < deliver(2, FRIDAY)
 
 
