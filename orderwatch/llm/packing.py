@@ -7,6 +7,7 @@ Token ids are binary values of little-endian unsigned 32-bit numbers, which Spar
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
@@ -34,24 +35,30 @@ _FIRST_MARK_BYTE = 0xCC
 
 
 class TextEncoder:
-    """Tokenises with a file of the ``tokenizers`` library. Special tokens written in a text are ordinary text.
+    """Tokenises with a file of the ``tokenizers`` library.
 
+    As there, a special token written in a text gets its own id, unless ``special_tokens_as_text``.
     If the tokenizer drops white space, ignores case and parts letters from punctuation, each distinct word is
     tokenised only once, with the same result.
     """
 
-    def __init__(self, tokenizer_file: str | Path) -> None:
+    def __init__(self, tokenizer_file: str | Path, special_tokens_as_text: bool = False) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._cache = WordCache()
+        self._cache, self._special_tokens_as_text = WordCache(), special_tokens_as_text
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._special_tokens_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _added_tokens(self) -> str:
+        """A pattern for the tokens that are looked for in the text as it is written."""
+        return "|".join(re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the texts' bounds."""
         if np.array_equal(self._ids(_PROBE), self._encode_by_word(pa.array([_PROBE]))[0]):
@@ -60,7 +67,12 @@ class TextEncoder:
         return np.concatenate(ids), bounds_of(list(map(len, ids)))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(_with_fewer_word_forms(texts))
+        def has_added_token(version: pa.Array) -> bool:
+            return bool(self._added_tokens) and pc.any(pc.match_substring_regex(version, self._added_tokens)).as_py()
+
+        # Changing a word's form must neither make such a token nor break one.
+        plainer = _with_fewer_word_forms(texts)
+        words = pc.ascii_split_whitespace(texts if has_added_token(texts) or has_added_token(plainer) else plainer)
         ids, word_bounds = self._cache.encode(words.flatten().cast(pa.binary()), self._encode_words)
         return ids, word_bounds[words.offsets.to_numpy()]
 

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 
 def library_pieces(rows, capacity, name="word_bpe_49k.json"):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
-    tokenizer.encode_special_tokens = True
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for piece, start in enumerate(range(0, len(ids), capacity)):
@@ -66,6 +66,18 @@ def test_odd_rows_are_cut_like_the_librarys_ids_and_assembled_again(spark, name)
     assert sorted(assemble_sequences(packed).collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    "text", ["hello <|endoftext|> world", "<|startoftext|>Hi,<|endoftext|>.", "<|ENDOFTEXT|>", "<|endoftext| >"]
+)
+@pytest.mark.parametrize("as_text", [False, True])
+def test_special_tokens_in_a_text_get_the_librarys_ids(text, as_text):
+    file = tokenizer_file("word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(str(file)), TextEncoder(file)
+    if as_text:
+        tokenizer.encode_special_tokens, encoder = True, TextEncoder(file, special_tokens_as_text=True)
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_the_sample_corpus_is_packed_with_little_waste(spark, medium_dir):
     packed = queries.packed_sequences(spark, medium_dir).collect()
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in library_pieces(stored(medium_dir).items(), 4096)]
