@@ -20,8 +20,10 @@ from orderwatch.sources.xlsx import ALL_SHEETS
 from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.store import Store
 
+_CELLS = "unpacked_histories"
 _FILE = ("history_id", "branch_id", "received_at", "file_name", "digest")
 _SHEET = (*_FILE, "sheet_no", "sheet_name", "snapshot_date", "status")
+_SNAPSHOT = ["snapshot_date", "branch_id"]
 # The cells in which a sheet row repeats the fields of its promise. They are kept for audits only.
 _PROMISE_CELLS = ("confirmed_date", "confirmed_quantity", "order_qty")
 _ROWS = StructType([*CHANGE_REPORT, HISTORY_WORKBOOKS["branch_id"], StructField("digest", LongType())])
@@ -36,7 +38,7 @@ class ImportedHistories:
     def __init__(self, store: Store) -> None:
         self._store = store
         self.table = store.table("imported_history", by="snapshot_date", schema=_ROWS)
-        self._sheets, self._cells = store.table("imported_sheets"), store.table("unpacked_histories")
+        self._sheets = store.table("imported_sheets")
 
     @property
     def exist(self) -> bool:
@@ -47,8 +49,8 @@ class ImportedHistories:
 
     def original_sheets(self) -> DataFrame:
         """The unpacked rows of every sheet of the files in use, with the sheet's ``snapshot_date`` and ``status``."""
-        sheet = ["digest", "sheet_no"]
-        return skew_join(self._cells.read(), self._sheets.read().select(*sheet, "snapshot_date", "status"), sheet)
+        sheet, cells = ["digest", "sheet_no"], self._store.table(_CELLS).read()
+        return skew_join(cells, self._sheets.read().select(*sheet, "snapshot_date", "status"), sheet)
 
     def first_accepted(self, files: DataFrame) -> DataFrame:
         """Of each branch, the accepted file that came first."""
@@ -78,21 +80,21 @@ class ImportedHistories:
         changed = computed_once(differing(used, self.read(), ["branch_id"], "digest"))
         new_sheets = used.join(changed, "branch_id", "left_semi")
         new = history_rows(cells, new_sheets, ["history_id", "branch_id", "digest"], also=_PROMISE_CELLS)
-        dates = used.select("branch_id", "snapshot_date").union(self.read().select("branch_id", "snapshot_date"))
-        dates = dates.dropna().distinct().join(changed, "branch_id", "left_semi")
-
-        def replace_rows() -> None:
-            touched = TouchedKeys(dates.select("snapshot_date", "branch_id"))
-            all_rows = new.rows.select("snapshot_date").union(self.table.read(touched.days).select("snapshot_date"))
-            touched.replace(self.table, new.rows, bucket_counts(all_rows, self._store.rows_per_bucket))
-
-        rejects = history_rows(cells, used, ["history_id", "branch_id"]).rejects
-        side_by_side(
+        rejects = self._store.table("quarantine/history_rows", by="snapshot_date", schema=new.rejects.schema)
+        dates = used.select(_SNAPSHOT).union(self.read().select(_SNAPSHOT)).dropna().distinct()
+        outdated = rejects.read().join(used, ["branch_id", "digest"], "left_anti").select(_SNAPSHOT)
+        touched = TouchedKeys(outdated.unionByName(dates.join(changed, "branch_id", "left_semi")))
+        all_rows = new.rows.select("snapshot_date").union(self.table.read(touched.days).select("snapshot_date"))
+        counts = bucket_counts(all_rows, self._store.rows_per_bucket)
+
+        staged, *_ = side_by_side(
             self._store.spark,
-            replace_rows,
+            lambda: touched.stage(self.table, new.rows, counts),
+            lambda: touched.replace(rejects, new.rejects, counts),
             lambda: self._store.table("quarantine/history_files").overwrite(verdicts.dropna(subset="reason")),
-            lambda: self._store.table("quarantine/history_rows").overwrite(rejects),
         )
+        # The rows tell which branches are done, so they come last.
+        self.table.commit(self.table.parts | staged)
         self._sheets.overwrite(used.select(*_SHEET), inputs=inputs)
 
     def _accepted(self, files: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
@@ -100,7 +102,7 @@ class ImportedHistories:
         return files.join(computed_once(_one_per_branch(verdicts, pick)), "history_id", "left_semi")
 
     def _unpacked(self, files: DataFrame) -> UnpackedFiles:
-        return UnpackedFiles(files, ALL_SHEETS, self._cells)
+        return UnpackedFiles(files, ALL_SHEETS, self._store, _CELLS)
 
 
 def _one_per_branch(verdicts: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:

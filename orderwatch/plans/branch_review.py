@@ -117,7 +117,7 @@ class BranchReview:
         only a changed branch, from its first changed day, and unpacks only files that it hasn't seen.
         """
         sheet_names = [layout.sheet_name for layout in self._layouts]
-        unpacked = UnpackedFiles(files, sheet_names, self._store.table("unpacked_exports"))
+        unpacked = UnpackedFiles(files, sheet_names, self._store, "unpacked_exports")
         if self._done.exists:
             outdated = self._outdate(unpacked.listed, watchlist)
             if not outdated.exports.days and self._log.exists:

@@ -120,6 +120,8 @@ class _Arrival:
         items = TouchedKeys(late.filter(is_current()).select(onwards, "item_index"))
         with Scratch(self._store.spark) as scratch:
             current = scratch.keep(self._current_lines(items, clocks), "export_date")
+            # An item that a later export no longer holds has no rows there to replace.
+            items = TouchedKeys(current.select("export_date", "item_index"))
             for place, day in enumerate(days):
                 if day in runs and not self._mend(runs[day], inputs[day][-1], items, current):
                     return days[:place]

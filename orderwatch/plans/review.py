@@ -109,7 +109,7 @@ def review_workbooks(
         layouts: The names and header rows of the order and the stock sheet.
     """
     store, sheet_names = Store(spark, output), [layout.sheet_name for layout in layouts]
-    unpacked = UnpackedFiles(read_workbook_folder(spark, workbooks), sheet_names, store.table("unpacked_exports"))
+    unpacked = UnpackedFiles(read_workbook_folder(spark, workbooks), sheet_names, store, "unpacked_exports")
     if unpacked.listed.select("branch_id").distinct().count() > 1:
         raise ValueError(f"{workbooks} holds the files of several branches, which need the branch review")
     sheets = history_workbook and read_history_workbooks(spark, history_workbook)

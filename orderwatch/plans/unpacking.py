@@ -2,35 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.operators.digests import row_digest
+from orderwatch.operators.digests import file_digest, row_digest
 from orderwatch.operators.partitioning import broadcast_if_small, skew_join
 from orderwatch.sources.workbook_scan import unpack_files
+from orderwatch.sources.xlsx import Sheets
 from orderwatch.storage.scratch import computed_once
-from orderwatch.storage.tables import Table
+from orderwatch.storage.store import Store
 
 
 class UnpackedFiles:
-    """The chosen sheets of a table of files, whose first column is their key.
+    """The chosen sheets of a table of files, whose first column is their key, kept in the store under ``name``.
 
     ``listed`` has the files without their bytes, and a ``digest`` that changes with a file or the choice of
-    sheets. Files with a ``path`` are trusted to have a key that changes with them, and aren't read for it.
+    sheets. Files with a ``path`` are trusted to have a key that changes with them, and aren't read for it. For
+    files that are rows of a stored table, the digests are kept: their bytes are read again only if their
+    *container*, the table's data file that holds them, has changed.
     """
 
-    def __init__(self, files: DataFrame, sheets: Sequence[str] | slice, table: Table) -> None:
-        self._sheets, self._table = sheets, table
+    def __init__(self, files: DataFrame, sheets: Sheets, store: Store, name: str) -> None:
+        self._sheets, self._table, self._kept = sheets, store.table(name), store.table(f"{name}_digests")
+        self._key, self._has_containers = files.columns[0], "path" not in files.columns and _is_stored(files)
         telling = files.drop("content") if "path" in files.columns else files
-        digest = F.xxhash64(F.lit(repr(sheets)), row_digest(telling.columns))
-        self._files = files.withColumn("digest", digest)
+        added = {"digest": F.xxhash64(F.lit(repr(sheets)), row_digest(telling.columns))}
+        if self._has_containers:
+            added["_container"] = F.xxhash64(F.lit(repr(sheets)), file_digest())
+        self._files = files.withColumns(added)
 
     @cached_property
     def listed(self) -> DataFrame:
-        return computed_once(self._files.drop("content", "path"))
+        if not self._has_containers:
+            return computed_once(self._files.drop("content", "path"))
+        described = self._files.drop("content", "digest")
+        if not self._kept.exists:
+            self._kept.put(0, self._files.drop("content"))
+            return self._kept.read().drop("_container")
+        unknown = computed_once(described.subtract(self._kept.read().select(described.columns)))
+        if not unknown.isEmpty():
+            self._kept.put(len(self._kept.parts), self._with_bytes(unknown).drop("content"))
+        kept = self._kept.read().select(F.struct(*described.columns).alias("_file"), "digest")
+        listed = described.withColumn("_file", F.struct(*described.columns)).join(kept, "_file")
+        return computed_once(listed.drop("_file", "_container"))
 
     def rows_of(self, wanted: DataFrame | None = None) -> DataFrame:
         """The rows that ``unpack_sheets`` gives for some of the ``listed`` files, by default for all."""
@@ -40,14 +57,28 @@ class UnpackedFiles:
         located = computed_once((self.listed if wanted is None else wanted).join(stored, "digest", "left"))
         parts = {part for (part,) in located.select("part").distinct().collect()}
         if None in parts:
-            parts.add(self._unpack(located.filter("part IS NULL").drop("part")))
+            parts.add(self._unpack(located.filter("part IS NULL")))
         digests = broadcast_if_small(located.select("digest"))
         return skew_join(self._table.read(parts - {None}), digests, ["digest"], "left_semi")
 
     def _unpack(self, new: DataFrame | None) -> str:
-        key, part = self._files.columns[0], str(len(self._table.parts))
-        files = self._files
-        if new is not None:
-            files = files.drop(*new.drop(key).columns).join(broadcast_if_small(new), key)
-        self._table.put(part, unpack_files(files, self._sheets).withColumn("part", F.lit(part)))
+        part, files = str(len(self._table.parts)), self._files if new is None else self._with_bytes(new)
+        self._table.put(part, unpack_files(files.drop("_container"), self._sheets).withColumn("part", F.lit(part)))
         return part
+
+    def _with_bytes(self, chosen: DataFrame) -> DataFrame:
+        """The chosen files. Only their containers are scanned, of which the driver has a list anyway."""
+        files = self._files.join(broadcast_if_small(chosen.select(self._key)), self._key, "left_semi")
+        if not self._has_containers:
+            return files
+        containers = [container for (container,) in files.select("_container").distinct().collect()]
+        return files.filter(F.col("_container").isin(containers))
+
+
+def _is_stored(rows: DataFrame) -> bool:
+    """Whether each row still knows the data file that it comes from."""
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return True

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ SETTINGS = {
     # Jobs that repeat one plan per export would otherwise compile the same classes again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Spark lets a data source be registered again, but not by two threads at once.
+_REGISTERING = Lock()
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,7 +38,8 @@ def data_source(spark: SparkSession, source: type[DataSource]) -> str:
     """Make a Python data source known to the session, and return its name for ``format``."""
     # Spark looks such sources up in the calling thread's active session, whichever session reads or writes.
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-    spark.dataSource.register(source)
+    with _REGISTERING:
+        spark.dataSource.register(source)
     return source.name()
 
 

@@ -38,7 +38,8 @@ def computed_once(rows: DataFrame) -> DataFrame:
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each step's shuffle files when it ends, for a job that stores the result of every step.
 
-    They would otherwise stay until the next garbage collection, and add up over the steps.
+    They would otherwise stay until the next garbage collection, and add up over the steps. The setting is the
+    session's, so it also holds for any other query that the session starts during the block.
     """
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)

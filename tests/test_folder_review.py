@@ -35,11 +35,11 @@ def send(folder, hour, export_date, *lines, content=None):
 
 
 def sheets_in(file):
-    """Each sheet's rows as lists of values."""
+    """Each sheet's rows as lists of values, with None for a blank cell."""
     sheets = {}
     for name, cells in by_hand.sheets_of(file.read_bytes()).items():
-        numbers = sorted({row_no for row_no, _ in cells})
-        sheets[name] = [[cells[place][0] for place in sorted(cells) if place[0] == row_no] for row_no in numbers]
+        rows, columns = (range(max(numbers) + 1) for numbers in zip(*cells))
+        sheets[name] = [[cells.get((row_no, at), [None])[0] for at in columns] for row_no in rows]
     return sheets
 
 

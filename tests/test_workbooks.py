@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import io
+import os
 import zipfile
 from pathlib import Path
 from random import Random
 from unittest.mock import patch
 from xml.dom import minidom
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.plans import loading, reports
 from orderwatch.plans.backlog import Backlog
+from orderwatch.plans.unpacking import UnpackedFiles
 from orderwatch.sources.sheets import ORDER_SHEET, STOCK_SHEET
 from orderwatch.sources.workbooks import read_all_sheets, read_workbook_folder
 from orderwatch.sources.xlsx import unpack_sheets
@@ -24,6 +27,7 @@ from tests import by_hand
 from tests.builders import (
     FRIDAY,
     RawCell,
+    arrow_table,
     assert_same_rows,
     checks,
     dicts,
@@ -192,3 +196,26 @@ def test_a_damaged_report_is_not_read_in_part(spark, tmp_path):
     (tmp_path / "report.xlsx").write_bytes(cut_off(workbook({"Sheet1": [["a"], ["b"]]}), "sheet1.xml"))
     with pytest.raises(PySparkException, match="unreadable workbook"):
         read_all_sheets(spark, str(tmp_path)).collect()
+
+
+def test_the_bytes_of_stored_files_are_read_again_only_if_their_data_file_changes(spark, store, tmp_path):
+    def write(name, *files):
+        rows = [workbook_file(number, {"S": [[text]]}) for number, text in files]
+        pq.write_table(arrow_table("export_workbooks", rows), folder / name, compression="none", use_dictionary=False)
+        return rows[0]["content"]
+
+    def start():
+        unpacked = UnpackedFiles(spark.read.parquet(str(folder)), ["S"], store, "cells")
+        return values(unpacked.rows_of(unpacked.listed).filter("row_no = 0"), "workbook_id", "cells")
+
+    (folder := tmp_path / "files").mkdir()
+    first = write("old.parquet", (1, "a"))
+    write("other.parquet", (2, "b"), (3, "c"))
+    assert start() == [(1, ["a"]), (2, ["b"]), (3, ["c"])]
+
+    # Damage that is made up for the test, and shows in neither size nor time: reading the bytes would notice it.
+    old, stamp = folder / "old.parquet", (folder / "old.parquet").stat().st_mtime_ns
+    old.write_bytes(old.read_bytes().replace(first, bytes(len(first))))
+    os.utime(old, ns=(stamp, stamp))
+    write("other.parquet", (2, "b"), (3, "corrected"), (4, "d"))
+    assert start() == [(1, ["a"]), (2, ["b"]), (3, ["corrected"]), (4, ["d"])]
