@@ -173,7 +173,7 @@ class FolderReview:
             self._log.append(counted.select(_LOG.names).fillna(0, list(LOG_COUNTS)))
 
     def _history_cells(self, runs: DataFrame) -> DataFrame:
-        """The rows of the runs' history workbooks. The driver gets their paths, as it does for any scan."""
+        """The rows of the runs' history workbooks. Their paths are collected, as any scan lists its files."""
         files = runs.select(*_RUN, "export_date", _in_folder(self._names.history))
         cells = scan_workbooks(self._spark, self._root, names=[name for (name,) in files.select("_file").collect()])
         return skew_join(cells.withColumn("_file", self._below_root()).drop("path"), files, ["_file"])

@@ -35,7 +35,7 @@ def in_buckets(
 class TouchedKeys:
     """The pairs of day and key that a change concerns, given as a table of those two columns.
 
-    The driver learns only their ``days`` and buckets, of which a day has at most ``MOST_BUCKETS``.
+    Only their ``days`` and buckets are collected, of which a day has at most ``MOST_BUCKETS``.
     """
 
     def __init__(self, pairs: DataFrame) -> None:

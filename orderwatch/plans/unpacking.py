@@ -45,7 +45,7 @@ class UnpackedFiles:
         unknown = computed_once(described.subtract(self._kept.read().select(described.columns)))
         if not unknown.isEmpty():
             self._kept.put(len(self._kept.parts), self._with_bytes(unknown).drop("content"))
-        kept = self._kept.read().select(F.struct(*described.columns).alias("_file"), "digest")
+        kept = self._kept.read().select(F.struct(*described.columns).alias("_file"), "digest").distinct()
         listed = described.withColumn("_file", F.struct(*described.columns)).join(kept, "_file")
         return computed_once(listed.drop("_file", "_container"))
 
@@ -67,7 +67,7 @@ class UnpackedFiles:
         return part
 
     def _with_bytes(self, chosen: DataFrame) -> DataFrame:
-        """The chosen files. Only their containers are scanned, of which the driver has a list anyway."""
+        """The chosen files. Only their containers are scanned, whose list is no longer than that of any scan."""
         files = self._files.join(broadcast_if_small(chosen.select(self._key)), self._key, "left_semi")
         if not self._has_containers:
             return files
