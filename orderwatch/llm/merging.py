@@ -1,86 +1,83 @@
-"""Byte-pair merges on many words at once."""
+"""Byte-pair merges on many words at once, in vectorised rounds."""
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 
-from orderwatch.llm.arrays import bounds_of, ranges
+from orderwatch.llm.arrays import bounds_of, run_bounds
 
 _GONE = -1
-# A round merges one pair per word, so rounds cost the square of a word's length.
-_LONG_WORD = 256
+_NEVER = 2**31 - 1
 
 
 class MergeTable:
-    """Which two symbols merge into which, and at what rank. A lower rank merges first, and leftmost among equals."""
+    """Which two symbols merge into which, and at what rank. A lower rank merges first, and leftmost among equals.
 
-    def __init__(self, merges: Mapping[tuple[int, int], tuple[int, int]]) -> None:
-        """``merges`` maps a pair of symbols, numbers below 2**31, to its rank and the merged symbol."""
-        self._merges = dict(merges)
-        rows = sorted((left << 32 | right, rank, merged) for (left, right), (rank, merged) in merges.items())
-        self._no_pair = len(rows)
-        self._pairs, self._ranks, self._merged = np.array([*rows, (2**63 - 1, 2**31 - 1, _GONE)]).T.copy()
+    Two neighbours that no piece holds side by side are *apart*: nothing will ever merge across them. So a word falls
+    into *segments* that merge independently, and into more as its symbols grow. That keeps the rounds few even
+    for text without blanks.
+    """
+
+    def __init__(self, merges: Mapping[tuple[int, int], tuple[int, int]], inner: Iterable[tuple[int, int]]) -> None:
+        """``merges`` maps a pair of symbols, numbers below 2**31, to its rank and the merged symbol.
+
+        ``inner`` holds every pair that spells a part of some piece.
+        """
+        known = dict.fromkeys(inner, (_NEVER, _GONE)) | dict(merges)
+        rows = sorted((left << 32 | right, rank, merged) for (left, right), (rank, merged) in known.items())
+        self._apart = len(rows)
+        pairs, ranks, merged = np.array([*rows, (2**63 - 1, _NEVER, _GONE)]).T
+        self._pairs, self._ranks, self._merged = pairs.copy(), ranks.astype(np.int32), merged.astype(np.int32)
 
     def apply(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge within each word until no pair remains. Returns the symbols that are left, and their bounds."""
-        symbols, lengths = symbols.astype(np.int64), np.diff(bounds)
-        short = (lengths > 1) & (lengths <= _LONG_WORD)
-        self._merge_in_rounds(symbols, bounds[:-1][short], lengths[short])
-        for word in np.flatnonzero(lengths > _LONG_WORD):
-            span = slice(bounds[word], bounds[word + 1])
-            symbols[span] = self._merge_by_heap(symbols[span].tolist())
+        symbols = symbols.astype(np.int64)
+        places, pairs = np.arange(len(symbols)), self._find(symbols, np.roll(symbols, -1))
+        pairs[bounds[bounds > 0] - 1] = self._apart
+        while len(places):
+            places, pairs = self._round(symbols, places, pairs)
         left = symbols != _GONE
         return symbols[left], bounds_of(left)[bounds]
 
-    def _merge_in_rounds(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """Each round merges the best pair of every word, and then packs the unfinished words together."""
-        places, bounds = ranges(starts, lengths), bounds_of(lengths)
-        pairs = np.empty(len(places), np.int64)
-        changed = np.arange(len(places))
-        while len(lengths):
-            pairs[changed] = self._find(symbols[places[changed]], symbols[places.take(changed + 1, mode="clip")])
-            pairs[bounds[1:] - 1] = self._no_pair
-            best = np.minimum.reduceat(self._ranks[pairs] << 32 | np.arange(len(pairs)), bounds[:-1]) & (2**32 - 1)
-            merging = pairs[best] != self._no_pair
-            best = best[merging]
-            symbols[places[best]], symbols[places[best + 1]] = self._merged[pairs[best]], _GONE
-
-            staying = np.repeat(merging, lengths)
-            staying[best + 1] = False
-            place_in_word = best - bounds[:-1][merging]
-            places, pairs, lengths = places[staying], pairs[staying], lengths[merging] - 1
-            bounds = bounds_of(lengths)
-            merged = bounds[:-1] + place_in_word
-            changed = np.concatenate([merged[place_in_word > 0] - 1, merged[place_in_word < lengths - 1]])
+    def _round(self, symbols: np.ndarray, places: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge every segment's pairs of its lowest rank, and pack the unfinished segments together.
+
+        ``places`` are those of their symbols, and ``pairs`` the table's row for each with its right neighbour.
+        """
+        ranks, ends = self._ranks[pairs], np.flatnonzero(pairs == self._apart) + 1
+        lengths = np.diff(ends, prepend=0)
+        segments = np.repeat(np.arange(len(ends)), lengths)
+        best = np.minimum.reduceat(ranks, ends - lengths)[segments]
+        staying = best < _NEVER
+        chosen = np.flatnonzero(staying & (ranks == best))
+        # Of overlapping pairs, every other one merges.
+        chosen = chosen[_since_first(chosen, chosen - np.arange(len(chosen))) % 2 == 0]
+
+        merged = self._merged[pairs[chosen]].astype(np.int64)
+        before = np.where(chosen - np.roll(chosen, 1) == 2, np.roll(merged, 1), symbols[places[chosen - 1]])
+        after = symbols[places.take(chosen + 2, mode="clip")]
+        to_left = np.where(pairs[chosen - 1] == self._apart, self._apart, self._find(before, merged))
+        to_right = np.where(pairs[chosen + 1] == self._apart, self._apart, self._find(merged, after))
+
+        # A merge may make a pair that goes before the segment's later ones, which then have to wait.
+        overtaking = np.minimum(self._ranks[to_left], self._ranks[to_right]) <= best[chosen]
+        due = _since_first(bounds_of(overtaking)[:-1], segments[chosen]) == 0
+        chosen = chosen[due]
+        symbols[places[chosen]], symbols[places[chosen + 1]] = _GONE, merged[due]
+        pairs[chosen + 1] = to_right[due]
+        pairs[chosen - 1] = to_left[due]
+        staying[chosen] = False
+        return places[staying], pairs[staying]
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left << 32 | right
         found = np.searchsorted(self._pairs, wanted)
-        return np.where(self._pairs[found] == wanted, found, self._no_pair)
-
-    def _merge_by_heap(self, symbols: list[int]) -> list[int]:
-        """The same merges for one long word, in O(n log n)."""
-        size = len(symbols)
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-        waiting: list[tuple[int, int, int, int, int]] = []
-
-        def offer(place: int) -> None:
-            if place >= 0 and after[place] < size:
-                pair = symbols[place], symbols[after[place]]
-                if merge := self._merges.get(pair):
-                    heapq.heappush(waiting, (merge[0], place, *pair, merge[1]))
-
-        for place in range(size):
-            offer(place)
-        while waiting:
-            _, place, left, right, merged = heapq.heappop(waiting)
-            partner = after[place]
-            if symbols[place] == left and partner < size and symbols[partner] == right:
-                symbols[place], symbols[partner] = merged, _GONE
-                after[place], before[after[partner]] = after[partner], place
-                offer(before[place])
-                offer(place)
-        return symbols
+        return np.where(self._pairs[found] == wanted, found, self._apart)
+
+
+def _since_first(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Each value less the first one in its run of equal ``groups``."""
+    runs = run_bounds(groups)
+    return values - np.repeat(values[runs[:-1]], np.diff(runs))

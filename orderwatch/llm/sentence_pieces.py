@@ -7,6 +7,7 @@ seen in vectorised rounds, and gather the ids.
 from __future__ import annotations
 
 import re
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,8 @@ _BLANK_MARK = "▁"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 # Shows whether a model normalises, trims or prefixes text in another way than the supported one.
 _PROBE = "  Ｗide ﬁne\tprint,   unbelievably  12\n𐀀 "
+# What follows a long run of blanks bears on no more than its last few pieces.
+_LAST_BLANK_PIECES = 3
 
 
 class PieceModel:
@@ -43,6 +46,7 @@ class PieceModel:
 
         self._characters = np.array(sorted((ord(text), number) for text, number in pieces.items() if len(text) == 1))
         self._merges = self._merge_table(pieces, {number: library.get_score(number) for number in pieces.values()})
+        self._most_blanks = max(len(text) for text in pieces if not text.strip(" "))
         self._cache = WordCache(max_words=150_000)
 
         surfaces = [text.encode() for text in texts]
@@ -54,21 +58,22 @@ class PieceModel:
         self._surfaces = pa.array(surfaces + opening, pa.large_binary())
         self._is_silent = np.array([not text for text in surfaces])
 
-        if self.encode(pa.array([_PROBE])).to_pylist() != library.encode([_PROBE], add_bos=True, add_eos=True):
+        probes = [" " * blanks + _PROBE for blanks in range(2 * _LAST_BLANK_PIECES * self._most_blanks)]
+        if self.encode(pa.array(probes)).to_pylist() != library.encode(probes, add_bos=True, add_eos=True):
             raise ValueError(f"{model_file} must be a BPE model that adds a leading blank and doesn't normalise")
 
     def _merge_table(self, pieces: dict[str, int], scores: dict[int, float]) -> MergeTable:
         """Any two neighbours merge if together they spell a piece, and the piece's score ranks the pair."""
         ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         symbols = {character: self._size + ord(character) for text in pieces for character in text} | pieces
-        return MergeTable(
-            {
-                (symbols[text[:cut]], symbols[text[cut:]]): (ranks[scores[number]], number)
-                for text, number in pieces.items()
-                for cut in range(1, len(text))
-                if text[:cut] in symbols and text[cut:] in symbols
-            }
-        )
+
+        def splits(text: str) -> list[tuple[int, int]]:
+            halves = ((text[:cut], text[cut:]) for cut in range(1, len(text)))
+            return [(symbols[left], symbols[right]) for left, right in halves if left in symbols and right in symbols]
+
+        merges = {pair: (ranks[scores[number]], number) for text, number in pieces.items() for pair in splits(text)}
+        parts = {text[start:end] for text in pieces for start, end in combinations(range(len(text) + 1), 2)}
+        return MergeTable(merges, (pair for part in parts - pieces.keys() for pair in splits(part)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids between the begin and the end id."""
@@ -92,8 +97,9 @@ class PieceModel:
         known_points, known_ids = self._characters.T
         symbol_of = self._size + np.arange(max(known_points[-1], points.max(initial=0)) + 1)
         symbol_of[known_points] = known_ids
-        lengths = pc.utf8_length(pa.array(words, pa.string())).to_numpy()
-        symbols, bounds = self._merges.apply(symbol_of[points], bounds_of(lengths))
+        word_bounds, cuts = self._bounds_and_cuts(pa.array(words, pa.string()))
+        symbols, bounds = self._merges.apply(symbol_of[points], cuts)
+        bounds = bounds[np.searchsorted(cuts, word_bounds)]
 
         # A character that is no piece is spelt in UTF-8 bytes.
         unknown = np.flatnonzero(symbols >= self._size)
@@ -104,6 +110,17 @@ class PieceModel:
         ids[ranges(places[unknown], widths[unknown])] = self._byte_ids[np.frombuffer(b"".join(spelt), np.uint8)]
         return binary_array(ids.astype("<u4"), places[bounds]).to_numpy(zero_copy_only=False).tolist()
 
+    def _bounds_and_cuts(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' bounds in characters, and the same with cuts between the pieces of long runs of blanks.
+
+        Such a run fills its longest piece again and again from the left, and would take a round for every blank.
+        """
+        lengths = pc.utf8_length(words).to_numpy()
+        blanks, bounds = lengths - pc.utf8_length(pc.utf8_ltrim(words, " ")).to_numpy(), bounds_of(lengths)
+        counts = np.maximum(blanks // self._most_blanks - _LAST_BLANK_PIECES, 0)
+        cuts = np.repeat(bounds[:-1], counts) + self._most_blanks * ranges(np.ones_like(counts), counts)
+        return bounds, np.sort(np.concatenate([bounds, cuts]))
+
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy().astype(np.int64)
         if len(ids) and not 0 <= ids.min() <= ids.max() < self._size:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from orderwatch.llm import queries
+from orderwatch.llm.merging import MergeTable
 from orderwatch.llm.sentence_pieces import PieceModel, with_decoded_text, with_piece_ids
 from orderwatch.llm.texts import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
@@ -41,6 +42,44 @@ def test_any_ids_decode_as_in_the_library(model, library, ids):
     assert model.decode(pa.array(lists)).to_pylist() == [library.decode(own) if own else "" for own in lists]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        prose(1, 50_000).replace(" ", ""),
+        "数据处理不需要空格，データの処理。" * 12_000,
+        "function(a,b){return(a.length>b.length)?interpolate(a):b};" * 4000,
+        "o" * 200_001,
+        "-=" * 50_000 + "-" * 100_003,
+        " " * 200_005 + "end",
+    ],
+    ids=["prose", "ideographs", "code", "letter", "rules", "blanks"],
+)
+def test_a_very_long_word_gets_the_librarys_ids_in_few_rounds(model, library, monkeypatch, text):
+    rounds, one_round = [], MergeTable._round
+    monkeypatch.setattr(MergeTable, "_round", lambda *arguments: rounds.append(1) or one_round(*arguments))
+    assert model.encode(pa.array([text])).to_pylist() == library.encode([text])
+    assert 0 < len(rounds) < 200
+
+
+@settings(deadline=None, max_examples=500, database=None)
+@given(
+    ranks=st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(0, 4), max_size=14),
+    word=st.text("ab", max_size=40),
+)
+def test_rounds_equal_single_merges_even_if_ranks_tie_or_longer_pieces_go_first(ranks, word):
+    parts = list(word)
+    while due := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+        at = min(due)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    names = ["a", "b", *ranks]
+    spelt = {(left, right): names[left] + names[right] for left in range(len(names)) for right in range(len(names))}
+    merges = {pair: (ranks[text], names.index(text)) for pair, text in spelt.items() if text in ranks}
+    table = MergeTable(merges, [pair for pair, text in spelt.items() if any(text in piece for piece in ranks)])
+    symbols, _ = table.apply(np.array([*map(names.index, word)]), np.array([0, len(word)]))
+    assert [names[symbol] for symbol in symbols] == parts
+
+
 def test_ids_outside_the_vocabulary_are_refused(model):
     with pytest.raises(ValueError, match="between 0 and 31999"):
         model.decode(pa.array([[1, 32_000]]))
