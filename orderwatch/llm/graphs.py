@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from orderwatch.operators.partitioning import skew_join
 from orderwatch.storage.scratch import Scratch
 
 LINKS = "node long, neighbour long"
-# So many links take 16 MB, and one task labels them in less time than a single step of the distributed way.
-TASK_LINKS = 1_000_000
+# A task contracts about so many links at a time, which take 16 MB.
+LINKS_AT_ONCE = 1_000_000
 
 
 def local_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -32,20 +33,34 @@ def local_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
 
 
 def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every ``node`` that has a link to another, with the smallest node connected to it as its ``component``."""
-    links = scratch.keep(links.select("node", "neighbour").filter("node != neighbour"))
-    if links.count() <= TASK_LINKS:
-        return scratch.keep(links.coalesce(1).mapInArrow(_label_in_one_task, "node long, component long"))
-    groups = connected_components(links).withColumnRenamed("component", "group")
-    smallest = groups.groupBy("group").agg(F.min("node").alias("component"))
-    return scratch.keep(skew_join(groups, smallest, ["group"]).drop("group"))
-
-
-def _label_in_one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["node"], batch["neighbour"]]) for batch in batches]
-    if ends:
+    """Every ``node`` that has a link to another, with the smallest node connected to it as its ``component``.
+
+    Each task contracts its own links into stars around their smallest nodes. A node that is in several stars
+    links their roots, and that much smaller graph is contracted across the cluster.
+    """
+    links = links.select("node", "neighbour").filter("node != neighbour")
+    stars = scratch.keep(links.mapInArrow(partial(_stars, links_at_once=LINKS_AT_ONCE), "node long, root long"))
+    homes = scratch.keep(stars.groupBy("node").agg(F.min("root").alias("home"), F.max("root").alias("last")))
+    shared = skew_join(stars, homes.filter("home != last"), ["node"])
+    groups = connected_components(shared.selectExpr("root AS node", "home AS neighbour")).toDF("home", "group")
+    smallest = skew_join(groups, groups.groupBy("group").agg(F.min("home").alias("component")), ["group"])
+    labelled = skew_join(homes, smallest, ["home"], "left")
+    return scratch.keep(labelled.select("node", F.coalesce("component", "home").alias("component")))
+
+
+def _stars(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
+    def contracted(ends: list[np.ndarray]) -> pa.RecordBatch:
         nodes, places = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "component": nodes[local_roots(places[0::2], places[1::2], len(nodes))]})
+        return pa.record_batch({"node": nodes, "root": nodes[local_roots(places[0::2], places[1::2], len(nodes))]})
+
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(np.column_stack([batch["node"], batch["neighbour"]]))
+        if sum(map(len, waiting)) >= links_at_once:
+            yield contracted(waiting)
+            waiting = []
+    if waiting:
+        yield contracted(waiting)
 
 
 def with_component(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
