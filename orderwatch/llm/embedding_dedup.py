@@ -27,7 +27,7 @@ def embedding_groups(
 
     A link joins two vectors whose cosine, in double precision, is at least ``min_cosine``. No false link is
     made; see ``ProjectionPasses`` for ``recall`` and ``window``. The window doesn't cap ``n_links``: equal
-    vectors are searched as one, and whatever meets one member of a crowd is compared with all of them.
+    vectors are searched as one, and whatever links with one member of a crowd is compared with all of them.
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     so do vectors of different lengths. Rows that share an id are one vector, the greatest of theirs. A row
@@ -42,17 +42,14 @@ def embedding_groups(
 
     with Scratch(rows.sparkSession) as scratch, freeing_shuffles(rows.sparkSession):
         distinct = scratch.keep(usable.groupBy("vector").agg(F.min("node").alias("node"), F.count("*").alias("copies")))
-        candidates, dense = ProjectionPasses(min_cosine, recall, window).candidates(distinct, block_vectors, scratch)
-        crowds = _crowds_with_neighbours(candidates, scratch)
-        paired = candidates.select(F.explode(F.array("node", "neighbour")).alias("node"), F.lit(False).alias("dense"))
-        involved = paired.union(dense.select("node", F.lit(True))).groupBy("node").agg(F.max("dense").alias("dense"))
-        vectors = distinct.join(involved, "node")
-        vectors = scratch.keep(vectors.withColumn("norm", _norm("vector")).join(crowds, "node", "left"))
-
-        in_pairs = _verified(candidates.filter(~F.col("crowd")), vectors, min_cosine)
-        in_crowds = _counted_in_crowds(vectors.filter("group IS NOT NULL"), min_cosine, block_vectors, scratch)
-        among_dense = _counted_among_dense(vectors.filter("dense"), min_cosine, block_vectors)
-        tallies = scratch.keep(in_pairs.unionByName(in_crowds).unionByName(among_dense))
+        candidates = ProjectionPasses(min_cosine, recall, window).candidates(distinct, scratch)
+        paired = candidates.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
+        vectors = scratch.keep(distinct.join(paired, "node").withColumn("norm", _norm("vector")))
+        links = scratch.keep(_verified(candidates.filter(~F.col("crowd")), vectors, min_cosine))
+        crowds = _crowds_with_neighbours(candidates.filter("crowd"), links, scratch)
+
+        in_crowds = _counted_in_crowds(vectors.join(crowds, "node"), min_cosine, block_vectors, scratch)
+        tallies = scratch.keep(_counted_in_pairs(links, crowds).unionByName(in_crowds))
         totals = tallies.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         linked = totals.join(smallest_reachable(tallies, scratch), "node", "left")
         linked = scratch.keep(_for_all_copies(linked, distinct, usable))
@@ -61,13 +58,12 @@ def embedding_groups(
         return computed_once(with_component(counted, "vec_id", linked.select("node", "component")))
 
 
-def _crowds_with_neighbours(candidates: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``group`` of each ``node`` that is in a crowd or paired with a member, whose windows hide the others."""
-    binding, listed = candidates.filter("crowd"), candidates.filter(~F.col("crowd"))
+def _crowds_with_neighbours(binding: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``group`` of each ``node`` that is in a crowd or linked with a member, whose windows hide the others."""
     members = binding.select(F.explode(F.array("node", "neighbour")).alias("member")).distinct()
-    ends = listed.withColumn("member", F.explode(F.array("node", "neighbour")))
-    touching = skew_join(ends, members, ["member"]).drop("member")
-    return smallest_reachable(binding.unionByName(touching), scratch).withColumnRenamed("component", "group")
+    ends = links.select("node", "neighbour", F.explode(F.array("node", "neighbour")).alias("member"))
+    joining = binding.select("node", "neighbour").unionByName(skew_join(ends, members, ["member"]).drop("member"))
+    return smallest_reachable(joining, scratch).withColumnRenamed("component", "group")
 
 
 def _for_all_copies(linked: DataFrame, distinct: DataFrame, usable: DataFrame) -> DataFrame:
@@ -91,16 +87,18 @@ def _norm(vector: str) -> Column:
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """Both directions of each candidate pair that is a link, unless a crowd counts it or both ends are dense."""
-    outside_crowds = vectors.filter("group IS NULL").select("node", "vector", "norm", "copies")
-    others = outside_crowds.toDF("neighbour", "other", "other_norm", "other_copies")
-    dense = vectors.filter("dense").select("node", "dense")
-    marked = pairs.join(dense, "node", "left").join(dense.toDF("neighbour", "other_dense"), "neighbour", "left")
-    both = marked.filter("dense IS NULL OR other_dense IS NULL").join(others, "neighbour").join(outside_crowds, "node")
+    """The candidate pairs that are links, with the number of ``copies`` and ``other_copies`` of their ends."""
+    ones = vectors.select("node", "vector", "norm", "copies")
+    both = pairs.join(ones.toDF("neighbour", "other", "other_norm", "other_copies"), "neighbour").join(ones, "node")
     cosine = F.try_divide(_dot("vector", "other"), F.col("norm") * F.col("other_norm"))
-    links = both.filter(cosine >= min_cosine)
+    return both.filter(cosine >= min_cosine).select("node", "neighbour", "copies", "other_copies")
+
+
+def _counted_in_pairs(links: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Both directions of each link, unless it lies within one crowd, which counts it."""
+    marked = links.join(crowds, "node", "left").join(crowds.toDF("neighbour", "other_group"), "neighbour", "left")
     ends = F.explode(F.create_map("node", "other_copies", "neighbour", "copies")).alias("node", "n_links")
-    return links.select(ends, "neighbour")
+    return marked.filter("(group = other_group) IS NOT TRUE").select(ends, "neighbour")
 
 
 def _counted_in_crowds(members: DataFrame, min_cosine: float, block_vectors: int, scratch: Scratch) -> DataFrame:
@@ -120,20 +118,8 @@ def _counted_in_crowds(members: DataFrame, min_cosine: float, block_vectors: int
     core = members.filter("settled").select("group", "node", "copies")
     cores = core.groupBy("group").agg(F.min("node").alias("neighbour"), F.sum("copies").alias("size"))
     in_cores = skew_join(core, cores, ["group"]).selectExpr("node", "neighbour", "size - copies AS n_links")
-    return _compared(members.withColumn("family", F.col("node")), min_cosine, block_vectors).unionByName(in_cores)
-
-
-def _counted_among_dense(dense: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
-    """The same counts for all links between dense vectors, except those that a crowd counts."""
-    members = dense.withColumn("family", F.coalesce("group", "node"))
-    members = members.withColumns({"group": F.size("vector"), "settled": F.lit(False)})
-    return _compared(members, min_cosine, block_vectors)
-
-
-def _compared(members: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
-    """Count the links within each ``group``, but not those between settled members or within a ``family``."""
     count = partial(_count_in_tiles, min_cosine=min_cosine)
-    return in_tiles(members, F.lit(1), block_vectors).mapInArrow(count, f"{LINKS}, n_links long")
+    return in_tiles(members, F.lit(1), block_vectors).mapInArrow(count, f"{LINKS}, n_links long").unionByName(in_cores)
 
 
 def _count_in_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
@@ -144,8 +130,6 @@ def _count_in_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Ite
             norms, blocks = tile["norm"].to_numpy(), tile["block"].to_numpy()
             first, second = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
             linked = vectors[first] @ vectors[second].T / np.outer(norms[first], norms[second]) >= min_cosine
-            families = tile["family"].to_numpy()
-            linked &= families[first, None] != families[second]
             rows, columns = (np.triu(linked, 1) if blocks.min() == blocks.max() else linked).nonzero()
             left, right = first[rows], second[columns]
             copies = tile["copies"].to_numpy()[np.concatenate([right, left])]

@@ -1,7 +1,8 @@
 """Find vectors that may be near each other by sorting on random projections (Charikar, STOC 2002).
 
-A vector's *sketch* says on which side of 256 random planes it lies. Each pass orders all vectors by another 64
-of those bits and compares every sketch with the next few. Passes shuffle 32-byte sketches, not vectors.
+Each pass orders the vectors by their sides of 64 fresh random planes, and compares every vector with the next few.
+Passes shuffle *codes* of one byte per component, each with its rounding error. So a window can rule a pair out or
+prove it a link, however densely the vectors lie, and only pairs within that error of the threshold stay in doubt.
 
 In a dense cluster more rows lie between a near pair, so the passes measure how far each vector's windows reach.
 """
@@ -9,29 +10,32 @@ In a dense cluster more rows lie between a near pair, so the passes measure how
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.llm.arrays import binary_rows, matrix_of
+from orderwatch.llm.arrays import binary_rows, matrix_of, run_bounds
 from orderwatch.llm.graphs import LINKS, local_roots
 from orderwatch.storage.scratch import Scratch
 
-_BITS = 256
 _KEY_BITS = 64
-_SKETCHES = "node long, sketch binary"
-# A row is either a pair, or a node's measures in one pass.
-_SCANNED = f"{LINKS}, crowd boolean, depth long, listed long"
-# A pass shuffles about 50 bytes per vector, and a large table needs hundreds of passes.
-_PASSES_PER_SHUFFLE = 12
-# A vector with so many close sketches in its windows has too many links to list.
+_CODES = "node long, code binary, error float"
+# A row is either a pair, or a node's measure in one pass.
+_SCANNED = f"{LINKS}, crowd boolean, depth long"
+# A large table needs hundreds of passes. They run in rounds, whose shuffle files are freed one after the other.
+_LEAST_PASSES, _PASSES_PER_ROUND = 4, 12
+# A vector with so many proven links in its windows has too many to list.
 _CROWDED = 8
+_ROWS_PER_PRODUCT = 128
+# Covers the single-precision arithmetic on codes.
+_ARITHMETIC_ERROR = 1e-4
 
 
 @dataclass(frozen=True)
@@ -43,92 +47,76 @@ class ProjectionPasses:
     window: int = 256
 
     @property
-    def _flip(self) -> float:
-        """The chance that a plane separates a pair at the threshold."""
-        return math.acos(self.cosine) / math.pi
-
-    @cached_property
-    def _passes_by_depth(self) -> list[int]:
-        """The passes that a pair needs if it meets only when it shares 0, 1, 2, ... leading key bits."""
-        flips = np.arange(_BITS + 1)
-        chance = [math.comb(_BITS, n) * self._flip**n * (1 - self._flip) ** (_BITS - n) for n in flips.tolist()]
-
-        def needed(depth: int) -> int:
-            missing = 1 - np.prod(np.maximum(1 - flips[:, None] / (_BITS - np.arange(depth)), 0), axis=1)
-            return bisect_left(range(2**30), True, 4, key=lambda passes: chance @ missing**passes <= 1 - self.recall)
-
-        return list(map(needed, range(_KEY_BITS + 2)))
+    def _same_side(self) -> float:
+        """The chance that a plane leaves a pair at the threshold together."""
+        return 1 - math.acos(self.cosine) / math.pi
 
     def passes(self, vectors: int) -> int:
         """The least number of passes: enough for evenly spread vectors, where each key bit halves the rows."""
-        return self._passes_by_depth[math.ceil(math.log2(max(vectors / self.window, 2)))]
-
-    def _passes_at(self, depth: Column) -> Column:
-        """The passes for a mean depth, which lies between two whole ones."""
-        table, part = F.lit(self._passes_by_depth), depth % 1
-        return F.ceil(table[F.floor(depth)] ** (1 - part) * table[F.ceil(depth)] ** part)
+        meeting = self._same_side ** (1 + math.ceil(math.log2(max(vectors / self.window, 2))))
+        return max(_LEAST_PASSES, math.ceil(math.log1p(-self.recall) / math.log1p(-meeting)))
 
-    def candidates(self, vectors: DataFrame, block_vectors: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """Pairs of ``node`` and ``neighbour`` to verify, and the *dense* nodes, given each ``node``'s ``vector``.
+    def candidates(self, vectors: DataFrame, scratch: Scratch) -> DataFrame:
+        """Pairs of ``node`` and ``neighbour`` to verify, given each ``node``'s ``vector``.
 
-        Where many close vectors follow each other, their pairs aren't listed. Rows marked ``crowd`` connect
-        them instead, one per member, and all links among connected vectors remain to be counted.
+        Where many linked vectors follow each other, their pairs aren't listed. Proven links marked ``crowd``
+        connect them instead, one per member, and all links among connected vectors remain to be counted.
 
-        A pair has had its chance once either end has had the passes that its depth asks for, so further passes
-        take only the vectors that haven't. When comparing all those in tiles of ``block_vectors`` moves fewer
-        rows than their passes would, they are returned as dense, and all links among them remain to be counted.
+        A pair has had its chance once either end has had the passes that its depth asks for. So a further round
+        takes only the vectors that haven't, and the members of crowds, which they may yet have to meet.
         """
-        sketches = scratch.keep(vectors.mapInArrow(_sketch, _SKETCHES))
-        count, done, found, measures = sketches.count(), 0, [], []
-        planned = self.passes(count)
-        while done < planned:
-            passes = range(done, done := min(done + _PASSES_PER_SHUFFLE, planned))
-            scanned = scratch.keep(self._scanned(sketches, count, passes))
+        codes = scratch.keep(vectors.mapInArrow(_encode, _CODES).withColumn("log_missed", F.lit(0.0)))
+        count, done, found = codes.count(), 0, []
+        owed = self.passes(count)
+        while owed:
+            passes = range(done, done := done + min(max(owed, _LEAST_PASSES), _PASSES_PER_ROUND))
+            scanned = scratch.keep(self._scanned(codes, count, passes))
             found.append(scanned.filter("neighbour IS NOT NULL").select("node", "neighbour", "crowd"))
-            measures.append(scanned.filter("neighbour IS NULL"))
-            if done == planned:
-                sketches = scratch.keep(self._unfinished(sketches, reduce(DataFrame.union, measures), done))
-                rows_moved = F.avg(F.col("owed") * (1 + F.col("listed")))
-                count, owed, in_passes = sketches.agg(F.count("*"), F.max("owed"), rows_moved).first()
-                if count and in_passes < count / block_vectors:
-                    planned += min(owed, max(_PASSES_PER_SHUFFLE, done // 2))
-        return scratch.keep(reduce(DataFrame.union, found).distinct()), sketches.select("node")
-
-    def _scanned(self, sketches: DataFrame, count: int, passes: Sequence[int]) -> DataFrame:
-        """The distinct pairs of some passes, and a row without a ``neighbour`` that sums each node's measures."""
-        most_partitions = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        order = ["pass", "key", F.xxhash64("pass", "node")]
+            codes = scratch.keep(self._unfinished(codes, scanned.filter("neighbour IS NULL"), len(passes)))
+            count, owed = codes.agg(F.count("*"), F.max("owed")).first()
+        return scratch.keep(reduce(DataFrame.union, found).distinct())
+
+    def _scanned(self, codes: DataFrame, count: int, passes: Sequence[int]) -> DataFrame:
+        """The distinct pairs of some passes, and rows without a ``neighbour`` that sum each node's depths."""
+        most_partitions = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        order = ["pass", F.octet_length("code"), "key", F.xxhash64("pass", "node")]
         add_keys = partial(_sort_keys, passes=passes)
-        keyed = sketches.select("node", "sketch").mapInArrow(add_keys, f"{_SKETCHES}, pass int, key long")
+        keyed = codes.select("node", "code", "error").mapInArrow(add_keys, f"{_CODES}, pass int, key long")
         # Windows end with their partition, so each gets many windows' worth. Ranges split a run of equal keys.
         partitions = min(most_partitions, count * len(passes) // (64 * self.window) + 1)
         ordered = keyed.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-        sums = [F.sum(name).alias(name) for name in ("depth", "listed")]
-        scanned = ordered.mapInArrow(self._scan, _SCANNED)
-        return scanned.groupBy("node", "neighbour", "crowd").agg(F.count("depth").alias("times"), *sums)
-
-    def _unfinished(self, sketches: DataFrame, measures: DataFrame, done: int) -> DataFrame:
-        """The sketches that are still ``owed`` passes, with the pairs that a pass has ``listed`` for each."""
-        depth, listed = (F.sum(name) / F.sum("times") for name in ("depth", "listed"))
-        means = measures.groupBy("node").agg(depth.alias("depth"), listed.alias("listed"))
-        owing = means.select("node", "listed", (self._passes_at(F.col("depth")) - done).alias("owed"))
-        return sketches.select("node", "sketch").join(owing.filter("owed > 0"), "node")
+        scanned = ordered.mapInArrow(self._scan, _SCANNED).groupBy("node", "neighbour", "crowd")
+        return scanned.agg(F.count("depth").alias("times"), F.sum("depth").alias("depth"))
+
+    def _unfinished(self, codes: DataFrame, measures: DataFrame, passes: int) -> DataFrame:
+        """The codes for the next round, with the log of the chance that a link was missed and the passes ``owed``."""
+        depth = F.coalesce(F.try_divide(F.sum("depth"), F.sum("times")), F.lit(0.0))
+        per_pass = F.log(F.greatest(1 - F.pow(self._same_side, depth), F.lit(1 - self.recall)))
+        means = measures.groupBy("node").agg(per_pass.alias("per_pass"), F.bool_or("crowd").alias("crowd"))
+        updated = codes.join(means, "node").withColumn("log_missed", F.col("log_missed") + passes * F.col("per_pass"))
+        owed = F.greatest(F.ceil((math.log1p(-self.recall) - F.col("log_missed")) / F.col("per_pass")), F.lit(0))
+        return updated.withColumn("owed", owed).filter("owed > 0 OR crowd").drop("per_pass", "crowd")
 
     def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = []
-        for batch in filter(len, batches):
-            rows = pa.concat_batches([*before, batch])
-            before = [rows[-self.window :]]
-            left, right, distance = self._near_pairs(matrix_of(rows["sketch"], np.uint64).T.copy())
-            close = distance <= self._flip * _BITS
-            crowded = np.bincount(np.concatenate([left[close], right[close]]), minlength=len(rows)) >= _CROWDED
-            binding = close & crowded[left] & crowded[right]
+        for rows in self._overlapping(batches):
+            left, right, proven = self._near_pairs(_directions(rows["code"]), rows["error"].to_numpy())
+            crowded = np.bincount(np.concatenate([left[proven], right[proven]]), minlength=len(rows)) >= _CROWDED
+            binding = proven & crowded[left] & crowded[right]
             roots = local_roots(left[binding], right[binding], len(rows))
             apart, nodes = roots[left] != roots[right], rows["node"].to_numpy()
             yield _pairs(nodes[left[apart]], nodes[right[apart]], crowd=False)
             yield _pairs(nodes, nodes[roots], crowd=True)
-            listed = np.bincount(np.concatenate([left[apart], right[apart]]), minlength=len(rows))
-            yield _measures(nodes, self._depths(rows, roots), listed)
+            yield _measures(nodes, np.bincount(roots)[roots] > 1, self._depths(rows, roots))
+
+    def _overlapping(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stretches of codes of one length, each starting with the last window of the one before."""
+        before = {}
+        for batch in batches:
+            lengths = pc.binary_length(batch["code"]).to_numpy()
+            for start, end in pairwise(run_bounds(lengths)):
+                rows = pa.concat_batches([*before.get(lengths[start], ()), batch[start:end]])
+                before = {lengths[start]: [rows[-self.window :]]}
+                yield rows
 
     def _depths(self, rows: pa.RecordBatch, roots: np.ndarray) -> np.ndarray:
         """How many leading key bits a vector must share with each row to meet it or its crowd; -1 if unknown.
@@ -145,43 +133,61 @@ class ProjectionPasses:
             depths[own] = np.maximum(depths[own], np.where(passes[own] == passes[beyond[own]], shared + 1, 0))
         return depths
 
-    def _near_pairs(self, words: np.ndarray) -> np.ndarray:
-        """The places and Hamming distances of the pairs within a window and four standard errors of the threshold."""
-        limit = self._flip * _BITS + 4 * math.sqrt(self._flip * (1 - self._flip) * _BITS)
-        found = [np.empty((3, 0), np.int32)]
-        for step in range(1, min(self.window + 1, words.shape[1])):
-            distance = np.bitwise_count(words[:, step:] ^ words[:, :-step]).sum(axis=0, dtype=np.int16)
-            near = np.flatnonzero(distance <= int(limit))
-            found.append(np.array([near, near + step, distance[near]], np.int32))
-        return np.hstack(found)
+    def _near_pairs(self, directions: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the pairs within a window that may be links, and whether each is certain to be one.
+
+        The cosine of two codes differs from that of their vectors by at most the sum of their errors.
+        """
+        found = []
+        for start in range(0, len(directions), _ROWS_PER_PRODUCT):
+            own, reached = slice(start, start + _ROWS_PER_PRODUCT), slice(start, start + _ROWS_PER_PRODUCT + self.window)
+            cosines = directions[own] @ directions[reached].T
+            cells = np.flatnonzero(cosines >= self.cosine - 2 * errors[reached].max()).astype(np.int32)
+            left, right = (places + start for places in np.divmod(cells, cosines.shape[1]))
+            margin, doubt = cosines.ravel()[cells] - self.cosine, errors[left] + errors[right]
+            near = (left < right) & (right - left <= self.window) & (margin >= -doubt)
+            found.append((left[near], right[near], (margin >= doubt)[near]))
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def _pairs(one: np.ndarray, other: np.ndarray, crowd: bool) -> pa.RecordBatch:
     ends = {"node": np.minimum(one, other), "neighbour": np.maximum(one, other)}
-    no_measures = dict.fromkeys(["depth", "listed"], pa.nulls(len(one), pa.int64()))
-    return pa.record_batch({**ends, "crowd": np.full(len(one), crowd), **no_measures}).filter(one != other)
+    rest = {"crowd": np.full(len(one), crowd), "depth": pa.nulls(len(one), pa.int64())}
+    return pa.record_batch({**ends, **rest}).filter(one != other)
+
+
+def _measures(nodes: np.ndarray, in_crowd: np.ndarray, depths: np.ndarray) -> pa.RecordBatch:
+    ends = {"node": nodes, "neighbour": pa.nulls(len(nodes), pa.int64())}
+    return pa.record_batch({**ends, "crowd": in_crowd, "depth": pa.array(depths, mask=depths < 0)})
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+
+
+def _directions(codes: pa.Array) -> np.ndarray:
+    return _unit(matrix_of(codes, np.int8).astype(np.float32))
 
 
-def _measures(nodes: np.ndarray, depths: np.ndarray, listed: np.ndarray) -> pa.RecordBatch:
-    no_pair = {"neighbour": pa.nulls(len(nodes), pa.int64()), "crowd": pa.nulls(len(nodes), pa.bool_())}
-    return pa.record_batch({"node": nodes, **no_pair, "depth": depths, "listed": listed}).filter(depths >= 0)
+def _by_length(batch: pa.RecordBatch, lengths: pa.Array) -> Iterator[pa.RecordBatch]:
+    return (batch.filter(pc.equal(lengths, length)) for length in lengths.unique())
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = batch["vector"].value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            rows = batch.filter(lengths == length)
-            planes = np.random.default_rng(length).standard_normal((length, _BITS))
-            sides = rows["vector"].flatten().to_numpy().reshape(-1, length) @ planes > 0
-            yield pa.record_batch({"node": rows["node"], "sketch": binary_rows(np.packbits(sides, axis=1))})
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (part for batch in batches for part in _by_length(batch, batch["vector"].value_lengths())):
+        vectors = rows["vector"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True) * 127
+        codes = np.rint(scaled)
+        errors = np.linalg.norm(_unit(scaled) - _unit(codes), axis=1) + _ARITHMETIC_ERROR
+        columns = {"code": binary_rows(codes.astype(np.int8)), "error": errors.astype(np.float32)}
+        yield pa.record_batch({"node": rows["node"], **columns})
 
 
 def _sort_keys(batches: Iterator[pa.RecordBatch], passes: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        bits = np.unpackbits(matrix_of(batch["sketch"], np.uint8), axis=1)
+    for rows in (part for batch in batches for part in _by_length(batch, pc.binary_length(batch["code"]))):
+        directions = _directions(rows["code"])
         for number in passes:
-            chosen = bits.take(np.random.default_rng(number).permutation(_BITS)[:_KEY_BITS], axis=1)
-            keys = np.packbits(chosen).view(">i8").astype(np.int64)
-            numbered = batch.append_column("pass", pa.array(np.full(len(batch), number, np.int32)))
+            planes = np.random.default_rng(number).standard_normal((directions.shape[1], _KEY_BITS), np.float32)
+            keys = np.packbits(directions @ planes > 0).view(">i8").astype(np.int64)
+            numbered = rows.append_column("pass", pa.array(np.full(len(rows), number, np.int32)))
             yield numbered.append_column("key", pa.array(keys))

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from orderwatch.llm import queries
 from orderwatch.llm.embedding_dedup import embedding_groups
 from orderwatch.llm.projection_passes import ProjectionPasses
 from orderwatch.storage.scratch import Scratch
-from tests.llm.corpus import by_id, smallest_connected
+from tests.llm.corpus import by_id, smallest_connected, stored
 
 
 def embeddings(spark, rows):
@@ -86,14 +87,33 @@ def loose_cluster():
     return np.vstack([cluster, chance.normal(size=(1000, 256))]).astype(np.float32)
 
 
-def test_a_cluster_that_would_take_too_many_tiles_gets_further_passes(spark):
+def test_the_passes_alone_find_a_clusters_pairs_and_list_hardly_any_others(spark):
     vectors = embeddings(spark, list(enumerate(loose_cluster()))).toDF("node", "vector")
     with Scratch(spark) as scratch:
-        pairs, dense = ProjectionPasses(0.9, window=8).candidates(vectors, block_vectors=1, scratch=scratch)
-        met = {row.node for row in pairs.filter("node < 2000 AND neighbour = node + 2000").collect()}
-        dense = {row.node for row in dense.collect()}
-    assert len(met) >= 0.9 * 2000
-    assert len(met | {node for node in range(2000) if {node, node + 2000} <= dense}) >= 0.995 * 2000
+        pairs = ProjectionPasses(0.9, window=8).candidates(vectors, scratch).collect()
+    assert sum(pair.neighbour == pair.node + 2000 for pair in pairs) >= 0.995 * 2000
+    assert len(pairs) <= 2100 and not any(pair.crowd for pair in pairs)
+
+
+def test_a_chain_that_hangs_on_a_crowd_keeps_all_its_links(spark):
+    chance = np.random.default_rng(5)
+    angles = math.acos(0.93) * np.arange(5)
+    chain = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((5, 30))])
+    vectors = np.vstack([turned(np.tile(chain[0], (200, 1)), 0.9999, chance), chain[1:]]).astype(np.float32)
+    found, expected = link_counts(spark, vectors, window=32)
+    assert found.tolist() == expected.tolist() and found[-4:].tolist() == [201, 2, 2, 1]
+
+
+def test_the_query_equals_all_pairs_on_the_sample_with_near_copies(spark, medium_dir, tmp_path):
+    chance = np.random.default_rng(6)
+    sample = unit(np.array(list(stored(medium_dir, "embeddings", "embedding").values())))
+    copies = turned(np.repeat(sample[:20], np.arange(20), axis=0), 0.96, chance)
+    vectors = np.vstack([sample, copies]).astype(np.float32)
+    embeddings(spark, list(enumerate(vectors))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.9
+    first = smallest_connected(range(len(vectors)), np.argwhere(linked).tolist())
+    expected = [(number, linked[number].sum() - 1, first[number], first[number] == number) for number in first]
+    assert sorted(queries.near_embeddings(spark, str(tmp_path)).collect()) == expected
 
 
 def test_pairs_inside_a_loose_cluster_are_found(spark):
