@@ -48,6 +48,7 @@ def fit_logistic(
     penalty: float,
     least: np.ndarray | float = -np.inf,
     importance: np.ndarray | float = 1.0,
+    steps: int = 120,
 ) -> np.ndarray:
     """The weights, none below ``least``, that minimise the summed log loss plus a quadratic ``penalty``.
 
@@ -58,7 +59,7 @@ def fit_logistic(
     features = examples.shape[1]
     weights = prior = np.maximum(np.zeros((classes - 1, features + 1)), least)
     step, previous = np.full_like(weights, 0.1), np.zeros_like(weights)
-    for _ in range(120):
+    for _ in range(steps):
         errors = (softmax(examples.logits(weights)) - np.eye(classes)[labels]).T[1:] * importance
         gradient = penalty * (weights - prior)
         for own, error in zip(gradient, errors):

@@ -1,4 +1,4 @@
-"""Find licence notices with a logistic regression on each paragraph's words and word pairs.
+"""Find licence notices with one logistic regression per family on each paragraph's words and word pairs.
 
 The model is small, so it enters the plan as constants and a scan is one projection of built-in functions.
 """
@@ -9,15 +9,17 @@ import itertools
 import json
 import random
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.llm.fitting import SparseRows, bounded_sample, fit_logistic, softmax
-from orderwatch.llm.licence_texts import CITATIONS, FAMILIES, ORDINARY_SENTENCES, OTHER_LICENCES, Family
+from orderwatch.llm import licence_texts
+from orderwatch.llm.fitting import SparseRows, bounded_sample, fit_logistic
+from orderwatch.llm.licence_texts import FAMILIES, Family
 from orderwatch.llm.texts import evaluated_once, whole_text
 
 UNKNOWN = "unknown"
@@ -27,19 +29,31 @@ PARAGRAPH_BREAK = r"\n(?<!(?:^|\n)[^\n]{49,119}[^\s.!?]\r?\n)"
 # These are features only in a pair with another word, which lets most paragraphs go without any.
 _STOP_WORDS = frozenset("a an and any are as at be by for from in is it of on or that the this to was with".split())
 _TABLE_BUCKETS = 512
+_SENTENCE_BREAK = r"(?<=[.!?])\s+(?!\d)"
+# A name with fewer n-grams, which is up to three words, may mean something else unless its sentence grants a licence.
+_UNMISTAKABLE_GRAMS = 7
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """``bias`` and each n-gram's ``weights`` have one entry per class, and ``templates`` each class's sets of n-grams.
+    """``bias``, each n-gram's ``weights`` and ``templates`` have one entry per family.
 
-    The first class is ``UNKNOWN``: no notice, or one of a family that the model wasn't given.
+    A template is a mapping of its ``grams`` and its ``kind``: a ``passage``, a short ``name`` or a ``fallback``.
+    A paragraph that is likely of no family is ``UNKNOWN``: no notice, or one that the model wasn't given.
     """
 
-    classes: Sequence[str]
+    families: Sequence[str]
     bias: Sequence[float]
     weights: Mapping[str, Sequence[float]]
-    templates: Sequence[Sequence[Sequence[str]]]
+    templates: Sequence[Sequence[Mapping[str, object]]]
+
+
+class _Example(NamedTuple):
+    """A text, the families that it grants, and the ``wording`` that it shares with other examples, if any."""
+
+    text: str
+    families: tuple[str, ...]
+    wording: str | None = None
 
 
 def train_licence_model(
@@ -53,35 +67,60 @@ def train_licence_model(
     At most ``max_background`` documents lend one paragraph each, unless it speaks of licences or rights. They
     teach the model which of its words are everyday ones in this corpus. An empty corpus lends none.
     """
-    spark, classes = docs.sparkSession, [UNKNOWN, *families]
-    texts, names = zip(*_examples(families))
-    examples = _ngrams_of(spark, texts)
-    vocabulary = sorted({gram for grams in examples for gram in grams if not _STOP_WORDS.issuperset(gram.split())})
+    spark, examples = docs.sparkSession, [*_citations(families), *_passages(families)]
+    grams = _ngrams_of(spark, [example.text for example in examples])
+    granting = (gram for example, own in zip(examples, grams) if example.families for gram in own)
+    vocabulary = sorted({gram for gram in granting if not _STOP_WORDS.issuperset(gram.split())})
     background = _background(docs, vocabulary, max_background, paragraph_break)
-    labels = np.array([*map(classes.index, names), *[0] * len(background)])
-    weights = _fit_calibrated([*examples, *background], labels, vocabulary, len(classes))
-    *by_gram, bias = np.vstack([np.zeros(weights.shape[1]), weights]).T.round(4).tolist()
+    examples += [_Example("", (), f"paragraph {number}") for number in range(len(background))]
 
-    wordings = [(*family.names, *family.passages) for family in families.values()]
-    grams = iter(_ngrams_of(spark, [text for wording in wordings for text in wording]))
-    templates = [[], *([next(grams) for _ in wording] for wording in wordings)]
-    return LicenceModel(classes, bias, dict(zip(vocabulary, by_gram)), templates)
+    labels = np.array([[name in example.families for name in families] for example in examples], np.int64)
+    held_wordings = set(sorted({example.wording for example in examples} - {None})[1::4])
+    held = np.array([example.wording in held_wordings for example in examples])
+    *by_gram, bias = _fit_calibrated([*grams, *background], labels, held, vocabulary).T.round(4).tolist()
+    return LicenceModel(list(families), bias, dict(zip(vocabulary, by_gram)), _templates(spark, families))
 
 
-def _examples(families: Mapping[str, Family]) -> Iterator[tuple[str, str]]:
-    """Every name in every citation, and passages as they are found: after a copyright line, cut and reworded."""
+def _citations(families: Mapping[str, Family]) -> Iterator[_Example]:
+    """Every name in every citation and in choices with others, and short names where they mean something else."""
     chance = random.Random(0)
-    for name, family in {UNKNOWN: Family(OTHER_LICENCES, ORDINARY_SENTENCES), **families}.items():
-        for citation, title in itertools.product(CITATIONS, family.names):
-            yield citation.format(title), name
-        for passage, opening in itertools.product(family.passages, ("", "Copyright (c) 2020 the authors. ")):
+    titles = [(title, name) for name, family in families.items() for title in family.names]
+    for title, name in [*titles, *((title, UNKNOWN) for title in licence_texts.OTHER_LICENCES)]:
+        for citation in licence_texts.CITATIONS:
+            opening = chance.choice(licence_texts.OPENINGS) if name != UNKNOWN else ""
+            yield _Example(opening + citation.format(title), (name,), citation)
+        for choice in licence_texts.CHOICES:
+            other_title, other_name = chance.choice(titles)
+            yield _Example(choice.format(title, other_title), (name, other_name), choice)
+        if title.isalnum():
+            yield from (_Example(mention.format(title), (), mention) for mention in licence_texts.MENTIONS)
+
+
+def _passages(families: Mapping[str, Family]) -> Iterator[_Example]:
+    """Passages as they are found: after a copyright line, cut and reworded."""
+    chance = random.Random(0)
+    for name, family in {UNKNOWN: Family((), licence_texts.ORDINARY_SENTENCES), **families}.items():
+        openings = licence_texts.OPENINGS[: 2 if name == UNKNOWN else None]
+        for passage, opening in itertools.product((*family.passages, *family.fallbacks), openings):
             words = passage.split()
-            yield opening + passage, name
+            yield _Example(opening + passage, (name,))
             for _ in range(4):
                 left_out = chance.sample(range(len(words)), len(words) // 6)
                 reworded = [word for place, word in enumerate(words) if place not in left_out]
                 start = chance.randint(0, len(words) // 6)
-                yield opening + " ".join(reworded[start:]), name
+                yield _Example(opening + " ".join(reworded[start:]), (name,))
+
+
+def _templates(spark: SparkSession, families: Mapping[str, Family]) -> list[list[dict[str, object]]]:
+    texts = [text for family in families.values() for text in itertools.chain(*family)]
+    grams = dict(zip(texts, _ngrams_of(spark, texts)))
+
+    def template(text: str, family: Family) -> dict[str, object]:
+        is_short_name = text in family.names and len(grams[text]) < _UNMISTAKABLE_GRAMS
+        kind = "name" if is_short_name else "fallback" if text in family.fallbacks else "passage"
+        return {"grams": grams[text], "kind": kind}
+
+    return [[template(text, family) for text in itertools.chain(*family)] for family in families.values()]
 
 
 def _ngrams_of(spark: SparkSession, texts: Sequence[str]) -> list[list[str]]:
@@ -98,8 +137,10 @@ def _background(docs: DataFrame, vocabulary: Sequence[str], max_rows: int, parag
     return sorted(row[0] for row in plain.select(_words(F.col("paragraph")).alias("words")).select(known).collect())
 
 
-def _fit_calibrated(examples: list[list[str]], labels: np.ndarray, vocabulary: list[str], classes: int) -> np.ndarray:
-    """Fit on three quarters, choose the sharpness and the odds of ``UNKNOWN`` that suit the rest, and refit on all."""
+def _fit_calibrated(
+    examples: list[list[str]], labels: np.ndarray, held: np.ndarray, vocabulary: list[str]
+) -> np.ndarray:
+    """Fit without the ``held`` wordings, choose the sharpness and the odds of ``UNKNOWN`` that suit them, and refit."""
     column_of = {gram: column for column, gram in enumerate(vocabulary)}
 
     def matrix(chosen: np.ndarray) -> SparseRows:
@@ -108,15 +149,14 @@ def _fit_calibrated(examples: list[list[str]], labels: np.ndarray, vocabulary: l
         return SparseRows(row, column, np.ones(len(row)), (chosen.sum(), len(vocabulary)))
 
     def fit(chosen: np.ndarray) -> np.ndarray:
-        return fit_logistic(matrix(chosen), labels[chosen], classes, penalty=0.3)
+        rows = matrix(chosen)
+        return np.vstack([fit_logistic(rows, own, 2, penalty=0.1, steps=50) for own in labels[chosen].T])
 
-    held = np.random.default_rng(0).random(len(labels)) < 0.25
-    logits = matrix(held).logits(fit(~held))
+    logits, signs = matrix(held).logits(fit(~held))[:, 1:], 2 * labels[held] - 1
 
     def log_loss(calibration: tuple[float, float]) -> float:
         sharpness, doubt = calibration
-        probabilities = softmax(sharpness * logits + doubt * np.eye(classes)[0])
-        return -np.log(probabilities[np.arange(len(logits)), labels[held]]).mean()
+        return np.logaddexp(0, -signs * (sharpness * logits - doubt)).mean()
 
     sharpness, doubt = min(itertools.product(np.arange(0.5, 2.1, 0.25), np.arange(-3, 3.1, 0.5)), key=log_loss)
     weights = sharpness * fit(np.ones(len(labels), bool))
@@ -131,49 +171,85 @@ def with_licences(
     min_match: float = 0.7,
     paragraph_break: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
-    """Add ``notices``, the paragraphs that are likely of one family, and ``licences``, the families confirmed.
+    """Add ``notices``, one for each family that a paragraph likely grants, and ``licences``, the families confirmed.
 
     A notice has its ``paragraph`` (from 0), ``family`` and ``probability``. Its ``match`` is the greatest share
-    of a template's n-grams that it contains, and it is ``confirmed`` from ``min_match``. ``licences`` is sorted
-    and distinct. Both are empty for a text without notices, a null or empty one included. Of equally likely
-    classes the first wins. ``paragraph_break`` is a Java pattern; the default keeps wrapped sentences together.
+    of a template's n-grams that it contains, and it is ``confirmed`` from ``min_match``. A short name counts only
+    in a sentence that grants a licence, and a clause that denies one isn't read. "All rights reserved" isn't
+    confirmed if its paragraph grants another licence, or if it ends a copyright line and the next paragraph does.
+
+    ``licences`` is sorted and distinct. Both are empty for a text without notices, a null or empty one included.
+    Families are decided independently, so equally likely ones all appear, in the model's order.
+    ``paragraph_break`` is a Java pattern; the default keeps wrapped sentences together.
     """
     single_words = [gram for gram in model.weights if " " not in gram]
-    templates = _constant(model.templates, "array<array<array<string>>>")
+    templates = _constant(model.templates, "array<array<struct<grams: array<string>, kind: string>>>")
+
+    def has_features(paragraph: Column) -> Column:
+        """Every feature holds one of the single words, and the bias alone says ``UNKNOWN``."""
+        return F.exists(_words(paragraph["text"]), lambda word: word.isin(single_words))
 
-    def split(text: Column, number: Column) -> Column:
-        return F.struct(number.alias("paragraph"), _words(text).alias("grams"))
+    def likely_families(paragraph: Column) -> Column:
+        def decide(logit: Column, family: Column) -> Column:
+            return F.struct(family.alias("family"), (1 / (1 + F.exp(-logit))).alias("probability"))
 
-    def decide(paragraph: Column) -> Column:
-        logits = paragraph["logits"]
-        best = (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
-        odds = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - F.array_max(logits)))
-        return paragraph.withField("best", best).withField("probability", 1 / odds)
+        decided = F.transform(_logits(paragraph["grams"], model), decide)
+        return F.filter(decided, lambda decision: decision["probability"] >= min_probability)
 
-    def compare(paragraph: Column) -> Column:
-        own = F.get(templates, paragraph["best"])
-        shares = F.transform(own, lambda grams: F.size(F.array_intersect(grams, paragraph["grams"])) / F.size(grams))
+    def granting_grams(paragraph: Column) -> Column:
+        sentences = F.filter(F.split(paragraph["text"], _SENTENCE_BREAK), lambda text: text.rlike(licence_texts.GRANT))
+        return F.flatten(F.transform(F.transform(sentences, _words), _ngrams))
+
+    def compare(paragraph: Column, decision: Column) -> Column:
+        def share(template: Column) -> Column:
+            found = F.when(template["kind"] == "name", paragraph["granting"]).otherwise(paragraph["grams"])
+            return F.size(F.array_intersect(template["grams"], found)) / F.size(template["grams"])
+
+        own = F.get(templates, decision["family"])
+        firm = F.exists(own, lambda template: (template["kind"] != "fallback") & (share(template) >= min_match))
         return F.struct(
-            paragraph["paragraph"].alias("paragraph"),
-            F.get(F.lit(list(model.classes)), paragraph["best"]).alias("family"),
-            paragraph["probability"].alias("probability"),
-            F.array_max(shares).alias("match"),
+            paragraph["number"].alias("paragraph"),
+            F.get(F.lit(list(model.families)), decision["family"]).alias("family"),
+            decision["probability"].alias("probability"),
+            F.array_max(F.transform(own, share)).alias("match"),
+            firm.alias("firm"),
+            paragraph["text"].rlike(r"(?i)copyright|©|\(c\)").cast("int").alias("reach"),
         )
 
-    found = F.transform(F.split(whole_text(), paragraph_break), split)
-    # Every feature holds one of the single words, and the bias alone says UNKNOWN.
-    found = F.filter(found, lambda paragraph: F.exists(paragraph["grams"], lambda word: word.isin(single_words)))
-    found = F.transform(found, lambda paragraph: paragraph.withField("grams", _ngrams(paragraph["grams"])))
-    found = F.transform(found, lambda paragraph: paragraph.withField("logits", _logits(paragraph["grams"], model)))
-    found = F.transform(found, decide)
-    found = F.filter(found, lambda paragraph: (paragraph["best"] > 0) & (paragraph["probability"] >= min_probability))
-    found = F.transform(found, compare)
-    found = F.transform(found, lambda notice: notice.withField("confirmed", notice["match"] >= min_match))
+    def notices(paragraph: Column) -> Column:
+        return F.transform(paragraph["likely"], lambda decision: compare(paragraph, decision))
+
+    found = F.split(whole_text(), paragraph_break)
+    found = F.transform(found, lambda text, number: F.struct(number.alias("number"), text.alias("text")))
+    found = F.filter(found, has_features)
+    found = _with_field(found, "text", lambda paragraph: F.regexp_replace(paragraph["text"], licence_texts.DENIAL, ""))
+    found = _with_field(found, "grams", lambda paragraph: _words(paragraph["text"]))
+    found = _with_field(found, "grams", lambda paragraph: _ngrams(paragraph["grams"]))
+    found = F.filter(_with_field(found, "likely", likely_families), lambda paragraph: F.size(paragraph["likely"]) > 0)
+    found = F.flatten(F.transform(_with_field(found, "granting", granting_grams), notices))
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])["family"]
     scanned = docs.withColumn("notices", evaluated_once(found))
+    scanned = scanned.withColumn("notices", _with_confirmation(F.col("notices"), min_match))
     return scanned.withColumn("licences", F.array_sort(F.array_distinct(confirmed)))
 
 
+def _with_confirmation(notices: Column, min_match: float) -> Column:
+    """A ``firm`` notice is confirmed, and a fallback unless a firm one follows within its ``reach`` of paragraphs."""
+
+    def confirm(notice: Column) -> Column:
+        def overrides(other: Column) -> Column:
+            return other["firm"] & (other["paragraph"] - notice["paragraph"]).between(0, notice["reach"])
+
+        confirmed = notice["firm"] | (notice["match"] >= min_match) & ~F.exists(notices, overrides)
+        return notice.withField("confirmed", confirmed).dropFields("firm", "reach")
+
+    return F.transform(notices, confirm)
+
+
+def _with_field(structs: Column, name: str, value: Callable[[Column], Column]) -> Column:
+    return F.transform(structs, lambda struct: struct.withField(name, value(struct)))
+
+
 def _words(text: Column) -> Column:
     spelt_alike = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.regexp_extract_all(spelt_alike, F.lit(r"[\p{L}\p{N}]+"), 0)

@@ -6,10 +6,14 @@ from typing import NamedTuple
 
 
 class Family(NamedTuple):
-    """The names by which a family of licences is cited, and passages of its standard texts."""
+    """The names by which a family of licences is cited, and passages of its standard texts.
+
+    ``fallbacks`` are passages that count only if no other licence is granted with them.
+    """
 
     names: tuple[str, ...]
     passages: tuple[str, ...] = ()
+    fallbacks: tuple[str, ...] = ()
 
 
 _GNU_GRANT = (
@@ -25,7 +29,7 @@ def _gnu(title: str, short: str) -> Family:
 
 def _creative_commons(*variants: tuple[str, str]) -> Family:
     forms = ("CC {1}", "CC-{1}-4.0", "Creative Commons {0}", "Creative Commons {0} 4.0 International License")
-    return Family(tuple(form.format(*variant) for variant in variants for form in forms))
+    return Family(tuple(form.format(*variant) for variant in variants for form in (*forms, "CC {1} 3.0")))
 
 
 FAMILIES = {
@@ -40,7 +44,7 @@ FAMILIES = {
         ),
     ),
     "BSD": Family(
-        ("BSD License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
+        ("BSD License", "BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
         (
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
             " that the following conditions are met:",
@@ -58,7 +62,7 @@ FAMILIES = {
     "CC-BY-SA": _creative_commons(("Attribution-ShareAlike", "BY-SA")),
     "GPL": _gnu("General Public License", "GPL"),
     "ISC": Family(
-        ("ISC License",),
+        ("ISC License", "ISC"),
         (
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
             " hereby granted",
@@ -66,15 +70,12 @@ FAMILIES = {
     ),
     "LGPL": _gnu("Lesser General Public License", "LGPL"),
     "MIT": Family(
-        ("MIT License", "MIT-style license", "Expat License"),
+        ("MIT License", "MIT", "MIT-style license", "Expat License"),
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
             ' associated documentation files (the "Software"), to deal in the Software without restriction',
             "The above copyright notice and this permission notice shall be included in all copies or substantial"
             " portions of the Software.",
-            "SPDX-License-Identifier: MIT",
-            "Licensed under MIT",
-            "License: MIT",
         ),
     ),
     "MPL": Family(
@@ -84,11 +85,11 @@ FAMILIES = {
     "proprietary": Family(
         ("proprietary license", "commercial license agreement"),
         (
-            "All rights reserved.",
             "Proprietary and confidential.",
             "Unauthorized copying of this file, via any medium, is strictly prohibited.",
             "No part of this publication may be reproduced without the prior written permission of the publisher.",
         ),
+        ("All rights reserved.",),
     ),
     "public-domain": Family(
         ("CC0", "CC0 1.0 Universal", "Unlicense", "Public Domain Dedication"),
@@ -113,6 +114,25 @@ CITATIONS = (
     "This work is licensed under {} 4.0.",
     "Use of this source code is governed by the {}.",
 )
+# The ways in which notices offer a choice of two.
+CHOICES = (
+    "Dual-licensed under {} and {}.",
+    "SPDX-License-Identifier: {} OR {}",
+    "You may use it under either the {} or the {}.",
+)
+# The copyright lines that precede notices.
+OPENINGS = ("", "Copyright (c) 2020 the authors. ", "Copyright 2015 Example Inc. All rights reserved. ")
+
+# Java patterns for a phrase that grants a licence, and for a clause that denies one.
+GRANT = (
+    r"(?i)\blicen[cs]e[ds]?\b|\bterms\W+of\b|\b(covered|governed)\W+by\b"
+    r"|\b(available|distributed|domain|it|offered|provided|published|released|shared)\W+under\b"
+)
+DENIAL = (
+    r"(?i)(\bnot|\bnever|\bno\W+longer|n['’]t)\W+((be|been|yet|\w+ly)\W+)?"
+    r"((available|distributed|licen[cs]ed|offered|published|released)\W+under|(covered|governed)\W+by)\b"
+    r"((?!\bbut\b)[^.,;!?]|\.(?=\d)){0,120}"
+)
 
 # Licences of other families, and sentences that use the words of notices without being one.
 OTHER_LICENCES = ("Artistic License", "Boost Software License", "Eclipse Public License", "Open Font License", "zlib")
@@ -128,3 +148,10 @@ ORDINARY_SENTENCES = (
     "The domain is not public, and its source code is confidential.",
     "The following conditions are met in all of these forms.",
 )
+# Sentences in which a short name of a licence means something else.
+MENTIONS = (
+    "{} rose by two percent in early trading.",
+    "Connect pin {} to the ground of the board.",
+    "El precio del {} ha subido otra vez.",
+    "We met the team from {} at the conference.",
+)

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+import math
+import re
 import textwrap
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderwatch.llm import queries
-from orderwatch.llm.licence_scan import train_licence_model, with_licences
-from orderwatch.llm.licence_texts import FAMILIES
+from orderwatch.llm.licence_scan import LicenceModel, train_licence_model, with_licences
+from orderwatch.llm.licence_texts import DENIAL, FAMILIES, GRANT
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 
 # Notices that are made up for the tests, in wordings that the model isn't trained on.
@@ -37,6 +39,25 @@ NO_KNOWN_NOTICE = [
     "Released under the Frobnitz Community License.",
     "This work is licensed under the Eclipse Public License, version 2.",
 ]
+HEADERS = {
+    "Copyright 2019 Example. All rights reserved. Use of this source code is governed by a BSD-style license that "
+    "can be found in the LICENSE file.": ["BSD"],
+    "// Copyright 2009 The Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n"
+    "// license that can be found in the LICENSE file.": ["BSD"],
+    "Copyright (c) Example Corporation. All rights reserved. Licensed under the MIT License.": ["MIT"],
+    "Licensed under the MIT License or the Apache License, Version 2.0, at your option.": ["Apache", "MIT"],
+    "SPDX-License-Identifier: MIT OR GPL-3.0-or-later": ["GPL", "MIT"],
+    "SPDX-License-Identifier: (BSD-3-Clause AND MPL-2.0)": ["BSD", "MPL"],
+    "The tool is offered under the AGPL, or else under a commercial license agreement.": ["AGPL", "proprietary"],
+    "It is not released under the GPL but is licensed under the MIT License.": ["MIT"],
+    "Er kam mit dem Zug. Licensed under the Apache License.": ["Apache"],
+    "Photo: A. Example, CC BY-SA 4.0": ["CC-BY-SA"],
+    "Il prezzo del GPL sale ancora in Italia.": [],
+    "Set register CC0 to zero before the call.": [],
+    "This project is not licensed under the GPL.": [],
+    "The fonts are no longer distributed under the Apache License.": [],
+    "The ISC meets in June, and LGPL is on its agenda.": [],
+}
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +73,40 @@ def test_unseen_wordings_get_their_family_and_other_sentences_none(spark, model)
     assert not any(result[text] for text in NO_KNOWN_NOTICE)
 
 
+def test_choices_reservations_denials_and_mere_mentions(spark, model):
+    assert dict(with_licences(documents(spark, HEADERS), model).select("text", "licences").collect()) == HEADERS
+
+
+def notices_by_hand(paragraph, model):
+    def ngrams(text):
+        words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+        return {*words, *map(" ".join, zip(words, words[1:]))}
+
+    def share(grams, kind):
+        return len((granting if kind == "name" else found).intersection(grams)) / len(grams)
+
+    paragraph = re.sub(DENIAL, "", paragraph)
+    sentences = [sentence for sentence in re.split(r"[.!?]\s+(?!\d)", paragraph) if re.search(GRANT, sentence)]
+    found, granting = ngrams(paragraph), set().union(*map(ngrams, sentences))
+    for number, family in enumerate(model.families):
+        logit = model.bias[number] + sum(model.weights[gram][number] for gram in found & model.weights.keys())
+        if logit >= 0:
+            match = max(share(**template) for template in model.templates[number])
+            yield 0, family, pytest.approx(1 / (1 + math.exp(-logit))), match
+
+
+def test_probabilities_and_matches_equal_those_worked_out_in_python(spark, model):
+    texts = [text for text in [*UNSEEN, *NO_KNOWN_NOTICE, *HEADERS] if "\n" not in text]
+    for row in with_licences(documents(spark, texts), model).collect():
+        assert [notice[:4] for notice in row.notices] == list(notices_by_hand(row.text, model))
+
+
+def test_equally_likely_families_are_all_reported(spark):
+    tied = LicenceModel(["b", "a"], [-1.0, -1.0], {"word": [3.0, 3.0]}, [[{"grams": ["word"], "kind": "passage"}]] * 2)
+    row = with_licences(documents(spark, ["word"]), tied).first()
+    assert [notice.family for notice in row.notices] == ["b", "a"] and row.licences == ["a", "b"]
+
+
 def test_notices_are_found_anywhere_in_a_long_text_without_python_or_a_shuffle(spark, model):
     lines = [*map(prose, range(500)), "Released under the MIT License.", ""]
     lines.append(f"{prose(1)}. All rights reserved. {prose(2)}")
