@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +51,9 @@ def language_model_scores(
 
     Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     and two log10 probabilities of the text: ``score``, and ``base_score`` under unigrams with half a count added.
+    ``left_out_score`` is ``score`` without the document's own counts, but with the same weights and vocabulary.
+    Filter by that one: a training text is likely under its own counts, whatever it says.
+
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token. One training
     document in ``tuning_folds``, by a hash of its id, tunes the weights; scores use the counts of all.
 
@@ -69,7 +73,7 @@ def language_model_scores(
         totals = {"tokens": corpus.tokens.training, "documents": corpus.documents.training}
         score = partial(_score, mixture=_tuned_mixture(corpus, order, scratch), **totals)
         counts = "n_tokens long, n_known long, train_tokens long"
-        schema = f"doc_id long, training boolean, {counts}, base_score double, score double"
+        schema = f"doc_id long, training boolean, {counts}, base_score double, score double, left_out_score double"
         return computed_once(corpus.map_documents(score, schema))
 
 
@@ -77,7 +81,7 @@ def _bucket(contexts: np.ndarray) -> np.ndarray:
     return (2 * np.log2(contexts)).astype(np.int64)
 
 
-def _contexts(counts: np.ndarray, starts: np.ndarray, tokens: int, documents: int) -> np.ndarray:
+def _contexts(counts: np.ndarray, starts: np.ndarray, tokens: ArrayLike, documents: ArrayLike) -> np.ndarray:
     """A context occurs as often as the shorter n-gram that ends just before; a begin mark once per document."""
     contexts = np.roll(counts, (1, 1), axis=(0, 1))
     contexts[:, starts] = documents
@@ -86,9 +90,12 @@ def _contexts(counts: np.ndarray, starts: np.ndarray, tokens: int, documents: in
 
 
 def _score(counts: Counts, mixture: Mixture, tokens: int, documents: int) -> pa.Table:
-    ngrams = counts.training
+    ngrams, lengths = counts.counts, counts.documents["n_tokens"].to_numpy()
     base = (ngrams[0] + 0.5) / (tokens + 0.5 * (mixture.vocabulary + 1))
     mixed = mixture.probabilities(ngrams, _contexts(ngrams, counts.starts, tokens, documents))
+    others, training = ngrams - counts.own(), counts.tokens_in("training")
+    other_totals = tokens - training * np.repeat(lengths, lengths), documents - training[counts.starts]
+    left_out = mixture.probabilities(others, _contexts(others, counts.starts, *other_totals))
     return pa.table(
         {
             **{name: counts.documents[name] for name in ("doc_id", "training", "n_tokens")},
@@ -96,6 +103,7 @@ def _score(counts: Counts, mixture: Mixture, tokens: int, documents: int) -> pa.
             "train_tokens": np.full(len(counts.documents), tokens),
             "base_score": np.add.reduceat(np.log10(base), counts.starts),
             "score": np.add.reduceat(np.log10(mixed), counts.starts),
+            "left_out_score": np.add.reduceat(np.log10(left_out), counts.starts),
         }
     )
 
@@ -109,8 +117,7 @@ def _tuned_mixture(corpus: CountedCorpus, order: int, scratch: Scratch) -> Mixtu
     tokens, documents = (totals.training - totals.tuning for totals in (corpus.tokens, corpus.documents))
 
     def tuning_events(counts: Counts) -> pa.Table:
-        deleted, chosen = counts.training - counts.tuning, counts.tokens_in("tuning")
-        events = np.stack([deleted[:, chosen], _contexts(deleted, counts.starts, tokens, documents)[:, chosen]])
+        events = np.stack([counts.counts, _contexts(counts.counts, counts.starts, tokens, documents)])
         return pa.table({"events": to_varints(events.T.ravel(), np.array([0, events.size]))})
 
     def tally(batches: Iterator[pa.RecordBatch], below: Mixture) -> Iterator[pa.RecordBatch]:
@@ -123,7 +130,7 @@ def _tuned_mixture(corpus: CountedCorpus, order: int, scratch: Scratch) -> Mixtu
             cells = _bucket(context[seen]) * _STEPS + step.clip(0, _STEPS - 1).astype(np.int64)
             yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "tokens"])
 
-    events = scratch.keep(corpus.map_documents(tuning_events, "events binary"))
+    events = scratch.keep(corpus.map_tuning_documents(tuning_events, "events binary"))
     mixture = Mixture(corpus.vocabulary)
     for _ in range(order):
         tallies = events.mapInArrow(partial(tally, below=mixture), "cell long, tokens long")

@@ -3,7 +3,8 @@
 A row per token would shuffle many times the corpus. Instead, documents are stored in *blocks* of a few
 megabytes. A block sends each of its distinct n-grams, with its own count, to the *shard* that owns that range
 of hashes. The shard adds up all blocks' counts and answers with the totals alone, in the order asked. So a hot
-n-gram costs one entry per block, no table is broadcast, and nothing is pruned.
+n-gram costs one entry per block, no table is broadcast, and nothing is pruned. Tuning documents have blocks of
+their own, so that tuning reads no others.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from orderwatch.llm.words import hashed_words
 from orderwatch.storage.scratch import Scratch
 
 _BEGIN, _END = arrays.mix(np.array([1, 2], np.uint64))
-_DOCUMENTS = "array<struct<doc_id: long, training: boolean, tuning: boolean, n_tokens: long>>"
+_DOCUMENTS = "array<struct<doc_id: long, training: boolean, n_tokens: long>>"
 _PARTS = ("training", "tuning")
-_COUNTS = "block long, shard int, training binary, tuning binary"
+_COUNTS = "block long, tuning boolean, shard int, counts binary"
 # About the bytes of a word and its blank, which makes a shard as large as a block.
 _BYTES_PER_TOKEN = 8
 _TOKENS_AT_ONCE = 2**16
@@ -49,10 +50,16 @@ class _Documents:
 
 @dataclass(frozen=True)
 class Counts(_Documents):
-    """By size and token, how often each part of the corpus has the n-gram that ends in the token."""
+    """By size and token, how often the n-gram that ends in the token occurs, and its number within the block."""
 
-    training: np.ndarray
-    tuning: np.ndarray
+    counts: np.ndarray
+    ngrams: np.ndarray
+
+    def own(self) -> np.ndarray:
+        """How much of each count is the token's own document's."""
+        documents = np.repeat(np.arange(len(self.documents)), self.documents["n_tokens"])
+        places = [arrays.distinct_hashes(arrays.mix(keys.view(np.uint64)))[1] for keys in documents << 32 | self.ngrams]
+        return np.stack([np.bincount(by_token)[by_token] for by_token in places]) * self.tokens_in("training")
 
 
 @dataclass(frozen=True)
@@ -88,7 +95,7 @@ class CountedCorpus:
     """
 
     def __init__(self, rows: DataFrame, order: int, block_bytes: int, scratch: Scratch) -> None:
-        schema = f"documents {_DOCUMENTS}, vocabulary binary, codes binary"
+        schema = f"tuning boolean, documents {_DOCUMENTS}, vocabulary binary, codes binary"
         blocks = rows.mapInArrow(partial(_to_blocks, block_bytes=block_bytes), schema)
         self._order, self._blocks = order, scratch.keep(blocks.withColumn("block", F.monotonically_increasing_id()))
 
@@ -96,7 +103,8 @@ class CountedCorpus:
             return F.struct(*[F.coalesce(F.sum(F.when(F.col(part), amount)), F.lit(0)).alias(part) for part in _PARTS])
 
         sums = F.sum("n_tokens"), total(F.col("n_tokens")), total(F.lit(1))
-        all_tokens, self.tokens, self.documents = self._blocks.select(F.inline("documents")).agg(*sums).first()
+        documents = self._blocks.select("tuning", F.inline("documents"))
+        all_tokens, self.tokens, self.documents = documents.agg(*sums).first()
         shards = math.ceil((all_tokens or 1) * _BYTES_PER_TOKEN / block_bytes)
 
         # One size at a time, and the largest while the least is stored, keeps the peak use of disk low.
@@ -104,47 +112,70 @@ class CountedCorpus:
         for size in range(order, 0, -1):
             asked = self._blocks.mapInArrow(partial(_ask, size=size, shards=shards), f"{_COUNTS}, hashes binary")
             by_shard = asked.repartitionById(shards, "shard").groupBy("shard")
-            answered = by_shard.applyInArrow(_answer, f"{_COUNTS}, kinds long")
+            answered = by_shard.applyInArrow(_answer, f"{_COUNTS}, deleted binary, kinds long")
             answers.append(scratch.keep(answered.withColumn("size", F.lit(size))))
         self.vocabulary = answers[-1].agg(F.sum("kinds")).first()[0] or 0
         self._answers = reduce(DataFrame.union, answers)
 
     def map_documents(self, function: Callable[[Counts], pa.Table], schema: str) -> DataFrame:
-        """Apply a function to the counts of all documents, a few at a time so that its arrays stay small."""
-        order = self._order
+        """Apply a function to all documents' counts in training, a few at a time so that its arrays stay small."""
+        return self._map(self._blocks, self._answers, function, schema)
+
+    def map_tuning_documents(self, function: Callable[[Counts], pa.Table], schema: str) -> DataFrame:
+        """The same for the tuning documents, with their counts in the other training documents."""
+        answers = self._answers.filter("tuning").withColumn("counts", F.col("deleted"))
+        return self._map(self._blocks.filter("tuning"), answers, function, schema)
 
-        def apply(stored: pa.Table, answers: pa.Table) -> pa.Table:
+    def _map(self, blocks: DataFrame, answers: DataFrame, function: Callable, schema: str) -> DataFrame:
+        sizes = range(1, self._order + 1)
+
+        def apply(stored: pa.Table, answered: pa.Table) -> pa.Table:
             block = Block.of(stored.to_batches()[0])
-            by_size = [_token_counts(block, answers, size) for size in range(1, order + 1)]
+            ngrams = np.stack([block.ngrams(size)[1].astype(np.int32) for size in sizes])
+            totals = [_totals(answered, size) for size in sizes]
             bounds, results = arrays.bounds_of(block.documents["n_tokens"].to_numpy()), []
             for first, end in pairwise(arrays.run_bounds(bounds[:-1] // _TOKENS_AT_ONCE)):
-                counts = np.stack([own[:, bounds[first] : bounds[end]] for own in by_size], axis=1, dtype=np.int64)
-                results.append(function(Counts(block.documents[first:end], *counts)))
+                some = ngrams[:, bounds[first] : bounds[end]]
+                counts = np.stack(list(map(np.take, totals, some)), dtype=np.int64)
+                results.append(function(Counts(block.documents[first:end], counts, some)))
             return pa.concat_tables(results)
 
-        return self._blocks.groupBy("block").cogroup(self._answers.groupBy("block")).applyInArrow(apply, schema)
+        # As many tasks as blocks, whatever the session's number of shuffle partitions.
+        tasks, sides = max(blocks.count(), 1), (blocks, answers.select("block", "shard", "size", "counts"))
+        stored, answered = (side.repartition(tasks, "block").groupBy("block") for side in sides)
+        return stored.cogroup(answered).applyInArrow(apply, schema)
+
 
+def _totals(answers: pa.Table, size: int) -> np.ndarray:
+    """The counts of a block's distinct n-grams, in the narrowest type that holds them."""
+    counts = arrays.from_varints(answers.filter(pc.equal(answers["size"], size)).sort_by("shard")["counts"])
+    return counts.astype(np.min_scalar_type(-counts.max() - 1))
 
-def _token_counts(block: Block, answers: pa.Table, size: int) -> np.ndarray:
-    """Both parts' counts of the n-gram that ends in each token, in the narrowest type that holds them."""
-    in_order = answers.filter(pc.equal(answers["size"], size)).sort_by("shard")
-    counts = np.stack([arrays.from_varints(in_order[part]) for part in _PARTS])
-    counts = counts.astype(np.min_scalar_type(-counts.max() - 1))
-    return counts.take(block.ngrams(size)[1], axis=1)
+
+def _block_rows(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Gather tuning documents and others apart, in batches of about ``block_bytes``."""
+    waiting: dict[bool, list[pa.RecordBatch]] = {}
+    for rows in (batch[part] for batch in batches for part in arrays.slices(batch["text"], -(-block_bytes // 8))):
+        for tuning in rows["tuning"].unique().to_pylist():
+            waiting.setdefault(tuning, []).append(rows.filter(pc.equal(rows["tuning"], tuning)))
+            if sum(part.nbytes for part in waiting[tuning]) >= block_bytes:
+                yield pa.concat_batches(waiting.pop(tuning))
+    yield from map(pa.concat_batches, waiting.values())
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in arrays.slices(batch["text"], block_bytes)):
+    for rows in _block_rows(batches, block_bytes):
         parts = [hashed_words(rows["text"][part]) for part in arrays.slices(rows["text"])]
         tokens = np.concatenate([np.insert(words, bounds[1:], _END) for words, bounds in parts])
         lengths = np.concatenate([np.diff(bounds) + 1 for _, bounds in parts])
-        documents = rows.select(["doc_id", *_PARTS]).append_column("n_tokens", pa.array(lengths)).to_struct_array()
+        documents = rows.select(["doc_id", "training"]).append_column("n_tokens", pa.array(lengths)).to_struct_array()
 
         # Frequent tokens get the short codes.
         vocabulary, places = arrays.distinct_hashes(tokens)
         by_frequency = np.argsort(-np.bincount(places))
         yield pa.record_batch(
             {
+                "tuning": rows["tuning"][:1],
                 "documents": pa.ListArray.from_arrays([0, len(rows)], documents),
                 "vocabulary": arrays.binary_rows(vocabulary[None, by_frequency]),
                 "codes": arrays.to_varints(np.argsort(by_frequency)[places], np.array([0, len(tokens)])),
@@ -158,17 +189,27 @@ def _ask(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Iterator[
         hashes, places = block.ngrams(size)
         owners = ((hashes >> 32) * shards >> 32).astype(np.int32)
         bounds = arrays.run_bounds(owners)
-        columns = {"block": pa.repeat(row["block"][0], len(bounds) - 1), "shard": owners[bounds[:-1]]}
-        for part in _PARTS:
-            columns[part] = arrays.to_varints(np.bincount(places[block.tokens_in(part)], minlength=len(hashes)), bounds)
+        counts = np.bincount(places[block.tokens_in("training")], minlength=len(hashes))
+        columns = {name: pa.repeat(row[name][0], len(bounds) - 1) for name in ("block", "tuning")}
+        columns |= {"shard": owners[bounds[:-1]], "counts": arrays.to_varints(counts, bounds)}
         yield pa.record_batch({**columns, "hashes": arrays.binary_array(hashes, bounds)})
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """The first answer also carries the shard's number of ``kinds`` of n-grams that occur in training."""
+    """Each block's ``counts`` in all training documents and, for a tuning block, with tuning documents ``deleted``.
+
+    The first answer also carries the shard's number of ``kinds`` of n-grams that occur in training.
+    """
     data, byte_bounds = arrays.flat_bytes(asked["hashes"])
     _, places = arrays.distinct_hashes(data.view(np.uint64))
-    totals = {part: np.bincount(places, arrays.from_varints(asked[part])).astype(np.int64) for part in _PARTS}
-    answers = {part: arrays.to_varints(totals[part][places], byte_bounds >> 3) for part in _PARTS}
-    kinds = np.pad([np.count_nonzero(totals["training"])], (0, len(asked) - 1))
-    return pa.table({"block": asked["block"], "shard": asked["shard"], **answers, "kinds": kinds})
+    counts, bounds, tuning = arrays.from_varints(asked["counts"]), byte_bounds >> 3, asked["tuning"].to_numpy()
+    of_tuning = np.repeat(tuning, np.diff(bounds))
+    totals, deleted = (np.bincount(places, own).astype(np.int64) for own in (counts, counts * ~of_tuning))
+    return pa.table(
+        {
+            **{name: asked[name] for name in ("block", "tuning", "shard")},
+            "counts": arrays.to_varints(totals[places], bounds),
+            "deleted": arrays.to_varints(deleted[places[of_tuning]], arrays.bounds_of(np.diff(bounds) * tuning)),
+            "kinds": np.pad([np.count_nonzero(totals)], (0, len(asked) - 1)),
+        }
+    )

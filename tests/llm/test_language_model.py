@@ -81,6 +81,11 @@ def test_scores_from_many_blocks_equal_those_from_dictionaries(spark):
     total = sum(model.probability([(token,), (second, token), (first, second, token)]) for token in following)
     assert total == pytest.approx(1)
 
+    for number in range(30):
+        model.count([texts[other] for other in training if other != number])
+        expected = sum(math.log10(model.probability(event)) for event in events(texts[number]))
+        assert result[number].left_out_score == pytest.approx(expected, rel=2e-3)
+
 
 def test_the_query_gives_exact_counts_and_beats_its_base_on_held_out_texts(spark, medium_dir):
     tokens = {doc_id: [*words_of(text), END] for doc_id, text in stored(medium_dir).items()}
@@ -93,6 +98,12 @@ def test_the_query_gives_exact_counts_and_beats_its_base_on_held_out_texts(spark
         assert result[doc_id][:6] == (doc_id, doc_id in held, len(own), known, total, pytest.approx(base))
     assert sum(result[doc_id].score for doc_id in held) > sum(result[doc_id].base_score for doc_id in held)
 
+    def typical(ids):
+        return np.median([result[doc_id].left_out_score / result[doc_id].n_tokens for doc_id in ids])
+
+    assert all(result[doc_id].left_out_score == result[doc_id].score for doc_id in held)
+    assert typical(tokens.keys() - held) == pytest.approx(typical(held), rel=0.05)
+
 
 def test_odd_rows_count_like_any_others(spark):
     rows = [*enumerate(ODD_TEXTS), (4, "x"), (None, "x unseen")]
@@ -105,5 +116,5 @@ def test_odd_rows_count_like_any_others(spark):
 
 def test_without_training_documents_all_scores_are_zero(spark):
     result = language_model_scores(documents(spark, ["a b", None]), F.lit(False), order=1)
-    assert sorted(result.collect()) == [(0, False, 3, 0, 0, 0.0, 0.0), (1, False, 1, 0, 0, 0.0, 0.0)]
+    assert sorted(result.collect()) == [(0, False, 3, 0, 0, 0.0, 0.0, 0.0), (1, False, 1, 0, 0, 0.0, 0.0, 0.0)]
     assert language_model_scores(documents(spark, []), F.lit(True)).collect() == []
