@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from orderwatch.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, slices
 from orderwatch.llm.texts import PerWorker, in_small_batches, whole_text
 from orderwatch.llm.words import WordCache
+from orderwatch.operators.partitioning import skew_join
 from orderwatch.storage.scratch import Scratch
 
 _ID_BYTES = 4
@@ -136,14 +137,20 @@ def pack(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Every ``length`` must be from 1 to ``capacity``.
 
-    Pieces are dealt at random into shards of about ``shard_pieces``, which are packed on their own. Every
-    shard has the corpus's mix of lengths, so this costs about one sequence per shard. Ties go by ``key``.
-    Repeated rows are packed separately, and spread over the shards like any others.
+    Pieces are dealt by a hash of ``key`` into shards of about ``shard_pieces``, which are packed on their own.
+    Every shard has the corpus's mix of lengths, so this costs about one sequence per shard. Ties go by ``key``,
+    so the result doesn't depend on the order or the partitions of the input. Repeated rows are packed separately;
+    only those that repeat often enough to fill an eighth of a shard are dealt by their place in the input.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    lots = pieces.select(F.struct("*").alias("row"), F.xxhash64(F.monotonically_increasing_id()).alias("lot"))
+    row, arrival = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("arrival")
+    lots = pieces.drop("sequence_id", "offset").select(row, arrival, F.xxhash64(*key, "length").alias("lot"))
     lots = Scratch(pieces.sparkSession).keep(lots)
-    shards = max(1, math.ceil(lots.count() / shard_pieces))
+    repeats, is_crowded = lots.groupBy("lot").count(), F.col("count") > max(shard_pieces // 8, 1)
+    count, any_crowded = repeats.agg(F.sum("count"), F.bool_or(is_crowded)).first()
+    shards = math.ceil((count or 1) / shard_pieces)
+    if any_crowded:
+        lots = skew_join(lots, repeats.filter(is_crowded), ["lot"], "left")
+        lots = lots.withColumn("lot", F.when(is_crowded, F.xxhash64("arrival")).otherwise(F.col("lot")))
 
     def pack_shard(shard: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         rows = pa.Table.from_struct_array(table["row"])

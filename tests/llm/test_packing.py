@@ -85,6 +85,15 @@ def test_the_sample_corpus_is_packed_with_little_waste(spark, medium_dir):
     assert len(gapless_sequences(packed, 4096)) <= math.ceil(sum(row.length for row in packed) / 4096) + 1
 
 
+def test_sequences_do_not_depend_on_partitions_and_a_repeated_row_fills_no_shard(spark):
+    pieces = spark.range(600).selectExpr("id AS doc_id", "0 AS piece", "1 + pmod(hash(id), 64) AS length")
+    one, other = (sorted(pack(pieces.repartition(count), 64, shard_pieces=100).collect()) for count in (1, 5))
+    assert one == other
+    repeated = pieces.withColumns({"doc_id": F.lit(7), "length": F.lit(9)})
+    shards = Counter(row.sequence_id % 6 for row in pack(repeated, 64, shard_pieces=100).collect())
+    assert shards.total() == 600 and max(shards.values()) < 150
+
+
 def test_an_empty_table_gives_no_pieces_and_an_overlong_piece_is_refused(spark):
     assert queries.packing_plan(documents(spark, [])).collect() == []
     with pytest.raises(PythonException, match="from 1 to 8"):
