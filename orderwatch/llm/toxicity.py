@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from orderwatch.llm.fitting import SparseRows, bounded_sample, fit_logistic
 from orderwatch.llm.folding import folded_words, without_accents
 from orderwatch.llm.near_dedup import near_duplicate_groups
-from orderwatch.llm.texts import in_small_batches, whole_text
+from orderwatch.llm.texts import PerWorker, in_small_batches, whole_text
 from orderwatch.storage.scratch import Scratch
 
 # Common English abuse by weight, and harmless phrases that contain some of it. A star stands for any ending.
@@ -54,11 +55,16 @@ class _Matcher:
     """Finds all terms and exceptions in one pass over a folded text."""
 
     def __init__(self, lexicon: Lexicon) -> None:
-        self._automaton = ahocorasick.Automaton()
-        for number, term in [*enumerate(lexicon.weights), *((None, phrase) for phrase in lexicon.exceptions)]:
+        self._terms = [*enumerate(lexicon.weights), *((None, phrase) for phrase in lexicon.exceptions)]
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for number, term in self._terms:
             bare = without_accents(pattern := _pattern(term))
-            self._automaton.add_word(bare, [*self._automaton.get(bare, []), (number, pattern)])
-        self._automaton.make_automaton()
+            automaton.add_word(bare, [*automaton.get(bare, []), (number, pattern)])
+        automaton.make_automaton()
+        return automaton
 
     def densities(self, text: str) -> dict[int, float]:
         """The number of matches of each term that has any, normalised by the text's length."""
@@ -89,12 +95,11 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon = BASIC_LEXICON, output: str
 
     It depends on the text alone. A null or empty text scores like any other without a match.
     """
-    weights = list(lexicon.weights.values())
+    weights, shared = list(lexicon.weights.values()), PerWorker(docs.sparkSession, _Matcher(lexicon))
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
-        matcher = _Matcher(lexicon)
-        found = (matcher.densities(text.as_py()).items() for text in texts)
+        found = (shared.value.densities(text.as_py()).items() for text in texts)
         return pa.array([sum(weights[term] * density for term, density in terms) for terms in found], pa.float64())
 
     return in_small_batches(docs).withColumn(output, 1 / (1 + F.exp(-lexicon.bias - weigh(whole_text()))))

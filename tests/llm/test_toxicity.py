@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+from fnmatch import fnmatchcase
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,24 @@ def test_scores_follow_the_weights_the_length_and_the_exceptions(spark):
     assert scores(spark, weighed, lexicon) == pytest.approx([1 / (1 + math.exp(-logit)) for logit in logits])
 
 
+def test_the_automaton_finds_what_a_word_by_word_search_finds(spark):
+    lexicon = Lexicon({"bad": 0.3, "bad bad": 0.2, "rot*": 0.1, "go away": 0.4}, ["not bad", "rotat*"], bias=-2.0)
+    chance, vocabulary = random.Random(1), "bad badge not rot rotten rotate carrot go away".split()
+    texts = [chance.choices(vocabulary, k=chance.randrange(40)) for _ in range(300)]
+
+    def matches(term, words):
+        spans = (range(start, start + len(term.split())) for start in range(len(words) - len(term.split()) + 1))
+        return [span for span in spans if fnmatchcase(" ".join(words[span.start : span.stop]), term)]
+
+    def by_hand(words):
+        excused = {place for phrase in lexicon.exceptions for span in matches(phrase, words) for place in span}
+        found = ((weight, span) for term, weight in lexicon.weights.items() for span in matches(term, words))
+        total = sum(weight for weight, span in found if not excused.issuperset(span))
+        return 1 / (1 + math.exp(2 - total * math.sqrt(100 / (len(words) + 25))))
+
+    assert scores(spark, map(" ".join, texts), lexicon) == pytest.approx(list(map(by_hand, texts)))
+
+
 def test_odd_rows_score_like_harmless_ones(spark):
     docs = documents(spark, [*ODD_TEXTS, (None, "x"), (4, "x")]).withColumn("toxicity", F.lit("clash"))
     assert [row.toxicity for row in with_toxicity(docs).collect()] == pytest.approx([1 / (1 + math.exp(5))] * 14)
