@@ -140,8 +140,8 @@ class ProjectionPasses:
         """
         found = []
         for start in range(0, len(directions), _ROWS_PER_PRODUCT):
-            own, reached = slice(start, start + _ROWS_PER_PRODUCT), slice(start, start + _ROWS_PER_PRODUCT + self.window)
-            cosines = directions[own] @ directions[reached].T
+            reached = slice(start, start + _ROWS_PER_PRODUCT + self.window)
+            cosines = directions[start : start + _ROWS_PER_PRODUCT] @ directions[reached].T
             cells = np.flatnonzero(cosines >= self.cosine - 2 * errors[reached].max()).astype(np.int32)
             left, right = (places + start for places in np.divmod(cells, cosines.shape[1]))
             margin, doubt = cosines.ravel()[cells] - self.cosine, errors[left] + errors[right]

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from hashlib import sha256
 
 import duckdb
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from orderwatch.llm import queries
 from orderwatch.llm.line_dedup import drop_repeated_lines
 from orderwatch.plain_sql import statement
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 
 FOOTER = "Été: this footer has exactly forty chars"
 
@@ -38,6 +40,22 @@ def test_repeated_and_missing_ids_and_clashing_columns(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 
 
+def test_the_sample_loses_the_lines_that_a_dictionary_finds(spark, medium_dir):
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    lines, holders = {doc_id: text.split("\n") for doc_id, text in stored(medium_dir).items()}, defaultdict(set)
+    for doc_id, own in lines.items():
+        for line in own:
+            holders[key(line)].add(doc_id)
+    keeper = {line: max(ids) for line, ids in holders.items() if len(line) >= 40 and len(ids) >= 5}
+    result = by_id(queries.deduplicated_lines(spark, medium_dir))
+    assert keeper and result.keys() == lines.keys()
+    for doc_id, own in lines.items():
+        kept = [line for line in own if keeper.get(key(line), doc_id) == doc_id]
+        assert result[doc_id][1:] == (len(own), len(own) - len(kept), sha256("\n".join(kept).encode()).hexdigest())
+
+
 def test_the_query_equals_plain_sql_and_runs_no_python(spark, medium_dir, tmp_path):
     chance, lines = random.Random(1), [prose(seed, 8) for seed in range(60)]
     mixed = ["\n".join(chance.choices(lines, k=5)) for _ in range(60)]

@@ -8,9 +8,11 @@ from hashlib import sha256
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderwatch.llm import queries
 from orderwatch.llm.secret_scan import redact_secrets, with_secrets
+from orderwatch.llm.texts import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, stored
 
 # All keys, passwords and digests in this file are made up for the tests.
@@ -97,3 +99,17 @@ def test_redaction_replaces_overlapping_spans_once_and_leaves_other_rows_alone(s
     assert [row.text for row in result.orderBy("doc_id").collect()] == [cleaned, cleaned, *ODD_TEXTS]
     assert {len(row.secrets) for row in with_secrets(result, scanner).collect()} == {0}
     assert with_secrets(documents(spark, []), scanner).collect() == []
+
+
+def test_random_spans_equal_those_from_another_tokenizers_counts(scanner):
+    tokenizer, chance = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))), random.Random(2)
+
+    def mixed_name():
+        words = chance.choices(["Order", "Value", "Request", "Handler", "Table"], k=chance.randrange(4))
+        noise = chance.choices(string.ascii_letters + string.digits, k=chance.randrange(25))
+        return "".join(["get", *words, *noise, "7Q"])
+
+    names = [mixed_name() for _ in range(500)]
+    ratios = {name: len(name) / len(tokenizer.encode(name, add_special_tokens=False)) for name in names}
+    expected = [("random", name) for name in names if len(name) >= 16 and ratios[name] <= 1.85]
+    assert found(scanner, " ".join(names)) == expected and 100 < len(expected) < 400
