@@ -15,16 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from orderwatch.functions.dates import NO_DATE
 from orderwatch.operators.cleaning import is_complete
 from orderwatch.operators.clocks import distinct_days
-from orderwatch.operators.items import REPORT_COLUMNS, is_reported, merge_rollups
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.late_lines import track_arrival
+from orderwatch.plans.live_report import report_arrival
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.store import Store
 from orderwatch.storage.tables import Table
 from orderwatch.streaming.batches import for_each_batch, merge_batch
 
-_ITEM = ["export_date", "item_index"]
 _HOUR = ["export_date", "received_date", "received_hour"]
 
 
@@ -48,10 +47,6 @@ def start_tracking(
     return for_each_batch(lines, track, store, "tracking", every)
 
 
-def live_report(store: Store) -> Table:
-    return store.by_export("live_report")
-
-
 def start_live_report(
     lines: DataFrame,
     read_stock: Callable[[], DataFrame],
@@ -62,14 +57,11 @@ def start_live_report(
     """Keep ``live_report``, the unconfirmed report, right while lines trickle in, in any order.
 
     No line is too late, so every item's totals must be kept. They lie in a table rather than in
-    executor memory, and a batch rewrites only the exports it touches.
+    executor memory, and a batch rolls up only its own items; see ``plans.live_report``.
     """
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        totals, backlog = store.by_export("live_items"), _backlog_of(batch, read_stock(), rules)
-        merge_batch(totals, batch_no, backlog.items, backlog.raw_days, merge_rollups)
-        reported = totals.read(backlog.raw_days).filter(is_reported(rules))
-        live_report(store).replace_partitions(reported.select(*_ITEM, *REPORT_COLUMNS), backlog.raw_days)
+        report_arrival(Backlog(batch, read_stock(), rules), batch_no, store)
 
     return for_each_batch(lines, update, store, "live_report", every)
 
@@ -105,9 +97,3 @@ def start_arrival_monitor(lines: DataFrame, store: Store, every: str | None = No
         return hours.groupBy(_HOUR).agg(*[F.max(name).alias(name) for name in hours.drop(*_HOUR).columns])
 
     return for_each_batch(counts, update, store, "arrival_counts", every)
-
-
-def _backlog_of(batch: DataFrame, stock: DataFrame, rules: Rules) -> Backlog:
-    """The batch's lines with only their own exports' stock."""
-    arrived = Backlog(batch, stock, rules)
-    return arrived.of_days(arrived.raw_days)

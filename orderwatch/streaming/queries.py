@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderwatch.plans.live_report import live_report
 from orderwatch.plans.loading import import_history
 from orderwatch.schemas import CHANGE_REPORT
 from orderwatch.sources.parquet import DataFolder
@@ -26,7 +27,7 @@ def stream_unconfirmed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unconfirmed report as kept from arriving lines."""
     folder, store = DataFolder(spark, data_dir), Store.temporary(spark)
     orders.start_live_report(folder.stream("order_lines"), partial(folder.read, "stock"), store).awaitTermination()
-    return orders.live_report(store).read().drop("item_index")
+    return live_report(store).read().drop("item_index")
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderwatch.cli import STREAMING_JOBS, main
+from orderwatch.plans.live_report import live_report
 from orderwatch.plans.loading import import_history
 from orderwatch.sources.parquet import TABLES, DataFolder, stream_table
 from orderwatch.storage.store import Store
@@ -107,7 +108,7 @@ def test_tracking_when_all_exports_arrive_together(result, data_dir):
 def test_the_live_report(replay, messy_dir, spark):
     start = partial(orders.start_live_report, read_stock=partial(DataFolder(spark, messy_dir).read, "stock"))
     store = replay(start, in_any_order(messy_dir, "order_lines"), stop_at="live_report")
-    report = orders.live_report(store).read().drop("item_index")
+    report = live_report(store).read().drop("item_index")
     assert_same_rows(report, sql_rows(messy_dir, "unconfirmed_orders_report"))
 
 
@@ -119,7 +120,7 @@ def test_a_running_report_sees_new_stock_files_and_withdraws_confirmed_items(spa
 
     def reported():
         query.processAllAvailable()
-        return values(orders.live_report(store).read(), "export_date", "not_confirmed")
+        return values(live_report(store).read(), "export_date", "not_confirmed")
 
     folder, later, old_line = DataFolder(spark, str(tmp_path)), day("08.25"), partial(line, created_on="2023.07.01")
     deliver("stock", 1, stock_row())
