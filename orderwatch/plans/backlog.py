@@ -68,6 +68,11 @@ class Backlog:
             chosen.fingerprints = {day: self.fingerprints[day] for day in chosen.raw_days}
         return chosen
 
+    def split_at(self, moment: str) -> tuple[Backlog, Backlog]:
+        """The rows that had arrived by an earlier ``last_arrival``, and all others."""
+        received = F.col("received_at")
+        return self.where(received <= moment), self.where((received > moment) | received.isNull())
+
     def classified(self, scratch: Scratch) -> Backlog:
         """The same backlog from a stored copy of the checked lines, for a job that needs several views.
 
@@ -95,6 +100,12 @@ class Backlog:
         self.raw_days = list(found)
         return found
 
+    @cached_property
+    def last_arrival(self) -> str:
+        """When the newest line or stock row arrived, as text that sorts like the time. Empty if none did."""
+        times = self.raw_lines.select("received_at").union(self.raw_stock.select("received_at"))
+        return times.agg(F.max("received_at").cast("string")).first()[0] or ""
+
     @cached_property
     def clocks(self) -> Clocks:
         """Both clocks are latest entry dates, so an export's older lines matter only if no recent one is current."""

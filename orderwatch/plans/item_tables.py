@@ -1,8 +1,11 @@
 """Stored tables about items that every further export updates.
 
 Waiting exports are merged a few at a time: the stored rows and the new ones are grouped by item and replace the
-table. It notes a fingerprint of every export in it, so none counts twice. A late export or late rows can change
-any row, so the table is then built afresh.
+table. It notes a fingerprint of every export in it, so none counts twice.
+
+Rows that arrive after their export was merged change only their own items, which are worked out again and joined
+with the stored rest. A late export, a moved delivery cutoff or an edited row can change any item, so the table is then
+built afresh.
 """
 
 from __future__ import annotations
@@ -14,8 +17,12 @@ from itertools import batched
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderwatch.operators.cleaning import item_index
 from orderwatch.operators.clocks import Calendar
+from orderwatch.operators.partitioning import broadcast_if_small, skew_join
 from orderwatch.plans.backlog import Backlog
+from orderwatch.session import side_by_side
+from orderwatch.storage.scratch import Scratch
 from orderwatch.storage.store import Store
 from orderwatch.storage.tables import Table
 
@@ -41,9 +48,103 @@ def update_item_states(backlog: Backlog, store: Store, exports_per_merge: int =
 
     An item that an export no longer holds is closed on that date, and opened again if it returns.
     """
-    table = store.table("item_states")
-    waiting, merged = _waiting(backlog, table)
-    sightings = waiting.items.select(
+    return _ItemTable(store.table("item_states"), _sightings, _merge_states).update(backlog, exports_per_merge)
+
+
+def update_promise_versions(backlog: Backlog, store: Store, exports_per_merge: int = EXPORTS_PER_MERGE) -> DataFrame:
+    """Keep each item's delivery schedule as numbered versions, and return the table.
+
+    A version lasts from ``valid_from`` until, not including, ``valid_to``: the first export in which the
+    item's distinct current tokens differ or it has none.
+    """
+    return _ItemTable(store.table("promise_versions"), _schedules, _merge_versions).update(backlog, exports_per_merge)
+
+
+def promises_on(versions: DataFrame, day: date) -> DataFrame:
+    """The schedule of every item as it stood on a day."""
+    return versions.filter((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
+
+
+class _ItemTable:
+    """One update of a table. ``rows_of`` gives a backlog's rows in the table's form, with their ``export_date``."""
+
+    def __init__(self, table: Table, rows_of: Callable[[Backlog], DataFrame], merge: _Merge) -> None:
+        self._table, self._rows_of, self._merge = table, rows_of, merge
+        self._merged, self._cutoffs = (
+            {date.fromisoformat(day): value for day, value in table.facts.get(fact, {}).items()}
+            for fact in ("exports", "cutoffs")
+        )
+        self._seen_until = table.facts.get("seen_until", "")
+
+    def update(self, backlog: Backlog, exports_per_merge: int) -> DataFrame:
+        inputs, arrived = side_by_side(backlog.spark, lambda: backlog.fingerprints, lambda: backlog.last_arrival)
+        earlier = [day for day in inputs if day <= max(self._merged, default=date.min)]
+        if any(self._merged.get(day) != inputs[day] for day in earlier):
+            if lost := sorted(self._merged.keys() - inputs.keys()):
+                raise ValueError(f"these exports must be merged again, but aren't given: {', '.join(map(str, lost))}")
+            if self._lacks_only_late_rows(merged := backlog.of_days(earlier)):
+                self._redo_late_items(merged, arrived)
+            else:
+                self._merged, self._cutoffs, earlier = {}, {}, []
+        self._add_exports(backlog.of_days(inputs.keys() - earlier), exports_per_merge, arrived)
+        return self._table.read()
+
+    def _add_exports(self, waiting: Backlog, size: int, arrived: str) -> None:
+        rows = self._rows_of(waiting)
+        stored = self._table.read() if self._merged else rows.drop("export_date").limit(0)
+        for days in batched(waiting.calendar.days, size):
+            calendar = Calendar([max(self._merged, default=days[0] - timedelta(1)), *days])
+            incoming = rows.filter(F.col("export_date").isin(*days)).drop("export_date")
+            self._replace(self._merge(incoming, stored, calendar), waiting, days[-1], arrived)
+            stored = self._table.read()
+        if not self._merged:
+            self._replace(stored, waiting, date.min, arrived)
+
+    def _lacks_only_late_rows(self, merged: Backlog) -> bool:
+        """Whether the rows that had arrived by the last update are as they were, and the others move no cutoff."""
+        if not self._seen_until:
+            return False
+        seen, _ = merged.split_at(self._seen_until)
+        return seen.fingerprints == self._merged and _cutoffs(merged) == self._cutoffs
+
+    def _redo_late_items(self, merged: Backlog, arrived: str) -> None:
+        _, late = merged.split_at(self._seen_until)
+        items, days = _late_items(merged, late), merged.calendar.days
+        lines = skew_join(merged.raw_lines.withColumn("item_index", item_index()), items, ["item_index"], "left_semi")
+        with Scratch(merged.spark) as scratch:
+            theirs = Backlog(scratch.keep(lines.drop("item_index")), merged.raw_stock, merged.rules)
+            theirs.clocks, theirs.repeats = merged.clocks, merged.repeats
+            rows = self._rows_of(theirs).drop("export_date")
+            redone = self._merge(rows, rows.limit(0), Calendar([days[0] - timedelta(1), *days]))
+            others = skew_join(self._table.read(), items, ["item_index"], "left_anti")
+            self._replace(redone.unionByName(others), merged, days[-1], arrived)
+
+    def _replace(self, rows: DataFrame, source: Backlog, last_day: date, arrived: str) -> None:
+        """Store rows that take in a backlog's exports up to a day."""
+        self._merged |= {day: inputs for day, inputs in source.fingerprints.items() if day <= last_day}
+        self._cutoffs |= {day: cutoff for day, cutoff in _cutoffs(source).items() if day <= last_day}
+        self._table.overwrite(
+            rows,
+            exports={str(day): inputs for day, inputs in self._merged.items()},
+            cutoffs={str(day): cutoff for day, cutoff in self._cutoffs.items()},
+            seen_until=max(self._seen_until, arrived),
+        )
+
+
+def _cutoffs(backlog: Backlog) -> dict[date, str]:
+    return {day: str(cutoff) for day, cutoff in backlog.clocks.delivery_cutoffs.items()}
+
+
+def _late_items(backlog: Backlog, late: Backlog) -> DataFrame:
+    """The items of late lines, and those whose lines count once more because a late stock row repeats a material."""
+    material = ["export_date", "material"]
+    repeated = skew_join(late.stock.select(material), backlog.repeats, material, "left_semi").distinct()
+    weighed = skew_join(backlog.raw_lines, broadcast_if_small(repeated), material, "left_semi")
+    return broadcast_if_small(late.lines.select("item_index").union(weighed.select(item_index())).distinct())
+
+
+def _sightings(backlog: Backlog) -> DataFrame:
+    return backlog.items.select(
         "export_date",
         "item_index",
         F.col("export_date").alias("first_export"),
@@ -52,19 +153,11 @@ def update_item_states(backlog: Backlog, store: Store, exports_per_merge: int =
         F.lit(None).cast("date").alias("closed_on"),
         *_LATEST_VALUES,
     )
-    return _merge_exports(table, sightings, waiting, merged, _merge_states, exports_per_merge)
 
 
-def update_promise_versions(backlog: Backlog, store: Store, exports_per_merge: int = EXPORTS_PER_MERGE) -> DataFrame:
-    """Keep each item's delivery schedule as numbered versions, and return the table.
-
-    A version lasts from ``valid_from`` until, not including, ``valid_to``: the first export in which the
-    item's distinct current tokens differ or it has none.
-    """
-    table = store.table("promise_versions")
-    waiting, merged = _waiting(backlog, table)
-    tokens = waiting.weighted_current.groupBy("export_date", "item_index").agg(F.collect_set("token").alias("tokens"))
-    schedules = tokens.select(
+def _schedules(backlog: Backlog) -> DataFrame:
+    tokens = backlog.weighted_current.groupBy("export_date", "item_index").agg(F.collect_set("token").alias("tokens"))
+    return tokens.select(
         "export_date",
         "item_index",
         F.lit(None).cast("int").alias("version"),
@@ -73,38 +166,6 @@ def update_promise_versions(backlog: Backlog, store: Store, exports_per_merge: i
         F.lit(None).cast("date").alias("valid_to"),
         F.lit(1).cast("bigint").alias("export_count"),
     )
-    return _merge_exports(table, schedules, waiting, merged, _merge_versions, exports_per_merge)
-
-
-def promises_on(versions: DataFrame, day: date) -> DataFrame:
-    """The schedule of every item as it stood on a day."""
-    return versions.filter((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
-
-
-def _waiting(backlog: Backlog, table: Table) -> tuple[Backlog, dict[date, str]]:
-    """The exports to merge, and the fingerprints of those in the stored rows to go on from."""
-    merged = {date.fromisoformat(day): inputs for day, inputs in table.facts.get("exports", {}).items()}
-    inputs, last = backlog.fingerprints, max(merged, default=date.min)
-    if all(merged.get(day) == inputs[day] for day in inputs if day <= last):
-        return backlog.of_days([day for day in inputs if day > last]), merged
-    if lost := sorted(merged.keys() - inputs.keys()):
-        raise ValueError(f"these exports must be merged again, but aren't given: {', '.join(map(str, lost))}")
-    return backlog, {}
-
-
-def _merge_exports(
-    table: Table, rows: DataFrame, waiting: Backlog, merged: dict[date, str], merge: _Merge, size: int
-) -> DataFrame:
-    stored = table.read() if merged else rows.drop("export_date").limit(0)
-    for days in batched(waiting.calendar.days, size):
-        calendar = Calendar([max(merged, default=days[0] - timedelta(1)), *days])
-        incoming = rows.filter(F.col("export_date").isin(*days)).drop("export_date")
-        merged = merged | {day: inputs for day, inputs in waiting.fingerprints.items() if day <= days[-1]}
-        table.overwrite(merge(incoming, stored, calendar), exports={str(day): merged[day] for day in merged})
-        stored = table.read()
-    if not merged:
-        table.overwrite(stored, exports={})
-    return table.read()
 
 
 def _merge_states(sightings: DataFrame, stored: DataFrame, calendar: Calendar) -> DataFrame:

@@ -1,15 +1,16 @@
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderwatch.plans import item_tables
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.item_tables import promises_on, update_item_states, update_promise_versions
 from orderwatch.storage.store import Store
-from tests.builders import FRIDAY, assert_same_rows, backlog_of, day, line, sql_rows, values
+from tests.builders import FRIDAY, assert_same_rows, backlog_of, day, line, sql_rows, stock_row, values, write_tables
 from tests.messy import EXPORTS
 
 both_tables = pytest.mark.parametrize(
@@ -36,6 +37,56 @@ def test_a_late_export_and_late_rows_give_the_table_of_a_fresh_build(spark, stor
     assert_same_rows(spark.read.parquet(str(only_write)), sql_rows(messy_dir, statement))
 
 
+@pytest.fixture
+def merged_items(spark, monkeypatch):
+    """The items whose rows enter a merge of this session."""
+
+    def noting(merge):
+        def noted(rows, *others):
+            if rows.sparkSession is spark:
+                seen.update(values(rows, "item_index"))
+            return merge(rows, *others)
+
+        return noted
+
+    seen = set()
+    for name in ("_merge_states", "_merge_versions"):
+        monkeypatch.setattr(item_tables, name, noting(getattr(item_tables, name)))
+    return seen
+
+
+@both_tables
+def test_only_the_items_of_late_rows_are_merged_again(spark, store, tmp_path, merged_items, update, statement):
+    weeks, late = [day("08.04"), day("08.11"), FRIDAY], {"received_at": datetime(2023, 8, 20)}
+    lines = [line(f"{number}_10", week, material=f"M{number}") for week in weeks for number in range(8)]
+    lines += [line("20_10", weeks[0]), line("20_10", FRIDAY)]
+    stock = [stock_row("M2"), stock_row("M3")]
+    update(backlog_of(spark, lines, stock), store)
+    merged_items.clear()
+
+    lines += [line(item, weeks[1], **late) for item in ("20_10", "21_10")]
+    lines += [line("1_10", weeks[0], confirmed_date="2023.09.21", **late)]
+    stock += [stock_row("M2", **late), stock_row("M4", **late)]
+    table = update(backlog_of(spark, lines, stock), store)
+    assert merged_items == {"1_10", "2_10", "20_10", "21_10"}
+    assert_same_rows(table, sql_rows(write_tables(tmp_path / "all", order_lines=lines, stock=stock), statement))
+
+
+@pytest.mark.parametrize(
+    "surprise",
+    [{"confirmed_quantity": 3}, {"created_on": "2023.08.19", "received_at": datetime(2023, 8, 20)}],
+    ids=["backdated row", "moved cutoff"],
+)
+def test_other_changes_build_the_table_afresh(spark, store, tmp_path, merged_items, surprise):
+    lines = [line("1_10"), line("2_10", confirmed_date="2023.08.19", delivery_quantity=4)]
+    update_promise_versions(backlog_of(spark, lines), store)
+    merged_items.clear()
+    lines.append(line("3_10", **surprise))
+    table = update_promise_versions(backlog_of(spark, lines), store)
+    assert "1_10" in merged_items
+    assert_same_rows(table, sql_rows(write_tables(tmp_path / "all", order_lines=lines), "item_promise_versions"))
+
+
 def test_late_rows_are_refused_if_the_exports_after_them_are_not_given(spark, store):
     earlier = line(export_date=day("08.11"))
     update_item_states(backlog_of(spark, [earlier, line()]), store)
