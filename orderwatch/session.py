@@ -19,6 +19,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # With rows as wide as documents, the default buffers of a few Python tasks outgrow a small executor.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that repeat one plan per export would otherwise compile the same classes again.
