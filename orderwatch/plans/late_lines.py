@@ -2,15 +2,18 @@
 
 Items are matched independently of each other; all that an export's items share is its two clocks. So unless a late
 line moves a clock, only its own item can change, in its export's snapshot and in the later ones. Those items are
-matched again, and only their buckets are read and written. New exports, moved clocks, changed stock and changed
-settings take whole runs.
+matched again, and only their buckets are read and written. New exports, moved clocks and changed settings take whole
+runs.
+
+A stream hands its new lines to ``track_arrival``, where changed stock takes whole runs too. A batch job, which is given
+all rows again, has ``repair_late_rows`` find the new ones by their time of arrival.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import takewhile
 
@@ -25,9 +28,10 @@ from orderwatch.operators.focus import watchlist_fingerprint
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.touched import TouchedKeys, in_buckets
 from orderwatch.plans.tracking import CHANGE, backfill, run_inputs, run_rows, stage_counted, tracked_lines
+from orderwatch.rules import Rules
 from orderwatch.session import side_by_side
 from orderwatch.storage.buckets import bucket_count, bucket_of
-from orderwatch.storage.history import Snapshot
+from orderwatch.storage.history import History, Snapshot
 from orderwatch.storage.scratch import Scratch
 from orderwatch.storage.store import Store
 
@@ -41,6 +45,36 @@ def track_arrival(arrival: Backlog, number: int, watchlist: DataFrame, store: St
     _Arrival(arrival, number, watchlist, store).track()
 
 
+def repair_late_rows(
+    backlog: Backlog, days: Sequence[date], seen_until: str, watchlist: DataFrame, history: History
+) -> list[Snapshot]:
+    """Mend the runs of the first of these exports by item, and return those runs. The others need whole ones.
+
+    ``days`` are all exports from the first changed one on, and ``seen_until`` is the ``last_arrival`` of the job that
+    last completed. A run is mended only if the rows up to then have the very fingerprint that it rests on, so edited,
+    removed and backdated rows are never overlooked. A late stock row touches the items that order its material.
+    """
+    runs = _runs_by_export(history)
+    days = list(takewhile(lambda day: day in runs and day in backlog.fingerprints, days))
+    if not (days and seen_until):
+        return []
+    backlog, watched = backlog.of_days(days), watchlist_fingerprint(watchlist)
+    seen, late = backlog.split_at(seen_until)
+    states = (seen.fingerprints, backlog.fingerprints)
+    inputs = {day: [run_inputs(rows.get(day), backlog.rules, watched) for rows in states] for day in days}
+    if seen.fingerprints == backlog.fingerprints or runs[days[0]].inputs not in inputs[days[0]]:
+        return []
+
+    def lines_of(items: TouchedKeys) -> DataFrame:
+        return backlog.of_days(items.days).raw_lines
+
+    restocked = TouchedKeys(late.stock.select("export_date", "material")).among(seen.lines)
+    repair = _ItemRepair(history, lines_of, backlog.raw_stock, watchlist, backlog.rules, reason=seen_until)
+    mended = repair.mend_runs(days, inputs, late.lines.unionByName(restocked))
+    runs = _runs_by_export(history)
+    return [runs[day] for day in mended]
+
+
 class _Arrival:
     def __init__(self, new: Backlog, number: int, watchlist: DataFrame, store: Store) -> None:
         self._new, self._number, self._watchlist, self._store = new, number, watchlist, store
@@ -66,13 +100,17 @@ class _Arrival:
         known = list(takewhile(lambda day: lines[day] != added[day], days))
 
         def catch_up() -> None:
-            if whole := days[len(self._repair(known, inputs)) :]:
+            repair = _ItemRepair(self._history, self._lines_of, stock, self._watchlist, rules, reason=self._number)
+            if whole := days[len(repair.mend_runs(known, inputs, self._new.lines)) :]:
                 backlog = Backlog(self._arrived.read(whole), stock.filter(F.col("export_date").isin(whole)), rules)
                 backlog.raw_days, backlog.fingerprints = whole, {day: rows_now[day] for day in whole}
                 backfill(backlog, self._watchlist, self._history)
 
         side_by_side(spark, catch_up, lambda: self._quarantine_stock(stock, {day: levels[day] for day in days}))
 
+    def _lines_of(self, items: TouchedKeys) -> DataFrame:
+        return items.buckets_of(self._arrived)
+
     def _keep_lines(self, sizes: Mapping[date, int], added: Mapping[date, int]) -> dict[date, int]:
         """Append the lines, and return the digest of all that each export now has."""
         table = self._arrived
@@ -95,21 +133,38 @@ class _Arrival:
             rows = incomplete_rows(stock.filter(F.col("export_date").isin(changed)))
             table.replace_partitions(rows, changed, digests=seen | {str(day): digests[day] for day in changed})
 
-    def _repair(self, days: Sequence[date], inputs: Mapping[date, Sequence[str]]) -> Sequence[date]:
-        """Mend the runs of the first of these exports by item, and return those exports.
 
-        ``inputs`` has what each run should rest on without the new lines, and with them.
+@dataclass(frozen=True)
+class _ItemRepair:
+    """Matches some items of stored runs again.
+
+    Attributes:
+        lines_of: Gives raw lines, old and new, among which are all those of some items.
+        reason: Names the late rows, so that a stopped repair can be told from any other and continued.
+    """
+
+    history: History
+    lines_of: Callable[[TouchedKeys], DataFrame]
+    raw_stock: DataFrame
+    watchlist: DataFrame
+    rules: Rules
+    reason: int | str
+
+    def mend_runs(self, days: Sequence[date], inputs: Mapping[date, Sequence[str]], changed: DataFrame) -> list[date]:
+        """Mend the runs of the first of these exports for the items of some clean lines, and return those exports.
+
+        ``inputs`` has what each run should rest on without the change, and with it.
         """
 
         def lacks_only_new_lines(day: date) -> bool:
             return runs[day].inputs in inputs[day] if day in runs else len(set(inputs[day])) == 1
 
-        runs = {run.export_date: run for run in self._history.snapshots if run.export_date}
+        runs = _runs_by_export(self.history)
         days = list(takewhile(lacks_only_new_lines, days))
         if not days:
             return days
         clocks, entered = Clocks.of(runs.values()), F.col("created_on")
-        late = clocks.add_to(self._new.where(F.col("export_date").isin(days)).lines)
+        late = clocks.add_to(changed.filter(F.col("export_date").isin(days)))
         moves_cutoff = is_confirmed() & (entered > F.col("delivery_cutoff"))
         moved = distinct_days(late.filter(moves_cutoff | (is_current() & (entered > F.col("snapshot_date")))))
         days = list(takewhile(lambda day: day not in moved, days))
@@ -118,7 +173,7 @@ class _Arrival:
 
         onwards = F.explode(F.filter(F.lit(days), lambda day: day >= F.col("export_date"))).alias("export_date")
         items = TouchedKeys(late.filter(is_current()).select(onwards, "item_index"))
-        with Scratch(self._store.spark) as scratch:
+        with Scratch(changed.sparkSession) as scratch:
             current = scratch.keep(self._current_lines(items, clocks), "export_date")
             # An item that a later export no longer holds has no rows there to replace.
             items = TouchedKeys(current.select("export_date", "item_index"))
@@ -129,20 +184,20 @@ class _Arrival:
 
     def _current_lines(self, items: TouchedKeys, clocks: Clocks) -> DataFrame:
         """The items' lines, old and new, judged by the clocks of their whole exports."""
-        raw = items.among(items.buckets_of(self._arrived).withColumn("item_index", item_index())).drop("item_index")
-        stock = self._new.raw_stock.filter(F.col("export_date").isin(items.days))
-        backlog = Backlog(raw, TouchedKeys(raw.select("export_date", "material")).among(stock), self._new.rules)
+        raw = items.among(self.lines_of(items).withColumn("item_index", item_index())).drop("item_index")
+        stock = self.raw_stock.filter(F.col("export_date").isin(items.days))
+        backlog = Backlog(raw, TouchedKeys(raw.select("export_date", "material")).among(stock), self.rules)
         backlog.clocks = clocks
-        return tracked_lines(backlog, self._watchlist)
+        return tracked_lines(backlog, self.watchlist)
 
     def _mend(self, run: Snapshot, inputs: str, items: TouchedKeys, current: DataFrame) -> bool:
         """Match the items again, unless the snapshot before has changed in other items too."""
-        day, history = run.export_date, self._history
+        day, history = run.export_date, self.history
         previous = history.predecessor(day, run.snapshot_date)
         if run.follows(previous):
             if run.inputs == inputs:
                 return True
-        elif previous is None or previous.repair_of != fingerprint(run.previous_version, self._number):
+        elif previous is None or previous.repair_of != fingerprint(run.previous_version, self.reason):
             return False
 
         mended = replace(run, inputs=inputs, previous_version=previous and previous.version)
@@ -153,18 +208,22 @@ class _Arrival:
                 return rows.withColumn("export_date", F.lit(day))
 
             lines, old = current.filter(F.col("export_date") == day), stored(run)
-            new = run_rows(lines, previous and items.among(stored(previous)), self._new.rules)
+            new = run_rows(lines, previous and items.among(stored(previous)), self.rules)
             rows = new.withColumn(CHANGE, F.lit(1))
             for others, change in ((items.all_but(old), 0), (items.among(old), -1)):
                 rows = rows.unionByName(others.withColumn(CHANGE, F.lit(change)), allowMissingColumns=True)
             rows = rows.withColumn("_home", bucket_of("item_index", run.bucket_count))
             closed = set(run.folders).difference(items.folders(run.folders, day))
-            mended = replace(mended, folders=tuple(closed), repair_of=fingerprint(run.version, self._number))
+            mended = replace(mended, folders=tuple(closed), repair_of=fingerprint(run.version, self.reason))
             mended = stage_counted(history, mended, rows.hint("rebalance", "_home").drop("_home"), run.bucket_count)
         history.set_run(day, mended)
         return True
 
 
+def _runs_by_export(history: History) -> dict[date, Snapshot]:
+    return {run.export_date: run for run in history.snapshots if run.export_date}
+
+
 def _sizes_and_digests(rows: DataFrame) -> tuple[Counter[date], Counter[date]]:
     exports = rows.groupBy("export_date").agg(F.count("*"), combined(row_digest(rows.columns))).collect()
     return Counter({day: size for day, size, _ in exports}), Counter({day: int(total) for day, _, total in exports})

@@ -20,6 +20,7 @@ from orderwatch.operators.focus import watchlist_fingerprint
 from orderwatch.operators.items import counted_items, export_totals, is_reported
 from orderwatch.operators.wide_history import HistoryImport
 from orderwatch.plans.backlog import Backlog
+from orderwatch.plans.late_lines import repair_late_rows
 from orderwatch.plans.loading import import_history, quarantine_rows
 from orderwatch.plans.reports import unconfirmed_report
 from orderwatch.plans.tracking import Tracker
@@ -63,7 +64,8 @@ def review_orders(
     every step before that can be repeated, so the job may be stopped anywhere and started again. An
     export waits again when any of its rows change, and so do all exports after it. All wait again when the
     rules, the watchlist or the history to start from change. An export that is taken out of the input keeps its
-    results until an earlier one is redone.
+    results until an earlier one is redone. If exports have only gained rows that arrived after the last review,
+    just the items of those rows are matched again.
 
     Args:
         order_lines: Location of the raw order lines of all exports. Columns that the export format doesn't know
@@ -154,6 +156,7 @@ class _Review:
         self._store, self._history, self._watchlist, self._rules, self._load = store, history, watchlist, rules, load
         self._log, self._keep_book = store.by_export("run_log", schema=RUN_LOG), keep_book
         self._report = store.by_export("unconfirmed_report", report_format)
+        self._seen_until = self._log.facts.get("seen_until", "")
         self._settings = (rules, report_format.name, keep_book, watchlist_fingerprint(watchlist), history.imported_from)
 
     def catch_up(self, files: Mapping[date, str]) -> DataFrame:
@@ -162,12 +165,13 @@ class _Review:
         if touched := self._from_first_change("files", files):
             with Scratch(self._store.spark) as scratch:
                 backlog = self._load(touched, scratch).classified(scratch)
-                inputs = {day: fingerprint(self._settings, backlog.fingerprints.get(day)) for day in touched}
+                rows, arrived = side_by_side(backlog.spark, lambda: backlog.fingerprints, lambda: backlog.last_arrival)
+                inputs = {day: fingerprint(self._settings, rows.get(day)) for day in touched}
                 days = self._from_first_change("inputs", inputs)
                 new = self._log.stage_partitions(self._redo(backlog.of_days(days), days, scratch), days) if days else {}
             parts = self._log.parts | new
             noted = {str(day): parts[str(day)] | {"files": files[day], "inputs": inputs[day]} for day in touched}
-            self._log.commit(parts | noted)
+            self._log.commit(parts | noted, seen_until=max(self._seen_until, arrived))
         return self._log.read()
 
     def _from_first_change(self, fact: str, values: Mapping[date, str]) -> list[date]:
@@ -192,8 +196,10 @@ class _Review:
 
     def _track(self, backlog: Backlog, days: Sequence[date]) -> dict[str, Column]:
         """Extend the history, and return the log's columns for the runs' dates and the rows that they stored."""
-        with Tracker(backlog, self._watchlist, self._history) as tracker:
-            runs = list(filter(None, map(tracker.ensure, days)))
+        runs = repair_late_rows(backlog, days, self._seen_until, self._watchlist, self._history)
+        if whole := days[len(runs) :]:
+            with Tracker(backlog.of_days(whole) if runs else backlog, self._watchlist, self._history) as tracker:
+                runs += filter(None, map(tracker.ensure, whole))
         facts = {run.export_date: vars(run) | dict(zip(CHANGE_COUNTS, run.counts)) for run in runs}
         return {
             name: per_export({day: run[name] for day, run in facts.items()}, RUN_LOG[name].dataType.simpleString())
