@@ -30,7 +30,7 @@ from orderwatch.plans.touched import TouchedKeys, in_buckets
 from orderwatch.plans.tracking import CHANGE, backfill, run_inputs, run_rows, stage_counted, tracked_lines
 from orderwatch.rules import Rules
 from orderwatch.session import side_by_side
-from orderwatch.storage.buckets import bucket_count, bucket_of
+from orderwatch.storage.buckets import bucket_count
 from orderwatch.storage.history import History, Snapshot
 from orderwatch.storage.scratch import Scratch
 from orderwatch.storage.store import Store
@@ -202,20 +202,27 @@ class _ItemRepair:
 
         mended = replace(run, inputs=inputs, previous_version=previous and previous.version)
         if day in items.days:
-
-            def stored(snapshot: Snapshot) -> DataFrame:
-                rows = history.read([replace(snapshot, folders=tuple(items.folders(snapshot.folders, day)))])
-                return rows.withColumn("export_date", F.lit(day))
-
-            lines, old = current.filter(F.col("export_date") == day), stored(run)
-            new = run_rows(lines, previous and items.among(stored(previous)), self.rules)
-            rows = new.withColumn(CHANGE, F.lit(1))
-            for others, change in ((items.all_but(old), 0), (items.among(old), -1)):
-                rows = rows.unionByName(others.withColumn(CHANGE, F.lit(change)), allowMissingColumns=True)
-            rows = rows.withColumn("_home", bucket_of("item_index", run.bucket_count))
+            lines, count = current.filter(F.col("export_date") == day), run.bucket_count
+
+            def stored(snapshot: Snapshot, how: str) -> DataFrame:
+                """The items go to the buckets of the stored rows, so that those are never shuffled."""
+                rows, keys = history.read_buckets(snapshot, items.folders(snapshot.folders, day)), lines[["item_index"]]
+                if snapshot.bucket_count == 1:
+                    keys = keys.distinct()
+                else:
+                    keys = keys.repartition(snapshot.bucket_count, "item_index").distinct().hint("shuffle_hash")
+                return rows.join(keys.withColumn(CHANGE, F.lit(-1)), "item_index", how)
+
+            earlier = previous and stored(previous, "left_semi")
+            new = run_rows(lines, earlier, self.rules, (previous or run).bucket_count).withColumn(CHANGE, F.lit(1))
+            old = stored(run, "left").withColumn(CHANGE, F.coalesce(CHANGE, F.lit(0)))
+            if count == 1:
+                rows = new.unionByName(old, allowMissingColumns=True).hint("rebalance")
+            else:
+                rows = new.repartition(count, "item_index").unionByName(old, allowMissingColumns=True)
             closed = set(run.folders).difference(items.folders(run.folders, day))
             mended = replace(mended, folders=tuple(closed), repair_of=fingerprint(run.version, self.reason))
-            mended = stage_counted(history, mended, rows.hint("rebalance", "_home").drop("_home"), run.bucket_count)
+            mended = stage_counted(history, mended, rows, count)
         history.set_run(day, mended)
         return True
 

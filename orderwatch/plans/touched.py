@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwatch.operators.clocks import per_export
-from orderwatch.operators.partitioning import broadcast_if_small, skew_join
+from orderwatch.operators.partitioning import KeySieve, fits_broadcast, skew_join
 from orderwatch.storage.buckets import BUCKET, MOST_BUCKETS, bucket_count, bucket_of, enclosing, folder_bucket
+from orderwatch.storage.scratch import computed_once
 from orderwatch.storage.tables import Part, Table
 
 # The number of buckets by day; one for a day that isn't listed.
@@ -40,7 +42,9 @@ class TouchedKeys:
 
     def __init__(self, pairs: DataFrame) -> None:
         self._day, self._key = pairs.columns
-        self._pairs = broadcast_if_small(pairs.distinct())
+        pairs = computed_once(pairs.distinct())
+        self._are_few = fits_broadcast(pairs)
+        self._pairs = F.broadcast(pairs) if self._are_few else pairs
         finest = self._pairs.groupBy(self._day).agg(F.collect_set(bucket_of(self._key, MOST_BUCKETS)))
         self._buckets = {day: enclosing(found) for day, found in finest.collect()}
         self.days = sorted(self._buckets)
@@ -55,7 +59,8 @@ class TouchedKeys:
         return table.read_parts({"folders": self.folders(table.folders(day), keys_of or day)} for day in days)
 
     def among(self, rows: DataFrame) -> DataFrame:
-        return skew_join(rows, self._pairs, self._pairs.columns, "left_semi")
+        candidates = rows if self._are_few else self._sieve.sift(rows)
+        return skew_join(candidates, self._pairs, self._pairs.columns, "left_semi")
 
     def all_but(self, rows: DataFrame) -> DataFrame:
         return skew_join(rows, self._pairs, self._pairs.columns, "left_anti")
@@ -79,3 +84,7 @@ class TouchedKeys:
         staged = table.stage_partitions(in_buckets(rows, self._key, counts, self._day, order), opened)
         kept = {day: sorted(set(table.folders(day)).difference(opened[day])) for day in staged}
         return {day: part | {"folders": kept[day] + part["folders"]} for day, part in staged.items()}
+
+    @cached_property
+    def _sieve(self) -> KeySieve:
+        return KeySieve(self._pairs)
