@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.functions.dates import LABEL_PREFIX, checked_date, label_date, snapshot_label
 from orderwatch.functions.tokens import trail_tokens
-from orderwatch.operators.partitioning import skew_join
+from orderwatch.operators.partitioning import broadcast_if_small, skew_join
 from orderwatch.operators.running import running
 from orderwatch.operators.wide_history import DERIVED_COLUMNS, DESCRIPTIVE_COLUMNS, REPORT_ORDER
 from orderwatch.schemas import CHANGE_REPORT, EXTRAS
@@ -37,9 +37,14 @@ def write_product_line_workbooks(changes: DataFrame, shelf: WorkbookShelf, rows_
     items = changes.groupBy(*share, "item_index").count()
     items = running(items, share, ["item_index"], sums={"so_far": F.col("count")})
     number = F.format_string("%04d", F.floor((F.col("so_far") - F.col("count")) / rows_per_file) + 1)
-    name = F.concat_ws("_", F.col("snapshot_date").cast("string"), safe_file_name(F.col("pl")), number)
-    files = items.select(*share, "item_index", F.concat(F.lit("changes_"), name, F.lit(".xlsx")).alias("_file"))
-    shelf.replace_sheets(_sheet_rows(skew_join(changes, files, [*share, "item_index"])), REPORT_ORDER)
+    # A row finds its file by these ranges, so it is shuffled only to the task that writes it.
+    ranges = items.groupBy(*share, number.alias("number")).agg(
+        F.min("item_index").alias("_first"), F.max("item_index").alias("_last")
+    )
+    name = F.concat_ws("_", F.col("snapshot_date").cast("string"), safe_file_name(F.col("pl")), "number")
+    ranges = ranges.withColumn("_file", F.concat(F.lit("changes_"), name, F.lit(".xlsx"))).drop("number")
+    placed = skew_join(changes, broadcast_if_small(ranges), share).filter("item_index BETWEEN _first AND _last")
+    shelf.replace_sheets(_sheet_rows(placed.drop("_first", "_last")), REPORT_ORDER)
 
 
 def history_sheet_rows(changes: DataFrame, originals: DataFrame | None) -> DataFrame:
@@ -108,7 +113,7 @@ def _sheet_rows(changes: DataFrame) -> DataFrame:
 
     sheet, is_day = ["_file", "snapshot_date"], F.col("kind") == 1
     used = rows.select(*sheet, F.posexplode(F.array(F.map_keys("_extras"), F.map_keys("_tokens"))).alias("kind", "all"))
-    headers = computed_once(
+    headers = broadcast_if_small(
         used.withColumn("name", F.explode("all"))
         .groupBy(sheet)
         .agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.functions.dates import label_date, snapshot_label
 from orderwatch.functions.tokens import is_token, token_fields, trail_entry
-from orderwatch.operators.partitioning import skew_join
+from orderwatch.operators.partitioning import broadcast_if_small, skew_join
 from orderwatch.operators.wide_history import HistoryImport
 from orderwatch.sources.sheets import header_names
 from orderwatch.sources.workbooks import read_all_sheets
@@ -121,5 +121,5 @@ def history_rows(
 def read_history_workbooks(spark: SparkSession, path: str, sheet_capacity: int = SHEET_CAPACITY) -> HistoryImport:
     """A history workbook, or a folder of them that share one history, ready for import. None may be unreadable."""
     unpacked = computed_once(read_all_sheets(spark, path).drop("file_name", "kinds"))
-    found = history_rows(unpacked, describe_sheets(unpacked, ["path"], sheet_capacity), ["path"])
+    found = history_rows(unpacked, broadcast_if_small(describe_sheets(unpacked, ["path"], sheet_capacity)), ["path"])
     return replace(found, rows=found.rows.drop("path", "sheet_name", "row_no"))
