@@ -108,7 +108,7 @@ class FolderReview:
         cells = read_all_sheets(self._spark, self._root, [path.removeprefix(f"{self._root}/") for (path,) in paths])
         cells = computed_once(cells.drop("kinds").withColumn("folder", self._folder_of_path()))
         file, histories = ["folder", "file_name"], cells.filter(F.col("file_name") == self._names.history)
-        rows = history_rows(histories, describe_sheets(histories, file), file, also=["focus"]).rows
+        rows = history_rows(histories, broadcast_if_small(describe_sheets(histories, file)), file, also=["focus"]).rows
         focus = F.coalesce("focus_cell", F.lit("")).alias("focus")
         rows = rows.select(*file, "snapshot_date", "item_index", "confirmed_date", focus, "trail")
         items = cells.filter((F.col("file_name") == self._names.report) & (F.col("row_no") > 0))

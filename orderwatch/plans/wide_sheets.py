@@ -56,7 +56,7 @@ def history_sheet_rows(changes: DataFrame, originals: DataFrame | None) -> DataF
     rows = _sheet_rows(changes)
     if originals is None:
         return rows
-    new_days = changes.groupBy("_file").agg(F.collect_set("snapshot_date").alias("new_days"))
+    new_days = broadcast_if_small(changes.groupBy("_file").agg(F.collect_set("snapshot_date").alias("new_days")))
     is_replaced = (F.col("status") == "counts") & F.array_contains("new_days", F.col("snapshot_date"))
     is_taken = F.array_contains("new_days", label_date(without_page(F.lower("sheet_name"))))
     renamed = F.when(is_taken, F.format_string("%s #%d", "sheet_name", F.col("sheet_no") + 1))
