@@ -30,12 +30,12 @@ from orderwatch.operators.matching.by_comparison import SAFE_QUANTITY, ByCompari
 from orderwatch.operators.matching.by_totals import ByTotals
 from orderwatch.operators.matching.pairs import distinct_lines
 from orderwatch.operators.partitioning import broadcast_if_small, skew_join
-from orderwatch.storage.buckets import power_of_two
+from orderwatch.storage.buckets import busy_tasks, power_of_two
 from orderwatch.storage.scratch import computed_once
 
 # An item is crowded if it would take more comparisons than this.
 CROWDED_PAIRS = 50_000
-_LEAST_PAIRS_PER_TASK, _MOST_PAIRS_PER_TASK = 20_000, 5_000_000
+_LEAST_PAIRS_PER_TASK, _MOST_PAIRS_PER_TASK = 20_000, 1_000_000
 
 
 def kept_pairs(
@@ -84,7 +84,7 @@ def _by_size(
     is_crowded = (F.col("pairs") > crowded_pairs) | F.col("may_overflow")
     any_crowded, ordinary_pairs = sizes.agg(F.bool_or(is_crowded), sum_where(~is_crowded, "pairs")).first()
     # Adaptive execution would size the tasks for the rows, not for their pairs.
-    usual_tasks, pairs = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(ordinary_pairs or 0)
+    usual_tasks, pairs = busy_tasks(lines.sparkSession), int(ordinary_pairs or 0)
     tasks = max(min(usual_tasks, 1 + pairs // _LEAST_PAIRS_PER_TASK), pairs // _MOST_PAIRS_PER_TASK)
     # With a power of two, each task's pairs fall into as few buckets of a stored snapshot as possible.
     tasks = buckets if buckets > 1 and tasks <= 2 * buckets else power_of_two(tasks)
