@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.functions.cells import names_where
+from orderwatch.functions.cells import named, names_where
 from orderwatch.functions.dates import delivery_day
 from orderwatch.operators.digests import table_fingerprint
 from orderwatch.operators.partitioning import skew_join
@@ -68,8 +68,7 @@ def with_flags(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         {
             "changed": F.coalesce(F.col("token") != F.col("previous_token"), F.lit(False)),
             "improved": F.coalesce(F.col("confirmed_date") < F.col("previous_date"), F.lit(True)),
-            "overdue": is_overdue(rules),
-            "next_delivery": is_next_delivery(rules),
+            **_timing_flags(rules),
         }
     )
 
@@ -87,4 +86,18 @@ def tag_conditions(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
 
 def with_focus(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the flags, and ``focus``: the tags that apply, or empty text."""
-    return with_flags(pairs, rules).withColumn("focus", names_where(tag_conditions(rules), ", "))
+    return with_flags(pairs, rules).withColumn("focus", _focus(rules))
+
+
+def retagged(report: DataFrame, watchlist: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A change report as it would be with another watchlist, day or delivery weekday, none of which moves a pair."""
+    flagged = mark_watched(report, watchlist).withColumns(_timing_flags(rules))
+    return flagged.withColumn("focus", _focus(rules)).select(*map(named, report.columns))
+
+
+def _timing_flags(rules: Rules) -> dict[str, Column]:
+    return {"overdue": is_overdue(rules), "next_delivery": is_next_delivery(rules)}
+
+
+def _focus(rules: Rules) -> Column:
+    return names_where(tag_conditions(rules), ", ")

@@ -200,7 +200,7 @@ class _ItemRepair:
         elif previous is None or previous.repair_of != fingerprint(run.previous_version, self.reason):
             return False
 
-        mended = replace(run, inputs=inputs, previous_version=previous and previous.version)
+        mended = replace(run, inputs=inputs, previous_version=previous and previous.version, pairs_from=None)
         if day in items.days:
             lines, count = current.filter(F.col("export_date") == day), run.bucket_count
 

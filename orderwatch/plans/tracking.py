@@ -15,13 +15,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from orderwatch.functions.cells import named
 from orderwatch.operators.book import copies, extra_columns
 from orderwatch.operators.changes import CHANGE_COUNTS, change_counts, change_report, seed_report, tracked_columns
 from orderwatch.operators.digests import fingerprint
-from orderwatch.operators.focus import mark_watched, watchlist_fingerprint
+from orderwatch.operators.focus import mark_watched, retagged, watchlist_fingerprint
 from orderwatch.plans.backlog import Backlog
 from orderwatch.plans.restatement import count_changes
 from orderwatch.rules import Rules
+from orderwatch.schemas import CHANGE_REPORT
 from orderwatch.session import side_by_side
 from orderwatch.storage.history import History, Snapshot, in_use, newest_before
 from orderwatch.storage.scratch import Scratch
@@ -65,14 +67,14 @@ class Tracker(ExitStack):
 
         A stored snapshot is kept if it was made from the same rows, rules and watchlist, and the right
         predecessor. So calling this for all exports, oldest first, resumes a stopped job, repeats nothing, and
-        redoes exactly the runs that are outdated.
+        redoes exactly the runs that are outdated. One whose pairs still hold keeps them, with new flags and tags.
         """
         run, stored = None, self._history.snapshots
         if snapshot_date := self._snapshot_dates.get(export_date):
             previous = self._history.predecessor(export_date, snapshot_date)
             wanted = (export_date, self._inputs[export_date])
             valid = [own for own in stored if (own.export_date, own.inputs) == wanted and own.follows(previous)]
-            run = valid[0] if valid else self._stage(export_date, previous)
+            run = valid[0] if valid else self._redo(export_date, previous)
         self._history.set_run(export_date, run)
         return run
 
@@ -82,15 +84,34 @@ class Tracker(ExitStack):
         for export_date in self._backlog.raw_days:
             self.ensure(export_date)
 
+    def _redo(self, day: date, previous: Snapshot | None) -> Snapshot:
+        run = self._empty_run(day, previous)
+        paired = next((own for own in self._history.snapshots if own.pairs_from == run.pairs_from), None)
+        if paired is None:
+            return self._stage(day, previous)
+        extras = map(named, extra_columns(self._backlog.lines))
+        stored = self._history.read([paired]).select(*CHANGE_REPORT.names, *extras)
+        rows = retagged(stored, self._watchlist, self._backlog.rules)
+        return stage_counted(self._history, run, rows.withColumn(CHANGE, F.lit(1)), paired.bucket_count)
+
+    def _empty_run(self, day: date, previous: Snapshot | None) -> Snapshot:
+        backlog, rules = self._backlog, self._backlog.rules
+        export = (day, backlog.fingerprints[day], backlog.raw_lines.dtypes, rules.category, rules.extras_tell_apart)
+        run = Snapshot((), self._snapshot_dates[day], day, self._cutoffs[day], self._inputs[day], counts=(0, 0, 0))
+        return replace(
+            run,
+            previous_snapshot_date=previous and previous.snapshot_date,
+            previous_version=previous and previous.version,
+            pairs_from=fingerprint(export, previous and (previous.pairs_from or previous.version)),
+        )
+
     def _stage(self, day: date, previous: Snapshot | None) -> Snapshot:
         current, rules = self._current.filter(F.col("export_date") == day), self._backlog.rules
-        run = Snapshot((), self._snapshot_dates[day], day, self._cutoffs[day], self._inputs[day], counts=(0, 0, 0))
-        count = self._history.bucket_count(self._sizes[day])
+        run, count = self._empty_run(day, previous), self._history.bucket_count(self._sizes[day])
         if previous is None:
             rows = run_rows(current.repartition(count, "item_index") if count > 1 else current, None, rules)
         else:
             rows = run_rows(current, self._history.read_by_item(previous), rules, previous.bucket_count)
-            run = replace(run, previous_snapshot_date=previous.snapshot_date, previous_version=previous.version)
         return stage_counted(self._history, run, rows.withColumn(CHANGE, F.lit(1)), count)
 
     @cached_property
