@@ -82,6 +82,14 @@ class Backlog:
         checked = scratch.keep(checked, "export_date", "_is_clean")
         return _ClassifiedBacklog(checked, self.raw_lines.columns, self.raw_stock, self.rules, self._with_levels)
 
+    def with_book(self, stored: DataFrame) -> Backlog:
+        """The same backlog from a stored copy of its ``book``, so that no view cleans lines or joins stock again."""
+        booked = self.of_days(self.raw_days)
+        booked.book = booked.weighted = stored.select(*map(named, self.book.columns))
+        booked.clocks = Clocks.of(data_clocks(booked.book).collect())
+        booked.promises = booked.current
+        return booked
+
     def earliest(self) -> Backlog:
         """The first export that has clean lines, found without cleaning the later ones."""
         exports = (self.of_days([day]) for day in self.raw_days)

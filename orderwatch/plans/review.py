@@ -160,11 +160,13 @@ class _Review:
         self._settings = (rules, report_format.name, keep_book, watchlist_fingerprint(watchlist), history.imported_from)
 
     def catch_up(self, files: Mapping[date, str]) -> DataFrame:
-        """Exports whose ``files`` are untouched aren't read. The others are read once, and redone if they differ."""
+        """Exports whose ``files`` are untouched aren't read. The others are read, and redone if they differ."""
         files = {day: fingerprint(self._settings, files[day]) for day in files}
         if touched := self._from_first_change("files", files):
             with Scratch(self._store.spark) as scratch:
-                backlog = self._load(touched, scratch).classified(scratch)
+                backlog = self._load(touched, scratch)
+                # A kept order book serves as the checked copy of the lines.
+                backlog = backlog if self._keep_book else backlog.classified(scratch)
                 rows, arrived = side_by_side(backlog.spark, lambda: backlog.fingerprints, lambda: backlog.last_arrival)
                 inputs = {day: fingerprint(self._settings, rows.get(day)) for day in touched}
                 days = self._from_first_change("inputs", inputs)
@@ -181,8 +183,12 @@ class _Review:
         """Replace all results from the first of these days on, and return the rows for the log."""
         days = sorted({*days, *(day for day in self._log.days if day > days[0])})
         self._log.keep_days(day for day in self._log.days if day < days[0])
+        if self._keep_book:
+            book = self._store.by_export("order_book")
+            book.replace_partitions(backlog.book, days)
+            backlog = backlog.with_book(book.read(days))
         # Several of the steps need these, so they are worked out first.
-        side_by_side(self._store.spark, lambda: backlog.clocks, lambda: backlog.repeats)
+        side_by_side(self._store.spark, lambda: backlog.clocks, lambda: backlog.weighted)
         preview = self._store.by_export("forgotten_preview")
         runs, totals, *_ = side_by_side(
             self._store.spark,
@@ -190,7 +196,6 @@ class _Review:
             lambda: self._publish(backlog, scratch),
             lambda: preview.replace_partitions(first_forgotten(backlog.weighted_current), days),
             lambda: quarantine_rows(backlog, self._store, days),
-            lambda: self._keep_book and self._store.by_export("order_book").replace_partitions(backlog.book, days),
         )
         return totals.withColumns(runs).select(RUN_LOG.names).fillna(0, list(LOG_COUNTS))
 
