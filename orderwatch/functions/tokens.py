@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderwatch.functions.dates import DATE_PATTERN, checked_date, format_date
+from orderwatch.functions.dates import REAL_DATE_PATTERN, checked_date, format_date
 
-_INTEGER = "(0|-?[1-9][0-9]*)"
+_MOST = str(2**63 - 1)
+# A number as long as the greatest is less than it if the first digit that differs is.
+_LESS = "|".join(
+    f"{_MOST[:at]}[0-{int(digit) - 1}][0-9]{{{len(_MOST) - at - 1}}}" for at, digit in enumerate(_MOST) if digit != "0"
+)
+_BIGINT = f"(?:0|-?(?!0)(?:[0-9]{{1,18}}|{_LESS}|{_MOST})|{-(2**63)})"
 
 
 def line_token() -> Column:
@@ -39,10 +44,7 @@ def token_fields(token: Column) -> dict[str, Column]:
 
 def is_token(text: Column) -> Column:
     """Whether the text is exactly what ``line_token`` would write for some line."""
-    accepted = text.rlike(rf"^{DATE_PATTERN}_{_INTEGER}/{_INTEGER}\z")
-    for field in token_fields(text).values():
-        accepted &= field.isNotNull()
-    return accepted
+    return text.isNotNull() & text.rlike(rf"^{REAL_DATE_PATTERN}_{_BIGINT}/{_BIGINT}\z")
 
 
 def trail_entry(snapshot_date: Column, token: Column) -> Column:

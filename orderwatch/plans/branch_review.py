@@ -130,6 +130,7 @@ class BranchReview:
         touched = outdated.exports
         with Scratch(self._store.spark) as scratch:
             exports = WorkbookExports.of(cells.filter(F.col("export_date").isin(touched.days)), scratch, self._layouts)
+            exports = replace(exports, orders=scratch.keep(exports.orders))
             runs, book = self._runs_and_book(exports, watchlist, outdated, scratch)
             all_lines = book.select("export_date").union(self._history.read(touched.days).select("export_date"))
             outdated = replace(outdated, per_line=bucket_counts(all_lines, self._store.rows_per_bucket))
@@ -167,7 +168,7 @@ class BranchReview:
     def _runs_and_book(
         self, exports: WorkbookExports, watchlist: DataFrame, outdated: _Outdated, scratch: Scratch
     ) -> tuple[DataFrame, DataFrame]:
-        lines = scratch.keep(keyed_orders(exports.orders.drop("workbook_id", "row_no"), self._rules))
+        lines = keyed_orders(exports.orders.drop("workbook_id", "row_no"), self._rules)
         runs = exports.used.join(data_clocks(lines, _SCOPE), list(BRANCH_EXPORT), "left")
         runs = scratch.keep(self._with_previous(runs, outdated))
         book = skew_join(order_book(lines, exports.stock, _SCOPE), runs, BRANCH_EXPORT)
