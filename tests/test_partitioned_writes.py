@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
+import pyarrow.parquet as pq
+
 from orderwatch.storage.formats import PARQUET
-from tests.builders import assert_same_rows
+from tests.builders import assert_same_rows, data_files
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -35,6 +37,15 @@ def test_more_partitions_than_open_files_lose_no_row(spark, store):
     assert_same_rows(table.read(), rows)
 
 
+def test_only_columns_of_few_values_get_a_dictionary(spark, store):
+    columns = ["DATE '2023-08-18' AS export_date", "md5(string(id % 9)) AS few", "md5(string(id % 4000)) AS many"]
+    table, rows = store.by_export("texts"), spark.range(0, 12_000, 1, 1).selectExpr(*columns)
+    table.overwrite(rows)
+    (file,) = data_files(store)
+    assert [pq.read_metadata(file).row_group(0).column(at).has_dictionary_page for at in (0, 1)] == [True, False]
+    assert_same_rows(table.read(), rows)
+
+
 def test_the_setting_lasts_until_the_last_write_ends_and_a_users_own_stays(spark, settings):
     first, second = ExitStack(), ExitStack()
     for write in (first, second):
