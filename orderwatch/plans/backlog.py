@@ -27,10 +27,17 @@ from orderwatch.operators.digests import export_fingerprints, row_digest
 from orderwatch.operators.items import is_reported, roll_up
 from orderwatch.operators.partitioning import broadcast_if_small
 from orderwatch.rules import DEFAULT_RULES, Rules
+from orderwatch.schemas import DATE_COLUMNS
 from orderwatch.sources.parquet import DataFolder
 from orderwatch.storage.scratch import Scratch
 
 _RECENT = timedelta(days=4)
+# Export columns that neither tracking nor totals read. Of the dates, they read the parsed ones.
+_NOT_TRACKED = (
+    *DATE_COLUMNS,
+    *"sold_to_party customer_reference material_text mrp_controller standard_lead_time".split(),
+    *"product_hierarchy product_hierarchy_text plant order_value".split(),
+)
 
 
 class Backlog:
@@ -73,14 +80,17 @@ class Backlog:
         received = F.col("received_at")
         return self.where(received <= moment), self.where((received > moment) | received.isNull())
 
-    def classified(self, scratch: Scratch) -> Backlog:
+    def classified(self, scratch: Scratch, described: date) -> Backlog:
         """The same backlog from a stored copy of the checked lines, for a job that needs several views.
 
         The raw lines are then read and checked once, and each view reads only its own exports and columns.
+        Only rejected lines and those of the ``described`` export are copied whole. In all other clean lines, the
+        columns that neither tracking nor totals read are null.
         """
         checked = classified_lines(self.raw_lines, self.rules).withColumn("_digest", row_digest(self.raw_lines.columns))
-        checked = scratch.keep(checked, "export_date", "_is_clean")
-        return _ClassifiedBacklog(checked, self.raw_lines.columns, self.raw_stock, self.rules, self._with_levels)
+        is_whole = ~F.col("_is_clean") | (F.col("export_date") == described)
+        checked = checked.withColumns({name: F.when(is_whole, F.col(name)) for name in _NOT_TRACKED})
+        return _ClassifiedBacklog(scratch.keep(checked, "export_date", "_is_clean"), self)
 
     def with_book(self, stored: DataFrame) -> Backlog:
         """The same backlog from a stored copy of its ``book``, so that no view cleans lines or joins stock again."""
@@ -111,7 +121,7 @@ class Backlog:
     @cached_property
     def last_arrival(self) -> str:
         """When the newest line or stock row arrived, as text that sorts like the time. Empty if none did."""
-        times = self.raw_lines.select("received_at").union(self.raw_stock.select("received_at"))
+        times = self._line_arrivals().union(self.raw_stock.select("received_at"))
         return times.agg(F.max("received_at").cast("string")).first()[0] or ""
 
     @cached_property
@@ -202,20 +212,20 @@ class Backlog:
     def _line_digests(self) -> DataFrame:
         return self.raw_lines.select("export_date", row_digest(self.raw_lines.columns))
 
+    def _line_arrivals(self) -> DataFrame:
+        return self.raw_lines.select("received_at")
+
     def _clocks_where(self, condition: Column) -> list[Row]:
         return data_clocks(keyed_orders(typed_lines(self.raw_lines.filter(condition)), self.rules)).collect()
 
 
 class _ClassifiedBacklog(Backlog):
-    def __init__(
-        self, checked: DataFrame, raw_columns: Sequence[str], raw_stock: DataFrame, rules: Rules, with_levels: bool
-    ) -> None:
-        super().__init__(checked.select(*map(named, raw_columns)), raw_stock, rules, with_levels)
+    def __init__(self, checked: DataFrame, raw: Backlog) -> None:
+        super().__init__(raw.raw_lines, raw.raw_stock, raw.rules, raw._with_levels)
         self._checked = checked
 
     def where(self, condition: Column) -> Backlog:
-        checked, stock = self._checked.filter(condition), self.raw_stock.filter(condition)
-        return _ClassifiedBacklog(checked, self.raw_lines.columns, stock, self.rules, self._with_levels)
+        return _ClassifiedBacklog(self._checked.filter(condition), super().where(condition))
 
     @cached_property
     def clocks(self) -> Clocks:
@@ -233,3 +243,6 @@ class _ClassifiedBacklog(Backlog):
 
     def _line_digests(self) -> DataFrame:
         return self._checked.select("export_date", "_digest")
+
+    def _line_arrivals(self) -> DataFrame:
+        return self._checked.select("received_at")

@@ -166,7 +166,7 @@ class _Review:
             with Scratch(self._store.spark) as scratch:
                 backlog = self._load(touched, scratch)
                 # A kept order book serves as the checked copy of the lines.
-                backlog = backlog if self._keep_book else backlog.classified(scratch)
+                backlog = backlog if self._keep_book else backlog.classified(scratch, described=touched[-1])
                 rows, arrived = side_by_side(backlog.spark, lambda: backlog.fingerprints, lambda: backlog.last_arrival)
                 inputs = {day: fingerprint(self._settings, rows.get(day)) for day in touched}
                 days = self._from_first_change("inputs", inputs)
@@ -181,7 +181,7 @@ class _Review:
 
     def _redo(self, backlog: Backlog, days: Sequence[date], scratch: Scratch) -> DataFrame:
         """Replace all results from the first of these days on, and return the rows for the log."""
-        days = sorted({*days, *(day for day in self._log.days if day > days[0])})
+        described, days = days[-1], sorted({*days, *(day for day in self._log.days if day > days[0])})
         self._log.keep_days(day for day in self._log.days if day < days[0])
         if self._keep_book:
             book = self._store.by_export("order_book")
@@ -193,7 +193,7 @@ class _Review:
         runs, totals, *_ = side_by_side(
             self._store.spark,
             lambda: self._track(backlog, days),
-            lambda: self._publish(backlog, scratch),
+            lambda: self._publish(backlog, described, scratch),
             lambda: preview.replace_partitions(first_forgotten(backlog.weighted_current), days),
             lambda: quarantine_rows(backlog, self._store, days),
         )
@@ -211,13 +211,17 @@ class _Review:
             for name in ("snapshot_date", "previous_snapshot_date", *CHANGE_COUNTS)
         }
 
-    def _publish(self, backlog: Backlog, scratch: Scratch) -> DataFrame:
+    def _publish(self, backlog: Backlog, described: date, scratch: Scratch) -> DataFrame:
         """Publish the newest export's report, which would replace all others at once, and return all totals."""
         book, newest = backlog.weighted_with_clocks, backlog.calendar.days[-1:]
         is_newest = F.col("export_date").isin(newest)
         items = computed_once(counted_items(book.filter(is_newest)))
-        if newest:
+        if newest == [described]:
             self._replace_report(items.filter(is_reported(self._rules)), newest)
+        elif newest:
+            # The last export has no usable lines, and the checked copy of the others lacks the report's texts.
+            export = Backlog(backlog.raw_lines, backlog.raw_stock, self._rules).where(is_newest)
+            self._replace_report(export.reported, newest)
         elif self._report.days != (newest := self._log.filled_days[-1:]):
             # A correction has left the published export without usable lines.
             self._replace_report(self._load(newest, scratch).reported, newest)
