@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, LongType
 from orderwatch import schemas
 from orderwatch.functions.dates import snapshot_label
 from orderwatch.operators.changes import CHANGE_COUNTS
-from orderwatch.operators.clocks import per_export
+from orderwatch.operators.clocks import Clocks, per_export
 from orderwatch.operators.confirmations import first_forgotten
 from orderwatch.operators.digests import export_fingerprints, file_digest, fingerprint
 from orderwatch.operators.focus import watchlist_fingerprint
@@ -36,6 +36,7 @@ from orderwatch.storage.formats import PARQUET, FileFormat
 from orderwatch.storage.history import History
 from orderwatch.storage.scratch import Scratch, computed_once
 from orderwatch.storage.store import Store
+from orderwatch.storage.tables import Part
 
 LOG_COUNTS = ("partly_delivered_lines", "forgotten_lines", "short_items", "reported_items", *CHANGE_COUNTS)
 RUN_LOG = schemas.schema_of(
@@ -65,7 +66,8 @@ def review_orders(
     export waits again when any of its rows change, and so do all exports after it. All wait again when the
     rules, the watchlist or the history to start from change. An export that is taken out of the input keeps its
     results until an earlier one is redone. If exports have only gained rows that arrived after the last review,
-    just the items of those rows are matched again.
+    just the items of those rows are matched again. If no file has changed and the category is the same, the
+    quarantine, the preview and the order book stay as they are.
 
     Args:
         order_lines: Location of the raw order lines of all exports. Columns that the export format doesn't know
@@ -161,47 +163,79 @@ class _Review:
 
     def catch_up(self, files: Mapping[date, str]) -> DataFrame:
         """Exports whose ``files`` are untouched aren't read. The others are read, and redone if they differ."""
-        files = {day: fingerprint(self._settings, files[day]) for day in files}
-        if touched := self._from_first_change("files", files):
+        reviewed = {day: fingerprint(self._settings, files[day]) for day in files}
+        if touched := self._from_first_change("files", reviewed):
             with Scratch(self._store.spark) as scratch:
                 backlog = self._load(touched, scratch)
-                # A kept order book serves as the checked copy of the lines.
-                backlog = backlog if self._keep_book else backlog.classified(scratch, described=touched[-1])
-                rows, arrived = side_by_side(backlog.spark, lambda: backlog.fingerprints, lambda: backlog.last_arrival)
+                checks = (self._rules.category, self._keep_book, backlog.raw_lines.dtypes, backlog.raw_stock.dtypes)
+                sources = {day: fingerprint(checks, files[day]) for day in touched}
+                if is_checked := self._is_checked(sources):
+                    rows, arrived = self._noted_fingerprints(touched), self._seen_until
+                    backlog.raw_days, backlog.fingerprints = list(rows), rows
+                else:
+                    # A kept order book serves as the checked copy of the lines.
+                    backlog = backlog if self._keep_book else backlog.classified(scratch, described=touched[-1])
+                    steps = lambda: backlog.fingerprints, lambda: backlog.last_arrival
+                    rows, arrived = side_by_side(backlog.spark, *steps)
                 inputs = {day: fingerprint(self._settings, rows.get(day)) for day in touched}
                 days = self._from_first_change("inputs", inputs)
-                new = self._log.stage_partitions(self._redo(backlog.of_days(days), days, scratch), days) if days else {}
+                new = self._redo(backlog.of_days(days), days, scratch, is_checked) if days else {}
             parts = self._log.parts | new
-            noted = {str(day): parts[str(day)] | {"files": files[day], "inputs": inputs[day]} for day in touched}
-            self._log.commit(parts | noted, seen_until=max(self._seen_until, arrived))
+            for day in touched:
+                noted = {"files": reviewed[day], "inputs": inputs[day], "source": sources[day], "rows": rows.get(day)}
+                parts[str(day)] = parts[str(day)] | noted
+            self._log.commit(parts, seen_until=max(self._seen_until, arrived))
         return self._log.read()
 
     def _from_first_change(self, fact: str, values: Mapping[date, str]) -> list[date]:
         return list(dropwhile(lambda day: self._log.parts.get(str(day), {}).get(fact) == values[day], values))
 
-    def _redo(self, backlog: Backlog, days: Sequence[date], scratch: Scratch) -> DataFrame:
-        """Replace all results from the first of these days on, and return the rows for the log."""
-        described, days = days[-1], sorted({*days, *(day for day in self._log.days if day > days[0])})
+    def _is_checked(self, sources: Mapping[date, str]) -> bool:
+        """Whether the log ends with just these exports, and their lines were checked from the same files and alike."""
+        first = min(sources)
+        logged = {day: self._log.parts[str(day)] for day in self._log.days if day >= first}
+        return sources == {day: "clocks" in part and part["source"] for day, part in logged.items()}
+
+    def _noted_fingerprints(self, days: Sequence[date]) -> dict[date, str]:
+        return {day: rows for day in days if (rows := self._log.parts[str(day)]["rows"])}
+
+    def _noted_clocks(self, days: Sequence[date]) -> Clocks:
+        cutoffs, snapshot_dates = {}, {}
+        for day in days:
+            if noted := self._log.parts[str(day)]["clocks"]:
+                cutoffs[day], snapshot_dates[day] = (text and date.fromisoformat(text) for text in noted)
+        return Clocks(cutoffs, snapshot_dates)
+
+    def _redo(self, backlog: Backlog, given: Sequence[date], scratch: Scratch, is_checked: bool) -> dict[str, Part]:
+        """Replace the results from the first given day on, and return the staged parts of the log.
+
+        If the lines are checked already, the results that follow from them alone stay.
+        """
+        days = sorted({*given, *(day for day in self._log.days if day > given[0])})
+        if is_checked:
+            backlog.clocks = self._noted_clocks(days)
         self._log.keep_days(day for day in self._log.days if day < days[0])
         if self._keep_book:
             book = self._store.by_export("order_book")
-            book.replace_partitions(backlog.book, days)
+            if not is_checked:
+                book.replace_partitions(backlog.book, days)
             backlog = backlog.with_book(book.read(days))
         # Several of the steps need these, so they are worked out first.
         side_by_side(self._store.spark, lambda: backlog.clocks, lambda: backlog.weighted)
-        preview = self._store.by_export("forgotten_preview")
-        runs, totals, *_ = side_by_side(
-            self._store.spark,
-            lambda: self._track(backlog, days),
-            lambda: self._publish(backlog, described, scratch),
-            lambda: preview.replace_partitions(first_forgotten(backlog.weighted_current), days),
-            lambda: quarantine_rows(backlog, self._store, days),
-        )
-        return totals.withColumns(runs).select(RUN_LOG.names).fillna(0, list(LOG_COUNTS))
-
-    def _track(self, backlog: Backlog, days: Sequence[date]) -> dict[str, Column]:
+        steps = [lambda: self._track(backlog, days, is_checked), lambda: self._publish(backlog, given[-1], scratch)]
+        if not is_checked:
+            preview = self._store.by_export("forgotten_preview")
+            steps.append(lambda: preview.replace_partitions(first_forgotten(backlog.weighted_current), days))
+            steps.append(lambda: quarantine_rows(backlog, self._store, days))
+        runs, totals, *_ = side_by_side(self._store.spark, *steps)
+        rows = totals.withColumns(runs).select(RUN_LOG.names).fillna(0, list(LOG_COUNTS))
+        staged = self._log.stage_partitions(rows, given)
+        return {str(day): staged[str(day)] | {"clocks": _clock_texts(backlog.clocks, day)} for day in given}
+
+    def _track(self, backlog: Backlog, days: Sequence[date], is_checked: bool) -> dict[str, Column]:
         """Extend the history, and return the log's columns for the runs' dates and the rows that they stored."""
-        runs = repair_late_rows(backlog, days, self._seen_until, self._watchlist, self._history)
+        # Files that were checked before have gained no late rows.
+        runs = repair_late_rows(backlog, [] if is_checked else days, self._seen_until, self._watchlist, self._history)
         if whole := days[len(runs) :]:
             with Tracker(backlog.of_days(whole) if runs else backlog, self._watchlist, self._history) as tracker:
                 runs += filter(None, map(tracker.ensure, whole))
@@ -230,3 +264,9 @@ class _Review:
 
     def _replace_report(self, reported: DataFrame, days: Sequence[date]) -> None:
         self._report.commit(self._report.stage_partitions(unconfirmed_report(reported), days))
+
+
+def _clock_texts(clocks: Clocks, day: date) -> list[str | None]:
+    """An export's cutoff and snapshot date for the log to note. One without clean lines has neither entry."""
+    both = (clocks.delivery_cutoffs, clocks.snapshot_dates)
+    return [dates[day] and str(dates[day]) for dates in both if day in dates]
