@@ -23,7 +23,7 @@ from orderwatch.operators.cleaning import (
 )
 from orderwatch.operators.clocks import Calendar, Clocks, data_clocks, distinct_days, per_export
 from orderwatch.operators.confirmations import current_lines, is_forgotten
-from orderwatch.operators.digests import export_fingerprints, row_digest
+from orderwatch.operators.digests import combined, export_fingerprints, fingerprint, row_digest
 from orderwatch.operators.items import is_reported, roll_up
 from orderwatch.operators.partitioning import broadcast_if_small
 from orderwatch.rules import DEFAULT_RULES, Rules
@@ -120,9 +120,17 @@ class Backlog:
 
     @cached_property
     def last_arrival(self) -> str:
-        """When the newest line or stock row arrived, as text that sorts like the time. Empty if none did."""
-        times = self._line_arrivals().union(self.raw_stock.select("received_at"))
-        return times.agg(F.max("received_at").cast("string")).first()[0] or ""
+        """When the newest line or stock row arrived, as text that sorts like the time. Empty if none did.
+
+        The same pass works out the ``fingerprints``, so a job that needs both asks for this first.
+        """
+        lines = self._line_arrivals().withColumn("is_line", F.lit(True))
+        stock = self.raw_stock.select("export_date", "received_at", row_digest(self.raw_stock.columns), F.lit(False))
+        facts = F.bool_or("is_line"), combined(F.col("_digest")), F.max("received_at").cast("string")
+        exports = sorted(lines.union(stock).groupBy("export_date").agg(*facts).collect())
+        self.fingerprints = {day: fingerprint(int(digest)) for day, has_lines, digest, _ in exports if has_lines}
+        self.raw_days = list(self.fingerprints)
+        return max((arrived for *_, arrived in exports if arrived), default="")
 
     @cached_property
     def clocks(self) -> Clocks:
@@ -213,7 +221,7 @@ class Backlog:
         return self.raw_lines.select("export_date", row_digest(self.raw_lines.columns))
 
     def _line_arrivals(self) -> DataFrame:
-        return self.raw_lines.select("received_at")
+        return self.raw_lines.select("export_date", "received_at", row_digest(self.raw_lines.columns).alias("_digest"))
 
     def _clocks_where(self, condition: Column) -> list[Row]:
         return data_clocks(keyed_orders(typed_lines(self.raw_lines.filter(condition)), self.rules)).collect()
@@ -245,4 +253,4 @@ class _ClassifiedBacklog(Backlog):
         return self._checked.select("export_date", "_digest")
 
     def _line_arrivals(self) -> DataFrame:
-        return self._checked.select("received_at")
+        return self._checked.select("export_date", "received_at", "_digest")

@@ -21,7 +21,6 @@ from orderwatch.operators.cleaning import item_index
 from orderwatch.operators.clocks import Calendar
 from orderwatch.operators.partitioning import broadcast_if_small, skew_join
 from orderwatch.plans.backlog import Backlog
-from orderwatch.session import side_by_side
 from orderwatch.storage.scratch import Scratch
 from orderwatch.storage.store import Store
 from orderwatch.storage.tables import Table
@@ -77,7 +76,7 @@ class _ItemTable:
         self._seen_until = table.facts.get("seen_until", "")
 
     def update(self, backlog: Backlog, exports_per_merge: int) -> DataFrame:
-        inputs, arrived = side_by_side(backlog.spark, lambda: backlog.fingerprints, lambda: backlog.last_arrival)
+        arrived, inputs = backlog.last_arrival, backlog.fingerprints
         earlier = [day for day in inputs if day <= max(self._merged, default=date.min)]
         if any(self._merged.get(day) != inputs[day] for day in earlier):
             if lost := sorted(self._merged.keys() - inputs.keys()):

@@ -175,8 +175,7 @@ class _Review:
                 else:
                     # A kept order book serves as the checked copy of the lines.
                     backlog = backlog if self._keep_book else backlog.classified(scratch, described=touched[-1])
-                    steps = lambda: backlog.fingerprints, lambda: backlog.last_arrival
-                    rows, arrived = side_by_side(backlog.spark, *steps)
+                    arrived, rows = backlog.last_arrival, backlog.fingerprints
                 inputs = {day: fingerprint(self._settings, rows.get(day)) for day in touched}
                 days = self._from_first_change("inputs", inputs)
                 new = self._redo(backlog.of_days(days), days, scratch, is_checked) if days else {}
