@@ -10,6 +10,7 @@ their second ones. A run is logged once its files are in place, and making it ag
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -45,6 +46,8 @@ from orderwatch.storage.store import Store
 _RUN = ["workbook_id"]
 _FILE = [WORKBOOKS[name] for name in ("workbook_id", "file_name", "received_at")]
 _LOG = StructType([StructField("folder", StringType()), *_FILE, *RUN_LOG])
+# What matching reads of a history row.
+_MATCHED = (*_RUN, "item_index", "token", "confirmed_date", "confirmed_quantity", "trail")
 
 
 @dataclass(frozen=True)
@@ -118,11 +121,13 @@ class FolderReview:
 
     def _prepare(self, files: DataFrame, watchlist: DataFrame, scratch: Scratch) -> list[DataFrame]:
         """All that needs no history, for all turns at once: the runs, their current lines and their reported items."""
-        cells = scratch.keep(unpack_files(files, [layout.sheet_name for layout in self._layouts]).drop("kinds"))
+        cells = unpack_files(files, [layout.sheet_name for layout in self._layouts]).drop("kinds")
+        cells = _keep_apart(scratch, cells, [layout.is_body() for layout in self._layouts])
         exports = WorkbookExports.of(cells, scratch, self._layouts, every_file=True)
+        orders = scratch.keep(exports.orders)
 
         def reviewed() -> list[DataFrame]:
-            lines = scratch.keep(keyed_orders(exports.orders.drop("branch_id", "row_no"), self._rules))
+            lines = keyed_orders(orders.drop("branch_id", "row_no"), self._rules)
             turn = F.row_number().over(Window.partitionBy("folder").orderBy("received_at", *_RUN))
             runs = exports.used.join(files.select(*_RUN, "folder"), _RUN).withColumn("turn", turn)
             runs = scratch.keep(runs.join(data_clocks(lines, _RUN), [*_RUN, "export_date"], "left"))
@@ -134,7 +139,7 @@ class FolderReview:
             runs = runs.join(export_totals(items, self._rules, _RUN), [*_RUN, "export_date"], "left")
             return [scratch.keep(runs), current, items.filter(is_reported(self._rules))]
 
-        others = faulty_rows(exports.orders, not_an_order=other_category(self._rules))
+        others = faulty_rows(orders, not_an_order=other_category(self._rules))
         tables, *_ = side_by_side(
             self._spark,
             reviewed,
@@ -147,10 +152,11 @@ class FolderReview:
     def _take_turn(self, runs: DataFrame, current: DataFrame, reported: DataFrame) -> None:
         """Make at most one run per folder."""
         with Scratch(self._spark) as scratch:
-            cells = scratch.keep(self._history_cells(runs))
+            cells = _keep_apart(scratch, self._history_cells(runs), [F.col("row_no") > 0])
             sheets = scratch.keep(describe_sheets(cells, [*_RUN, "export_date", "_file"]))
             damaged = sheets.dropna(subset="reason").select(*_RUN, "export_date", "_file", "reason", "detail")
             runs = scratch.keep(_with_previous(runs.join(damaged, _RUN, "left_anti"), cells, sheets))
+            runs, run_file = runs.select("*", _in_folder(self._names.history)), [*_RUN, "_file"]
 
             compared = runs.select(*_RUN, F.col("previous_snapshot_date").alias("snapshot_date")).dropna()
             previous = history_rows(cells, sheets.join(compared, compared.columns), [*_RUN, "export_date"])
@@ -158,8 +164,10 @@ class FolderReview:
                 skew_join(current.drop("turn"), runs.filter(f"previous_snapshot_date IS {state}"), _RUN, "left_semi")
                 for state in ("NULL", "NOT NULL")
             )
-            changes = change_report(further, previous.rows, _RUN, self._rules)
-            changes = scratch.keep(changes.unionByName(seed_report(first, _RUN, self._rules)))
+            # Matching reads both sides twice: to measure the items, and to pair them.
+            changes = change_report(further, scratch.keep(previous.rows.select(*_MATCHED)), _RUN, self._rules)
+            changes = changes.unionByName(seed_report(first, _RUN, self._rules))
+            changes = scratch.keep(skew_join(changes, runs.select(run_file), _RUN))
 
             sheet = [*_RUN, "sheet_no"]
             originals = skew_join(cells, sheets.select(*sheet, "snapshot_date", "status"), sheet)
@@ -169,7 +177,7 @@ class FolderReview:
                 lambda: self._quarantine("history_files", damaged.withColumnRenamed("_file", "file_name")),
                 lambda: self._quarantine("history_rows", previous.rejects),
             )
-            counted = runs.join(changes.groupBy(_RUN).agg(*change_counts()), _RUN, "left")
+            counted = runs.join(changes.groupBy(run_file).agg(*change_counts()), run_file, "left")
             self._log.append(counted.select(_LOG.names).fillna(0, list(LOG_COUNTS)))
 
     def _history_cells(self, runs: DataFrame) -> DataFrame:
@@ -179,8 +187,8 @@ class FolderReview:
         return skew_join(cells.withColumn("_file", self._below_root()).drop("path"), files, ["_file"])
 
     def _publish(self, runs: DataFrame, changes: DataFrame, originals: DataFrame, reported: DataFrame) -> None:
-        histories, reports = (runs.select(*_RUN, _in_folder(own)) for own in (self._names.history, self._names.report))
-        rows = history_sheet_rows(skew_join(changes, histories, _RUN).drop(*_RUN), originals)
+        reports = runs.select(*_RUN, _in_folder(self._names.report))
+        rows = history_sheet_rows(changes.drop(*_RUN), originals)
         items = report_sheet_rows(skew_join(reported, reports, _RUN), reports)
         WorkbookShelf(self._spark, self._root).put(rows.unionByName(items, allowMissingColumns=True), REPORT_ORDER)
 
@@ -206,8 +214,17 @@ def _in_folder(name: str) -> Column:
     return F.concat_ws("/", F.nullif("folder", F.lit("")), F.lit(name)).alias("_file")
 
 
+def _keep_apart(scratch: Scratch, cells: DataFrame, bodies: Sequence[Column]) -> DataFrame:
+    """Store sheet rows with each kind of body in files of its own, and headers and all other rows in further ones.
+
+    A step that filters by sheet name and row number then skips the other files by their Parquet statistics.
+    """
+    kind = F.coalesce(*[F.when(is_body, number) for number, is_body in enumerate(bodies, 1)], F.lit(0))
+    return scratch.keep(cells.withColumn("_body", kind), "_body").drop("_body")
+
+
 def _with_previous(runs: DataFrame, cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """Add the date of the newest earlier snapshot that has rows in each run's history workbook."""
-    filled = history_rows(cells, sheets, _RUN).rows.select(*_RUN, F.col("snapshot_date").alias("day")).distinct()
-    earlier = filled.join(runs, _RUN).filter("day < snapshot_date")
-    return runs.join(earlier.groupBy(_RUN).agg(F.max("day").alias("previous_snapshot_date")), _RUN, "left")
+    dates = runs.select(*_RUN, F.col("snapshot_date").alias("run_date"))
+    filled = history_rows(cells, sheets.join(dates, _RUN).filter("snapshot_date < run_date"), _RUN).rows
+    return runs.join(filled.groupBy(_RUN).agg(F.max("snapshot_date").alias("previous_snapshot_date")), _RUN, "left")
