@@ -22,14 +22,14 @@ from orderwatch.operators.cleaning import (
     with_typed_dates,
 )
 from orderwatch.operators.clocks import Calendar, Clocks, data_clocks, distinct_days, per_export
-from orderwatch.operators.confirmations import current_lines, is_forgotten
+from orderwatch.operators.confirmations import current_lines, is_confirmed, is_forgotten
 from orderwatch.operators.digests import combined, export_fingerprints, fingerprint, row_digest
 from orderwatch.operators.items import is_reported, roll_up
 from orderwatch.operators.partitioning import broadcast_if_small
 from orderwatch.rules import DEFAULT_RULES, Rules
 from orderwatch.schemas import DATE_COLUMNS
 from orderwatch.sources.parquet import DataFolder
-from orderwatch.storage.scratch import Scratch
+from orderwatch.storage.scratch import Scratch, computed_once
 
 _RECENT = timedelta(days=4)
 # Export columns that neither tracking nor totals read. Of the dates, they read the parsed ones.
@@ -235,9 +235,15 @@ class _ClassifiedBacklog(Backlog):
     def where(self, condition: Column) -> Backlog:
         return _ClassifiedBacklog(self._checked.filter(condition), super().where(condition))
 
+    def of_days(self, days: Collection[date]) -> Backlog:
+        chosen = super().of_days(days)
+        if "_entry_dates" in vars(self):
+            chosen._entry_dates = self._entry_dates.filter(F.col("export_date").isin(list(days)))
+        return chosen
+
     @cached_property
     def clocks(self) -> Clocks:
-        return Clocks.of(data_clocks(self.lines).collect())
+        return Clocks.of(data_clocks(self._entry_dates.dropna(subset="created_on")).collect())
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -249,8 +255,25 @@ class _ClassifiedBacklog(Backlog):
         clean = self._checked.filter("_is_clean").drop("_is_clean", "_digest")
         return keyed_orders(with_typed_dates(clean), self.rules)
 
+    @cached_property
+    def _entry_dates(self) -> DataFrame:
+        """One row per export and entry date, which gives the same clocks, fingerprints and last arrival as its lines.
+
+        An export's rejected lines set no clock, so they share one row without a date.
+        """
+        entered = F.when(F.col("_is_clean"), F.col("created_on")).alias("created_on")
+        entry_dates = with_typed_dates(self._checked).groupBy("export_date", entered)
+        return computed_once(
+            entry_dates.agg(
+                F.max("confirmed_date").alias("confirmed_date"),
+                F.min(F.when(is_confirmed(), F.col("delivery_quantity"))).alias("delivery_quantity"),
+                F.max("received_at").alias("received_at"),
+                combined(F.col("_digest")).alias("_digest"),
+            )
+        )
+
     def _line_digests(self) -> DataFrame:
         return self._checked.select("export_date", "_digest")
 
     def _line_arrivals(self) -> DataFrame:
-        return self._checked.select("export_date", "received_at", "_digest")
+        return self._entry_dates.select("export_date", "received_at", "_digest")
