Stop repeating joins in scheduled_folder_review

Symptom: scheduled_folder_review built its order book twice, and each turn searched all history cells once for the previous rows and again for their rejects.
Evidence: The event log of a local run shows the stock sheets typed and joined in two jobs, and the same join of all history cells in two jobs per turn.
Fix: The order book and the runs are stored once by turn, the compared sheet's cells are picked out once, and the workbook paths are listed once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3426 -> 2704 s, shuffle 2.85 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.73 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 371 -> 507 MB; at 6 GB of input CPU 12306 -> 10766 s, shuffle 23.90 -> 18.65 GB, spill 0.00 -> 0.00 GB, read 19.54 -> 9.74 GB, longest task 76 -> 72 s, peak JVM execution memory of a task 663 -> 520 MB.

@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orderwatch.operators.book import order_book
+from orderwatch.operators.book import BOOK_COLUMNS, order_book
 from orderwatch.operators.changes import change_counts, change_report, seed_report, tracked_columns
 from orderwatch.operators.cleaning import faulty_rows, item_index, keyed_orders, other_category
 from orderwatch.operators.clocks import data_clocks
@@ -26,7 +25,7 @@ from orderwatch.operators.confirmations import current_lines
 from orderwatch.operators.focus import mark_watched
 from orderwatch.operators.items import counted_items, export_totals, is_reported
 from orderwatch.operators.partitioning import broadcast_if_small, skew_join
-from orderwatch.operators.wide_history import REPORT_ORDER
+from orderwatch.operators.wide_history import REPORT_ORDER, HistoryImport
 from orderwatch.plans.reports import report_sheet_rows, typed_report_cells
 from orderwatch.plans.review import LOG_COUNTS, RUN_LOG
 from orderwatch.plans.wide_sheets import history_sheet_rows
@@ -44,8 +43,11 @@ from orderwatch.storage.store import Store
 
 # A run is known by its export file.
 _RUN = ["workbook_id"]
+_SHEET = [*_RUN, "sheet_no"]
 _FILE = [WORKBOOKS[name] for name in ("workbook_id", "file_name", "received_at")]
 _LOG = StructType([StructField("folder", StringType()), *_FILE, *RUN_LOG])
+# What the runs read of a line besides its columns of the order book.
+_BESIDE_BOOK = (*_RUN, EXTRAS.name, "folder", "turn", "delivery_cutoff", "snapshot_date", "watched")
 # What matching reads of a history row.
 _MATCHED = (*_RUN, "item_index", "token", "confirmed_date", "confirmed_quantity", "trail")
 
@@ -101,8 +103,11 @@ class FolderReview:
         if not new.isEmpty():
             with Scratch(self._spark) as scratch:
                 tables = self._prepare(exports.join(new, _RUN), watchlist, scratch)
-                for turn in range(tables[0].agg(F.max("turn")).first()[0] or 0):
-                    self._take_turn(*(rows.filter(F.col("turn") == turn + 1) for rows in tables))
+                # The paths of the history workbooks are collected, as any scan lists its files.
+                last_turns = dict(tables[0].groupBy(_in_folder(self._names.history)).max("turn").collect())
+                for turn in range(1, max(last_turns.values(), default=0) + 1):
+                    names = [name for name, last in last_turns.items() if last >= turn]
+                    self._take_turn(names, *(rows.filter(F.col("turn") == turn) for rows in tables))
         return self.run_log()
 
     def contents(self) -> DataFrame:
@@ -132,12 +137,11 @@ class FolderReview:
             runs = exports.used.join(files.select(*_RUN, "folder"), _RUN).withColumn("turn", turn)
             runs = scratch.keep(runs.join(data_clocks(lines, _RUN), [*_RUN, "export_date"], "left"))
             book = skew_join(order_book(lines, exports.stock, _RUN), runs, [*_RUN, "export_date"])
-            current = tracked_columns(mark_watched(current_lines(book), watchlist), *_RUN, EXTRAS.name, "turn")
-            items = counted_items(book, [*_RUN, "folder", "turn"])
-            steps = (partial(scratch.keep, rows, "turn") for rows in (current, items))
-            current, items = side_by_side(self._spark, *steps)
+            book = scratch.keep(mark_watched(book, watchlist).select(*BOOK_COLUMNS, *_BESIDE_BOOK), "turn")
+            current = tracked_columns(current_lines(book), *_RUN, EXTRAS.name, "turn")
+            items = scratch.keep(counted_items(book, [*_RUN, "folder", "turn"]), "turn")
             runs = runs.join(export_totals(items, self._rules, _RUN), [*_RUN, "export_date"], "left")
-            return [scratch.keep(runs), current, items.filter(is_reported(self._rules))]
+            return [scratch.keep(runs, "turn"), current, items.filter(is_reported(self._rules))]
 
         others = faulty_rows(orders, not_an_order=other_category(self._rules))
         tables, *_ = side_by_side(
@@ -149,17 +153,16 @@ class FolderReview:
         self._quarantine("files", exports.rejected_files)
         return tables
 
-    def _take_turn(self, runs: DataFrame, current: DataFrame, reported: DataFrame) -> None:
-        """Make at most one run per folder."""
+    def _take_turn(self, names: Sequence[str], runs: DataFrame, current: DataFrame, reported: DataFrame) -> None:
+        """Make at most one run per folder. ``names`` are the runs' history workbooks."""
         with Scratch(self._spark) as scratch:
-            cells = _keep_apart(scratch, self._history_cells(runs), [F.col("row_no") > 0])
+            cells = _keep_apart(scratch, self._history_cells(names, runs), [F.col("row_no") > 0])
             sheets = scratch.keep(describe_sheets(cells, [*_RUN, "export_date", "_file"]))
             damaged = sheets.dropna(subset="reason").select(*_RUN, "export_date", "_file", "reason", "detail")
-            runs = scratch.keep(_with_previous(runs.join(damaged, _RUN, "left_anti"), cells, sheets))
+            runs = scratch.keep(_with_previous(runs, cells, sheets).join(damaged, _RUN, "left_anti"))
             runs, run_file = runs.select("*", _in_folder(self._names.history)), [*_RUN, "_file"]
 
-            compared = runs.select(*_RUN, F.col("previous_snapshot_date").alias("snapshot_date")).dropna()
-            previous = history_rows(cells, sheets.join(compared, compared.columns), [*_RUN, "export_date"])
+            previous = _previous_rows(runs, cells, sheets)
             first, further = (
                 skew_join(current.drop("turn"), runs.filter(f"previous_snapshot_date IS {state}"), _RUN, "left_semi")
                 for state in ("NULL", "NOT NULL")
@@ -169,8 +172,7 @@ class FolderReview:
             changes = changes.unionByName(seed_report(first, _RUN, self._rules))
             changes = scratch.keep(skew_join(changes, runs.select(run_file), _RUN))
 
-            sheet = [*_RUN, "sheet_no"]
-            originals = skew_join(cells, sheets.select(*sheet, "snapshot_date", "status"), sheet)
+            originals = skew_join(cells, sheets.select(*_SHEET, "snapshot_date", "status"), _SHEET)
             side_by_side(
                 self._spark,
                 lambda: self._publish(runs, changes, originals, reported),
@@ -180,10 +182,10 @@ class FolderReview:
             counted = runs.join(changes.groupBy(run_file).agg(*change_counts()), run_file, "left")
             self._log.append(counted.select(_LOG.names).fillna(0, list(LOG_COUNTS)))
 
-    def _history_cells(self, runs: DataFrame) -> DataFrame:
-        """The rows of the runs' history workbooks. Their paths are collected, as any scan lists its files."""
+    def _history_cells(self, names: Sequence[str], runs: DataFrame) -> DataFrame:
+        """The rows of the named history workbooks, each with its run."""
         files = runs.select(*_RUN, "export_date", _in_folder(self._names.history))
-        cells = scan_workbooks(self._spark, self._root, names=[name for (name,) in files.select("_file").collect()])
+        cells = scan_workbooks(self._spark, self._root, names=names)
         return skew_join(cells.withColumn("_file", self._below_root()).drop("path"), files, ["_file"])
 
     def _publish(self, runs: DataFrame, changes: DataFrame, originals: DataFrame, reported: DataFrame) -> None:
@@ -228,3 +230,11 @@ def _with_previous(runs: DataFrame, cells: DataFrame, sheets: DataFrame) -> Data
     dates = runs.select(*_RUN, F.col("snapshot_date").alias("run_date"))
     filled = history_rows(cells, sheets.join(dates, _RUN).filter("snapshot_date < run_date"), _RUN).rows
     return runs.join(filled.groupBy(_RUN).agg(F.max("snapshot_date").alias("previous_snapshot_date")), _RUN, "left")
+
+
+def _previous_rows(runs: DataFrame, cells: DataFrame, sheets: DataFrame) -> HistoryImport:
+    """The snapshot that each run compares with. Its cells are picked out once, for both its rows and its rejects."""
+    compared = runs.select(*_RUN, F.col("previous_snapshot_date").alias("snapshot_date")).dropna()
+    wanted = sheets.filter("status = 'counts'").join(compared, compared.columns).select(_SHEET)
+    body = cells.filter("row_no > 0").select(*_SHEET, "export_date", "sheet_name", "row_no", "cells")
+    return history_rows(computed_once(skew_join(body, wanted, _SHEET)), sheets, [*_RUN, "export_date"])

@@ -52,6 +52,35 @@ def test_headers_and_sheets_lie_apart_and_history_cells_are_parsed_before_matchi
     assert values(review.run_log(), "change_rows", "changed_rows") == [(1, 1)]
 
 
+def test_stock_is_joined_once_and_rejects_come_from_the_compared_sheet_alone(spark, store, tmp_path, monkeypatch):
+    def noting_plan(scratch, rows, *columns):
+        if rows.sparkSession is spark and "total_stock" in rows.columns:
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return keep(scratch, rows, *columns)
+
+    def noting_sources(review, name, rows):
+        if rows.sparkSession is spark:
+            sources[name] = rows.inputFiles()
+        quarantine(review, name, rows)
+
+    plans, sources, keep, quarantine = [], {}, Scratch.keep, FolderReview._quarantine
+    monkeypatch.setattr(Scratch, "keep", noting_plan)
+    monkeypatch.setattr(FolderReview, "_quarantine", noting_sources)
+    export = workbook_file(1, export_sheets([line("1_10"), line("2_10", confirmed_date="#")], 2 * [stock_row()]))
+    # The blank key and the unreadable promises are made up for the test.
+    history = {
+        "Older": history_sheet("08.04", ["1_10", "later"]),
+        "Old": history_sheet("08.11", *2 * [["1_10", "2023.08.31_10/10"]], [None, "2023.08.31_1/1"], ["2_10", "soon"]),
+    }
+    review = send(spark, tmp_path / "senders", store, [("north", export)], history)
+
+    assert values(review.run_log(), "change_rows", "changed_rows") == [(1, 1)]
+    rejects = values(store.table("quarantine/history_rows").read(), "sheet_name", "reason")
+    assert rejects == [("Old", "bad_token"), ("Old", "no_item_index")]
+    assert sum("MBEW_A101" in plan for plan in plans) == 1
+    assert not any("_body=" in file for file in sources["history_rows"])
+
+
 def test_blank_keys_repeated_rows_empty_sheets_and_one_file_for_two_folders(spark, store, tmp_path):
     promise = ["1_10", "2023.08.31_10/10"]
     history = {
