@@ -49,6 +49,7 @@ class Tracker(ExitStack):
         )
         self._snapshot_dates, self._cutoffs = clocks.snapshot_dates, clocks.delivery_cutoffs
         self._inputs = {day: run_inputs(rows[day], backlog.rules, watched) for day in rows}
+        self._sizes: dict[date, int] = {}
 
     def run(self, export_date: date) -> Snapshot | None:
         """Compare an export with the newest earlier snapshot now stored, and store the result.
@@ -116,13 +117,16 @@ class Tracker(ExitStack):
 
     @cached_property
     def _current(self) -> DataFrame:
-        """The current lines of all exports, prepared in one pass and stored so that a run reads only its own."""
-        current = tracked_lines(self._backlog, self._watchlist)
-        return self.enter_context(Scratch(self._backlog.spark)).keep(current, "export_date")
+        """The current lines of all exports, prepared in one pass and stored so that a run reads only its own.
 
-    @cached_property
-    def _sizes(self) -> dict[date, int]:
-        return dict(self._current.groupBy("export_date").count().collect())
+        Each export's lines are counted as they are written, to size its snapshot.
+        """
+        sizes, days = Observation(), self._snapshot_dates
+        counts = [F.count_if(F.col("export_date") == day).alias(str(day)) for day in days]
+        current = tracked_lines(self._backlog, self._watchlist).observe(sizes, *counts)
+        stored = self.enter_context(Scratch(self._backlog.spark)).keep(current, "export_date")
+        self._sizes = {date.fromisoformat(day): count for day, count in sizes.get.items()}
+        return stored
 
 
 def run_inputs(export: str, rules: Rules, watchlist: str) -> str:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import GroupedData
 
 from orderwatch.plans.restatement import findings, restated
 from orderwatch.plans.tracking import backfill
+from orderwatch.storage.history import History
 from orderwatch.storage.scratch import Scratch
 from tests.builders import FRIDAY, backlog_of, day, line, nobody, stock_row, values
 
@@ -38,6 +40,28 @@ def test_clocks_need_the_checked_copy_no_more_once_the_last_arrival_is_known(spa
     assert chosen.snapshot_dates == ({DELIVERED: None, FRIDAY: day("08.15")} if lines else {})
 
 
+def test_snapshots_are_sized_by_their_current_lines_without_a_pass_to_count_them(spark, store, monkeypatch):
+    def noting_size(history, lines):
+        if history._spark is spark:
+            sizes.append(lines)
+        return bucket_count(history, lines)
+
+    def noting_count(groups):
+        if groups.session is spark:
+            counted.append(groups)
+        return count(groups)
+
+    sizes, counted, bucket_count, count = [], [], History.bucket_count, GroupedData.count
+    monkeypatch.setattr(History, "bucket_count", noting_size)
+    monkeypatch.setattr(GroupedData, "count", noting_count)
+    lines, stock = [line("1_10", day("07.21")), *ODD_LINES], [*ODD_STOCK, stock_row(total_stock=0.0)]
+    backfill(backlog_of(spark, lines, stock), nobody(spark), store.history())
+
+    # The last export has a line twice, and two different stock levels for it.
+    assert sizes == [1, 4]
+    assert not counted
+
+
 def test_findings_of_both_states_are_compared_in_one_shuffle(spark, store):
     late = line(confirmed_date="2023.10.05")
     backfill(backlog_of(spark, [late, late]), nobody(spark), store.history())
